@@ -62,11 +62,6 @@ def minute_number(moment: Column) -> Column:
     return days * DAY_MINUTES + F.hour(moment) * 60 + F.minute(moment)
 
 
-def hour_start(moment: Column) -> Column:
-    """A wall-clock time cut back to the full hour."""
-    return moment.cast("date").cast("timestamp_ntz") + F.hour(moment) * F.expr("INTERVAL 1 HOUR")
-
-
 def day_name(weekday: Column) -> Column:
     """The English name of a weekday number, 0 being Monday."""
     return F.lit(list(DAY_NAMES))[weekday]

@@ -16,6 +16,7 @@ LINE_ORDER = ["file_name", "line_no"]
 
 # The read flags for actual and estimated readings, and the letter that stands for any other flag.
 ACTUAL, ESTIMATED, OTHER = FLAG_CLASSES = ("A", "E", "O")
+FLAG_COUNTS = ("actual_count", "estimated_count", "other_count")
 
 _BLOCK_DAYPARTS = 8
 
@@ -27,8 +28,7 @@ def flag_class(flag: Column) -> Column:
 
 def flag_counts(flag_place: Column) -> list[Column]:
     """Aggregates that count the rows of each flag class."""
-    names = ("actual_count", "estimated_count", "other_count")
-    return [F.count_if(flag_place == place).alias(name) for place, name in enumerate(names)]
+    return [F.count_if(flag_place == place).alias(name) for place, name in enumerate(FLAG_COUNTS)]
 
 
 def current_readings(records: DataFrame) -> DataFrame:

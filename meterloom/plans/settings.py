@@ -10,6 +10,9 @@ AS_OF = date(2012, 3, 1)
 REPORT = LookBack(AS_OF, count=60, increment=1)
 REPORTED_AT = datetime(2012, 3, 1, 12)
 
+DAILY_FORECAST_DAYS = 14
+INTERVAL_FORECAST_DAYS = 7
+
 EVENING_PEAK = (68, 79)
 
 # Look-back settings to backtest, as (count, increment).

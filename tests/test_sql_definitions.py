@@ -1,14 +1,17 @@
 """Every query that SQL can state returns what its SQL definition returns."""
 
 import inspect
+from importlib import import_module
 from importlib.resources import files
+from pkgutil import iter_modules
 
 import pytest
 
-from meterloom.plans import baselines, consumption, customers, loading, quality, reports, search, sql, summaries
+from meterloom import plans
+from meterloom.plans import sql
 from tests.support import assert_matches_sql
 
-MODULES = (baselines, consumption, customers, loading, quality, reports, search, summaries)
+MODULES = [import_module(f"{plans.__name__}.{module.name}") for module in iter_modules(plans.__path__)]
 DEFINED = {path.name.removesuffix(".sql") for path in files(sql).iterdir() if path.name.endswith(".sql")}
 QUERIES = {
     name: function
