@@ -90,7 +90,7 @@ def live_silences(raw_records: DataFrame, path: str, hours: int = 36) -> LiveTab
             state.setTimeoutTimestamp(timeout)
         if quiet or was_quiet or edges[1:-1] != known[1:-1] or group == (_WHOLE_FEED,):
             # Spark can't return an array from here unless every key returns a row, so the edges leave as JSON.
-            yield pd.DataFrame([(*group, revision, quiet, json.dumps(edges))])
+            yield pd.DataFrame({"meter_id": group, "revision": revision, "quiet": quiet, "edges": json.dumps(edges)})
 
     revisions = (
         combine_locally(with_feed, key, ends)
