@@ -4,6 +4,7 @@ An interval number counts quarter-hours from 1970-01-01 and so runs on over midn
 through a zoned timestamp, which keeps results independent of the session's time zone.
 """
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -26,6 +27,12 @@ def dates_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 
+def is_one_of(column: str, days: Collection[date]) -> Column:
+    """Whether a date column holds one of `days`. They are literals, so they prune a stored table's folders."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
+
+
 def daypart() -> Column:
     """A reading's quarter-hour of the day, 0 to 95."""
     return (F.col("start_minute") / DAYPART_MINUTES).cast("int")

@@ -1,7 +1,7 @@
-"""Checks and conversions for the text that suppliers deliver.
+"""Checks and conversions for the text that suppliers deliver. They take the name of a text column.
 
-Checks are kept apart from conversions so that a filter pays only for the check. A conversion never fails, but
-its value means something only for text that passed the check.
+Times and numbers have a check apart from their conversion, so that a query pays for converting only the fields
+that it uses. A conversion never fails, but its value means something only for text that passed the check.
 """
 
 from collections.abc import Iterable
@@ -14,72 +14,66 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.clock import DAY_MINUTES, DAYPART_MINUTES
 
-# Every spelling of a quarter-hour, with and without a padded hour. A set lookup costs far less than a pattern.
-_QUARTER_HOURS = sorted(
-    {
-        f"{minute // 60:0{width}d}:{minute % 60:02d}"
-        for minute in range(0, DAY_MINUTES, DAYPART_MINUTES)
-        for width in (1, 2)
-    }
-)
+# Every spelling of a quarter-hour, with and without a padded hour.
+_QUARTER_HOURS = {
+    f"{minute // 60:0{width}d}:{minute % 60:02d}"
+    for minute in range(0, DAY_MINUTES, DAYPART_MINUTES)
+    for width in (1, 2)
+}
 
 
-def is_reading_date(text: Column) -> Column:
-    """A real month/day/year from 1900 to 2099, with month and day padded or not."""
-    return text.rlike(r"^\d\d?/\d\d?/(?:19|20)\d\d\z") & to_reading_date(text).isNotNull()
+def to_reading_date(column: str) -> Column:
+    """The real date from 1900 to 2099 that is written as month/day/year, padded or not; else null."""
+    month_and_day = F.replace(F.substring_index(column, "/", 2), F.lit("/"), F.lit("-"))
+    day = F.concat_ws("-", F.substring_index(column, "/", -1), month_and_day).try_cast("date")
+    return F.when(F.col(column).rlike(r"^\d\d?/\d\d?/(?:19|20)\d\d\z"), day)
 
 
-def to_reading_date(text: Column) -> Column:
-    """The date written as month/day/year."""
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    return F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day).try_cast("date")
-
-
-def may_be_reading_date(text: Column, days: Iterable[date]) -> Column:
+def may_be_reading_date(column: str, days: Iterable[date]) -> Column:
     """True for every spelling of the given days, and for little else.
 
-    It looks at the untouched text, so Parquet can test it on a row group's dictionary and skip the group.
+    It works on untrimmed text, so Parquet can test it on a row group's dictionary and skip the group.
     """
     cores = sorted({f"{day.month}/{day.day:0{width}d}/{day.year}" for day in days for width in (1, 2)})
-    return reduce(or_, (text.contains(core) for core in cores), F.lit(False))
+    return reduce(or_, map(F.col(column).contains, cores), F.lit(False))
 
 
-def is_quarter_hour(text: Column) -> Column:
-    """A time on a quarter-hour from 0:00 to 23:45."""
-    return text.isin(_QUARTER_HOURS)
+def is_quarter_hour(column: str) -> Column:
+    """A time on a quarter-hour from 0:00 to 23:45. Looking it up costs far less than matching a pattern."""
+    return F.expr(f"`{column}` IN {tuple(sorted(_QUARTER_HOURS))}")
 
 
-def is_end_time(text: Column) -> Column:
+def is_end_time(column: str) -> Column:
     """Any time from 0:00 to 24:00. Nearly all are quarter-hours, so the pattern seldom runs."""
-    return is_quarter_hour(text) | text.rlike(r"^(?:(?:[01]?\d|2[0-3]):[0-5]\d|24:00)\z")
+    return is_quarter_hour(column) | F.col(column).rlike(r"^(?:(?:[01]?\d|2[0-3]):[0-5]\d|24:00)\z")
 
 
-def to_minute(text: Column) -> Column:
+def to_minute(column: str) -> Column:
     """Minutes since midnight."""
-    digits = F.replace(text, F.lit(":")).try_cast("int")
+    digits = F.replace(column, F.lit(":")).try_cast("int")
     return (digits / 100).cast("int") * 60 + digits % 100
 
 
-def to_end_minute(text: Column) -> Column:
+def to_end_minute(column: str) -> Column:
     """Minutes since midnight, where an interval that ends at midnight ends at 1440."""
-    return F.pmod(to_minute(text) - 1, F.lit(DAY_MINUTES)) + 1
+    return F.pmod(to_minute(column) - 1, F.lit(DAY_MINUTES)) + 1
 
 
-def is_plain_number(text: Column, decimals: int) -> Column:
+def is_plain_number(column: str, decimals: int) -> Column:
     """An optional minus, up to nine digits and up to `decimals` more after a point; no exponent or unit."""
     fraction = rf"\.\d{{1,{decimals}}}"
-    return text.rlike(rf"^-?(?:\d{{1,9}}(?:{fraction})?|{fraction})\z")
+    return F.col(column).rlike(rf"^-?(?:\d{{1,9}}(?:{fraction})?|{fraction})\z")
 
 
-def is_whole_number(text: Column, digits: int) -> Column:
+def is_whole_number(column: str, digits: int) -> Column:
     """One to `digits` digits and nothing else."""
-    return text.rlike(rf"^\d{{1,{digits}}}\z")
+    return F.col(column).rlike(rf"^\d{{1,{digits}}}\z")
 
 
-def to_report_date(text: Column) -> Column:
-    """The real date from 1900 to 2099 that is written exactly as yyyy/MM/dd, else null."""
-    day = F.replace(text, F.lit("/"), F.lit("-")).try_cast("date")
-    return F.when(text.rlike(r"^(?:19|20)\d\d/\d\d/\d\d\z"), day)
+def to_report_date(column: str) -> Column:
+    """The real date from 1900 to 2099 that is written exactly as yyyy/MM/dd; else null."""
+    day = F.replace(column, F.lit("/"), F.lit("-")).try_cast("date")
+    return F.when(F.col(column).rlike(r"^(?:19|20)\d\d/\d\d/\d\d\z"), day)
 
 
 def report_date_text(day: Column) -> Column:

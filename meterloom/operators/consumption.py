@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_type, daypart
+from meterloom.functions.clock import day_type, daypart, is_one_of
 from meterloom.functions.numbers import or_zero, quotient, rounded, total
 from meterloom.operators.lookback import LookBack
 from meterloom.operators.ordering import exact_medians, numbered, ranked, top_rows
@@ -21,7 +21,7 @@ def account_daily_usage(
     usage = daily.select("meter_id", F.col("usage_date").alias("period_date"), "usage_kwh")
     found = (
         usage.unionByName(temperatures, allowMissingColumns=True)
-        .where(F.col("period_date").isin(lookback.days))
+        .where(is_one_of("period_date", lookback.days))
         .join(meters, "meter_id")
         .groupBy("account_id", "period_date")
         .agg(

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.functions.clock import is_one_of
 from meterloom.functions.numbers import TOTAL, or_zero, rounded
 from meterloom.operators.joins import salted_join
 from meterloom.operators.weather import METER_PERIOD
@@ -39,8 +40,8 @@ class LookBack:
         return self.as_of - timedelta(self.count * self.increment), self.as_of - timedelta(1)
 
     def on_steps(self, rows: DataFrame) -> DataFrame:
-        """The rows whose usage_date is a step. The dates are literals, so they prune a stored table's folders."""
-        return rows.where(F.col("usage_date").isin(self.days))
+        """The rows whose usage_date is a step."""
+        return rows.where(is_one_of("usage_date", self.days))
 
     def steps_of(self, rows: DataFrame) -> DataFrame:
         """Every row once for each step, with the step's number as date_key and its period_date."""

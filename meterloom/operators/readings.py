@@ -119,8 +119,8 @@ def complete_curves(readings: DataFrame) -> DataFrame:
 
 def line_counts(lines: DataFrame, *by: str) -> DataFrame:
     """Lines read, accepted and rejected, and the flags of the accepted ones before any overwrite."""
-    accepted_flag = F.when(INTERVAL_RECORD.reject_reason().isNull(), flag_class(F.trim("read_flag")))
-    flags = INTERVAL_RECORD.split(lines).select(*by, accepted_flag.alias("flag_place"))
+    accepted_flag = F.when(F.col("reason").isNull(), flag_class(F.col("read_flag")))
+    flags = INTERVAL_RECORD.judged(INTERVAL_RECORD.split(lines)).select(*by, accepted_flag.alias("flag_place"))
     return flags.groupBy(*by).agg(
         F.count("*").alias("lines_read"),
         F.count("flag_place").alias("accepted"),

@@ -10,41 +10,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions import text
+from meterloom.functions.clock import is_one_of
 from meterloom.operators.weather import known_temperature
 
 # Beyond this many dates, searching the text for each of them costs more than reading the date.
 _MOST_DATES_MATCHED_AS_TEXT = 16
 
 
+def _once(value: Column) -> Column:
+    """`value`, worked out once per row. Spark would copy a plain expression into every filter that uses it."""
+    return F.explode(F.array(value))
+
+
 @dataclass(frozen=True)
 class RecordLayout:
-    """A kind of comma-separated record. Fields are positional and unquoted, and spaces around them don't count.
+    """A kind of comma-separated record. Fields are positional and unquoted; spaces around them don't count.
 
-    Both functions get the trimmed fields. `checks` maps each reason for rejecting a record to the condition
-    that a good one meets, in the order of testing. `values` gives the typed columns.
+    The three functions refer to the trimmed fields by name. `day` reads the record's date, which the other two
+    find under that name. `checks` maps each reason for rejecting a record to the condition that a good one
+    meets, in the order of testing. `values` gives the typed columns.
     """
 
     fields: tuple[str, ...]
-    checks: Callable[..., dict[str, Column]]
-    values: Callable[..., dict[str, Column]]
+    day: Callable[[], Column]
+    checks: Callable[[], dict[str, Column]]
+    values: Callable[[], list[Column]]
 
     def split(self, lines: DataFrame) -> DataFrame:
         """Add the fields of each `line` as text columns. Absent fields are null and extra ones are ignored."""
-        # Passing the pieces through a generator stops filters from splitting the line again for every field.
-        pieces = F.explode(F.array(F.split("line", ",", len(self.fields) + 1)))
-        fields = {name: F.get("pieces", place) for place, name in enumerate(self.fields)}
-        return lines.withColumn("pieces", pieces).withColumns(fields).drop("pieces")
+        pieces = lines.withColumn("pieces", _once(F.split("line", ",", len(self.fields) + 1)))
+        fields = (F.get("pieces", place).alias(name) for place, name in enumerate(self.fields))
+        return pieces.select(*lines.columns, *fields)
 
-    def reject_reason(self) -> Column:
-        """The first check that a record's text fields fail; null for a valid record."""
+    def judged(self, records: DataFrame) -> DataFrame:
+        """Records with text fields, trimmed, with the first check that each fails as `reason`, or null."""
         failures = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in self._all_checks().items())
-        return F.coalesce(*failures)
+        return self._prepared(records).withColumn("reason", F.coalesce(*failures))
 
     def valid(self, records: DataFrame) -> DataFrame:
         """The valid ones of records with text fields, typed. Other columns pass through."""
-        values = [value.alias(name) for name, value in self.values(*self._trimmed()).items()]
         others = [name for name in records.columns if name not in self.fields]
-        return records.where(reduce(and_, self._all_checks().values())).select(*values, *others)
+        passed = reduce(and_, self._all_checks().values())
+        return self._prepared(records).where(passed).select(*self.values(), *others)
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The valid lines as typed records, with their file_name and line_no."""
@@ -52,51 +59,54 @@ class RecordLayout:
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The invalid lines, unchanged, each with its reason."""
-        reasons = self.split(lines).select("file_name", "line_no", "line", self.reject_reason().alias("reason"))
-        return reasons.dropna(subset="reason")
+        reasons = self.judged(self.split(lines)).select(*lines.columns, _once(F.col("reason")).alias("reason"))
+        return reasons.where(F.col("reason").isNotNull())
 
-    def _trimmed(self) -> list[Column]:
-        return [F.trim(name) for name in self.fields]
+    def _prepared(self, records: DataFrame) -> DataFrame:
+        trimmed = records.withColumns({name: F.trim(name) for name in self.fields})
+        return trimmed.withColumn("day", _once(self.day()))
 
     def _all_checks(self) -> dict[str, Column]:
-        fields = self._trimmed()
-        return {"missing_field": reduce(and_, (field != "" for field in fields)), **self.checks(*fields)}
+        filled = reduce(and_, (F.col(name) != "" for name in self.fields))
+        return {"missing_field": filled, "bad_date": F.col("day").isNotNull(), **self.checks()}
 
 
 INTERVAL_RECORD = RecordLayout(
     fields=("meter_id", "usage_date", "start_time", "end_time", "kwh", "read_flag"),
-    checks=lambda meter, day, start, end, kwh, flag: {
-        "bad_date": text.is_reading_date(day),
-        "bad_time": text.is_quarter_hour(start) & text.is_end_time(end),
-        "bad_kwh": text.is_plain_number(kwh, decimals=6),
-    },
-    values=lambda meter, day, start, end, kwh, flag: {
-        "meter_id": meter,
-        "usage_date": text.to_reading_date(day),
-        "start_minute": text.to_minute(start),
-        "end_minute": text.to_end_minute(end),
-        "kwh": kwh.try_cast("decimal(18,6)"),
-        "read_flag": flag,
+    day=lambda: text.to_reading_date("usage_date"),
+    checks=lambda: {
+        "bad_time": text.is_quarter_hour("start_time") & text.is_end_time("end_time"),
+        "bad_kwh": text.is_plain_number("kwh", decimals=6),
     },
+    values=lambda: [
+        F.col("meter_id"),
+        F.col("day").alias("usage_date"),
+        text.to_minute("start_time").alias("start_minute"),
+        text.to_end_minute("end_time").alias("end_minute"),
+        F.col("kwh").try_cast("decimal(18,6)").alias("kwh"),
+        F.col("read_flag"),
+    ],
 )
 
 SUMMARY_RECORD = RecordLayout(
     fields=("meter_id", "period_date", "date_key", "usage_kwh", "avg_temp", "account_id"),
-    checks=lambda meter, day, step, usage, temp, account: {
-        "bad_date": text.to_report_date(day).isNotNull(),
-        "bad_step": text.is_whole_number(step, digits=9),
-        "bad_usage": text.is_plain_number(usage, decimals=3),
-        "bad_temperature": text.is_plain_number(temp, decimals=3) & temp.try_cast("decimal(7,3)").isNotNull(),
-        "bad_account": text.is_whole_number(account, digits=18),
-    },
-    values=lambda meter, day, step, usage, temp, account: {
-        "meter_id": meter,
-        "period_date": text.to_report_date(day),
-        "date_key": step.try_cast("int"),
-        "usage_kwh": usage.try_cast("decimal(18,3)"),
-        "avg_temp": known_temperature(temp.try_cast("decimal(7,3)")),
-        "account_id": account.try_cast("bigint"),
+    day=lambda: text.to_report_date("period_date"),
+    checks=lambda: {
+        "bad_step": text.is_whole_number("date_key", digits=9),
+        "bad_usage": text.is_plain_number("usage_kwh", decimals=3),
+        "bad_temperature": (
+            text.is_plain_number("avg_temp", decimals=3) & F.col("avg_temp").try_cast("decimal(7,3)").isNotNull()
+        ),
+        "bad_account": text.is_whole_number("account_id", digits=18),
     },
+    values=lambda: [
+        F.col("meter_id"),
+        F.col("day").alias("period_date"),
+        F.col("date_key").try_cast("int").alias("date_key"),
+        F.col("usage_kwh").try_cast("decimal(18,3)").alias("usage_kwh"),
+        known_temperature(F.col("avg_temp").try_cast("decimal(7,3)")).alias("avg_temp"),
+        F.col("account_id").try_cast("bigint").alias("account_id"),
+    ],
 )
 
 
@@ -105,5 +115,5 @@ def valid_records(raw: DataFrame, days: Collection[date] | None = None) -> DataF
     if days is None:
         return INTERVAL_RECORD.valid(raw)
     if len(days) <= _MOST_DATES_MATCHED_AS_TEXT:
-        raw = raw.where(text.may_be_reading_date(F.col("usage_date"), days))
-    return INTERVAL_RECORD.valid(raw).where(F.col("usage_date").isin(*days))
+        raw = raw.where(text.may_be_reading_date("usage_date", days))
+    return INTERVAL_RECORD.valid(raw).where(is_one_of("usage_date", days))

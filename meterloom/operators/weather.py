@@ -31,7 +31,7 @@ def weather_between(weather: DataFrame, first: date = FIRST_DATE, last: date = L
     typed = weather.where(in_range).select(
         "meter_id",
         "account_id",
-        to_report_date(F.col("date_string")).alias("period_date"),
+        to_report_date("date_string").alias("period_date"),
         known_temperature(F.col("avg_temp")).alias("avg_temp"),
     )
     return typed.where(F.col("period_date").isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterloom.functions.clock import is_one_of
 from meterloom.session import shuffle_partitions
 from meterloom.sources import folders
 from meterloom.sources.catalog import LINES, SCHEMAS
@@ -93,9 +94,9 @@ class KeyedTable(Table):
             self._replace_dates(merged)
 
     def on_dates_of(self, rows: DataFrame) -> Column:
-        """A filter for the dates in `rows`. The calendar bounds their number; as literals they prune folders."""
+        """A filter for the dates in `rows`. The calendar bounds their number."""
         days = rows.select(self.date_column).distinct().collect()
-        return F.col(self.date_column).isin([day for (day,) in days])
+        return is_one_of(self.date_column, [day for (day,) in days])
 
     def _is_empty(self) -> bool:
         names = folders.entries(self.spark, self.path)

@@ -40,9 +40,9 @@ def live_readings(lines: DataFrame, path: str) -> tuple[LiveTable, LiveTable]:
 
 def live_flag_counts(raw_records: DataFrame, path: str) -> LiveTable:
     """Records per hour of arrival: all, the invalid ones, and the valid ones by flag. Copies count once."""
-    kind = F.when(INTERVAL_RECORD.reject_reason().isNull(), flag_class(F.trim("read_flag"))).otherwise(_INVALID)
+    kind = F.when(F.col("reason").isNull(), flag_class(F.col("read_flag"))).otherwise(_INVALID)
     hour = F.floor(minute_number(F.col("received_at")) / 60)
-    records = raw_records.select("load_seq", hour.alias("hour"), kind.alias("kind"))
+    records = INTERVAL_RECORD.judged(raw_records).select("load_seq", hour.alias("hour"), kind.alias("kind"))
     first_seen = combine_locally(records, records.columns, {}).dropDuplicates(["load_seq"])
     ones = first_seen.withColumn("records", F.lit(1).cast("long"))
 
