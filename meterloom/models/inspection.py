@@ -17,21 +17,22 @@ SIGNS = {
     "missing_share": "intervals missing on days that have readings",
     "stuck_share": "readings that end two hours without any change",
     "night_export_share": "readings that run backwards while the sun is down",
-    "level_drop": "largest lasting fall in usage that the weather doesn't explain, as a share of the usual level",
+    "level_drop": "largest lasting fall in usage beyond weather and chance, as a share of the usual level",
     "unexplained_share": "typical daily usage that neither weather nor weekday explains",
 }
 
 _NIGHT_DAYPARTS = np.r_[0:16, 88:96]
 _STUCK_READINGS = 8
 _LASTING_DAYS = 7
+_CHANCE_DEVIATIONS = 3
 
 
 def inspection_ranking(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
     """Every meter with its `SIGNS`, a `score`, its `inspection_rank` and the `main_sign` behind the score.
 
-    No faults are labelled, so what is normal is learned from the meters themselves. A sign contributes minus the
-    logarithm of the share of meters that show it at least as strongly (Li and others, 2022). That needs no scale
-    or threshold, and a sign that most meters share counts for little.
+    No faults are labelled, so what is normal is learned from the meters themselves. A sign's rarity is minus
+    the logarithm of the share of meters that show it at least as strongly (Li and others, 2022), which needs no
+    scale or threshold. Rarities are added as squares, so one rare sign outweighs several common ones.
     """
     days = with_terms(daypart_matrix(readings), temperatures)
     meters = days.groupBy("meter_id").applyInPandas(
@@ -44,7 +45,7 @@ def inspection_ranking(readings: DataFrame, temperatures: DataFrame) -> DataFram
         return F.max(F.when(F.col("sign") == sign, value))
 
     scored = signs.groupBy("meter_id", "day_count").agg(
-        sum(of_sign(sign, rarity) for sign in SIGNS).alias("score"),
+        F.sqrt(sum(of_sign(sign, rarity * rarity) for sign in SIGNS)).alias("score"),
         F.max(F.when(rarity > 0, F.struct(rarity, "value", "sign")))["sign"].alias("main_sign"),
         *(of_sign(sign, F.col("value")).alias(sign) for sign in SIGNS),
     )
@@ -78,5 +79,7 @@ def _weather_misfit(terms: np.ndarray, curves: np.ndarray) -> tuple[float, float
     # Clipping keeps a single spike from passing for a change of level.
     reached = np.cumsum(residuals.clip(-1, 1))
     before = np.arange(_LASTING_DAYS, len(usage) - _LASTING_DAYS + 1)
-    falls = reached[before - 1] / before - (reached[-1] - reached[before - 1]) / (len(usage) - before)
-    return max(falls.max(), 0.0), np.median(np.abs(residuals))
+    after = len(usage) - before
+    falls = reached[before - 1] / before - (reached[-1] - reached[before - 1]) / after
+    by_chance = _CHANCE_DEVIATIONS * np.median(np.abs(np.diff(residuals))) * np.sqrt(1 / before + 1 / after)
+    return max((falls - by_chance).max(), 0.0), np.median(np.abs(residuals))

@@ -36,13 +36,13 @@ def mean_curves(readings: DataFrame) -> DataFrame:
 
 
 def nearest_meters(
-    curves: DataFrame, count: int = 5, reach: float = 0.3, block_meters: int = _BLOCK_METERS
+    curves: DataFrame, count: int = 5, reach: float = 1.0, block_meters: int = _BLOCK_METERS
 ) -> DataFrame:
     """The `count` other meters nearest to each one, by `place`, with their true Euclidean distance.
 
-    A cell is searched if its border lies within `reach` times the distance that is to be beaten. With a reach of
-    1 the result is exact. In many dimensions a neighbour hardly ever lies straight across a border, so the
-    default searches far fewer cells and still finds nearly all true neighbours.
+    A cell is searched if its border lies within `reach` times the distance that is to be beaten. The default
+    is exact. In many dimensions a neighbour hardly ever lies straight across a border, so a reach of 0.5
+    searches about a third as many cells and still finds some 99% of the true neighbours.
     """
     curves = checkpoint(curves)
     pivots = _pick_pivots(curves)

@@ -174,7 +174,9 @@ def _starting_centres(shapes: DataFrame, count: int) -> np.ndarray:
     sample = drawn.toArrow().sort_by("lot")
     points, weights = as_matrix(sample["shape"].combine_chunks(), DAYPARTS), 1 / sample["chance"].to_numpy()
     tries = (_cluster_sample(points, weights, count, np.random.default_rng(seed)) for seed in range(_SEED_TRIES))
-    return min(tries, key=lambda centres: weights @ squared_distances(points, centres).min(axis=1))
+    best = min(tries, key=lambda centres: weights @ squared_distances(points, centres).min(axis=1))
+    # Several tries often find the same clusters, so the numbering must not depend on which of them wins.
+    return best[np.lexsort(best.round(9).T)]
 
 
 def _cluster_sample(points: np.ndarray, weights: np.ndarray, count: int, dice: np.random.Generator) -> np.ndarray:

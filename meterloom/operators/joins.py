@@ -7,6 +7,9 @@ from meterloom.session import shuffle_partitions
 
 _BUCKET_DAYS = 32
 
+# Lanes reach tasks by hash, so it takes several per task to load them evenly.
+_LANES_PER_TASK = 8
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed `rows` to a `lookup` that has one row per key.
@@ -24,7 +27,7 @@ def salted_join(requests: DataFrame, facts: DataFrame, on: list[str], how: str =
     This is for joins whose output, not their input, is skewed, which Spark cannot see coming. A fact is copied
     only to the lanes in which some request waits for it.
     """
-    lanes = shuffle_partitions(requests.sparkSession)
+    lanes = shuffle_partitions(requests.sparkSession) * _LANES_PER_TASK
     dealt = requests.withColumn("lane", F.pmod(F.xxhash64("request_id"), F.lit(lanes)))
     copies = facts.join(dealt.select(*on, "lane").distinct(), on)
     return dealt.join(copies, [*on, "lane"], how).drop("lane")

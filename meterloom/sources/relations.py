@@ -26,9 +26,8 @@ class Relation:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The source in the shape of the named input table. Later filters are pushed down to it."""
         source = spark.read.format(self.format).options(**self.options).load()
-        return source.select(
-            *(
-                F.col(self.columns.get(column.name, column.name)).cast(column.dataType).alias(column.name)
-                for column in StructType.fromDDL(SCHEMAS[table])
-            )
-        )
+        wanted = StructType.fromDDL(SCHEMAS[table])
+        named = source.select(*(F.col(self.columns.get(name, name)).alias(name) for name in wanted.names))
+        # Even a cast from varchar to string would keep filters from reaching a database.
+        mistyped = [column for column in wanted if named.schema[column.name].dataType != column.dataType]
+        return named.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in mistyped})

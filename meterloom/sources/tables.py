@@ -34,10 +34,12 @@ class Table:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return folders.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
-        """The rows stored now; none if the table is missing. Read again after a write."""
-        if not folders.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
+        """The rows stored now, so read again after a write. It fails if the table is missing."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.columns)
 
 
@@ -49,8 +51,9 @@ class RejectsTable(Table):
 
     def add(self, rejects: DataFrame) -> None:
         """Append the rejects that are not stored yet, so that a repeated load adds none."""
-        unseen = rejects.join(self.read(), ["file_name", "line_no", "line"], "left_anti")
-        unseen.select(self.columns).hint("rebalance").write.mode("append").parquet(self.path)
+        if self.exists():
+            rejects = rejects.join(self.read(), ["file_name", "line_no", "line"], "left_anti")
+        rejects.select(self.columns).hint("rebalance").write.mode("append").parquet(self.path)
 
 
 @dataclass(frozen=True)

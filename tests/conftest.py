@@ -15,6 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -43,6 +44,11 @@ def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

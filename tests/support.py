@@ -1,6 +1,8 @@
 """Build small tables, and compare results with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -77,6 +79,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, result.select(*columns or "*").collect()), key=_sort_key)
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
