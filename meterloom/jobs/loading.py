@@ -6,10 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from meterloom.operators.readings import current_readings, file_readings, line_counts
-from meterloom.operators.records import INTERVAL_RECORD, SUMMARY_RECORD, valid_records
+from meterloom.operators.records import INTERVAL_RECORD, SUMMARY_RECORD, rejected, valid_records
 from meterloom.operators.summary import file_summaries
 from meterloom.sources.lines import read_lines
 from meterloom.sources.tables import Store
+from meterloom.workspace import written
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +40,10 @@ def load_interval_files(input_folder: str, store: Store, line_break: str | None
 
 def load_interval_lines(lines: DataFrame, store: Store) -> IntervalLoad:
     """Set bad lines aside and upsert the others. A new reading replaces a stored one, whatever their flags."""
-    store.interval_rejects.add(INTERVAL_RECORD.rejected(lines))
-    outcomes = store.readings.upsert(file_readings(lines))
-    load = IntervalLoad(**line_counts(lines).first().asDict(), outcomes=outcomes)
+    checked = written(INTERVAL_RECORD.checked_lines(lines), "checked")
+    store.interval_rejects.add(rejected(checked))
+    outcomes = store.readings.upsert(file_readings(checked))
+    load = IntervalLoad(**line_counts(checked).first().asDict(), outcomes=outcomes)
     log.info("Loaded into %s: %s", store.readings.path, load)
     return load
 
@@ -53,5 +55,6 @@ def load_summary_files(input_folder: str, store: Store, line_break: str | None =
 
 def load_summary_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Set bad lines aside, let the others replace or add whole summary rows, and return the outcome per key."""
-    store.summary_rejects.add(SUMMARY_RECORD.rejected(lines))
-    return store.daily_summary.upsert(file_summaries(lines))
+    checked = written(SUMMARY_RECORD.checked_lines(lines), "checked")
+    store.summary_rejects.add(rejected(checked))
+    return store.daily_summary.upsert(file_summaries(checked))

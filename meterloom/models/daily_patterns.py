@@ -1,4 +1,4 @@
-"""What is normal for a meter-day, judged from the meter's own days or from all meters together."""
+"""What is normal for a meter-day, going by the meter's own days or by all meters together."""
 
 from collections.abc import Callable
 
@@ -31,7 +31,8 @@ def outlier_days(daily: DataFrame, deviations: int = 5) -> DataFrame:
         .withColumn("mad_kwh", sorted_median(F.col("distances")))
         .select("meter_id", F.inline("days"), median, "mad_kwh")
         .where(F.abs(usage - median) > F.col("mad_kwh") * deviations)
-        .select(*METER_DAY, usage, median, "mad_kwh", F.when(usage > median, "high").otherwise("low").alias("direction"))
+        .select(*METER_DAY, usage, median, "mad_kwh")
+        .withColumn("direction", F.when(usage > median, "high").otherwise("low"))
     )
 
 

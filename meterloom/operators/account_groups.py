@@ -41,21 +41,21 @@ def account_groups(customers: DataFrame, readings: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     """For `links` of two bigint columns, every `node` with the one node that stands for its `component`.
 
-    Each task contracts the part of the graph that it holds. Nodes that several tasks saw link those tasks'
+    Each task solves the part of the graph that it holds. Nodes that several tasks saw link those tasks'
     representatives, which makes a smaller graph to solve in the same way. Representatives are picked by a hash
     that changes with `depth`, so even a long chain shrinks by a steady factor and the depth is logarithmic.
     """
     one, other = links.columns
     both_ways = links.select(F.explode(F.array(F.array(one, other), F.array(other, one))).alias("ends"))
     neighbourhoods = both_ways.select(F.col("ends")[0].alias("node"), F.col("ends")[1].alias("neighbour"))
-    contracted = written(
+    roots = written(
         neighbourhoods.hint("rebalance", "node").mapInPandas(
-            lambda batches: _contract(batches, depth), "node bigint, root bigint"
+            lambda batches: _local_roots(batches, depth), "node bigint, root bigint"
         ),
-        "contracted",
+        "roots",
     )
-    chosen = contracted.groupBy("node").agg(F.min("root").alias("chosen"))
-    disputed = lookup_join(contracted, chosen, ["node"]).where(F.col("root") != F.col("chosen"))
+    chosen = roots.groupBy("node").agg(F.min("root").alias("chosen"))
+    disputed = lookup_join(roots, chosen, ["node"]).where(F.col("root") != F.col("chosen"))
     remaining = written(disputed.select("root", "chosen").distinct(), "links")
     if remaining.isEmpty():
         return chosen.toDF("node", "component")
@@ -64,7 +64,7 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     return written(nodes.select("node", F.coalesce("component", "chosen").alias("component")), "components")
 
 
-def _contract(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+def _local_roots(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
     """The components of one partition's links, whose size the rebalancing shuffle has bounded."""
     pieces = [batch.to_numpy(np.int64) for batch in batches]
     if not pieces:

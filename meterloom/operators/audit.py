@@ -14,11 +14,11 @@ from meterloom.functions.clock import (
     minute_number,
     wall_clock,
 )
-from meterloom.functions.numbers import or_zero, rounded, total
+from meterloom.functions.numbers import or_zero, quotient, rounded, total
 from meterloom.operators.customers import listings
 from meterloom.operators.joins import lookup_join
 from meterloom.operators.ordering import even_cuts, with_previous
-from meterloom.operators.readings import METER_DAY, READING_KEY, per_interval
+from meterloom.operators.readings import ACTUAL, ESTIMATED, METER_DAY, READING_KEY, per_interval
 from meterloom.operators.weather import METER_PERIOD
 from meterloom.workspace import checkpoint
 
@@ -68,6 +68,32 @@ def report_restatements(records: DataFrame, meters: DataFrame, reported_at: date
     )
 
 
+def estimate_accuracy(records: DataFrame) -> DataFrame:
+    """Per meter that was ever estimated: how often, and how far off the estimates turned out to be.
+
+    An interval's last estimate is checked if the current reading is an actual one. A positive bias means that
+    the supplier estimates too high.
+    """
+    flag, version = F.col("read_flag"), F.col("load_seq")
+    intervals = per_interval(
+        records,
+        kwh=lambda here: F.max_by("kwh", F.when(here, version)),
+        estimate=lambda here: F.max_by("kwh", F.when(here & (flag == ESTIMATED), version)),
+        is_actual=lambda here: F.max_by(flag == ACTUAL, F.when(here, version)),
+    )
+    error = F.when(F.col("is_actual"), F.col("estimate") - F.col("kwh"))
+    return (
+        intervals.where(F.col("estimate").isNotNull())
+        .groupBy("meter_id")
+        .agg(
+            F.count("*").alias("estimated_intervals"),
+            F.count(error).alias("checked_intervals"),
+            quotient(total(error), F.count(error)).alias("bias_kwh"),
+            quotient(total(F.abs(error)), F.count(error)).alias("mae_kwh"),
+        )
+    )
+
+
 def delivery_lag(records: DataFrame, late_minutes: int = 2 * DAY_MINUTES) -> DataFrame:
     """Per date, the minutes from the end of an interval to the first arrival of its reading.
 

@@ -1,4 +1,4 @@
-"""Baselines: what a meter would normally have used, judged from its earlier days.
+"""Baselines: what a meter would normally have used, going by its earlier days.
 
 Unless a function says otherwise, a day without readings counts as 0 and doesn't lower the divisor.
 """

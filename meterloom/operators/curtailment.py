@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import DAYPART_MINUTES, DAYPARTS
-from meterloom.functions.numbers import or_zero, total
+from meterloom.functions.clock import DAYPART_MINUTES, DAYPARTS, interval_date, interval_daypart
+from meterloom.functions.numbers import or_zero, quotient, total
 from meterloom.operators.baselines import BASELINE_WEEKS
+from meterloom.operators.joins import broadcast_if_small
 from meterloom.operators.ordering import ranked
-
-_INTERVAL = ["usage_date", "start_minute"]
+from meterloom.operators.readings import INTERVAL_KEY
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -24,34 +24,38 @@ def event_dates(events: DataFrame) -> list[date]:
     return sorted(day for (day,) in valid_events(events).select("event_date").distinct().collect())
 
 
-def event_intervals(events: DataFrame, weeks: int = BASELINE_WEEKS) -> DataFrame:
-    """Every interval that counts for an event: its dayparts on its date (`weeks_back` 0) and on each week before."""
-    first, last = F.col("first_daypart"), F.col("last_daypart")
-    return (
+def event_intervals(events: DataFrame, weeks: int = BASELINE_WEEKS, margin: int = 0) -> DataFrame:
+    """Every interval that counts for an event, on its date (`weeks_back` 0) and in each week before.
+
+    `step` counts from the event's first daypart. A `margin` adds intervals on both sides, over midnight too.
+    """
+    first, length = F.col("first_daypart"), F.col("last_daypart") - F.col("first_daypart") + 1
+    interval = (F.unix_date("event_date") - F.col("weeks_back") * 7) * DAYPARTS + first + F.col("step")
+    return broadcast_if_small(
         valid_events(events)
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .withColumn("daypart", F.explode(F.sequence(first, last)))
+        .withColumn("step", F.explode(F.sequence(F.lit(-margin), length + margin - 1)))
         .select(
             "event_id",
             "weeks_back",
-            "daypart",
-            (last - first + 1).alias("event_dayparts"),
-            F.date_sub("event_date", F.col("weeks_back") * 7).alias("usage_date"),
-            (F.col("daypart") * DAYPART_MINUTES).alias("start_minute"),
+            "step",
+            length.alias("event_dayparts"),
+            interval_date(interval).alias("usage_date"),
+            (interval_daypart(interval) * DAYPART_MINUTES).alias("start_minute"),
         )
     )
 
 
 def counting_for_events(records: DataFrame, events: DataFrame, weeks: int = BASELINE_WEEKS) -> DataFrame:
     """The records that count for some event. Applied before versions are resolved, it spares most of that work."""
-    return records.join(event_intervals(events, weeks), _INTERVAL, "left_semi")
+    return records.join(event_intervals(events, weeks), INTERVAL_KEY, "left_semi")
 
 
 def meter_performance(readings: DataFrame, events: DataFrame, weeks: int = BASELINE_WEEKS) -> DataFrame:
     """Each meter's usage during each event against its baseline. Overlapping events are measured separately."""
     during = F.col("weeks_back") == 0
     measured = (
-        readings.join(event_intervals(events, weeks), _INTERVAL)
+        readings.join(event_intervals(events, weeks), INTERVAL_KEY)
         .groupBy("event_id", "meter_id")
         .agg(
             total(F.when(during, F.col("kwh"))).alias("actual_kwh"),
@@ -65,6 +69,46 @@ def meter_performance(readings: DataFrame, events: DataFrame, weeks: int = BASEL
     return measured.where(F.col("event_readings") > 0).select(*measured.columns[:-1], reduction, "fully_metered")
 
 
+def adjusted_performance(
+    readings: DataFrame, events: DataFrame, weeks: int = BASELINE_WEEKS, margin: int = 8
+) -> DataFrame:
+    """Each meter's reduction against a baseline that is shifted to the event day's level, and its rebound.
+
+    Events are called on harsh days, when a plain baseline is too low. So the mean excess over the baseline
+    in the `margin` intervals before the event is added to every later interval of the baseline. The rebound is
+    what the meter used above that in the `margin` intervals after the event. Only meters that have all these
+    readings on all days take part.
+    """
+    step, length = F.col("step"), F.col("event_dayparts")
+    on_the_day, during = F.col("weeks_back") == 0, step.between(0, length - 1)
+
+    def excess(period: Column) -> Column:
+        weighted = F.col("kwh") * F.when(on_the_day, weeks).otherwise(-1)
+        return total(F.when(period, weighted)) / weeks
+
+    measured = (
+        readings.join(event_intervals(events, weeks, margin), INTERVAL_KEY)
+        .groupBy("event_id", "meter_id", length)
+        .agg(
+            F.count("*").alias("readings"),
+            total(F.when(on_the_day & during, F.col("kwh"))).alias("actual_kwh"),
+            excess(step < 0).alias("before"),
+            excess(during).alias("during"),
+            excess(step >= length).alias("after"),
+        )
+    )
+    adjustment = quotient(F.col("before"), margin) * length
+    return measured.where(F.col("readings") == (length + 2 * margin) * (weeks + 1)).select(
+        "event_id",
+        "meter_id",
+        "actual_kwh",
+        (F.col("actual_kwh") - F.col("during")).alias("baseline_kwh"),
+        adjustment.alias("adjustment_kwh"),
+        (adjustment - F.col("during")).alias("reduction_kwh"),
+        (F.col("after") - F.col("before")).alias("rebound_kwh"),
+    )
+
+
 def account_performance(performance: DataFrame, meters: DataFrame) -> DataFrame:
     """Each account's verified reduction per event, from its fully metered meters, ranked within the event."""
     accounts = (

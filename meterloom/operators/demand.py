@@ -11,10 +11,9 @@ from meterloom.functions.clock import (
     interval_number,
     interval_start,
 )
-from meterloom.functions.numbers import quotient, sorted_median, total
+from meterloom.functions.numbers import or_zero, quotient, sorted_median, total
 from meterloom.operators.ordering import ranked, top_rows
-
-_INTERVAL = ["usage_date", "start_minute"]
+from meterloom.operators.readings import INTERVAL_KEY
 
 
 def _load() -> list[Column]:
@@ -23,19 +22,19 @@ def _load() -> list[Column]:
 
 def system_load_curve(readings: DataFrame) -> DataFrame:
     """The load of all meters in each interval, ranked from the highest as in a load-duration curve."""
-    return ranked(readings.groupBy(*_INTERVAL).agg(*_load()), "load_kw").select(
+    return ranked(readings.groupBy(*INTERVAL_KEY).agg(*_load()), "load_kw").select(
         "usage_date", daypart().alias("daypart"), "meter_count", "load_kw", F.col("rank").alias("duration_rank")
     )
 
 
 def coincident_peak(meters: DataFrame, readings: DataFrame) -> DataFrame:
     """Each account's share of the system's peak interval in each month. Unlisted meters share a null account."""
-    system = readings.groupBy(*_INTERVAL).agg(*_load()).withColumn("month_start", F.trunc("usage_date", "month"))
-    peaks = top_rows(system, ["month_start"], [F.desc("load_kw"), *_INTERVAL], 1).select(
-        *_INTERVAL, "month_start", F.col("load_kw").alias("system_kw")
+    system = readings.groupBy(*INTERVAL_KEY).agg(*_load()).withColumn("month_start", F.trunc("usage_date", "month"))
+    peaks = top_rows(system, ["month_start"], [F.desc("load_kw"), *INTERVAL_KEY], 1).select(
+        *INTERVAL_KEY, "month_start", F.col("load_kw").alias("system_kw")
     )
     # There is one peak per month, so the calendar bounds the broadcast at 2,400 rows.
-    at_peak = readings.join(F.broadcast(peaks), _INTERVAL).join(meters, "meter_id", "left")
+    at_peak = readings.join(F.broadcast(peaks), INTERVAL_KEY).join(meters, "meter_id", "left")
     peak_start = interval_start(interval_number()).alias("peak_start")
     return (
         at_peak.groupBy("month_start", "account_id", peak_start)
@@ -44,6 +43,28 @@ def coincident_peak(meters: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def billing_quantities(meters: DataFrame, readings: DataFrame, peak_dayparts: tuple[int, int]) -> DataFrame:
+    """What a time-of-use bill needs per account and month: energy drawn and fed in, and the highest demand.
+
+    Peak energy is drawn in `peak_dayparts` from Monday to Friday. Each reading counts as either drawn or fed
+    in, but demand is the net load of all the account's meters in the same quarter-hour.
+    """
+    kwh = F.col("kwh")
+    intervals = (
+        readings.join(meters, "meter_id")
+        .groupBy("account_id", *INTERVAL_KEY)
+        .agg(total(F.greatest(kwh, F.lit(0))).alias("drawn"), total(kwh).alias("net"))
+    )
+    drawn, net = F.col("drawn"), F.col("net")
+    on_peak = (day_type("usage_date") == "weekday") & daypart().between(*peak_dayparts)
+    return intervals.groupBy("account_id", F.trunc("usage_date", "month").alias("month_start")).agg(
+        or_zero(total(F.when(on_peak, drawn))).alias("peak_kwh"),
+        or_zero(total(F.when(~on_peak, drawn))).alias("off_peak_kwh"),
+        total(drawn - net).alias("fed_in_kwh"),
+        (F.max(net) * DAYPARTS_PER_HOUR).alias("demand_kw"),
+    )
+
+
 def peak_hour_demand(readings: DataFrame) -> DataFrame:
     """Each meter's highest demand over any fully read hour that starts in a month, and its load factor."""
     interval = F.col("interval")

@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from meterloom.session import shuffle_partitions
 
 _BUCKET_DAYS = 32
+_MOST_BROADCAST_ROWS = 500_000
 
 # Lanes reach tasks by hash, so it takes several per task to load them evenly.
 _LANES_PER_TASK = 8
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow, cheaply computed `rows` for broadcast if a count shows them to be few, else for a shuffle."""
+    return F.broadcast(rows) if rows.count() <= _MOST_BROADCAST_ROWS else rows.hint("merge")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed `rows` to a `lookup` that has one row per key.
 
@@ -29,8 +35,9 @@ def salted_join(requests: DataFrame, facts: DataFrame, on: list[str], how: str =
     """
     lanes = shuffle_partitions(requests.sparkSession) * _LANES_PER_TASK
     dealt = requests.withColumn("lane", F.pmod(F.xxhash64("request_id"), F.lit(lanes)))
-    copies = facts.join(dealt.select(*on, "lane").distinct(), on)
-    return dealt.join(copies, [*on, "lane"], how).drop("lane")
+    # Requests are usually exploded, which size estimates don't reflect, so no side may be broadcast.
+    copies = facts.hint("merge").join(dealt.select(*on, "lane").distinct(), on)
+    return dealt.hint("merge").join(copies, [*on, "lane"], how).drop("lane")
 
 
 def date_range_join(requests: DataFrame, days: DataFrame, date_column: str) -> DataFrame:

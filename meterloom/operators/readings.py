@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.clock import DAYPART_MINUTES, DAYPARTS, daypart
 from meterloom.functions.numbers import or_zero, rounded, total
+from meterloom.operators.joins import broadcast_if_small
 from meterloom.operators.ordering import latest_rows
-from meterloom.operators.records import INTERVAL_RECORD
+from meterloom.operators.records import LINE_ORDER, accepted
 
 METER_DAY = ["meter_id", "usage_date"]
-READING_KEY = [*METER_DAY, "start_minute"]
-LINE_ORDER = ["file_name", "line_no"]
+INTERVAL_KEY = ["usage_date", "start_minute"]
+READING_KEY = ["meter_id", *INTERVAL_KEY]
 
 # The read flags for actual and estimated readings, and the letter that stands for any other flag.
 ACTUAL, ESTIMATED, OTHER = FLAG_CLASSES = ("A", "E", "O")
@@ -36,17 +37,22 @@ def current_readings(records: DataFrame) -> DataFrame:
     return latest_rows(records, READING_KEY, ["load_seq"])
 
 
-def file_readings(lines: DataFrame) -> DataFrame:
+def file_readings(checked_lines: DataFrame) -> DataFrame:
     """The last valid line for each meter and interval, files taken in the order of their names."""
-    return latest_rows(INTERVAL_RECORD.accepted(lines), READING_KEY, LINE_ORDER)
+    return latest_rows(accepted(checked_lines), READING_KEY, LINE_ORDER)
 
 
-def per_interval(records: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
+def per_interval(
+    records: DataFrame, by_meter: bool = False, **measures: Callable[[Column], Column]
+) -> DataFrame:
     """Reduce records to one row per meter and interval, shuffling a fraction of the rows that grouping would.
 
     Meters send neighbouring intervals together, so two hours are aggregated side by side in one row and taken
     apart after the shuffle. Each measure gets the condition that selects one interval's records and returns
     their aggregate. The first measure must be null only for an interval without records.
+
+    `by_meter` also gathers each meter's rows while they are still packed, so that later windows and lists
+    per meter or meter-day need no shuffle of their own.
     """
     in_slot = [F.col("slot") == slot for slot in range(_BLOCK_DAYPARTS)]
     block_start = F.col("start_minute") - F.col("slot") * DAYPART_MINUTES
@@ -55,6 +61,8 @@ def per_interval(records: DataFrame, **measures: Callable[[Column], Column]) ->
         .groupBy(*METER_DAY, block_start.alias("block_start"))
         .agg(*(F.array(*map(measure, in_slot)).alias(name) for name, measure in measures.items()))
     )
+    if by_meter:
+        blocks = blocks.repartition("meter_id")
     first, *others = measures
     slots = blocks.select(*METER_DAY, "block_start", *others, F.posexplode(first).alias("slot", "value"))
     return slots.where(F.col("value").isNotNull()).select(
@@ -65,13 +73,14 @@ def per_interval(records: DataFrame, **measures: Callable[[Column], Column]) ->
     )
 
 
-def current_usage(records: DataFrame) -> DataFrame:
+def current_usage(records: DataFrame, by_meter: bool = False) -> DataFrame:
     """Current readings for work on their energy: without the end time, and with unusual flags shown as 'O'.
 
     Carrying no free text lets Spark resolve the versions by hashing, without the sorts of `current_readings`.
     """
     readings = per_interval(
         records.withColumn("flag_place", flag_class(F.col("read_flag"))),
+        by_meter,
         kwh=lambda here: F.max_by("kwh", F.when(here, F.col("load_seq"))),
         read_flag=lambda here: F.max_by("flag_place", F.when(here, F.col("load_seq"))),
     )
@@ -117,10 +126,10 @@ def complete_curves(readings: DataFrame) -> DataFrame:
     return days.where(F.size("cells") == DAYPARTS).select(*METER_DAY, F.sort_array("cells")["kwh"].alias("curve"))
 
 
-def line_counts(lines: DataFrame, *by: str) -> DataFrame:
+def line_counts(checked_lines: DataFrame, *by: str) -> DataFrame:
     """Lines read, accepted and rejected, and the flags of the accepted ones before any overwrite."""
     accepted_flag = F.when(F.col("reason").isNull(), flag_class(F.col("read_flag")))
-    flags = INTERVAL_RECORD.judged(INTERVAL_RECORD.split(lines)).select(*by, accepted_flag.alias("flag_place"))
+    flags = checked_lines.select(*by, accepted_flag.alias("flag_place"))
     return flags.groupBy(*by).agg(
         F.count("*").alias("lines_read"),
         F.count("flag_place").alias("accepted"),
@@ -129,17 +138,17 @@ def line_counts(lines: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def file_load_counts(lines: DataFrame) -> DataFrame:
+def file_load_counts(checked_lines: DataFrame) -> DataFrame:
     """Line counts per file, with the `stored_count` of its lines that no later line replaces."""
-    stored = file_readings(lines).groupBy("file_name").agg(F.count("*").alias("stored_count"))
-    counts = line_counts(lines, "file_name").join(stored, "file_name", "left")
+    stored = file_readings(checked_lines).groupBy("file_name").agg(F.count("*").alias("stored_count"))
+    counts = line_counts(checked_lines, "file_name").join(stored, "file_name", "left")
     return counts.withColumn("stored_count", or_zero("stored_count"))
 
 
 def touched_daily_totals(readings: DataFrame, new_readings: DataFrame) -> DataFrame:
     """Totals, with `new_readings` applied, of just the meter-days that they touch, and how many each day got."""
     new = new_readings.select(*READING_KEY, F.col("kwh").alias("new_kwh"))
-    old = readings.join(new.select(METER_DAY).distinct(), METER_DAY, "left_semi")
+    old = readings.join(broadcast_if_small(new.select(METER_DAY).distinct()), METER_DAY, "left_semi")
     return (
         old.join(new, READING_KEY, "full")
         .groupBy(*METER_DAY)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,8 @@ from meterloom.functions import text
 from meterloom.functions.clock import is_one_of
 from meterloom.operators.weather import known_temperature
 
+LINE_ORDER = ["file_name", "line_no"]
+
 # Beyond this many dates, searching the text for each of them costs more than reading the date.
 _MOST_DATES_MATCHED_AS_TEXT = 16
 
@@ -26,9 +28,9 @@ def _once(value: Column) -> Column:
 class RecordLayout:
     """A kind of comma-separated record. Fields are positional and unquoted; spaces around them don't count.
 
-    The three functions refer to the trimmed fields by name. `day` reads the record's date, which the other two
-    find under that name. `checks` maps each reason for rejecting a record to the condition that a good one
-    meets, in the order of testing. `values` gives the typed columns.
+    The three functions refer to the trimmed fields by name. `day` reads the record's date, which the other
+    two find under that name. `checks` maps each further reason for rejecting a record to the condition that
+    a good one meets, in the order of testing. `values` gives the typed columns.
     """
 
     fields: tuple[str, ...]
@@ -36,40 +38,50 @@ class RecordLayout:
     checks: Callable[[], dict[str, Column]]
     values: Callable[[], list[Column]]
 
-    def split(self, lines: DataFrame) -> DataFrame:
-        """Add the fields of each `line` as text columns. Absent fields are null and extra ones are ignored."""
-        pieces = lines.withColumn("pieces", _once(F.split("line", ",", len(self.fields) + 1)))
-        fields = (F.get("pieces", place).alias(name) for place, name in enumerate(self.fields))
-        return pieces.select(*lines.columns, *fields)
-
-    def judged(self, records: DataFrame) -> DataFrame:
-        """Records with text fields, trimmed, with the first check that each fails as `reason`, or null."""
-        failures = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in self._all_checks().items())
-        return self._prepared(records).withColumn("reason", F.coalesce(*failures))
-
     def valid(self, records: DataFrame) -> DataFrame:
         """The valid ones of records with text fields, typed. Other columns pass through."""
-        others = [name for name in records.columns if name not in self.fields]
-        passed = reduce(and_, self._all_checks().values())
-        return self._prepared(records).where(passed).select(*self.values(), *others)
+        return self._prepared(records).where(self._is_valid).select(*self._values, *self._others(records))
+
+    def checked(self, records: DataFrame) -> DataFrame:
+        """All records, typed, with the first check that each fails as `reason`.
 
-    def accepted(self, lines: DataFrame) -> DataFrame:
-        """The valid lines as typed records, with their file_name and line_no."""
-        return self.valid(self.split(lines)).drop("line")
+        The reason is null for a valid record, and only then do the typed columns mean anything.
+        """
+        reasons = self._prepared(records).withColumn("reason", self._reason)
+        return reasons.select(*self._values, *self._others(records), "reason")
+
+    def checked_lines(self, lines: DataFrame) -> DataFrame:
+        """`checked` for numbered lines. Extra fields are ignored; only a rejected line keeps its text."""
+        pieces = lines.withColumn("pieces", _once(F.split("line", ",", len(self.fields) + 1)))
+        fields = (F.get("pieces", place).alias(name) for place, name in enumerate(self.fields))
+        checked = self.checked(pieces.select(*lines.columns, *fields))
+        return checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
-    def rejected(self, lines: DataFrame) -> DataFrame:
-        """The invalid lines, unchanged, each with its reason."""
-        reasons = self.judged(self.split(lines)).select(*lines.columns, _once(F.col("reason")).alias("reason"))
-        return reasons.where(F.col("reason").isNotNull())
+    def _others(self, records: DataFrame) -> list[str]:
+        return [name for name in records.columns if name not in self.fields]
 
     def _prepared(self, records: DataFrame) -> DataFrame:
         trimmed = records.withColumns({name: F.trim(name) for name in self.fields})
         return trimmed.withColumn("day", _once(self.day()))
 
-    def _all_checks(self) -> dict[str, Column]:
+    @cached_property
+    def _checks(self) -> dict[str, Column]:
         filled = reduce(and_, (F.col(name) != "" for name in self.fields))
         return {"missing_field": filled, "bad_date": F.col("day").isNotNull(), **self.checks()}
 
+    @cached_property
+    def _is_valid(self) -> Column:
+        return reduce(and_, self._checks.values())
+
+    @cached_property
+    def _reason(self) -> Column:
+        failures = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in self._checks.items())
+        return _once(F.coalesce(*failures))
+
+    @cached_property
+    def _values(self) -> list[Column]:
+        return self.values()
+
 
 INTERVAL_RECORD = RecordLayout(
     fields=("meter_id", "usage_date", "start_time", "end_time", "kwh", "read_flag"),
@@ -110,6 +122,16 @@ SUMMARY_RECORD = RecordLayout(
 )
 
 
+def accepted(checked_lines: DataFrame) -> DataFrame:
+    """The valid lines as typed records, with their file_name and line_no."""
+    return checked_lines.where(F.col("reason").isNull()).drop("line", "reason")
+
+
+def rejected(checked_lines: DataFrame) -> DataFrame:
+    """The invalid lines, unchanged, each with its reason."""
+    return checked_lines.where(F.col("reason").isNotNull()).select(*LINE_ORDER, "line", "reason")
+
+
 def valid_records(raw: DataFrame, days: Collection[date] | None = None) -> DataFrame:
     """The valid, typed interval records among `raw` ones with text fields, optionally of some days only."""
     if days is None:

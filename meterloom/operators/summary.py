@@ -8,8 +8,7 @@ from meterloom.functions.text import report_date_text
 from meterloom.operators.joins import date_range_join
 from meterloom.operators.lookback import valid_requests
 from meterloom.operators.ordering import latest_rows
-from meterloom.operators.readings import LINE_ORDER
-from meterloom.operators.records import SUMMARY_RECORD
+from meterloom.operators.records import LINE_ORDER, SUMMARY_RECORD, accepted
 from meterloom.operators.weather import METER_PERIOD, known_temperature, reported_temperature
 
 SUMMARY_COLUMNS = list(SUMMARY_RECORD.fields)
@@ -24,9 +23,9 @@ def clean_summary(summary: DataFrame) -> DataFrame:
     return summary.withColumn("avg_temp", known_temperature(F.col("avg_temp")))
 
 
-def file_summaries(lines: DataFrame) -> DataFrame:
+def file_summaries(checked_lines: DataFrame) -> DataFrame:
     """The last valid summary line for each meter and date."""
-    return latest_rows(SUMMARY_RECORD.accepted(lines), METER_PERIOD, LINE_ORDER).select(SUMMARY_COLUMNS)
+    return latest_rows(accepted(checked_lines), METER_PERIOD, LINE_ORDER).select(SUMMARY_COLUMNS)
 
 
 def apply_temperatures(summary: DataFrame, temperatures: DataFrame, how: str = "left") -> DataFrame:

@@ -53,6 +53,12 @@ def curtailment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(_meter_performance(Inputs(spark, data_dir)))
 
 
+def curtailment_rebound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's reduction against a baseline adjusted to the event day, and what it caught up afterwards."""
+    inputs = Inputs(spark, data_dir)
+    return as_doubles(curtailment.adjusted_performance(inputs.usage(), inputs.table("curtailment_events")))
+
+
 def curtailment_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's verified reduction in each event, with its rank."""
     inputs = Inputs(spark, data_dir)

@@ -61,19 +61,25 @@ def coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(demand.coincident_peak(inputs.meters(), inputs.usage()))
 
 
+def billing_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly peak, off-peak and fed-in energy and its highest demand, for time-of-use bills."""
+    inputs = Inputs(spark, data_dir)
+    return as_doubles(demand.billing_quantities(inputs.meters(), inputs.usage_by_meter(), EVENING_PEAK))
+
+
 def peak_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's highest one-hour demand per month, with its load factor."""
-    return as_doubles(demand.peak_hour_demand(Inputs(spark, data_dir).usage()))
+    return as_doubles(demand.peak_hour_demand(Inputs(spark, data_dir).usage_by_meter()))
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's typical weekday and weekend curve."""
-    return as_doubles(demand.load_profile(Inputs(spark, data_dir).usage()))
+    return as_doubles(demand.load_profile(Inputs(spark, data_dir).usage_by_meter()))
 
 
 def daypart_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide record per meter-day, with all 96 values and flags in place."""
-    return readings.daypart_matrix(Inputs(spark, data_dir).usage())
+    return readings.daypart_matrix(Inputs(spark, data_dir).usage_by_meter())
 
 
 def approx_kwh_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

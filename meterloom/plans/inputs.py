@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom.functions.clock import FIRST_DATE, LAST_DATE
 from meterloom.operators.customers import listed_meters
 from meterloom.operators.readings import current_readings, current_usage, daily_totals
-from meterloom.operators.records import valid_records
+from meterloom.operators.records import INTERVAL_RECORD, valid_records
 from meterloom.operators.summary import clean_summary
 from meterloom.operators.weather import daily_temperatures, weather_between
 from meterloom.sources.catalog import read_table
@@ -36,6 +36,12 @@ class Inputs:
     def usage(self, days: Collection[date] | None = None) -> DataFrame:
         return current_usage(self.records(days))
 
+    def usage_by_meter(self) -> DataFrame:
+        return current_usage(self.records(), by_meter=True)
+
+    def checked_lines(self) -> DataFrame:
+        return INTERVAL_RECORD.checked_lines(self.table("interval_lines"))
+
     def daily(self, days: Collection[date] | None = None) -> DataFrame:
         return daily_totals(self.usage(days))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom.functions.numbers import as_doubles
 from meterloom.jobs import loading, summarizing
 from meterloom.operators import readings
-from meterloom.operators.records import INTERVAL_RECORD, SUMMARY_RECORD
+from meterloom.operators.records import SUMMARY_RECORD, rejected
 from meterloom.plans.inputs import Inputs, new_store
 
 
@@ -19,22 +19,22 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interval line that can't be loaded, with its reason, to send back to the supplier."""
-    return INTERVAL_RECORD.rejected(Inputs(spark, data_dir).table("interval_lines"))
+    return rejected(Inputs(spark, data_dir).checked_lines())
 
 
 def summary_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily-summary line that can't be loaded, with its reason."""
-    return SUMMARY_RECORD.rejected(Inputs(spark, data_dir).table("summary_lines"))
+    return rejected(SUMMARY_RECORD.checked_lines(Inputs(spark, data_dir).table("summary_lines")))
 
 
 def file_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's lines: read, accepted, rejected, stored, and by flag."""
-    return readings.file_load_counts(Inputs(spark, data_dir).table("interval_lines"))
+    return readings.file_load_counts(Inputs(spark, data_dir).checked_lines())
 
 
 def refresh_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's daily totals, then refresh just the meter-days that the new lines touch."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     summarizing.store_daily_usage(inputs.usage(), store)
-    new_readings = readings.file_readings(inputs.table("interval_lines"))
+    new_readings = readings.file_readings(inputs.checked_lines())
     return as_doubles(summarizing.refresh_daily_usage(inputs.usage(), new_readings, store))

@@ -44,7 +44,7 @@ def like_for_like_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All complete meter-days sorted into six typical load shapes, which are stored."""
-    shapes = day_shapes(Inputs(spark, data_dir).usage())
+    shapes = day_shapes(Inputs(spark, data_dir).usage_by_meter())
     model = ShapeClusters.fit(shapes)
     model.save(spark, fresh_folder(spark, "shape-clusters"))
     return model.assign(shapes)
@@ -52,7 +52,7 @@ def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_shape_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete meter-day scored on the three main ways in which load shapes differ, which are stored."""
-    shapes = day_shapes(Inputs(spark, data_dir).usage())
+    shapes = day_shapes(Inputs(spark, data_dir).usage_by_meter())
     model = ShapeComponents.fit(shapes)
     model.save(spark, fresh_folder(spark, "shape-components"))
     return model.score(shapes)
@@ -60,7 +60,7 @@ def load_shape_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each meter, the five with the most similar daily load curve, as peers or curtailment controls."""
-    return nearest_meters(mean_curves(Inputs(spark, data_dir).usage()))
+    return nearest_meters(mean_curves(Inputs(spark, data_dir).usage_by_meter()))
 
 
 def daily_usage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ def daily_usage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's forecast quarter-hours for the week from the as-of date, next to what it really used."""
     inputs = Inputs(spark, data_dir)
-    forecast = forecasts.interval_forecast(inputs.usage(), inputs.temperatures(), AS_OF, INTERVAL_FORECAST_DAYS)
+    history = inputs.usage_by_meter()
+    forecast = forecasts.interval_forecast(history, inputs.temperatures(), AS_OF, INTERVAL_FORECAST_DAYS)
     actual = inputs.usage(forecasts.horizon(AS_OF, INTERVAL_FORECAST_DAYS))
     return as_doubles(forecasts.with_actual_intervals(forecast, actual))
 
@@ -82,13 +83,13 @@ def interval_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def irregular_meter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All meters ranked for field inspection, with the signs of faults or tampering that each one shows."""
     inputs = Inputs(spark, data_dir)
-    return inspection_ranking(inputs.usage(), inputs.temperatures())
+    return inspection_ranking(inputs.usage_by_meter(), inputs.temperatures())
 
 
 def end_use_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading split into always-on, heating, cooling and other load."""
     inputs = Inputs(spark, data_dir)
-    return end_uses.end_use_split(inputs.usage(), inputs.temperatures())
+    return end_uses.end_use_split(inputs.usage_by_meter(), inputs.temperatures())
 
 
 def _weather_days(inputs: Inputs) -> DataFrame:

@@ -22,7 +22,7 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for missing readings: from their neighbours, or from the same weekdays before."""
-    return quality.fill_missing_intervals(Inputs(spark, data_dir).usage())
+    return quality.fill_missing_intervals(Inputs(spark, data_dir).usage_by_meter())
 
 
 def fill_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def fill_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two hours or more of identical readings in a row."""
-    return as_doubles(quality.flatline_runs(Inputs(spark, data_dir).usage()))
+    return as_doubles(quality.flatline_runs(Inputs(spark, data_dir).usage_by_meter()))
 
 
 def reading_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,11 @@ def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(audit.report_restatements(inputs.records(REPORT.days), inputs.meters(), REPORTED_AT))
 
 
+def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each meter's estimated readings were from the actual ones that replaced them."""
+    return audit.estimate_accuracy(Inputs(spark, data_dir).records())
+
+
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each day's readings take to arrive, to decide when a report can safely run."""
     return audit.delivery_lag(Inputs(spark, data_dir).records())

@@ -36,6 +36,16 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def write_temporary(rows: DataFrame, folder: str, purpose: str) -> DataFrame:
+    """Write `rows` to a new subfolder that is removed when the application ends, and read them from there."""
+    spark = rows.sparkSession
+    own_path = f"{folder}/{purpose}-{uuid.uuid4().hex}"
+    rows.write.parquet(own_path)
+    file_system, location = _locate(spark, own_path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(own_path)
+
+
 def _mark(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()

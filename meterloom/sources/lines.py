@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterloom.operators.joins import lookup_join
+from meterloom.operators.joins import broadcast_if_small
 from meterloom.sources import folders
-from meterloom.workspace import written
+from meterloom.workspace import checkpoint, written
 
 
 def read_lines(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, folder: str, line_break: str | None = None)
             (lines_before - F.col("first_position") + 1).alias("shift"),
         )
     )
-    return lookup_join(scanned, splits, ["file", "split"]).select(
+    return scanned.join(broadcast_if_small(checkpoint(splits)), ["file", "split"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line"
     )
 

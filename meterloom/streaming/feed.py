@@ -11,8 +11,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterloom.functions.clock import minute_number, wall_clock
 from meterloom.operators.ordering import latest_rows
-from meterloom.operators.readings import FLAG_COUNTS, LINE_ORDER, READING_KEY, flag_class
-from meterloom.operators.records import INTERVAL_RECORD, valid_records
+from meterloom.operators.readings import FLAG_COUNTS, READING_KEY, flag_class
+from meterloom.operators.records import INTERVAL_RECORD, LINE_ORDER, accepted, rejected, valid_records
 from meterloom.streaming.state import combine_locally
 from meterloom.streaming.tables import LiveTable
 
@@ -29,20 +29,21 @@ def live_readings(lines: DataFrame, path: str) -> tuple[LiveTable, LiveTable]:
 
     The readings need no state: a line carries its own place in the order of delivery, whichever batch brings it.
     """
+    checked = INTERVAL_RECORD.checked_lines(lines)
     readings = LiveTable(
         f"{path}/readings",
-        INTERVAL_RECORD.accepted(lines),
+        accepted(checked),
         lambda stored: latest_rows(stored, READING_KEY, LINE_ORDER).drop(*LINE_ORDER),
         partition_by=("usage_date",),
     )
-    return readings, LiveTable(f"{path}/rejects", INTERVAL_RECORD.rejected(lines).dropDuplicates(LINE_ORDER))
+    return readings, LiveTable(f"{path}/rejects", rejected(checked).dropDuplicates(LINE_ORDER))
 
 
 def live_flag_counts(raw_records: DataFrame, path: str) -> LiveTable:
     """Records per hour of arrival: all, the invalid ones, and the valid ones by flag. Copies count once."""
     kind = F.when(F.col("reason").isNull(), flag_class(F.col("read_flag"))).otherwise(_INVALID)
     hour = F.floor(minute_number(F.col("received_at")) / 60)
-    records = INTERVAL_RECORD.judged(raw_records).select("load_seq", hour.alias("hour"), kind.alias("kind"))
+    records = INTERVAL_RECORD.checked(raw_records).select("load_seq", hour.alias("hour"), kind.alias("kind"))
     first_seen = combine_locally(records, records.columns, {}).dropDuplicates(["load_seq"])
     ones = first_seen.withColumn("records", F.lit(1).cast("long"))
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.sources.folders import write_temporary
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -32,6 +34,4 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, which gives the planner true sizes and prunable columns."""
-    path = fresh_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_temporary(rows, shared_folder(rows.sparkSession), purpose)

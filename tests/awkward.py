@@ -10,19 +10,19 @@ from meterloom.functions.clock import dates_between
 from tests.support import amount, raw_record, write_tables
 
 DAYS = dates_between(date(2011, 12, 29), date(2012, 3, 12))
-METERS = ["heated", "007", "7", "solar", "stuck", "Zähler", "\U0001f50c", "￮", "unlisted"]
+METERS = ["heated", "007", "7", "solar", "stuck", "Z\u00e4hler", "\U0001f50c", "\uffee", "unlisted"]
 
 # Deliberately damaged or unusual text for each of the six fields of an interval record.
 ODD_FIELDS = [
-    [None, "", "  ", " 007 ", "\t7", "x" * 300, "﻿7"],
+    [None, "", "  ", " 007 ", "\t7", "x" * 300, "\ufeff7"],
     [None, "", "2/30/2012", "2/29/2011", "2/29/2000", "2/29/1900", "0/1/2012", "13/1/2012", "1/0/2012", "1/1/1899"]
-    + ["1/1/1900", "12/31/2099", "1/1/2100", "01/12/2012 ", "11/12/2012", "1/12/12", "1/12/2012\t", "١/12/2012"]
+    + ["1/1/1900", "12/31/2099", "1/1/2100", "01/12/2012 ", "11/12/2012", "1/12/12", "1/12/2012\t", "\u0661/12/2012"]
     + ["12/31/1969", "2012-01-12", "1/12/2012 0:00", "001/12/2012", "+1/12/2012", "1/ 2/2012", "02/02/2012"],
-    [None, "", "24:00", "17:20", "9:00", "09:00", "009:00", "9:0", "17:15:00", "-1:00", "17.15", "１7:15"],
+    [None, "", "24:00", "17:20", "9:00", "09:00", "009:00", "9:0", "17:15:00", "-1:00", "17.15", "\uff117:15"],
     [None, "", "24:00", "24:01", "0:00", "7:07", "23:59", "23:60", "25:00", "1715", "99999999999:00"],
     [None, "", "NaN", "1e3", "1.", ".", "-", "-.5", "+1", "-0", "0.1234567", "999999999.999999", "1234567890"]
-    + ["-999999999.999999", "0 .5", "٣", "000000001.500000"],
-    [None, "", " ", "a", " E ", "А", "check meter", "O"],
+    + ["-999999999.999999", "0 .5", "\u0663", "000000001.500000"],
+    [None, "", " ", "a", " E ", "\u0410", "check meter", "O"],
 ]
 
 
@@ -83,7 +83,7 @@ def _records(chance: random.Random, temperatures: dict) -> list[tuple]:
 
 
 def _numbered(chance: random.Random, lines: list[str]) -> list[tuple]:
-    names = ["a.csv", "a.csv.1", "B.csv", "_b c+d%20.csv", "é.csv"]
+    names = ["a.csv", "a.csv.1", "B.csv", "_b c+d%20.csv", "\u00e9.csv"]
     chance.shuffle(lines)
     return [(names[i % len(names)], i // len(names) + 1, line) for i, line in enumerate(lines)]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import interval_number, interval_start
 from meterloom.functions.numbers import rounded, short_form
 from meterloom.operators.readings import READING_KEY, current_readings, current_usage, file_readings
-from meterloom.operators.records import INTERVAL_RECORD, valid_records
+from meterloom.operators.records import INTERVAL_RECORD, accepted, rejected, valid_records
 from tests.support import frame, lines_of, raw_record, rows_of
 
 REASONS = {
@@ -32,17 +32,21 @@ REASONS = {
 }
 
 
+def checked(spark, **files):
+    return INTERVAL_RECORD.checked_lines(lines_of(spark, **files))
+
+
 def test_each_bad_line_is_rejected_whole_for_the_first_check_it_fails(spark):
-    lines = lines_of(spark, delivery=list(REASONS))
-    rejected = dict(rows_of(INTERVAL_RECORD.rejected(lines), "line", "reason"))
-    assert rejected == {line: reason for line, reason in REASONS.items() if reason}
-    assert rows_of(INTERVAL_RECORD.accepted(lines).drop("file_name", "line_no")) == [
+    lines = checked(spark, delivery=list(REASONS))
+    reasons = dict(rows_of(rejected(lines), "line", "reason"))
+    assert reasons == {line: reason for line, reason in REASONS.items() if reason}
+    assert rows_of(accepted(lines).drop("file_name", "line_no")) == [
         ("m", date(2000, 2, 29), 15, 427, Decimal("-0.5"), "?")
     ]
 
 
 def test_the_last_valid_line_wins_whatever_its_spelling_or_flag(spark):
-    lines = lines_of(
+    lines = checked(
         spark,
         b=["m,02/09/2012,09:00,09:15,2,E", "m,2/9/2012,9:00,9:15,oops,A"],
         a=["x", "x", " m ,2/9/2012, 9:00, 9:15,1,A"],
@@ -51,12 +55,12 @@ def test_the_last_valid_line_wins_whatever_its_spelling_or_flag(spark):
 
 
 def test_midnight_ends_the_day(spark):
-    lines = lines_of(spark, a=[f"m,1/1/2012,23:45,{end},1,A" for end in ("0:00", "00:00", "24:00")])
-    assert rows_of(INTERVAL_RECORD.accepted(lines), "end_minute") == [(1440,)] * 3
+    lines = checked(spark, a=[f"m,1/1/2012,23:45,{end},1,A" for end in ("0:00", "00:00", "24:00")])
+    assert rows_of(accepted(lines), "end_minute") == [(1440,)] * 3
 
 
 def test_the_hour_that_a_clock_change_skips_is_kept(spark):
-    records = INTERVAL_RECORD.accepted(lines_of(spark, a=["m,3/11/2012,2:15,2:30,1,A"]))
+    records = accepted(checked(spark, a=["m,3/11/2012,2:15,2:30,1,A"]))
     assert records.select(interval_start(interval_number())).first()[0] == datetime(2012, 3, 11, 2, 15)
 
 
