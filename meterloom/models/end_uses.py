@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterloom.models.degree_days import FEWEST_DAYS
 from meterloom.models.response import COOLING, HEATING, in_date_order, response_weights, with_terms
-from meterloom.operators.readings import METER_DAY, daypart_matrix
+from meterloom.operators.readings import METER_DAY, day_curves
 
 _ALWAYS_ON_QUANTILE = 0.05
 
@@ -20,7 +20,7 @@ def end_use_split(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
     them. Other is the rest; it alone can be negative, when the meter exports. A meter with too few complete days
     to learn from has no heating or cooling.
     """
-    days = with_terms(daypart_matrix(readings).drop("flags"), temperatures)
+    days = with_terms(day_curves(readings), temperatures)
     expected = days.groupBy("meter_id").applyInPandas(
         _expected_loads,
         "meter_id string, usage_date date, floor double, kwh array<double>, heating array<double>, "
@@ -47,7 +47,7 @@ def end_use_split(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
 
 
 def _expected_loads(meter: pd.DataFrame) -> pd.DataFrame:
-    dates, terms, curves = in_date_order(meter, "usage_date", "terms", "kwh_by_daypart")
+    dates, terms, curves = in_date_order(meter, "usage_date", "terms", "curve")
     complete = ~np.isnan(curves).any(axis=1)
     slopes = np.zeros((terms.shape[1], curves.shape[1]))
     if complete.sum() >= FEWEST_DAYS:

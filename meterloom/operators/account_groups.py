@@ -10,32 +10,31 @@ from pyspark.sql import functions as F
 from meterloom.functions.numbers import or_zero, total
 from meterloom.operators.customers import listed_meters, listings
 from meterloom.operators.joins import lookup_join
-from meterloom.workspace import written
+from meterloom.workspace import checkpoint, written
 
 
 def account_groups(customers: DataFrame, readings: DataFrame) -> DataFrame:
     """Each listed account with its group, named after the lowest account, and the group's size and usage."""
     meters = listed_meters(customers)
     # Linking every account of a meter to the one that holds it connects them all without forming pairs.
-    links = lookup_join(listings(customers), meters.withColumnRenamed("account_id", "holder"), ["meter_id"])
-    accounts = connected_components(links.select("account_id", "holder")).toDF("account_id", "component")
+    holders = lookup_join(listings(customers), meters.withColumnRenamed("account_id", "holder"), ["meter_id"])
+    links = holders.select("account_id", "holder").where(F.col("account_id") != F.col("holder")).distinct()
     usage = readings.groupBy("meter_id").agg(total("kwh").alias("kwh"))
     holdings = (
         meters.join(usage, "meter_id", "left")
+        .unionByName(listings(customers).select("account_id"), allowMissingColumns=True)
         .groupBy("account_id")
-        .agg(F.count("*").alias("meters"), total("kwh").alias("kwh"))
+        .agg(F.count("meter_id").alias("meters"), total("kwh").alias("kwh"))
     )
-    groups = (
-        accounts.join(holdings, "account_id", "left")
-        .groupBy("component")
-        .agg(
-            F.min("account_id").alias("group_id"),
-            F.count("*").alias("group_accounts"),
-            F.sum("meters").alias("group_meters"),
-            or_zero(total("kwh")).alias("group_kwh"),
-        )
+    linked = holdings.join(connected_components(links).toDF("account_id", "component"), "account_id", "left")
+    accounts = checkpoint(linked.withColumn("component", F.coalesce("component", "account_id")))
+    groups = accounts.groupBy("component").agg(
+        F.min("account_id").alias("group_id"),
+        F.count("*").alias("group_accounts"),
+        F.sum("meters").alias("group_meters"),
+        or_zero(total("kwh")).alias("group_kwh"),
     )
-    return lookup_join(accounts, groups, ["component"]).drop("component")
+    return lookup_join(accounts.select("account_id", "component"), groups, ["component"]).drop("component")
 
 
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:

@@ -16,19 +16,19 @@ from meterloom.functions.clock import (
 )
 from meterloom.functions.numbers import or_zero, quotient, rounded, total
 from meterloom.operators.customers import listings
-from meterloom.operators.joins import lookup_join
+from meterloom.operators.joins import broadcast_if_small
 from meterloom.operators.ordering import even_cuts, with_previous
 from meterloom.operators.readings import ACTUAL, ESTIMATED, METER_DAY, READING_KEY, per_interval
 from meterloom.operators.weather import METER_PERIOD
-from meterloom.workspace import checkpoint
+from meterloom.workspace import checkpoint, written
 
 
 def reading_corrections(records: DataFrame) -> DataFrame:
     """Every version of a reading whose value or flag differs from the version just before it."""
     columns = ["load_seq", "received_at", *READING_KEY]
-    versions = checkpoint(_on_days_with_repeats(records).select(*columns, "kwh", "read_flag").distinct())
+    versions = written(_on_days_with_repeats(records).select(*columns, "kwh", "read_flag"), "versions")
     content = F.struct("kwh", "read_flag")
-    linked = with_previous(versions, READING_KEY, "load_seq", content, even_cuts(versions, "load_seq"))
+    linked = with_previous(versions.distinct(), READING_KEY, "load_seq", content, even_cuts(versions, "load_seq"))
     return linked.where(F.col("previous") != content).select(
         *columns,
         F.col("previous.kwh").alias("old_kwh"),
@@ -46,7 +46,7 @@ def _on_days_with_repeats(records: DataFrame) -> DataFrame:
         or_zero(F.bit_count(F.bit_or(F.when(in_half, bit)))) for in_half in (daypart() < half, daypart() >= half)
     )
     days = records.groupBy(*METER_DAY).agg((F.count("*") > intervals).alias("repeats"))
-    return lookup_join(records, days.where("repeats"), METER_DAY, "left_semi")
+    return records.join(broadcast_if_small(checkpoint(days.where("repeats"))), METER_DAY, "left_semi")
 
 
 def report_restatements(records: DataFrame, meters: DataFrame, reported_at: datetime) -> DataFrame:

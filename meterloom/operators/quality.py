@@ -1,27 +1,27 @@
 """Holes and stuck values in the readings, and estimates for the holes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import DAYPARTS, interval_date, interval_daypart, interval_number, interval_start
 from meterloom.functions.numbers import or_zero, quotient
 from meterloom.operators.baselines import BASELINE_WEEKS
 from meterloom.operators.lookback import LookBack
-from meterloom.operators.readings import METER_DAY, flag_class, flag_counts
+from meterloom.operators.readings import FLAG_COUNTS, METER_DAY, flag_class, flag_counts
 from meterloom.operators.weather import METER_PERIOD
 
 WEEK_INTERVALS = 7 * DAYPARTS
 _MASK_INTERVALS = 64
 
 
-def _in_time_order():
+def _in_time_order() -> WindowSpec:
     return Window.partitionBy("meter_id").orderBy("interval")
 
 
 def day_completeness(meters: DataFrame, readings: DataFrame, lookback: LookBack) -> DataFrame:
     """How many of each reported day's readings are actual, estimated, otherwise flagged or missing."""
     days = readings.groupBy(*METER_DAY).agg(*flag_counts(flag_class(F.col("read_flag"))))
-    counts = {name: or_zero(name).cast("int") for name in days.columns if name not in METER_DAY}
+    counts = {name: or_zero(name).cast("int") for name in FLAG_COUNTS}
     missing = DAYPARTS - sum(counts.values())
     return lookback.steps_with(meters, days).select(
         *METER_PERIOD,
@@ -93,30 +93,26 @@ def fill_missing_intervals(
         .orderBy(slot)
         .rangeBetween(-BASELINE_WEEKS * WEEK_INTERVALS, -1)
     )
+    weekday_mean = quotient(F.sum("real_kwh").over(weeks_before), F.count("real_kwh").over(weeks_before))
     return (
-        slots.withColumn("earlier", F.collect_list("real_kwh").over(weeks_before))
+        slots.withColumn("weekday_kwh", weekday_mean)
         .where(F.col("real_kwh").isNull())
         .select(
             "meter_id",
             interval_date(slot).alias("usage_date"),
             interval_daypart(slot).alias("daypart"),
-            F.coalesce("linear_kwh", _mean_of(F.col("earlier"))).alias("kwh"),
+            F.coalesce("linear_kwh", "weekday_kwh").alias("kwh"),
             F.when(F.col("linear_kwh").isNull(), "weekday").otherwise("linear").alias("fill_rule"),
         )
         .where(kwh.isNotNull())
     )
 
 
-def _mean_of(values):
-    zero = F.lit(0).cast("decimal(38,6)")
-    return quotient(F.aggregate(values, zero, lambda so_far, value: so_far + value), F.size(values))
-
-
 def flatline_runs(readings: DataFrame, shortest: int = 8) -> DataFrame:
     """Runs of at least `shortest` equal readings in consecutive intervals: outages and stuck meters."""
     interval, kwh = F.col("interval"), F.col("kwh")
 
-    def continues(step: int):
+    def continues(step: int) -> Column:
         neighbour = [F.lead(column, step).over(_in_time_order()) for column in (interval, kwh)]
         return neighbour[0].eqNullSafe(interval + step) & neighbour[1].eqNullSafe(kwh)
 

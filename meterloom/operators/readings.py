@@ -20,6 +20,7 @@ ACTUAL, ESTIMATED, OTHER = FLAG_CLASSES = ("A", "E", "O")
 FLAG_COUNTS = ("actual_count", "estimated_count", "other_count")
 
 _BLOCK_DAYPARTS = 8
+_PIECE_DAYPARTS = 16
 
 
 def flag_class(flag: Column) -> Column:
@@ -104,26 +105,42 @@ def complete_days(daily: DataFrame) -> DataFrame:
     return daily.where(F.col("reading_count") == DAYPARTS).drop("reading_count")
 
 
-def daypart_matrix(readings: DataFrame) -> DataFrame:
-    """One wide row per meter-day: 96 values and 96 flag letters in time order, null and '-' where missing."""
-    letter = F.lit(list(FLAG_CLASSES))[flag_class(F.col("read_flag"))]
-    cell = F.struct(daypart().alias("daypart"), F.col("kwh").cast("double").alias("kwh"), letter.alias("flag"))
-    days = readings.groupBy(*METER_DAY).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-    cells = F.col("cells")
-    padded = F.transform(
-        F.sequence(F.lit(0), F.lit(DAYPARTS - 1)),
-        lambda part: F.get(cells, F.array_position(cells["daypart"], part).cast("int") - 1),
-    )
-    return days.withColumn("cells", F.when(F.size(cells) == DAYPARTS, cells).otherwise(padded)).select(
-        *METER_DAY, cells["kwh"].alias("kwh_by_daypart"), F.array_join(cells["flag"], "", "-").alias("flags")
+def day_arrays(readings: DataFrame, **values: Column) -> DataFrame:
+    """One row per meter-day, with each numeric value as an array by daypart that is null where none was read.
+
+    It pivots a few hours at a time and then joins the pieces. That stays in generated code, which neither 96
+    aggregates at once nor collecting and sorting single readings would.
+    """
+    in_slot = [F.col("slot") == slot for slot in range(_PIECE_DAYPARTS)]
+    pieces = (
+        readings.withColumns({**values, "slot": daypart() % _PIECE_DAYPARTS})
+        .groupBy(*METER_DAY, (daypart() - F.col("slot")).alias("piece"))
+        .agg(*(F.array(*(F.max(F.when(here, F.col(name))) for here in in_slot)).alias(name) for name in values))
     )
+    unread = F.array_repeat(F.lit(None), _PIECE_DAYPARTS)
+
+    def whole_day(name: str) -> Column:
+        by_start = F.map_from_entries(F.collect_list(F.struct("piece", name)))
+        return F.concat(*(F.coalesce(by_start[start], unread) for start in range(0, DAYPARTS, _PIECE_DAYPARTS)))
+
+    return pieces.groupBy(*METER_DAY).agg(*(whole_day(name).alias(name) for name in values))
+
+
+def day_curves(readings: DataFrame) -> DataFrame:
+    """Each meter-day with its `curve`: the 96 values in time order, null where missing."""
+    return day_arrays(readings, curve=F.col("kwh").cast("double"))
 
 
 def complete_curves(readings: DataFrame) -> DataFrame:
-    """Each complete meter-day with its `curve`, the 96 values in time order."""
-    cell = F.struct("start_minute", F.col("kwh").cast("double").alias("kwh"))
-    days = readings.groupBy(*METER_DAY).agg(F.collect_list(cell).alias("cells"))
-    return days.where(F.size("cells") == DAYPARTS).select(*METER_DAY, F.sort_array("cells")["kwh"].alias("curve"))
+    """The curves of the meter-days on which no interval is missing."""
+    return day_curves(readings).where(F.forall("curve", F.isnotnull))
+
+
+def daypart_matrix(readings: DataFrame) -> DataFrame:
+    """One wide row per meter-day: 96 values and 96 flag letters in time order, null and '-' where missing."""
+    days = day_arrays(readings, kwh_by_daypart=F.col("kwh").cast("double"), flags=flag_class(F.col("read_flag")))
+    places = F.array_join(F.col("flags").cast("array<string>"), "", "-")
+    return days.withColumn("flags", F.translate(places, "012", "".join(FLAG_CLASSES)))
 
 
 def line_counts(checked_lines: DataFrame, *by: str) -> DataFrame:

@@ -12,11 +12,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import FIRST_DATE, LAST_DATE, daypart
+from meterloom.functions.clock import DAYPART_MINUTES, FIRST_DATE, LAST_DATE, daypart
 from meterloom.functions.numbers import or_zero
 from meterloom.operators.customers import MeterChoice, of_meters
 from meterloom.operators.joins import date_range_join
-from meterloom.operators.readings import METER_DAY
+from meterloom.operators.readings import METER_DAY, day_arrays
 
 Extreme = Literal["lowest", "highest"]
 
@@ -106,23 +106,26 @@ def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("first_date", F.greatest("first_date", F.lit(FIRST_DATE)))
         .withColumn("last_date", F.least("last_date", F.lit(LAST_DATE)))
     )
-    # Sorted by value and then start, the first reading with a value is also the earliest one.
-    by_kwh = F.col("by_kwh")
-    highest = F.element_at(by_kwh, F.array_position(by_kwh["kwh"], F.element_at(by_kwh, -1)["kwh"]).cast("int"))
-    days = (
-        readings.groupBy(*METER_DAY)
-        .agg(F.sort_array(F.collect_list(F.struct("kwh", "start_minute"))).alias("by_kwh"))
-        .withColumns({"lowest_start": by_kwh[0]["start_minute"], "highest_start": highest["start_minute"]})
+    curve, part = F.col("curve"), F.col("daypart")
+    days = day_arrays(readings, curve=F.col("kwh")).withColumns(
+        {
+            "lowest_daypart": F.array_position(curve, F.array_min(curve)) - 1,
+            "highest_daypart": F.array_position(curve, F.array_max(curve)) - 1,
+        }
     )
-    in_dayparts = daypart().between(F.col("first_daypart"), F.col("last_daypart"))
+    in_dayparts = part.between(F.col("first_daypart"), F.col("last_daypart"))
     in_kwh = F.col("kwh").between(F.col("kwh_low"), F.col("kwh_high"))
     wanted = (
-        F.when(of_type(SearchType.DAYPART), daypart() == F.col("first_daypart"))
+        F.when(of_type(SearchType.DAYPART), part == F.col("first_daypart"))
         .when(of_type(SearchType.DAYPART_RANGE), in_dayparts)
-        .when(of_type(SearchType.LOWEST), F.col("start_minute") == F.col("lowest_start"))
-        .when(of_type(SearchType.HIGHEST), F.col("start_minute") == F.col("highest_start"))
+        .when(of_type(SearchType.LOWEST), part == F.col("lowest_daypart"))
+        .when(of_type(SearchType.HIGHEST), part == F.col("highest_daypart"))
         .when(of_type(SearchType.KWH_RANGE), in_dayparts & in_kwh)
         .otherwise(True)
     )
-    candidates = date_range_join(usable, days, "usage_date").select("*", F.inline(by_kwh))
-    return candidates.where(wanted).select("request_id", *METER_DAY, "start_minute", "kwh")
+    return (
+        date_range_join(usable, days, "usage_date")
+        .select("*", F.posexplode(curve).alias("daypart", "kwh"))
+        .where(F.col("kwh").isNotNull() & wanted)
+        .select("request_id", *METER_DAY, (part * DAYPART_MINUTES).alias("start_minute"), "kwh")
+    )

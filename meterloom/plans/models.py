@@ -9,7 +9,7 @@ from meterloom.models.neighbours import mean_curves, nearest_meters
 from meterloom.models.shapes import ShapeClusters, ShapeComponents, day_shapes
 from meterloom.plans.inputs import Inputs
 from meterloom.plans.settings import AS_OF, DAILY_FORECAST_DAYS, INTERVAL_FORECAST_DAYS
-from meterloom.workspace import fresh_folder
+from meterloom.workspace import checkpoint, fresh_folder
 
 
 def weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +66,9 @@ def similar_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_usage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's forecast usage for the two weeks from the as-of date, next to what it really used."""
     inputs = Inputs(spark, data_dir)
-    forecast = forecasts.daily_forecast(inputs.daily(), inputs.temperatures(), AS_OF, DAILY_FORECAST_DAYS)
-    actual = inputs.daily(forecasts.horizon(AS_OF, DAILY_FORECAST_DAYS))
-    return as_doubles(forecasts.with_actual_days(forecast, actual))
+    daily = checkpoint(inputs.daily())
+    forecast = forecasts.daily_forecast(daily, inputs.temperatures(), AS_OF, DAILY_FORECAST_DAYS)
+    return as_doubles(forecasts.with_actual_days(forecast, daily))
 
 
 def interval_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
