@@ -15,6 +15,7 @@ from meterloom.operators.baselines import BASELINE_WEEKS
 from meterloom.operators.lookback import LookBack
 from meterloom.operators.search import Search, answer_requests, search_readings
 from meterloom.session import build_session
+from meterloom.sources.lines import read_lines
 from meterloom.sources.relations import Relation
 from meterloom.sources.tables import Store
 
@@ -91,6 +92,12 @@ def report(args: argparse.Namespace, store: Store) -> None:
     reporting.run_usage_report(*sources, _lookback(args), store, args.output, args.meters)
 
 
+def load_and_report(args: argparse.Namespace, store: Store) -> None:
+    """Load interval CSV files, then make the usage report from the corrected readings."""
+    sources = read_lines(store.spark, args.input), _customers(args, store), _weather(args, store)
+    reporting.load_and_report(*sources, _lookback(args), store, args.output)
+
+
 def export(args: argparse.Namespace, store: Store) -> None:
     """Export a date range of the summary table as the usage report."""
     reporting.export_summary(store.daily_summary.read(), *args.dates, args.output, args.meters)
@@ -112,6 +119,7 @@ _COMMANDS: dict[Callable[[argparse.Namespace, Store], None], tuple[str, ...]] =
     merge_weather: ("--customers", "--weather", *_LOOKBACK),
     baseline: ("--customers", "--as-of", "--weeks"),
     report: ("--customers", "--weather", *_LOOKBACK, "--meters", "--output"),
+    load_and_report: ("--input", "--customers", "--weather", *_LOOKBACK, "--output"),
     export: ("--dates", "--meters", "--output"),
     export_accounts: ("--dates", "--output"),
 }

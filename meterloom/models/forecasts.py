@@ -16,6 +16,11 @@ from meterloom.models.degree_days import FEWEST_DAYS
 from meterloom.models.response import BASE, WEEKEND, in_date_order, response_to, response_weights, with_terms
 from meterloom.operators.readings import METER_DAY, complete_curves, complete_days
 
+_DAY_MODEL = "meter_id string, coefficients array<double>, lowest_kwh double"
+
+# For weekdays and for weekends, each daypart's fixed part and its share of the day's total.
+_CURVE_MODEL = "fixed array<array<double>>, shares array<array<double>>"
+
 _SMOOTHING = np.array([1, 2, 3, 2, 1]) / 9
 
 
@@ -33,12 +38,13 @@ def daily_forecast(daily: DataFrame, temperatures: DataFrame, as_of: date, days:
         if len(meter) < FEWEST_DAYS:
             return pd.DataFrame()
         terms, usage = in_date_order(meter, "terms", "usage_kwh")
-        return pd.DataFrame([(meter["meter_id"].iloc[0], response_weights(terms, usage) @ usage, usage.mean())])
+        coefficients = response_weights(terms, usage) @ usage
+        return pd.DataFrame([(meter["meter_id"].iloc[0], coefficients, usage.min(), usage.mean())])
 
     models = (
         with_terms(history, temperatures)
         .groupBy("meter_id")
-        .applyInPandas(fit, "meter_id string, coefficients array<double>, naive_kwh double")
+        .applyInPandas(fit, f"{_DAY_MODEL}, naive_kwh double")
     )
     return _forecast_days(models, temperatures, as_of, days).select(
         "meter_id", "forecast_date", F.col("day_kwh").alias("predicted_kwh"), "naive_kwh"
@@ -63,16 +69,13 @@ def interval_forecast(readings: DataFrame, temperatures: DataFrame, as_of: date,
         typical = [_typical_curve(np.vstack([curves[terms[:, WEEKEND] == kind], overall])) for kind in (0, 1)]
         shares = [(curve.clip(0) + 1e-9) / (curve.clip(0) + 1e-9).sum() for curve in typical]
         fixed = [curve - curve.sum() * share for curve, share in zip(typical, shares)]
-        return pd.DataFrame([(meter["meter_id"].iloc[0], coefficients, fixed, shares, curves.mean(axis=0))])
+        day_model = meter["meter_id"].iloc[0], coefficients, usage.min()
+        return pd.DataFrame([(*day_model, fixed, shares, curves.mean(axis=0))])
 
     models = (
         with_terms(history, temperatures)
         .groupBy("meter_id")
-        .applyInPandas(
-            fit,
-            "meter_id string, coefficients array<double>, fixed array<array<double>>, "
-            "shares array<array<double>>, naive array<double>",
-        )
+        .applyInPandas(fit, f"{_DAY_MODEL}, {_CURVE_MODEL}, naive array<double>")
     )
     kind, part = F.col("terms")[WEEKEND].cast("int"), F.col("daypart")
     predicted = F.col("fixed")[kind][part] + F.col("shares")[kind][part] * F.col("day_kwh")
@@ -102,8 +105,10 @@ def _typical_curve(curves: np.ndarray) -> np.ndarray:
 
 def _forecast_days(models: DataFrame, temperatures: DataFrame, as_of: date, days: int) -> DataFrame:
     ahead = models.withColumn("usage_date", F.explode(F.lit(horizon(as_of, days)).cast("array<date>")))
+    # However far the weather lies from what was seen, a meter exports no more than it ever did.
+    floor = F.least("lowest_kwh", F.lit(0.0))
     return (
         with_terms(ahead, temperatures.where(F.col("period_date").isin(horizon(as_of, days))))
-        .withColumn("day_kwh", response_to(F.col("terms"), F.col("coefficients")))
+        .withColumn("day_kwh", F.greatest(response_to(F.col("terms"), F.col("coefficients")), floor))
         .withColumnRenamed("usage_date", "forecast_date")
     )

@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.models.degree_days import FEWEST_DAYS
@@ -41,7 +41,7 @@ def inspection_ranking(readings: DataFrame, temperatures: DataFrame) -> DataFram
     signs = ranked(meters.unpivot(["meter_id", "day_count"], list(SIGNS), "sign", "value"), "value", ["sign"])
     rarity = F.log(F.col("overall_rows") / F.col("running_rows"))
 
-    def of_sign(sign: str, value):
+    def of_sign(sign: str, value: Column) -> Column:
         return F.max(F.when(F.col("sign") == sign, value))
 
     scored = signs.groupBy("meter_id", "day_count").agg(

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import DAYPARTS
@@ -113,7 +113,7 @@ def _search_cells(visitors: DataFrame, residents: DataFrame, count: int, block_m
 
     layout = F.broadcast(shards(visitors, "visitor").join(shards(residents, "resident"), "cell"))
 
-    def blocks(meters: DataFrame, side: str, other_side: str):
+    def blocks(meters: DataFrame, side: str, other_side: str) -> GroupedData:
         block = {
             side: F.pmod(F.hash("meter_id"), F.col(f"{side}_shards")),
             other_side: F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_shards") - 1)),

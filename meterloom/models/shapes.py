@@ -47,8 +47,12 @@ def _moments(shapes: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
 
 
 def _save_shapes(spark: SparkSession, path: str, shapes: dict[str, np.ndarray]) -> None:
-    table = pa.table({"name": list(shapes), "shape": [shape.tolist() for shape in shapes.values()]})
-    spark.createDataFrame(table, "name string, shape array<double>").write.parquet(path)
+    table = pa.table({"position": range(len(shapes)), "name": list(shapes), "shape": list(shapes.values())})
+    spark.createDataFrame(table).write.parquet(path)
+
+
+def _load_shapes(spark: SparkSession, path: str) -> np.ndarray:
+    return np.array([row["shape"] for row in spark.read.parquet(path).orderBy("position").collect()])
 
 
 @dataclass(frozen=True)
@@ -84,6 +88,12 @@ class ShapeComponents:
         named = {f"component_{number}": component for number, component in enumerate(self.components, 1)}
         _save_shapes(spark, path, {"mean": self.mean, **named})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ShapeComponents":
+        """A saved model, to score other days with."""
+        shapes = _load_shapes(spark, path)
+        return cls(shapes[0], shapes[1:])
+
 
 @dataclass(frozen=True)
 class ShapeClusters:
@@ -99,7 +109,8 @@ class ShapeClusters:
         The start comes from a small sample that is drawn by hash, so neither row order nor partitioning changes
         the result.
         """
-        model = cls(*[_starting_centres(shapes, count)] * 2)
+        start = _starting_centres(shapes, count)
+        model = cls(start, start)
         for passes in range(_MOST_PASSES):
             sums, sizes, moved = model._regroup(shapes)
             means = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], model.means)
@@ -119,6 +130,12 @@ class ShapeClusters:
         """Write the mean shapes as a new Parquet table."""
         _save_shapes(spark, path, {f"cluster_{number}": mean for number, mean in enumerate(self.means)})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ShapeClusters":
+        """A saved model, which assigns each day to the nearest mean shape."""
+        means = _load_shapes(spark, path)
+        return cls(means, means)
+
     def _placed(self, shapes: DataFrame) -> DataFrame:
         @F.arrow_udf("cluster_id int, distance double")
         def place(column: pa.Array) -> pa.Array:

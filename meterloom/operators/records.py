@@ -24,16 +24,23 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _filled(fields: Collection[str]) -> Column:
+    return reduce(and_, (F.col(name) != "" for name in fields))
+
+
 @dataclass(frozen=True)
 class RecordLayout:
     """A kind of comma-separated record. Fields are positional and unquoted; spaces around them don't count.
 
+    No field may be empty, which is all that is asked of those in `free_text`.
+
     The three functions refer to the trimmed fields by name. `day` reads the record's date, which the other
     two find under that name. `checks` maps each further reason for rejecting a record to the condition that
     a good one meets, in the order of testing. `values` gives the typed columns.
     """
 
     fields: tuple[str, ...]
+    free_text: tuple[str, ...]
     day: Callable[[], Column]
     checks: Callable[[], dict[str, Column]]
     values: Callable[[], list[Column]]
@@ -66,16 +73,16 @@ class RecordLayout:
 
     @cached_property
     def _checks(self) -> dict[str, Column]:
-        filled = reduce(and_, (F.col(name) != "" for name in self.fields))
-        return {"missing_field": filled, "bad_date": F.col("day").isNotNull(), **self.checks()}
+        return {"bad_date": F.col("day").isNotNull(), **self.checks()}
 
     @cached_property
     def _is_valid(self) -> Column:
-        return reduce(and_, self._checks.values())
+        return reduce(and_, self._checks.values(), _filled(self.free_text))
 
     @cached_property
     def _reason(self) -> Column:
-        failures = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in self._checks.items())
+        checks = {"missing_field": _filled(self.fields), **self._checks}
+        failures = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items())
         return _once(F.coalesce(*failures))
 
     @cached_property
@@ -85,6 +92,7 @@ class RecordLayout:
 
 INTERVAL_RECORD = RecordLayout(
     fields=("meter_id", "usage_date", "start_time", "end_time", "kwh", "read_flag"),
+    free_text=("meter_id", "read_flag"),
     day=lambda: text.to_reading_date("usage_date"),
     checks=lambda: {
         "bad_time": text.is_quarter_hour("start_time") & text.is_end_time("end_time"),
@@ -102,6 +110,7 @@ INTERVAL_RECORD = RecordLayout(
 
 SUMMARY_RECORD = RecordLayout(
     fields=("meter_id", "period_date", "date_key", "usage_kwh", "avg_temp", "account_id"),
+    free_text=("meter_id",),
     day=lambda: text.to_report_date("period_date"),
     checks=lambda: {
         "bad_step": text.is_whole_number("date_key", digits=9),

@@ -2,4 +2,6 @@
 
 They bind the operators and jobs to the standard settings in `settings`. For other dates or meters, call those
 directly. Queries that store tables or write reports do so in a fresh folder below `spark.checkpoint.dir`.
+Where a query takes `relations`, a keyword such as `customer_weather=Relation(...)` reads that table from a
+database or another source instead of the folder.
 """

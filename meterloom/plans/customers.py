@@ -6,11 +6,12 @@ from meterloom.functions.numbers import as_doubles
 from meterloom.operators import customers
 from meterloom.operators.account_groups import account_groups
 from meterloom.plans.inputs import Inputs
+from meterloom.sources.relations import Relation
 
 
-def customers_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_by_account(spark: SparkSession, data_dir: str, **relations: Relation) -> DataFrame:
     """The customer list, numbered in account order, marking which account holds each meter."""
-    return customers.customers_by_account(Inputs(spark, data_dir).table("customer_meters"))
+    return customers.customers_by_account(Inputs(spark, data_dir, relations).table("customer_meters"))
 
 
 def select_meters(spark: SparkSession, data_dir: str) -> DataFrame:

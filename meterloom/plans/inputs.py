@@ -1,7 +1,7 @@
 """A folder of input tables, in the shapes that operators take."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,45 +13,62 @@ from meterloom.operators.records import INTERVAL_RECORD, valid_records
 from meterloom.operators.summary import clean_summary
 from meterloom.operators.weather import daily_temperatures, weather_between
 from meterloom.sources.catalog import read_table
+from meterloom.sources.relations import Relation
 from meterloom.sources.tables import Store
 from meterloom.workspace import fresh_folder
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Every method only builds a plan. Where one takes `days`, records of other dates are dropped at the scan."""
+    """The tables in `folder`, except for those that `relations` names another source for.
+
+    Every method only builds a plan. Where one takes `days`, records of other dates are dropped at the scan.
+    """
 
     spark: SparkSession
     folder: str
+    relations: Mapping[str, Relation] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        """One input table as it stands."""
+        if name in self.relations:
+            return self.relations[name].read(self.spark, name)
         return read_table(self.spark, self.folder, name)
 
     def records(self, days: Collection[date] | None = None) -> DataFrame:
+        """Every valid version of every reading."""
         return valid_records(self.table("meter_readings"), days)
 
     def readings(self, days: Collection[date] | None = None) -> DataFrame:
+        """The current readings with all their fields."""
         return current_readings(self.records(days))
 
     def usage(self, days: Collection[date] | None = None) -> DataFrame:
+        """The current readings, for work on their energy."""
         return current_usage(self.records(days))
 
     def usage_by_meter(self) -> DataFrame:
+        """`usage`, for work that goes through each meter's single readings."""
         return current_usage(self.records(), by_meter=True)
 
     def checked_lines(self) -> DataFrame:
+        """The delivered interval lines, typed or with the reason for rejecting them."""
         return INTERVAL_RECORD.checked_lines(self.table("interval_lines"))
 
     def daily(self, days: Collection[date] | None = None) -> DataFrame:
+        """The exact total of each meter-day."""
         return daily_totals(self.usage(days))
 
     def meters(self) -> DataFrame:
+        """The listed meters with their accounts."""
         return listed_meters(self.table("customer_meters"))
 
     def temperatures(self, first: date = FIRST_DATE, last: date = LAST_DATE) -> DataFrame:
+        """The known temperature of each meter-day, whatever account it was sent for."""
         return daily_temperatures(weather_between(self.table("customer_weather"), first, last))
 
     def summary(self) -> DataFrame:
+        """The given daily summary, with unknown temperatures as null."""
         return clean_summary(self.table("daily_summary"))
 
 

@@ -9,14 +9,15 @@ from meterloom.operators.summary import apply_temperatures, as_reported, carry_f
 from meterloom.operators.weather import METER_PERIOD
 from meterloom.plans.inputs import Inputs, new_store
 from meterloom.plans.settings import REPORT
+from meterloom.sources.relations import Relation
 from meterloom.workspace import fresh_folder
 
 _REPORT_COLUMNS = ["meter_id", "account_id", "date_key", "period_date", "usage_kwh", "avg_temp"]
 
 
-def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_report(spark: SparkSession, data_dir: str, **relations: Relation) -> DataFrame:
     """Usage and temperature of every listed meter on each report day: stored, exported and returned."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, relations)
     report = reporting.run_usage_report(
         inputs.usage(),
         inputs.table("customer_meters"),

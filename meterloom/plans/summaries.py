@@ -11,6 +11,7 @@ from meterloom.operators.summary import SUMMARY_COLUMNS, summary_ranges
 from meterloom.operators.weather import METER_PERIOD
 from meterloom.plans.inputs import Inputs, store_with_summary
 from meterloom.plans.settings import REPORT
+from meterloom.sources.relations import Relation
 
 
 def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +33,9 @@ def lookback_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(answer_lookbacks(inputs.daily(), inputs.table("lookback_requests")))
 
 
-def weather_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_window(spark: SparkSession, data_dir: str, **relations: Relation) -> DataFrame:
     """The weather rows that the standard look-back needs."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, relations)
     weather, customers = inputs.table("customer_weather"), inputs.table("customer_meters")
     return as_doubles(summarizing.lookback_weather(weather, customers, REPORT))
 

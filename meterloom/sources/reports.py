@@ -6,7 +6,7 @@ that subfolder and leaves everything else in the output folder alone.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterloom.operators.ordering import running_totals
@@ -31,7 +31,7 @@ _CSV_OPTIONS = {
 }
 
 
-def _labelled_fields(labels: Sequence[str]):
+def _labelled_fields(labels: Sequence[str]) -> list[Column]:
     return [field.alias(label) for field, label in zip(report_fields(), labels, strict=True)]
 
 

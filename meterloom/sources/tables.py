@@ -79,7 +79,7 @@ class KeyedTable(Table):
         rows = rows.to(StructType.fromDDL(self.schema))
         if self._is_empty():
             self._replace_dates(self._spread(rows))
-            return self.read().select(*self.key, F.lit("added").alias("outcome"))
+            return rows.select(*self.key, F.lit("added").alias("outcome"))
         with folders.staged(self._merged_with(checkpoint(rows)), self.path) as merged:
             self._replace_dates(merged)
             return checkpoint(merged.where(F.col("outcome") != "kept").select(*self.key, "outcome"))

@@ -76,5 +76,9 @@ def configure(spark):
 def many_tasks(configure):
     """Make small inputs run as large ones do: spread over all shuffle partitions and never broadcast."""
     configure(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        }
     )

@@ -11,6 +11,8 @@ from meterloom import cli
 from meterloom.jobs import loading, reporting, summarizing
 from meterloom.operators.lookback import LookBack
 from meterloom.operators.readings import rounded_daily_totals
+from meterloom.operators.summary import apply_temperatures, carry_forward, report_lines
+from meterloom.operators.weather import daily_temperatures
 from meterloom.sources.reports import write_account_csvs
 from tests.support import frame, lines_of, readings_of, rows_of, write_tables
 
@@ -124,6 +126,19 @@ def test_summarizing_again_renumbers_its_rows_and_resets_their_temperature(spark
     ]
 
 
+def test_weather_between_steps_makes_rows_that_repeat_the_one_before(spark, customers, weather):
+    lookback = LookBack(AS_OF, count=2, increment=2)
+    steps = summarizing.lookback_rows(readings_of(spark, {}), customers, lookback)
+    temperatures = daily_temperatures(summarizing.lookback_weather(weather, customers, lookback))
+    lines = report_lines(carry_forward(apply_temperatures(steps, temperatures, how="full")))
+    assert rows_of(lines.where("meter_id = 'm1'"), "line_no", "line") == [
+        (1, "2, 2012/02/26, 0, -999, 101"),
+        (2, "2, 2012/02/27, 0, 61, 101"),
+        (3, "1, 2012/02/28, 0, -999, 101"),
+        (4, "1, 2012/02/29, 0, 85, 101"),
+    ]
+
+
 def test_a_weekday_baseline_replaces_only_the_rows_of_its_own_date(spark, store, customers):
     thursdays = {("m1", date(2012, 2, day)): [kwh] for day, kwh in [(23, 10), (16, 20), (2, 30)]}
     for as_of, weeks in [(AS_OF, 1), (date(2012, 2, 23), 3), (AS_OF, 4)]:

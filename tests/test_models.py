@@ -12,7 +12,7 @@ from meterloom.models.daily_patterns import like_for_like_usage
 from meterloom.models.end_uses import end_use_split
 from meterloom.models.inspection import inspection_ranking
 from meterloom.models.neighbours import nearest_meters
-from meterloom.models.shapes import ShapeClusters, day_shapes
+from meterloom.models.shapes import ShapeClusters, ShapeComponents, day_shapes
 from meterloom.operators.readings import METER_DAY, daily_totals
 from meterloom.plans import models
 from meterloom.plans.sql import with_terms
@@ -127,7 +127,14 @@ def test_clusters_find_tiny_planted_groups_however_the_rows_are_spread(spark, tm
     found = [cluster for _, cluster in rows_of(one.assign(shapes), "meter_id", "cluster_id")]
     assert len(set(zip(group, found))) == len(set(found)) == 6
     one.save(spark, f"{tmp_path}/model")
-    assert [shape for _, shape in rows_of(spark.read.parquet(f"{tmp_path}/model"))] == one.means.tolist()
+    assert ShapeClusters.load(spark, f"{tmp_path}/model").means.tolist() == one.means.tolist()
+
+
+def test_saved_components_come_back_unchanged(spark, tmp_path):
+    shapes = np.random.default_rng(7).random((12, 96))
+    ShapeComponents(shapes[0], shapes[1:]).save(spark, f"{tmp_path}/model")
+    loaded = ShapeComponents.load(spark, f"{tmp_path}/model")
+    assert np.array_equal(np.vstack([loaded.mean, loaded.components]), shapes)
 
 
 def test_fewer_shapes_than_clusters_fit_exactly(spark):

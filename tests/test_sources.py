@@ -11,11 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from meterloom.operators.weather import weather_between
+from meterloom.plans.summaries import weather_window
 from meterloom.sources.lines import read_lines
 from meterloom.sources.relations import Relation
 from meterloom.sources.tables import KeyedTable
 from meterloom.workspace import shared_folder
-from tests.support import frame, plan_of, readings_of, rows_of
+from tests.support import frame, plan_of, readings_of, rows_of, write_tables
 
 MONDAY, TUESDAY = date(2012, 1, 2), date(2012, 1, 3)
 
@@ -56,6 +57,8 @@ def test_a_relational_view_is_renamed_and_filtered_at_the_source(spark, tmp_path
     assert rows_of(weather) == [("m", 1, MONDAY, Decimal("61.5"))]
     assert "GreaterThanOrEqual(day_text,2012/01/02)" in plan_of(weather)
     assert "made-up" not in repr(relation)
+    folder = write_tables(tmp_path, customer_meters=[("m", 1)])
+    assert rows_of(weather_window(spark, folder, customer_weather=relation)) == [("m", 1, MONDAY, 61.5)]
 
 
 def test_an_upsert_replaces_adds_and_leaves_other_dates_untouched(spark, store):

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what its SQL definition returns."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.resources import files
 from pkgutil import iter_modules
@@ -25,8 +26,23 @@ def test_every_definition_has_a_query():
     assert set(QUERIES) == DEFINED
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected comparisons, run a few at a time, because one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), sql.definition(name), folder)
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["inputs"]): pool.submit(compare, case["name"], request.getfixturevalue(case["inputs"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), sql.definition(name), folder)
+@pytest.mark.parametrize("inputs", ["sample_tables", "awkward_tables", "empty_tables"])
+def test_query_matches_its_definition(comparisons, name, inputs):
+    comparisons[name, inputs].result()
