@@ -29,8 +29,16 @@ def dates_between(first: date, last: date) -> list[date]:
 
 def is_one_of(column: str, days: Collection[date]) -> Column:
     """Whether a date column holds one of `days`. They are literals, so they prune a stored table's folders."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
+    return F.expr(f"`{column}` IN ({_date_literals(days)})") if days else F.lit(False)
+
+
+def date_array(days: Collection[date]) -> Column:
+    """`days` as a literal array."""
+    return F.expr(f"array({_date_literals(days)})").cast("array<date>")
+
+
+def _date_literals(days: Collection[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)
 
 
 def daypart() -> Column:

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import dates_between, daypart
+from meterloom.functions.clock import date_array, dates_between, daypart, is_one_of
 from meterloom.models.degree_days import FEWEST_DAYS
 from meterloom.models.response import BASE, WEEKEND, in_date_order, response_to, response_weights, with_terms
 from meterloom.operators.readings import METER_DAY, complete_curves, complete_days
@@ -104,11 +104,12 @@ def _typical_curve(curves: np.ndarray) -> np.ndarray:
 
 
 def _forecast_days(models: DataFrame, temperatures: DataFrame, as_of: date, days: int) -> DataFrame:
-    ahead = models.withColumn("usage_date", F.explode(F.lit(horizon(as_of, days)).cast("array<date>")))
+    dates = horizon(as_of, days)
+    ahead = models.withColumn("usage_date", F.explode(date_array(dates)))
     # However far the weather lies from what was seen, a meter exports no more than it ever did.
     floor = F.least("lowest_kwh", F.lit(0.0))
     return (
-        with_terms(ahead, temperatures.where(F.col("period_date").isin(horizon(as_of, days))))
+        with_terms(ahead, temperatures.where(is_one_of("period_date", dates)))
         .withColumn("day_kwh", F.greatest(response_to(F.col("terms"), F.col("coefficients")), floor))
         .withColumnRenamed("usage_date", "forecast_date")
     )

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import DAYPARTS, day_name, daypart
+from meterloom.functions.clock import DAYPARTS, date_array, day_name, daypart, is_one_of
 from meterloom.functions.numbers import TOTAL, or_zero, quotient, rounded, total
 from meterloom.operators.lookback import LookBack
 from meterloom.operators.readings import METER_DAY, complete_days
@@ -65,7 +65,7 @@ def daypart_baseline(readings: DataFrame, as_of: date, count: int = BASELINE_WEE
         F.max(F.when(~earlier, F.col("kwh"))).alias("actual_kwh"),
     )
     curves = (
-        readings.where(F.col("usage_date").isin(as_of, *days))
+        readings.where(is_one_of("usage_date", [as_of, *days]))
         .groupBy("meter_id", daypart().alias("daypart"))
         .agg(point.alias("point"))
         .groupBy("meter_id")
@@ -146,11 +146,9 @@ def weather_matched_baseline(
     days, or without a temperature on the event date, have no row.
     """
     day, event_date = F.col("usage_date"), F.col("event_date")
-    is_event = day.isin(list(event_dates))
+    is_event = is_one_of("usage_date", event_dates)
     days = with_temperature(daily, temperatures, "right").where(is_event | (F.col("reading_count") == DAYPARTS))
-    served = F.filter(
-        F.lit(list(event_dates)).cast("array<date>"), lambda event: F.datediff(event, day).between(1, reach_days)
-    )
+    served = F.filter(date_array(event_dates), lambda event: F.datediff(event, day).between(1, reach_days))
     by_event = Window.partitionBy("event_date", "meter_id")
     on_event = day == event_date
     choices = (

@@ -20,6 +20,9 @@ _EPOCH = datetime(1970, 1, 1)
 _HOUR_MICROS = 3_600_000_000
 _INVALID = -1
 
+# Timeouts work only from 1970 until pandas' timestamps end. A meter heard outside them counts as quiet at once.
+_LAST_TIMED_MICROS = pd.Timestamp("2262-01-01").value // 1000
+
 # No meter has an empty id, so this one can stand for the feed as a whole.
 _WHOLE_FEED = ""
 
@@ -76,7 +79,8 @@ def live_silences(raw_records: DataFrame, path: str, hours: int = 36) -> LiveTab
     spells = combine_locally(heard.toDF(*key, *ends), key, ends)
     with_feed = spells.withColumn("meter_id", F.explode(F.array("meter_id", F.lit(_WHOLE_FEED))))
     # Only the feed's own rows carry an event time. They move the watermark, and no meter's row can be late.
-    feed_time = F.when(F.col("meter_id") == _WHOLE_FEED, F.timestamp_micros("last"))
+    timed = F.greatest(F.least("last", F.lit(_LAST_TIMED_MICROS)), F.lit(0))
+    feed_time = F.when(F.col("meter_id") == _WHOLE_FEED, F.timestamp_micros(timed))
 
     def update(group: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         revision, was_quiet, known = state.getOption or (0, False, [])
@@ -85,7 +89,7 @@ def live_silences(raw_records: DataFrame, path: str, hours: int = 36) -> LiveTab
             new_spells = zip(arrival["first"].tolist(), arrival["last"].tolist())
             edges = _joined([*zip(edges[::2], edges[1::2]), *new_spells], longest_pause)
         timeout = edges[-1] // 1000 - 1
-        quiet = timeout < max(state.getCurrentWatermarkMs(), 1)
+        quiet = timeout < max(state.getCurrentWatermarkMs(), 1) or edges[-1] + longest_pause > _LAST_TIMED_MICROS
         state.update((revision + 1, quiet, edges))
         if not quiet:
             state.setTimeoutTimestamp(timeout)
@@ -122,6 +126,7 @@ def _joined(spells: Iterable[tuple[int, int]], longest_pause: int) -> list[int]:
 
 
 def _silences(revisions: DataFrame, longest_pause: int) -> DataFrame:
+    """The gaps after each meter's spells. Being `quiet` only proposes an open one; the exact times decide."""
     edges, of_feed = F.col("edges"), F.col("meter_id") == _WHOLE_FEED
     now = revisions.where(of_feed).agg(F.max(F.element_at(edges, -1))).scalar()
     last_heard, heard_again = F.get(edges, "end"), F.get(edges, F.col("end") + 1)

@@ -69,7 +69,7 @@ def _records(chance: random.Random, temperatures: dict) -> list[tuple]:
     moments = [datetime(2012, 3, 1, 12), datetime(2012, 3, 1, 11, 59, 59, 999999), datetime(2012, 3, 11, 2, 30)]
     for _ in range(900):
         place = chance.choice(["007", "7"]), chance.choice(DAYS[13:17]), chance.choice([0, 69, 95])
-        received_at = chance.choice([*moments, datetime(2012, 1, 11, 0, 0, 30)])
+        received_at = chance.choice([*moments, datetime(2012, 1, 11, 0, 0, 30), datetime(1969, 12, 31, 23, 59)])
         value = chance.choice(["0.5", ".50", "2", "2.000001"]), chance.choice("AAEe")
         records.append(raw_record(next(numbers), *place, *value, received_at))
     for position, spellings in enumerate(ODD_FIELDS):
@@ -83,7 +83,7 @@ def _records(chance: random.Random, temperatures: dict) -> list[tuple]:
 
 
 def _numbered(chance: random.Random, lines: list[str]) -> list[tuple]:
-    names = ["a.csv", "a.csv.1", "B.csv", "_b c+d%20.csv", "\u00e9.csv"]
+    names = ["a.csv", "a.csv.1", "B" * 250, "_b c+d%20.csv", "\u00e9.csv"]
     chance.shuffle(lines)
     return [(names[i % len(names)], i // len(names) + 1, line) for i, line in enumerate(lines)]
 
@@ -166,5 +166,6 @@ def _lookbacks(chance: random.Random) -> list[tuple]:
 def _events() -> list[tuple]:
     day = date(2012, 2, 9)
     valid = [(day, 68, 79), (day, 69, 69), (day + timedelta(7), 0, 95), (date(2012, 1, 5), 90, 95)]
+    valid += [(date(1, 3, 1), 0, 3), (date.max, 0, 3)]
     invalid = [(None, 1, 2), (DAYS[50], 5, 4), (DAYS[51], -1, 4), (DAYS[52], 5, 96), (DAYS[53], 5, None)]
     return [(number, *event) for number, event in enumerate(valid + invalid)]

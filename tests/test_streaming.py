@@ -126,3 +126,8 @@ def test_a_silence_opens_with_the_feeds_time_closes_and_can_be_disproved(records
     assert silences_after(("busy", at(36, 1))) == [("quiet", at(0), None, pytest.approx(36))]
     assert silences_after(("quiet", at(70))) == [("quiet", at(0), at(70), 70)]
     assert silences_after(("quiet", at(10)), ("quiet", at(40))) == []
+    assert silences_after(("quiet", at(3e6)), ("busy", at(3e6 + 40))) == [
+        ("busy", at(36, 1), at(3e6 + 40), pytest.approx(3e6 + 4)),
+        ("quiet", at(70), at(3e6), 3e6 - 70),
+        ("quiet", at(3e6), None, 40),
+    ]
