@@ -10,10 +10,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from meterloom.jobs import loading, reporting, summarizing
+from meterloom.jobs import loading, reporting, searching, summarizing
 from meterloom.operators.baselines import BASELINE_WEEKS
 from meterloom.operators.lookback import LookBack
-from meterloom.operators.search import Search, answer_requests, search_readings
+from meterloom.operators.search import Search, search_readings
 from meterloom.session import build_session
 from meterloom.sources.lines import read_lines
 from meterloom.sources.relations import Relation
@@ -66,8 +66,12 @@ def search(args: argparse.Namespace, store: Store) -> None:
 
 def answer_searches(args: argparse.Namespace, store: Store) -> None:
     """Write the answers to a table of search requests as a new Parquet table."""
-    requests = _source(args.requests, "search_requests", store)
-    answer_requests(store.readings.read(), requests).write.parquet(args.output)
+    searching.answer_searches(_source(args.requests, "search_requests", store), store).write.parquet(args.output)
+
+
+def answer_lookbacks(args: argparse.Namespace, store: Store) -> None:
+    """Write the answers to a table of look-back requests as a new Parquet table."""
+    searching.answer_lookbacks(_source(args.requests, "lookback_requests", store), store).write.parquet(args.output)
 
 
 def summarize(args: argparse.Namespace, store: Store) -> None:
@@ -115,6 +119,7 @@ _COMMANDS: dict[Callable[[argparse.Namespace, Store], None], tuple[str, ...]] =
     load_summaries: ("--input",),
     search: ("--dates", "--dayparts", "--kwh", "--extreme", "--meters", "--output"),
     answer_searches: ("--requests", "--output"),
+    answer_lookbacks: ("--requests", "--output"),
     summarize: ("--customers", *_LOOKBACK, "--meters"),
     merge_weather: ("--customers", "--weather", *_LOOKBACK),
     baseline: ("--customers", "--as-of", "--weeks"),

@@ -1 +1 @@
-"""Entry points that change stored tables or write reports. Each can be run again after a stop at any point."""
+"""Entry points that work on stored tables and write reports. Each can be run again after a stop at any point."""

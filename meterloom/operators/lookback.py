@@ -79,6 +79,11 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_span() -> tuple[Column, Column]:
+    """A valid request's oldest step, and the day before its as-of date."""
+    return F.date_sub("as_of_date", F.try_multiply("step_count", "step_days")), F.date_sub("as_of_date", 1)
+
+
 def answer_lookbacks(daily: DataFrame, requests: DataFrame) -> DataFrame:
     """Usage on every step of every valid request, next to the request's average over all its steps."""
     steps = _with_steps(valid_requests(requests), F.col("as_of_date"), F.col("step_count"), F.col("step_days"))

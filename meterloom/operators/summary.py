@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.numbers import short_form
 from meterloom.functions.text import report_date_text
 from meterloom.operators.joins import date_range_join
-from meterloom.operators.lookback import valid_requests
+from meterloom.operators.lookback import request_span, valid_requests
 from meterloom.operators.ordering import latest_rows
 from meterloom.operators.records import LINE_ORDER, SUMMARY_RECORD, accepted
 from meterloom.operators.weather import METER_PERIOD, known_temperature, reported_temperature
@@ -49,13 +49,8 @@ def carry_forward(summary: DataFrame) -> DataFrame:
 
 def summary_ranges(summary: DataFrame, requests: DataFrame) -> DataFrame:
     """For each valid look-back request, its meter's stored rows in the whole span that the request covers."""
-    as_of = F.col("as_of_date")
-    spans = valid_requests(requests).select(
-        "request_id",
-        "meter_id",
-        F.date_sub(as_of, F.try_multiply("step_count", "step_days")).alias("first_date"),
-        F.date_sub(as_of, 1).alias("last_date"),
-    )
+    first, last = request_span()
+    spans = valid_requests(requests).withColumns({"first_date": first, "last_date": last})
     return date_range_join(spans, summary, "period_date").select("request_id", *SUMMARY_COLUMNS)
 
 

@@ -18,6 +18,7 @@ SETTINGS = {
     # Readings compress to about three bytes a row, so even a small file is worth splitting over tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,5 +1,6 @@
 """The little that jobs need to know about folders, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,12 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def entries(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+def entries(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
+    """The paths directly inside a folder whose names start with `prefix`; none if the folder is missing."""
+    file_system, pattern = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{prefix}") + "*")
+    return (f"{folder}/{entry.getPath().getName()}" for entry in file_system.globStatus(pattern) or [])
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -55,7 +54,7 @@ def _mark(spark: SparkSession, path: str) -> None:
 def staged(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
     """Keep a durable copy of `rows` in a new, hidden subfolder while the body of the `with` runs.
 
-    The copy is removed when the body succeeds. Otherwise it stays for `abandoned_stages` to find.
+    The copy is removed when the body succeeds. Otherwise it stays for `pending_stages` to find.
     """
     spark = rows.sparkSession
     stage = f"{folder}/{_STAGE_PREFIX}{uuid.uuid4().hex}"
@@ -68,11 +67,17 @@ def staged(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
-def abandoned_stages(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
-    """The complete copies that stopped runs left behind. Each is marked, not removed, once it is dealt with."""
-    stages = [f"{folder}/{name}" for name in entries(spark, folder) if name.startswith(_STAGE_PREFIX)]
-    for stage in stages:
-        markers = entries(spark, stage)
-        if _READY in markers and _RECOVERED not in markers:
-            yield spark.read.parquet(f"{stage}/rows")
-            _mark(spark, f"{stage}/{_RECOVERED}")
+def pending_stages(spark: SparkSession, folder: str) -> list[str]:
+    """The complete copies whose work is still going on or was stopped."""
+    return [
+        stage
+        for stage in entries(spark, folder, _STAGE_PREFIX)
+        if exists(spark, f"{stage}/{_READY}") and not exists(spark, f"{stage}/{_RECOVERED}")
+    ]
+
+
+@contextmanager
+def resumed(spark: SparkSession, stage: str) -> Iterator[DataFrame]:
+    """The rows of a stopped run's copy. When the body succeeds the copy is marked as done, not removed."""
+    yield spark.read.parquet(f"{stage}/rows")
+    _mark(spark, f"{stage}/{_RECOVERED}")

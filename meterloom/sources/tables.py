@@ -69,6 +69,12 @@ class KeyedTable(Table):
     def date_column(self) -> str:
         return self.key[0]
 
+    def read(self) -> DataFrame:
+        """The rows stored now. It fails rather than return a table in which dates are being replaced."""
+        if folders.pending_stages(self.spark, self.path):
+            raise RuntimeError(f"An upsert into {self.path} is running or was stopped. Wait for it, or run it again.")
+        return super().read()
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace or add whole rows, one per key, rewriting only the dates that they fall on.
 
@@ -93,8 +99,9 @@ class KeyedTable(Table):
 
     def recover(self) -> None:
         """Finish an upsert that was stopped while it replaced stored dates."""
-        for merged in folders.abandoned_stages(self.spark, self.path):
-            self._replace_dates(merged)
+        for stage in folders.pending_stages(self.spark, self.path):
+            with folders.resumed(self.spark, stage) as merged:
+                self._replace_dates(merged)
 
     def on_dates_of(self, rows: DataFrame) -> Column:
         """A filter for the dates in `rows`. The calendar bounds their number."""
@@ -102,8 +109,7 @@ class KeyedTable(Table):
         return is_one_of(self.date_column, [day for (day,) in days])
 
     def _is_empty(self) -> bool:
-        names = folders.entries(self.spark, self.path)
-        return not any(name.startswith(f"{self.date_column}=") for name in names)
+        return not any(folders.entries(self.spark, self.path, f"{self.date_column}="))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         # Ranges cut a heavy date into many files and put light dates together in one task.

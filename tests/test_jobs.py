@@ -8,13 +8,16 @@ from pathlib import Path
 import pytest
 
 from meterloom import cli
-from meterloom.jobs import loading, reporting, summarizing
+from meterloom.functions.numbers import as_doubles
+from meterloom.jobs import loading, reporting, searching, summarizing
 from meterloom.operators.lookback import LookBack
 from meterloom.operators.readings import rounded_daily_totals
 from meterloom.operators.summary import apply_temperatures, carry_forward, report_lines
 from meterloom.operators.weather import daily_temperatures
+from meterloom.plans.inputs import Inputs
+from meterloom.plans.sql import definition
 from meterloom.sources.reports import write_account_csvs
-from tests.support import frame, lines_of, readings_of, rows_of, write_tables
+from tests.support import assert_matches_sql, frame, lines_of, readings_of, rows_of, write_tables
 
 AS_OF = date(2012, 3, 1)
 HEADER = "DateKey, PeriodDate, Usage, AvgTemp, AccountID"
@@ -163,6 +166,15 @@ def test_refreshed_totals_equal_a_full_recomputation(spark, store):
         assert rows_of(store.daily_usage.read()) == rows_of(rounded_daily_totals(merged))
 
 
+def test_requests_get_the_same_answers_from_the_stored_history(spark, store, awkward_tables):
+    inputs = Inputs(spark, awkward_tables)
+    loading.load_history(inputs.table("meter_readings"), store)
+    searches = searching.answer_searches(inputs.table("search_requests"), store)
+    lookbacks = searching.answer_lookbacks(inputs.table("lookback_requests"), store)
+    assert_matches_sql(as_doubles(searches), definition("meter_search"), awkward_tables)
+    assert_matches_sql(as_doubles(lookbacks), definition("lookback_by_request"), awkward_tables)
+
+
 def test_account_files_match_their_manifest_and_a_huge_account_gets_volumes(spark, tmp_path):
     days = [date(2012, 2, 2), date(2012, 2, 1)]
     rows = [(meter, day, None, Decimal(ord(meter)), None, 1) for meter in "cab" for day in days]

@@ -5,9 +5,10 @@ from datetime import date
 
 import pytest
 
+from meterloom.jobs import searching
 from meterloom.operators.search import Search, search_readings
 from meterloom.plans import baselines, consumption, quality, search, summaries
-from tests.support import plan_of, readings_of
+from tests.support import frame, plan_of, readings_of, rows_of
 
 
 def test_a_day_search_reaches_the_scan_of_the_raw_text(spark, sample_tables):
@@ -27,6 +28,17 @@ def test_a_search_in_the_stored_table_prunes_folders_and_row_groups(spark, store
     assert "EqualTo(meter_id,m)" in plan and "Exchange" not in plan
 
 
+def test_a_few_requests_read_only_their_dates_and_meters(spark, store):
+    days = [date(2012, 1, day) for day in (1, 2, 3, 4)]
+    store.readings.upsert(readings_of(spark, {(meter, day): [day.day] for meter in "mn" for day in days}))
+    requests = [(1, "m", days[3], 2, 1), (2, "n", days[3], 2**31 - 1, 2**31 - 1)]
+    answers = searching.answer_lookbacks(frame(spark, "lookback_requests", requests), store)
+    assert re.search(r"PartitionFilters: \[.*>= 2012-01-02.*<= 2012-01-03", plan_of(answers))
+    assert "EqualTo(meter_id,m)" in plan_of(answers)
+    assert rows_of(answers, "date_key", "usage_kwh", "average_kwh") == [(1, 3, 2.5), (2, 2, 2.5)]
+    assert searching.answer_searches(frame(spark, "search_requests", []), store).isEmpty()
+
+
 def test_versions_are_reduced_before_they_are_shuffled(spark, sample_tables):
     assert "Partial" in plan_of(search.scan_readings(spark, sample_tables))
     totals = plan_of(summaries.daily_usage(spark, sample_tables))

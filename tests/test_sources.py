@@ -89,6 +89,8 @@ def test_a_stop_while_dates_are_replaced_loses_nothing(spark, store, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "_replace_dates", lose_a_meter_and_stop)
         table.upsert(correction)
+    with pytest.raises(RuntimeError, match="was stopped"):
+        table.read()
     table.upsert(correction)
     assert rows_of(table.read(), "meter_id", "kwh") == [("a", 5), ("b", 2)]
 
