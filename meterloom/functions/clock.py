@@ -21,12 +21,19 @@ LAST_DATE = date(2099, 12, 31)
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def dates_between(first: date, last: date) -> list[date]:
     """All dates from `first` to `last`, both included."""
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 
+def dayparts_between(first: int | None, last: int | None) -> range:
+    """All dayparts from `first` to `last`, both included. None leaves that end open."""
+    return range(first or 0, DAYPARTS if last is None else last + 1)
+
+
 def is_one_of(column: str, days: Collection[date]) -> Column:
     """Whether a date column holds one of `days`. They are literals, so they prune a stored table's folders."""
     return F.expr(f"`{column}` IN ({_date_literals(days)})") if days else F.lit(False)
@@ -68,7 +75,7 @@ def wall_clock(moment: datetime) -> Column:
 
 def interval_start(interval: Column) -> Column:
     """The wall-clock start of a numbered interval."""
-    return wall_clock(datetime(1970, 1, 1)) + interval * F.expr(f"INTERVAL {DAYPART_MINUTES} MINUTES")
+    return wall_clock(_EPOCH) + interval * F.expr(f"INTERVAL {DAYPART_MINUTES} MINUTES")
 
 
 def minute_number(moment: Column) -> Column:
@@ -77,6 +84,16 @@ def minute_number(moment: Column) -> Column:
     return days * DAY_MINUTES + F.hour(moment) * 60 + F.minute(moment)
 
 
+def to_micros(moment: Column) -> Column:
+    """Microseconds from 1970-01-01 to a wall-clock time."""
+    return minute_number(moment) * 60_000_000 + (F.extract(F.lit("second"), moment) * 1_000_000).cast("long")
+
+
+def from_micros(micros: Column) -> Column:
+    """The wall-clock time so many microseconds after 1970-01-01."""
+    return wall_clock(_EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def day_name(weekday: Column) -> Column:
     """The English name of a weekday number, 0 being Monday."""
     return F.lit(list(DAY_NAMES))[weekday]

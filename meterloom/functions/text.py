@@ -12,14 +12,18 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import DAY_MINUTES, DAYPART_MINUTES
+from meterloom.functions.clock import DAY_MINUTES, DAYPART_MINUTES, DAYPARTS
 
-# Every spelling of a quarter-hour, with and without a padded hour.
-_QUARTER_HOURS = {
-    f"{minute // 60:0{width}d}:{minute % 60:02d}"
-    for minute in range(0, DAY_MINUTES, DAYPART_MINUTES)
-    for width in (1, 2)
-}
+
+def _start_spellings(dayparts: Iterable[int]) -> list[str]:
+    """The starts of the dayparts, with and without a padded hour."""
+    starts = [divmod(daypart * DAYPART_MINUTES, 60) for daypart in dayparts]
+    return sorted({f"{hour:0{width}d}:{minute:02d}" for hour, minute in starts for width in (1, 2)})
+
+
+def _is_among(value: str, texts: Iterable[str]) -> Column:
+    literals = ", ".join(f"'{text}'" for text in texts)
+    return F.expr(f"{value} IN ({literals})") if literals else F.lit(False)
 
 
 def to_reading_date(column: str) -> Column:
@@ -40,7 +44,12 @@ def may_be_reading_date(column: str, days: Iterable[date]) -> Column:
 
 def is_quarter_hour(column: str) -> Column:
     """A time on a quarter-hour from 0:00 to 23:45. Looking it up costs far less than matching a pattern."""
-    return F.expr(f"`{column}` IN {tuple(sorted(_QUARTER_HOURS))}")
+    return _is_among(f"`{column}`", _start_spellings(range(DAYPARTS)))
+
+
+def starts_one_of(column: str, dayparts: Iterable[int]) -> Column:
+    """Whether untrimmed text is the start of one of the dayparts."""
+    return _is_among(f"trim(`{column}`)", _start_spellings(dayparts))
 
 
 def is_end_time(column: str) -> Column:

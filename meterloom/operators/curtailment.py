@@ -5,13 +5,24 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import DAYPART_MINUTES, DAYPARTS, interval_date, interval_daypart
+from meterloom.functions.clock import (
+    DAYPART_MINUTES,
+    DAYPARTS,
+    FIRST_DATE,
+    LAST_DATE,
+    daypart,
+    interval_date,
+    interval_daypart,
+)
 from meterloom.functions.numbers import or_zero, quotient, total
 from meterloom.operators.baselines import BASELINE_WEEKS
 from meterloom.operators.joins import broadcast_if_small
 from meterloom.operators.ordering import ranked
 from meterloom.operators.readings import INTERVAL_KEY
 
+# The two hours on either side of an event, from which its adjustment and its rebound are measured.
+MARGIN_INTERVALS = 8
+
 
 def valid_events(events: DataFrame) -> DataFrame:
     """The events that have a date and a proper range of dayparts."""
@@ -31,7 +42,7 @@ def event_intervals(events: DataFrame, weeks: int = BASELINE_WEEKS, margin: int
     """
     first, length = F.col("first_daypart"), F.col("last_daypart") - F.col("first_daypart") + 1
     interval = (F.unix_date("event_date") - F.col("weeks_back") * 7) * DAYPARTS + first + F.col("step")
-    return broadcast_if_small(
+    return (
         valid_events(events)
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
         .withColumn("step", F.explode(F.sequence(F.lit(-margin), length + margin - 1)))
@@ -43,19 +54,21 @@ def event_intervals(events: DataFrame, weeks: int = BASELINE_WEEKS, margin: int
             interval_date(interval).alias("usage_date"),
             (interval_daypart(interval) * DAYPART_MINUTES).alias("start_minute"),
         )
+        .where(F.col("usage_date").between(FIRST_DATE, LAST_DATE))
     )
 
 
-def counting_for_events(records: DataFrame, events: DataFrame, weeks: int = BASELINE_WEEKS) -> DataFrame:
-    """The records that count for some event. Applied before versions are resolved, it spares most of that work."""
-    return records.join(event_intervals(events, weeks), INTERVAL_KEY, "left_semi")
+def days_and_dayparts(intervals: DataFrame) -> tuple[list[date], list[int]]:
+    """The distinct dates and dayparts of `event_intervals`, to choose the records that are worth reading."""
+    days, dayparts = intervals.agg(F.collect_set("usage_date"), F.collect_set(daypart())).first()
+    return days, dayparts
 
 
 def meter_performance(readings: DataFrame, events: DataFrame, weeks: int = BASELINE_WEEKS) -> DataFrame:
     """Each meter's usage during each event against its baseline. Overlapping events are measured separately."""
     during = F.col("weeks_back") == 0
     measured = (
-        readings.join(event_intervals(events, weeks), INTERVAL_KEY)
+        readings.join(broadcast_if_small(event_intervals(events, weeks)), INTERVAL_KEY)
         .groupBy("event_id", "meter_id")
         .agg(
             total(F.when(during, F.col("kwh"))).alias("actual_kwh"),
@@ -70,7 +83,7 @@ def meter_performance(readings: DataFrame, events: DataFrame, weeks: int = BASEL
 
 
 def adjusted_performance(
-    readings: DataFrame, events: DataFrame, weeks: int = BASELINE_WEEKS, margin: int = 8
+    readings: DataFrame, events: DataFrame, weeks: int = BASELINE_WEEKS, margin: int = MARGIN_INTERVALS
 ) -> DataFrame:
     """Each meter's reduction against a baseline that is shifted to the event day's level, and its rebound.
 
@@ -87,7 +100,7 @@ def adjusted_performance(
         return total(F.when(period, weighted)) / weeks
 
     measured = (
-        readings.join(event_intervals(events, weeks, margin), INTERVAL_KEY)
+        readings.join(broadcast_if_small(event_intervals(events, weeks, margin)), INTERVAL_KEY)
         .groupBy("event_id", "meter_id", length)
         .agg(
             F.count("*").alias("readings"),

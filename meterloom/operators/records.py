@@ -13,6 +13,9 @@ from meterloom.functions import text
 from meterloom.functions.clock import is_one_of
 from meterloom.operators.weather import known_temperature
 
+Days = Collection[date] | None
+Dayparts = Collection[int] | None
+
 LINE_ORDER = ["file_name", "line_no"]
 
 # Beyond this many dates, searching the text for each of them costs more than reading the date.
@@ -141,10 +144,15 @@ def rejected(checked_lines: DataFrame) -> DataFrame:
     return checked_lines.where(F.col("reason").isNotNull()).select(*LINE_ORDER, "line", "reason")
 
 
-def valid_records(raw: DataFrame, days: Collection[date] | None = None) -> DataFrame:
-    """The valid, typed interval records among `raw` ones with text fields, optionally of some days only."""
-    if days is None:
-        return INTERVAL_RECORD.valid(raw)
-    if len(days) <= _MOST_DATES_MATCHED_AS_TEXT:
+def valid_records(raw: DataFrame, days: Days = None, dayparts: Dayparts = None) -> DataFrame:
+    """The valid, typed interval records among `raw` ones with text fields.
+
+    Choosing `days` or `dayparts` here is cheaper than filtering afterwards: other records are passed over by a
+    glance at their text, before they are checked.
+    """
+    if days is not None and len(days) <= _MOST_DATES_MATCHED_AS_TEXT:
         raw = raw.where(text.may_be_reading_date("usage_date", days))
-    return INTERVAL_RECORD.valid(raw).where(is_one_of("usage_date", days))
+    if dayparts is not None:
+        raw = raw.where(text.starts_one_of("start_time", dayparts))
+    records = INTERVAL_RECORD.valid(raw)
+    return records if days is None else records.where(is_one_of("usage_date", days))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom.functions.numbers import as_doubles
 from meterloom.jobs.summarizing import store_weekday_baseline
 from meterloom.operators import baselines, curtailment
-from meterloom.operators.readings import current_usage
 from meterloom.plans.inputs import Inputs, new_store
 from meterloom.plans.settings import AS_OF, BASELINE_TRIALS
 
@@ -56,7 +55,8 @@ def curtailment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def curtailment_rebound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's reduction against a baseline adjusted to the event day, and what it caught up afterwards."""
     inputs = Inputs(spark, data_dir)
-    return as_doubles(curtailment.adjusted_performance(inputs.usage(), inputs.table("curtailment_events")))
+    readings = _usage_around_events(inputs, curtailment.MARGIN_INTERVALS)
+    return as_doubles(curtailment.adjusted_performance(readings, inputs.table("curtailment_events")))
 
 
 def curtailment_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,9 @@ def curtailment_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _meter_performance(inputs: Inputs) -> DataFrame:
-    events = inputs.table("curtailment_events")
-    readings = current_usage(curtailment.counting_for_events(inputs.records(), events))
-    return curtailment.meter_performance(readings, events)
+    return curtailment.meter_performance(_usage_around_events(inputs), inputs.table("curtailment_events"))
+
+
+def _usage_around_events(inputs: Inputs, margin: int = 0) -> DataFrame:
+    intervals = curtailment.event_intervals(inputs.table("curtailment_events"), margin=margin)
+    return inputs.usage(*curtailment.days_and_dayparts(intervals))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.functions.clock import daypart
+from meterloom.functions.clock import dayparts_between
 from meterloom.functions.numbers import as_doubles
 from meterloom.operators import consumption, demand, readings, sketches
 from meterloom.plans.inputs import Inputs
@@ -30,7 +30,7 @@ def weekly_usage_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten listed meters with the highest evening-peak usage on each day."""
     inputs = Inputs(spark, data_dir)
-    evenings = readings.current_usage(inputs.records().where(daypart().between(*EVENING_PEAK)))
+    evenings = inputs.usage(dayparts=dayparts_between(*EVENING_PEAK))
     return as_doubles(consumption.top_consumers(inputs.meters(), evenings, EVENING_PEAK))
 
 

@@ -1,6 +1,6 @@
 """A folder of input tables, in the shapes that operators take."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom.functions.clock import FIRST_DATE, LAST_DATE
 from meterloom.operators.customers import listed_meters
 from meterloom.operators.readings import current_readings, current_usage, daily_totals
-from meterloom.operators.records import INTERVAL_RECORD, valid_records
+from meterloom.operators.records import INTERVAL_RECORD, Dayparts, Days, valid_records
 from meterloom.operators.summary import clean_summary
 from meterloom.operators.weather import daily_temperatures, weather_between
 from meterloom.sources.catalog import read_table
@@ -22,7 +22,7 @@ from meterloom.workspace import fresh_folder
 class Inputs:
     """The tables in `folder`, except for those that `relations` names another source for.
 
-    Every method only builds a plan. Where one takes `days`, records of other dates are dropped at the scan.
+    Every method only builds a plan. Where one takes `days` or `dayparts`, other records are dropped at the scan.
     """
 
     spark: SparkSession
@@ -35,17 +35,17 @@ class Inputs:
             return self.relations[name].read(self.spark, name)
         return read_table(self.spark, self.folder, name)
 
-    def records(self, days: Collection[date] | None = None) -> DataFrame:
+    def records(self, days: Days = None, dayparts: Dayparts = None) -> DataFrame:
         """Every valid version of every reading."""
-        return valid_records(self.table("meter_readings"), days)
+        return valid_records(self.table("meter_readings"), days, dayparts)
 
-    def readings(self, days: Collection[date] | None = None) -> DataFrame:
+    def readings(self, days: Days = None, dayparts: Dayparts = None) -> DataFrame:
         """The current readings with all their fields."""
-        return current_readings(self.records(days))
+        return current_readings(self.records(days, dayparts))
 
-    def usage(self, days: Collection[date] | None = None) -> DataFrame:
+    def usage(self, days: Days = None, dayparts: Dayparts = None) -> DataFrame:
         """The current readings, for work on their energy."""
-        return current_usage(self.records(days))
+        return current_usage(self.records(days, dayparts))
 
     def usage_by_meter(self) -> DataFrame:
         """`usage`, for work that goes through each meter's single readings."""
@@ -55,7 +55,7 @@ class Inputs:
         """The delivered interval lines, typed or with the reason for rejecting them."""
         return INTERVAL_RECORD.checked_lines(self.table("interval_lines"))
 
-    def daily(self, days: Collection[date] | None = None) -> DataFrame:
+    def daily(self, days: Days = None) -> DataFrame:
         """The exact total of each meter-day."""
         return daily_totals(self.usage(days))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.functions.clock import dates_between, daypart, interval_number, interval_start
+from meterloom.functions.clock import dates_between, daypart, dayparts_between, interval_number, interval_start
 from meterloom.functions.numbers import as_doubles
 from meterloom.operators import search
 from meterloom.operators.readings import METER_DAY, READING_KEY
@@ -66,7 +66,8 @@ def meter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standard_search(inputs: Inputs, kind: SearchType) -> DataFrame:
     wanted = SEARCHES[kind]
-    return as_doubles(search.search_readings(inputs.readings(dates_between(*wanted.dates)), wanted))
+    readings = inputs.readings(dates_between(*wanted.dates), dayparts_between(*wanted.dayparts))
+    return as_doubles(search.search_readings(readings, wanted))
 
 
 def _daily_extremes(inputs: Inputs, extreme: Extreme) -> DataFrame:

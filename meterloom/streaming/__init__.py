@@ -1,5 +1,5 @@
 """Tables that stay current while readings stream in.
 
 Nothing is dropped for being late, and no result depends on how the feed is split, ordered, stopped or replayed.
-The price is state that grows with the history, so run these jobs with Spark's RocksDB state store.
+The price is state that grows with the history, which is why it is kept on disk.
 """

@@ -1,31 +1,18 @@
-"""Live tables about the feed itself: the readings it has delivered, its volume by hour, and its silences."""
+"""Live tables about the feed itself: the readings that it has delivered, and its volume by hour."""
 
-import json
-from collections.abc import Iterable, Iterator
-from datetime import datetime
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterloom.functions.clock import minute_number, wall_clock
+from meterloom.functions.clock import DAYPARTS_PER_HOUR, interval_start, minute_number
 from meterloom.operators.ordering import latest_rows
 from meterloom.operators.readings import FLAG_COUNTS, READING_KEY, flag_class
-from meterloom.operators.records import INTERVAL_RECORD, LINE_ORDER, accepted, rejected, valid_records
-from meterloom.streaming.state import combine_locally
+from meterloom.operators.records import INTERVAL_RECORD, LINE_ORDER, accepted, rejected
+from meterloom.streaming.state import combine_locally, sum_per_batch
 from meterloom.streaming.tables import LiveTable
 
-_EPOCH = datetime(1970, 1, 1)
-_HOUR_MICROS = 3_600_000_000
+# A record's kind is its flag class, or this for an invalid one.
 _INVALID = -1
 
-# Timeouts work only from 1970 until pandas' timestamps end. A meter heard outside them counts as quiet at once.
-_LAST_TIMED_MICROS = pd.Timestamp("2262-01-01").value // 1000
-
-# No meter has an empty id, so this one can stand for the feed as a whole.
-_WHOLE_FEED = ""
-
 
 def live_readings(lines: DataFrame, path: str) -> tuple[LiveTable, LiveTable]:
     """The readings and the rejects from a stream of interval lines.
@@ -51,7 +38,7 @@ def live_flag_counts(raw_records: DataFrame, path: str) -> LiveTable:
     ones = first_seen.withColumn("records", F.lit(1).cast("long"))
 
     def resolve(stored: DataFrame) -> DataFrame:
-        hour_start = wall_clock(_EPOCH) + F.col("hour") * F.expr("INTERVAL 1 HOUR")
+        hour_start = interval_start(F.col("hour") * DAYPARTS_PER_HOUR)
         return stored.groupBy(hour_start.alias("hour_start")).agg(
             F.sum("records").alias("record_count"),
             *(
@@ -60,93 +47,4 @@ def live_flag_counts(raw_records: DataFrame, path: str) -> LiveTable:
             ),
         )
 
-    return LiveTable(path, combine_locally(ones, ["hour", "kind"], {"records": "sum"}), resolve)
-
-
-def live_silences(raw_records: DataFrame, path: str, hours: int = 36) -> LiveTable:
-    """Every period of more than `hours` in which a meter delivered nothing valid; open while it lasts.
-
-    Time is the feed's own: the latest received_at so far. A meter's state holds the spells in which it was heard,
-    and a timeout opens a silence when the feed's time has moved far enough past the last of them.
-    """
-    longest_pause = hours * _HOUR_MICROS
-    moment = _to_micros(F.col("received_at"))
-    # No silence fits inside a stretch of the allowed pause, so only its first and last delivery matter.
-    heard = valid_records(raw_records).select(
-        "meter_id", moment - F.pmod(moment, F.lit(longest_pause)), moment, moment
-    )
-    key, ends = ["meter_id", "stretch"], {"first": "min", "last": "max"}
-    spells = combine_locally(heard.toDF(*key, *ends), key, ends)
-    with_feed = spells.withColumn("meter_id", F.explode(F.array("meter_id", F.lit(_WHOLE_FEED))))
-    # Only the feed's own rows carry an event time. They move the watermark, and no meter's row can be late.
-    timed = F.greatest(F.least("last", F.lit(_LAST_TIMED_MICROS)), F.lit(0))
-    feed_time = F.when(F.col("meter_id") == _WHOLE_FEED, F.timestamp_micros(timed))
-
-    def update(group: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        revision, was_quiet, known = state.getOption or (0, False, [])
-        edges = known
-        for arrival in arrivals:
-            new_spells = zip(arrival["first"].tolist(), arrival["last"].tolist())
-            edges = _joined([*zip(edges[::2], edges[1::2]), *new_spells], longest_pause)
-        timeout = edges[-1] // 1000 - 1
-        quiet = timeout < max(state.getCurrentWatermarkMs(), 1) or edges[-1] + longest_pause > _LAST_TIMED_MICROS
-        state.update((revision + 1, quiet, edges))
-        if not quiet:
-            state.setTimeoutTimestamp(timeout)
-        if quiet or was_quiet or edges[1:-1] != known[1:-1] or group == (_WHOLE_FEED,):
-            # Spark can't return an array from here unless every key returns a row, so the edges leave as JSON.
-            yield pd.DataFrame({"meter_id": group, "revision": revision, "quiet": quiet, "edges": json.dumps(edges)})
-
-    revisions = (
-        combine_locally(with_feed, key, ends)
-        .withColumn("feed_time", feed_time)
-        .withWatermark("feed_time", f"{hours} hours")
-        .groupBy("meter_id")
-        .applyInPandasWithState(
-            update,
-            "meter_id string, revision bigint, quiet boolean, edges string",
-            "revision bigint, quiet boolean, edges array<bigint>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .withColumn("edges", F.from_json("edges", "array<bigint>"))
-    )
-    return LiveTable(path, revisions, lambda stored: _silences(stored, longest_pause))
-
-
-def _joined(spells: Iterable[tuple[int, int]], longest_pause: int) -> list[int]:
-    """Starts and ends in turn of the spells that remain when those with only a pause between them are joined."""
-    edges = []
-    for first, last in sorted(spells):
-        if edges and first - edges[-1] <= longest_pause:
-            edges[-1] = max(edges[-1], last)
-        else:
-            edges += [first, last]
-    return edges
-
-
-def _silences(revisions: DataFrame, longest_pause: int) -> DataFrame:
-    """The gaps after each meter's spells. Being `quiet` only proposes an open one; the exact times decide."""
-    edges, of_feed = F.col("edges"), F.col("meter_id") == _WHOLE_FEED
-    now = revisions.where(of_feed).agg(F.max(F.element_at(edges, -1))).scalar()
-    last_heard, heard_again = F.get(edges, "end"), F.get(edges, F.col("end") + 1)
-    length = F.coalesce(heard_again, F.when(F.col("quiet"), now)) - last_heard
-    return (
-        latest_rows(revisions.where(~of_feed), ["meter_id"], ["revision"])
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.size(edges) - 1, F.lit(2))))
-        .where(length > longest_pause)
-        .select(
-            "meter_id",
-            _from_micros(last_heard).alias("last_heard"),
-            _from_micros(heard_again).alias("heard_again"),
-            (length / _HOUR_MICROS).alias("silent_hours"),
-        )
-    )
-
-
-def _to_micros(moment: Column) -> Column:
-    return minute_number(moment) * 60_000_000 + (F.extract(F.lit("second"), moment) * 1_000_000).cast("long")
-
-
-def _from_micros(micros: Column) -> Column:
-    return wall_clock(_EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
+    return LiveTable(path, sum_per_batch(ones, ["hour", "kind"], ["records"]), resolve)

@@ -9,6 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.sources import folders
 from meterloom.sources.catalog import SCHEMAS
 
+# State outgrows the heap, where Spark would keep it by default.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, with the columns of the named input table."""
@@ -29,7 +37,13 @@ class LiveTable:
     partition_by: tuple[str, ...] = ()
 
     def start(self, **trigger) -> StreamingQuery:
-        """Follow the feed from where the last run stopped. Takes the arguments of Spark's `trigger`."""
+        """Follow the feed from where the last run stopped. Takes the arguments of Spark's `trigger`.
+
+        A session that has not chosen a state store is set to RocksDB.
+        """
+        settings = self.changes.sparkSession.conf
+        for name, value in _STATE_DEFAULTS.items():
+            settings.set(name, settings.get(name, value))
         writer = self.changes.writeStream.trigger(**trigger) if trigger else self.changes.writeStream
         return writer.start(
             f"{self.path}/changes",

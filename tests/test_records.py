@@ -71,6 +71,14 @@ def test_choosing_days_finds_every_spelling_and_no_lookalike(spark):
     assert rows_of(chosen, "load_seq") == [(0,), (1,), (2,), (3,)]
 
 
+def test_choosing_dayparts_finds_every_spelling(spark):
+    starts = ["9:15", " 09:15 ", "19:15", "9:30"]
+    rows = [(n, datetime(2012, 1, 3), "m", "1/2/2012", start, "0:15", "1", "A") for n, start in enumerate(starts)]
+    raw = frame(spark, "meter_readings", rows)
+    assert rows_of(valid_records(raw, dayparts=[37]), "load_seq") == [(0,), (1,)]
+    assert valid_records(raw, dayparts=[]).isEmpty()
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.integers(-(10**9), 10**9).map(lambda n: Decimal(n) / 4000), min_size=50, max_size=200))
 def test_amounts_round_half_even_and_print_in_short_form(spark, amounts):

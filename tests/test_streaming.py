@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterloom.sources.catalog import SCHEMAS
-from meterloom.streaming import feed, usage
+from meterloom.streaming import feed, silences, usage
 from meterloom.streaming.tables import read_feed
 from tests.support import arrow_table, frame, raw_record, rows_of
 
@@ -24,7 +24,9 @@ class Feed:
         self.stream = read_feed(spark, str(self.folder), table)
 
     def deliver(self, *rows) -> None:
-        pq.write_table(arrow_table(self.schema, rows), self.folder / f"{uuid.uuid4().hex}.parquet")
+        unfinished = self.folder / "_unfinished"
+        pq.write_table(arrow_table(self.schema, rows), unfinished)
+        unfinished.rename(self.folder / f"{uuid.uuid4().hex}.parquet")
 
 
 @pytest.fixture
@@ -49,9 +51,7 @@ def test_an_earlier_line_in_a_later_batch_loses_and_rejects_are_kept_once(spark,
         assert rows_of(rejects.catch_up()) == [("b.csv", 2, "too,short", "missing_field")]
 
 
-def test_daily_totals_take_corrections_but_not_repeats_or_older_versions(records, path, configure):
-    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    configure({"spark.sql.streaming.stateStore.providerClass": rocksdb})
+def test_daily_totals_take_corrections_but_not_repeats_or_older_versions(records, path):
     table = usage.live_daily_usage(records.stream, path)
     others = [raw_record(100 + number, f"other {number}", DAY, 0, 1) for number in range(6)]
     records.deliver(raw_record(5, "m", DAY, 0, 1, "E"), raw_record(6, "m", DAY, 1, 2), *others)
@@ -60,6 +60,19 @@ def test_daily_totals_take_corrections_but_not_repeats_or_older_versions(records
     assert rows_of(table.catch_up()) == [("m", DAY, 2, 2, 0), *((row[2], DAY, 1, 1, 0) for row in others)]
 
 
+def test_a_table_can_be_read_while_its_stream_runs(records, path):
+    table = usage.live_daily_usage(records.stream, path)
+    query = table.start()
+    try:
+        for daypart in range(2):
+            records.deliver(raw_record(daypart, "m", DAY, daypart, 1))
+            query.processAllAvailable()
+            assert rows_of(table.read(), "usage_kwh") == [(daypart + 1,)]
+        assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
+    finally:
+        query.stop()
+
+
 def test_copies_in_a_later_batch_count_once(records, path):
     table = feed.live_flag_counts(records.stream, path)
     moment, flags = datetime(2012, 3, 11, 2, 59, 59), ["A", "E", "a", "", "A"]
@@ -113,7 +126,7 @@ def test_a_meter_joins_an_event_when_its_last_baseline_reading_arrives(spark, re
 
 
 def test_a_silence_opens_with_the_feeds_time_closes_and_can_be_disproved(records, path):
-    table, numbers = feed.live_silences(records.stream, path), itertools.count()
+    table, numbers = silences.live_silences(records.stream, path), itertools.count()
 
     def at(hours: float, microseconds: int = 0) -> datetime:
         return datetime(2012, 3, 10) + timedelta(hours=hours, microseconds=microseconds)
