@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from meterloom.session import shuffle_partitions
 
 _BUCKET_DAYS = 32
-_MOST_BROADCAST_ROWS = 500_000
+_MOST_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_FIELD = 16
 
 # Lanes reach tasks by hash, so it takes several per task to load them evenly.
 _LANES_PER_TASK = 8
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow, cheaply computed `rows` for broadcast if a count shows them to be few, else for a shuffle."""
-    return F.broadcast(rows) if rows.count() <= _MOST_BROADCAST_ROWS else rows.hint("merge")
+    """Mark flat `rows` for broadcast if they prove small, else for a shuffle. Measuring computes them once."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    (size,) = rows.agg(F.sum(sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns))))).first()
+    return F.broadcast(rows) if (size or 0) <= _MOST_BROADCAST_BYTES else rows.hint("merge")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:

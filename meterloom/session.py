@@ -4,22 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be given when the application starts.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line behind every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_QUERY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These tables compress so well that file sizes say little. Broadcast by measured size, never by estimate.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Most queries start with the same parsing stage, which then has to be compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # Readings compress to about three bytes a row, so even a small file is worth splitting over tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Noting the Python line behind every expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -28,10 +30,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
     The settings only affect speed: results are the same in any session, whatever its time zone.
     """
-    builder = SparkSession.builder.appName("meterloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("meterloom").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    use_defaults(spark, _QUERY_DEFAULTS)
+    return spark
+
+
+def use_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply the settings that neither the caller nor the cluster has made."""
+    for name, value in defaults.items():
+        spark.conf.set(name, spark.conf.get(name, value))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the session spreads a shuffle, which is also how many ways a hot key is split."""
+    """How many ways the session spreads a shuffle, which also decides how finely a hot key is split."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

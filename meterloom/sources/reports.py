@@ -21,7 +21,6 @@ ACCOUNTS_FOLDER = "account_reports"
 VOLUME_LINES = 5_000_000
 
 _CSV_OPTIONS = {
-    "header": True,
     "sep": REPORT_SEPARATOR,
     "lineSep": "\n",
     "emptyValue": "",
@@ -47,7 +46,7 @@ def write_usage_csv(summary: DataFrame, output_folder: str, labels: Sequence[str
         .select(_labelled_fields(labels))
         .observe(saved, F.count("*").alias("lines"))
         .write.options(**_CSV_OPTIONS)
-        .csv(f"{output_folder}/{USAGE_FOLDER}", mode="overwrite")
+        .csv(f"{output_folder}/{USAGE_FOLDER}", mode="overwrite", header=True)
     )
     return saved.get["lines"]
 
@@ -56,8 +55,8 @@ def write_account_csvs(summary: DataFrame, output_folder: str, volume_lines: int
     """Write one usage report per account, by meter and date, and return the delivery manifest.
 
     A file is the work of one task, so an account with more than `volume_lines` lines continues in further
-    volumes, cut between meters. The first is in `report=<account>`, the next in `report=<account>-00001`, and
-    each has the header. The manifest has one row per account and counts the bytes of all its volumes.
+    volumes, cut between meters. The first is in `report=<account>`, the next in `report=<account>-00001`. Only
+    the first has the header, so joined in that order they are the account's file, which the manifest describes.
     """
     meters = summary.groupBy("account_id", "meter_id").agg(
         F.count("*").alias("lines"),
@@ -69,11 +68,17 @@ def write_account_csvs(summary: DataFrame, output_folder: str, volume_lines: int
     volume = F.floor((F.col("running_lines") - F.col("lines")) / volume_lines)
     name = F.concat_ws("-", F.col("account_id").cast("string"), F.when(volume > 0, F.format_string("%05d", volume)))
     placed = checkpoint(counted.withColumn("report", name))
+    order = ["report", "meter_id", "period_date"]
+    # A header is a row without a meter, which sorts first.
+    headers = placed.select(F.col("account_id").cast("string").alias("report")).distinct()
+    headers = headers.withColumns({label: F.lit(label) for label in REPORT_LABELS})
     (
         summary.join(placed.select("account_id", "meter_id", "report"), ["account_id", "meter_id"])
+        .select(*order, *_labelled_fields(REPORT_LABELS))
+        .unionByName(headers, allowMissingColumns=True)
         .repartition(shuffle_partitions(summary.sparkSession), "report")
-        .sortWithinPartitions("report", "meter_id", "period_date")
-        .select("report", *_labelled_fields(REPORT_LABELS))
+        .sortWithinPartitions(*order)
+        .select("report", *REPORT_LABELS)
         .write.options(**_CSV_OPTIONS)
         .partitionBy("report")
         .csv(f"{output_folder}/{ACCOUNTS_FOLDER}", mode="overwrite")
@@ -82,7 +87,7 @@ def write_account_csvs(summary: DataFrame, output_folder: str, volume_lines: int
     return placed.groupBy("account_id").agg(
         F.count("*").alias("meter_count"),
         F.sum("lines").alias("line_count"),
-        (F.sum("bytes") + F.count_distinct("report") * header_bytes).alias("byte_count"),
+        (F.sum("bytes") + header_bytes).alias("byte_count"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meterloom.session import use_defaults
 from meterloom.sources import folders
 from meterloom.sources.catalog import SCHEMAS
 
@@ -41,9 +42,7 @@ class LiveTable:
 
         A session that has not chosen a state store is set to RocksDB.
         """
-        settings = self.changes.sparkSession.conf
-        for name, value in _STATE_DEFAULTS.items():
-            settings.set(name, settings.get(name, value))
+        use_defaults(self.changes.sparkSession, _STATE_DEFAULTS)
         writer = self.changes.writeStream.trigger(**trigger) if trigger else self.changes.writeStream
         return writer.start(
             f"{self.path}/changes",

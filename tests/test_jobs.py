@@ -15,9 +15,9 @@ from meterloom.operators.readings import rounded_daily_totals
 from meterloom.operators.summary import apply_temperatures, carry_forward, report_lines
 from meterloom.operators.weather import daily_temperatures
 from meterloom.plans.inputs import Inputs
-from meterloom.plans.sql import definition
+from meterloom.plans.sql import definition, with_terms
 from meterloom.sources.reports import write_account_csvs
-from tests.support import assert_matches_sql, frame, lines_of, readings_of, rows_of, write_tables
+from tests.support import assert_matches_sql, frame, lines_of, raw_record, readings_of, rows_of, run_sql, write_tables
 
 AS_OF = date(2012, 3, 1)
 HEADER = "DateKey, PeriodDate, Usage, AvgTemp, AccountID"
@@ -181,15 +181,24 @@ def test_account_files_match_their_manifest_and_a_huge_account_gets_volumes(spar
     summary = frame(spark, "daily_summary", [*rows, ("d", AS_OF, 7, None, Decimal("0.5"), 2)])
     a, b, c = (f", 2012/02/01, {kwh}, -999, 1\n, 2012/02/02, {kwh}, -999, 1\n" for kwh in (97, 98, 99))
     d = "7, 2012/03/01, , 0.5, 2\n"
-    for volume_lines, bodies in [(4, {"1": a + b, "1-00001": c, "2": d}), (6, {"1": a + b + c, "2": d})]:
+    a, d = f"{HEADER}\n{a}", f"{HEADER}\n{d}"
+    for volume_lines, texts in [(4, {"1": a + b, "1-00001": c, "2": d}), (6, {"1": a + b + c, "2": d})]:
         manifest = write_account_csvs(summary, str(tmp_path), volume_lines)
         files = sorted((path.parent.name, path.read_text()) for path in tmp_path.rglob("*.csv"))
-        assert files == [(f"report={name}", f"{HEADER}\n{body}") for name, body in bodies.items()]
-        sizes = [len(text) for _, text in files]
-        assert rows_of(manifest, "account_id", "line_count", "byte_count") == [
-            (1, 6, sum(sizes[:-1])),
-            (2, 1, sizes[-1]),
-        ]
+        assert files == [(f"report={name}", text) for name, text in texts.items()]
+        assert rows_of(manifest, "account_id", "line_count", "byte_count") == [(1, 6, len(a + b + c)), (2, 1, len(d))]
+
+
+def test_exported_files_hold_exactly_the_defined_lines_in_order(spark, tables, tmp_path, many_tasks):
+    summary, span = Inputs(spark, tables).summary(), LookBack(AS_OF).span
+    lines = run_sql(with_terms("SELECT * FROM exported_lines"), tables).to_pandas()
+    lines = lines.sort_values(["meter_id", "period_date"]).assign(text=lines["line"] + "\n")
+    assert reporting.export_summary(summary, *span, f"{tmp_path}/all").lines_saved == len(lines)
+    assert_exported(tmp_path / "all", list(lines.groupby("meter_id")["text"].sum()))
+    reporting.export_account_files(summary, *span, f"{tmp_path}/each")
+    assert sorted((path.parent.name, path.read_text()) for path in (tmp_path / "each").rglob("*.csv")) == sorted(
+        (f"report={account}", f"{HEADER}\n{own.sum()}") for account, own in lines.groupby("account_id")["text"]
+    )
 
 
 def test_the_command_line_runs_the_jobs_one_by_one(spark, store, delivery, tmp_path):
@@ -216,3 +225,24 @@ def test_the_command_line_runs_the_jobs_one_by_one(spark, store, delivery, tmp_p
     found, answers = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("found", "answers"))
     assert rows_of(found, "meter_id", "start_minute") == [("m1", 15), ("m2", 540)]
     assert rows_of(answers, "request_id", "kwh") == [(1, 30)]
+
+
+def test_the_command_line_runs_the_whole_chain_on_a_history(spark, store, delivery, tmp_path):
+    history = [raw_record(1, "m1", date(2012, 2, 23), 0, 8), raw_record(2, "m1", date(2012, 2, 27), 0, 99)]
+    requests = [(1, "m1", AS_OF, 1, 7)]
+    inputs = {"customer_meters": CUSTOMERS, "customer_weather": WEATHER}
+    write_tables(tmp_path, meter_readings=history, lookback_requests=requests, **inputs)
+    lookback = f"--customers {tmp_path}/customer_meters.parquet --as-of {AS_OF}"
+    weather = f"--weather {tmp_path}/customer_weather.parquet"
+    for command in (
+        f"load-history --records {tmp_path}/meter_readings.parquet",
+        f"load-and-report --input {delivery} {lookback} {weather} --count 3 --output {tmp_path}/all",
+        f"export-accounts --dates 2012-01-01 {AS_OF} --output {tmp_path}/each",
+        f"baseline {lookback} --weeks 2",
+        f"answer-lookbacks --requests {tmp_path}/lookback_requests.parquet --output {tmp_path}/answers",
+    ):
+        cli.main([*command.split(), "--store", store.root])
+    assert_exported(tmp_path / "all", REPORTS)
+    assert_exported(tmp_path / "each", REPORTS)
+    assert rows_of(store.weekday_averages.read(), "meter_id", "average_kwh") == [("m1", 4), ("m2", 0), ("m3", 0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answers"), "request_id", "usage_kwh") == [(1, 8)]

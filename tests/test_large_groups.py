@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom.operators.account_groups import connected_components
-from meterloom.operators.joins import lookup_join, salted_join
+from meterloom.operators.joins import broadcast_if_small, lookup_join, salted_join
 from meterloom.operators.ordering import exact_medians, numbered, ranked, with_previous
 from tests.support import frame, plan_of, rows_of
 
@@ -73,6 +73,12 @@ def test_spark_can_split_a_hot_key_in_a_lookup(spark, configure):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("id_length, join", [(20, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_if_it_proves_small(spark, id_length, join):
+    meters = spark.range(1000).select(F.lpad(F.col("id").cast("string"), id_length, "0").alias("meter_id"))
+    assert join in plan_of(meters.join(broadcast_if_small(meters), "meter_id"))
+
+
 def test_requests_for_one_key_are_answered_by_many_tasks(spark):
     requests = spark.range(400).select(F.col("id").alias("request_id"), (F.col("id") > 0).alias("key"))
     facts = spark.range(6).select((F.col("id") > 2).alias("key"))

@@ -1,4 +1,4 @@
-"""Delivered files, relational views, keyed tables and the shared folder."""
+"""Delivered files, relational views, keyed tables, the session and its shared folder."""
 
 import gzip
 from datetime import date
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterloom.operators.weather import weather_between
 from meterloom.plans.summaries import weather_window
+from meterloom.session import build_session
 from meterloom.sources.lines import read_lines
 from meterloom.sources.relations import Relation
 from meterloom.sources.tables import KeyedTable
@@ -100,6 +101,11 @@ def test_a_stop_while_dates_are_replaced_loses_nothing(spark, store, monkeypatch
     assert rows_of(table.read(), "meter_id", "kwh") == [("a", 5), ("b", 7)]
 
 
+def test_a_setting_that_was_already_made_is_not_overridden(configure):
+    configure({"spark.sql.files.openCostInBytes": "7m"})
+    assert build_session().conf.get("spark.sql.files.openCostInBytes") == "7m"
+
+
 def _cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", folders=[], getCheckpointDir=lambda: None)
     context.setCheckpointDir = context.folders.append
