@@ -75,16 +75,16 @@ class RecordLayout:
         return trimmed.withColumn("day", _once(self.day()))
 
     @cached_property
-    def _checks(self) -> dict[str, Column]:
+    def _conditions(self) -> dict[str, Column]:
         return {"bad_date": F.col("day").isNotNull(), **self.checks()}
 
     @cached_property
     def _is_valid(self) -> Column:
-        return reduce(and_, self._checks.values(), _filled(self.free_text))
+        return reduce(and_, self._conditions.values(), _filled(self.free_text))
 
     @cached_property
     def _reason(self) -> Column:
-        checks = {"missing_field": _filled(self.fields), **self._checks}
+        checks = {"missing_field": _filled(self.fields), **self._conditions}
         failures = (F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items())
         return _once(F.coalesce(*failures))
 
