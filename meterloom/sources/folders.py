@@ -45,7 +45,8 @@ def write_temporary(rows: DataFrame, folder: str, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(own_path)
 
 
-def _mark(spark: SparkSession, path: str) -> None:
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears all at once on every file system. It must not exist yet."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
 
@@ -59,7 +60,7 @@ def staged(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     stage = f"{folder}/{_STAGE_PREFIX}{uuid.uuid4().hex}"
     rows.write.parquet(f"{stage}/rows")
-    _mark(spark, f"{stage}/{_READY}")
+    mark(spark, f"{stage}/{_READY}")
     yield spark.read.schema(rows.schema).parquet(f"{stage}/rows")
     # The marker goes first, so that a half-removed copy is never taken for a whole one.
     for own_path in (f"{stage}/{_READY}", stage):
@@ -80,4 +81,4 @@ def pending_stages(spark: SparkSession, folder: str) -> list[str]:
 def resumed(spark: SparkSession, stage: str) -> Iterator[DataFrame]:
     """The rows of a stopped run's copy. When the body succeeds the copy is marked as done, not removed."""
     yield spark.read.parquet(f"{stage}/rows")
-    _mark(spark, f"{stage}/{_RECOVERED}")
+    mark(spark, f"{stage}/{_RECOVERED}")
