@@ -25,17 +25,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) ->
             yield batch.slice(first, end - first)
 
 
-def map_texts(rows: DataFrame, prepare: Callable[[], Callable[[pa.Array], Sequence]], columns: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, prepare: Callable[[], Callable[[pa.Array], Sequence]], columns: str, size: int = _SLICE_BYTES
+) -> DataFrame:
     """Replace the `text` column by `columns`, given as DDL.
 
-    Each task calls `prepare` once for the function that turns an array of texts into those columns.
+    Each task calls `prepare` once for the function that turns about `size` bytes of texts into those columns.
     """
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = prepare()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size):
             result = batch.drop_columns("text")
             for field, values in zip(fields, measure(batch["text"]), strict=True):
                 result = result.append_column(field, pa.array(values, field.type))

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from meterloom.llm.corpus import whole_text
 from meterloom.llm.exact_dedup import exact_copies
+from meterloom.llm.license_scan import find_licenses
+from meterloom.llm.packing import cut_pieces, place_pieces
+from meterloom.llm.quality import resample_by_quality
 from meterloom.llm.secret_scan import find_secrets
 from meterloom.llm.sharding import assign_shards, record_size
+from meterloom.llm.tokenizing import tokenizer_path
 
 SHARDS = 40
 KEPT_COPY = "largest"
+TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+END_ID = 0
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -61,3 +68,29 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licenses, and where and how completely each is stated."""
+    return find_licenses(read_table(spark, folder)).select(
+        "doc_id",
+        F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"),
+        F.array_max("notices.coverage").alias("best_coverage"),
+        "notices",
+    )
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance weight against the well-labelled ones, and whether resampling keeps it."""
+    return resample_by_quality(read_table(spark, folder), read_table(spark, folder, "labels")).drop("text_hash")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each piece of each document with its place in a training sequence."""
+    return packing_manifest(read_table(spark, folder))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Where each piece of these documents is packed, with a checksum in place of its token ids."""
+    pieces = cut_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
