@@ -3,17 +3,25 @@
 Where SQL can state a query's result, the DuckDB statement that tests compare it with stands beside it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.llm.corpus import whole_text
+from meterloom.llm.chosen_paths import Similarity
+from meterloom.llm.context_mixing import mixing_scores, train_mixing_model
+from meterloom.llm.corpus import document_key, whole_text
+from meterloom.llm.decontamination import find_leaks
 from meterloom.llm.exact_dedup import exact_copies
 from meterloom.llm.license_scan import find_licenses
+from meterloom.llm.near_dedup import near_copies
 from meterloom.llm.packing import cut_pieces, place_pieces
 from meterloom.llm.quality import resample_by_quality
 from meterloom.llm.secret_scan import find_secrets
 from meterloom.llm.sharding import assign_shards, record_size
 from meterloom.llm.tokenizing import tokenizer_path
+from meterloom.llm.unigram import unigram_scores
+from meterloom.operators.joins import lookup_join
 
 SHARDS = 40
 KEPT_COPY = "largest"
@@ -94,3 +102,33 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of these documents is packed, with a checksum in place of its token ids."""
     pieces = cut_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contaminated document with the benchmark items that it holds."""
+    return find_leaks(read_table(spark, folder), read_table(spark, folder, "benchmark")).drop("text_hash")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its group of near copies by four-word shingles, and whether it is the one that stays."""
+    return near_copies(read_table(spark, folder), Similarity(width=4, threshold=0.8)).drop("text_hash")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability by context mixing and by word counts. A seventh of the ids isn't learnt from."""
+    docs = read_table(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
+    training = docs.where(~held_out)
+    mixed = mixing_scores(docs, train_mixing_model(training)).groupBy(document_key()).agg(
+        (-math.log10(2) * F.min("bits")).alias("score"), F.min("bits_per_byte").alias("bits_per_byte")
+    )
+    return lookup_join(unigram_scores(docs, training).select("*", document_key()), mixed, ["key"]).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("log10_probability").alias("base_score"),
+        "score",
+        "bits_per_byte",
+    )
