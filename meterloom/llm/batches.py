@@ -46,7 +46,9 @@ def map_texts(
     return rows.mapInArrow(extend, StructType([*rows.drop("text").schema, *added]))
 
 
-def accumulate(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: Sequence[int]) -> np.ndarray:
+def accumulate(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: Sequence[int], dtype: type = np.float64
+) -> np.ndarray:
     """A dense array of fixed `shape` into which `add` has counted every batch of rows.
 
     Tasks' arrays are summed stripe by stripe in a shuffle, and only the one sum is collected.
@@ -58,7 +60,7 @@ def accumulate(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None
                 yield pa.record_batch({"first": [first], "values": [values.tobytes()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(np.prod(shape))
+        cells = np.zeros(np.prod(shape), dtype)
         for batch in batches:
             add(cells.reshape(shape), batch)
         return stripes((first, cells[first : first + _STRIPE_CELLS]) for first in range(0, len(cells), _STRIPE_CELLS))
@@ -67,15 +69,15 @@ def accumulate(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None
         sums = {}
         for batch in batches:
             for first, values in zip(batch["first"].to_pylist(), batch["values"]):
-                sums[first] = sums.get(first, 0) + np.frombuffer(values.as_buffer())
+                sums[first] = sums.get(first, 0) + np.frombuffer(values.as_buffer(), dtype)
         return stripes(sums.items())
 
     schema = "first long, values binary"
     partial = rows.coalesce(shuffle_partitions(rows.sparkSession)).mapInArrow(count, schema)
     merged = partial.repartition("first").mapInArrow(merge, schema).toArrow()
-    total = np.zeros(np.prod(shape))
+    total = np.zeros(np.prod(shape), dtype)
     for first, values in zip(merged["first"].to_pylist(), merged["values"]):
-        total[first : first + _STRIPE_CELLS] = np.frombuffer(values.as_buffer())
+        total[first : first + _STRIPE_CELLS] = np.frombuffer(values.as_buffer(), dtype)
     return total.reshape(shape)
 
 
