@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def as_matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -36,3 +38,29 @@ def sum_over_batches(
     result = np.zeros(shape)
     result.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     return result
+
+
+def per_meter(days: DataFrame, fit: Callable[..., tuple], columns: str, fewest_days: int = 1) -> DataFrame:
+    """One row for each meter with enough days: meter_id and the `columns`, given as DDL, that `fit` returns.
+
+    `days` has meter_id, usage_date and further columns. `fit` gets the dates, oldest first, and then each further
+    column as an array or matrix. Dates go in and out as days since 1970. Spark gathers and sorts the days, and many
+    meters cross into Python at once.
+    """
+    names = ["usage_date", *days.drop("meter_id", "usage_date").columns]
+    schema = StructType.fromDDL(f"meter_id string, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def unpacked(column: pa.Array) -> np.ndarray:
+        is_matrix = pa.types.is_list(column.type)
+        return as_matrix(column, len(column[0])) if is_matrix else column.to_numpy(zero_copy_only=False)
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat, ends = batch["days"].flatten(), np.cumsum(batch["days"].value_lengths())
+            fits = map(fit, *(np.split(unpacked(flat.field(name)), ends[:-1]) for name in names))
+            yield pa.record_batch([batch["meter_id"], *map(list, zip(*fits))], schema=arrow_schema)
+
+    day = F.struct(*names).withField("usage_date", F.unix_date("usage_date"))
+    meters = days.groupBy("meter_id").agg(F.sort_array(F.collect_list(day)).alias("days"))
+    return meters.where(F.size("days") >= fewest_days).mapInArrow(fit_all, schema)

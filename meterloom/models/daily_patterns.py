@@ -3,9 +3,8 @@
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import sorted_median
@@ -14,8 +13,6 @@ from meterloom.models.degree_days import FEWEST_DAYS
 from meterloom.operators.readings import METER_DAY, complete_days
 from meterloom.workspace import checkpoint
 
-# Up to this many dates, the equations for the date effects are small enough to be summed up in a single pass.
-_DENSE_DATES = 512
 _EFFECT_TOLERANCE = 1e-10
 
 
@@ -38,33 +35,41 @@ def outlier_days(daily: DataFrame, deviations: int = 5) -> DataFrame:
 
 def smoothed_usage(daily: DataFrame, level_rate: float = 0.3, weekday_rate: float = 0.1) -> DataFrame:
     """Exponential smoothing over each meter's complete days, with a level and an offset per weekday."""
+    day = F.struct("usage_date", F.col("usage_kwh").cast("double").alias("usage_kwh"))
+    meters = complete_days(daily).groupBy("meter_id").agg(F.sort_array(F.collect_list(day)).alias("days"))
 
-    def smooth(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("usage_date")
-        level, offsets, expected, levels = days["usage_kwh"].iloc[0], [0.0] * 7, [], []
-        for day, usage in zip(days["usage_date"], days["usage_kwh"]):
-            expected.append(level + offsets[day.weekday()])
-            level += level_rate * (usage - expected[-1])
-            offsets[day.weekday()] += weekday_rate * (usage - expected[-1])
-            levels.append(level)
-        return days.assign(expected_kwh=expected, level_kwh=levels)
-
-    days = complete_days(daily).select(*METER_DAY, F.col("usage_kwh").cast("double"))
-    return days.groupBy("meter_id").applyInPandas(
-        smooth, "meter_id string, usage_date date, usage_kwh double, expected_kwh double, level_kwh double"
-    )
+    def state(level: Column, offsets: Column, done: Column) -> Column:
+        return F.struct(level, offsets, done).cast(
+            "struct<level: double, offsets: array<double>, "
+            "done: array<struct<usage_date: date, usage_kwh: double, expected_kwh: double, level_kwh: double>>>"
+        )
+
+    def step(before: Column, day: Column) -> Column:
+        weekday = F.weekday(day["usage_date"])
+        expected = before["level"] + before["offsets"][weekday]
+        error = day["usage_kwh"] - expected
+        level = before["level"] + level_rate * error
+        offsets = F.transform(
+            before["offsets"], lambda offset, of: F.when(of == weekday, offset + weekday_rate * error).otherwise(offset)
+        )
+        result = day.withField("expected_kwh", expected).withField("level_kwh", level)
+        return state(level, offsets, F.array_append(before["done"], result))
+
+    start = state(F.col("days")[0]["usage_kwh"], F.lit([0.0] * 7), F.array())
+    return meters.select("meter_id", F.inline(F.aggregate("days", start, step)["done"]))
 
 
-def like_for_like_usage(daily: DataFrame, dense_dates: int = _DENSE_DATES) -> DataFrame:
+def like_for_like_usage(daily: DataFrame) -> DataFrame:
     """The expected usage of each complete, positive day as a meter's size times the day's common swing.
 
     This is a least-squares fit of log usage with one effect per meter and one per date. Subtracting each meter's
-    mean removes the meter effects and leaves one equation per date, which doesn't grow with the meters.
+    mean removes the meter effects and leaves one equation per date, which doesn't grow with the meters. Their
+    matrix is never formed: each step of the solver is one pass over the meters' days.
     """
     days = complete_days(daily).where(F.col("usage_kwh") > 0).withColumn("day", F.unix_date("usage_date"))
     point = F.struct("day", F.col("usage_kwh").cast("double").alias("usage_kwh"))
     meters = checkpoint(days.groupBy("meter_id").agg(F.collect_list(point).alias("points")))
-    effects = _date_effects(meters.select("points.day", "points.usage_kwh"), dense_dates)
+    effects = _date_effects(meters.select("points.day", "points.usage_kwh"))
     meter_effect = F.avg(F.log("usage_kwh") - F.col("date_effect")).over(Window.partitionBy("meter_id"))
     return (
         meters.select("meter_id", F.inline("points"))
@@ -78,7 +83,7 @@ def like_for_like_usage(daily: DataFrame, dense_dates: int = _DENSE_DATES) -> Da
     )
 
 
-def _date_effects(meters: DataFrame, dense_dates: int) -> DataFrame:
+def _date_effects(meters: DataFrame) -> DataFrame:
     """One row per date, a number that the calendar bounds, from each meter's arrays of `day` and `usage_kwh`."""
     dates = np.sort(meters.select(F.explode("day")).distinct().toArrow()[0].to_numpy())
     size = len(dates)
@@ -95,13 +100,7 @@ def _date_effects(meters: DataFrame, dense_dates: int) -> DataFrame:
         logs = np.log(batch["usage_kwh"].flatten().to_numpy())
         return np.stack([centred_sums(logs, meter, date, share), np.bincount(date, minlength=size)])
 
-    def coefficients(batch: pa.RecordBatch) -> np.ndarray:
-        meter, date, share = cells(batch)
-        present = np.zeros((len(batch), size))
-        present[meter, date] = np.sqrt(share)
-        return np.diag(np.bincount(date, minlength=size)) - present.T @ present
-
-    def product_by_pass(effects: np.ndarray) -> np.ndarray:
+    def product(effects: np.ndarray) -> np.ndarray:
         def summand(batch: pa.RecordBatch) -> np.ndarray:
             meter, date, share = cells(batch)
             return centred_sums(effects[date], meter, date, share)
@@ -109,9 +108,6 @@ def _date_effects(meters: DataFrame, dense_dates: int) -> DataFrame:
         return sum_over_batches(meters.select("day"), summand, (size,))
 
     targets, counts = sum_over_batches(meters, targets_and_counts, (2, size))
-    product = product_by_pass
-    if size <= dense_dates:
-        product = sum_over_batches(meters.select("day"), coefficients, (size, size)).dot
     effects = pa.table({"day": dates, "date_effect": _conjugate_gradients(product, targets, counts)})
     return meters.sparkSession.createDataFrame(effects, "day int, date_effect double")
 

@@ -1,10 +1,11 @@
 """Degree-day regressions: each meter's daily usage as a base load plus a response to the temperature."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.models.arrays import as_matrix
 from meterloom.operators.readings import complete_days
 from meterloom.operators.weather import with_temperature
 
@@ -94,10 +95,13 @@ def robust_weather_fit(days: DataFrame) -> DataFrame:
     meters = days.groupBy("meter_id").agg(F.sort_array(F.collect_list(point)).alias("points"))
     degrees = F.col("points.degrees")
 
-    @F.pandas_udf("base_kwh double, heating_slope double, mae_kwh double")
-    def fit(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
-        lines = map(_least_absolute_line, xs, ys)
-        return pd.DataFrame(lines, columns=["base_kwh", "heating_slope", "mae_kwh"])
+    @F.arrow_udf("base_kwh double, heating_slope double, mae_kwh double")
+    def fit(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        day_counts, lines = xs.value_lengths().to_numpy(), np.empty((3, len(xs)))
+        for count in np.unique(day_counts):
+            alike = day_counts == count
+            lines[:, alike] = _least_absolute_lines(*(as_matrix(column.filter(alike), count) for column in (xs, ys)))
+        return pa.StructArray.from_arrays(list(lines), ["base_kwh", "heating_slope", "mae_kwh"])
 
     return (
         meters.where((F.size(degrees) >= FEWEST_DAYS) & (F.array_min(degrees) < F.array_max(degrees)))
@@ -106,21 +110,20 @@ def robust_weather_fit(days: DataFrame) -> DataFrame:
     )
 
 
-def _least_absolute_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
-    """Intercept, slope and mean absolute error of the best line.
+def _least_absolute_lines(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Intercept, slope and mean absolute error of the best line through each row's points.
 
     For a given slope the best intercept is the median residual, and the error is the upper half of the residuals
     minus the lower half. That is convex in the slope, so the sign of its derivative steers a bisection.
     """
-    half = len(x) // 2
-    high = np.ptp(y) / np.diff(np.unique(x)).min()
+    half, steps = x.shape[1] // 2, np.diff(np.sort(x))
+    high = np.ptp(y, axis=1) / steps.min(axis=1, where=steps > 0, initial=np.inf)
     low = -high
     for _ in range(_BISECTIONS):
         slope = (low + high) / 2
-        by_residual = x[np.argsort(y - slope * x)]
-        if by_residual[-half:].sum() > by_residual[:half].sum():
-            low = slope
-        else:
-            high = slope
-    intercept = np.median(y - slope * x)
-    return intercept, slope, np.abs(y - slope * x - intercept).mean()
+        residuals = y - slope[:, None] * x
+        by_residual = np.take_along_axis(x, np.argsort(residuals), axis=1)
+        too_flat = by_residual[:, -half:].sum(axis=1) > by_residual[:, :half].sum(axis=1)
+        low, high = np.where(too_flat, slope, low), np.where(too_flat, high, slope)
+    intercept = np.median(residuals, axis=1)
+    return intercept, slope, np.abs(residuals - intercept[:, None]).mean(axis=1)

@@ -1,15 +1,16 @@
 """Split metered usage into end uses, to see how much of it follows the thermostat and could be curtailed."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.models.arrays import per_meter
 from meterloom.models.degree_days import FEWEST_DAYS
-from meterloom.models.response import COOLING, HEATING, in_date_order, response_weights, with_terms
+from meterloom.models.response import COOLING, HEATING, response_weights, with_terms
 from meterloom.operators.readings import METER_DAY, day_curves
 
 _ALWAYS_ON_QUANTILE = 0.05
+_CURVES = ("kwh", "heating", "cooling")
 
 
 def end_use_split(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
@@ -20,12 +21,10 @@ def end_use_split(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
     them. Other is the rest; it alone can be negative, when the meter exports. A meter with too few complete days
     to learn from has no heating or cooling.
     """
+    curves = ", ".join(f"{name} array<array<double>>" for name in _CURVES)
     days = with_terms(day_curves(readings), temperatures)
-    expected = days.groupBy("meter_id").applyInPandas(
-        _expected_loads,
-        "meter_id string, usage_date date, floor double, kwh array<double>, heating array<double>, "
-        "cooling array<double>",
-    )
+    meters = per_meter(days, _expected_loads, f"floor double, usage_date array<date>, {curves}")
+    expected = meters.select("meter_id", "floor", F.inline(F.arrays_zip("usage_date", *_CURVES)))
     part, kwh = F.col("daypart"), F.col("reading")
     heating, cooling = F.col("heating")[part], F.col("cooling")[part]
     consumed = F.greatest(kwh, F.lit(0.0))
@@ -33,7 +32,7 @@ def end_use_split(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
     room = F.least(F.try_divide(consumed - always_on, heating + cooling), F.lit(1.0))
     return (
         expected.select("*", F.posexplode("kwh").alias("daypart", "reading"))
-        .where(kwh.isNotNull())
+        .where(~F.isnan(kwh))
         .select(
             *METER_DAY,
             part,
@@ -46,8 +45,7 @@ def end_use_split(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
     )
 
 
-def _expected_loads(meter: pd.DataFrame) -> pd.DataFrame:
-    dates, terms, curves = in_date_order(meter, "usage_date", "terms", "curve")
+def _expected_loads(dates: np.ndarray, curves: np.ndarray, terms: np.ndarray) -> tuple:
     complete = ~np.isnan(curves).any(axis=1)
     slopes = np.zeros((terms.shape[1], curves.shape[1]))
     if complete.sum() >= FEWEST_DAYS:
@@ -56,13 +54,5 @@ def _expected_loads(meter: pd.DataFrame) -> pd.DataFrame:
     rising = slopes.clip(0)
     slopes = rising * (slopes.sum(axis=1).clip(0) / (rising.sum(axis=1) + 1e-12))[:, None]
     consuming = curves[curves > 0]
-    return pd.DataFrame(
-        {
-            "meter_id": meter["meter_id"].iloc[0],
-            "usage_date": dates,
-            "floor": np.quantile(consuming, _ALWAYS_ON_QUANTILE) if consuming.size else 0.0,
-            "kwh": list(curves),
-            "heating": list(terms[:, HEATING] @ slopes[HEATING]),
-            "cooling": list(terms[:, COOLING] @ slopes[COOLING]),
-        }
-    )
+    floor = np.quantile(consuming, _ALWAYS_ON_QUANTILE) if consuming.size else 0.0
+    return floor, dates, list(curves), *(list(terms[:, side] @ slopes[side]) for side in (HEATING, COOLING))

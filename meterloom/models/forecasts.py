@@ -7,16 +7,16 @@ Each forecast comes with `naive_kwh`, the plain mean of the same days, as the fi
 from datetime import date, timedelta
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import date_array, dates_between, daypart, is_one_of
+from meterloom.models.arrays import per_meter
 from meterloom.models.degree_days import FEWEST_DAYS
-from meterloom.models.response import BASE, WEEKEND, in_date_order, response_to, response_weights, with_terms
+from meterloom.models.response import BASE, WEEKEND, response_to, response_weights, with_terms
 from meterloom.operators.readings import METER_DAY, complete_curves, complete_days
 
-_DAY_MODEL = "meter_id string, coefficients array<double>, lowest_kwh double"
+_DAY_MODEL = "coefficients array<double>, lowest_kwh double"
 
 # For weekdays and for weekends, each daypart's fixed part and its share of the day's total.
 _CURVE_MODEL = "fixed array<array<double>>, shares array<array<double>>"
@@ -34,18 +34,10 @@ def daily_forecast(daily: DataFrame, temperatures: DataFrame, as_of: date, days:
     history = complete_days(daily).where(F.col("usage_date") < as_of)
     history = history.select(*METER_DAY, F.col("usage_kwh").cast("double"))
 
-    def fit(meter: pd.DataFrame) -> pd.DataFrame:
-        if len(meter) < FEWEST_DAYS:
-            return pd.DataFrame()
-        terms, usage = in_date_order(meter, "terms", "usage_kwh")
-        coefficients = response_weights(terms, usage) @ usage
-        return pd.DataFrame([(meter["meter_id"].iloc[0], coefficients, usage.min(), usage.mean())])
+    def fit(dates: np.ndarray, usage: np.ndarray, terms: np.ndarray) -> tuple:
+        return response_weights(terms, usage) @ usage, usage.min(), usage.mean()
 
-    models = (
-        with_terms(history, temperatures)
-        .groupBy("meter_id")
-        .applyInPandas(fit, f"{_DAY_MODEL}, naive_kwh double")
-    )
+    models = per_meter(with_terms(history, temperatures), fit, f"{_DAY_MODEL}, naive_kwh double", FEWEST_DAYS)
     return _forecast_days(models, temperatures, as_of, days).select(
         "meter_id", "forecast_date", F.col("day_kwh").alias("predicted_kwh"), "naive_kwh"
     )
@@ -58,10 +50,7 @@ def interval_forecast(readings: DataFrame, temperatures: DataFrame, as_of: date,
     """
     history = complete_curves(readings.where(F.col("usage_date") < as_of))
 
-    def fit(meter: pd.DataFrame) -> pd.DataFrame:
-        if len(meter) < FEWEST_DAYS:
-            return pd.DataFrame()
-        terms, curves = in_date_order(meter, "terms", "curve")
+    def fit(dates: np.ndarray, curves: np.ndarray, terms: np.ndarray) -> tuple:
         usage, overall = curves.sum(axis=1), np.median(curves, axis=0)
         coefficients = response_weights(terms, usage) @ usage
         # Short bursts add to every day's total, but no single quarter-hour should expect one.
@@ -69,14 +58,10 @@ def interval_forecast(readings: DataFrame, temperatures: DataFrame, as_of: date,
         typical = [_typical_curve(np.vstack([curves[terms[:, WEEKEND] == kind], overall])) for kind in (0, 1)]
         shares = [(curve.clip(0) + 1e-9) / (curve.clip(0) + 1e-9).sum() for curve in typical]
         fixed = [curve - curve.sum() * share for curve, share in zip(typical, shares)]
-        day_model = meter["meter_id"].iloc[0], coefficients, usage.min()
-        return pd.DataFrame([(*day_model, fixed, shares, curves.mean(axis=0))])
+        return coefficients, usage.min(), fixed, shares, curves.mean(axis=0)
 
-    models = (
-        with_terms(history, temperatures)
-        .groupBy("meter_id")
-        .applyInPandas(fit, f"{_DAY_MODEL}, {_CURVE_MODEL}, naive array<double>")
-    )
+    columns = f"{_DAY_MODEL}, {_CURVE_MODEL}, naive array<double>"
+    models = per_meter(with_terms(history, temperatures), fit, columns, FEWEST_DAYS)
     kind, part = F.col("terms")[WEEKEND].cast("int"), F.col("daypart")
     predicted = F.col("fixed")[kind][part] + F.col("shares")[kind][part] * F.col("day_kwh")
     return (

@@ -1,20 +1,23 @@
 """Rank meters for field inspection by how unusual their signs of faults or tampering are among all meters."""
 
 import numpy as np
-import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.functions.clock import DAYPARTS
+from meterloom.models.arrays import per_meter
 from meterloom.models.degree_days import FEWEST_DAYS
-from meterloom.models.response import in_date_order, response_weights, with_terms
+from meterloom.models.response import response_weights, with_terms
 from meterloom.operators.ordering import ranked
 from meterloom.operators.readings import ACTUAL, daypart_matrix
+from meterloom.workspace import checkpoint
 
 # Each sign is 0 for a flawless meter and rises with the cause for concern.
 SIGNS = {
     "unread_share": "readings that are not flagged as actual",
-    "missing_share": "intervals missing on days that have readings",
+    "missing_share": "intervals missing between the meter's first and last day, whole days included",
+    "silent_share": "days since the meter's last one, up to the fleet's last regular date",
     "stuck_share": "readings that end two hours without any change",
     "night_export_share": "readings that run backwards while the sun is down",
     "level_drop": "largest lasting fall in usage beyond weather and chance, as a share of the usual level",
@@ -25,6 +28,8 @@ _NIGHT_DAYPARTS = np.r_[0:16, 88:96]
 _STUCK_READINGS = 8
 _LASTING_DAYS = 7
 _CHANCE_DEVIATIONS = 3
+_REGULAR_SHARE = 0.25
+_TRIFLING_SHARE = 0.01
 
 
 def inspection_ranking(readings: DataFrame, temperatures: DataFrame) -> DataFrame:
@@ -32,14 +37,17 @@ def inspection_ranking(readings: DataFrame, temperatures: DataFrame) -> DataFram
 
     No faults are labelled, so what is normal is learned from the meters themselves. A sign's rarity is minus
     the logarithm of the share of meters that show it at least as strongly (Li and others, 2022), which needs no
-    scale or threshold. Rarities are added as squares, so one rare sign outweighs several common ones.
+    scale or threshold. Even of mere noise some meter has the most, so rarity counts in full only for a sign that is
+    far above its mean and no trifle. Rarities are added as squares, so one rare sign outweighs several common ones.
+    A short history proves little, so its signs are drawn towards 0.
     """
-    days = with_terms(daypart_matrix(readings), temperatures)
-    meters = days.groupBy("meter_id").applyInPandas(
-        _signs, "meter_id string, day_count int, " + ", ".join(f"{sign} double" for sign in SIGNS)
-    )
+    days = checkpoint(with_terms(daypart_matrix(readings), temperatures))
+    calendar = _regular_dates(days)
+    columns = "day_count int, " + ", ".join(f"{sign} double" for sign in SIGNS)
+    meters = per_meter(days, lambda *history: _signs(calendar, *history), columns)
     signs = ranked(meters.unpivot(["meter_id", "day_count"], list(SIGNS), "sign", "value"), "value", ["sign"])
-    rarity = F.log(F.col("overall_rows") / F.col("running_rows"))
+    prominence = F.col("value") / (F.col("value") + F.col("overall_sum") / F.col("overall_rows") + _TRIFLING_SHARE)
+    rarity = F.log(F.col("overall_rows") / F.col("running_rows")) * F.round(prominence, 9)
 
     def of_sign(sign: str, value: Column) -> Column:
         return F.max(F.when(F.col("sign") == sign, value))
@@ -54,21 +62,37 @@ def inspection_ranking(readings: DataFrame, temperatures: DataFrame) -> DataFram
     )
 
 
-def _signs(meter: pd.DataFrame) -> pd.DataFrame:
-    terms, curves = in_date_order(meter, "terms", "kwh_by_daypart")
+def _regular_dates(days: DataFrame) -> np.ndarray:
+    """The dates on which the fleet reported, as opposed to stray ones. The calendar bounds their number."""
+    reporting = dict(days.groupBy(F.unix_date("usage_date")).count().collect())
+    fewest = _REGULAR_SHARE * max(reporting.values(), default=0)
+    return np.sort([day for day, meters in reporting.items() if meters >= fewest])
+
+
+def _signs(calendar: np.ndarray, dates: np.ndarray, curves: np.ndarray, flags: np.ndarray, terms: np.ndarray) -> tuple:
+    """The meter's number of days, and its `SIGNS` in order."""
     read = np.isfinite(curves)
-    unchanged = sliding_window_view(np.diff(curves.ravel()) == 0, _STUCK_READINGS - 1)
+    unchanged = np.diff(curves.ravel()) == 0
+    unchanged[DAYPARTS - 1 :: DAYPARTS] &= np.diff(dates) == 1
     complete = read.all(axis=1)
-    level_drop, unexplained_share = _weather_misfit(terms[complete], curves[complete])
-    signs = {
-        "unread_share": 1 - meter["flags"].str.count(ACTUAL).sum() / read.sum(),
-        "missing_share": 1 - read.mean(),
-        "stuck_share": unchanged.all(axis=1).sum() / read.sum(),
-        "night_export_share": (curves[:, _NIGHT_DAYPARTS] < 0).sum() / read.sum(),
-        "level_drop": level_drop,
-        "unexplained_share": unexplained_share,
-    }
-    return pd.DataFrame([{"meter_id": meter["meter_id"].iloc[0], "day_count": len(meter), **signs}]).round(6)
+    signs = [
+        1 - "".join(flags).count(ACTUAL) / read.sum(),
+        *_absences(calendar, dates, read.sum(axis=1)),
+        sliding_window_view(unchanged, _STUCK_READINGS - 1).all(axis=1).sum() / read.sum(),
+        (curves[:, _NIGHT_DAYPARTS] < 0).mean(),
+        *_weather_misfit(terms[complete], curves[complete]),
+    ]
+    return len(dates), *(np.array(signs) * len(dates) / (len(dates) + _LASTING_DAYS)).round(6)
+
+
+def _absences(calendar: np.ndarray, dates: np.ndarray, readings: np.ndarray) -> tuple[float, float]:
+    """The share of intervals missing while the meter reported, and the share of its days that came after that."""
+    regular = np.isin(dates, calendar)
+    if not regular.any():
+        return 1.0, 0.0
+    first, last = np.searchsorted(calendar, dates[regular][[0, -1]])
+    missing = 1 - readings[regular].sum() / ((last - first + 1) * DAYPARTS)
+    return missing, (len(calendar) - 1 - last) / (len(calendar) - first)
 
 
 def _weather_misfit(terms: np.ndarray, curves: np.ndarray) -> tuple[float, float]:

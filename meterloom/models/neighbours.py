@@ -1,30 +1,38 @@
-"""Each meter's nearest neighbours by daily load curve, found without comparing all meters with each other.
+"""Each meter's nearest neighbours by daily load curve, found with a number of comparisons per meter that hardly grows.
 
-Sampled meters serve as pivots that divide the curves into cells, as in the k-nearest-neighbour join of Lu, Shen,
-Chen and Ooi (2012). A meter first searches its own cell, which tells it how far its neighbours can be at most,
-and then every other cell whose border is close enough, however many those are.
+Meters are compared only in small groups. Some groups are the leaves of random projection trees (Dasgupta and Freund,
+2008). The others are the neighbours that one meter has so far, who are likely to be each other's too (Dong, Charikar
+and Li, 2011). Passes of both kinds go on until a sample of meters, whose true neighbours were searched among all
+meters, has found enough of them.
 """
 
-import math
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import DAYPARTS
 from meterloom.models.arrays import as_matrix, squared_distances
+from meterloom.operators.joins import lookup_join
 from meterloom.operators.ordering import top_rows
 from meterloom.operators.readings import complete_curves
 from meterloom.workspace import checkpoint
 
-# Bounds the broadcast pivots at 25 MB. Beyond a billion meters, cells grow and are cut into more blocks.
-_MOST_PIVOTS = 32_768
-_BLOCK_METERS = 2048
-_MATRIX_CELLS = _BLOCK_METERS**2
+_CELL_METERS = 16_384
+_GUIDE_METERS = 1024
+_GUIDES_PER_CELL = 16
+_LEAF_METERS = 128
+_TREES_PER_PASS = 2
+_CANDIDATES_PER_NEIGHBOUR = 3
+_PROBED_METERS = 512
+_FOUND = "meter_id string, neighbour_id string, distance double"
 
 
 def mean_curves(readings: DataFrame) -> DataFrame:
@@ -36,109 +44,136 @@ def mean_curves(readings: DataFrame) -> DataFrame:
 
 
 def nearest_meters(
-    curves: DataFrame, count: int = 5, reach: float = 1.0, block_meters: int = _BLOCK_METERS
+    curves: DataFrame, count: int = 5, recall: float = 0.96, comparisons: Accumulator | None = None
 ) -> DataFrame:
-    """The `count` other meters nearest to each one, by `place`, with their true Euclidean distance.
+    """`count` other meters for each one, by `place`, with their true Euclidean distance.
 
-    A cell is searched if its border lies within `reach` times the distance that is to be beaten. The default
-    is exact. In many dimensions a neighbour hardly ever lies straight across a border, so a reach of 0.5
-    searches about a third as many cells and still finds some 99% of the true neighbours.
+    Measured on the sample, at least the share `recall` of them are among the truly nearest. If `comparisons` is
+    given, the pairs that are compared in groups are added to it.
     """
-    curves = checkpoint(curves)
-    pivots = _pick_pivots(curves)
-    homes = checkpoint(curves.withColumn("cell", _home_cell(pivots)))
-    # Of meters with the very same curve, only the first few can ever be anyone's neighbours.
-    residents = checkpoint(top_rows(homes, ["curve"], ["meter_id"], count + 1).drop("place"))
-
-    def best(found: DataFrame) -> DataFrame:
-        return top_rows(found, ["meter_id"], ["distance", "neighbour_id"], count)
-
-    at_home = checkpoint(best(_search_cells(homes, residents, count, block_meters)))
-    to_beat = at_home.where(F.col("place") == count).select("meter_id", "distance")
-    routes = homes.join(to_beat, "meter_id", "left").withColumn("cells", _cells_in_reach(pivots, count, reach))
-    visitors = checkpoint(routes).select("meter_id", "curve", F.explode("cells").alias("cell"))
-    found = at_home.drop("place").unionByName(_search_cells(visitors, residents, count, block_meters))
-    return best(found).select("meter_id", "place", "neighbour_id", "distance")
-
-
-def _pick_pivots(curves: DataFrame) -> Broadcast:
-    wanted = min(math.isqrt(curves.count()) + 1, _MOST_PIVOTS)
-    sample = curves.orderBy(F.xxhash64("meter_id")).limit(wanted).select("curve").toArrow()
-    pivots = np.unique(as_matrix(sample["curve"].combine_chunks(), DAYPARTS), axis=0)
-    return curves.sparkSession.sparkContext.broadcast(pivots)
-
-
-def _slices(rows: int, pivots: np.ndarray) -> list[slice]:
-    step = _MATRIX_CELLS // len(pivots)
-    return [slice(start, start + step) for start in range(0, rows, step)]
-
-
-def _home_cell(pivots: Broadcast) -> Column:
-    @F.arrow_udf("bigint")
-    def nearest_pivot(curves: pa.Array) -> pa.Array:
-        points = as_matrix(curves, DAYPARTS)
-        parts = _slices(len(points), pivots.value)
-        return pa.array(np.concatenate([squared_distances(points[part], pivots.value).argmin(1) for part in parts]))
-
-    return nearest_pivot("curve")
-
-
-def _cells_in_reach(pivots: Broadcast, count: int, reach: float) -> Column:
-    def cells(points: np.ndarray, home: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
-        rows = np.arange(len(points))
-        to_pivots = squared_distances(points, pivots.value)
-        if len(pivots.value) > count:
-            # Pivots are meters too, so they also limit how far the neighbours can be.
-            radius = np.fmin(radius, np.sqrt(np.partition(to_pivots, count)[:, count]))
-        between = np.sqrt(squared_distances(pivots.value[home], pivots.value))
-        too_far = to_pivots - to_pivots[rows, home, None] > 2 * between * reach * radius[:, None]
-        too_far[rows, home] = True
-        return [np.flatnonzero(~row) for row in too_far]
-
-    @F.arrow_udf("array<bigint>")
-    def other_cells(curves: pa.Array, homes: pa.Array, distances: pa.Array) -> pa.Array:
-        points, home = as_matrix(curves, DAYPARTS), homes.to_numpy()
-        radius = distances.to_numpy(zero_copy_only=False)
-        parts = _slices(len(points), pivots.value)
-        return pa.array([row for part in parts for row in cells(points[part], home[part], radius[part])])
-
-    return other_cells("curve", "cell", "distance")
-
-
-def _search_cells(visitors: DataFrame, residents: DataFrame, count: int, block_meters: int) -> DataFrame:
-    """Each visitor's nearest residents of a cell. Crowded cells are cut on both sides into blocks of bounded size."""
-
-    def shards(meters: DataFrame, side: str) -> DataFrame:
-        return meters.groupBy("cell").agg(F.ceil(F.count("*") / block_meters).alias(f"{side}_shards"))
-
-    layout = F.broadcast(shards(visitors, "visitor").join(shards(residents, "resident"), "cell"))
-
-    def blocks(meters: DataFrame, side: str, other_side: str) -> GroupedData:
-        block = {
-            side: F.pmod(F.hash("meter_id"), F.col(f"{side}_shards")),
-            other_side: F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_shards") - 1)),
+    curves = checkpoint(curves.select("meter_id", "curve"))
+    # Of meters with the very same curve, the first few are neighbours enough for all the others.
+    meters = checkpoint(top_rows(curves, ["curve"], ["meter_id"], count + 1).drop("place"))
+    twins = meters.toDF("neighbour_id", "curve").join(curves.join(meters, "meter_id", "left_anti"), "curve")
+
+    def best(found: DataFrame, kept: int) -> DataFrame:
+        pairs = found.groupBy("meter_id", "neighbour_id").agg(F.min("distance").alias("distance"))
+        return top_rows(pairs, ["meter_id"], ["distance", "neighbour_id"], kept)
+
+    truth = best(_probe(meters, count), count).groupBy("meter_id")
+    truth = checkpoint(truth.agg(F.max("distance").alias("radius"), F.count("*").alias("wanted")))
+    enough = recall * (truth.agg(F.sum("wanted")).first()[0] or 0)
+    candidates = count * _CANDIDATES_PER_NEIGHBOUR
+    known = checkpoint(best(_compare_within(_tree_cells(meters, 0), candidates, comparisons), candidates))
+    for seed in itertools.count(1):
+        groups = _tree_cells(meters, seed).union(_neighbourhoods(known, meters))
+        found = _compare_within(groups, candidates, comparisons)
+        known = checkpoint(best(found.union(known.drop("place")), candidates))
+        if known.join(truth, "meter_id").where(f"place <= {count} AND distance <= radius + 1e-9").count() >= enough:
+            break
+    found = known.drop("place").union(twins.select("meter_id", "neighbour_id", F.lit(0.0)))
+    return best(found, count).select("meter_id", "place", "neighbour_id", "distance")
+
+
+def _probe(meters: DataFrame, count: int) -> DataFrame:
+    """For a sample of a fixed size, the nearest meters in every batch of all meters."""
+    sample = meters.orderBy(F.xxhash64("meter_id")).limit(_PROBED_METERS).toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _nearest(sample, pa.table(batch), count).to_batches()
+
+    return meters.mapInArrow(search, _FOUND)
+
+
+def _tree_cells(meters: DataFrame, seed: int) -> DataFrame:
+    """Each meter once per new tree, in a `cell` that fits one task. A sample of a larger cell guides its cuts."""
+
+    def route(key: tuple, members: pa.Table, guides: pa.Table) -> pa.Table:
+        parts = np.zeros(len(members), np.int64)
+        guiding = _points(guides.sort_by("meter_id"))
+        for number, rows in enumerate(_leaves(_points(members), guiding, _GUIDES_PER_CELL, key[0].as_py())):
+            parts[rows] = number
+        return members.drop_columns("lane").append_column("part", pa.array(parts))
+
+    trees = F.explode(F.lit([seed * _TREES_PER_PASS + tree for tree in range(_TREES_PER_PASS)]).cast("array<bigint>"))
+    cells = meters.select(trees.alias("cell"), "meter_id", "curve")
+    while True:
+        sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / _CELL_METERS).alias("lanes"))
+        if sizes.where("lanes > 1").isEmpty():
+            return cells
+        sized = checkpoint(lookup_join(cells, sizes, ["cell"]))
+        large = sized.where("lanes > 1")
+        members = large.select(*cells.columns, F.pmod(F.xxhash64("meter_id"), "lanes").alias("lane"))
+        guides = top_rows(large, ["cell"], [F.xxhash64("meter_id", "cell")], _GUIDE_METERS).repartition("meter_id")
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        guides = guides.select(*cells.columns, every_lane).toDF(*members.columns)
+        routed = members.groupBy("cell", "lane").cogroup(guides.groupBy("cell", "lane"))
+        routed = routed.applyInArrow(route, "cell bigint, meter_id string, curve array<double>, part bigint")
+        divided = routed.withColumn("cell", F.xxhash64("cell", "part")).drop("part")
+        cells = checkpoint(divided.union(sized.where("lanes = 1").drop("lanes")))
+
+
+def _neighbourhoods(known: DataFrame, meters: DataFrame) -> DataFrame:
+    """A cell per meter, with its candidates and the nearest of the meters whose candidate it is."""
+    both_ways = known.drop("place").union(known.select("neighbour_id", "meter_id", "distance"))
+    pairs = both_ways.groupBy("meter_id", "neighbour_id").agg(F.min("distance").alias("distance"))
+    nearest = top_rows(pairs, ["meter_id"], ["distance", "neighbour_id"], _LEAF_METERS)
+    members = nearest.select(F.xxhash64("meter_id").alias("cell"), F.col("neighbour_id").alias("meter_id"))
+    return members.join(meters, "meter_id").select("cell", "meter_id", "curve")
+
+
+def _compare_within(cells: DataFrame, count: int, comparisons: Accumulator | None) -> DataFrame:
+    """Cut each cell on down to leaves, and give every member its nearest in the leaf."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for cell, gathered in zip(batch["cell"].to_pylist(), batch["members"]):
+                members = pa.Table.from_struct_array(gathered.values)
+                for rows in _leaves(_points(members), _points(members), max(_LEAF_METERS, 2 * count + 2), cell):
+                    found.append(_nearest(members.take(rows), members.take(rows), count))
+                    if comparisons is not None:
+                        comparisons.add(len(rows) ** 2)
+            yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+    gathered = F.sort_array(F.collect_list(F.struct("meter_id", "curve"))).alias("members")
+    return cells.groupBy("cell").agg(gathered).mapInArrow(search, _FOUND)
+
+
+def _leaves(points: np.ndarray, guides: np.ndarray, guides_per_leaf: int, seed: int) -> Iterator[np.ndarray]:
+    """The rows of `points` in each leaf of a tree that keeps halving the guides, along the line through two of them."""
+    dice, nodes = np.random.default_rng(seed % 2**64), [(np.arange(len(points)), guides)]
+    while nodes:
+        rows, guides = nodes.pop()
+        if len(guides) <= guides_per_leaf:
+            yield rows
+            continue
+        origin, towards = guides[dice.choice(len(guides), 2, replace=False)]
+        # The slight turn keeps different curves from tying.
+        direction = towards - origin + dice.normal(0, 1e-3 * np.abs(towards - origin).max(), len(origin))
+        heights = (guides - origin) @ direction
+        middle = np.median(heights)
+        low = (points[rows] - origin) @ direction <= middle
+        halves = (rows[low], guides[heights <= middle]), (rows[~low], guides[heights > middle])
+        nodes += [half for half in halves if len(half[0])]
+
+
+def _points(meters: pa.Table) -> np.ndarray:
+    return as_matrix(meters["curve"].combine_chunks(), DAYPARTS)
+
+
+def _nearest(asking: pa.Table, offered: pa.Table, count: int) -> pa.Table:
+    """For each asking meter, the `count` nearest other meters on offer."""
+    points, others = _points(asking), _points(offered)
+    kept = min(count + 1, len(others))
+    asker = np.repeat(np.arange(len(points)), kept)
+    found = squared_distances(points, others).argpartition(kept - 1)[:, :kept].ravel()
+    pairs = pa.table(
+        {
+            "meter_id": asking["meter_id"].take(asker),
+            "neighbour_id": offered["meter_id"].take(found),
+            "distance": np.linalg.norm(points[asker] - others[found], axis=1),
         }
-        columns = ["cell", "visitor", "resident", "meter_id", "curve"]
-        placed = meters.join(layout, "cell").withColumns(block).select(columns).toDF(*columns)
-        return placed.groupBy("cell", "visitor", "resident")
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("meter_id")
-        points, others = (as_matrix(side["curve"].combine_chunks(), DAYPARTS) for side in (asking, offered))
-        kept = min(count + 1, len(others))
-        asker = np.repeat(np.arange(len(points)), kept)
-        found = squared_distances(points, others).argpartition(kept - 1)[:, :kept].ravel() if kept else asker
-        return pa.table(
-            {
-                "meter_id": asking["meter_id"].take(asker),
-                "neighbour_id": offered["meter_id"].take(found),
-                "distance": np.linalg.norm(points[asker] - others[found], axis=1),
-            }
-        )
-
-    return (
-        blocks(visitors, "visitor", "resident")
-        .cogroup(blocks(residents, "resident", "visitor"))
-        .applyInArrow(search, "meter_id string, neighbour_id string, distance double")
-        .where(F.col("meter_id") != F.col("neighbour_id"))
     )
+    return pairs.filter(pc.not_equal(pairs["meter_id"], pairs["neighbour_id"]))

@@ -6,7 +6,6 @@ and the fits are blended by how well they do.
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,12 +49,6 @@ def response_to(terms: Column, coefficients: Column) -> Column:
     return sum(terms[place] * coefficients[place] for place in range(COOLING[-1] + 1))
 
 
-def in_date_order(days: pd.DataFrame, *columns: str) -> list[np.ndarray]:
-    """Columns of one meter's days as arrays or matrices, oldest day first."""
-    days = days.sort_values("usage_date")
-    return [np.stack(days[column].to_numpy()) for column in columns]
-
-
 def response_weights(terms: np.ndarray, usage: np.ndarray) -> np.ndarray:
     """The fit to one meter's days, as the matrix that turns their usage into one coefficient per term.
 

@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.clock import DAYPARTS
 from meterloom.models.arrays import as_matrix, squared_distances, sum_over_batches
+from meterloom.models.kmeans import starting_centres
 from meterloom.operators.readings import METER_DAY, complete_curves
 from meterloom.workspace import checkpoint
 
-_SEED_SAMPLE_ROWS = 3000
-_SEED_TRIES = 12
-_SEED_CANDIDATES = 8
-_SEED_PASSES = 12
 _SETTLED_SHARE = 0.01
 _MOST_PASSES = 200
 _SAME_SHAPE = 1e-12
@@ -106,10 +103,10 @@ class ShapeClusters:
     def fit(cls, shapes: DataFrame, count: int = 6) -> "ShapeClusters":
         """Cluster all shapes, passing over them until hardly any would move to another cluster.
 
-        The start comes from a small sample that is drawn by hash, so neither row order nor partitioning changes
-        the result.
+        Every random choice is made by hash, so neither row order nor partitioning changes the result.
         """
-        start = _starting_centres(shapes, count)
+        points = shapes.select(F.xxhash64(*METER_DAY).alias("lot"), F.col("shape").alias("point"))
+        start = starting_centres(points, count, DAYPARTS)
         model = cls(start, start)
         for passes in range(_MOST_PASSES):
             sums, sizes, moved = model._regroup(shapes)
@@ -168,45 +165,3 @@ class ShapeClusters:
 def _settled(sizes: np.ndarray, moved: np.ndarray) -> bool:
     """Few shapes moved, and no cluster consists of newcomers alone, as one that was just started again does."""
     return moved.sum() <= _SETTLED_SHARE * sizes.sum() and bool(np.all((moved < sizes) | (sizes == 0)))
-
-
-def _starting_centres(shapes: DataFrame, count: int) -> np.ndarray:
-    """The best of several clusterings of a weighted sample whose expected size is fixed.
-
-    Shapes far from the mean are drawn more often and weighted down, so that small but very different groups are
-    not missed: the lightweight coreset of Bachem, Lucic and Krause (2018).
-    """
-    rows, mean, covariance = _moments(shapes)
-    if not rows:
-        return np.zeros((count, DAYPARTS))
-    variance = max(np.trace(covariance), _SAME_SHAPE)
-
-    @F.arrow_udf("double")
-    def chance(column: pa.Array) -> pa.Array:
-        remoteness = np.square(as_matrix(column, DAYPARTS) - mean).sum(axis=1) / variance
-        return pa.array(np.minimum(1, _SEED_SAMPLE_ROWS * (1 + remoteness) / (2 * rows)))
-
-    lot = F.pmod(F.xxhash64(*METER_DAY), F.lit(2**52)) / 2**52
-    drawn = shapes.select("shape", lot.alias("lot"), chance("shape").alias("chance")).where("lot < chance")
-    sample = drawn.toArrow().sort_by("lot")
-    points, weights = as_matrix(sample["shape"].combine_chunks(), DAYPARTS), 1 / sample["chance"].to_numpy()
-    tries = (_cluster_sample(points, weights, count, np.random.default_rng(seed)) for seed in range(_SEED_TRIES))
-    best = min(tries, key=lambda centres: weights @ squared_distances(points, centres).min(axis=1))
-    # Several tries often find the same clusters, so the numbering must not depend on which of them wins.
-    return best[np.lexsort(best.round(9).T)]
-
-
-def _cluster_sample(points: np.ndarray, weights: np.ndarray, count: int, dice: np.random.Generator) -> np.ndarray:
-    """Weighted k-means with greedy k-means++ seeding."""
-    centres = points[dice.choice(len(points), 1, p=weights / weights.sum())]
-    while len(centres) < count:
-        nearest = squared_distances(points, centres).min(axis=1)
-        odds = weights * (nearest + _SAME_SHAPE**2)
-        candidates = points[dice.choice(len(points), _SEED_CANDIDATES, p=odds / odds.sum())]
-        costs = weights @ np.minimum(nearest[:, None], squared_distances(points, candidates))
-        centres = np.vstack([centres, candidates[costs.argmin()]])
-    for _ in range(_SEED_PASSES):
-        members = np.eye(count)[squared_distances(points, centres).argmin(axis=1)].T * weights
-        used = members.any(axis=1)
-        centres[used] = members[used] @ points / members[used].sum(axis=1, keepdims=True)
-    return centres

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom.functions.numbers import as_doubles
 from meterloom.models import daily_patterns, degree_days, end_uses, forecasts
 from meterloom.models.inspection import inspection_ranking
+from meterloom.models.level_shifts import level_segments
 from meterloom.models.neighbours import mean_curves, nearest_meters
 from meterloom.models.shapes import ShapeClusters, ShapeComponents, day_shapes
 from meterloom.plans.inputs import Inputs
@@ -37,6 +38,11 @@ def smoothed_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_patterns.smoothed_usage(Inputs(spark, data_dir).daily())
 
 
+def usage_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's complete days, divided where its usage moved to a lasting new level."""
+    return level_segments(Inputs(spark, data_dir).daily())
+
+
 def like_for_like_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected usage from each meter's size and each day's swing, undistorted by meters joining or leaving."""
     return daily_patterns.like_for_like_usage(Inputs(spark, data_dir).daily())

@@ -1,5 +1,6 @@
 """Models are checked against brute force on the same days, planted truths or held-out accuracy."""
 
+import functools
 import itertools
 from datetime import date, timedelta
 
@@ -7,10 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from meterloom.models import forecasts
+from meterloom.models import forecasts, neighbours
 from meterloom.models.daily_patterns import like_for_like_usage
 from meterloom.models.end_uses import end_use_split
 from meterloom.models.inspection import inspection_ranking
+from meterloom.models.level_shifts import level_segments
 from meterloom.models.neighbours import nearest_meters
 from meterloom.models.shapes import ShapeClusters, ShapeComponents, day_shapes
 from meterloom.operators.readings import METER_DAY, daily_totals
@@ -50,6 +52,7 @@ def distances_between(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     [
         models.robust_weather_fit,
         models.like_for_like_usage,
+        models.usage_level_shifts,
         models.load_shape_clusters,
         models.load_shape_components,
         models.similar_meters,
@@ -88,13 +91,12 @@ def test_like_for_like_is_the_least_squares_fit(spark, tables):
     assert_least_squares_effects(result)
 
 
-@pytest.mark.parametrize("dense_dates", [0, 100])
-def test_like_for_like_handles_chains_and_islands_of_dates(spark, dense_dates):
+def test_like_for_like_handles_chains_and_islands_of_dates(spark):
     spans = {"a": (0, 1), "b": (1, 2), "c": (2, 3), "d": (0, 3), "e": (10, 11), "f": (10, 11), "alone": (20,)}
     dice = np.random.default_rng(2)
     curves = {(meter, DAYS[day]): [dice.uniform(0.1, 3)] * 96 for meter in spans for day in spans[meter]}
     daily = daily_totals(readings_of(spark, curves))
-    assert_least_squares_effects(like_for_like_usage(daily, dense_dates).toPandas())
+    assert_least_squares_effects(like_for_like_usage(daily).toPandas())
 
 
 def test_components_match_a_singular_value_decomposition(spark, tables):
@@ -115,6 +117,17 @@ def test_clusters_are_settled_and_measured_from_their_true_means(spark, tables):
     distances = distances_between(shapes, pd.DataFrame(shapes).groupby(cluster).mean().to_numpy())
     np.testing.assert_allclose(days["distance"], distances[np.arange(len(days)), cluster], atol=1e-10)
     assert (distances.argmin(axis=1) == cluster).mean() >= 0.99
+    assert np.square(days["distance"]).sum() <= 1.3 * min(plain_k_means_error(shapes, seed) for seed in range(40))
+
+
+def plain_k_means_error(points: np.ndarray, seed: int) -> float:
+    dice, centres = np.random.default_rng(seed), points[[seed % len(points)]]
+    while len(centres) < 6:
+        odds = np.square(distances_between(centres, points)).min(axis=0)
+        centres = np.vstack([centres, dice.choice(points, p=odds / odds.sum())])
+    for _ in range(30):
+        centres = pd.DataFrame(points).groupby(distances_between(centres, points).argmin(axis=0)).mean().to_numpy()
+    return np.square(distances_between(centres, points)).min(axis=0).sum()
 
 
 def test_clusters_find_tiny_planted_groups_however_the_rows_are_spread(spark, tmp_path):
@@ -163,14 +176,58 @@ def test_similar_meters_are_the_true_neighbours(spark, tables):
     assert share_of_true_neighbours(models.similar_meters(spark, tables), curves) == 1
 
 
-@pytest.mark.parametrize("meters, reach, least_share", [(3, 1, 1), (450, 1, 1), (450, 0.5, 0.95)])
-def test_neighbours_are_found_among_a_crowd_of_equal_meters(spark, meters, reach, least_share):
+def curves_of(spark, points: np.ndarray) -> tuple:
+    curves = pd.Series(list(points), [f"m{number}" for number in range(len(points))])
+    return spark.createDataFrame(curves.reset_index(), "meter_id string, curve array<double>"), curves
+
+
+@pytest.mark.parametrize("meters, least_share", [(3, 1), (900, 0.95)])
+def test_neighbours_are_found_among_a_crowd_of_equal_meters(spark, monkeypatch, meters, least_share):
+    monkeypatch.setattr(neighbours, "_CELL_METERS", 200)
+    monkeypatch.setattr(neighbours, "_GUIDE_METERS", 32)
     points = np.random.default_rng(5).lognormal(size=(meters, 3)).repeat(32, axis=1)
     points[::3] = 0
-    curves = pd.Series(list(points), [f"m{number}" for number in range(meters)])
-    table = spark.createDataFrame(curves.reset_index(), "meter_id string, curve array<double>")
-    found = nearest_meters(table, reach=reach, block_meters=16)
-    assert share_of_true_neighbours(found, curves) >= least_share
+    table, curves = curves_of(spark, points)
+    assert share_of_true_neighbours(nearest_meters(table), curves) >= least_share
+
+
+def test_four_times_the_meters_take_at_most_five_times_the_comparisons(spark):
+    dice, costs = np.random.default_rng(8), []
+    kinds = dice.lognormal(size=(100, 6)).repeat(16, axis=1)
+    for meters in (2000, 8000):
+        table, curves = curves_of(spark, dice.choice(kinds, meters) * dice.normal(1, 0.05, (meters, 96)))
+        comparisons = spark.sparkContext.accumulator(0)
+        found = nearest_meters(table, comparisons=comparisons).toPandas().set_index("meter_id")["distance"]
+        radii = np.sort(distances_between(np.stack(curves[:200]), np.stack(curves)))[:, 5]
+        assert np.mean([found[meter] <= radius + 1e-8 for meter, radius in zip(curves.index, radii)]) >= 0.9
+        costs.append(comparisons.value)
+    assert costs[1] <= 5 * costs[0]
+
+
+def test_level_shifts_of_a_worked_example(spark):
+    totals = [10, 11] * 4 + [90] + [10, 11] * 2 + [30, 31] * 4
+    daily = daily_totals(readings_of(spark, {("m", day): [kwh] + [0] * 95 for day, kwh in zip(DAYS[::2], totals)}))
+    segments = rows_of(level_segments(daily), "segment_start", "level_kwh")
+    assert segments == [(DAYS[0], 11)] * 13 + [(DAYS[26], 30.5)] * 8
+
+
+def test_no_division_into_levels_costs_less(spark, tables):
+    result = models.usage_level_shifts(spark, tables).toPandas().sort_values("usage_date")
+    enough = "SELECT 1 FROM complete_days QUALIFY count(*) OVER (PARTITION BY meter_id) >= 14"
+    assert len(result) == run_sql(with_terms(enough), tables).num_rows
+    for _, days in result.groupby("meter_id"):
+        usage, segments = days["usage_kwh"].to_numpy(), days.groupby("segment_start")
+        penalty = 5 * np.median(np.abs(np.diff(usage)))
+
+        @functools.cache
+        def least_cost(start: int) -> float:
+            pieces = (usage[start:end] for end in range(start + 7, len(usage) + 1))
+            costs = (np.abs(piece - np.median(piece)).sum() + least_cost(start + len(piece)) for piece in pieces)
+            return penalty + min(costs, default=np.inf) if start < len(usage) else -penalty
+
+        assert segments.size().min() >= 7 and (segments["usage_date"].transform("min") == days["segment_start"]).all()
+        cost = np.abs(usage - days["level_kwh"]).sum() + penalty * (len(segments) - 1)
+        assert cost == pytest.approx(least_cost(0), abs=1e-6)
 
 
 @pytest.mark.parametrize(
@@ -240,3 +297,17 @@ def test_planted_faults_rank_first_for_inspection(spark):
         ("reversed", "night_export_share"),
         ("stuck", "stuck_share"),
     ]
+
+
+def test_dead_and_sparse_meters_rank_above_short_histories_and_no_run_spans_a_gap(spark):
+    dice = np.random.default_rng(9)
+    histories = {f"sound {number}": DAYS for number in range(20)}
+    histories |= {"dead": DAYS[:10], "sparse": DAYS[1::4], "new": DAYS[-2:], "brief": DAYS[:2]}
+    histories |= {"away": DAYS[:20] + DAYS[21:], "stray date": [*DAYS, date(2099, 1, 1)]}
+    curves = {(meter, day): dice.uniform(0.8, 1.2, 96) for meter, days in histories.items() for day in days}
+    curves["away", DAYS[19]][-5:] = curves["away", DAYS[21]][:5] = 1
+    ranking = inspection_ranking(readings_of(spark, curves), temperatures_of(spark, histories)).toPandas()
+    ranking = ranking.sort_values("inspection_rank").set_index("meter_id")
+    assert ranking["main_sign"][:2].to_dict() == {"dead": "silent_share", "sparse": "missing_share"}
+    assert not ranking["stuck_share"].any() and ranking["score"]["new"] == 0
+    assert set(ranking.query("silent_share > 0").index) == {"dead", "brief"}
