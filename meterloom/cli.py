@@ -10,14 +10,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from meterloom.jobs import loading, reporting, searching, summarizing
+from meterloom.jobs import archiving, loading, reporting, searching, summarizing
 from meterloom.operators.baselines import BASELINE_WEEKS
 from meterloom.operators.lookback import LookBack
 from meterloom.operators.search import Search, search_readings
+from meterloom.operators.summary import REPORT_LABELS, ReportLayout
 from meterloom.session import build_session
 from meterloom.sources.lines import read_lines
 from meterloom.sources.relations import Relation
-from meterloom.sources.tables import Store
+from meterloom.sources.tables import Store, hourly_archive
+from meterloom.streaming.feed import live_readings
+from meterloom.streaming.tables import read_feed
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +42,15 @@ _OPTIONS = {
     "--dayparts": dict(nargs=2, type=int, default=(None, None), metavar=("FIRST", "LAST")),
     "--kwh": dict(nargs=2, type=Decimal, default=(None, None), metavar=("LOW", "HIGH")),
     "--extreme": dict(choices=["lowest", "highest"], help="only this reading of each meter-day"),
+    "--feed": dict(required=True, help="folder in which Parquet files of numbered lines arrive"),
+    "--archive": dict(required=True, help="folder of the hourly archive"),
+    "--before": dict(required=True, type=date.fromisoformat, help="the first date that stays"),
+    "--labels": dict(nargs=len(REPORT_LABELS), default=REPORT_LABELS, help="the report's column labels"),
+    "--date-format": dict(help="Spark pattern for the report's dates, if not yyyy/MM/dd"),
+    "--between-steps": dict(action="store_true", help="also report the days between the steps"),
 }
 _LOOKBACK = ("--as-of", "--count", "--increment")
+_EXPORT = ("--labels", "--date-format", "--output")
 
 
 def load_history(args: argparse.Namespace, store: Store) -> None:
@@ -53,6 +63,26 @@ def load_intervals(args: argparse.Namespace, store: Store) -> None:
     loading.load_interval_files(args.input, store)
 
 
+def screen_intervals(args: argparse.Namespace, store: Store) -> None:
+    """Load the plausible meter-days of interval CSV files, quarantine the others, and write the verdicts."""
+    loading.screen_interval_lines(read_lines(store.spark, args.input), store).write.parquet(args.output)
+
+
+def load_feed(args: argparse.Namespace, store: Store) -> None:
+    """Stream the interval lines that have arrived since the last run into the readings table."""
+    live_readings(read_feed(store.spark, args.feed, "interval_lines"), store).catch_up()
+
+
+def compact(args: argparse.Namespace, store: Store) -> None:
+    """Fold the batches of a running or stopped stream into the readings table."""
+    store.compact()
+
+
+def archive(args: argparse.Namespace, store: Store) -> None:
+    """Move old readings into an hourly archive."""
+    archiving.archive_readings(store.readings, hourly_archive(store.spark, args.archive), args.before)
+
+
 def load_summaries(args: argparse.Namespace, store: Store) -> None:
     """Load daily-summary CSV files into the summary table."""
     loading.load_summary_files(args.input, store)
@@ -74,6 +104,11 @@ def answer_lookbacks(args: argparse.Namespace, store: Store) -> None:
     searching.answer_lookbacks(_source(args.requests, "lookback_requests", store), store).write.parquet(args.output)
 
 
+def fetch_summary(args: argparse.Namespace, store: Store) -> None:
+    """Write a date range of the summary table, with all its columns, as a new Parquet table."""
+    searching.fetch_summary(store, *args.dates, args.meters).write.parquet(args.output)
+
+
 def summarize(args: argparse.Namespace, store: Store) -> None:
     """Upsert a look-back over the stored readings into the summary table."""
     summarizing.summarize(store.readings.read(), _customers(args, store), _lookback(args), store, args.meters)
@@ -90,43 +125,56 @@ def baseline(args: argparse.Namespace, store: Store) -> None:
     summarizing.store_weekday_baseline(readings, customers, args.as_of, args.weeks, store)
 
 
+def settle(args: argparse.Namespace, store: Store) -> None:
+    """Store each account's hourly load for settlement."""
+    sources = store.readings.read(), _customers(args, store), store.daily_summary.read()
+    summarizing.store_hourly_load(*sources, *args.dates, store)
+
+
 def report(args: argparse.Namespace, store: Store) -> None:
     """Look back, merge the weather, store the summary and export the usage report."""
     sources = store.readings.read(), _customers(args, store), _weather(args, store)
-    reporting.run_usage_report(*sources, _lookback(args), store, args.output, args.meters)
+    run = reporting.run_stepped_report if args.between_steps else reporting.run_usage_report
+    run(*sources, _lookback(args), store, args.output, args.meters, _layout(args))
 
 
 def load_and_report(args: argparse.Namespace, store: Store) -> None:
     """Load interval CSV files, then make the usage report from the corrected readings."""
     sources = read_lines(store.spark, args.input), _customers(args, store), _weather(args, store)
-    reporting.load_and_report(*sources, _lookback(args), store, args.output)
+    reporting.load_and_report(*sources, _lookback(args), store, args.output, _layout(args))
 
 
 def export(args: argparse.Namespace, store: Store) -> None:
     """Export a date range of the summary table as the usage report."""
-    reporting.export_summary(store.daily_summary.read(), *args.dates, args.output, args.meters)
+    reporting.export_summary(store.daily_summary.read(), *args.dates, args.output, args.meters, _layout(args))
 
 
 def export_accounts(args: argparse.Namespace, store: Store) -> None:
     """Export a date range of the summary table as one usage report per account."""
-    manifest = reporting.export_account_files(store.daily_summary.read(), *args.dates, args.output)
+    manifest = reporting.export_account_files(store.daily_summary.read(), *args.dates, args.output, _layout(args))
     log.info("Saved reports for %d accounts in %s", manifest.count(), args.output)
 
 
 _COMMANDS: dict[Callable[[argparse.Namespace, Store], None], tuple[str, ...]] = {
     load_history: ("--records",),
     load_intervals: ("--input",),
+    screen_intervals: ("--input", "--output"),
+    load_feed: ("--feed",),
+    compact: (),
+    archive: ("--archive", "--before"),
     load_summaries: ("--input",),
     search: ("--dates", "--dayparts", "--kwh", "--extreme", "--meters", "--output"),
     answer_searches: ("--requests", "--output"),
     answer_lookbacks: ("--requests", "--output"),
+    fetch_summary: ("--dates", "--meters", "--output"),
     summarize: ("--customers", *_LOOKBACK, "--meters"),
     merge_weather: ("--customers", "--weather", *_LOOKBACK),
     baseline: ("--customers", "--as-of", "--weeks"),
-    report: ("--customers", "--weather", *_LOOKBACK, "--meters", "--output"),
-    load_and_report: ("--input", "--customers", "--weather", *_LOOKBACK, "--output"),
-    export: ("--dates", "--meters", "--output"),
-    export_accounts: ("--dates", "--output"),
+    settle: ("--customers", "--dates"),
+    report: ("--customers", "--weather", *_LOOKBACK, "--between-steps", "--meters", *_EXPORT),
+    load_and_report: ("--input", "--customers", "--weather", *_LOOKBACK, *_EXPORT),
+    export: ("--dates", "--meters", *_EXPORT),
+    export_accounts: ("--dates", *_EXPORT),
 }
 
 
@@ -163,3 +211,7 @@ def _weather(args: argparse.Namespace, store: Store) -> DataFrame:
 
 def _lookback(args: argparse.Namespace) -> LookBack:
     return LookBack(args.as_of, args.count, args.increment)
+
+
+def _layout(args: argparse.Namespace) -> ReportLayout:
+    return ReportLayout(tuple(args.labels), args.date_format)

@@ -4,10 +4,10 @@ Times and numbers have a check apart from their conversion, so that a query pays
 that it uses. A conversion never fails, but its value means something only for text that passed the check.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,13 +33,18 @@ def to_reading_date(column: str) -> Column:
     return F.when(F.col(column).rlike(r"^\d\d?/\d\d?/(?:19|20)\d\d\z"), day)
 
 
-def may_be_reading_date(column: str, days: Iterable[date]) -> Column:
-    """True for every spelling of the given days, and for little else.
+def may_be_reading_date(column: str, days: Collection[date]) -> Column:
+    """True for every spelling of the given days: text with one of their months, days of the month and years.
 
-    It works on untrimmed text, so Parquet can test it on a row group's dictionary and skip the group.
+    The calendar bounds the number of tests, however many days there are. They work on untrimmed text, so Parquet
+    can run them on a row group's dictionary and skip the group.
     """
-    cores = sorted({f"{day.month}/{day.day:0{width}d}/{day.year}" for day in days for width in (1, 2)})
-    return reduce(or_, map(F.col(column).contains, cores), F.lit(False))
+    fragments = (
+        {f"{day.day}/{day.year // 100}" for day in days},
+        {f"{day.month}/" for day in days},
+        {f"/{day.year}" for day in days},
+    )
+    return reduce(and_, (reduce(or_, map(F.col(column).contains, sorted(some)), F.lit(False)) for some in fragments))
 
 
 def is_quarter_hour(column: str) -> Column:

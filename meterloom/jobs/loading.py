@@ -4,11 +4,13 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterloom.operators.readings import current_readings, file_readings, line_counts
+from meterloom.operators.readings import METER_DAY, current_readings, daily_totals, file_readings, line_counts
 from meterloom.operators.records import INTERVAL_RECORD, SUMMARY_RECORD, rejected, valid_records
+from meterloom.operators.screening import HELD_VERDICTS, delivery_verdicts
 from meterloom.operators.summary import file_summaries
-from meterloom.sources.lines import read_lines
+from meterloom.sources.lines import Delivery, read_lines
 from meterloom.sources.tables import Store
 from meterloom.workspace import written
 
@@ -33,28 +35,46 @@ def load_history(raw_records: DataFrame, store: Store) -> None:
     store.readings.upsert(current_readings(valid_records(raw_records)))
 
 
-def load_interval_files(input_folder: str, store: Store, line_break: str | None = None) -> IntervalLoad:
+def load_interval_files(delivery: Delivery | str, store: Store) -> IntervalLoad:
     """Load a folder of interval CSV files, whose names must sort in the order of delivery."""
-    return load_interval_lines(read_lines(store.spark, input_folder, line_break), store)
+    return _load_intervals(read_lines(store.spark, delivery, INTERVAL_RECORD.checked_lines), store)
 
 
 def load_interval_lines(lines: DataFrame, store: Store) -> IntervalLoad:
     """Set bad lines aside and upsert the others. A new reading replaces a stored one, whatever their flags."""
+    return _load_intervals(written(INTERVAL_RECORD.checked_lines(lines), "checked"), store)
+
+
+def screen_interval_lines(lines: DataFrame, store: Store) -> DataFrame:
+    """Load the meter-days that fit their meter's stored history, and hold the others in quarantine for review.
+
+    Returns each delivered meter-day with its `verdict` and the `stored_kwh` that it has afterwards.
+    """
     checked = written(INTERVAL_RECORD.checked_lines(lines), "checked")
+    store.interval_rejects.add(rejected(checked))
+    delivered = written(file_readings(checked), "delivered")
+    store.readings.recover()
+    verdicts = written(delivery_verdicts(delivered, store.readings.read()), "verdicts")
+    judged, is_held = delivered.join(verdicts, METER_DAY), F.col("verdict").isin(*HELD_VERDICTS)
+    store.quarantine.upsert(judged.where(is_held))
+    store.readings.upsert(judged.where(~is_held))
+    stored = daily_totals(store.readings.read().where(store.readings.on_dates_of(verdicts)))
+    return verdicts.join(stored.select(*METER_DAY, F.col("usage_kwh").alias("stored_kwh")), METER_DAY, "left")
+
+
+def load_summary_files(delivery: Delivery | str, store: Store) -> DataFrame:
+    """Load a folder of daily-summary CSV files, whose names must sort in the order of delivery.
+
+    Bad lines are set aside and the others replace or add whole summary rows. Returns the outcome per key.
+    """
+    checked = read_lines(store.spark, delivery, SUMMARY_RECORD.checked_lines)
+    store.summary_rejects.add(rejected(checked))
+    return store.daily_summary.upsert(file_summaries(checked))
+
+
+def _load_intervals(checked: DataFrame, store: Store) -> IntervalLoad:
     store.interval_rejects.add(rejected(checked))
     outcomes = store.readings.upsert(file_readings(checked))
     load = IntervalLoad(**line_counts(checked).first().asDict(), outcomes=outcomes)
     log.info("Loaded into %s: %s", store.readings.path, load)
     return load
-
-
-def load_summary_files(input_folder: str, store: Store, line_break: str | None = None) -> DataFrame:
-    """Load a folder of daily-summary CSV files, whose names must sort in the order of delivery."""
-    return load_summary_lines(read_lines(store.spark, input_folder, line_break), store)
-
-
-def load_summary_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """Set bad lines aside, let the others replace or add whole summary rows, and return the outcome per key."""
-    checked = written(SUMMARY_RECORD.checked_lines(lines), "checked")
-    store.summary_rejects.add(rejected(checked))
-    return store.daily_summary.upsert(file_summaries(checked))

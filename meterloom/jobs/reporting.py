@@ -1,17 +1,24 @@
 """Produce the usage report: afresh from the readings, or from the summary as it is stored."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.jobs.loading import IntervalLoad, load_interval_lines
-from meterloom.jobs.summarizing import lookback_rows, lookback_weather
-from meterloom.operators.customers import MeterChoice, of_meters
+from meterloom.jobs.searching import fetch_summary
+from meterloom.jobs.summarizing import lookback_rows, lookback_weather, summarize_with_weather
+from meterloom.operators.customers import MeterChoice, listed_meters, of_meters
 from meterloom.operators.lookback import LookBack
-from meterloom.operators.summary import SUMMARY_COLUMNS, apply_temperatures
+from meterloom.operators.summary import (
+    STANDARD_LAYOUT,
+    SUMMARY_COLUMNS,
+    ReportLayout,
+    apply_temperatures,
+    carry_forward,
+)
 from meterloom.operators.weather import daily_temperatures
 from meterloom.sources.reports import write_account_csvs, write_usage_csv
 from meterloom.sources.tables import Store
@@ -37,13 +44,34 @@ def run_usage_report(
     store: Store,
     output_folder: str,
     meters: MeterChoice = None,
+    layout: ReportLayout = STANDARD_LAYOUT,
 ) -> Report:
     """Look back for every listed meter, merge the weather, store the summary rows and export them."""
     usage = lookback_rows(readings, customers, lookback, meters)
     temperatures = of_meters(daily_temperatures(lookback_weather(weather, customers, lookback)), meters)
     rows = checkpoint(apply_temperatures(usage, temperatures).select(SUMMARY_COLUMNS))
     store.daily_summary.upsert(rows)
-    return _export(rows, output_folder)
+    return _export(rows, output_folder, layout)
+
+
+def run_stepped_report(
+    readings: DataFrame,
+    customers: DataFrame,
+    weather: DataFrame,
+    lookback: LookBack,
+    store: Store,
+    output_folder: str,
+    meters: MeterChoice = None,
+    layout: ReportLayout = STANDARD_LAYOUT,
+) -> Report:
+    """Like `run_usage_report`, but report all that the summary then holds in the span, also between the steps.
+
+    In the export, a day that has only a temperature repeats the step, usage and account of the row before it. The
+    stored and the returned rows keep their nulls.
+    """
+    summarize_with_weather(readings, customers, weather, lookback, store, meters)
+    rows = fetch_summary(store, *lookback.span, of_meters(listed_meters(customers), meters))
+    return replace(_export(carry_forward(rows), output_folder, layout), rows=rows)
 
 
 def load_and_report(
@@ -53,22 +81,31 @@ def load_and_report(
     lookback: LookBack,
     store: Store,
     output_folder: str,
+    layout: ReportLayout = STANDARD_LAYOUT,
 ) -> tuple[IntervalLoad, Report]:
     """The whole chain: load new interval lines onto the stored readings, then report from them."""
     load = load_interval_lines(lines, store)
-    return load, run_usage_report(store.readings.read(), customers, weather, lookback, store, output_folder)
+    readings = store.readings.read()
+    return load, run_usage_report(readings, customers, weather, lookback, store, output_folder, layout=layout)
 
 
 def export_summary(
-    summary: DataFrame, first: date, last: date, output_folder: str, meters: MeterChoice = None
+    summary: DataFrame,
+    first: date,
+    last: date,
+    output_folder: str,
+    meters: MeterChoice = None,
+    layout: ReportLayout = STANDARD_LAYOUT,
 ) -> Report:
     """Export stored summary rows as they are, step numbers included."""
-    return _export(_reportable(of_meters(summary, meters), first, last), output_folder)
+    return _export(_reportable(of_meters(summary, meters), first, last), output_folder, layout)
 
 
-def export_account_files(summary: DataFrame, first: date, last: date, output_folder: str) -> DataFrame:
+def export_account_files(
+    summary: DataFrame, first: date, last: date, output_folder: str, layout: ReportLayout = STANDARD_LAYOUT
+) -> DataFrame:
     """Export stored summary rows as one report per account, and return the delivery manifest."""
-    return write_account_csvs(_reportable(summary, first, last), output_folder)
+    return write_account_csvs(_reportable(summary, first, last), output_folder, layout)
 
 
 def _reportable(summary: DataFrame, first: date, last: date) -> DataFrame:
@@ -76,7 +113,7 @@ def _reportable(summary: DataFrame, first: date, last: date) -> DataFrame:
     return summary.where(F.col("period_date").between(first, last) & F.col("account_id").isNotNull())
 
 
-def _export(rows: DataFrame, output_folder: str) -> Report:
-    report = Report(output_folder, write_usage_csv(rows, output_folder), rows)
+def _export(rows: DataFrame, output_folder: str, layout: ReportLayout) -> Report:
+    report = Report(output_folder, write_usage_csv(rows, output_folder, layout), rows)
     log.info("Saved %d report lines in %s", report.lines_saved, output_folder)
     return report

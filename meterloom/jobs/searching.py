@@ -1,33 +1,38 @@
-"""Answer requests for single meters from the stored readings, reading as little of them as the requests allow."""
+"""Answer requests for single meters from the stored tables, reading as little of them as the requests allow."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import FIRST_DATE, LAST_DATE
 from meterloom.operators import lookback, search
-from meterloom.operators.customers import of_meters
+from meterloom.operators.customers import MeterChoice, of_meters
+from meterloom.operators.joins import within_spans
 from meterloom.operators.readings import daily_totals
 from meterloom.sources.tables import Store
 
-# Up to this many meters are named in the scan's filter. More would leave hardly a row group to skip.
-_MOST_METERS_NAMED = 1000
-
 
 def answer_searches(requests: DataFrame, store: Store) -> DataFrame:
     """The readings that each search request finds."""
-    last = F.greatest("first_date", "last_date")
-    return search.answer_requests(_readings_for(requests, F.col("first_date"), last, store), requests)
+    return search.answer_requests(_readings_within(search.requested_spans(requests), store), requests)
 
 
 def answer_lookbacks(requests: DataFrame, store: Store) -> DataFrame:
     """The usage on each step of each look-back request."""
-    readings = _readings_for(lookback.valid_requests(requests), *lookback.request_span(), store)
+    readings = _readings_within(lookback.requested_spans(requests), store)
     return lookback.answer_lookbacks(daily_totals(readings), requests)
 
 
-def _readings_for(requests: DataFrame, first: Column, last: Column, store: Store) -> DataFrame:
-    """The stored readings without dates, and if few are asked for also without meters, that no request needs."""
-    ends = (F.least(F.greatest(end, F.lit(FIRST_DATE)), F.lit(LAST_DATE)) for end in (F.min(first), F.max(last)))
-    readings = store.readings.read().where(F.col("usage_date").between(*requests.agg(*ends).first()))
-    meters = [meter for (meter,) in requests.select("meter_id").distinct().take(_MOST_METERS_NAMED + 1)]
-    return of_meters(readings, meters) if len(meters) <= _MOST_METERS_NAMED else readings
+def fetch_summary(store: Store, first: date, last: date, meters: MeterChoice = None) -> DataFrame:
+    """All six columns of the stored summary rows of the chosen meters from `first` to `last`."""
+    return of_meters(store.daily_summary.read().where(F.col("period_date").between(first, last)), meters)
+
+
+def _readings_within(spans: DataFrame, store: Store) -> DataFrame:
+    """The stored readings in the spans. Their outermost dates and meters go into the scan, to skip files by."""
+    first, last, meter = F.col("first_date"), F.col("last_date"), F.col("meter_id")
+    spans = spans.where((first >= FIRST_DATE) & (first <= last) & (last <= LAST_DATE))
+    dates, meters = spans.agg(F.array(F.min(first), F.max(last)), F.array(F.min(meter), F.max(meter))).first()
+    near = store.readings.read().where(F.col("usage_date").between(*dates) & meter.between(*meters))
+    return within_spans(near, spans)

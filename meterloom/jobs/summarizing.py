@@ -1,4 +1,4 @@
-"""Keep the tables that are derived from the readings: daily summary, daily totals and weekday averages."""
+"""Keep the tables that are derived from the readings: daily summary, totals, averages and hourly loads."""
 
 from datetime import date
 
@@ -10,8 +10,9 @@ from meterloom.operators.baselines import weekday_baseline
 from meterloom.operators.customers import MeterChoice, listed_meters, of_listed_accounts, of_meters
 from meterloom.operators.lookback import LookBack, lookback_usage
 from meterloom.operators.readings import METER_DAY, daily_totals, rounded_daily_totals, touched_daily_totals
+from meterloom.operators.settlement import hourly_load
 from meterloom.operators.summary import apply_temperatures
-from meterloom.operators.weather import daily_temperatures, weather_between
+from meterloom.operators.weather import METER_PERIOD, daily_temperatures, weather_between
 from meterloom.sources.tables import Store
 from meterloom.workspace import checkpoint, written
 
@@ -50,6 +51,38 @@ def merge_weather(weather: DataFrame, customers: DataFrame, lookback: LookBack,
     return changed
 
 
+def summarize_with_weather(
+    readings: DataFrame,
+    customers: DataFrame,
+    weather: DataFrame,
+    lookback: LookBack,
+    store: Store,
+    meters: MeterChoice = None,
+) -> None:
+    """Upsert a look-back and its meters' temperatures for every day of its span, in one write.
+
+    A temperature for a day that has no row, as between the steps, makes a row that holds nothing else.
+    """
+    steps = written(lookback_rows(readings, customers, lookback, meters), "steps")
+    listed = of_meters(listed_meters(customers), meters)
+    temperatures = of_meters(daily_temperatures(lookback_weather(weather, customers, lookback)), listed)
+    store.daily_summary.recover()
+    if store.daily_summary.exists():
+        stored = store.daily_summary.read().where(F.col("period_date").between(*lookback.span))
+        warmed = stored.join(temperatures, METER_PERIOD, "left_semi").join(steps, METER_PERIOD, "left_anti")
+        steps = steps.unionByName(warmed)
+    store.daily_summary.upsert(apply_temperatures(steps, temperatures, "full"))
+
+
+def store_hourly_load(
+    readings: DataFrame, customers: DataFrame, summary: DataFrame, first: date, last: date, store: Store
+) -> DataFrame:
+    """Store and return each account's hourly load for settlement on the dates from `first` to `last`."""
+    in_range, days = F.col("usage_date").between(first, last), summary.withColumnRenamed("period_date", "usage_date")
+    store.hourly_load.upsert(hourly_load(readings.where(in_range), days.where(in_range), listed_meters(customers)))
+    return store.hourly_load.read().where(in_range)
+
+
 def store_weekday_baseline(
     readings: DataFrame, customers: DataFrame, as_of: date, count: int, store: Store
 ) -> DataFrame:

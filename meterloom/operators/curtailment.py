@@ -1,6 +1,7 @@
 """Curtailment events: how much less was used than on the same weekdays before."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import (
     DAYPART_MINUTES,
     DAYPARTS,
+    DAYPARTS_PER_HOUR,
     FIRST_DATE,
     LAST_DATE,
     daypart,
     interval_date,
     interval_daypart,
 )
-from meterloom.functions.numbers import or_zero, quotient, total
+from meterloom.functions.numbers import or_zero, quotient, rounded, sorted_median, total
 from meterloom.operators.baselines import BASELINE_WEEKS
-from meterloom.operators.joins import broadcast_if_small
-from meterloom.operators.ordering import ranked
+from meterloom.operators.joins import broadcast_if_small, lookup_join
+from meterloom.operators.ordering import ranked, running_totals
 from meterloom.operators.readings import INTERVAL_KEY
 
 # The two hours on either side of an event, from which its adjustment and its rebound are measured.
@@ -136,3 +138,35 @@ def account_performance(performance: DataFrame, meters: DataFrame) -> DataFrame:
     return ranked(accounts, "reduction_kwh", within=["event_id"]).select(
         *accounts.columns, F.col("rank").alias("reduction_rank"), F.col("overall_sum").alias("event_reduction_kwh")
     )
+
+
+def dispatch_order(
+    performance: DataFrame, events: DataFrame, meters: DataFrame, readings: DataFrame, peak_share: Decimal
+) -> DataFrame:
+    """The `meters` in the order in which to call them, and which it takes to cut `peak_share` off the system peak.
+
+    A meter's `expected_kw` is its median cut over the events in which it was fully metered. Calling the largest
+    first takes the fewest meters; one that is not expected to cut anything is never called.
+    """
+    lengths = valid_events(events).selectExpr("event_id", "last_daypart - first_daypart + 1 AS length")
+    cut = rounded((F.col("reduction_kwh") * DAYPARTS_PER_HOUR).cast("decimal(24,8)") / F.col("length"))
+    proven = (
+        lookup_join(performance.where("fully_metered"), lengths, ["event_id"])
+        .groupBy("meter_id")
+        .agg(
+            F.count("*").cast("int").alias("events_measured"),
+            sorted_median(F.sort_array(F.collect_list(cut))).alias("expected_kw"),
+        )
+    )
+    loads = readings.groupBy(*INTERVAL_KEY).agg(total("kwh").alias("kwh"))
+    target = loads.agg(F.max("kwh") * F.lit(DAYPARTS_PER_HOUR * peak_share)).scalar()
+    expected, so_far = F.col("expected_kw"), F.col("running_kw")
+    listed = meters.join(proven, "meter_id")
+    ordered = running_totals(listed, [expected.desc(), "meter_id"], {"rows": F.lit(1), "kw": expected})
+    return ordered.withColumn("target_kw", target).select(
+        *listed.columns,
+        F.col("running_rows").alias("call_order"),
+        so_far.alias("cumulative_kw"),
+        "target_kw",
+        ((expected > 0) & (so_far - expected < F.col("target_kw"))).alias("called"),
+    )

@@ -49,12 +49,32 @@ def date_range_join(requests: DataFrame, days: DataFrame, date_column: str) -> D
     Ranges are cut into buckets of a few weeks and joined on meter and bucket, so a request meets only the days
     near its range and never a meter's whole history. A reversed or open range matches nothing.
     """
-    first, last, day = F.col("first_date"), F.col("last_date"), F.col(date_column)
-    pieces = requests.where(first <= last).withColumn(
-        "bucket", F.explode(F.sequence(_bucket(first), _bucket(last)))
-    )
-    near = salted_join(pieces, days.withColumn("bucket", _bucket(day)), ["meter_id", "bucket"])
-    return near.where(day.between(first, last)).drop("bucket")
+    day = F.col(date_column)
+    near = salted_join(_per_bucket(requests), days.withColumn("bucket", _bucket(day)), ["meter_id", "bucket"])
+    return near.where(day.between(F.col("first_date"), F.col("last_date"))).drop("bucket")
+
+
+def within_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows whose usage_date lies in one of their meter's `spans`, from first_date to last_date.
+
+    However many spans overlap, they shrink to one bit mask of days per meter and bucket before this semi-join.
+    """
+
+    def days_before(day: Column) -> Column:
+        count = F.least(F.greatest(day - F.col("bucket") * _BUCKET_DAYS, F.lit(0)), F.lit(_BUCKET_DAYS))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), count.cast("int")) - 1
+
+    covered = days_before(F.unix_date("last_date") + 1) - days_before(F.unix_date("first_date"))
+    masks = _per_bucket(spans).groupBy(F.col("meter_id").alias("asked"), "bucket").agg(F.bit_or(covered).alias("mask"))
+    day = F.col("usage_date")
+    is_asked = (F.col("meter_id") == F.col("asked")) & (_bucket(day) == F.col("bucket"))
+    is_covered = F.getbit("mask", F.pmod(F.unix_date(day), F.lit(_BUCKET_DAYS))) == 1
+    return rows.join(broadcast_if_small(masks), is_asked & is_covered, "left_semi")
+
+
+def _per_bucket(spans: DataFrame) -> DataFrame:
+    first, last = F.col("first_date"), F.col("last_date")
+    return spans.where(first <= last).withColumn("bucket", F.explode(F.sequence(_bucket(first), _bucket(last))))
 
 
 def _bucket(day: Column) -> Column:

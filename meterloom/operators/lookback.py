@@ -84,13 +84,21 @@ def request_span() -> tuple[Column, Column]:
     return F.date_sub("as_of_date", F.try_multiply("step_count", "step_days")), F.date_sub("as_of_date", 1)
 
 
+def requested_spans(requests: DataFrame) -> DataFrame:
+    """Every step of every valid request, as a span of one day."""
+    return _requested_steps(requests).withColumns(dict.fromkeys(["first_date", "last_date"], F.col("period_date")))
+
+
+def _requested_steps(requests: DataFrame) -> DataFrame:
+    return _with_steps(valid_requests(requests), F.col("as_of_date"), F.col("step_count"), F.col("step_days"))
+
+
 def answer_lookbacks(daily: DataFrame, requests: DataFrame) -> DataFrame:
     """Usage on every step of every valid request, next to the request's average over all its steps."""
-    steps = _with_steps(valid_requests(requests), F.col("as_of_date"), F.col("step_count"), F.col("step_days"))
     usage = daily.select("meter_id", F.col("usage_date").alias("period_date"), "usage_kwh")
     request_total = F.sum(or_zero("usage_kwh")).over(Window.partitionBy("request_id")).cast(TOTAL)
     return (
-        salted_join(steps, usage, METER_PERIOD, "left")
+        salted_join(_requested_steps(requests), usage, METER_PERIOD, "left")
         .withColumn("average_kwh", rounded(request_total / F.col("step_count")))
         .withColumn("usage_kwh", rounded(or_zero("usage_kwh")))
         .select("request_id", "date_key", *METER_PERIOD, "usage_kwh", "average_kwh")

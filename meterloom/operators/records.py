@@ -18,9 +18,6 @@ Dayparts = Collection[int] | None
 
 LINE_ORDER = ["file_name", "line_no"]
 
-# Beyond this many dates, searching the text for each of them costs more than reading the date.
-_MOST_DATES_MATCHED_AS_TEXT = 16
-
 
 def _once(value: Column) -> Column:
     """`value`, worked out once per row. Spark would copy a plain expression into every filter that uses it."""
@@ -150,7 +147,7 @@ def valid_records(raw: DataFrame, days: Days = None, dayparts: Dayparts = None)
     Choosing `days` or `dayparts` here is cheaper than filtering afterwards: other records are passed over by a
     glance at their text, before they are checked.
     """
-    if days is not None and len(days) <= _MOST_DATES_MATCHED_AS_TEXT:
+    if days is not None:
         raw = raw.where(text.may_be_reading_date("usage_date", days))
     if dayparts is not None:
         raw = raw.where(text.starts_one_of("start_time", dayparts))

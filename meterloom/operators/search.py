@@ -88,24 +88,27 @@ def search_counts(readings: DataFrame, searches: Mapping[int, Search]) -> DataFr
     return counts.select("scanned_count", F.inline("matches")).select("search_type", "scanned_count", "matched_count")
 
 
-def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per search request and reading that it finds. An unusable request simply finds nothing.
+def _of_type(*kinds: SearchType) -> Column:
+    return F.col("search_type").isin(*map(int, kinds))
 
-    Requests are joined to whole meter-days, which are 96 times fewer than readings, and pick from them after.
-    """
-    kind = F.col("search_type")
 
-    def of_type(*kinds: SearchType) -> Column:
-        return kind.isin(*map(int, kinds))
-
-    last_date = F.when(of_type(SearchType.DATE_RANGE, SearchType.KWH_RANGE), F.col("last_date"))
-    usable = (
-        requests.where(of_type(*set(SearchType) - {SearchType.ALL}))
+def requested_spans(requests: DataFrame) -> DataFrame:
+    """The usable search requests, with first_date and last_date set to the dates that each one covers."""
+    last_date = F.when(_of_type(SearchType.DATE_RANGE, SearchType.KWH_RANGE), F.col("last_date"))
+    return (
+        requests.where(_of_type(*set(SearchType) - {SearchType.ALL}))
         .withColumn("last_date", last_date.otherwise(F.col("first_date")))
         .where(F.col("first_date") <= F.col("last_date"))
         .withColumn("first_date", F.greatest("first_date", F.lit(FIRST_DATE)))
         .withColumn("last_date", F.least("last_date", F.lit(LAST_DATE)))
     )
+
+
+def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per search request and reading that it finds. An unusable request simply finds nothing.
+
+    Requests are joined to whole meter-days, which are 96 times fewer than readings, and pick from them after.
+    """
     curve, part = F.col("curve"), F.col("daypart")
     days = day_arrays(readings, curve=F.col("kwh")).withColumns(
         {
@@ -116,15 +119,15 @@ def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
     in_dayparts = part.between(F.col("first_daypart"), F.col("last_daypart"))
     in_kwh = F.col("kwh").between(F.col("kwh_low"), F.col("kwh_high"))
     wanted = (
-        F.when(of_type(SearchType.DAYPART), part == F.col("first_daypart"))
-        .when(of_type(SearchType.DAYPART_RANGE), in_dayparts)
-        .when(of_type(SearchType.LOWEST), part == F.col("lowest_daypart"))
-        .when(of_type(SearchType.HIGHEST), part == F.col("highest_daypart"))
-        .when(of_type(SearchType.KWH_RANGE), in_dayparts & in_kwh)
+        F.when(_of_type(SearchType.DAYPART), part == F.col("first_daypart"))
+        .when(_of_type(SearchType.DAYPART_RANGE), in_dayparts)
+        .when(_of_type(SearchType.LOWEST), part == F.col("lowest_daypart"))
+        .when(_of_type(SearchType.HIGHEST), part == F.col("highest_daypart"))
+        .when(_of_type(SearchType.KWH_RANGE), in_dayparts & in_kwh)
         .otherwise(True)
     )
     return (
-        date_range_join(usable, days, "usage_date")
+        date_range_join(requested_spans(requests), days, "usage_date")
         .select("*", F.posexplode(curve).alias("daypart", "kwh"))
         .where(F.col("kwh").isNotNull() & wanted)
         .select("request_id", *METER_DAY, (part * DAYPART_MINUTES).alias("start_minute"), "kwh")

@@ -1,5 +1,7 @@
 """The daily summary, one row per meter and date, and the usage report that is made from it."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,25 @@ REPORT_LABELS = ("DateKey", "PeriodDate", "Usage", "AvgTemp", "AccountID")
 REPORT_SEPARATOR = ", "
 
 
+@dataclass(frozen=True)
+class ReportLayout:
+    """What a recipient may choose: the five column labels, and a Spark date pattern other than yyyy/MM/dd."""
+
+    labels: tuple[str, ...] = REPORT_LABELS
+    date_format: str | None = None
+
+    def __post_init__(self):
+        if len(self.labels) != len(REPORT_LABELS):
+            raise ValueError(f"The report has {len(REPORT_LABELS)} columns, but {len(self.labels)} labels were given.")
+
+    def date_text(self, day: Column) -> Column:
+        """A date as the report shows it."""
+        return F.date_format(day, self.date_format) if self.date_format else report_date_text(day)
+
+
+STANDARD_LAYOUT = ReportLayout()
+
+
 def clean_summary(summary: DataFrame) -> DataFrame:
     """Summary rows with the mark for an unknown temperature as null, which is how operators expect them."""
     return summary.withColumn("avg_temp", known_temperature(F.col("avg_temp")))
@@ -39,12 +60,15 @@ def apply_temperatures(summary: DataFrame, temperatures: DataFrame, how: str = "
     )
 
 
-def carry_forward(summary: DataFrame) -> DataFrame:
-    """Fill a missing step, usage or account from the meter's earlier rows, marking the row as `carried`."""
+def carry_forward(summary: DataFrame, *more: Column) -> DataFrame:
+    """Fill a missing step, usage or account from the meter's earlier rows, marking the row as `carried`.
+
+    `more` columns are worked out from the rows as they were before.
+    """
     so_far = Window.partitionBy("meter_id").orderBy("period_date").rowsBetween(Window.unboundedPreceding, 0)
     latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("date_key", "usage_kwh", "account_id")}
     carried = F.greatest(*(F.col(name).isNull() & value.isNotNull() for name, value in latest.items()))
-    return summary.select(SUMMARY_COLUMNS).withColumns({**latest, "carried": carried})
+    return summary.select(*SUMMARY_COLUMNS, *more).withColumns({**latest, "carried": carried})
 
 
 def summary_ranges(summary: DataFrame, requests: DataFrame) -> DataFrame:
@@ -59,11 +83,11 @@ def as_reported(summary: DataFrame) -> DataFrame:
     return summary.withColumn("avg_temp", reported_temperature(F.col("avg_temp")))
 
 
-def report_fields() -> list[Column]:
+def report_fields(layout: ReportLayout = STANDARD_LAYOUT) -> list[Column]:
     """A summary row as the five texts of the usage report. A missing step or usage is an empty text."""
     fields = (
         F.col("date_key").cast("string"),
-        report_date_text(F.col("period_date")),
+        layout.date_text(F.col("period_date")),
         short_form(F.col("usage_kwh")),
         short_form(reported_temperature(F.col("avg_temp"))),
         F.col("account_id").cast("string"),
@@ -71,9 +95,9 @@ def report_fields() -> list[Column]:
     return [F.coalesce(field, F.lit("")) for field in fields]
 
 
-def report_line() -> Column:
+def report_line(layout: ReportLayout = STANDARD_LAYOUT) -> Column:
     """A summary row as a line of the usage report."""
-    return F.concat_ws(REPORT_SEPARATOR, *report_fields())
+    return F.concat_ws(REPORT_SEPARATOR, *report_fields(layout))
 
 
 def report_lines(summary: DataFrame) -> DataFrame:

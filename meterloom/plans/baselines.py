@@ -6,7 +6,7 @@ from meterloom.functions.numbers import as_doubles
 from meterloom.jobs.summarizing import store_weekday_baseline
 from meterloom.operators import baselines, curtailment
 from meterloom.plans.inputs import Inputs, new_store
-from meterloom.plans.settings import AS_OF, BASELINE_TRIALS
+from meterloom.plans.settings import AS_OF, BASELINE_TRIALS, PEAK_CUT
 
 _WEEKDAYS = baselines.same_weekdays(AS_OF)
 
@@ -65,6 +65,13 @@ def curtailment_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(curtailment.account_performance(_meter_performance(inputs), inputs.meters()))
 
 
+def curtailment_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest listed meters whose proven reductions together take the planned share off the system peak."""
+    inputs = Inputs(spark, data_dir)
+    proven, events = _meter_performance(inputs), inputs.table("curtailment_events")
+    return as_doubles(curtailment.dispatch_order(proven, events, inputs.meters(), inputs.usage(), PEAK_CUT))
+
+
 def _meter_performance(inputs: Inputs) -> DataFrame:
     return curtailment.meter_performance(_usage_around_events(inputs), inputs.table("curtailment_events"))
 

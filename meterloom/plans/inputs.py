@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.functions.clock import FIRST_DATE, LAST_DATE
+from meterloom.jobs.loading import load_history
 from meterloom.operators.customers import listed_meters
+from meterloom.operators.joins import within_spans
 from meterloom.operators.readings import current_readings, current_usage, daily_totals
 from meterloom.operators.records import INTERVAL_RECORD, Dayparts, Days, valid_records
 from meterloom.operators.summary import clean_summary
@@ -51,6 +53,10 @@ class Inputs:
         """`usage`, for work that goes through each meter's single readings."""
         return current_usage(self.records(), by_meter=True)
 
+    def usage_within(self, spans: DataFrame) -> DataFrame:
+        """`usage` of just the meter-days in `spans`. Other records are dropped before versions are resolved."""
+        return current_usage(within_spans(self.records(), spans))
+
     def checked_lines(self) -> DataFrame:
         """The delivered interval lines, typed or with the reason for rejecting them."""
         return INTERVAL_RECORD.checked_lines(self.table("interval_lines"))
@@ -77,6 +83,13 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, fresh_folder(spark, "store"))
 
 
+def store_with_history(inputs: Inputs) -> Store:
+    """A store of this run's own that starts with the current readings."""
+    store = new_store(inputs.spark)
+    load_history(inputs.table("meter_readings"), store)
+    return store
+
+
 def store_with_summary(inputs: Inputs) -> Store:
     """A store of this run's own that starts with a copy of the given daily summary, which itself stays as it is."""
     store = new_store(inputs.spark)

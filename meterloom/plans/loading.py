@@ -3,20 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.functions.numbers import as_doubles
-from meterloom.jobs import loading, summarizing
+from meterloom.jobs import archiving, loading, summarizing
 from meterloom.operators import readings
 from meterloom.operators.records import SUMMARY_RECORD, rejected
-from meterloom.plans.inputs import Inputs, new_store
+from meterloom.plans.inputs import Inputs, new_store, store_with_history
+from meterloom.plans.settings import REPORT
+from meterloom.sources.tables import hourly_archive
+from meterloom.workspace import fresh_folder
 
 
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the new interval lines were loaded onto it, with each row's outcome."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    loading.load_history(inputs.table("meter_readings"), store)
+    inputs = Inputs(spark, data_dir)
+    store = store_with_history(inputs)
     load = loading.load_interval_lines(inputs.table("interval_lines"), store)
     return as_doubles(store.readings.read_with_outcomes(load.outcomes))
 
 
+def screen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each newly delivered meter-day, after the plausible ones were loaded onto the history."""
+    inputs = Inputs(spark, data_dir)
+    return as_doubles(loading.screen_interval_lines(inputs.table("interval_lines"), store_with_history(inputs)))
+
+
+def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly archive and the remaining readings, after those before the report days were archived."""
+    readings = store_with_history(Inputs(spark, data_dir)).readings
+    archive = hourly_archive(spark, fresh_folder(spark, "archive"))
+    archiving.archive_readings(readings, archive, cutoff=REPORT.span[0])
+    return as_doubles(archiving.whole_history(readings, archive))
+
+
 def interval_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interval line that can't be loaded, with its reason, to send back to the supplier."""
     return rejected(Inputs(spark, data_dir).checked_lines())

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import as_doubles
-from meterloom.jobs import loading, reporting
+from meterloom.jobs import reporting
 from meterloom.operators.summary import apply_temperatures, as_reported, carry_forward, report_line, report_lines
 from meterloom.operators.weather import METER_PERIOD
-from meterloom.plans.inputs import Inputs, new_store
-from meterloom.plans.settings import REPORT
+from meterloom.plans.inputs import Inputs, new_store, store_with_history, store_with_summary
+from meterloom.plans.settings import REPORT, WEEKLY_LAYOUT, WEEKLY_REPORT
 from meterloom.sources.relations import Relation
 from meterloom.workspace import fresh_folder
 
@@ -31,8 +31,8 @@ def usage_report(spark: SparkSession, data_dir: str, **relations: Relation) -> D
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage report after the new interval lines were loaded, marking the days that they `reloaded`."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    loading.load_history(inputs.table("meter_readings"), store)
+    inputs = Inputs(spark, data_dir)
+    store = store_with_history(inputs)
     load, report = reporting.load_and_report(
         inputs.table("interval_lines"),
         inputs.table("customer_meters"),
@@ -46,6 +46,22 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(rows.select(*_REPORT_COLUMNS, F.col("reloaded").isNotNull().alias("reloaded")))
 
 
+def stepped_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summary over a look-back in weekly steps, with the weather between them, and each exported line."""
+    inputs = Inputs(spark, data_dir)
+    report = reporting.run_stepped_report(
+        inputs.usage(WEEKLY_REPORT.days),
+        inputs.table("customer_meters"),
+        inputs.table("customer_weather"),
+        WEEKLY_REPORT,
+        store_with_summary(inputs),
+        fresh_folder(spark, "export"),
+        layout=WEEKLY_LAYOUT,
+    )
+    filled = carry_forward(report.rows, F.struct("*").alias("stored"))
+    return as_doubles(filled.select("stored.*", report_line(WEEKLY_LAYOUT).alias("line")))
+
+
 def export_usage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored summary of the report days, and return the lines that were written."""
     summary = Inputs(spark, data_dir).summary()

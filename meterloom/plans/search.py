@@ -61,7 +61,8 @@ def search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all waiting searches for single meters."""
     inputs = Inputs(spark, data_dir)
-    return as_doubles(search.answer_requests(inputs.usage_by_meter(), inputs.table("search_requests")))
+    requests = inputs.table("search_requests")
+    return as_doubles(search.answer_requests(inputs.usage_within(search.requested_spans(requests)), requests))
 
 
 def _standard_search(inputs: Inputs, kind: SearchType) -> DataFrame:

@@ -5,15 +5,19 @@ from decimal import Decimal
 
 from meterloom.operators.lookback import LookBack
 from meterloom.operators.search import Search, SearchType
+from meterloom.operators.summary import ReportLayout
 
 AS_OF = date(2012, 3, 1)
 REPORT = LookBack(AS_OF, count=60, increment=1)
+WEEKLY_REPORT = LookBack(AS_OF, count=60, increment=7)
+WEEKLY_LAYOUT = ReportLayout(date_format="M/d/yyyy")
 REPORTED_AT = datetime(2012, 3, 1, 12)
 
 DAILY_FORECAST_DAYS = 14
 INTERVAL_FORECAST_DAYS = 7
 
 EVENING_PEAK = (68, 79)
+PEAK_CUT = Decimal("0.03")
 
 # Look-back settings to backtest, as (count, increment).
 BASELINE_TRIALS = ((4, 7), (8, 7), (5, 1), (10, 1))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import as_doubles
 from meterloom.jobs import summarizing
-from meterloom.operators.lookback import answer_lookbacks
-from meterloom.operators.readings import rounded_daily_totals
+from meterloom.operators.lookback import answer_lookbacks, requested_spans
+from meterloom.operators.readings import daily_totals, rounded_daily_totals
 from meterloom.operators.summary import SUMMARY_COLUMNS, summary_ranges
 from meterloom.operators.weather import METER_PERIOD
-from meterloom.plans.inputs import Inputs, store_with_summary
+from meterloom.plans.inputs import Inputs, new_store, store_with_summary
 from meterloom.plans.settings import REPORT
 from meterloom.sources.relations import Relation
 
@@ -30,7 +30,8 @@ def lookback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all ordered look-backs, each with its own meter, date, count and increment."""
     inputs = Inputs(spark, data_dir)
-    return as_doubles(answer_lookbacks(inputs.daily(), inputs.table("lookback_requests")))
+    requests = inputs.table("lookback_requests")
+    return as_doubles(answer_lookbacks(daily_totals(inputs.usage_within(requested_spans(requests))), requests))
 
 
 def weather_window(spark: SparkSession, data_dir: str, **relations: Relation) -> DataFrame:
@@ -56,3 +57,10 @@ def summary_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary rows within the span of each ordered look-back."""
     inputs = Inputs(spark, data_dir)
     return as_doubles(summary_ranges(inputs.summary(), inputs.table("lookback_requests")))
+
+
+def settlement_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each account's hourly load on the report days, metered or spread from daily totals."""
+    inputs = Inputs(spark, data_dir)
+    sources = inputs.usage(), inputs.table("customer_meters"), inputs.summary()
+    return as_doubles(summarizing.store_hourly_load(*sources, *REPORT.span, new_store(spark)))

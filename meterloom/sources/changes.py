@@ -1,0 +1,54 @@
+"""What a stream has written, batch by batch, and how far its readers have got."""
+
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from meterloom.sources import folders
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """The output of a stream, in a folder per batch. Spark's file sink commits each batch exactly once."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def exists(self) -> bool:
+        """Whether a stream has been started on this log."""
+        return folders.exists(self.spark, f"{self.path}/changes")
+
+    def follow(self, changes: DataFrame, **trigger) -> StreamingQuery:
+        """Append a stream from where its last run stopped. Takes the arguments of Spark's `trigger`."""
+        # In a stream, the current time is that of the batch, and stays the same when the batch is run again.
+        batch = F.unix_millis(F.current_timestamp()).alias("batch")
+        writer = changes.select(*StructType.fromDDL(self.schema).names, batch).writeStream
+        return (writer.trigger(**trigger) if trigger else writer).start(
+            f"{self.path}/changes", "parquet", partitionBy="batch", checkpointLocation=f"{self.path}/progress"
+        )
+
+    def read(self) -> DataFrame:
+        """The changes of all finished batches."""
+        return self._scan().drop("batch")
+
+    def pending(self, reader: str) -> tuple[DataFrame, list[str]]:
+        """The changes of the finished batches that a reader has not acknowledged, and the names of those batches."""
+        done = {name.split("-")[-1] for name in folders.names(self.spark, f"{self.path}/folded", f"{reader}-")}
+        changes = self._scan()
+        batches = sorted({re.search(r"batch=(\d+)/[^/]*$", file)[1] for file in changes.inputFiles()} - done)
+        return changes.where(F.col("batch").isin(batches)).drop("batch"), batches
+
+    def acknowledge(self, reader: str, batches: Iterable[str]) -> None:
+        """Note that a reader has stored these batches elsewhere."""
+        for batch in batches:
+            folders.mark(self.spark, f"{self.path}/folded/{reader}-{batch}")
+
+    def _scan(self) -> DataFrame:
+        paths = [f"{self.path}/changes"] if self.exists() else []
+        return self.spark.read.schema(f"{self.schema}, batch string").parquet(*paths)

@@ -1,32 +1,47 @@
 """The little that jobs need to know about folders, on any file system that Spark can reach."""
 
+import itertools
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_STAGE_PREFIX = "_staged-"
-_READY = "_READY"
-_RECOVERED = "_RECOVERED"
-
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _matches(spark: SparkSession, literal: str, pattern: str):
+    file_system, glob = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", literal) + pattern)
+    return file_system.globStatus(glob) or []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names directly inside a folder that start with `prefix`; none if the folder is missing."""
+    return [entry.getPath().getName() for entry in _matches(spark, f"{folder}/{prefix}", "*")]
+
+
 def entries(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
-    """The paths directly inside a folder whose names start with `prefix`; none if the folder is missing."""
-    file_system, pattern = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{prefix}") + "*")
-    return (f"{folder}/{entry.getPath().getName()}" for entry in file_system.globStatus(pattern) or [])
+    """The paths of the `names` in a folder."""
+    return (f"{folder}/{name}" for name in names(spark, folder, prefix))
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The folders and non-empty files below a folder that Spark's readers skip for a leading dot or underscore."""
+    found = []
+    for depth in itertools.takewhile(lambda depth: _matches(spark, folder, "/*" * depth), itertools.count(1)):
+        hidden = _matches(spark, folder, "/[^._]*" * (depth - 1) + "/[._]*")
+        paths = (entry.getPath().toString() for entry in hidden if entry.isDirectory() or entry.getLen())
+        found += ["/".join(path.split("/")[-depth:]) for path in paths if not path.endswith(".crc")]
+    return sorted(found)
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -51,34 +66,11 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-@contextmanager
-def staged(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """Keep a durable copy of `rows` in a new, hidden subfolder while the body of the `with` runs.
-
-    The copy is removed when the body succeeds. Otherwise it stays for `pending_stages` to find.
-    """
-    spark = rows.sparkSession
-    stage = f"{folder}/{_STAGE_PREFIX}{uuid.uuid4().hex}"
-    rows.write.parquet(f"{stage}/rows")
-    mark(spark, f"{stage}/{_READY}")
-    yield spark.read.schema(rows.schema).parquet(f"{stage}/rows")
-    # The marker goes first, so that a half-removed copy is never taken for a whole one.
-    for own_path in (f"{stage}/{_READY}", stage):
-        file_system, location = _locate(spark, own_path)
-        file_system.delete(location, True)
-
-
-def pending_stages(spark: SparkSession, folder: str) -> list[str]:
-    """The complete copies whose work is still going on or was stopped."""
-    return [
-        stage
-        for stage in entries(spark, folder, _STAGE_PREFIX)
-        if exists(spark, f"{stage}/{_READY}") and not exists(spark, f"{stage}/{_RECOVERED}")
-    ]
-
-
-@contextmanager
-def resumed(spark: SparkSession, stage: str) -> Iterator[DataFrame]:
-    """The rows of a stopped run's copy. When the body succeeds the copy is marked as done, not removed."""
-    yield spark.read.parquet(f"{stage}/rows")
-    mark(spark, f"{stage}/{_RECOVERED}")
+def move(spark: SparkSession, moved: list[str], source: str, target: str) -> None:
+    """Move the named entries of one folder into another, which is created if need be and must not have them yet."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for name in moved:
+        if not file_system.rename(path(f"{source}/{name}"), path(f"{target}/{name}")):
+            raise OSError(f"Could not move {name} from {source} to {target}.")

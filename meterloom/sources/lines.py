@@ -1,5 +1,9 @@
 """Delivered text files as numbered lines."""
 
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,26 +11,43 @@ from meterloom.operators.joins import broadcast_if_small
 from meterloom.sources import folders
 from meterloom.workspace import checkpoint, written
 
+log = logging.getLogger(__name__)
+
 
-def read_lines(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
-    """Every line of every file below `folder`, as file_name, line_no (from 1) and line.
+@dataclass(frozen=True)
+class Delivery:
+    """Text files below a `folder`, each named by its path there. Without `line_break`, any usual one ends a line.
 
-    `file_name` is the path within the folder. Large files are read in parallel splits: a line's number is its
-    place in its split plus the lines of the file's earlier splits. By default any usual line break ends a line.
+    Files that were renamed or cut up for the transfer come with a `manifest`. For each `part`, a file or a folder
+    with one file directly inside `folder`, it has the true `file_name` and that file's `lines_before` the part.
     """
-    if not folders.exists(spark, folder):
-        raise FileNotFoundError(f"There is no input at {folder}.")
-    text = spark.read.text(folder, lineSep=line_break, recursiveFileLookup=True)
-    # Positions depend on how the scan was split, so they are fixed once before two steps read them.
-    scanned = written(
-        text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        ),
-        "lines",
+
+    folder: str
+    line_break: str | None = None
+    manifest: DataFrame | None = None
+
+
+def read_lines(
+    spark: SparkSession, delivery: Delivery | str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Every delivered line as file_name, line_no (from 1) and `line`, or the columns that `parse` turns that into.
+
+    Large files are read in parallel splits: a line's number is its place in its split plus the lines of the file's
+    earlier splits. Spark cannot read files whose names start with a dot or underscore; they are logged as skipped.
+    """
+    delivery = Delivery(delivery) if isinstance(delivery, str) else delivery
+    if not folders.exists(spark, delivery.folder):
+        raise FileNotFoundError(f"There is no input at {delivery.folder}.")
+    for path in folders.hidden_paths(spark, delivery.folder):
+        log.warning("Skipped %s in %s. To load it, take the dot or underscore off its name.", path, delivery.folder)
+    text = spark.read.text(delivery.folder, lineSep=delivery.line_break, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
     )
+    # Positions depend on how the scan was split, so they are fixed once before two steps read them.
+    scanned = written(parse(text), "lines")
     lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
     splits = (
         scanned.groupBy("file", "split")
@@ -34,13 +55,23 @@ def read_lines(spark: SparkSession, folder: str, line_break: str | None = None)
         .select(
             "file",
             "split",
-            _name_within(F.col("file"), folders.absolute_path(spark, folder)).alias("file_name"),
+            _name_within(F.col("file"), folders.absolute_path(spark, delivery.folder)).alias("file_name"),
             (lines_before - F.col("first_position") + 1).alias("shift"),
         )
     )
-    return scanned.join(broadcast_if_small(checkpoint(splits)), ["file", "split"]).select(
-        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line"
-    )
+    if delivery.manifest is not None:
+        splits = _as_originals(splits, delivery.manifest)
+    numbered = scanned.join(broadcast_if_small(checkpoint(splits)), ["file", "split"])
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return numbered.select("file_name", line_no, *scanned.drop("file", "split", "position").columns)
+
+
+def _as_originals(splits: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The splits under the names and line numbers of the manifest. A file that it doesn't list stands for itself."""
+    parts = manifest.select("part", F.col("file_name").alias("true_name"), "lines_before")
+    listed = splits.withColumn("part", F.substring_index("file_name", "/", 1)).join(parts, "part", "left")
+    shift = F.col("shift") + F.zeroifnull("lines_before")
+    return listed.select("file", "split", F.coalesce("true_name", "file_name").alias("file_name"), shift.alias("shift"))
 
 
 def _name_within(uri: Column, root: str) -> Column:

@@ -4,37 +4,23 @@ Each kind of export has a subfolder of its own in the output folder. A new expor
 that subfolder and leaves everything else in the output folder alone.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterloom.operators.ordering import running_totals
-from meterloom.operators.summary import REPORT_LABELS, REPORT_SEPARATOR, report_fields, report_line
+from meterloom.operators.summary import REPORT_SEPARATOR, STANDARD_LAYOUT, ReportLayout, report_fields, report_line
 from meterloom.session import shuffle_partitions
 from meterloom.workspace import checkpoint
 
 USAGE_FOLDER = "usage_report"
 ACCOUNTS_FOLDER = "account_reports"
 
-# About 200 MB of text, which one task writes in seconds.
-VOLUME_LINES = 5_000_000
-
-_CSV_OPTIONS = {
-    "sep": REPORT_SEPARATOR,
-    "lineSep": "\n",
-    "emptyValue": "",
-    "compression": "none",
-    "maxRecordsPerFile": 0,
-    "partitionOverwriteMode": "static",
-}
-
+_PIECE_BYTES = 2**20
 
-def _labelled_fields(labels: Sequence[str]) -> list[Column]:
-    return [field.alias(label) for field, label in zip(report_fields(), labels, strict=True)]
+_FILE_OPTIONS = {"lineSep": "\n", "compression": "none", "maxRecordsPerFile": 0, "partitionOverwriteMode": "static"}
 
 
-def write_usage_csv(summary: DataFrame, output_folder: str, labels: Sequence[str] = REPORT_LABELS) -> int:
+def write_usage_csv(summary: DataFrame, output_folder: str, layout: ReportLayout = STANDARD_LAYOUT) -> int:
     """Write summary rows as the usage report and return the number of lines, headers not counted.
 
     Every file has the header, and a meter's lines stand together in one file, oldest date first.
@@ -43,51 +29,51 @@ def write_usage_csv(summary: DataFrame, output_folder: str, labels: Sequence[str
     (
         summary.repartition("meter_id")
         .sortWithinPartitions("meter_id", "period_date")
-        .select(_labelled_fields(labels))
+        .select(report_fields(layout))
+        .toDF(*layout.labels)
         .observe(saved, F.count("*").alias("lines"))
-        .write.options(**_CSV_OPTIONS)
+        .write.options(**_FILE_OPTIONS, sep=REPORT_SEPARATOR, emptyValue="")
         .csv(f"{output_folder}/{USAGE_FOLDER}", mode="overwrite", header=True)
     )
     return saved.get["lines"]
 
 
-def write_account_csvs(summary: DataFrame, output_folder: str, volume_lines: int = VOLUME_LINES) -> DataFrame:
-    """Write one usage report per account, by meter and date, and return the delivery manifest.
+def write_account_csvs(summary: DataFrame, output_folder: str, layout: ReportLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Write one file per account, in `report=<account>`, by meter and date, and return the delivery manifest.
 
-    A file is the work of one task, so an account with more than `volume_lines` lines continues in further
-    volumes, cut between meters. The first is in `report=<account>`, the next in `report=<account>-00001`. Only
-    the first has the header, so joined in that order they are the account's file, which the manifest describes.
+    A large account's lines are sorted, formatted and joined into numbered pieces by many tasks. All that is left
+    for the one task that writes its file is to copy those pieces in order.
     """
-    meters = summary.groupBy("account_id", "meter_id").agg(
+    meters = summary.withColumn("text", report_line(layout)).groupBy("account_id", "meter_id").agg(
+        _joined_in_order_of("period_date"),
         F.count("*").alias("lines"),
-        F.sum(F.octet_length(report_line()) + 1).alias("bytes"),
         F.min("period_date").alias("first_date"),
         F.max("period_date").alias("last_date"),
     )
-    counted = running_totals(meters, ["meter_id"], {"lines": F.col("lines")}, within=["account_id"])
-    volume = F.floor((F.col("running_lines") - F.col("lines")) / volume_lines)
-    name = F.concat_ws("-", F.col("account_id").cast("string"), F.when(volume > 0, F.format_string("%05d", volume)))
-    placed = checkpoint(counted.withColumn("report", name))
-    order = ["report", "meter_id", "period_date"]
-    # A header is a row without a meter, which sorts first.
-    headers = placed.select(F.col("account_id").cast("string").alias("report")).distinct()
-    headers = headers.withColumns({label: F.lit(label) for label in REPORT_LABELS})
+    meters, size = checkpoint(meters), F.octet_length("text") + 1
+    placed = running_totals(meters, ["meter_id"], {"bytes": size}, within=["account_id"])
+    piece = F.floor(F.col("running_bytes") / _PIECE_BYTES).alias("piece")
+    header = REPORT_SEPARATOR.join(layout.labels)
     (
-        summary.join(placed.select("account_id", "meter_id", "report"), ["account_id", "meter_id"])
-        .select(*order, *_labelled_fields(REPORT_LABELS))
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition(shuffle_partitions(summary.sparkSession), "report")
-        .sortWithinPartitions(*order)
-        .select("report", *REPORT_LABELS)
-        .write.options(**_CSV_OPTIONS)
+        placed.groupBy("account_id", piece)
+        .agg(_joined_in_order_of("meter_id"))
+        .union(meters.select("account_id", F.lit(-1), F.lit(header)).distinct())
+        .repartition(shuffle_partitions(summary.sparkSession), "account_id")
+        .sortWithinPartitions("account_id", "piece")
+        .select(F.col("account_id").alias("report"), F.explode(F.split("text", "\n")))
+        # Each finished line is written as one field, under a separator that never occurs and so causes no quoting.
+        .write.options(**_FILE_OPTIONS, sep="\x1f", escapeQuotes=False, ignoreLeadingWhiteSpace=False)
         .partitionBy("report")
         .csv(f"{output_folder}/{ACCOUNTS_FOLDER}", mode="overwrite")
     )
-    header_bytes = len(REPORT_SEPARATOR.join(REPORT_LABELS)) + 1
-    return placed.groupBy("account_id").agg(
+    return meters.groupBy("account_id").agg(
         F.count("*").alias("meter_count"),
         F.sum("lines").alias("line_count"),
-        (F.sum("bytes") + header_bytes).alias("byte_count"),
+        (F.sum(size) + len(header.encode()) + 1).alias("byte_count"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )
+
+
+def _joined_in_order_of(order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")

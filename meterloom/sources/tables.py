@@ -1,16 +1,22 @@
 """The tables that jobs maintain: plain Parquet folders that any Spark program can read."""
 
+import json
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterloom.functions.clock import is_one_of
-from meterloom.session import shuffle_partitions
+from meterloom.operators.ordering import latest_rows
+from meterloom.operators.records import LINE_ORDER, accepted, rejected
 from meterloom.sources import folders
 from meterloom.sources.catalog import LINES, SCHEMAS
-from meterloom.workspace import checkpoint
+from meterloom.sources.changes import ChangeLog
+from meterloom.workspace import written
 
 READINGS = (
     "meter_id string, usage_date date, start_minute int, end_minute int, kwh decimal(18,6), read_flag string"
@@ -20,6 +26,19 @@ WEEKDAY_AVERAGES = (
     "meter_id string, account_id bigint, as_of_date date, day_name string, days_found int, "
     "average_kwh decimal(18,3)"
 )
+HOURLY_ARCHIVE = (
+    "meter_id string, usage_date date, start_minute int, kwh decimal(24,6), max_kwh decimal(18,6), "
+    "reading_count int, estimated_count int, quarters int"
+)
+HOURLY_LOAD = (
+    "account_id bigint, usage_date date, hour_of_day int, metered_meters bigint, profiled_meters bigint, "
+    "metered_kwh decimal(24,6), profiled_kwh double"
+)
+
+_ROWS_PER_FILE = 4_000_000
+
+# An upsert's folder passes through these subfolders of the table, which Spark's readers don't look into.
+_WRITING, _STAGED, _REPLACED = "_writing", "_staged", "_replaced"
 
 
 @dataclass(frozen=True)
@@ -40,20 +59,42 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now, so read again after a write. It fails if the table is missing."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.columns)
+        return self._scan(self.schema)
+
+    def _scan(self, schema: str, may_be_missing: bool = False) -> DataFrame:
+        paths = [] if may_be_missing and not self.exists() else [self.path]
+        return self.spark.read.schema(schema).parquet(*paths).select(StructType.fromDDL(schema).names)
 
 
 @dataclass(frozen=True)
 class RejectsTable(Table):
-    """Lines that could not be loaded, with the reason. It only ever grows."""
+    """Lines that could not be loaded, with the reason, including those in a stream's `log`. It only ever grows."""
 
     schema: str = f"{LINES}, reason string"
+    log: ChangeLog | None = None
+
+    def read(self) -> DataFrame:
+        """Each rejected line once."""
+        if not (self.log and self.log.exists()):
+            return super().read()
+        streamed, _ = self.log.pending("rejects")
+        return self._scan(self.schema, may_be_missing=True).union(self._unknown(rejected(streamed).distinct()))
 
     def add(self, rejects: DataFrame) -> None:
         """Append the rejects that are not stored yet, so that a repeated load adds none."""
+        self._unknown(rejects).hint("rebalance").write.mode("append").parquet(self.path)
+
+    def compact(self) -> None:
+        """Store the rejects of the log's finished batches, so that reading no longer needs those."""
+        streamed, batches = self.log.pending("rejects")
+        if batches:
+            self.add(rejected(streamed).distinct())
+            self.log.acknowledge("rejects", batches)
+
+    def _unknown(self, rejects: DataFrame) -> DataFrame:
         if self.exists():
-            rejects = rejects.join(self.read(), ["file_name", "line_no", "line"], "left_anti")
-        rejects.select(self.columns).hint("rebalance").write.mode("append").parquet(self.path)
+            rejects = rejects.join(self._scan(self.schema), [*LINE_ORDER, "line"], "left_anti")
+        return rejects.select(self.columns)
 
 
 @dataclass(frozen=True)
@@ -61,6 +102,8 @@ class KeyedTable(Table):
     """One row per key, in a folder per date with files sorted by meter. It expects one writer at a time.
 
     The key starts with the date and the meter. Date filters skip folders and meter filters skip row groups.
+    No stored file is ever deleted. A date that is rewritten or retired goes to the subfolder `_replaced`, which
+    nothing reads, for the storage's own retention rules to expire.
     """
 
     key: tuple[str, ...]
@@ -71,85 +114,170 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The rows stored now. It fails rather than return a table in which dates are being replaced."""
-        if folders.pending_stages(self.spark, self.path):
-            raise RuntimeError(f"An upsert into {self.path} is running or was stopped. Wait for it, or run it again.")
+        self._require_settled()
         return super().read()
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace or add whole rows, one per key, rewriting only the dates that they fall on.
 
-        Returns the key of each given row with its `outcome`, 'replaced' or 'added'. The merged dates are
-        staged before any stored file is replaced, so a stop at any point loses nothing.
+        Returns the key of each given row with its `outcome`, 'replaced' or 'added', to be used before the next
+        write. The dates are written once, beside the table, and then moved in, so a stop at any point loses nothing.
         """
-        self.recover()
-        rows = rows.to(StructType.fromDDL(self.schema))
-        if self._is_empty():
-            self._replace_dates(self._spread(rows))
-            return rows.select(*self.key, F.lit("added").alias("outcome"))
-        with folders.staged(self._merged_with(checkpoint(rows)), self.path) as merged:
-            self._replace_dates(merged)
-            return checkpoint(merged.where(F.col("outcome") != "kept").select(*self.key, "outcome"))
+        return self._merge(rows.to(StructType.fromDDL(self.schema)))
 
     def read_with_outcomes(self, outcomes: DataFrame) -> DataFrame:
-        """The whole table, marking each row with what an upsert did to it: 'kept', 'replaced' or 'added'."""
-        stored, touched = self.read(), self.on_dates_of(outcomes)
-        marked = stored.where(touched).join(outcomes, list(self.key), "left")
-        everything = marked.unionByName(stored.where(~touched), allowMissingColumns=True)
-        return everything.select(*self.columns, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
+        """The stored table, marking each row with what the last upsert did to it: 'kept', 'replaced' or 'added'."""
+        self._require_settled()
+        outcome = F.when(self.on_dates_of(outcomes), F.col("outcome")).otherwise("kept")
+        return self._scan(f"{self.schema}, outcome string").withColumn("outcome", outcome)
+
+    def retire_before(self, cutoff: date) -> None:
+        """Take the dates before `cutoff` out of the table, one by one."""
+        self.recover()
+        old = [name for name in self._dates_in(self.path) if name < f"{self.date_column}={cutoff}"]
+        if old:
+            folders.move(self.spark, old, self.path, f"{self.path}/{_REPLACED}/{uuid.uuid4().hex}/old")
 
     def recover(self) -> None:
-        """Finish an upsert that was stopped while it replaced stored dates."""
-        for stage in folders.pending_stages(self.spark, self.path):
-            with folders.resumed(self.spark, stage) as merged:
-                self._replace_dates(merged)
+        """Finish an upsert whose dates are completely written, but not all moved in."""
+        for upsert in folders.names(self.spark, f"{self.path}/{_STAGED}", ""):
+            stage = f"{self.path}/{_STAGED}/{upsert}"
+            new = self._dates_in(f"{stage}/new")
+            folders.move(self.spark, sorted(set(new) & set(self._dates_in(self.path))), self.path, f"{stage}/old")
+            folders.move(self.spark, new, f"{stage}/new", self.path)
+            folders.move(self.spark, [upsert], f"{self.path}/{_STAGED}", f"{self.path}/{_REPLACED}")
 
     def on_dates_of(self, rows: DataFrame) -> Column:
         """A filter for the dates in `rows`. The calendar bounds their number."""
         days = rows.select(self.date_column).distinct().collect()
         return is_one_of(self.date_column, [day for (day,) in days])
 
-    def _is_empty(self) -> bool:
-        return not any(folders.entries(self.spark, self.path, f"{self.date_column}="))
+    def _dates_in(self, folder: str) -> list[str]:
+        return folders.names(self.spark, folder, f"{self.date_column}=")
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        # Ranges cut a heavy date into many files and put light dates together in one task.
-        return rows.repartitionByRange(shuffle_partitions(self.spark), *self.key[:2])
+    def _require_settled(self) -> None:
+        if folders.names(self.spark, f"{self.path}/{_STAGED}", ""):
+            raise RuntimeError(f"An upsert into {self.path} is running or was stopped. Wait for it, or run it again.")
 
-    def _merged_with(self, rows: DataFrame) -> DataFrame:
-        # The shuffle that lays out the files also brings the two versions of a key together: no join needed.
-        stored = self.read().where(self.on_dates_of(rows))
-        versions = rows.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        stored_first = Window.partitionBy(*self.key).orderBy("is_new")
+    def _stored(self) -> DataFrame:
+        return self._scan(self.schema)
+
+    def _merge(self, rows: DataFrame, version: Sequence[str] = ()) -> DataFrame:
+        """Write `rows` over the stored ones, except where a stored row has a higher `version`."""
+        self.recover()
+        if not self._dates_in(self.path):
+            added = rows.withColumn("outcome", F.lit("added"))
+            self._replace_dates(added.hint("rebalance", self.date_column).sortWithinPartitions(*self.key))
+            return added.select(*self.key, "outcome")
+        rows = written(rows, "upsert")
+        touched = self.on_dates_of(rows)
+        stored = self._stored().where(touched).withColumn("is_new", F.lit(False))
+        both = stored.unionByName(rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        self._replace_dates(self._winners(both, version))
+        changed = self._scan(f"{self.schema}, outcome string").where(touched & (F.col("outcome") != "kept"))
+        return changed.select(*self.key, "outcome")
+
+    def _winners(self, both: DataFrame, version: Sequence[str]) -> DataFrame:
+        """The shuffle that lays out the files also brings the two rows of a key together, so no join is needed."""
+        day, meter = self.key[:2]
+        large = both.groupBy(day).count().where(F.col("count") > _ROWS_PER_FILE).collect()
+        files = json.dumps({str(on): rows // _ROWS_PER_FILE + 1 for on, rows in large})
+        lanes = F.from_json(F.lit(files), "map<string, int>")[F.col(day).cast("string")]
+        lane = F.pmod(F.xxhash64(meter), F.coalesce(lanes, F.lit(1)))
+        loser_first = Window.partitionBy(*self.key, "lane").orderBy(*version, "is_new")
         outcome = (
-            F.when(F.lead("is_new").over(stored_first).isNotNull(), None)
-            .when(F.lag("is_new").over(stored_first).isNotNull(), "replaced")
-            .when(F.col("is_new"), "added")
-            .otherwise("kept")
+            F.when(F.lead("is_new").over(loser_first).isNotNull(), None)
+            .when(~F.col("is_new"), "kept")
+            .when(F.lag("is_new").over(loser_first).isNotNull(), "replaced")
+            .otherwise("added")
         )
-        return self._spread(versions).select(*self.columns, outcome.alias("outcome")).dropna(subset="outcome")
+        dealt = both.withColumn("lane", lane).repartition(day, "lane")
+        return dealt.withColumn("outcome", outcome).dropna(subset="outcome").drop("lane", "is_new")
 
     def _replace_dates(self, rows: DataFrame) -> None:
-        (
-            rows.select(self.columns)
-            .sortWithinPartitions(*self.key)
-            .write.partitionBy(self.date_column)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
+        upsert = uuid.uuid4().hex
+        rows.write.partitionBy(self.date_column).parquet(f"{self.path}/{_WRITING}/{upsert}/new")
+        folders.move(self.spark, [upsert], f"{self.path}/{_WRITING}", f"{self.path}/{_STAGED}")
+        self.recover()
+
+
+@dataclass(frozen=True)
+class FedTable(KeyedTable):
+    """A keyed table that a stream feeds as well. Of a key's streamed rows, the one with the highest `version` counts.
+
+    `rows_of` turns the changes in the stream's `log` into rows with the `version` columns, given as DDL. Readers see
+    every finished batch at once, and `compact` folds the batches into the stored dates. The version is stored too,
+    so an older row that arrives later still loses.
+    """
+
+    version: str
+    log: ChangeLog
+    rows_of: Callable[[DataFrame], DataFrame] = lambda changes: changes
+
+    def read(self) -> DataFrame:
+        """The current rows. Only the dates with batches that are not folded in yet have to be resolved."""
+        if not self.log.exists():
+            return super().read()
+        # The log is looked at first. A batch that is folded in meanwhile is then seen twice, which does no harm.
+        streamed, batches = self._streamed()
+        self._require_settled()
+        rows = self._stored()
+        if batches:
+            touched = self.on_dates_of(streamed)
+            rows = rows.where(~touched).union(latest_rows(rows.where(touched).union(streamed), self.key, self._order))
+        return rows.select(self.columns)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Replace or add whole rows. They also replace whatever was streamed before."""
+        self.compact()
+        return super().upsert(rows)
+
+    def compact(self) -> None:
+        """Fold the finished batches into the stored dates. It is a write, but the stream may keep running."""
+        if self.log.exists():
+            streamed, batches = self._streamed()
+            if batches:
+                self._merge(latest_rows(streamed, self.key, self._order), self._order)
+                self.log.acknowledge("rows", batches)
+
+    @property
+    def _order(self) -> list[str]:
+        return StructType.fromDDL(self.version).names
+
+    def _stored(self) -> DataFrame:
+        return self._scan(f"{self.schema}, {self.version}", may_be_missing=True)
+
+    def _streamed(self) -> tuple[DataFrame, list[str]]:
+        changes, batches = self.log.pending("rows")
+        return self.rows_of(changes).to(StructType.fromDDL(f"{self.schema}, {self.version}")), batches
+
+
+def hourly_archive(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that old readings are archived in. It may well lie on cheaper storage than a store."""
+    return KeyedTable(spark, path, HOURLY_ARCHIVE, ("usage_date", "meter_id", "start_minute"))
 
 
 class Store:
-    """All maintained tables under one root folder."""
+    """All maintained tables under one root folder, and the log of the interval lines that were streamed in."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.readings = self._keyed("readings", READINGS, "usage_date", "meter_id", "start_minute")
+        self.feed = ChangeLog(spark, f"{root}/feed", f"{READINGS}, {LINES}, reason string")
+        reading_key, line_order = ("usage_date", "meter_id", "start_minute"), "file_name string, line_no bigint"
+        self.readings = FedTable(spark, f"{root}/readings", READINGS, reading_key, line_order, self.feed, accepted)
+        self.quarantine = self._keyed("quarantine", f"{READINGS}, verdict string", *reading_key)
         self.daily_usage = self._keyed("daily_usage", DAILY_USAGE, "usage_date", "meter_id")
         self.daily_summary = self._keyed("daily_summary", SCHEMAS["daily_summary"], "period_date", "meter_id")
         self.weekday_averages = self._keyed("weekday_averages", WEEKDAY_AVERAGES, "as_of_date", "meter_id")
-        self.interval_rejects = RejectsTable(spark, f"{root}/interval_rejects")
+        self.hourly_load = self._keyed("hourly_load", HOURLY_LOAD, "usage_date", "account_id", "hour_of_day")
+        self.interval_rejects = RejectsTable(spark, f"{root}/interval_rejects", log=self.feed)
         self.summary_rejects = RejectsTable(spark, f"{root}/summary_rejects")
 
+    def compact(self) -> None:
+        """Fold what was streamed in into the readings and their rejects."""
+        self.readings.compact()
+        self.interval_rejects.compact()
+
     def _keyed(self, name: str, schema: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)

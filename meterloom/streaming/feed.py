@@ -1,41 +1,52 @@
 """Live tables about the feed itself: the readings that it has delivered, and its volume by hour."""
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterloom.functions.clock import DAYPARTS_PER_HOUR, interval_start, minute_number
-from meterloom.operators.ordering import latest_rows
-from meterloom.operators.readings import FLAG_COUNTS, READING_KEY, flag_class
-from meterloom.operators.records import INTERVAL_RECORD, LINE_ORDER, accepted, rejected
+from meterloom.operators.readings import FLAG_COUNTS, flag_class
+from meterloom.operators.records import INTERVAL_RECORD
+from meterloom.sources.tables import Store
 from meterloom.streaming.state import combine_locally, sum_per_batch
-from meterloom.streaming.tables import LiveTable
+from meterloom.streaming.tables import LiveTable, logged_table
 
 # A record's kind is its flag class, or this for an invalid one.
 _INVALID = -1
 
+_BLOCK_BITS = 16
+
 
-def live_readings(lines: DataFrame, path: str) -> tuple[LiveTable, LiveTable]:
-    """The readings and the rejects from a stream of interval lines.
+def live_readings(lines: DataFrame, store: Store) -> LiveTable:
+    """Keep a store's readings and their rejects current from a stream of interval lines.
 
-    The readings need no state: a line carries its own place in the order of delivery, whichever batch brings it.
+    Every `Store` on the same root sees each finished batch. The stream needs no state: a line carries its own place
+    in the order of delivery, whichever batch brings it.
     """
-    checked = INTERVAL_RECORD.checked_lines(lines)
-    readings = LiveTable(
-        f"{path}/readings",
-        accepted(checked),
-        lambda stored: latest_rows(stored, READING_KEY, LINE_ORDER).drop(*LINE_ORDER),
-        partition_by=("usage_date",),
-    )
-    return readings, LiveTable(f"{path}/rejects", rejected(checked).dropDuplicates(LINE_ORDER))
+    return LiveTable(INTERVAL_RECORD.checked_lines(lines), store.feed, store.readings.read, store.compact)
 
 
 def live_flag_counts(raw_records: DataFrame, path: str) -> LiveTable:
-    """Records per hour of arrival: all, the invalid ones, and the valid ones by flag. Copies count once."""
+    """Records per hour of arrival: all, the invalid ones, and the valid ones by flag. Copies count once.
+
+    State is one compressed bitmap per block of load_seq values, so at most a bit for each value.
+    """
     kind = F.when(F.col("reason").isNull(), flag_class(F.col("read_flag"))).otherwise(_INVALID)
     hour = F.floor(minute_number(F.col("received_at")) / 60)
     records = INTERVAL_RECORD.checked(raw_records).select("load_seq", hour.alias("hour"), kind.alias("kind"))
-    first_seen = combine_locally(records, records.columns, {}).dropDuplicates(["load_seq"])
-    ones = first_seen.withColumn("records", F.lit(1).cast("long"))
+    counts = (
+        combine_locally(records, records.columns, {})
+        .withColumn("block", F.shiftright("load_seq", _BLOCK_BITS))
+        .groupBy("block")
+        .applyInPandasWithState(
+            _count_unseen, "hour bigint, kind int, records bigint", "seen binary", "append", GroupStateTimeout.NoTimeout
+        )
+    )
 
     def resolve(stored: DataFrame) -> DataFrame:
         hour_start = interval_start(F.col("hour") * DAYPARTS_PER_HOUR)
@@ -47,4 +58,16 @@ def live_flag_counts(raw_records: DataFrame, path: str) -> LiveTable:
             ),
         )
 
-    return LiveTable(path, sum_per_batch(ones, ["hour", "kind"], ["records"]), resolve)
+    return logged_table(path, sum_per_batch(counts, ["hour", "kind"], ["records"]), resolve)
+
+
+def _count_unseen(block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count the records of a block whose bit is not set yet, and set it."""
+    bitmap = zlib.decompress(state.get[0]) if state.exists else bytes(2**_BLOCK_BITS // 8)
+    seen = np.unpackbits(np.frombuffer(bitmap, np.uint8))
+    for arrival in arrivals:
+        bits, rows = np.unique(arrival["load_seq"] % len(seen), return_index=True)
+        unseen = arrival.iloc[rows[seen[bits] == 0]]
+        seen[bits] = 1
+        yield unseen.groupby(["hour", "kind"]).size().reset_index(name="records")
+    state.update((zlib.compress(np.packbits(seen)),))

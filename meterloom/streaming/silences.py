@@ -16,7 +16,7 @@ from meterloom.functions.clock import from_micros, to_micros
 from meterloom.operators.ordering import latest_rows
 from meterloom.operators.records import valid_records
 from meterloom.streaming.state import combine_locally
-from meterloom.streaming.tables import LiveTable
+from meterloom.streaming.tables import LiveTable, logged_table
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -47,7 +47,7 @@ def live_silences(raw_records: DataFrame, path: str, hours: int = 36) -> LiveTab
         )
         .withColumn("edges", F.from_json("edges", "array<bigint>"))
     )
-    return LiveTable(path, revisions, lambda stored: _silences(stored, pause))
+    return logged_table(path, revisions, lambda stored: _silences(stored, pause))
 
 
 def _spells(records: DataFrame, pause: int) -> DataFrame:

@@ -1,14 +1,15 @@
 """Feeds, and the tables that are kept from them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.session import use_defaults
-from meterloom.sources import folders
 from meterloom.sources.catalog import SCHEMAS
+from meterloom.sources.changes import ChangeLog
+from meterloom.sources.tables import FedTable
 
 # State outgrows the heap, where Spark would keep it by default.
 _STATE_DEFAULTS = {
@@ -26,16 +27,17 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table that is stored as the changes that each batch made to it.
+    """A table that a stream keeps current by appending its `changes` to a `log`.
 
-    Spark's file sink commits a batch exactly once and rewrites nothing, so a batch costs only as much as it
-    changes and a stop leaves no half-done work. `resolve` turns the stored changes into the current rows.
+    A batch rewrites nothing, so it costs only as much as it changes and a stop leaves no half-done work. `read`
+    gives the table as of the last finished batch. `compact` folds the finished batches into the table, so that
+    reading doesn't slow down as they pile up. Both can be called while the stream runs.
     """
 
-    path: str
     changes: DataFrame
-    resolve: Callable[[DataFrame], DataFrame] = lambda stored: stored
-    partition_by: tuple[str, ...] = ()
+    log: ChangeLog
+    read: Callable[[], DataFrame]
+    compact: Callable[[], None] = lambda: None
 
     def start(self, **trigger) -> StreamingQuery:
         """Follow the feed from where the last run stopped. Takes the arguments of Spark's `trigger`.
@@ -43,22 +45,42 @@ class LiveTable:
         A session that has not chosen a state store is set to RocksDB.
         """
         use_defaults(self.changes.sparkSession, _STATE_DEFAULTS)
-        writer = self.changes.writeStream.trigger(**trigger) if trigger else self.changes.writeStream
-        return writer.start(
-            f"{self.path}/changes",
-            format="parquet",
-            partitionBy=list(self.partition_by) or None,
-            checkpointLocation=f"{self.path}/progress",
-        )
+        return self.log.follow(self.changes, **trigger)
 
     def catch_up(self) -> DataFrame:
-        """Process all that has arrived, stop, and return the table."""
+        """Process all that has arrived, stop, compact, and return the table."""
         self.start(availableNow=True).awaitTermination()
+        self.compact()
         return self.read()
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch. It can be read while the stream runs."""
-        spark, folder = self.changes.sparkSession, f"{self.path}/changes"
-        if not folders.exists(spark, folder):
-            return self.resolve(spark.createDataFrame([], self.changes.schema))
-        return self.resolve(spark.read.schema(self.changes.schema).parquet(folder).select(self.changes.columns))
+
+def logged_table(path: str, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> LiveTable:
+    """A live table whose batches are so small that `resolve` can make the current rows from all of them."""
+    log = _log_of(changes, path)
+    return LiveTable(changes, log, lambda: resolve(log.read()))
+
+
+def keyed_table(
+    path: str,
+    revisions: DataFrame,
+    key: Sequence[str],
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    show: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> LiveTable:
+    """A live table with the highest `revision` of each key, which is a date and a meter.
+
+    `enrich` joins revisions to fixed tables as they leave the log, so those are read once per compaction and not
+    once per batch. `show` chooses what readers see.
+    """
+    log = _log_of(revisions, path)
+    schema = _columns_of(enrich(log.read()).drop("revision"))
+    table = FedTable(log.spark, f"{path}/rows", schema, tuple(key), "revision bigint", log, enrich)
+    return LiveTable(revisions, log, lambda: show(table.read()), table.compact)
+
+
+def _log_of(changes: DataFrame, path: str) -> ChangeLog:
+    return ChangeLog(changes.sparkSession, path, _columns_of(changes))
+
+
+def _columns_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)

@@ -1,7 +1,7 @@
 """The jobs from end to end, on a worked example whose meters and accounts are made up."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,14 +9,15 @@ import pytest
 
 from meterloom import cli
 from meterloom.functions.numbers import as_doubles
-from meterloom.jobs import loading, reporting, searching, summarizing
+from meterloom.jobs import archiving, loading, reporting, searching, summarizing
 from meterloom.operators.lookback import LookBack
 from meterloom.operators.readings import rounded_daily_totals
 from meterloom.operators.summary import apply_temperatures, carry_forward, report_lines
 from meterloom.operators.weather import daily_temperatures
 from meterloom.plans.inputs import Inputs
 from meterloom.plans.sql import definition, with_terms
-from meterloom.sources.reports import write_account_csvs
+from meterloom.sources import reports
+from meterloom.sources.tables import KeyedTable, hourly_archive
 from tests.support import assert_matches_sql, frame, lines_of, raw_record, readings_of, rows_of, run_sql, write_tables
 
 AS_OF = date(2012, 3, 1)
@@ -63,10 +64,10 @@ def weather(spark):
     return frame(spark, "customer_weather", WEATHER)
 
 
-def assert_exported(folder: Path, blocks: list[str]) -> None:
+def assert_exported(folder: Path, blocks: list[str], header: str = HEADER) -> None:
     """Every file has the header, and together they hold exactly these unbroken blocks of lines."""
     headers, bodies = zip(*(path.read_text().split("\n", 1) for path in folder.rglob("*.csv")))
-    assert set(headers) == {HEADER}
+    assert set(headers) == {header}
     assert all(any(block in body for body in bodies) for block in blocks)
     assert len("".join(bodies)) == len("".join(blocks))
 
@@ -175,18 +176,19 @@ def test_requests_get_the_same_answers_from_the_stored_history(spark, store, awk
     assert_matches_sql(as_doubles(lookbacks), definition("lookback_by_request"), awkward_tables)
 
 
-def test_account_files_match_their_manifest_and_a_huge_account_gets_volumes(spark, tmp_path):
-    days = [date(2012, 2, 2), date(2012, 2, 1)]
-    rows = [(meter, day, None, Decimal(ord(meter)), None, 1) for meter in "cab" for day in days]
-    summary = frame(spark, "daily_summary", [*rows, ("d", AS_OF, 7, None, Decimal("0.5"), 2)])
-    a, b, c = (f", 2012/02/01, {kwh}, -999, 1\n, 2012/02/02, {kwh}, -999, 1\n" for kwh in (97, 98, 99))
-    d = "7, 2012/03/01, , 0.5, 2\n"
-    a, d = f"{HEADER}\n{a}", f"{HEADER}\n{d}"
-    for volume_lines, texts in [(4, {"1": a + b, "1-00001": c, "2": d}), (6, {"1": a + b + c, "2": d})]:
-        manifest = write_account_csvs(summary, str(tmp_path), volume_lines)
-        files = sorted((path.parent.name, path.read_text()) for path in tmp_path.rglob("*.csv"))
-        assert files == [(f"report={name}", text) for name, text in texts.items()]
-        assert rows_of(manifest, "account_id", "line_count", "byte_count") == [(1, 6, len(a + b + c)), (2, 1, len(d))]
+def test_an_account_that_many_tasks_format_gets_one_file_of_the_stated_size(spark, tmp_path, many_tasks, monkeypatch):
+    days, numbers = [date(2012, 2, 2), date(2012, 2, 1)], range(100, 400)
+    rows = [(f"m{number}", day, None, Decimal(number), None, 1) for number in reversed(numbers) for day in days]
+    summary = frame(spark, "daily_summary", [*rows, ("d", AS_OF, 7, None, Decimal("0.5"), 2)]).repartition(7)
+    large = f"{HEADER}\n" + "".join(f", 2012/02/0{day}, {kwh}, -999, 1\n" for kwh in numbers for day in (1, 2))
+    small = f"{HEADER}\n7, 2012/03/01, , 0.5, 2\n"
+    for piece_bytes in (200, 2**20):
+        monkeypatch.setattr(reports, "_PIECE_BYTES", piece_bytes)
+        manifest = reports.write_account_csvs(summary, str(tmp_path))
+        files = sorted(tmp_path.rglob("*.csv"))
+        assert [(file.parent.name, file.read_text()) for file in files] == [("report=1", large), ("report=2", small)]
+        sizes = [file.stat().st_size for file in files]
+        assert rows_of(manifest, "account_id", "line_count", "byte_count") == [(1, 600, sizes[0]), (2, 1, sizes[1])]
 
 
 def test_exported_files_hold_exactly_the_defined_lines_in_order(spark, tables, tmp_path, many_tasks):
@@ -246,3 +248,68 @@ def test_the_command_line_runs_the_whole_chain_on_a_history(spark, store, delive
     assert_exported(tmp_path / "each", REPORTS)
     assert rows_of(store.weekday_averages.read(), "meter_id", "average_kwh") == [("m1", 4), ("m2", 0), ("m3", 0)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/answers"), "request_id", "usage_kwh") == [(1, 8)]
+
+
+def test_the_command_line_reports_between_steps_in_a_chosen_layout_and_fetches_rows(spark, store, delivery, tmp_path):
+    write_tables(tmp_path, customer_meters=CUSTOMERS, customer_weather=WEATHER)
+    sources = f"--customers {tmp_path}/customer_meters.parquet --weather {tmp_path}/customer_weather.parquet"
+    layout = "--labels Step Day kWh F Customer --date-format M/d/yyyy"
+    report = f"report {sources} --as-of 2012-03-02 --count 2 --increment 2 --between-steps --meters m1 {layout}"
+    for command in (
+        f"load-intervals --input {delivery}",
+        *[f"{report} --output {tmp_path}/report"] * 2,
+        f"fetch-summary --dates 2012-02-28 2012-03-05 --meters m1 --output {tmp_path}/fetched",
+    ):
+        cli.main([*command.split(), "--store", store.root])
+    lines = "2, 2/27/2012, 1, 61, 101\n1, 2/29/2012, 30.24, 85, 101\n1, 3/1/2012, 30.24, 70, 101\n"
+    assert_exported(tmp_path / "report", [lines], header="Step, Day, kWh, F, Customer")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/fetched")) == [
+        ("m1", date(2012, 2, 29), 1, Decimal("30.24"), 85, 101),
+        ("m1", AS_OF, None, None, 70, None),
+    ]
+
+
+def test_implausible_days_go_to_quarantine_and_the_others_are_loaded(spark, store, tmp_path):
+    store.readings.upsert(readings_of(spark, {("m", date(2012, 1, day)): [day] for day in range(1, 9)}))
+    delivered = {1: "16.1", 2: "9.1", 3: "9", 4: "2.25", 5: "2.24"}
+    lines = [*(f"m,2/{day}/2012,0:00,0:15,{kwh},A" for day, kwh in delivered.items()), "m,1/1/2012,1:00,1:15,99,A", "?"]
+    (tmp_path / "new.csv").write_text("\n".join(lines))
+    cli.main(f"screen-intervals --input {tmp_path}/new.csv --output {tmp_path}/verdicts --store {store.root}".split())
+    assert [row[3:] for row in rows_of(spark.read.parquet(f"{tmp_path}/verdicts"))] == [
+        (None, "unchecked", 100),
+        (4.5, "spike", None),
+        (4.5, "high", None),
+        (4.5, "passed", 9),
+        (4.5, "passed", 2.25),
+        (4.5, "low", None),
+    ]
+    assert rows_of(store.quarantine.read(), "verdict") == [("high",), ("low",), ("spike",)]
+    assert rows_of(store.interval_rejects.read(), "line_no") == [(7,)]
+
+
+def test_archiving_survives_a_stop_and_takes_late_readings(spark, store, tmp_path, monkeypatch):
+    old, archive = date(2012, 2, 29), hourly_archive(spark, str(tmp_path / "archive"))
+    store.readings.upsert(readings_of(spark, {("m", old): [1, None, 2, None, -3], ("m", AS_OF): [4]}))
+    with monkeypatch.context() as stopped_early:
+        stopped_early.setattr(KeyedTable, "retire_before", lambda *_: None)
+        archiving.archive_readings(store.readings, archive, AS_OF)
+    store.readings.upsert(readings_of(spark, {("m", old): [None, 5]}))
+    for _ in range(2):
+        cli.main(f"archive --archive {archive.path} --before {AS_OF} --store {store.root}".split())
+        assert rows_of(archiving.whole_history(store.readings, archive)) == [
+            ("m", datetime(2012, 2, 29, 0), "archive", 8, 5, 3, 0),
+            ("m", datetime(2012, 2, 29, 1), "archive", -3, -3, 1, 0),
+            ("m", datetime(2012, 3, 1, 0), "live", 4, 4, 1, 0),
+        ]
+
+
+def test_settlement_spreads_daily_totals_like_the_complete_days(spark, store, tmp_path):
+    write_tables(tmp_path, customer_meters=[("metered", 1), ("profiled", 1)])
+    curves = {("unlisted", AS_OF): [3] * 4 + [1] * 4 + [0] * 88, ("metered", AS_OF): [7]}
+    store.readings.upsert(readings_of(spark, curves))
+    totals = [(meter, AS_OF, 1, Decimal(20), None, 9) for meter in ("metered", "profiled")]
+    store.daily_summary.upsert(frame(spark, "daily_summary", totals))
+    customers = f"--customers {tmp_path}/customer_meters.parquet"
+    cli.main(f"settle {customers} --dates {AS_OF} {AS_OF} --store {store.root}".split())
+    loads = [(7, 15), (0, 5), *[(0, 0)] * 22]
+    assert rows_of(store.hourly_load.read()) == [(1, AS_OF, hour, 1, 1, *load) for hour, load in enumerate(loads)]

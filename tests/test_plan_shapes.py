@@ -5,14 +5,28 @@ from datetime import date
 
 import pytest
 
+from meterloom.functions.clock import dates_between
 from meterloom.jobs import searching
 from meterloom.operators.search import Search, search_readings
-from meterloom.plans import baselines, consumption, quality, search, summaries
+from meterloom.plans import baselines, consumption, models, quality, search, summaries
+from meterloom.plans.inputs import Inputs
 from tests.support import frame, plan_of, readings_of, rows_of
 
 
 def test_a_day_search_reaches_the_scan_of_the_raw_text(spark, sample_tables):
-    assert "StringContains(usage_date,1/12/2012)" in plan_of(search.search_day(spark, sample_tables))
+    plan = plan_of(search.search_day(spark, sample_tables))
+    assert all(f"StringContains(usage_date,{fragment})" in plan for fragment in ("1/", "12/20", "/2012"))
+
+
+def test_any_number_of_dates_reaches_the_scan(spark, sample_tables):
+    records = Inputs(spark, sample_tables).records(dates_between(date(2011, 1, 1), date(2012, 1, 31)))
+    assert "Or(StringContains(usage_date,/2011),StringContains(usage_date,/2012))" in plan_of(records)
+
+
+@pytest.mark.parametrize("query", [search.meter_search, summaries.lookback_by_request])
+def test_records_meet_the_requests_before_their_versions_are_resolved(spark, sample_tables, query):
+    plan = plan_of(query(spark, sample_tables))
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_max_by")
 
 
 def test_the_weather_range_reaches_the_scan(spark, sample_tables):
@@ -34,7 +48,7 @@ def test_a_few_requests_read_only_their_dates_and_meters(spark, store):
     requests = [(1, "m", days[3], 2, 1), (2, "n", days[3], 2**31 - 1, 2**31 - 1)]
     answers = searching.answer_lookbacks(frame(spark, "lookback_requests", requests), store)
     assert re.search(r"PartitionFilters: \[.*>= 2012-01-02.*<= 2012-01-03", plan_of(answers))
-    assert "EqualTo(meter_id,m)" in plan_of(answers)
+    assert "GreaterThanOrEqual(meter_id,m), LessThanOrEqual(meter_id,m)" in plan_of(answers)
     assert rows_of(answers, "date_key", "usage_kwh", "average_kwh") == [(1, 3, 2.5), (2, 2, 2.5)]
     assert searching.answer_searches(frame(spark, "search_requests", []), store).isEmpty()
 
@@ -64,10 +78,12 @@ def test_daily_totals_convert_only_what_they_use_and_each_date_once(spark, sampl
         quality.fill_missing_temperature,
         consumption.top_consumers,
         consumption.coincident_peak,
+        models.smoothed_daily_usage,
     ],
 )
 def test_no_cross_join_single_task_or_python(spark, sample_tables, many_tasks, query):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(query(spark, sample_tables)))
+    plan = plan_of(query(spark, sample_tables))
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas|Arrow", plan)
 
 
 def test_the_coincident_peak_reads_the_records_once(spark, sample_tables):

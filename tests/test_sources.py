@@ -1,21 +1,22 @@
 """Delivered files, relational views, keyed tables, the session and its shared folder."""
 
 import gzip
+import itertools
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from meterloom.operators.weather import weather_between
 from meterloom.plans.summaries import weather_window
 from meterloom.session import build_session
-from meterloom.sources.lines import read_lines
+from meterloom.sources import folders, tables
+from meterloom.sources.lines import Delivery, read_lines
 from meterloom.sources.relations import Relation
-from meterloom.sources.tables import KeyedTable
 from meterloom.workspace import shared_folder
 from tests.support import frame, plan_of, readings_of, rows_of, write_tables
 
@@ -39,6 +40,22 @@ def test_lines_are_numbered_across_splits_and_named_by_their_path(spark, tmp_pat
     assert rows_of(read_lines(spark, str(folder / "packed.csv.gz"))) == [("packed.csv.gz", 1, "three")]
 
 
+def test_the_parts_of_a_file_get_its_true_name_and_line_numbers(spark, tmp_path):
+    for name, text in {"x1": "one\ntwo\n", "x2": "three\n", "whole.csv": "four\n"}.items():
+        (tmp_path / name).write_text(text)
+    manifest = frame(spark, "part string, file_name string, lines_before int", [("x1", "_a/b", 0), ("x2", "_a/b", 2)])
+    lines = read_lines(spark, Delivery(str(tmp_path), manifest=manifest))
+    assert rows_of(lines) == [("_a/b", 1, "one"), ("_a/b", 2, "two"), ("_a/b", 3, "three"), ("whole.csv", 1, "four")]
+
+
+def test_files_that_cannot_be_read_for_their_names_are_reported(spark, tmp_path, caplog):
+    for name, text in {"a.csv": "x", "_b.csv": "x", "late/.c.csv": "x", "_more/d.csv": "x", "_SUCCESS": ""}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    assert rows_of(read_lines(spark, str(tmp_path))) == [("a.csv", 1, "x")]
+    assert [message.split()[1] for message in caplog.messages] == ["_b.csv", "_more", "late/.c.csv"]
+
+
 def test_missing_input_and_missing_tables_fail(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_lines(spark, str(tmp_path / "nowhere"))
@@ -75,20 +92,33 @@ def test_an_upsert_replaces_adds_and_leaves_other_dates_untouched(spark, store):
         (6, "added"),
     ]
     assert set(Path(table.path, f"usage_date={TUESDAY}").iterdir()) == tuesday_files
-    assert not list(Path(table.path).glob("_staged*"))
+    assert not list(Path(table.path).glob("_staged/*"))
+
+
+def test_an_upsert_writes_each_date_once_and_splits_a_large_one_by_meter(spark, store, monkeypatch, many_tasks):
+    monkeypatch.setattr(tables, "_ROWS_PER_FILE", 10)
+    store.readings.upsert(readings_of(spark, {(f"m{number}", MONDAY): [1, 2] for number in range(40)}))
+    before = {file.name for file in Path(store.readings.path).rglob("*.parquet")}
+    store.readings.upsert(readings_of(spark, {("m1", MONDAY): [3]}))
+    new_files = [file for file in Path(store.readings.path).rglob("*.parquet") if file.name not in before]
+    assert len(new_files) > 1 and {file.parent.parent for file in new_files} == {Path(store.readings.path)}
+    meters = [pq.read_table(file)["meter_id"].to_pylist() for file in new_files]
+    assert all(own == sorted(own) for own in meters) and sum(len(set(own)) for own in meters) == 40
 
 
-def test_a_stop_while_dates_are_replaced_loses_nothing(spark, store, monkeypatch):
+@pytest.mark.parametrize("moves_done", [1, 2, 3])
+def test_a_stop_while_dates_are_replaced_loses_nothing(spark, store, monkeypatch, moves_done):
     table, correction = store.readings, readings_of(spark, {("a", MONDAY): [5]})
     table.upsert(readings_of(spark, {("a", MONDAY): [1], ("b", MONDAY): [2]}))
-    replace_dates = KeyedTable._replace_dates
+    move, moves = folders.move, itertools.count(1)
 
-    def lose_a_meter_and_stop(self, rows):
-        replace_dates(self, rows.where(F.col("meter_id") == "a"))
-        raise InterruptedError
+    def move_and_stop(*arguments):
+        move(*arguments)
+        if next(moves) == moves_done:
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_replace_dates", lose_a_meter_and_stop)
+        patch.setattr(folders, "move", move_and_stop)
         table.upsert(correction)
     with pytest.raises(RuntimeError, match="was stopped"):
         table.read()

@@ -8,10 +8,14 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from meterloom import cli
+from meterloom.jobs.reporting import run_usage_report
+from meterloom.operators.lookback import LookBack
 from meterloom.sources.catalog import SCHEMAS
+from meterloom.sources.tables import Store
 from meterloom.streaming import feed, silences, usage
 from meterloom.streaming.tables import read_feed
-from tests.support import arrow_table, frame, raw_record, rows_of
+from tests.support import arrow_table, frame, raw_record, readings_of, rows_of
 
 DAY = date(2012, 3, 11)
 WEEKS_BEFORE = [DAY - timedelta(weeks=weeks) for weeks in range(1, 5)]
@@ -40,15 +44,50 @@ def path(tmp_path, configure) -> str:
     return str(tmp_path / "live")
 
 
-def test_an_earlier_line_in_a_later_batch_loses_and_rejects_are_kept_once(spark, tmp_path, path):
+def test_an_earlier_line_in_a_later_batch_loses_and_rejects_are_kept_once(spark, tmp_path, store):
     lines = Feed(spark, tmp_path, "interval_lines")
-    readings, rejects = feed.live_readings(lines.stream, path)
-    assert readings.read().isEmpty()
     first = [("b.csv", 1, "m,3/11/2012,2:00,2:15,2,E"), ("b.csv", 2, "too,short")]
-    for delivery in (first, [("a.csv", 9, "m,03/11/2012,02:00,02:15,1,A"), *first]):
+    for delivery in (first, [("a.csv", 9, "m,03/11/2012,02:00,02:15,1,A")], first):
         lines.deliver(*delivery)
-        assert rows_of(readings.catch_up()) == [("m", DAY, 120, 135, 2, "E")]
-        assert rows_of(rejects.catch_up()) == [("b.csv", 2, "too,short", "missing_field")]
+        feed.live_readings(lines.stream, store).start(availableNow=True).awaitTermination()
+        for _ in ("before compacting", "after"):
+            assert rows_of(store.readings.read()) == [("m", DAY, 120, 135, 2, "E")]
+            assert rows_of(store.interval_rejects.read()) == [("b.csv", 2, "too,short", "missing_field")]
+            cli.main(["compact", "--store", store.root])
+
+
+def test_a_streamed_correction_reaches_a_fresh_store_and_the_report(spark, tmp_path, store):
+    store.readings.upsert(readings_of(spark, {("m", DAY): [1, 2]}))
+    lines = Feed(spark, tmp_path, "interval_lines")
+    sources = frame(spark, "customer_meters", [("m", 1)]), frame(spark, "customer_weather", [])
+
+    def reported() -> list[tuple]:
+        fresh, lookback = Store(spark, store.root), LookBack(DAY + timedelta(1), count=1)
+        report = run_usage_report(fresh.readings.read(), *sources, lookback, fresh, f"{tmp_path}/report")
+        return rows_of(report.rows, "usage_kwh")
+
+    lines.deliver(("a.csv", 1, "m,3/11/2012,0:15,0:30,20,E"))
+    cli.main(["load-feed", "--feed", str(lines.folder), "--store", store.root])
+    assert reported() == [(21,)]
+    lines.deliver(("a.csv", 2, "m,3/11/2012,0:15,0:30,30,A"))
+    feed.live_readings(lines.stream, store).start(availableNow=True).awaitTermination()
+    assert reported() == [(31,)]
+    store.readings.upsert(readings_of(spark, {("m", DAY): [None, 40]}))
+    assert reported() == [(41,)]
+
+
+def test_the_rows_that_a_read_scans_stay_flat_over_ten_batches_of_corrections(spark, records, path):
+    table = usage.live_daily_usage(records.stream, path)
+    query = table.start()
+    try:
+        for batch in range(10):
+            records.deliver(*(raw_record(10 * batch + meter, f"m{meter}", DAY, 0, batch) for meter in range(5)))
+            query.processAllAvailable()
+            table.compact()
+            assert rows_of(table.read(), "usage_kwh") == [(batch,)] * 5
+            assert spark.read.parquet(*table.read().inputFiles()).count() == 5
+    finally:
+        query.stop()
 
 
 def test_daily_totals_take_corrections_but_not_repeats_or_older_versions(records, path):
@@ -82,6 +121,15 @@ def test_copies_in_a_later_batch_count_once(records, path):
         assert rows_of(table.catch_up()) == [(datetime(2012, 3, 11, 2), *counts)]
 
 
+def test_flag_counts_keep_one_state_per_block_of_records(records, path):
+    table = feed.live_flag_counts(records.stream, path)
+    records.deliver(*(raw_record(number, "m", DAY, 0, 1) for number in [*range(-500, 500), 2**16, 2**62]))
+    query = table.start(availableNow=True)
+    query.awaitTermination()
+    assert rows_of(table.read(), "record_count") == [(1002,)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+
+
 def test_weather_waits_for_readings_and_readings_for_weather(spark, tmp_path, records, path):
     weather = Feed(spark, tmp_path, "customer_weather")
     customers = frame(spark, "customer_meters", [("a", 1), ("b", 2)])
