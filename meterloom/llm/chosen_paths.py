@@ -12,7 +12,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,8 @@ from meterloom.workspace import written
 _LEVELS_PER_STEP = 3
 _STEPS = 3
 
+_CROWD_SHARE_OF_PATHS = 0.3
+
 _LEAF_SETS = 256
 _LEAF_SHINGLES = 2**20
 _SHINGLES_PER_TILE = 2**20
@@ -71,47 +72,49 @@ def similar_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
     The stored `sets` have set_id, n_shingles, signature, and the doc_id and text_hash of one of the `texts`.
     """
-    leaves, crowds = _grow_trees(sets, similarity)
-    involved = leaves.select("set_id").union(crowds.select("set_id")).distinct()
-    wanted = written(sets.select("set_id", "doc_id", "text_hash").join(involved, "set_id"), "wanted")
-    fetched = texts.select(document_key(), "text").join(broadcast_if_small(wanted).select(document_key(), "set_id"), "key")
-    set_texts = written(top_rows(fetched, ["set_id"], ["key"], 1).drop("key"), "texts")
-    if crowds.isEmpty():
-        return _compare(leaves, set_texts, similarity)
-
-    # No branching separates a crowd of near copies. Most are linked to its centre, and then to each other anyway.
-    centres = written(_centres(crowds), "centres")
-    spokes = _compare(_spoke_leaves(centres), set_texts, similarity)
-    ends = F.col("member.set_id"), F.col("centre.set_id")
+    roots = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(similarity.trees()))))
+    leaves, large = _descend(roots, similarity)
+    if large.isEmpty():
+        return _compare(leaves, _fetch(leaves, sets, texts), similarity)
+
+    seated = _with_centres(large)
+    crowds, large = _merge_crowds(seated, similarity)
+    for _ in range(_STEPS - 1):
+        if large.isEmpty():
+            break
+        signatures = _of_sets(sets.select("set_id", "signature"), large)
+        deeper, large = _descend(large.join(signatures, "set_id"), similarity)
+        leaves = leaves.union(deeper)
+    crowds = crowds.union(large)
+    set_texts = _fetch(leaves.select("set_id").union(crowds.select("set_id")), sets, texts)
+
+    # Most members of a crowd are similar to its centre. Once linked to it, they need not meet each other.
+    centres = _of_sets(seated, crowds).groupBy("set_id", "n_shingles").agg(F.max("centre").alias("centre"))
+    centres = written(centres.where(F.col("set_id") != F.col("centre.set_id")), "centres")
+    pairs = _spoke_leaves(centres)
+    spokes = _compare(pairs, _of_sets(set_texts, pairs), similarity)
+    ends = F.col("set_id"), F.col("centre.set_id")
     attached = centres.join(spokes, [F.least(*ends) == spokes["one"], F.greatest(*ends) == spokes["other"]], "semi")
     labelled = crowds.join(attached.select(*ends).toDF("set_id", "label"), "set_id", "left")
     rest = _block_leaves(written(labelled.withColumn("label", F.coalesce("label", "set_id")), "crowds"))
     return spokes.union(_compare(leaves.unionByName(rest), set_texts, similarity))
 
 
-def _grow_trees(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The members of small nodes (leaves), and those of nodes that are still large at the last level (crowds)."""
-    members = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(similarity.trees()))))
-    leaves = []
-    for _ in range(_STEPS):
-        for _ in range(_LEVELS_PER_STEP):
-            members = _branch(members, similarity.threshold)
-        members = members.select("node", "set_id", "n_shingles")
-        nodes = members.groupBy("node").agg(
-            F.count("*").alias("size"),
-            (F.sum(_leaf_share()) <= 1).alias("is_small"),
-            # Naming a leaf after its members lets the many nodes with the same members be compared only once.
-            F.bit_xor(F.xxhash64("set_id")).alias("leaf"),
-            F.min("set_id").alias("anchor"),
-        )
-        shared = written(nodes.where(F.col("size") > 1), "nodes")
-        placed = written(join_groups(members, shared, "node", "size"), "members")
-        leaves.append(placed.where("is_small").select("leaf", "anchor", "set_id", "n_shingles"))
-        crowds = placed.where(~F.col("is_small")).select(*members.columns)
-        if shared.where(~F.col("is_small")).isEmpty():
-            break
-        members = crowds.join(sets.select("set_id", "signature"), "set_id")
-    return reduce(DataFrame.union, leaves), crowds
+def _descend(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Take one step down the trees. Returns the members of the small nodes (leaves) and those of the large ones."""
+    for _ in range(_LEVELS_PER_STEP):
+        members = _branch(members, similarity.threshold)
+    members = members.select("node", "set_id", "n_shingles")
+    nodes = members.groupBy("node").agg(
+        F.count("*").alias("size"),
+        (F.sum(_leaf_share()) <= 1).alias("is_small"),
+        # Naming a leaf after its members lets the many nodes with the same members be compared only once.
+        F.bit_xor(F.xxhash64("set_id")).alias("leaf"),
+        F.min("set_id").alias("anchor"),
+    )
+    placed = written(join_groups(members, written(nodes.where(F.col("size") > 1), "nodes"), "node", "size"), "members")
+    leaves = placed.where("is_small").select("leaf", "anchor", "set_id", "n_shingles")
+    return leaves, placed.where(~F.col("is_small")).select(members.columns)
 
 
 def _branch(members: DataFrame, threshold: float) -> DataFrame:
@@ -128,19 +131,47 @@ def _leaf_share() -> Column:
     return F.greatest(F.col("n_shingles") / _LEAF_SHINGLES, F.lit(1 / _LEAF_SETS))
 
 
-def _centres(crowds: DataFrame) -> DataFrame:
-    """For each crowded `member`, its `centre`: of all the sets it meets, the one that is in the most crowds."""
-    crowds_joined = F.count("*").over(Window.partitionBy("set_id")).alias("crowds")
-    rated = written(crowds.select("node", F.struct(crowds_joined, "set_id", "n_shingles").alias("member")), "rated")
-    nodes = written(rated.groupBy("node").agg(F.max("member").alias("centre"), F.count("*").alias("size")), "nodes")
-    best = join_groups(rated, nodes, "node", "size").groupBy("member").agg(F.max("centre").alias("centre"))
-    return best.where(F.col("member") != F.col("centre"))
+def _of_sets(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(members.select("set_id")), "set_id", "semi")
+
+
+def _fetch(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each set among the members."""
+    wanted = sets.select("set_id", "doc_id", "text_hash").join(members.select("set_id").distinct(), "set_id", "semi")
+    keys = broadcast_if_small(written(wanted, "wanted")).select(document_key(), "set_id")
+    found = texts.select(document_key(), "text").join(keys, "key")
+    return written(top_rows(found, ["set_id"], ["key"], 1).select("set_id", "text"), "texts")
+
+
+def _with_centres(large: DataFrame) -> DataFrame:
+    """Add each node's `centre`: of its members, the one that is in the most large nodes."""
+    nodes_joined = F.count("*").over(Window.partitionBy("set_id")).alias("nodes")
+    rated = large.withColumn("rating", F.struct(nodes_joined, "set_id", "n_shingles"))
+    nodes = written(rated.groupBy("node").agg(F.max("rating").alias("centre"), F.count("*").alias("size")), "nodes")
+    return written(join_groups(large, nodes, "node", "size"), "seated")
+
+
+def _merge_crowds(seated: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The members of crowds, and those of the other large nodes.
+
+    A crowd is a group of near copies, which branching would only multiply. It shows as many nodes with one centre
+    and largely the same members. They become a single node.
+    """
+    paths = similarity.trees() / similarity.threshold**_LEVELS_PER_STEP
+    families = seated.groupBy("centre").agg(
+        F.count("*").alias("seats"),
+        (F.count("*") >= _CROWD_SHARE_OF_PATHS * paths * F.count_distinct("set_id")).alias("is_crowd"),
+    )
+    judged = join_groups(seated, written(families, "families"), "centre", "seats")
+    node = F.when(F.col("is_crowd"), F.xxhash64("centre")).otherwise(F.col("node")).alias("node")
+    merged = written(judged.select(node, "set_id", "n_shingles", "is_crowd").distinct(), "merged")
+    return merged.where("is_crowd").drop("is_crowd"), merged.where(~F.col("is_crowd")).drop("is_crowd")
 
 
 def _spoke_leaves(centres: DataFrame) -> DataFrame:
-    """A leaf of two for each member and its centre."""
-    name = F.col("member.set_id")
-    return centres.select(name.alias("leaf"), name.alias("anchor"), F.inline(F.array("member", "centre")))
+    """A leaf of two for each set and its centre."""
+    ends = F.array(F.struct("set_id", "n_shingles"), F.col("centre").dropFields("nodes"))
+    return centres.select(F.col("set_id").alias("leaf"), F.col("set_id").alias("anchor"), F.inline(ends))
 
 
 def _block_leaves(crowds: DataFrame) -> DataFrame:
@@ -169,7 +200,8 @@ def _block_leaves(crowds: DataFrame) -> DataFrame:
 
 def _compare(leaves: DataFrame, set_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare within each leaf. Leaves with one anchor overlap, so they share a tile, which gets each text once."""
-    seats = written(leaves.groupBy("anchor", "set_id", "n_shingles").agg(F.collect_set("leaf").alias("leaves")), "seats")
+    seats = leaves.groupBy("anchor", "set_id", "n_shingles").agg(F.collect_set("leaf").alias("leaves"))
+    seats = written(seats, "seats")
     (load,) = seats.agg(F.sum(F.col("n_shingles") + _ROW_COST_IN_SHINGLES)).first()
     tiles = (load or 0) // _SHINGLES_PER_TILE + shuffle_partitions(leaves.sparkSession)
     in_tiles = seats.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tiles)).alias("tile"), "set_id").agg(

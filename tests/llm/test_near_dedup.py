@@ -49,7 +49,9 @@ def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(
     assert components(near_copies(documents(spark, rows))) == expected
 
 
-def test_crowds_larger_than_a_leaf_lose_no_link(spark, many_tasks, monkeypatch):
+@pytest.mark.parametrize("crowd_share", [0.1, 2], ids=["merged", "left at the last level"])
+def test_crowds_larger_than_a_leaf_lose_no_link(spark, many_tasks, monkeypatch, crowd_share):
+    monkeypatch.setattr(chosen_paths, "_CROWD_SHARE_OF_PATHS", crowd_share)
     monkeypatch.setattr(chosen_paths, "_LEAF_SETS", 8)
     base, cousin = prose(1, 150), edited(prose(1, 150), 5, 0)
     rows = [(number, edited(base, number % 7, number)) for number in range(200)]
