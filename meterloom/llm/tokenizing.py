@@ -14,9 +14,11 @@ from meterloom.llm.batches import bounds_of
 from meterloom.llm.words import AS_WRITTEN, joined_bytes
 
 # How much text to encode at a time: the more, the larger the share of its words that are repeats.
-BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**22
 
-_REMEMBERED_BYTES = 2**26
+_IDS = pa.list_(pa.int32())
+_MEMORY = pa.schema({"word": pa.string(), "ids": _IDS})
+_REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 500
 
 # In UTF-8, every whitespace character beyond ASCII has one of these as its last byte but one.
@@ -36,49 +38,46 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.int32()))
+        self._memory = []
         self._is_wordwise = self._by_words(pa.array([_PROBE])).equals(self._by_texts(pa.array([_PROBE])))
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids for each text."""
         return self._by_words(texts) if self._is_wordwise else self._by_texts(texts)
 
-    def _by_texts(self, texts: pa.Array) -> pa.LargeListArray:
+    def _by_texts(self, texts: pa.Array) -> pa.ListArray:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, self._ids.type)
+        return pa.array(ids, _IDS)
 
-    def _by_words(self, texts: pa.Array) -> pa.LargeListArray:
+    def _by_words(self, texts: pa.Array) -> pa.ListArray:
         joined, text_bounds = joined_bytes(texts)
         cuts = _word_ends(joined, text_bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
         coded = words.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_bounds)), ids.values)
-
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct words. They move to the front of the memory, and its oldest words may drop out."""
-        position = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        used = position >= 0
-        entry = np.full(len(words), -1)
-        entry[position[used]] = np.flatnonzero(used)
-        new = np.flatnonzero(entry < 0)
-        entry[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))]).take(entry)
-
-        self._words = pa.concat_arrays([words, self._words.filter(~used)])
-        self._ids = pa.concat_arrays([ids, self._ids.filter(~used)])
-        room = len(self._words) * _REMEMBERED_BYTES // (self._words.nbytes + self._ids.nbytes + 1)
-        self._words, self._ids = self._words[:room], self._ids[:room]
-        return ids
-
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        encoded = [self._ids[:0]]
+        ids = self._look_up(coded.dictionary.cast(pa.string())).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_bounds)), ids.values)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. New ones join the memory, and the oldest then drop out if it is full."""
+        remembered = pa.Table.from_batches(self._memory, _MEMORY)
+        positions = pc.index_in(remembered["word"], words)
+        known = positions.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        learnt = pa.record_batch([words.take(new), self._encode_words(words.take(new))], schema=_MEMORY)
+        ids = pa.concat_arrays([*remembered["ids"].filter(positions.is_valid()).chunks, learnt["ids"]])
+        if len(learnt):
+            self._memory.append(learnt)
+        while sum(batch.nbytes for batch in self._memory) > _REMEMBERED_BYTES:
+            del self._memory[0]
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        encoded = [pa.array([], _IDS)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL].to_pylist()
             tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(some))
-            encoded.append(pa.LargeListArray.from_arrays(bounds_of(counts), pa.array(tokens.ids, pa.int32())))
+            encoded.append(pa.ListArray.from_arrays(bounds_of(counts), pa.array(tokens.ids, _IDS.value_type)))
         return pa.concat_arrays(encoded)
 
 
