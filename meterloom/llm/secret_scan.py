@@ -1,8 +1,9 @@
 """Find credentials in texts: one Aho-Corasick pass for all keywords, then patterns and checksums at the hits."""
 
+import heapq
 import string
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
@@ -31,13 +32,12 @@ class Scanner:
         for keyword, numbers in announced.items():
             self._automaton.add_word(keyword, (len(keyword), numbers))
         self._automaton.make_automaton()
+        self._longest = max(map(len, announced))
 
     def spans(self, text: str) -> list[Span]:
         """Each secret's kind, start and end, by start and then in the order of the rules."""
-        hits = self._automaton.iter(_folded(text))
-        starts = sorted((last + 1 - length, number) for last, (length, numbers) in hits for number in numbers)
         found, resume_at = [], [0] * len(self._rules)
-        for start, number in starts:
+        for start, number in self._keyword_hits(text):
             rule = self._rules[number]
             if start >= resume_at[number] and (match := rule.pattern.match(text, start)):
                 resume_at[number] = match.end()
@@ -54,6 +54,16 @@ class Scanner:
             covered = max(covered, end)
         return "".join(pieces) + text[covered:]
 
+    def _keyword_hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """Each hit's start and rule, in that order. The automaton reports hits by their end, so the last few wait."""
+        waiting = []
+        for last, (length, numbers) in self._automaton.iter(_folded(text)):
+            for number in numbers:
+                heapq.heappush(waiting, (last + 1 - length, number))
+            while waiting[0][0] <= last - self._longest:
+                yield heapq.heappop(waiting)
+        yield from sorted(waiting)
+
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """For each row: doc_id, text_hash and `secrets`, a list of (kind, start, end) in code points, end exclusive.

@@ -16,8 +16,9 @@ from meterloom.llm.secret_scan import Scanner, find_secrets, redact_secrets
 from tests.llm.support import ODD_ROWS, documents
 
 SCANNER = Scanner(RULES)
-FRAGMENTS = ["token", "PASSWORD", "passwd", "Api_Key", "apikey", "ſecret", "toKen", "secret", "AKIA", "=", ":", " "]
+FRAGMENTS = ["token", "PASSWORD", "passwd", "Api_Key", "apikey", "secret", "AKIA", "=", ":", " "]
 FRAGMENTS += ['"', "\n", "é", "🙂", "deadbeef", "DEADBEEF", "01234567", "4111", "1111", "-", "x"]
+FRAGMENTS += ["\N{LATIN SMALL LETTER LONG S}ecret", "to\N{KELVIN SIGN}en"]
 
 
 def without_prefilter(text):
