@@ -74,7 +74,8 @@ def train_mixing_model(training: DataFrame, max_table_bits: int = 22) -> MixingM
     windows = written(partial.groupBy("window").agg(F.sum("count").alias("count")), "windows")
     distinct = windows.count()
     slots = 2 ** min((64 * distinct).bit_length(), max_table_bits)
-    counts = training.sparkSession.sparkContext.broadcast(accumulate(windows, _count_bits, (slots, 2)).astype(np.float32))
+    table = accumulate(windows, _count_bits, (slots, 2)).astype(np.float32)
+    counts = training.sparkSession.sparkContext.broadcast(table)
 
     def learn(share: pa.Table) -> pa.Table:
         share = share.sort_by("window")

@@ -29,7 +29,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_tokens: int =
     """
     partial = keyed_texts(training).select("text").mapInArrow(_count_tokens, "token long, count long")
     counts = written(partial.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
-    spectrum = counts.groupBy("count").agg(F.count("*").alias("tokens")).toPandas().sort_values("count", ascending=False)
+    spectrum = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().to_pandas()
+    spectrum = spectrum.sort_values("count", ascending=False)
     total, distinct = int(spectrum["count"] @ spectrum["tokens"]), int(spectrum["tokens"].sum())
     too_rare = max(spectrum["count"][spectrum["tokens"].cumsum() > broadcast_tokens], default=0)
     frequent = counts.where(F.col("count") > too_rare).toArrow().to_pandas()

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from meterloom.llm.batches import bounds_of, ranges
+from meterloom.llm.batches import bounds_of, ranges, segment_sums
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
@@ -27,10 +27,6 @@ class Words(NamedTuple):
     hashes: np.ndarray
     bounds: np.ndarray
 
-    def owners(self) -> np.ndarray:
-        """The number of the text that each word is in."""
-        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-
     def places(self) -> np.ndarray:
         """How many words precede each word in its text."""
         return ranges(0, np.diff(self.bounds))
@@ -87,5 +83,5 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     firsts = np.repeat(starts[long], further) + 8 * ranges(1, further)
-    hashes[long] += np.add.reduceat(hash_chunks(firsts, np.repeat(ends[long], further) - firsts), bounds_of(further)[:-1])
+    hashes[long] += segment_sums(hash_chunks(firsts, np.repeat(ends[long], further) - firsts), bounds_of(further))
     return hashes

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 _SYLLABLES = ["ba", "ke", "li", "mo", "nu", "ré", "sta", "tor", "ung", "vi", "wel", "zo"]
-VOCABULARY = [a + b + c + d for d in ["", *_SYLLABLES[:3]] for c in ["", *_SYLLABLES] for b in _SYLLABLES for a in _SYLLABLES]
+_ENDINGS = [third + fourth for fourth in ["", *_SYLLABLES[:3]] for third in ["", *_SYLLABLES]]
+VOCABULARY = [first + second + ending for ending in _ENDINGS for second in _SYLLABLES for first in _SYLLABLES]
 _FREQUENCIES = [1 / rank for rank in range(3, len(VOCABULARY) + 3)]
 
 # Names that the operators use for their own columns.

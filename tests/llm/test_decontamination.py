@@ -38,7 +38,8 @@ def test_sample_leaks_are_exactly_the_quoted_items(spark, sample_tables):
     items = queries.read_table(spark, sample_tables, "benchmark").collect()
     texts = [(row.doc_id, row.text.upper()) for row in queries.read_table(spark, sample_tables).collect()]
     quoted = [(doc_id, item.item_id) for doc_id, text in texts for item in items if item.text.upper() in text]
-    assert quoted and sorted(queries.benchmark_leaks(spark, sample_tables)["doc_id", "item_id"].collect()) == sorted(quoted)
+    leaks = queries.benchmark_leaks(spark, sample_tables).select("doc_id", "item_id")
+    assert quoted and sorted(leaks.collect()) == sorted(quoted)
 
 
 @pytest.mark.parametrize("search", [LeakSearch(rank=64), LeakSearch(block_bytes=30_000)], ids=["low rank", "blocks"])
@@ -67,7 +68,7 @@ def test_a_reordered_question_counts_only_with_its_answer(spark):
 
 def test_the_space_is_nearly_the_exact_svd_and_search_recalls_what_brute_force_finds(spark):
     items = [prose(7000 + number, 48) for number in range(150)]
-    texts = [f"{prose(number, number % 40)} {edited(items[number % 150], number % 30, number)}" for number in range(450)]
+    texts = [f"{prose(seed, seed % 40)} {edited(item, seed % 30, seed)}" for seed, item in enumerate(items * 3)]
     asked, terms = passage_terms(items), passage_terms(texts)
     idf, sample = weigh_and_sample(keyed_texts(documents(spark, enumerate(texts))), len(asked))
     space = fit_space(idf, sample, asked, 128)

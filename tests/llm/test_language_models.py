@@ -63,7 +63,8 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
 
 def test_unseen_prose_costs_less_than_its_shuffled_letters_and_less_than_before_learning(spark, model):
     text = prose(1000, 2000)
-    fluent, shuffled, again = bits_per_byte(spark, model, [text, "".join(random.Random(0).sample(text, len(text))), text])
+    letters = "".join(random.Random(0).sample(text, len(text)))
+    fluent, shuffled, again = bits_per_byte(spark, model, [text, letters, text])
     (untrained,) = bits_per_byte(spark, MixingModel(model.counts, context_mixing._initial_parameters()), [text])
     assert fluent == again and 3 * fluent < shuffled and fluent < 0.97 * untrained
 

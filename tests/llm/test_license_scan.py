@@ -36,7 +36,8 @@ def test_altered_repeated_and_merely_mentioned_licenses(spark):
     twice = "é All rights reserved. All rights reserved."
     late = prose(3, 50_000) + " Released under the terms of the MIT License."
     mentions = "She studied at MIT, reserved all seats and wrote on GNU, the Apache people and public rights."
-    altered, repeated, at_the_end, mentioned, halved = notices_of(spark, [reworded, twice, late, mentions, reworded[:250]])
+    texts = [reworded, twice, late, mentions, reworded[:250]]
+    altered, repeated, at_the_end, mentioned, halved = notices_of(spark, texts)
     assert [notice.license for notice in altered] == ["MIT"] and 0.9 < altered[0].coverage < 1
     assert [(notice.start, notice.end) for notice in repeated] == [(2, 21), (23, 42)]
     assert [late[notice.start : notice.end] for notice in at_the_end] == ["Released under the terms of the MIT License"]

@@ -15,7 +15,7 @@ from meterloom.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.support import ODD_ROWS, prose
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = [*"ab.,'sZ1 \n\t\x1f\x85  　́éΣİ🙂", "  ", "word", "<|endoftext|>"]
+FRAGMENTS = [*"ab.,'sZ1 \n\t\x1f\x85\xa0\u2003\u3000\u0301éΣİ🙂", "  ", "word", "<|endoftext|>"]
 
 
 @cache

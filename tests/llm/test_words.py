@@ -13,9 +13,8 @@ TEXTS = st.lists(st.text("aAbÉé \n\x0b\x00\x1f ", max_size=40), min_size=1, m
 @given(TEXTS)
 def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
     words = split_words(pa.array(["cut off", *texts])[1:], LOWER_CASE)
-    expected = [(number, word) for number, text in enumerate(texts) for word in lower_words(text)]
-    assert words.owners().tolist() == [number for number, _ in expected]
-    spellings = [word for _, word in expected]
+    assert (words.bounds[1:] - words.bounds[:-1]).tolist() == [len(lower_words(text)) for text in texts]
+    spellings = [word for text in texts for word in lower_words(text)]
     assert len(set(spellings)) == len(set(words.hashes)) == len(set(zip(spellings, words.hashes)))
 
 
