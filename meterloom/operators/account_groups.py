@@ -12,13 +12,16 @@ from meterloom.operators.customers import listed_meters, listings
 from meterloom.operators.joins import lookup_join
 from meterloom.workspace import checkpoint, written
 
+_LINKS_PER_TASK = 250_000
+
 
 def account_groups(customers: DataFrame, readings: DataFrame) -> DataFrame:
     """Each listed account with its group, named after the lowest account, and the group's size and usage."""
     meters = listed_meters(customers)
     # Linking every account of a meter to the one that holds it connects them all without forming pairs.
     holders = lookup_join(listings(customers), meters.withColumnRenamed("account_id", "holder"), ["meter_id"])
-    links = holders.select("account_id", "holder").where(F.col("account_id") != F.col("holder")).distinct()
+    links = holders.select("account_id", "holder").where(F.col("account_id") != F.col("holder"))
+    links = written(links.distinct(), "links")
     usage = readings.groupBy("meter_id").agg(total("kwh").alias("kwh"))
     holdings = (
         meters.join(usage, "meter_id", "left")
@@ -38,24 +41,21 @@ def account_groups(customers: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
-    """For `links` of two bigint columns, every `node` with the one node that stands for its `component`.
+    """For stored `links` of two bigint columns, every `node` with the one node that stands for its `component`.
 
     Each task solves the part of the graph that it holds. Nodes that several tasks saw link those tasks'
     representatives, which makes a smaller graph to solve in the same way. Representatives are picked by a hash
     that changes with `depth`, so even a long chain shrinks by a steady factor and the depth is logarithmic.
     """
     one, other = links.columns
+    tasks = links.count() // _LINKS_PER_TASK + 1
     both_ways = links.select(F.explode(F.array(F.array(one, other), F.array(other, one))).alias("ends"))
     neighbourhoods = both_ways.select(F.col("ends")[0].alias("node"), F.col("ends")[1].alias("neighbour"))
-    roots = written(
-        neighbourhoods.hint("rebalance", "node").mapInPandas(
-            lambda batches: _local_roots(batches, depth), "node bigint, root bigint"
-        ),
-        "roots",
-    )
+    parts = neighbourhoods.hint("rebalance", "node").sortWithinPartitions("node").coalesce(tasks)
+    roots = written(parts.mapInPandas(lambda rows: _roots_by_part(rows, depth), "node bigint, root bigint"), "roots")
     chosen = roots.groupBy("node").agg(F.min("root").alias("chosen"))
     disputed = lookup_join(roots, chosen, ["node"]).where(F.col("root") != F.col("chosen"))
-    remaining = written(disputed.select("root", "chosen").distinct(), "links")
+    remaining = written(disputed.select("root", "chosen").distinct().coalesce(tasks), "links")
     if remaining.isEmpty():
         return chosen.toDF("node", "component")
     merged = connected_components(remaining, depth + 1).toDF("chosen", "component")
@@ -63,12 +63,20 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     return written(nodes.select("node", F.coalesce("component", "chosen").alias("component")), "components")
 
 
-def _local_roots(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """The components of one partition's links, whose size the rebalancing shuffle has bounded."""
-    pieces = [batch.to_numpy(np.int64) for batch in batches]
-    if not pieces:
-        return
-    nodes, ends = np.unique(np.concatenate(pieces), return_inverse=True)
+def _roots_by_part(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+    """Solve a task's links, in several parts if a node with very many links has made them too many for one."""
+    pieces = []
+    for batch in batches:
+        pieces.append(batch.to_numpy(np.int64))
+        if sum(map(len, pieces)) >= 4 * _LINKS_PER_TASK:
+            yield _local_roots(np.concatenate(pieces), seed)
+            pieces = []
+    if pieces:
+        yield _local_roots(np.concatenate(pieces), seed)
+
+
+def _local_roots(links: np.ndarray, seed: int) -> pd.DataFrame:
+    nodes, ends = np.unique(links, return_inverse=True)
     by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
     left, right = np.argsort(by_priority)[ends.reshape(-1, 2)].T
     root = np.arange(len(nodes))
@@ -76,4 +84,4 @@ def _local_roots(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.Data
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root[root] != root).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes[by_priority], "root": nodes[by_priority][root]})
+    return pd.DataFrame({"node": nodes[by_priority], "root": nodes[by_priority][root]})

@@ -51,7 +51,8 @@ def test_the_previous_row_is_found_across_slices(spark, cuts):
     assert rows_of(result, "id", "previous") == expected
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+def test_components_follow_long_chains_and_hubs(spark, monkeypatch):
+    monkeypatch.setattr("meterloom.operators.account_groups._LINKS_PER_TASK", 20)
     chain, hub = list(range(150)), list(range(1000, 1200))
     links = [*zip(chain, chain[1:]), *((spoke, hub[77]) for spoke in hub), (-5, -5), (2**63 - 1, -(2**63))]
     members = defaultdict(list)
