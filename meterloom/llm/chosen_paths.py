@@ -4,7 +4,8 @@ All sets start at a tree's root. A node selects 1 / threshold signature position
 sets to the children named by the set's minwise tokens there. So a pair at the threshold expects to stay together
 in one child, while less similar pairs drift apart. Small nodes are compared exhaustively, and independent trees
 make up for the pairs that one tree separates. Since only connectivity is wanted, links that close a cycle are
-mostly left out, and a group of n near copies gives about n links.
+mostly left out, and a group of n near copies gives about n links. Nodes that branching cannot make small are
+compared in blocks.
 """
 
 import itertools
@@ -20,11 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.llm.batches import run_starts
-from meterloom.llm.corpus import document_key, join_groups
+from meterloom.llm.corpus import StepWriter, document_key, join_groups
 from meterloom.llm.shingles import SIGNATURE_TOKENS, TOKEN_BYTES, overlaps, shingle_sets
 from meterloom.operators.joins import broadcast_if_small
 from meterloom.operators.ordering import top_rows
-from meterloom.session import shuffle_partitions
 from meterloom.workspace import written
 
 # Measuring nodes takes a shuffle, so trees grow by several levels between measurements.
@@ -67,54 +67,140 @@ class Similarity:
         return next(trees for trees in itertools.count(1) if np.dot(chance, separated**trees) <= 1 - self.recall)
 
 
-def similar_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs (`one`, `other`) of set ids that connect all similar sets, each confirmed on the full sets.
-
-    The stored `sets` have set_id, n_shingles, signature, and the doc_id and text_hash of one of the `texts`.
-    """
-    roots = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(similarity.trees()))))
-    leaves, large = _descend(roots, similarity)
-    if large.isEmpty():
-        return _compare(leaves, _fetch(leaves, sets, texts), similarity)
-
-    seated = _with_centres(large)
-    crowds, large = _merge_crowds(seated, similarity)
-    for _ in range(_STEPS - 1):
+@dataclass(frozen=True)
+class ChosenPathJoin:
+    """Joins stored `sets`, which have set_id, n_shingles, signature and the doc_id and text_hash of one of `texts`."""
+
+    sets: DataFrame
+    texts: DataFrame
+    similarity: Similarity
+    store: StepWriter
+
+    def links(self) -> DataFrame:
+        """Pairs (`one`, `other`) of set ids that connect all similar sets, each confirmed on the full sets."""
+        roots = self.sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(self.similarity.trees()))))
+        leaves, large = self._descend(roots)
         if large.isEmpty():
-            break
-        signatures = _of_sets(sets.select("set_id", "signature"), large)
-        deeper, large = _descend(large.join(signatures, "set_id"), similarity)
-        leaves = leaves.union(deeper)
-    crowds = crowds.union(large)
-    set_texts = _fetch(leaves.select("set_id").union(crowds.select("set_id")), sets, texts)
-
-    # Most members of a crowd are similar to its centre. Once linked to it, they need not meet each other.
-    centres = _of_sets(seated, crowds).groupBy("set_id", "n_shingles").agg(F.max("centre").alias("centre"))
-    centres = written(centres.where(F.col("set_id") != F.col("centre.set_id")), "centres")
-    pairs = _spoke_leaves(centres)
-    spokes = _compare(pairs, _of_sets(set_texts, pairs), similarity)
-    ends = F.col("set_id"), F.col("centre.set_id")
-    attached = centres.join(spokes, [F.least(*ends) == spokes["one"], F.greatest(*ends) == spokes["other"]], "semi")
-    labelled = crowds.join(attached.select(*ends).toDF("set_id", "label"), "set_id", "left")
-    rest = _block_leaves(written(labelled.withColumn("label", F.coalesce("label", "set_id")), "crowds"))
-    return spokes.union(_compare(leaves.unionByName(rest), set_texts, similarity))
-
-
-def _descend(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Take one step down the trees. Returns the members of the small nodes (leaves) and those of the large ones."""
-    for _ in range(_LEVELS_PER_STEP):
-        members = _branch(members, similarity.threshold)
-    members = members.select("node", "set_id", "n_shingles")
-    nodes = members.groupBy("node").agg(
-        F.count("*").alias("size"),
-        (F.sum(_leaf_share()) <= 1).alias("is_small"),
-        # Naming a leaf after its members lets the many nodes with the same members be compared only once.
-        F.bit_xor(F.xxhash64("set_id")).alias("leaf"),
-        F.min("set_id").alias("anchor"),
-    )
-    placed = written(join_groups(members, written(nodes.where(F.col("size") > 1), "nodes"), "node", "size"), "members")
-    leaves = placed.where("is_small").select("leaf", "anchor", "set_id", "n_shingles")
-    return leaves, placed.where(~F.col("is_small")).select(members.columns)
+            return self._compare(leaves, self._fetch(leaves))
+
+        seated = self._with_centres(large)
+        crowds, large = self._merge_crowds(seated)
+        for _ in range(_STEPS - 1):
+            if large.isEmpty():
+                break
+            signatures = _of_sets(self.sets.select("set_id", "signature"), large)
+            deeper, large = self._descend(large.join(signatures, "set_id"))
+            leaves = leaves.union(deeper)
+        crowds = crowds.union(large)
+        set_texts = self._fetch(leaves.select("set_id").union(crowds.select("set_id")))
+        spokes, labelled = self._link_to_centres(crowds, seated, set_texts)
+        return spokes.union(self._compare(leaves.unionByName(self._block_leaves(labelled)), set_texts))
+
+    def _descend(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Take one step down the trees. Returns the members of small nodes (leaves) and those of large ones."""
+        for _ in range(_LEVELS_PER_STEP):
+            members = _branch(members, self.similarity.threshold)
+        members = members.select("node", "set_id", "n_shingles")
+        nodes = members.groupBy("node").agg(
+            F.count("*").alias("size"),
+            (F.sum(_leaf_share()) <= 1).alias("is_small"),
+            # Naming a leaf after its members lets the many nodes with the same members be compared only once.
+            F.bit_xor(F.xxhash64("set_id")).alias("leaf"),
+            F.min("set_id").alias("anchor"),
+        )
+        shared = self.store(nodes.where(F.col("size") > 1), "nodes")
+        placed = self.store(join_groups(members, shared, "node", "size"), "members")
+        leaves = placed.where("is_small").select("leaf", "anchor", "set_id", "n_shingles")
+        return leaves, placed.where(~F.col("is_small")).select(members.columns)
+
+    def _with_centres(self, large: DataFrame) -> DataFrame:
+        """Add each node's `centre`: of its members, the one that is in the most large nodes."""
+        nodes_joined = F.count("*").over(Window.partitionBy("set_id")).alias("nodes")
+        rated = large.withColumn("rating", F.struct(nodes_joined, "set_id", "n_shingles"))
+        nodes = rated.groupBy("node").agg(F.max("rating").alias("centre"), F.count("*").alias("size"))
+        return self.store(join_groups(large, self.store(nodes, "nodes"), "node", "size"), "seated")
+
+    def _merge_crowds(self, seated: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of crowds, and those of the other large nodes.
+
+        A crowd is a group of near copies, which branching would only multiply. It shows as many nodes with one
+        centre and largely the same members. They become a single node.
+        """
+        paths = self.similarity.trees() / self.similarity.threshold**_LEVELS_PER_STEP
+        families = seated.groupBy("centre").agg(
+            F.count("*").alias("seats"),
+            (F.count("*") >= _CROWD_SHARE_OF_PATHS * paths * F.count_distinct("set_id")).alias("is_crowd"),
+        )
+        judged = join_groups(seated, self.store(families, "families"), "centre", "seats")
+        node = F.when(F.col("is_crowd"), F.xxhash64("centre")).otherwise(F.col("node")).alias("node")
+        merged = self.store(judged.select(node, "set_id", "n_shingles", "is_crowd").distinct(), "merged")
+        return merged.where("is_crowd").drop("is_crowd"), merged.where(~F.col("is_crowd")).drop("is_crowd")
+
+    def _fetch(self, members: DataFrame) -> DataFrame:
+        """One text for each set among the members."""
+        wanted = self.sets.join(members.select("set_id").distinct(), "set_id", "semi")
+        keys = broadcast_if_small(self.store(wanted.select("set_id", "doc_id", "text_hash"), "wanted"))
+        found = self.texts.select(document_key(), "text").join(keys.select(document_key(), "set_id"), "key")
+        return self.store(top_rows(found, ["set_id"], ["key"], 1).select("set_id", "text"), "texts")
+
+    def _link_to_centres(self, crowds: DataFrame, seated: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Compare each member of a crowd with its best centre. Returns the links, and the crowds with a `label`.
+
+        The label is the centre if the member is linked to it, else the member itself. Those with one label are
+        connected already and need not meet each other.
+        """
+        member, centre = F.col("set_id"), F.col("centre.set_id")
+        best = _of_sets(seated, crowds).groupBy("set_id", "n_shingles").agg(F.max("centre").alias("centre"))
+        best = self.store(best.where(member != centre), "centres")
+        ends = F.array(F.struct("set_id", "n_shingles"), F.col("centre").dropFields("nodes"))
+        pairs = best.select(member.alias("leaf"), member.alias("anchor"), F.inline(ends))
+        spokes = self._compare(pairs, _of_sets(texts, pairs))
+        is_spoke = [F.least(member, centre) == spokes["one"], F.greatest(member, centre) == spokes["other"]]
+        labels = best.join(spokes, is_spoke, "semi").select(member, centre.alias("label"))
+        labelled = crowds.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", member))
+        return spokes, self.store(labelled, "crowds")
+
+    def _block_leaves(self, crowds: DataFrame) -> DataFrame:
+        """Leaves in which each stray of a crowd, a set without the crowd's main label, meets all its other members.
+
+        Strays and the rest are cut into blocks of half a leaf, and each block of strays is paired with every block.
+        So no task is overloaded and nothing is left out, but the work is that of strays times members.
+        """
+        labels = crowds.groupBy("node", "label").agg(F.count("*").alias("size"), F.sum(_leaf_share()).alias("share"))
+        nodes = labels.groupBy("node").agg(
+            F.sum("size").alias("size"),
+            F.max_by("label", "share").alias("main_label"),
+            F.ceil(2 * F.max("share")).alias("main_blocks"),
+            F.ceil(2 * (F.sum("share") - F.max("share"))).alias("stray_blocks"),
+        )
+        main_blocks, stray_blocks, spread = F.col("main_blocks"), F.col("stray_blocks"), F.xxhash64("set_id")
+        is_stray = F.col("label") != F.col("main_label")
+        block = F.when(is_stray, F.pmod(spread, stray_blocks)).otherwise(stray_blocks + F.pmod(spread, main_blocks))
+        partners = F.sequence(F.lit(0), F.when(is_stray, stray_blocks + main_blocks).otherwise(stray_blocks) - 1)
+        leaf = F.xxhash64("node", F.least(block, F.col("partner")), F.greatest(block, F.col("partner")))
+        return (
+            join_groups(crowds, self.store(nodes.where(stray_blocks > 0), "nodes"), "node", "size")
+            .withColumn("partner", F.explode(partners))
+            .select(leaf.alias("leaf"), leaf.alias("anchor"), "set_id", "n_shingles")
+        )
+
+    def _compare(self, leaves: DataFrame, set_texts: DataFrame) -> DataFrame:
+        """Compare within each leaf. Leaves with one anchor overlap, so they share a tile, which gets each text once."""
+        seats = leaves.groupBy("anchor", "set_id", "n_shingles").agg(F.collect_set("leaf").alias("leaves"))
+        seats, similarity = self.store(seats, "seats"), self.similarity
+        (load,) = seats.agg(F.sum(F.col("n_shingles") + _ROW_COST_IN_SHINGLES)).first()
+        tiles = (load or 0) // _SHINGLES_PER_TILE + leaves.sparkSession.sparkContext.defaultParallelism
+        in_tiles = seats.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tiles)).alias("tile"), "set_id").agg(
+            F.flatten(F.collect_list("leaves")).alias("leaves")
+        )
+
+        def links(tile: pa.Table) -> pa.Table:
+            rows = np.array(list(_spanning_links(tile, similarity)), np.int64).reshape(-1, 2)
+            ends = tile["set_id"].to_numpy()[rows]
+            return pa.table({"one": ends.min(axis=1), "other": ends.max(axis=1)})
+
+        with_texts = in_tiles.hint("merge").join(set_texts, "set_id")
+        return written(with_texts.groupBy("tile").applyInArrow(links, "one long, other long"), "links")
 
 
 def _branch(members: DataFrame, threshold: float) -> DataFrame:
@@ -135,88 +221,6 @@ def _of_sets(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(members.select("set_id")), "set_id", "semi")
 
 
-def _fetch(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """One text for each set among the members."""
-    wanted = sets.select("set_id", "doc_id", "text_hash").join(members.select("set_id").distinct(), "set_id", "semi")
-    keys = broadcast_if_small(written(wanted, "wanted")).select(document_key(), "set_id")
-    found = texts.select(document_key(), "text").join(keys, "key")
-    return written(top_rows(found, ["set_id"], ["key"], 1).select("set_id", "text"), "texts")
-
-
-def _with_centres(large: DataFrame) -> DataFrame:
-    """Add each node's `centre`: of its members, the one that is in the most large nodes."""
-    nodes_joined = F.count("*").over(Window.partitionBy("set_id")).alias("nodes")
-    rated = large.withColumn("rating", F.struct(nodes_joined, "set_id", "n_shingles"))
-    nodes = written(rated.groupBy("node").agg(F.max("rating").alias("centre"), F.count("*").alias("size")), "nodes")
-    return written(join_groups(large, nodes, "node", "size"), "seated")
-
-
-def _merge_crowds(seated: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The members of crowds, and those of the other large nodes.
-
-    A crowd is a group of near copies, which branching would only multiply. It shows as many nodes with one centre
-    and largely the same members. They become a single node.
-    """
-    paths = similarity.trees() / similarity.threshold**_LEVELS_PER_STEP
-    families = seated.groupBy("centre").agg(
-        F.count("*").alias("seats"),
-        (F.count("*") >= _CROWD_SHARE_OF_PATHS * paths * F.count_distinct("set_id")).alias("is_crowd"),
-    )
-    judged = join_groups(seated, written(families, "families"), "centre", "seats")
-    node = F.when(F.col("is_crowd"), F.xxhash64("centre")).otherwise(F.col("node")).alias("node")
-    merged = written(judged.select(node, "set_id", "n_shingles", "is_crowd").distinct(), "merged")
-    return merged.where("is_crowd").drop("is_crowd"), merged.where(~F.col("is_crowd")).drop("is_crowd")
-
-
-def _spoke_leaves(centres: DataFrame) -> DataFrame:
-    """A leaf of two for each set and its centre."""
-    ends = F.array(F.struct("set_id", "n_shingles"), F.col("centre").dropFields("nodes"))
-    return centres.select(F.col("set_id").alias("leaf"), F.col("set_id").alias("anchor"), F.inline(ends))
-
-
-def _block_leaves(crowds: DataFrame) -> DataFrame:
-    """Leaves in which each stray of a crowd, a set without the crowd's main label, meets all its other members.
-
-    Strays and the rest are cut into blocks of half a leaf. Each block of strays is paired with every block.
-    """
-    labels = crowds.groupBy("node", "label").agg(F.count("*").alias("size"), F.sum(_leaf_share()).alias("share"))
-    nodes = labels.groupBy("node").agg(
-        F.sum("size").alias("size"),
-        F.max_by("label", "share").alias("main_label"),
-        F.ceil(2 * F.max("share")).alias("main_blocks"),
-        F.ceil(2 * (F.sum("share") - F.max("share"))).alias("stray_blocks"),
-    )
-    main_blocks, stray_blocks, spread = F.col("main_blocks"), F.col("stray_blocks"), F.xxhash64("set_id")
-    is_stray = F.col("label") != F.col("main_label")
-    block = F.when(is_stray, F.pmod(spread, stray_blocks)).otherwise(stray_blocks + F.pmod(spread, main_blocks))
-    partners = F.sequence(F.lit(0), F.when(is_stray, stray_blocks + main_blocks).otherwise(stray_blocks) - 1)
-    leaf = F.xxhash64("node", F.least(block, F.col("partner")), F.greatest(block, F.col("partner")))
-    return (
-        join_groups(crowds, written(nodes.where(stray_blocks > 0), "nodes"), "node", "size")
-        .withColumn("partner", F.explode(partners))
-        .select(leaf.alias("leaf"), leaf.alias("anchor"), "set_id", "n_shingles")
-    )
-
-
-def _compare(leaves: DataFrame, set_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare within each leaf. Leaves with one anchor overlap, so they share a tile, which gets each text once."""
-    seats = leaves.groupBy("anchor", "set_id", "n_shingles").agg(F.collect_set("leaf").alias("leaves"))
-    seats = written(seats, "seats")
-    (load,) = seats.agg(F.sum(F.col("n_shingles") + _ROW_COST_IN_SHINGLES)).first()
-    tiles = (load or 0) // _SHINGLES_PER_TILE + shuffle_partitions(leaves.sparkSession)
-    in_tiles = seats.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tiles)).alias("tile"), "set_id").agg(
-        F.flatten(F.collect_list("leaves")).alias("leaves")
-    )
-
-    def links(tile: pa.Table) -> pa.Table:
-        rows = np.array(list(_spanning_links(tile, similarity)), np.int64).reshape(-1, 2)
-        ends = tile["set_id"].to_numpy()[rows]
-        return pa.table({"one": ends.min(axis=1), "other": ends.max(axis=1)})
-
-    with_texts = in_tiles.hint("merge").join(set_texts, "set_id")
-    return written(with_texts.groupBy("tile").applyInArrow(links, "one long, other long"), "links")
-
-
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Pairs of a tile's rows that share a leaf and are similar, but for those already connected in the tile."""
     sets = shingle_sets(tile["text"].combine_chunks(), similarity.width)

@@ -1,12 +1,18 @@
 """How documents are identified, and how decisions about them are applied to a corpus."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.operators.joins import broadcast_if_small
 from meterloom.operators.ordering import top_rows
+from meterloom.workspace import written
+
+StepWriter = Callable[[DataFrame, str], DataFrame]
 
 _MOST_HOT_GROUPS = 4096
+_DOCUMENTS_PER_FILE = 20_000
 
 
 def whole_text() -> Column:
@@ -51,6 +57,13 @@ def join_groups(members: DataFrame, groups: DataFrame, key: str, size: str) -> D
     return members.join(hot, key).unionByName(others)
 
 
+def step_writer(stored_docs: DataFrame) -> StepWriter:
+    """Like `written`, for a job with many steps: its files follow the corpus's size, not the shuffle partitions."""
+    cores = stored_docs.sparkSession.sparkContext.defaultParallelism
+    files = max(stored_docs.count() // _DOCUMENTS_PER_FILE, cores)
+    return lambda rows, purpose: written(rows.coalesce(files), purpose)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each row as one struct beside its key, so that no column name can clash."""
     return keyed_texts(docs, F.struct("*").alias("row")).select(document_key(), "row")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.batches import map_texts
-from meterloom.llm.chosen_paths import Similarity, similar_links
-from meterloom.llm.corpus import join_groups, keyed_texts, one_row_each
+from meterloom.llm.chosen_paths import ChosenPathJoin, Similarity
+from meterloom.llm.corpus import join_groups, keyed_texts, one_row_each, step_writer
 from meterloom.llm.shingles import shingle_sets, sketch
 from meterloom.operators.account_groups import connected_components
 from meterloom.workspace import written
@@ -23,22 +23,24 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     texts = keyed_texts(docs)
     sketches = map_texts(texts, lambda: lambda batch: sketch(shingle_sets(batch, similarity.width)), columns)
     sketches = written(sketches, "sketches")
+    store = step_writer(sketches)
     is_blank = F.col("n_shingles") == 0
     seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
 
     distinct = sketches.where(~is_blank).groupBy("digest", "n_shingles").agg(
         F.count("*").alias("copies"), F.min(seniority).alias("senior"), F.first("signature").alias("signature")
     )
-    sets = written(distinct.select("*", "senior.*", F.monotonically_increasing_id().alias("set_id")), "sets")
-    components = connected_components(similar_links(sets, texts, similarity)).toDF("set_id", "component")
+    sets = store(distinct.select("*", "senior.*", F.monotonically_increasing_id().alias("set_id")), "sets")
+    links = ChosenPathJoin(sets, texts, similarity, store).links()
+    components = connected_components(links).toDF("set_id", "component")
     grouped = sets.join(components, "set_id", "left").select(
         "digest", "copies", "senior", F.coalesce("component", "set_id").alias("component")
     )
-    grouped = written(grouped, "groups")
+    grouped = store(grouped, "groups")
     keepers = grouped.groupBy("component").agg(F.min("senior").alias("keeper"), F.sum("copies").alias("size"))
 
     members = join_groups(sketches.where(~is_blank), grouped, "digest", "copies")
-    judged = join_groups(members, written(keepers, "keepers"), "component", "size")
+    judged = join_groups(members, store(keepers, "keepers"), "component", "size")
     blanks = sketches.where(is_blank).withColumn("keeper", seniority)
     return judged.select(*blanks.columns).union(blanks).select(
         "doc_id",
