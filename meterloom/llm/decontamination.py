@@ -7,7 +7,7 @@ most is there, some of it in order, and the item's answer is there too.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 import numpy as np
@@ -111,7 +111,7 @@ def _search_block(
     if not len(items):
         return spark.createDataFrame(_LEAKS.empty_table())
     space = fit_space(idf, sample, cut_passages(plain_words(items["text"].combine_chunks())).terms, search.rank)
-    shared = spark.sparkContext.broadcast((items, tuple(space)))
+    shared = spark.sparkContext.broadcast((items, astuple(space)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, arrays = shared.value
@@ -134,8 +134,8 @@ class _Detector:
         passages, best = cut_passages(words), {}
         for passage, query, cosine in self._search.hits(passages.terms):
             row, item = passages.owners[passage], self._queries.owners[query]
-            evidence = self._evidence(_words_of(words, row), passages.offsets[passage], item, self._queries.offsets[query])
-            if evidence:
+            at, item_at = passages.offsets[passage], self._queries.offsets[query]
+            if evidence := self._evidence(_words_of(words, row), at, item, item_at):
                 best[row, item] = max(best.get((row, item), ()), (*evidence, cosine))
         rows = [
             (batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), self._ids[item], *evidence)
