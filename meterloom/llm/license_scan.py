@@ -15,6 +15,7 @@ from meterloom.llm.corpus import keyed_texts
 from meterloom.llm.license_templates import TEMPLATES, Template
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_FEWEST_SPARE_WORDS = 3
 
 
 class Notice(NamedTuple):
@@ -30,9 +31,9 @@ class Notice(NamedTuple):
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """For each row: doc_id, text_hash and its `notices` in order, with spans in code points, end exclusive.
 
-    Case, punctuation and line breaks don't matter. A notice may be up to half as long again as its template. Of
-    overlapping notices, the one with the most aligned words stays; on a tie, the best covered and then the first
-    by name. A null, empty or unmarked text has an empty list. Nothing is shuffled.
+    Case, punctuation and line breaks don't matter. A notice may be longer than its template by half, or by three
+    words. Of overlapping notices, the one with the most aligned words stays; on a tie, the best covered and then
+    the first by name. A null, empty or unmarked text has an empty list. Nothing is shuffled.
     """
 
     def prepare() -> Callable[[pa.Array], list]:
@@ -83,6 +84,10 @@ def _longest_rising_chain(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, i
     return chain[::-1]
 
 
+def _spare_words(wording: Sequence[str]) -> int:
+    return max(len(wording) // 2, _FEWEST_SPARE_WORDS)
+
+
 class _Matcher:
     """Aligns each template around every occurrence of its cue, the first of its required words."""
 
@@ -112,7 +117,7 @@ class _Matcher:
         for at, word in enumerate(words):
             for name, wording, required in self._by_cue.get(word, ()):
                 # The close fit comes as well as the wide one, in which a neighbouring notice can hide the anchors.
-                for slack in (0, len(wording) // 2):
+                for slack in (0, _spare_words(wording)):
                     first = max(at - wording.index(word) - slack, 0)
                     window = words[first : first + len(wording) + 2 * slack]
                     if aligned := self._aligned(window, wording, required):
@@ -125,4 +130,4 @@ class _Matcher:
             return []
         aligned = [at for at, _ in patience_alignment(window, wording)]
         is_covered = len(aligned) / len(wording) >= self._min_coverage and required <= {window[at] for at in aligned}
-        return aligned if is_covered and aligned[-1] - aligned[0] < len(wording) + len(wording) // 2 else []
+        return aligned if is_covered and aligned[-1] - aligned[0] < len(wording) + _spare_words(wording) else []
