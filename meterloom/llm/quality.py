@@ -1,8 +1,9 @@
 """Select good documents by importance resampling (Xie et al., "Data Selection for Language Models", 2023).
 
 Two bag-of-hashed-n-grams models are counted: one on the documents labelled good, one on the whole corpus. A text's
-importance weight is the ratio of its probabilities under them. Adding Gumbel noise to the log weights and taking
-the top k draws k documents without replacement, in proportion to their weights.
+importance weight is the ratio of its probabilities under them. The method compares examples of one length, so a
+longer text's log weight, summed over all its words, is scaled to that length. Adding Gumbel noise to the log weights
+and taking the top k draws k documents without replacement, in proportion to their weights.
 """
 
 from collections.abc import Callable
@@ -22,6 +23,7 @@ from meterloom.workspace import written
 _BUCKETS = 2**14
 _WORD_NGRAMS = (1, 2)
 _SHAPE_NGRAMS = (1, 3)
+_EXAMPLE_WORDS = 128
 
 # Draws the target model towards the raw one, so that a bucket with few n-grams counts neither for nor against.
 _PRIOR_COUNT = 5.0
@@ -82,7 +84,8 @@ def _buckets(words: Words) -> list[np.ndarray]:
 
 
 def _log_weights(words: Words, log_ratios: np.ndarray) -> np.ndarray:
-    return segment_sums(sum(ratios[buckets] for ratios, buckets in zip(log_ratios, _buckets(words))), words.bounds)
+    by_word = sum(ratios[buckets] for ratios, buckets in zip(log_ratios, _buckets(words)))
+    return segment_sums(by_word, words.bounds) / np.maximum(np.diff(words.bounds) / _EXAMPLE_WORDS, 1)
 
 
 def _fit_log_ratios(labelled: DataFrame) -> np.ndarray:
@@ -104,7 +107,7 @@ def _fit_log_ratios(labelled: DataFrame) -> np.ndarray:
 def _calibrated_size(weighed: DataFrame, sample: DataFrame) -> int:
     """How many documents lie above the lowest cut that misjudges the fewest labels.
 
-    Cuts are tried between levels of a logarithmic scale, of which even the longest texts span only a few hundred.
+    Cuts are tried between levels of a logarithmic scale, of which the weights span at most a few hundred.
     """
     gain_if_dropped = F.count_if(~F.col("good")) - F.count_if(F.col("good"))
     by_level = weighed.join(sample, "doc_id", "left").groupBy(F.floor(F.asinh("log_weight") * 8))
