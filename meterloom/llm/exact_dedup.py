@@ -45,7 +45,8 @@ def exact_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = 4, roun
         received = runs.groupBy(receiver.alias("holder"), "range").agg(F.collect_list("run").alias("runs"))
         merged = received.select("holder", "range", F.sort_array(F.flatten("runs")).alias("run"))
         runs = _one_entry_per_text(merged)
-    winners = runs.select(F.inline("run")).select("identity", rank("rank").alias("keep_id"), "group_size")
+    # No run is empty. A plain inline would make Spark test that, on a copy of the merge that sorts once per entry.
+    winners = runs.select(F.inline_outer("run")).select("identity", rank("rank").alias("keep_id"), "group_size")
 
     report = join_groups(entries, written(winners, "winners"), "identity", "group_size").select(
         "doc_id",
