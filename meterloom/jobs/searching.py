@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import FIRST_DATE, LAST_DATE
 from meterloom.operators import lookback, search
 from meterloom.operators.customers import MeterChoice, of_meters
-from meterloom.operators.joins import within_spans
+from meterloom.operators.joins import near_spans
 from meterloom.operators.readings import daily_totals
 from meterloom.sources.tables import Store
 
 
 def answer_searches(requests: DataFrame, store: Store) -> DataFrame:
     """The readings that each search request finds."""
-    return search.answer_requests(_readings_within(search.requested_spans(requests), store), requests)
+    return search.answer_requests(_readings_near(search.requested_spans(requests), store), requests)
 
 
 def answer_lookbacks(requests: DataFrame, store: Store) -> DataFrame:
     """The usage on each step of each look-back request."""
-    readings = _readings_within(lookback.requested_spans(requests), store)
+    readings = _readings_near(lookback.requested_spans(requests), store)
     return lookback.answer_lookbacks(daily_totals(readings), requests)
 
 
@@ -29,10 +29,10 @@ def fetch_summary(store: Store, first: date, last: date, meters: MeterChoice = N
     return of_meters(store.daily_summary.read().where(F.col("period_date").between(first, last)), meters)
 
 
-def _readings_within(spans: DataFrame, store: Store) -> DataFrame:
-    """The stored readings in the spans. Their outermost dates and meters go into the scan, to skip files by."""
+def _readings_near(spans: DataFrame, store: Store) -> DataFrame:
+    """The stored readings near the spans. Their outermost dates and meters go into the scan, to skip files by."""
     first, last, meter = F.col("first_date"), F.col("last_date"), F.col("meter_id")
     spans = spans.where((first >= FIRST_DATE) & (first <= last) & (last <= LAST_DATE))
     dates, meters = spans.agg(F.array(F.min(first), F.max(last)), F.array(F.min(meter), F.max(meter))).first()
-    near = store.readings.read().where(F.col("usage_date").between(*dates) & meter.between(*meters))
-    return within_spans(near, spans)
+    scanned = store.readings.read().where(F.col("usage_date").between(*dates) & meter.between(*meters))
+    return near_spans(scanned, spans)

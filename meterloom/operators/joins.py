@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterloom.session import shuffle_partitions
 
 _BUCKET_DAYS = 32
+_MASK_SLOTS = 2**21
 _MOST_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_FIELD = 16
 
@@ -54,22 +55,25 @@ def date_range_join(requests: DataFrame, days: DataFrame, date_column: str) -> D
     return near.where(day.between(F.col("first_date"), F.col("last_date"))).drop("bucket")
 
 
-def within_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """The rows whose usage_date lies in one of their meter's `spans`, from first_date to last_date.
+def near_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """All rows whose usage_date lies in one of their meter's `spans`, from first_date to last_date, and a few others.
 
-    However many spans overlap, they shrink to one bit mask of days per meter and bucket before this semi-join.
+    Spans become a bit mask of days per meter and bucket, and the masks are hashed into a fixed number of slots. So
+    this semi-join can always broadcast, and never shuffles the rows. Spans that share a slot let other rows through.
     """
 
+    def slot(bucket: Column) -> Column:
+        return F.pmod(F.xxhash64("meter_id", bucket), F.lit(_MASK_SLOTS))
+
     def days_before(day: Column) -> Column:
         count = F.least(F.greatest(day - F.col("bucket") * _BUCKET_DAYS, F.lit(0)), F.lit(_BUCKET_DAYS))
         return F.call_function("shiftleft", F.lit(1).cast("long"), count.cast("int")) - 1
 
     covered = days_before(F.unix_date("last_date") + 1) - days_before(F.unix_date("first_date"))
-    masks = _per_bucket(spans).groupBy(F.col("meter_id").alias("asked"), "bucket").agg(F.bit_or(covered).alias("mask"))
+    masks = _per_bucket(spans).groupBy(slot(F.col("bucket")).alias("slot")).agg(F.bit_or(covered).alias("mask"))
     day = F.col("usage_date")
-    is_asked = (F.col("meter_id") == F.col("asked")) & (_bucket(day) == F.col("bucket"))
     is_covered = F.getbit("mask", F.pmod(F.unix_date(day), F.lit(_BUCKET_DAYS))) == 1
-    return rows.join(broadcast_if_small(masks), is_asked & is_covered, "left_semi")
+    return rows.join(F.broadcast(masks), (slot(_bucket(day)) == F.col("slot")) & is_covered, "left_semi")
 
 
 def _per_bucket(spans: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom.functions.clock import FIRST_DATE, LAST_DATE
 from meterloom.jobs.loading import load_history
 from meterloom.operators.customers import listed_meters
-from meterloom.operators.joins import within_spans
+from meterloom.operators.joins import near_spans
 from meterloom.operators.readings import current_readings, current_usage, daily_totals
 from meterloom.operators.records import INTERVAL_RECORD, Dayparts, Days, valid_records
 from meterloom.operators.summary import clean_summary
@@ -53,9 +53,9 @@ class Inputs:
         """`usage`, for work that goes through each meter's single readings."""
         return current_usage(self.records(), by_meter=True)
 
-    def usage_within(self, spans: DataFrame) -> DataFrame:
-        """`usage` of just the meter-days in `spans`. Other records are dropped before versions are resolved."""
-        return current_usage(within_spans(self.records(), spans))
+    def usage_near(self, spans: DataFrame) -> DataFrame:
+        """`usage` of the meter-days in `spans`. Most other records are dropped before versions are resolved."""
+        return current_usage(near_spans(self.records(), spans))
 
     def checked_lines(self) -> DataFrame:
         """The delivered interval lines, typed or with the reason for rejecting them."""

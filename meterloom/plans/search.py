@@ -62,7 +62,7 @@ def meter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all waiting searches for single meters."""
     inputs = Inputs(spark, data_dir)
     requests = inputs.table("search_requests")
-    return as_doubles(search.answer_requests(inputs.usage_within(search.requested_spans(requests)), requests))
+    return as_doubles(search.answer_requests(inputs.usage_near(search.requested_spans(requests)), requests))
 
 
 def _standard_search(inputs: Inputs, kind: SearchType) -> DataFrame:

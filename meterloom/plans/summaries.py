@@ -31,7 +31,7 @@ def lookback_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all ordered look-backs, each with its own meter, date, count and increment."""
     inputs = Inputs(spark, data_dir)
     requests = inputs.table("lookback_requests")
-    return as_doubles(answer_lookbacks(daily_totals(inputs.usage_within(requested_spans(requests))), requests))
+    return as_doubles(answer_lookbacks(daily_totals(inputs.usage_near(requested_spans(requests))), requests))
 
 
 def weather_window(spark: SparkSession, data_dir: str, **relations: Relation) -> DataFrame:

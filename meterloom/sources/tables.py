@@ -101,9 +101,9 @@ class RejectsTable(Table):
 class KeyedTable(Table):
     """One row per key, in a folder per date with files sorted by meter. It expects one writer at a time.
 
-    The key starts with the date and the meter. Date filters skip folders and meter filters skip row groups.
-    No stored file is ever deleted. A date that is rewritten or retired goes to the subfolder `_replaced`, which
-    nothing reads, for the storage's own retention rules to expire.
+    The key starts with the date and the meter. Date filters skip folders and meter filters skip row groups. The
+    files also hold each row's `outcome` in the last upsert of its date. No stored file is ever deleted: a date that
+    is rewritten or retired goes to the subfolder `_replaced`, which nothing reads, for retention rules to expire.
     """
 
     key: tuple[str, ...]
