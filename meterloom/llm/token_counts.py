@@ -32,7 +32,10 @@ def tokenizer_version(path: str) -> str:
 
 
 def count_tokens(docs: DataFrame, tokenizers: Sequence[str]) -> DataFrame:
-    """For each row and tokenizer file: doc_id, source, lang, tokenizer, tokens and bytes. A null text has none."""
+    """For each row and tokenizer file: doc_id, source, lang, tokenizer, tokens and bytes.
+
+    The documents need `source` and `lang`, which may be null. A null or empty text has 0 tokens and 0 bytes.
+    """
     encoders = {tokenizer_version(path): shared_encoder(docs.sparkSession, path) for path in tokenizers}
 
     def prepare() -> Callable[[pa.Array], list]:
