@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.llm.batches import run_starts
+from meterloom.llm.batches import map_texts, run_starts
 from meterloom.llm.corpus import StepWriter, document_key, join_groups
 from meterloom.llm.shingles import SIGNATURE_TOKENS, TOKEN_BYTES, overlaps, shingle_sets
 from meterloom.operators.joins import broadcast_if_small
@@ -32,6 +32,10 @@ _LEVELS_PER_STEP = 3
 _STEPS = 3
 
 _CROWD_SHARE_OF_PATHS = 0.3
+_RARE_HOLDERS = 8
+
+# The label of sets that are too unlike each other to be compared. No set has this id.
+_ALOOF = -1
 
 _LEAF_SETS = 256
 _LEAF_SHINGLES = 2**20
@@ -54,6 +58,10 @@ class Similarity:
         if self.width < 1 or not 0.5 <= self.threshold <= 1 or not 0 < self.recall < 1:
             raise ValueError("The width must be positive, the threshold from 0.5 to 1 and the recall below 1.")
 
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction of whole numbers, for exact comparisons."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     def trees(self) -> int:
         """How many trees reach the recall, even for pairs that have to stay together down to the last level."""
         size, similar = SIGNATURE_TOKENS, self.threshold
@@ -94,7 +102,9 @@ class ChosenPathJoin:
         crowds = crowds.union(large)
         set_texts = self._fetch(leaves.select("set_id").union(crowds.select("set_id")))
         spokes, labelled = self._link_to_centres(crowds, seated, set_texts)
-        return spokes.union(self._compare(leaves.unionByName(self._block_leaves(labelled)), set_texts))
+        rare_leaves, undecided = self._thin_out(labelled, set_texts)
+        leaves = leaves.unionByName(rare_leaves).unionByName(self._block_leaves(undecided))
+        return spokes.union(self._compare(leaves, set_texts))
 
     def _descend(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Take one step down the trees. Returns the members of small nodes (leaves) and those of large ones."""
@@ -157,8 +167,41 @@ class ChosenPathJoin:
         spokes = self._compare(pairs, _of_sets(texts, pairs))
         is_spoke = [F.least(member, centre) == spokes["one"], F.greatest(member, centre) == spokes["other"]]
         labels = best.join(spokes, is_spoke, "semi").select(member, centre.alias("label"))
-        labelled = crowds.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", member))
-        return spokes, self.store(labelled, "crowds")
+        return spokes, crowds.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", member))
+
+    def _thin_out(self, crowds: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Leaves for the members that share a rare shingle, and the members that might be similar even without.
+
+        Two sets that share no rare shingle differ in all of theirs. A set's `slack` is how many more differences
+        the threshold would allow it, and such a pair can only be similar if its slacks add up to 0 or more. So the
+        pages that fill one template with words of their own drop out, or at least need not meet each other.
+        """
+        width, (least, out_of) = self.similarity.width, self.similarity.ratio()
+
+        def shingles_of(batch: pa.Array) -> list:
+            sets = [shingles.view(np.int64) for shingles in shingle_sets(batch, width)]
+            return [[len(shingles) for shingles in sets], sets]
+
+        held = map_texts(_of_sets(texts, crowds), lambda: shingles_of, "n_shingles long, shingle array<long>")
+        holders = F.col("holders")
+        rare = (
+            top_rows(held.withColumn("shingle", F.explode("shingle")), ["shingle"], ["set_id"], _RARE_HOLDERS + 1)
+            .groupBy("shingle")
+            .agg(F.sort_array(F.collect_list(F.struct("set_id", "n_shingles"))).alias("holders"))
+            .where(F.size(holders) <= _RARE_HOLDERS)
+        )
+        rare = self.store(rare.groupBy(holders).count(), "rare")
+        leaves = rare.where(F.size(holders) > 1).select(
+            F.xxhash64(holders).alias("leaf"), holders[0]["set_id"].alias("anchor"), F.inline(holders)
+        )
+        per_set = rare.select(F.inline(holders), "count").groupBy("set_id").agg(F.sum("count").alias("n_rare"))
+        slack = F.col("n_shingles") * (out_of - least) - F.zeroifnull("n_rare") * (out_of + least)
+        rated = self.store(crowds.join(per_set, "set_id", "left").withColumn("slack", slack), "crowds")
+        nodes = self.store(rated.groupBy("node").agg(F.max("slack").alias("most"), F.count("*").alias("size")), "nodes")
+        hopeful = join_groups(rated, nodes, "node", "size").where(F.col("slack") + F.col("most") >= 0)
+        is_aloof = (F.col("slack") < 0) & (F.col("label") == F.col("set_id"))
+        relabelled = hopeful.withColumn("label", F.when(is_aloof, _ALOOF).otherwise(F.col("label")))
+        return leaves, self.store(relabelled.select(crowds.columns), "undecided")
 
     def _block_leaves(self, crowds: DataFrame) -> DataFrame:
         """Leaves in which each stray of a crowd, a set without the crowd's main label, meets all its other members.
@@ -227,7 +270,7 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[in
     seats = tile["leaves"].combine_chunks()
     leaves, rows = seats.flatten().to_numpy(), pc.list_parent_indices(seats).to_numpy()
     by_leaf = np.argsort(leaves)
-    least, out_of = Fraction(similarity.threshold).limit_denominator().as_integer_ratio()
+    least, out_of = similarity.ratio()
     component = np.arange(len(sets))
     for members in np.split(rows[by_leaf], run_starts(leaves[by_leaf])[1:]):
         if (component[members] == component[members[0]]).all():

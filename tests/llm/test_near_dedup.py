@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from meterloom.llm import chosen_paths, queries
-from meterloom.llm.chosen_paths import Similarity
+from meterloom.llm.chosen_paths import ChosenPathJoin, Similarity
 from meterloom.llm.near_dedup import drop_near_copies, near_copies
 from tests.llm.support import ODD_ROWS, documents, edited, lower_words, prose
 
@@ -59,6 +59,21 @@ def test_crowds_larger_than_a_leaf_lose_no_link(spark, many_tasks, monkeypatch,
     assert components(near_copies(documents(spark, rows))) == brute_force(rows, 5)
 
 
+def test_pages_of_one_template_are_not_compared_in_blocks_but_their_copies_are_found(spark, monkeypatch):
+    pages = [prose(1, 400) + "".join(f" own{page}-{word}" for word in range(130)) for page in range(700)]
+    rows = list(enumerate([*pages, *(edited(page, 2, seed) for seed, page in enumerate(pages[:20]))]))
+    block_leaves, in_blocks = ChosenPathJoin._block_leaves, []
+
+    def watched(join, crowds):
+        in_blocks.append(crowds.count())
+        return block_leaves(join, crowds)
+
+    monkeypatch.setattr(ChosenPathJoin, "_block_leaves", watched)
+    report = near_copies(documents(spark, rows))
+    assert dict(report.select("doc_id", "component_id").collect()) == {number: number % 700 for number in range(720)}
+    assert in_blocks == [0]
+
+
 def test_odd_rows(odd_docs):
     assert components(near_copies(odd_docs)) == brute_force(ODD_ROWS, 5)
 
