@@ -12,7 +12,7 @@ from meterloom.workspace import written
 StepWriter = Callable[[DataFrame, str], DataFrame]
 
 _MOST_HOT_GROUPS = 4096
-_DOCUMENTS_PER_FILE = 20_000
+_DOCUMENTS_PER_FILE = 5_000
 
 
 def whole_text() -> Column:
