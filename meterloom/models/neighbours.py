@@ -64,11 +64,16 @@ def nearest_meters(
     truth = checkpoint(truth.agg(F.max("distance").alias("radius"), F.count("*").alias("wanted")))
     enough = recall * (truth.agg(F.sum("wanted")).first()[0] or 0)
     candidates = count * _CANDIDATES_PER_NEIGHBOUR
-    known = checkpoint(best(_compare_within(_tree_cells(meters, 0), candidates, comparisons), candidates))
+
+    def in_new_trees(seed: int) -> DataFrame:
+        trees = F.lit([seed * _TREES_PER_PASS + tree for tree in range(_TREES_PER_PASS)]).cast("array<bigint>")
+        roots = meters.select(F.explode(trees).alias("cell"), "meter_id", "curve")
+        return _compare_within(roots, _LEAF_METERS, candidates, comparisons)
+
+    known = checkpoint(best(in_new_trees(0), candidates))
     for seed in itertools.count(1):
-        groups = _tree_cells(meters, seed).union(_neighbourhoods(known, meters))
-        found = _compare_within(groups, candidates, comparisons)
-        known = checkpoint(best(found.union(known.drop("place")), candidates))
+        nearby = _compare_within(_neighbourhoods(known, meters), 3 * candidates, candidates, comparisons)
+        known = checkpoint(best(nearby.union(in_new_trees(seed)).union(known.drop("place")), candidates))
         if known.join(truth, "meter_id").where(f"place <= {count} AND distance <= radius + 1e-9").count() >= enough:
             break
     found = known.drop("place").union(twins.select("meter_id", "neighbour_id", F.lit(0.0)))
@@ -86,8 +91,8 @@ def _probe(meters: DataFrame, count: int) -> DataFrame:
     return meters.mapInArrow(search, _FOUND)
 
 
-def _tree_cells(meters: DataFrame, seed: int) -> DataFrame:
-    """Each meter once per new tree, in a `cell` that fits one task. A sample of a larger cell guides its cuts."""
+def _cut_for_tasks(cells: DataFrame) -> DataFrame:
+    """Divide cells until each fits one task. A sample of a large cell guides its cuts."""
 
     def route(key: tuple, members: pa.Table, guides: pa.Table) -> pa.Table:
         parts = np.zeros(len(members), np.int64)
@@ -96,8 +101,6 @@ def _tree_cells(meters: DataFrame, seed: int) -> DataFrame:
             parts[rows] = number
         return members.drop_columns("lane").append_column("part", pa.array(parts))
 
-    trees = F.explode(F.lit([seed * _TREES_PER_PASS + tree for tree in range(_TREES_PER_PASS)]).cast("array<bigint>"))
-    cells = meters.select(trees.alias("cell"), "meter_id", "curve")
     while True:
         sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / _CELL_METERS).alias("lanes"))
         if sizes.where("lanes > 1").isEmpty():
@@ -115,30 +118,28 @@ def _tree_cells(meters: DataFrame, seed: int) -> DataFrame:
 
 
 def _neighbourhoods(known: DataFrame, meters: DataFrame) -> DataFrame:
-    """A cell per meter, with its candidates and the nearest of the meters whose candidate it is."""
-    both_ways = known.drop("place").union(known.select("neighbour_id", "meter_id", "distance"))
-    pairs = both_ways.groupBy("meter_id", "neighbour_id").agg(F.min("distance").alias("distance"))
-    nearest = top_rows(pairs, ["meter_id"], ["distance", "neighbour_id"], _LEAF_METERS)
-    members = nearest.select(F.xxhash64("meter_id").alias("cell"), F.col("neighbour_id").alias("meter_id"))
+    """A cell per meter, with its candidates and all the meters whose candidate it is."""
+    pairs = known.select("meter_id", "neighbour_id").union(known.select("neighbour_id", "meter_id")).distinct()
+    members = pairs.select(F.xxhash64("meter_id").alias("cell"), F.col("neighbour_id").alias("meter_id"))
     return members.join(meters, "meter_id").select("cell", "meter_id", "curve")
 
 
-def _compare_within(cells: DataFrame, count: int, comparisons: Accumulator | None) -> DataFrame:
-    """Cut each cell on down to leaves, and give every member its nearest in the leaf."""
+def _compare_within(cells: DataFrame, leaf_meters: int, count: int, comparisons: Accumulator | None) -> DataFrame:
+    """Cut each cell down to leaves, and give every member its nearest in the leaf."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for cell, gathered in zip(batch["cell"].to_pylist(), batch["members"]):
                 members = pa.Table.from_struct_array(gathered.values)
-                for rows in _leaves(_points(members), _points(members), max(_LEAF_METERS, 2 * count + 2), cell):
+                for rows in _leaves(_points(members), _points(members), max(leaf_meters, 2 * count + 2), cell):
                     found.append(_nearest(members.take(rows), members.take(rows), count))
                     if comparisons is not None:
                         comparisons.add(len(rows) ** 2)
             yield from pa.concat_tables(found).combine_chunks().to_batches()
 
     gathered = F.sort_array(F.collect_list(F.struct("meter_id", "curve"))).alias("members")
-    return cells.groupBy("cell").agg(gathered).mapInArrow(search, _FOUND)
+    return _cut_for_tasks(cells).groupBy("cell").agg(gathered).mapInArrow(search, _FOUND)
 
 
 def _leaves(points: np.ndarray, guides: np.ndarray, guides_per_leaf: int, seed: int) -> Iterator[np.ndarray]:
