@@ -27,8 +27,11 @@ def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """doc_id and text_hash as one join key, under which null ids are equal."""
-    return F.struct("doc_id", "text_hash").alias("key")
+    """doc_id and text_hash as one join key, under which null ids are equal.
+
+    It is an array because a struct would make Spark shuffle again rows that are already partitioned by it.
+    """
+    return F.array("doc_id", "text_hash").alias("key")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def one_row_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of `docs` for each document that `kept` names. Repeats are removed before any text is shuffled."""
     other_columns = F.to_json(F.col("row").dropFields("text"))
     single = top_rows(_wrapped(docs), ["key"], [other_columns], 1)
-    return single.join(kept.select(document_key()).distinct().hint("merge"), "key", "left_semi").select("row.*")
+    return single.join(kept.select(document_key()).distinct().hint("merge"), "key").select("row.*")
 
 
 def join_groups(members: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:

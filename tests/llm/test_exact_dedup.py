@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import duckdb
@@ -6,6 +7,7 @@ import pytest
 from meterloom.llm import queries
 from meterloom.llm.exact_dedup import drop_exact_copies, exact_copies
 from tests.llm.support import ODD_ROWS, documents
+from tests.support import plan_of
 
 
 def brute_force(rows, choose):
@@ -48,5 +50,11 @@ def test_filter_leaves_one_whole_row_per_text(odd_docs):
     assert sorted(row.text or "" for row in rows) == sorted({text or "" for _, text in ODD_ROWS})
 
 
+def test_filter_shuffles_the_texts_once_and_runs_no_python(spark, sample_tables):
+    plan = plan_of(drop_exact_copies(queries.read_table(spark, sample_tables)))
+    assert len(re.findall(r"Exchange\nInput .*\brow#", plan)) == 1
+    assert not re.search("Python|Pandas|Arrow", plan)
+
+
 def test_no_rows(no_docs):
     assert drop_exact_copies(no_docs).isEmpty()
