@@ -22,6 +22,8 @@ _QUERY_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Readings compress to about three bytes a row, so even a small file is worth splitting over tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Creating a date's file costs more than its rows do, so even a small shuffle is worth several writers.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -32,7 +34,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("meterloom").config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    use_defaults(spark, _QUERY_DEFAULTS)
+    # Spark would start one task for each date folder of a table, only to list it.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    use_defaults(spark, _QUERY_DEFAULTS | listing)
     return spark
 
 
