@@ -1,7 +1,8 @@
 """What a stream has written, batch by batch, and how far its readers have got."""
 
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +38,10 @@ class ChangeLog:
         """The changes of all finished batches."""
         return self._scan().drop("batch")
 
-    def pending(self, reader: str) -> tuple[DataFrame, list[str]]:
-        """The changes of the finished batches that a reader has not acknowledged, and the names of those batches."""
-        done = {name.split("-")[-1] for name in folders.names(self.spark, f"{self.path}/folded", f"{reader}-")}
+    def pending(self, *readers: str) -> tuple[DataFrame, list[str]]:
+        """The changes of the finished batches that none of the readers has acknowledged, and those batches' names."""
+        notes, asked = folders.names(self.spark, f"{self.path}/folded", ""), set(readers)
+        done = {batch for reader, _, batch in (note.rpartition("-") for note in notes) if reader in asked}
         changes = self._scan()
         batches = sorted({re.search(r"batch=(\d+)/[^/]*$", file)[1] for file in changes.inputFiles()} - done)
         return changes.where(F.col("batch").isin(batches)).drop("batch"), batches
@@ -52,3 +54,43 @@ class ChangeLog:
     def _scan(self) -> DataFrame:
         paths = [f"{self.path}/changes"] if self.exists() else []
         return self.spark.read.schema(f"{self.schema}, batch string").parquet(*paths)
+
+
+@dataclass(frozen=True)
+class FoldedLog:
+    """A log and a snapshot of what `fold` made of its earlier batches. It expects one writer at a time.
+
+    `fold` keeps the log's columns, and must give the same rows whether or not some of its input was folded before.
+    A snapshot and its acknowledgements count only once an empty marker file commits them. So a stop at any point
+    neither loses a batch nor folds one in twice, which sums could not bear.
+    """
+
+    log: ChangeLog
+    fold: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        """All finished batches, folded. Only the last snapshot and the batches after it are scanned."""
+        return self._since(self._snapshots())[0]
+
+    def compact(self) -> None:
+        """Take a new snapshot if any batch has finished since the last one. The stream may keep running."""
+        snapshots = self._snapshots()
+        rows, batches = self._since(snapshots)
+        if batches:
+            snapshot = uuid.uuid4().hex
+            rows.write.parquet(f"{self._folder}/{snapshot}")
+            self.log.acknowledge(snapshot, batches)
+            folders.mark(self.log.spark, f"{self._folder}/commit-{len(snapshots):012}-{snapshot}")
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.log.path}/snapshots"
+
+    def _snapshots(self) -> list[str]:
+        return [marker.split("-")[-1] for marker in sorted(folders.names(self.log.spark, self._folder, "commit-"))]
+
+    def _since(self, snapshots: list[str]) -> tuple[DataFrame, list[str]]:
+        changes, batches = self.log.pending(*snapshots)
+        last = (f"{self._folder}/{snapshot}" for snapshot in snapshots[-1:])
+        stored = self.log.spark.read.schema(self.log.schema).parquet(*last)
+        return self.fold(stored.union(changes)) if batches else stored, batches

@@ -13,11 +13,13 @@ from meterloom.functions.clock import DAYPARTS_PER_HOUR, interval_start, minute_
 from meterloom.operators.readings import FLAG_COUNTS, flag_class
 from meterloom.operators.records import INTERVAL_RECORD
 from meterloom.sources.tables import Store
-from meterloom.streaming.state import combine_locally, sum_per_batch
-from meterloom.streaming.tables import LiveTable, logged_table
+from meterloom.streaming.state import pack_locally, sum_per_batch, unpack
+from meterloom.streaming.tables import LiveTable, summed_table
 
-# A record's kind is its flag class, or this for an invalid one.
-_INVALID = -1
+# A record's kind is its flag class, or the place after those if it is invalid. A cell numbers an hour and a kind.
+_KIND_COUNTS = (*FLAG_COUNTS, "invalid_count")
+_INVALID = len(FLAG_COUNTS)
+_CELL_COUNTS = pd.Index(["cell", "records"])
 
 _BLOCK_BITS = 16
 
@@ -38,27 +40,21 @@ def live_flag_counts(raw_records: DataFrame, path: str) -> LiveTable:
     """
     kind = F.when(F.col("reason").isNull(), flag_class(F.col("read_flag"))).otherwise(_INVALID)
     hour = F.floor(minute_number(F.col("received_at")) / 60)
-    records = INTERVAL_RECORD.checked(raw_records).select("load_seq", hour.alias("hour"), kind.alias("kind"))
+    records = INTERVAL_RECORD.checked(raw_records).withColumns(
+        {"block": F.shiftright("load_seq", _BLOCK_BITS), "cell": hour * len(_KIND_COUNTS) + kind}
+    )
     counts = (
-        combine_locally(records, records.columns, {})
-        .withColumn("block", F.shiftright("load_seq", _BLOCK_BITS))
+        pack_locally(records, ["block"], ["load_seq", "cell"], _without_copies)
         .groupBy("block")
         .applyInPandasWithState(
-            _count_unseen, "hour bigint, kind int, records bigint", "seen binary", "append", GroupStateTimeout.NoTimeout
+            _count_unseen, "cell bigint, records bigint", "seen binary", "append", GroupStateTimeout.NoTimeout
         )
     )
+    return summed_table(path, sum_per_batch(counts, ["cell"], ["records"]), ["cell"], _by_hour)
 
-    def resolve(stored: DataFrame) -> DataFrame:
-        hour_start = interval_start(F.col("hour") * DAYPARTS_PER_HOUR)
-        return stored.groupBy(hour_start.alias("hour_start")).agg(
-            F.sum("records").alias("record_count"),
-            *(
-                F.sum(F.when(F.col("kind") == place, F.col("records")).otherwise(0)).alias(name)
-                for place, name in enumerate(["invalid_count", *FLAG_COUNTS], _INVALID)
-            ),
-        )
 
-    return logged_table(path, sum_per_batch(counts, ["hour", "kind"], ["records"]), resolve)
+def _without_copies(records: np.ndarray) -> np.ndarray:
+    return records[np.unique(records[:, 0], return_index=True)[1]]
 
 
 def _count_unseen(block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -66,8 +62,19 @@ def _count_unseen(block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupSt
     bitmap = zlib.decompress(state.get[0]) if state.exists else bytes(2**_BLOCK_BITS // 8)
     seen = np.unpackbits(np.frombuffer(bitmap, np.uint8))
     for arrival in arrivals:
-        bits, rows = np.unique(arrival["load_seq"] % len(seen), return_index=True)
-        unseen = arrival.iloc[rows[seen[bits] == 0]]
+        numbers, cells = _without_copies(unpack(arrival["packed"], 2)).T
+        bits = numbers % len(seen)
+        counts = np.unique(cells[seen[bits] == 0], return_counts=True)
         seen[bits] = 1
-        yield unseen.groupby(["hour", "kind"]).size().reset_index(name="records")
+        yield pd.DataFrame(np.column_stack(counts), columns=_CELL_COUNTS)
     state.update((zlib.compress(np.packbits(seen)),))
+
+
+def _by_hour(cells: DataFrame) -> DataFrame:
+    hour, kind = F.floor(F.col("cell") / len(_KIND_COUNTS)), F.pmod("cell", F.lit(len(_KIND_COUNTS)))
+    *by_flag, invalid = (
+        F.sum(F.when(kind == place, F.col("records")).otherwise(0)).alias(name)
+        for place, name in enumerate(_KIND_COUNTS)
+    )
+    hours = cells.groupBy(interval_start(hour * DAYPARTS_PER_HOUR).alias("hour_start"))
+    return hours.agg(F.sum("records").alias("record_count"), invalid, *by_flag)

@@ -16,7 +16,7 @@ from meterloom.functions.clock import from_micros, to_micros
 from meterloom.operators.ordering import latest_rows
 from meterloom.operators.records import valid_records
 from meterloom.streaming.state import combine_locally
-from meterloom.streaming.tables import LiveTable, logged_table
+from meterloom.streaming.tables import LiveTable, folded_table
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -47,7 +47,9 @@ def live_silences(raw_records: DataFrame, path: str, hours: int = 36) -> LiveTab
         )
         .withColumn("edges", F.from_json("edges", "array<bigint>"))
     )
-    return logged_table(path, revisions, lambda stored: _silences(stored, pause))
+    return folded_table(
+        path, revisions, lambda rows: latest_rows(rows, ["meter_id"], ["revision"]), lambda rows: _silences(rows, pause)
+    )
 
 
 def _spells(records: DataFrame, pause: int) -> DataFrame:
@@ -94,14 +96,14 @@ def _joined(spells: Iterable[tuple[int, int]], pause: int) -> list[int]:
     return edges
 
 
-def _silences(revisions: DataFrame, pause: int) -> DataFrame:
+def _silences(states: DataFrame, pause: int) -> DataFrame:
     """The gaps after each meter's spells. Being `quiet` only proposes an open one; the exact times decide."""
     edges, of_feed = F.col("edges"), F.col("meter_id") == _WHOLE_FEED
-    now = revisions.where(of_feed).agg(F.max(F.element_at(edges, -1))).scalar()
+    now = states.where(of_feed).agg(F.max(F.element_at(edges, -1))).scalar()
     last_heard, heard_again = F.get(edges, "end"), F.get(edges, F.col("end") + 1)
     length = F.coalesce(heard_again, F.when(F.col("quiet"), now)) - last_heard
     return (
-        latest_rows(revisions.where(~of_feed), ["meter_id"], ["revision"])
+        states.where(~of_feed)
         .withColumn("end", F.explode(F.sequence(F.lit(1), F.size(edges) - 1, F.lit(2))))
         .where(length > pause)
         .select(

@@ -4,13 +4,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.session import use_defaults
 from meterloom.sources.catalog import SCHEMAS
-from meterloom.sources.changes import ChangeLog
+from meterloom.sources.changes import ChangeLog, FoldedLog
 from meterloom.sources.tables import FedTable
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # State outgrows the heap, where Spark would keep it by default.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,7 +40,7 @@ class LiveTable:
     changes: DataFrame
     log: ChangeLog
     read: Callable[[], DataFrame]
-    compact: Callable[[], None] = lambda: None
+    compact: Callable[[], None]
 
     def start(self, **trigger) -> StreamingQuery:
         """Follow the feed from where the last run stopped. Takes the arguments of Spark's `trigger`.
@@ -54,18 +57,24 @@ class LiveTable:
         return self.read()
 
 
-def logged_table(path: str, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> LiveTable:
-    """A live table whose batches are so small that `resolve` can make the current rows from all of them."""
-    log = _log_of(changes, path)
-    return LiveTable(changes, log, lambda: resolve(log.read()))
+def folded_table(path: str, changes: DataFrame, fold: Transform, show: Transform) -> LiveTable:
+    """A live table that `fold` keeps so small that each compaction can rewrite it. `show` makes what readers see."""
+    folded = FoldedLog(_log_of(changes, path), fold)
+    return LiveTable(changes, folded.log, lambda: show(folded.read()), folded.compact)
+
+
+def summed_table(path: str, increments: DataFrame, key: Sequence[str], show: Transform) -> LiveTable:
+    """A live table with each key's sums of the other columns."""
+    sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
+    return folded_table(path, increments, lambda rows: rows.groupBy(*key).agg(*sums), show)
 
 
 def keyed_table(
     path: str,
     revisions: DataFrame,
     key: Sequence[str],
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    show: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    enrich: Transform = lambda rows: rows,
+    show: Transform = lambda rows: rows,
 ) -> LiveTable:
     """A live table with the highest `revision` of each key, which is a date and a meter.
 

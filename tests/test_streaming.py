@@ -11,6 +11,7 @@ import pytest
 from meterloom import cli
 from meterloom.jobs.reporting import run_usage_report
 from meterloom.operators.lookback import LookBack
+from meterloom.sources import folders
 from meterloom.sources.catalog import SCHEMAS
 from meterloom.sources.tables import Store
 from meterloom.streaming import feed, silences, usage
@@ -90,6 +91,36 @@ def test_the_rows_that_a_read_scans_stay_flat_over_ten_batches_of_corrections(sp
         query.stop()
 
 
+def test_sums_and_silences_are_read_from_a_snapshot_that_does_not_grow(spark, records, path):
+    load = usage.live_system_load(records.stream, f"{path}/load")
+    quiet = silences.live_silences(records.stream, f"{path}/quiet")
+    for batch in range(3):
+        records.deliver(raw_record(batch, "m", DAY, 0, batch + 1, "A", datetime(2012, 3, 11 + 2 * batch)))
+        assert rows_of(load.catch_up(), "usage_kwh") == [(batch + 1,)] * 4
+        assert rows_of(quiet.catch_up(), "silent_hours") == [(48,)] * batch
+    assert [spark.read.parquet(*table.read().inputFiles()).count() for table in (load, quiet)] == [4, 2]
+
+
+def test_a_stop_before_a_snapshot_is_committed_neither_loses_nor_doubles_counts(records, path, monkeypatch):
+    table, mark = feed.live_flag_counts(records.stream, path), folders.mark
+    assert rows_of(table.read()) == []
+    records.deliver(raw_record(1, "m", DAY, 0, 1))
+    table.catch_up()
+
+    def stop_at_commit(spark, marker: str) -> None:
+        if "/commit-" in marker:
+            raise InterruptedError
+        mark(spark, marker)
+
+    records.deliver(raw_record(2, "m", DAY, 0, 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "mark", stop_at_commit)
+        table.catch_up()
+    for _ in ("before compacting", "after"):
+        assert rows_of(table.read(), "record_count") == [(2,)]
+        table.compact()
+
+
 def test_daily_totals_take_corrections_but_not_repeats_or_older_versions(records, path):
     table = usage.live_daily_usage(records.stream, path)
     others = [raw_record(100 + number, f"other {number}", DAY, 0, 1) for number in range(6)]
