@@ -9,12 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterloom.session import shuffle_partitions
+from meterloom.session import shuffle_partitions, use_defaults
+
+Batches = Iterator[pa.RecordBatch]
 
 # The arrays made from this much text still fit the processor's cache.
 _SLICE_BYTES = 2**19
 _STRIPE_CELLS = 2**13
 
+# A batch is buffered several times outside the heap on its way to Python, and Spark's usual 10,000 texts are large.
+_BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**22)}
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` in little memory. A session that has not chosen a size for Arrow batches is set to a few MB."""
+    use_defaults(rows.sparkSession, _BATCH_DEFAULTS)
+
+    def run(batches: Batches) -> Batches:
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Give freed memory back. Workers outlive their tasks, and Arrow's and NumPy's allocators each keep their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into slices with at most `size` bytes of text before their last row."""
@@ -43,7 +66,7 @@ def map_texts(
                 result = result.append_column(field, pa.array(values, field.type))
             yield result
 
-    return rows.mapInArrow(extend, StructType([*rows.drop("text").schema, *added]))
+    return map_batches(rows, extend, StructType([*rows.drop("text").schema, *added]))
 
 
 def accumulate(
@@ -73,8 +96,8 @@ def accumulate(
         return stripes(sums.items())
 
     schema = "first long, values binary"
-    partial = rows.coalesce(shuffle_partitions(rows.sparkSession)).mapInArrow(count, schema)
-    merged = partial.repartition("first").mapInArrow(merge, schema).toArrow()
+    partial = map_batches(rows.coalesce(shuffle_partitions(rows.sparkSession)), count, schema)
+    merged = map_batches(partial.repartition("first"), merge, schema).toArrow()
     total = np.zeros(np.prod(shape), dtype)
     for first, values in zip(merged["first"].to_pylist(), merged["values"]):
         total[first : first + _STRIPE_CELLS] = np.frombuffer(values.as_buffer(), dtype)

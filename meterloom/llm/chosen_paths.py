@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.llm.batches import map_texts, run_starts
+from meterloom.llm.batches import map_texts, release_memory, run_starts
 from meterloom.llm.corpus import StepWriter, document_key, join_groups
 from meterloom.llm.shingles import SIGNATURE_TOKENS, TOKEN_BYTES, overlaps, shingle_sets
 from meterloom.operators.joins import broadcast_if_small
@@ -239,6 +239,7 @@ class ChosenPathJoin:
 
         def links(tile: pa.Table) -> pa.Table:
             rows = np.array(list(_spanning_links(tile, similarity)), np.int64).reshape(-1, 2)
+            release_memory()
             ends = tile["set_id"].to_numpy()[rows]
             return pa.table({"one": ends.min(axis=1), "other": ends.max(axis=1)})
 

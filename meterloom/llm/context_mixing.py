@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.batches import accumulate, map_texts, segment_sums, text_slices
+from meterloom.llm.batches import accumulate, map_batches, map_texts, segment_sums, text_slices
 from meterloom.llm.corpus import keyed_texts, whole_text
 from meterloom.llm.words import joined_bytes, scramble
 from meterloom.workspace import written
@@ -70,7 +70,7 @@ def train_mixing_model(training: DataFrame, max_table_bits: int = 22) -> MixingM
     The hash table grows with the corpus's distinct windows. Beyond `2 ** max_table_bits` slots of 8 bytes, which
     bound the broadcast, contexts share slots. Parallel learners each take a share of the windows and are averaged.
     """
-    partial = keyed_texts(training).select("text").mapInArrow(_count_windows, "window long, count long")
+    partial = map_batches(keyed_texts(training).select("text"), _count_windows, "window long, count long")
     windows = written(partial.groupBy("window").agg(F.sum("count").alias("count")), "windows")
     distinct = windows.count()
     slots = 2 ** min((64 * distinct).bit_length(), max_table_bits)

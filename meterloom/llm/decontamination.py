@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterloom.llm.batches import text_slices
+from meterloom.llm.batches import map_batches, text_slices
 from meterloom.llm.corpus import keyed_texts, whole_text, without
 from meterloom.llm.latent_search import (
     PASSAGE_WORDS,
@@ -117,7 +117,7 @@ def _search_block(
         block, arrays = shared.value
         return map(_Detector(block, LatentSpace(*arrays), search).leaks, text_slices(batches))
 
-    return texts.mapInArrow(scan, from_arrow_schema(_LEAKS))
+    return map_batches(texts, scan, from_arrow_schema(_LEAKS))
 
 
 class _Detector:

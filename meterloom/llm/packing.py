@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.llm.batches import ranges, text_slices
+from meterloom.llm.batches import map_batches, ranges, text_slices
 from meterloom.llm.corpus import keyed_texts
 from meterloom.llm.packing_plan import Pattern, plan_patterns
 from meterloom.llm.tokenizing import BLOCK_BYTES, shared_encoder
@@ -50,7 +50,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
             )
 
     texts = keyed_texts(docs).drop("text_hash")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

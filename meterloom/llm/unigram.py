@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.batches import bounds_of, map_texts, segment_sums, text_slices
+from meterloom.llm.batches import bounds_of, map_batches, map_texts, segment_sums, text_slices
 from meterloom.llm.corpus import keyed_texts
 from meterloom.llm.words import LOWER_CASE, split_words
 from meterloom.workspace import written
@@ -27,7 +27,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_tokens: int =
     The vocabulary has no limit. Its `broadcast_tokens` most frequent tokens are looked up where the text is, and
     only the others are joined, so that no common word is ever a shuffle key.
     """
-    partial = keyed_texts(training).select("text").mapInArrow(_count_tokens, "token long, count long")
+    partial = map_batches(keyed_texts(training).select("text"), _count_tokens, "token long, count long")
     counts = written(partial.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     spectrum = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().to_pandas()
     spectrum = spectrum.sort_values("count", ascending=False)
