@@ -1,12 +1,13 @@
 """Score texts with a context-mixing bit model (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-Each bit of the UTF-8 text is predicted several times, from the counts of zeros and ones that followed hashed
+Each bit of the UTF-8 text is predicted several times, from the counts of zeros and ones that followed
 contexts of different lengths. A logistic mixer adds the predictions' log odds, with weights that a gate picks by
 the bit's position and by how often the longest context was seen. An adaptive map then refines the mixed odds.
 Mixer and map learn online, by a gradient step after every few predictions.
 
 A byte's cost depends only on its window: the byte and those just before it. So the corpus is reduced to its
-distinct windows for learning, and each distinct window of a block of text is predicted only once for scoring.
+distinct windows, for learning and for scoring, and those are joined to the counts. The counts are a distributed
+table keyed by each context's own bytes, so no context ever reads another's, however many there are.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,19 +17,22 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.batches import accumulate, map_batches, map_texts, segment_sums, text_slices
-from meterloom.llm.corpus import keyed_texts, whole_text
-from meterloom.llm.words import joined_bytes, scramble
+from meterloom.llm.batches import bounds_of, map_batches, map_texts, segment_sums, text_slices
+from meterloom.llm.corpus import join_groups, keyed_texts, whole_text
+from meterloom.llm.words import joined_bytes
 from meterloom.workspace import written
 
 # Which bytes of a window each predictor sees, the lowest being the predicted one: orders 0 to 3, a gap, order 4.
-_CONTEXTS = np.array([0, 0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFF00FF00, 0xFFFFFFFF00], np.uint64)
+_CONTEXTS = (0, 0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFF00FF00, 0xFFFFFFFF00)
 _WINDOW_BYTES = 5
 
+# By the XOR of two bytes, how many of their leading bits agree: one of nine numbers.
+_AGREEING_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
+_AGREEMENTS = 9
+
 # No UTF-8 holds this byte. It ends every text and stands for whatever came before its start.
 _EDGE = b"\xff"
 
@@ -43,12 +47,15 @@ _WINDOWS_PER_LEARNER = 100_000
 _BLOCK_BYTES = 2**22
 _WINDOWS_AT_A_TIME = 2048
 
+# Costs are added as whole numbers, so that a sum doesn't depend on the order in which a shuffle delivers its terms.
+_UNITS_PER_BIT = 2**24
+
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The hash table of bit counts, and the `parameters`: the mixer's weights and then the adaptive map's knots."""
+    """The `counts` of the bytes after each context, and the `parameters`: the mixer's weights, then the map's knots."""
 
-    counts: Broadcast
+    counts: DataFrame
     parameters: np.ndarray
 
 
@@ -64,44 +71,60 @@ class _Prediction(NamedTuple):
     knot_shares: np.ndarray
 
 
-def train_mixing_model(training: DataFrame, max_table_bits: int = 22) -> MixingModel:
+def train_mixing_model(training: DataFrame) -> MixingModel:
     """Learn from every byte of the `training` texts. Without rows, the model takes every bit for a coin toss.
 
-    The hash table grows with the corpus's distinct windows. Beyond `2 ** max_table_bits` slots of 8 bytes, which
-    bound the broadcast, contexts share slots. Parallel learners each take a share of the windows and are averaged.
+    The counts have a row for each context that occurs, without limit. Parallel learners each take a share of the
+    windows and are averaged.
     """
-    partial = map_batches(keyed_texts(training).select("text"), _count_windows, "window long, count long")
-    windows = written(partial.groupBy("window").agg(F.sum("count").alias("count")), "windows")
-    distinct = windows.count()
-    slots = 2 ** min((64 * distinct).bit_length(), max_table_bits)
-    table = accumulate(windows, _count_bits, (slots, 2)).astype(np.float32)
-    counts = training.sparkSession.sparkContext.broadcast(table)
+    windows = _distinct_windows(training)
+    counts = _count_contexts(windows)
 
     def learn(share: pa.Table) -> pa.Table:
-        share = share.sort_by("window")
-        learnt = _learn_online(counts.value, share["window"].to_numpy().view(np.uint64), share["count"].to_numpy())
+        (share,) = share.sort_by("window").combine_chunks().to_batches()
+        learnt = _learn_online(_agreements_of(share), share["window"].to_numpy(), share["count"].to_numpy())
         return pa.table({"cell": np.arange(len(learnt)), "value": learnt})
 
-    learner = F.pmod(F.xxhash64("window"), F.lit(distinct // _WINDOWS_PER_LEARNER + 1))
-    learnt = windows.withColumn("learner", learner).groupBy("learner").applyInArrow(learn, "cell long, value double")
+    learner = F.pmod(F.xxhash64("window"), F.lit(windows.count() // _WINDOWS_PER_LEARNER + 1))
+    shares = _with_agreements(windows, counts).withColumn("learner", learner).groupBy("learner")
+    learnt = shares.applyInArrow(learn, "cell long, value double")
     averaged = learnt.groupBy("cell").agg(F.avg("value").alias("value")).toArrow()
     parameters = _initial_parameters()
     parameters[averaged["cell"].to_numpy()] = averaged["value"].to_numpy()
     return MixingModel(counts, parameters.astype(np.float32))
 
 
-def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
+def mixing_scores(docs: DataFrame, model: MixingModel, broadcast_windows: int = 2**20) -> DataFrame:
     """For each row: doc_id, text_hash, n_bytes, the `bits` that the text and its end cost, and `bits_per_byte`.
 
     The end counts as a byte, so a null or empty text costs just that. Scoring leaves the model as it is: equal
-    texts get equal scores, and no text is learnt from by being scored. Nothing is shuffled.
+    texts get equal scores, and no text is learnt from by being scored.
+
+    The costs of the `broadcast_windows` most frequent windows are looked up where the text is, and only the others
+    are joined, so that no common window is ever a shuffle key. The scores are the same either way.
     """
+    costs = _window_costs(_distinct_windows(docs), model)
+    spectrum = costs.groupBy("count").agg(F.count("*").alias("windows")).toArrow().to_pandas()
+    spectrum = spectrum.sort_values("count", ascending=False)
+    too_rare = max(spectrum["count"][spectrum["windows"].cumsum() > broadcast_windows], default=0)
+    frequent = costs.where(F.col("count") > too_rare).select("window", "cost").toArrow().to_pandas()
+    shared = docs.sparkSession.sparkContext.broadcast(frequent.set_index("window")["cost"])
 
     def prepare() -> Callable[[pa.Array], list]:
-        return lambda texts: [_text_bits(texts, model.counts.value, model.parameters)]
+        return lambda texts: _look_up(texts, shared.value)
 
     texts = keyed_texts(docs, F.octet_length(whole_text()).cast("long").alias("n_bytes"))
-    scored = map_texts(texts, prepare, "bits double", _BLOCK_BYTES)
+    looked_up = map_texts(texts, prepare, "cost long, others array<long>")
+    looked_up = written(looked_up.withColumn("row", F.monotonically_increasing_id()), "lookups")
+    rare = (
+        looked_up.select("row", F.explode("others").alias("window"))
+        .hint("merge")
+        .join(costs.where(F.col("count") <= too_rare), "window")
+        .groupBy("row")
+        .agg(F.sum("cost").alias("rare_cost"))
+    )
+    bits = (F.col("cost") + F.zeroifnull("rare_cost")) / _UNITS_PER_BIT
+    scored = looked_up.join(rare, "row", "left").select("doc_id", "text_hash", "n_bytes", bits.alias("bits"))
     return scored.withColumn("bits_per_byte", F.col("bits") / (F.col("n_bytes") + 1))
 
 
@@ -124,27 +147,65 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch(list(np.unique(windows.view(np.int64), return_counts=True)), ["window", "count"])
 
 
-def _bit_slots(windows: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By window and bit: the bit, the bits of its byte before it behind a leading 1, and each predictor's slot."""
-    marked = (windows.view(np.int64) & 0xFF | 0x100)[:, None]
-    shifts = np.arange(7, -1, -1)
-    prefixes = marked >> (shifts + 1)
-    contexts = scramble((windows & _CONTEXTS[:, None]) + np.arange(len(_CONTEXTS), dtype=np.uint64)[:, None])
-    return marked >> shifts & 1, prefixes, (contexts.view(np.int64)[..., None] + prefixes) & (slots - 1)
+def _distinct_windows(docs: DataFrame) -> DataFrame:
+    partial = map_batches(keyed_texts(docs).select("text"), _count_windows, "window long, count long")
+    return written(partial.groupBy("window").agg(F.sum("count").alias("count")), "windows")
+
+
+def _grams(windows: DataFrame) -> DataFrame:
+    """Each window once for each predictor, with its `gram`: the predictor's number, what it sees, and the byte."""
+    window = F.col("window")
+    grams = (window.bitwiseAND(seen | 0xFF) + (number << 8 * _WINDOW_BYTES) for number, seen in enumerate(_CONTEXTS))
+    return windows.withColumn("gram", F.explode(F.array(*grams)))
 
 
-def _count_bits(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-    bits, _, slots = _bit_slots(batch["window"].to_numpy().view(np.uint64), len(counts))
-    times = np.broadcast_to(batch["count"].to_numpy().astype(float)[:, None], slots.shape)
-    np.add.at(counts.ravel(), (2 * slots + bits).ravel(), times.ravel())
+def _context() -> Column:
+    return F.shiftright("gram", 8).alias("context")
 
 
-def _predict(windows: np.ndarray, counts: np.ndarray, parameters: np.ndarray, counted: bool = False) -> _Prediction:
+def _count_contexts(windows: DataFrame) -> DataFrame:
+    """Each `context` with its `followers`: for every byte seen after it, 256 times its count plus the byte."""
+    grams = _grams(windows).groupBy("gram").agg(F.sum("count").alias("count"))
+    followers = F.collect_list(F.col("count") * 256 + F.col("gram") % 256).alias("followers")
+    return written(grams.groupBy(_context()).agg(followers), "contexts")
+
+
+def _with_agreements(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `agreements`: by predictor, how many of the context's followers share just 0 to 8 leading bits with the byte.
+
+    A context meets only its distinct grams, which are 256 at most, and the grams of many windows are broadcast.
+    """
+    grams = _grams(windows)
+    asked = grams.groupBy("gram").agg(F.count("*").alias("windows")).select("*", _context())
+    asked = asked.join(counts.hint("merge"), "context", "left")
+    tallied = written(map_batches(asked, _tally, "gram long, windows long, agreements array<float>"), "grams")
+    by_predictor = F.sort_array(F.collect_list(F.struct("gram", "agreements")))["agreements"]
+    joined = join_groups(grams, tallied, "gram", "windows")
+    return joined.groupBy("window", "count").agg(F.flatten(by_predictor).alias("agreements"))
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = np.repeat(np.arange(len(batch)), batch["followers"].value_lengths().fill_null(0).to_numpy())
+        followers = batch["followers"].flatten().to_numpy()
+        agreeing = _AGREEING_BITS[(followers ^ batch["gram"].to_numpy()[rows]) & 0xFF]
+        sums = np.bincount(rows * _AGREEMENTS + agreeing, followers >> 8, len(batch) * _AGREEMENTS)
+        agreements = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * _AGREEMENTS, sums.astype(np.float32))
+        yield batch.select(["gram", "windows"]).append_column("agreements", agreements)
+
+
+def _agreements_of(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["agreements"].flatten().to_numpy().reshape(-1, len(_CONTEXTS), _AGREEMENTS)
+
+
+def _predict(windows: np.ndarray, agreements: np.ndarray, parameters: np.ndarray, counted: bool = False) -> _Prediction:
     """If the windows were `counted`, each is taken out of the counts, so that it is predicted like unseen text."""
-    bits, prefixes, slots = _bit_slots(windows, len(counts))
-    zeros, ones = np.moveaxis(counts.take(slots, axis=0), -1, 0)
-    if counted:
-        zeros, ones = zeros - (1 - bits), ones - bits
+    marked, shifts = (windows & 0xFF | 0x100)[:, None], np.arange(7, -1, -1)
+    bits, prefixes = marked >> shifts & 1, marked >> (shifts + 1)
+    # At each bit, the followers that agree just up to it had the other value, and all that agree further the same.
+    agreements = agreements.swapaxes(0, 1)
+    other, same = agreements[..., :-1], agreements[..., :0:-1].cumsum(axis=-1)[..., ::-1] - counted
+    zeros, ones = np.where(bits, other, same), np.where(bits, same, other)
     inputs = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
     confidence = np.minimum(np.ceil(np.log1p(zeros[-1] + ones[-1])), _CONFIDENCE_LEVELS - 1).astype(np.int64)
     weight_cells = (confidence * 8 + np.arange(8)) * len(inputs) + np.arange(len(inputs))[:, None, None]
@@ -161,14 +222,14 @@ def _initial_parameters() -> np.ndarray:
     return np.concatenate([np.full(_WEIGHTS, 1 / len(_CONTEXTS)), np.zeros(256 * _KNOTS)])
 
 
-def _learn_online(counts: np.ndarray, windows: np.ndarray, times: np.ndarray) -> np.ndarray:
+def _learn_online(agreements: np.ndarray, windows: np.ndarray, times: np.ndarray) -> np.ndarray:
     """One pass of AdaGrad over the windows in random order. A frequent one is met in several equal portions."""
     portions = np.ceil(times / times.mean()).astype(np.int64)
     stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(windows)), portions))
     parameters = _initial_parameters()
     squares = np.ones(len(parameters))
     for met in np.split(stream, range(_WINDOWS_PER_UPDATE, len(stream), _WINDOWS_PER_UPDATE)):
-        made = _predict(windows[met], counts, parameters, counted=True)
+        made = _predict(windows[met], agreements[met], parameters, counted=True)
         gradient = np.zeros(len(parameters))
         stages = (made.mixed, made.weight_cells, made.inputs), (made.refined, made.knot_cells, made.knot_shares)
         for log_odds, cells, factors in stages:
@@ -179,14 +240,31 @@ def _learn_online(counts: np.ndarray, windows: np.ndarray, times: np.ndarray) ->
     return parameters
 
 
-def _text_bits(texts: pa.Array, counts: np.ndarray, parameters: np.ndarray) -> np.ndarray:
-    totals = np.zeros(len(texts))
+def _window_costs(windows: DataFrame, model: MixingModel) -> DataFrame:
+    """The windows and their counts with the `cost` of each one's last byte."""
+    parameters = model.parameters
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _WINDOWS_AT_A_TIME):
+                some = batch.slice(first, _WINDOWS_AT_A_TIME)
+                made = _predict(some["window"].to_numpy(), _agreements_of(some), parameters)
+                bits = np.logaddexp(0, np.where(made.bits, -made.refined, made.refined)).sum(axis=1) / np.log(2)
+                cost = pa.array(np.rint(bits * _UNITS_PER_BIT).astype(np.int64))
+                yield some.select(["window", "count"]).append_column("cost", cost)
+
+    costs = map_batches(_with_agreements(windows, model.counts), price, "window long, count long, cost long")
+    return written(costs, "costs")
+
+
+def _look_up(texts: pa.Array, costs: pd.Series) -> list:
+    """For each text, the total cost of its windows that are among `costs`, and a list of its other windows."""
+    totals, n_others, others = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), []
     for windows, bounds in _windows(texts):
-        codes, distinct = pd.factorize(windows)
-        costs = np.empty(len(distinct))
-        for first in range(0, len(distinct), _WINDOWS_AT_A_TIME):
-            some = slice(first, first + _WINDOWS_AT_A_TIME)
-            made = _predict(distinct[some], counts, parameters)
-            costs[some] = np.logaddexp(0, np.where(made.bits, -made.refined, made.refined)).sum(axis=1)
-        totals += segment_sums(costs[codes], bounds)
-    return totals / np.log(2)
+        entries = costs.index.get_indexer(windows.view(np.int64))
+        found = entries >= 0
+        n_found = segment_sums(found, bounds)
+        totals += segment_sums(costs.to_numpy()[entries[found]], bounds_of(n_found))
+        n_others += np.diff(bounds) - n_found
+        others.append(windows[~found].view(np.int64))
+    return [totals, pa.ListArray.from_arrays(bounds_of(n_others), np.concatenate(others))]

@@ -34,6 +34,13 @@ def bits_per_byte(spark, model, texts):
     return [row.bits_per_byte for row in scores.orderBy("doc_id").collect()]
 
 
+def predictions(spark, model, windows):
+    asked = spark.createDataFrame([(int.from_bytes(window, "big"), 1) for window in windows], "window long, count long")
+    joined = context_mixing._with_agreements(asked, model.counts).toArrow()
+    (batch,) = joined.sort_by("window").combine_chunks().to_batches()
+    return context_mixing._predict(batch["window"].to_numpy(), context_mixing._agreements_of(batch), model.parameters)
+
+
 def test_sample_scores(spark, sample_tables):
     docs = queries.read_table(spark, sample_tables).orderBy("doc_id").toPandas()
     held_out = np.array([zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in docs["doc_id"]])
@@ -53,10 +60,9 @@ def test_unigram_scores_of_odd_rows_whatever_is_broadcast(spark, odd_docs, broad
     np.testing.assert_allclose(sorted(scores.collect()), sorted(plain_unigram(texts, texts[:10])), rtol=1e-10)
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(spark, model):
     for context in (b"baba", b"\xff" * 4, b"?!?!"):
-        windows = np.array([int.from_bytes(context + bytes([byte]), "big") for byte in range(256)], np.uint64)
-        made = context_mixing._predict(windows, model.counts.value, model.parameters)
+        made = predictions(spark, model, [context + bytes([byte]) for byte in range(256)])
         chances = 1 / (1 + np.exp(np.where(made.bits, -made.refined, made.refined)))
         assert chances.prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 
@@ -69,11 +75,47 @@ def test_unseen_prose_costs_less_than_its_shuffled_letters_and_less_than_before_
     assert fluent == again and 3 * fluent < shuffled and fluent < 0.97 * untrained
 
 
-def test_a_text_costs_the_same_however_it_is_cut_into_blocks(model, monkeypatch):
+def test_a_text_costs_the_same_however_it_is_cut_into_blocks(spark, model, monkeypatch):
     texts = pa.array(["", "a", prose(1), "", "ab", prose(2)])
-    alone = [context_mixing._text_bits(texts[at : at + 1], model.counts.value, model.parameters)[0] for at in range(6)]
+    windows = context_mixing._distinct_windows(documents(spark, enumerate(texts.to_pylist())))
+    costs = context_mixing._window_costs(windows, model).toPandas().set_index("window")["cost"]
+
+    def looked_up(some, known):
+        totals, others = context_mixing._look_up(some, known)
+        return list(zip(totals, others.to_pylist()))
+
+    alone = [[looked_up(texts[at : at + 1], known)[0] for at in range(6)] for known in (costs, costs.iloc[::2])]
     monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 7)
-    np.testing.assert_allclose(context_mixing._text_bits(texts, model.counts.value, model.parameters), alone, rtol=1e-6)
+    assert [looked_up(texts, known) for known in (costs, costs.iloc[::2])] == alone
+
+
+def test_among_many_contexts_each_reads_only_its_own_counts(spark):
+    # Random letters, made up so that nearly every context is a rare one.
+    training = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=60_000))
+    texts = [training[500:530], "qzjx never seen", "UNKNOWN é"]
+
+    def windows_of(text):
+        padded = np.frombuffer(b"\xff" * 4 + text.encode() + b"\xff", np.uint8).astype(int)
+        return np.lib.stride_tricks.sliding_window_view(padded, 5)
+
+    def plain_bits(window, seen):
+        contexts = [], [3], [2, 3], [1, 2, 3], [0, 1, 3], [0, 1, 2, 3]
+        followers = [seen[(seen[:, places] == window[places]).all(axis=1), 4] for places in contexts]
+        for shift in range(8):
+            differences = [(after ^ window[4]) >> shift for after in followers]
+            odds = [((differing == 0).sum() + 0.4) / ((differing == 1).sum() + 0.4) for differing in differences]
+            yield math.log2(1 + math.exp(-np.log(odds).mean()))
+
+    seen = windows_of(training)
+    expected = [np.mean([sum(plain_bits(window, seen)) for window in windows_of(text)]) for text in texts]
+    counts = train_mixing_model(documents(spark, [(1, training)])).counts
+    evenly_mixed = MixingModel(counts, context_mixing._initial_parameters())
+    assert bits_per_byte(spark, evenly_mixed, texts) == pytest.approx(expected, rel=1e-5)
+
+
+def test_mixing_scores_of_odd_rows_whatever_is_broadcast(odd_docs, model):
+    joined, split, broadcast = (Counter(mixing_scores(odd_docs, model, most).collect()) for most in (0, 40, 10**6))
+    assert joined == split == broadcast and broadcast.total() == len(ODD_ROWS)
 
 
 def test_without_training_every_byte_costs_eight_bits_and_every_word_nothing(odd_docs, no_docs):
