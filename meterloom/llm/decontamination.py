@@ -4,6 +4,8 @@ Every passage of the corpus is searched against the benchmark's passages in a la
 resemble each other, the document's words are held against the item's, each weighted by its IDF so that common
 words prove little. The item has leaked if most of that weight is there in order, as a common subsequence, or if
 most is there, some of it in order, and the item's answer is there too.
+
+A partial quote holds too little of an item for that, so long runs of its words are also looked up exactly.
 """
 
 from collections.abc import Iterator
@@ -29,6 +31,7 @@ from meterloom.llm.latent_search import (
     terms_of,
     weigh_and_sample,
 )
+from meterloom.llm.quotes import QuoteIndex
 from meterloom.llm.words import Words
 from meterloom.workspace import written
 
@@ -54,7 +57,8 @@ class LeakSearch:
     A space of `rank` dimensions is fitted on the benchmark and at most `sample_passages` of the corpus; IDF and
     search cover all of it. The benchmark is broadcast in blocks of about `block_bytes`, with one pass for each.
     Items of fewer than `min_words` words occur by chance and are not looked for. `most` and `some` are the shares
-    of an item's weight that the module's description speaks of.
+    of an item's weight that the module's description speaks of. A quote of `run_words` words in a row is a leak by
+    itself, unless it is a stock phrase, whose words weigh less than `most` of the item's average word.
     """
 
     rank: int = 128
@@ -64,6 +68,7 @@ class LeakSearch:
     min_cosine: float = 0.3
     most: float = 0.6
     some: float = 0.3
+    run_words: int = 13
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -71,7 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     That is doc_id, text_hash, item_id, the share of the item that is there `in_order`, `answer_found` and `cosine`.
     `benchmark` has item_id, text and perhaps `answer`; without one, an item's closing words are its answer. Of a
-    long item, a few passages are enough. Null and empty texts match nothing, and a repeated item counts once.
+    long item, one quoted run is enough. Null and empty texts match nothing, and a repeated item counts once.
     The corpus is never shuffled.
     """
     texts = keyed_texts(docs)
@@ -128,6 +133,7 @@ class _Detector:
         self._items, self._answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
         self._queries = cut_passages(self._items)
         self._search = CosineSearch(space, self._queries.terms, search.min_cosine)
+        self._runs = QuoteIndex(run for item in range(len(items)) for run in self._distinctive_runs(item))
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = plain_words(batch["text"])
@@ -137,24 +143,41 @@ class _Detector:
             at, item_at = passages.offsets[passage], self._queries.offsets[query]
             if evidence := self._evidence(_words_of(words, row), at, item, item_at):
                 best[row, item] = max(best.get((row, item), ()), (*evidence, cosine))
+        quoted = {(row, at - at % STRIDE, *run) for row, at, run in self._runs.find(words) if (row, run[0]) not in best}
+        for row, at, item, item_at in quoted:
+            text = _words_of(words, row)
+            cosine = _passage_cosine(self._idf, text[at:], _words_of(self._items, item)[item_at:])
+            evidence = self._evidence(text, at, item, item_at, quoted=True)
+            best[row, item] = max(best.get((row, item), ()), (*evidence, cosine))
         rows = [
             (batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), self._ids[item], *evidence)
             for (row, item), evidence in best.items()
         ]
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LEAKS)))
 
-    def _evidence(self, text: np.ndarray, at: int, item: int, item_at: int) -> tuple[float, bool] | None:
+    def _distinctive_runs(self, item: int) -> Iterator[tuple[np.ndarray, tuple[int, int]]]:
+        """The runs that give the item away, each with the item and the start of a passage that holds the run."""
+        wording, length = _words_of(self._items, item), self._settings.run_words
+        if len(wording) >= length:
+            weights = self._idf[terms_of(wording)].astype(float)
+            averages = np.lib.stride_tricks.sliding_window_view(weights, length).mean(axis=1)
+            for at in np.flatnonzero(averages >= self._settings.most * weights.mean()).tolist():
+                yield wording[at : at + length], (item, at - at % STRIDE)
+
+    def _evidence(
+        self, text: np.ndarray, at: int, item: int, item_at: int, quoted: bool = False
+    ) -> tuple[float, bool] | None:
         """The share in order and whether the answer is there, if the text around `at` gives the item away."""
         wording, answer = _words_of(self._items, item), _words_of(self._answers, item)
         section = wording[max(item_at - STRIDE, 0) : item_at + PASSAGE_WORDS + STRIDE]
         present, in_order = self._shares(section, text[max(at - 3 * STRIDE, 0) : at + PASSAGE_WORDS + 3 * STRIDE])
-        if present < self._settings.most or in_order < self._settings.some:
+        if not quoted and (present < self._settings.most or in_order < self._settings.some):
             return None
         start = max(at - item_at - PASSAGE_WORDS, 0)
         whole_item = text[start : start + len(wording) + len(answer) + 3 * PASSAGE_WORDS]
         _, of_answer = self._shares(answer if len(answer) else wording[-_CLOSING_WORDS:], whole_item)
         answer_found = of_answer >= self._settings.most
-        return (in_order, answer_found) if answer_found or in_order >= self._settings.most else None
+        return (in_order, answer_found) if quoted or answer_found or in_order >= self._settings.most else None
 
     def _shares(self, wanted: np.ndarray, region: np.ndarray) -> tuple[float, float]:
         """The shares of the wanted words' weight that the region holds at all, and in order."""
@@ -163,5 +186,12 @@ class _Detector:
         return float(present / weights.sum()), float(in_order / weights.sum())
 
 
+def _passage_cosine(idf: np.ndarray, text: np.ndarray, wording: np.ndarray) -> float:
+    """The TF-IDF cosine of the passages with which two word sequences begin."""
+    own, asked = (np.unique(terms_of(words[:PASSAGE_WORDS])) for words in (text, wording))
+    shared, *lengths = (np.linalg.norm(idf[terms].astype(float)) for terms in (np.intersect1d(own, asked), own, asked))
+    return float(shared**2 / max(np.prod(lengths), 1e-9))
+
+
 def _words_of(words: Words, text: int) -> np.ndarray:
     return words.hashes[words.bounds[text] : words.bounds[text + 1]]

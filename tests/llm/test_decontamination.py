@@ -66,6 +66,19 @@ def test_a_reordered_question_counts_only_with_its_answer(spark):
     assert find_leaks(docs, benchmark).select("doc_id", "answer_found").collect() == [(1, True)]
 
 
+def test_partly_quoted_items_are_found_but_not_short_runs_or_stock_phrases(spark):
+    stock = "read the question below with care and then choose the one answer that fits it best"
+    half, long = prose(6001, 48).split(), prose(6002, 200).split()
+    quotes = [half[:24], half[12:36], long[80:112], long[101:114], long[101:113]]
+    rows = [(number, f"{prose(number, 37)} so {' '.join(quote)} so {prose(50)}") for number, quote in enumerate(quotes)]
+    rows += [(10, " ".join(long[:7])), (11, " ".join(long[7:14]))]
+    rows += [(number, f"{stock} {prose(number, 40)}") for number in range(100, 200)]
+    benchmark = benchmark_of(spark, [(1, " ".join(half)), (2, " ".join(long)), (3, f"{stock} {prose(6003, 30)}")])
+    leaks = find_leaks(documents(spark, rows), benchmark).collect()
+    assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == [(0, 1), (1, 1), (2, 2), (3, 2)]
+    assert all(0 < leak.in_order < 1 and leak.cosine > 0 for leak in leaks)
+
+
 def test_the_space_is_nearly_the_exact_svd_and_search_recalls_what_brute_force_finds(spark):
     items = [prose(7000 + number, 48) for number in range(150)]
     texts = [f"{prose(seed, seed % 40)} {edited(item, seed % 30, seed)}" for seed, item in enumerate(items * 3)]
