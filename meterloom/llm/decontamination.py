@@ -5,11 +5,12 @@ resemble each other, the document's words are held against the item's, each weig
 words prove little. The item has leaked if most of that weight is there in order, as a common subsequence, or if
 most is there, some of it in order, and the item's answer is there too.
 
-A partial quote holds too little of an item for that, so long runs of its words are also looked up exactly.
+A partial quote holds too little of an item for that, so long runs of its words are also looked up exactly. So are
+items that are too short to be told from chance once they are reworded.
 """
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -56,9 +57,12 @@ class LeakSearch:
 
     A space of `rank` dimensions is fitted on the benchmark and at most `sample_passages` of the corpus; IDF and
     search cover all of it. The benchmark is broadcast in blocks of about `block_bytes`, with one pass for each.
-    Items of fewer than `min_words` words occur by chance and are not looked for. `most` and `some` are the shares
-    of an item's weight that the module's description speaks of. A quote of `run_words` words in a row is a leak by
-    itself, unless it is a stock phrase, whose words weigh less than `most` of the item's average word.
+    `most` and `some` are the shares of an item's weight that the module's description speaks of. A quote of
+    `run_words` words in a row is a leak by itself, unless it is a stock phrase, whose words weigh less than `most`
+    of the item's average word.
+
+    An item of fewer than `min_words` words must be quoted whole, and either have its stated answer nearby or weigh
+    `min_weight`. Words whose IDFs add up to w meet by chance in about one of e ** w passages.
     """
 
     rank: int = 128
@@ -69,6 +73,7 @@ class LeakSearch:
     most: float = 0.6
     some: float = 0.3
     run_words: int = 13
+    min_weight: float = 20.0
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -112,15 +117,29 @@ def _search_block(
     texts: DataFrame, items: pa.Table, idf: np.ndarray, sample: DataFrame, search: LeakSearch
 ) -> DataFrame:
     spark = texts.sparkSession
-    items = items.filter(np.diff(plain_words(items["text"].combine_chunks()).bounds) >= search.min_words)
-    if not len(items):
+    lengths = np.diff(plain_words(items["text"].combine_chunks()).bounds)
+    is_long = lengths >= search.min_words
+    long, short = items.filter(is_long), items.filter(~is_long & (lengths > 0))
+    if not len(long) and not len(short):
         return spark.createDataFrame(_LEAKS.empty_table())
-    space = fit_space(idf, sample, cut_passages(plain_words(items["text"].combine_chunks())).terms, search.rank)
-    shared = spark.sparkContext.broadcast((items, astuple(space)))
+    axes = ()
+    if len(long):
+        space = fit_space(idf, sample, cut_passages(plain_words(long["text"].combine_chunks())).terms, search.rank)
+        axes = space.terms, space.basis
+    shared = spark.sparkContext.broadcast((long, short, idf, axes))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, arrays = shared.value
-        return map(_Detector(block, LatentSpace(*arrays), search).leaks, text_slices(batches))
+        long, short, idf, axes = shared.value
+        detectors = [_Detector(long, LatentSpace(idf, *axes), search)] if len(long) else []
+        detectors += [_ShortItemDetector(short, idf, search)] if len(short) else []
+        for batch in text_slices(batches):
+            words = plain_words(batch["text"])
+            rows = [
+                (batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), *leak)
+                for detector in detectors
+                for row, *leak in detector.leaks(words)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LEAKS)))
 
     return map_batches(texts, scan, from_arrow_schema(_LEAKS))
 
@@ -135,8 +154,8 @@ class _Detector:
         self._search = CosineSearch(space, self._queries.terms, search.min_cosine)
         self._runs = QuoteIndex(run for item in range(len(items)) for run in self._distinctive_runs(item))
 
-    def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = plain_words(batch["text"])
+    def leaks(self, words: Words) -> list[tuple]:
+        """The text's number, the item's id and the best evidence, for each item that a text holds."""
         passages, best = cut_passages(words), {}
         for passage, query, cosine in self._search.hits(passages.terms):
             row, item = passages.owners[passage], self._queries.owners[query]
@@ -149,11 +168,7 @@ class _Detector:
             cosine = _passage_cosine(self._idf, text[at:], _words_of(self._items, item)[item_at:])
             evidence = self._evidence(text, at, item, item_at, quoted=True)
             best[row, item] = max(best.get((row, item), ()), (*evidence, cosine))
-        rows = [
-            (batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), self._ids[item], *evidence)
-            for (row, item), evidence in best.items()
-        ]
-        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LEAKS)))
+        return [(row, self._ids[item], *evidence) for (row, item), evidence in best.items()]
 
     def _distinctive_runs(self, item: int) -> Iterator[tuple[np.ndarray, tuple[int, int]]]:
         """The runs that give the item away, each with the item and the start of a passage that holds the run."""
@@ -186,6 +201,35 @@ class _Detector:
         return float(present / weights.sum()), float(in_order / weights.sum())
 
 
+class _ShortItemDetector:
+    """Like `_Detector`, for the items that count only where they are quoted whole."""
+
+    def __init__(self, items: pa.Table, idf: np.ndarray, search: LeakSearch):
+        self._ids, self._idf, self._settings = items["item_id"].to_pylist(), idf, search
+        self._items, self._answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
+        wordings = [_words_of(self._items, item) for item in range(len(items))]
+        self._is_rare = [idf[np.unique(terms_of(words))].sum(dtype=float) >= search.min_weight for words in wordings]
+        self._quotes = QuoteIndex((words, item) for item, words in enumerate(wordings))
+
+    def leaks(self, words: Words) -> list[tuple]:
+        best = {}
+        for row, at, item in self._quotes.find(words):
+            text, wording = _words_of(words, row), _words_of(self._items, item)
+            answer_found = self._is_answered(text[:at], text[at + len(wording) :], _words_of(self._answers, item))
+            if answer_found or self._is_rare[item]:
+                cosine = _passage_cosine(self._idf, text[at - at % STRIDE :], wording)
+                best[row, item] = max(best.get((row, item), ()), (1.0, answer_found, cosine))
+        return [(row, self._ids[item], *evidence) for (row, item), evidence in best.items()]
+
+    def _is_answered(self, before: np.ndarray, after: np.ndarray, answer: np.ndarray) -> bool:
+        if not len(answer):
+            return False
+        around = np.concatenate([before[-PASSAGE_WORDS:], after[: len(answer) + 2 * PASSAGE_WORDS]])
+        weights = self._idf[terms_of(answer)].astype(float)
+        in_order = common_subsequence_weight(answer[:, None] == around, weights)
+        return bool(in_order / weights.sum() >= self._settings.most)
+
+
 def _passage_cosine(idf: np.ndarray, text: np.ndarray, wording: np.ndarray) -> float:
     """The TF-IDF cosine of the passages with which two word sequences begin."""
     own, asked = (np.unique(terms_of(words[:PASSAGE_WORDS])) for words in (text, wording))

@@ -79,6 +79,19 @@ def test_partly_quoted_items_are_found_but_not_short_runs_or_stock_phrases(spark
     assert all(0 < leak.in_order < 1 and leak.cosine > 0 for leak in leaks)
 
 
+def test_short_items_count_when_quoted_with_their_answer_or_in_rare_words(spark):
+    items = [(1, "Who wrote the blue book?", "Ada Quill"), (2, "Zorbic flanges quiver wetly", None), (3, "book", None)]
+    rows = [
+        (1, f"{prose(1)} WHO wrote the blue book? It was Ada Quill."),
+        (2, "The blue book: who wrote it? Ada Quill."),
+        (3, f"{prose(3)} zorbic flanges, quiver wetly"),
+        *((number, f"Who wrote the blue book? {prose(number)}") for number in range(100, 200)),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    leaks = find_leaks(documents(spark, rows), benchmark).select("doc_id", "item_id", "answer_found")
+    assert sorted(leaks.collect()) == [(1, 1, True), (3, 2, False)]
+
+
 def test_the_space_is_nearly_the_exact_svd_and_search_recalls_what_brute_force_finds(spark):
     items = [prose(7000 + number, 48) for number in range(150)]
     texts = [f"{prose(seed, seed % 40)} {edited(item, seed % 30, seed)}" for seed, item in enumerate(items * 3)]
