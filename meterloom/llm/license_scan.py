@@ -88,15 +88,28 @@ def _spare_words(wording: Sequence[str]) -> int:
     return max(len(wording) // 2, _FEWEST_SPARE_WORDS)
 
 
+def _cues(wording: Sequence[str], required: Sequence[str], min_coverage: float) -> list[int]:
+    """Places in the wording of which every notice has at least one aligned.
+
+    A required name will do. Otherwise it takes one more word than a notice may lack; long words are the rarer ones.
+    """
+    if names := [word for word in required if word[0].isalpha()]:
+        return [at for at, word in enumerate(wording) if word == names[0]]
+    may_lack = sum(kept / len(wording) >= min_coverage for kept in range(len(wording)))
+    return sorted(range(len(wording)), key=lambda at: -len(wording[at]))[: may_lack + 1]
+
+
 class _Matcher:
-    """Aligns each template around every occurrence of its cue, the first of its required words."""
+    """Aligns each template around every occurrence of any of its cues."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         self._min_coverage = min_coverage
-        self._by_cue = defaultdict(list)
-        for template in templates:
+        self._templates, self._by_cue = [], defaultdict(list)
+        for number, template in enumerate(templates):
             wording, required = (_WORD.findall(text.lower()) for text in (template.text, template.required))
-            self._by_cue[required[0]].append((template.license, wording, set(required)))
+            self._templates.append((template.license, wording, set(required)))
+            for place in _cues(wording, required, min_coverage):
+                self._by_cue[wording[place]].append((number, place))
 
     def scan(self, texts: pa.Array) -> list[list[Notice]]:
         cues = rf"(^|[^a-z])({'|'.join(map(re.escape, self._by_cue))})($|[^a-z])"
@@ -114,19 +127,21 @@ class _Matcher:
     def _all_notices(self, text: str) -> Iterator[Notice]:
         spans = [match.span() for match in _WORD.finditer(text)]
         words = [text[start:end].lower() for start, end in spans]
-        for at, word in enumerate(words):
-            for name, wording, required in self._by_cue.get(word, ()):
-                # The close fit comes as well as the wide one, in which a neighbouring notice can hide the anchors.
-                for slack in (0, _spare_words(wording)):
-                    first = max(at - wording.index(word) - slack, 0)
-                    window = words[first : first + len(wording) + 2 * slack]
-                    if aligned := self._aligned(window, wording, required):
-                        start, end = spans[first + aligned[0]][0], spans[first + aligned[-1]][1]
-                        yield Notice(name, len(aligned) / len(wording), len(aligned), start, end)
+        cued = {(number, at - place) for at, word in enumerate(words) for number, place in self._by_cue.get(word, ())}
+        for number, opening in cued:
+            name, wording, required = self._templates[number]
+            # The close fit comes as well as the wide one, in which a neighbouring notice can hide the anchors.
+            for slack in (0, _spare_words(wording)):
+                first = max(opening - slack, 0)
+                window = words[first : first + len(wording) + 2 * slack]
+                if aligned := self._aligned(window, wording, required):
+                    start, end = spans[first + aligned[0]][0], spans[first + aligned[-1]][1]
+                    yield Notice(name, len(aligned) / len(wording), len(aligned), start, end)
 
     def _aligned(self, window: list[str], wording: list[str], required: set[str]) -> list[int]:
         """The aligned positions of the window, if they amount to a notice."""
-        if not required.issubset(window):
+        present = set(window)
+        if not required <= present or sum(word in present for word in wording) / len(wording) < self._min_coverage:
             return []
         aligned = [at for at, _ in patience_alignment(window, wording)]
         is_covered = len(aligned) / len(wording) >= self._min_coverage and required <= {window[at] for at in aligned}

@@ -6,12 +6,12 @@ from typing import NamedTuple
 class Template(NamedTuple):
     """A wording. A text may deviate from it, but not in the `required` words, which tell similar licenses apart.
 
-    Only the surroundings of the first required word are searched, so it should be a rare one.
+    If a name is required, only the surroundings of the first one are searched, so it should be a rare word.
     """
 
     license: str
     text: str
-    required: str
+    required: str = ""
 
 
 # The names by which one-line notices call each license.
@@ -67,14 +67,14 @@ _GNU_EDITIONS = {
 }
 
 TEMPLATES = (
-    Template("MIT", _MIT, "hereby"),
-    Template("ISC", _ISC, "hereby fee"),
-    Template("BSD-2-Clause", _BSD, "redistribution"),
-    Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "redistribution endorse"),
+    Template("MIT", _MIT),
+    Template("ISC", _ISC),
+    Template("BSD-2-Clause", _BSD),
+    Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
     Template("Apache-2.0", _APACHE, "Apache 2.0"),
-    Template("MPL-2.0", _MOZILLA, "Mozilla 2.0"),
+    Template("MPL-2.0", _MOZILLA, "2.0"),
     *(
-        Template(name, _GNU.format(kind=kind, version=version), f"GNU {kind} {version}")
+        Template(name, _GNU.format(kind=kind, version=version), f"{kind} {version}")
         for name, (kind, version) in _GNU_EDITIONS.items()
     ),
     Template("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),

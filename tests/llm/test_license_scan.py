@@ -1,3 +1,5 @@
+import re
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -44,6 +46,31 @@ def test_altered_repeated_and_merely_mentioned_licenses(spark):
     assert mentioned == halved == []
 
 
+def test_a_paragraph_needs_only_the_words_that_tell_licenses_apart(spark):
+    paragraphs = {template.license: template.text for template in reversed(TEMPLATES)}
+    changes = [
+        ("MIT", "hereby", ""),
+        ("MIT", "hereby", "here-by"),
+        ("ISC", "hereby", ""),
+        ("ISC", "fee", "charge"),
+        ("BSD-2-Clause", "Redistribution", "Re-distribution"),
+        ("BSD-3-Clause", "Redistribution", "Re-distribution"),
+        ("MPL-2.0", "Mozilla", ""),
+        ("GPL-2.0", "GNU", ""),
+        ("LGPL-3.0", "GNU", ""),
+    ]
+    found = notices_of(spark, [f"{prose(1)} {paragraphs[name].replace(*edit)} {prose(2)}" for name, *edit in changes])
+    assert [[notice.license for notice in notices] for notices in found] == [[name] for name, _, _ in changes]
+
+
+def test_a_paragraph_without_its_longest_words_is_found_down_to_the_least_coverage(spark):
+    words = re.findall(r"\w+", TEMPLATES[0].text)
+    longest = sorted(range(len(words)), key=lambda at: -len(words[at]))
+    losses = len(words) // 5, len(words) // 5 + 1
+    texts = [" ".join("x" if at in longest[:lost] else word for at, word in enumerate(words)) for lost in losses]
+    assert [[notice.license for notice in notices] for notices in notices_of(spark, texts)] == [["MIT"], []]
+
+
 def test_sample_lines_are_all_found(spark, sample_tables):
     phrases = {
         "Apache-2.0": "apache license",
