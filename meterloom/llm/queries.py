@@ -1,4 +1,4 @@
-"""Ready-made corpus queries. Each takes a session and a folder with `documents`, `labels` and `benchmark` tables.
+"""Ready-made corpus queries on a folder with `documents`, `labels`, `benchmark` and `embeddings` tables.
 
 Where SQL can state a query's result, the DuckDB statement that tests compare it with stands beside it.
 """
@@ -13,21 +13,28 @@ from meterloom.llm.context_mixing import mixing_scores, train_mixing_model
 from meterloom.llm.corpus import document_key, whole_text
 from meterloom.llm.decontamination import find_leaks
 from meterloom.llm.exact_dedup import exact_copies
+from meterloom.llm.filter_audit import audit_filters, filter_verdicts
 from meterloom.llm.license_scan import find_licenses
 from meterloom.llm.near_dedup import near_copies
 from meterloom.llm.packing import cut_pieces, place_pieces
 from meterloom.llm.quality import resample_by_quality
 from meterloom.llm.secret_scan import find_secrets
 from meterloom.llm.sharding import assign_shards, record_size
+from meterloom.llm.token_alignment import align_tokens, count_links, score_links
 from meterloom.llm.tokenizing import tokenizer_path
 from meterloom.llm.unigram import unigram_scores
+from meterloom.llm.vector_search import nearest_neighbours
 from meterloom.operators.joins import lookup_join
+from meterloom.workspace import written
 
 SHARDS = 40
 KEPT_COPY = "largest"
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 0
+NEIGHBOURS = 10
+QUERY_SPACING = 100
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -132,3 +139,82 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         "bits_per_byte",
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language at each step of each order, and how many good and toxic texts.
+
+    They reject texts that are short (A), repetitive (B), full of capitals (C), hold symbols (D) or are copies (E).
+    """
+    text, words = F.col("text"), F.size("words").cast("long")
+    rules = {
+        "A": words < 100,
+        "B": 100 * F.size(F.array_distinct("words")).cast("long") < 80 * words,
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 10 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    verdicts = filter_verdicts(read_table(spark, folder), rules, "E", F.col("lang"))
+    labels = (
+        read_table(spark, folder, "labels")
+        .groupBy("doc_id")
+        .agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    )
+    labelled = lookup_join(verdicts, labels, ["doc_id"], "left")
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_filters(labelled, [*rules, "E"], F.coalesce("lang", F.lit("")), losses)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)
+),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part,
+           concat(if(len(words) < 100, 'A', ''),
+                  if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+),
+steps AS (
+    SELECT *, filter_order[step] AS letter,
+           coalesce(list_min([place FOR place IN range(1, 6) IF contains(fails, filter_order[place])]), 6) AS removed_at
+    FROM judged, orders, range(1, 6) AS numbers(step)
+    WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, CAST(step AS INT) AS step,
+       count(*) FILTER (removed_at > step) AS kept, count(*) FILTER (removed_at = step) AS removed,
+       count(*) FILTER (removed_at < step AND contains(fails, letter)) AS redundant,
+       count(*) FILTER (fails = letter) AS unique_fails,
+       count(*) FILTER (removed_at = step AND good) AS good_lost,
+       count(*) FILTER (removed_at = step AND toxic) AS toxic_lost,
+       CAST(sum(removed) OVER (PARTITION BY part, letter) AS BIGINT) AS shapley
+FROM steps
+GROUP BY part, filter_order, step, letter
+"""
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings that are found for every hundredth one, among all the others."""
+    is_query = F.col("vec_id") % QUERY_SPACING == 0
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), is_query, NEIGHBOURS).rows
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual those links are in the whole corpus."""
+    aligned = align_tokens(read_table(spark, folder), *map(tokenizer_path, ALIGNED_TOKENIZERS))
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_linked", "n_links": "a_linked"}
+    sizes = (F.size(tokens).cast("long").alias(name) for name, tokens in counted.items())
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    links = written(aligned.select("doc_id", *sizes, digest, "a_linked", "b_linked"), "links")
+    return score_links(links, count_links(links)).select("doc_id", *counted, "n_best", "count_sum", "groups_sha256")

@@ -1,8 +1,10 @@
 """Turn texts into token ids with a published tokenizer, encoding each distinct word only once."""
 
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +15,13 @@ from tokenizers import Tokenizer
 from meterloom.llm.batches import bounds_of
 from meterloom.llm.words import AS_WRITTEN, joined_bytes
 
+Built = TypeVar("Built")
+
 # How much text to encode at a time: the more, the larger the share of its words that are repeats.
 BLOCK_BYTES = 2**22
 
-_IDS = pa.list_(pa.int32())
-_MEMORY = pa.schema({"word": pa.string(), "ids": _IDS})
+IDS = pa.list_(pa.int32())
+_MEMORY = pa.schema({"word": pa.string(), "ids": IDS})
 _REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 500
 
@@ -27,17 +31,13 @@ _WIDE_SPACE_BYTES = [0xC2, 0x9A, 0x80, 0x81]
 _PROBE = "It's a  test, isn't it?\n\n\tNaïve café.  Ends 12.5%, e.g. x,y... \n"
 
 
-class Encoder:
-    """Gives the ids that the tokenizer gives for the whole text, with special tokens' names read as ordinary text.
+class WordwiseEncoder(ABC):
+    """Gives the ids that a tokenizer gives for the whole text.
 
     Tokenizers that never merge across the end of a word are fed word by word, and recent words are remembered.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self):
         self._memory = []
         self._is_wordwise = self._by_words(pa.array([_PROBE])).equals(self._by_texts(pa.array([_PROBE])))
 
@@ -45,13 +45,20 @@ class Encoder:
         """One list of ids for each text."""
         return self._by_words(texts) if self._is_wordwise else self._by_texts(texts)
 
+    @abstractmethod
     def _by_texts(self, texts: pa.Array) -> pa.ListArray:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, _IDS)
+        """The ids of each text, straight from the tokenizer."""
+
+    @abstractmethod
+    def _cuts(self, joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        """The texts' bounds and the places between at which the tokenizer always starts a new token, in order."""
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        return self._by_texts(words)
 
     def _by_words(self, texts: pa.Array) -> pa.ListArray:
         joined, text_bounds = joined_bytes(texts)
-        cuts = _word_ends(joined, text_bounds)
+        cuts = self._cuts(joined, text_bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
         coded = words.dictionary_encode()
         ids = self._look_up(coded.dictionary.cast(pa.string())).take(coded.indices)
@@ -71,13 +78,31 @@ class Encoder:
             del self._memory[0]
         return ids.take(np.argsort(np.concatenate([known, new])))
 
+
+class Encoder(WordwiseEncoder):
+    """Encodes by a tokenizer's JSON definition, with special tokens' names read as ordinary text."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        super().__init__()
+
+    def _by_texts(self, texts: pa.Array) -> pa.ListArray:
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(ids, IDS)
+
+    def _cuts(self, joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        return _word_ends(joined, text_bounds)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoded = [pa.array([], _IDS)]
+        encoded = [pa.array([], IDS)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL].to_pylist()
             tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(some))
-            encoded.append(pa.ListArray.from_arrays(bounds_of(counts), pa.array(tokens.ids, _IDS.value_type)))
+            encoded.append(pa.ListArray.from_arrays(bounds_of(counts), pa.array(tokens.ids, IDS.value_type)))
         return pa.concat_arrays(encoded)
 
 
@@ -88,16 +113,21 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Ship a tokenizer's JSON file to the executors. In a task, the result returns that worker's one encoder."""
-    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+    return per_worker(spark, Encoder, Path(path).read_text(encoding="utf-8"))
+
+
+def per_worker(spark: SparkSession, build: Callable[..., Built], definition: str | bytes) -> Callable[[], Built]:
+    """Ship a definition to the executors. In a task, the result returns what that worker has built from it once."""
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def encoder() -> Encoder:
+    def built() -> Built:
         # A worker unpacks a broadcast once, so what is put into it here lasts from task to task.
         state = shared.value
-        if "encoder" not in state:
-            state["encoder"] = Encoder(state["definition"])
-        return state["encoder"]
+        if "built" not in state:
+            state["built"] = build(state["definition"])
+        return state["built"]
 
-    return encoder
+    return built
 
 
 def _word_ends(joined: bytes, text_bounds: np.ndarray) -> np.ndarray:

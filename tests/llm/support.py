@@ -3,7 +3,9 @@
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 _SYLLABLES = ["ba", "ke", "li", "mo", "nu", "ré", "sta", "tor", "ung", "vi", "wel", "zo"]
@@ -65,3 +67,10 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     ]
     schema = f"doc_id long, text string, lang string, source string, {others}, `dotted.name` int"
     return spark.createDataFrame(full, schema).coalesce(3)
+
+
+def write_corpus(folder: Path, **tables: DataFrame) -> str:
+    """A folder that the ready-made queries can read."""
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
