@@ -13,20 +13,27 @@ from pyspark.sql import DataFrame
 from meterloom.jobs import archiving, loading, reporting, searching, summarizing
 from meterloom.operators.baselines import BASELINE_WEEKS
 from meterloom.operators.lookback import LookBack
-from meterloom.operators.search import Search, search_readings
+from meterloom.operators.search import Search
 from meterloom.operators.summary import REPORT_LABELS, ReportLayout
 from meterloom.session import build_session
-from meterloom.sources.lines import read_lines
+from meterloom.sources.lines import Delivery, read_lines
 from meterloom.sources.relations import Relation
 from meterloom.sources.tables import Store, hourly_archive
-from meterloom.streaming.feed import live_readings
-from meterloom.streaming.tables import read_feed
+from meterloom.streaming.loads import JournaledReadings, LiveReadings, WatchedFolder
+from meterloom.streaming.tables import LiveTable, read_feed
 
 log = logging.getLogger(__name__)
 
 _SOURCE_HELP = "a Parquet path, or a .json file with the format, options and columns of any Spark source"
 _OPTIONS = {
     "--store": dict(required=True, help="root folder of the stored tables"),
+    "--buckets": dict(type=int, help="meter buckets per date of new tables; by default they follow the cluster's size"),
+    "--table": dict(required=True, choices=["readings", "daily_summary", "daily_usage", "hourly_load"]),
+    "--allow-skipped": dict(action="store_true", help="only log the delivered files that cannot be loaded"),
+    "--every": dict(help="keep running and look for input at this interval, such as '1 minute'"),
+    "--files-per-batch": dict(type=int, default=1000),
+    "--journal": dict(action="store_true", help="keep a load journal with control totals"),
+    "--file-name": dict(help="write the report as one file of this name, in account order"),
     "--input": dict(required=True, help="folder of delivered CSV files"),
     "--output": dict(required=True, help="folder for the result"),
     "--records": dict(required=True, help=_SOURCE_HELP),
@@ -50,7 +57,10 @@ _OPTIONS = {
     "--between-steps": dict(action="store_true", help="also report the days between the steps"),
 }
 _LOOKBACK = ("--as-of", "--count", "--increment")
-_EXPORT = ("--labels", "--date-format", "--output")
+_INPUT = ("--input", "--allow-skipped")
+_STREAM = ("--every", "--files-per-batch")
+_LAYOUT = ("--labels", "--date-format", "--output")
+_EXPORT = (*_LAYOUT, "--file-name")
 
 
 def load_history(args: argparse.Namespace, store: Store) -> None:
@@ -60,22 +70,29 @@ def load_history(args: argparse.Namespace, store: Store) -> None:
 
 def load_intervals(args: argparse.Namespace, store: Store) -> None:
     """Load interval CSV files into the readings table."""
-    loading.load_interval_files(args.input, store)
+    loading.load_interval_files(_delivery(args), store)
 
 
 def screen_intervals(args: argparse.Namespace, store: Store) -> None:
     """Load the plausible meter-days of interval CSV files, quarantine the others, and write the verdicts."""
-    loading.screen_interval_lines(read_lines(store.spark, args.input), store).write.parquet(args.output)
+    loading.screen_interval_lines(read_lines(store.spark, _delivery(args)), store).write.parquet(args.output)
+
+
+def watch_intervals(args: argparse.Namespace, store: Store) -> None:
+    """Load the interval CSV files that have arrived in a folder since the last run, and with --every keep watching."""
+    _follow(WatchedFolder(_delivery(args), store, args.files_per_batch), args)
 
 
 def load_feed(args: argparse.Namespace, store: Store) -> None:
-    """Stream the interval lines that have arrived since the last run into the readings table."""
-    live_readings(read_feed(store.spark, args.feed, "interval_lines"), store).catch_up()
+    """Stream the numbered interval lines that have arrived since the last run into the readings table."""
+    lines = read_feed(store.spark, args.feed, "interval_lines", args.files_per_batch)
+    _follow(JournaledReadings(lines, store) if args.journal else LiveReadings(lines, store), args)
 
 
-def compact(args: argparse.Namespace, store: Store) -> None:
-    """Fold the batches of a running or stopped stream into the readings table."""
-    store.compact()
+def rebucket(args: argparse.Namespace, store: Store) -> None:
+    """Rewrite a table with as many buckets as a new one would get."""
+    table = getattr(store, args.table)
+    table.rebucket(table.new_buckets)
 
 
 def archive(args: argparse.Namespace, store: Store) -> None:
@@ -85,13 +102,13 @@ def archive(args: argparse.Namespace, store: Store) -> None:
 
 def load_summaries(args: argparse.Namespace, store: Store) -> None:
     """Load daily-summary CSV files into the summary table."""
-    loading.load_summary_files(args.input, store)
+    loading.load_summary_files(_delivery(args), store)
 
 
 def search(args: argparse.Namespace, store: Store) -> None:
     """Write the stored readings that match as a new Parquet table."""
     wanted = Search(tuple(args.dates), tuple(args.dayparts), tuple(args.kwh), args.extreme)
-    search_readings(store.readings.read(), wanted, args.meters).write.parquet(args.output)
+    searching.search_store(store, wanted, args.meters).write.parquet(args.output)
 
 
 def answer_searches(args: argparse.Namespace, store: Store) -> None:
@@ -140,7 +157,7 @@ def report(args: argparse.Namespace, store: Store) -> None:
 
 def load_and_report(args: argparse.Namespace, store: Store) -> None:
     """Load interval CSV files, then make the usage report from the corrected readings."""
-    sources = read_lines(store.spark, args.input), _customers(args, store), _weather(args, store)
+    sources = read_lines(store.spark, _delivery(args)), _customers(args, store), _weather(args, store)
     reporting.load_and_report(*sources, _lookback(args), store, args.output, _layout(args))
 
 
@@ -157,12 +174,13 @@ def export_accounts(args: argparse.Namespace, store: Store) -> None:
 
 _COMMANDS: dict[Callable[[argparse.Namespace, Store], None], tuple[str, ...]] = {
     load_history: ("--records",),
-    load_intervals: ("--input",),
-    screen_intervals: ("--input", "--output"),
-    load_feed: ("--feed",),
-    compact: (),
+    load_intervals: _INPUT,
+    screen_intervals: (*_INPUT, "--output"),
+    watch_intervals: (*_INPUT, *_STREAM),
+    load_feed: ("--feed", "--journal", *_STREAM),
+    rebucket: ("--table",),
     archive: ("--archive", "--before"),
-    load_summaries: ("--input",),
+    load_summaries: _INPUT,
     search: ("--dates", "--dayparts", "--kwh", "--extreme", "--meters", "--output"),
     answer_searches: ("--requests", "--output"),
     answer_lookbacks: ("--requests", "--output"),
@@ -172,9 +190,9 @@ _COMMANDS: dict[Callable[[argparse.Namespace, Store], None], tuple[str, ...]] =
     baseline: ("--customers", "--as-of", "--weeks"),
     settle: ("--customers", "--dates"),
     report: ("--customers", "--weather", *_LOOKBACK, "--between-steps", "--meters", *_EXPORT),
-    load_and_report: ("--input", "--customers", "--weather", *_LOOKBACK, *_EXPORT),
+    load_and_report: (*_INPUT, "--customers", "--weather", *_LOOKBACK, *_EXPORT),
     export: ("--dates", "--meters", *_EXPORT),
-    export_accounts: ("--dates", *_EXPORT),
+    export_accounts: ("--dates", *_LAYOUT),
 }
 
 
@@ -186,12 +204,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in ("--store", *options):
+        for option in ("--store", "--buckets", *options):
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("meterloom").setLevel(logging.INFO)
-    args.job(args, Store(build_session(), args.store))
+    args.job(args, Store(build_session(), args.store, args.buckets))
     log.info("Finished.")
 
 
@@ -201,6 +219,15 @@ def _source(location: str, table: str, store: Store) -> DataFrame:
     return Relation("parquet", {"path": location}).read(store.spark, table)
 
 
+def _delivery(args: argparse.Namespace) -> Delivery:
+    return Delivery(args.input, strict=not args.allow_skipped)
+
+
+def _follow(table: LiveTable, args: argparse.Namespace) -> None:
+    for _ in table.follow(**({"processingTime": args.every} if args.every else {"availableNow": True})):
+        pass
+
+
 def _customers(args: argparse.Namespace, store: Store) -> DataFrame:
     return _source(args.customers, "customer_meters", store)
 
@@ -214,4 +241,4 @@ def _lookback(args: argparse.Namespace) -> LookBack:
 
 
 def _layout(args: argparse.Namespace) -> ReportLayout:
-    return ReportLayout(tuple(args.labels), args.date_format)
+    return ReportLayout(tuple(args.labels), args.date_format, getattr(args, "file_name", None))

@@ -2,54 +2,56 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import DAYPARTS_PER_HOUR, daypart, interval_number, interval_start
-from meterloom.functions.numbers import total
-from meterloom.operators.readings import ESTIMATED, READING_KEY
-from meterloom.sources.tables import FedTable, KeyedTable
+from meterloom.functions.numbers import or_zero
+from meterloom.operators.readings import ESTIMATED, METER_DAY, READING_KEY
+from meterloom.sources.tables import KeyedTable
 
 _MEASURES = ["kwh", "max_kwh", "reading_count", "estimated_count"]
+_QUARTERS = range(DAYPARTS_PER_HOUR)
 
 
-def archive_readings(readings: FedTable, archive: KeyedTable, cutoff: date) -> None:
-    """Add the readings dated before `cutoff` to their meter's hour in the archive, then retire their dates.
+def archive_readings(readings: KeyedTable, archive: KeyedTable, cutoff: date) -> None:
+    """Put the readings dated before `cutoff` into their meter's hour in the archive, then retire their dates.
 
-    An archived hour notes which `quarters` it holds and takes none of them again. So a rerun after a stop doubles
-    nothing, and a late reading still joins its hour, but a late correction of an archived reading is ignored.
+    An archived hour keeps the values of its `quarters`, and a reading takes the place of its quarter. So a rerun
+    after a stop doubles nothing, a late reading joins its hour, and a late correction replaces what it corrects.
     """
     readings.recover()
-    readings.compact()
     archive.recover()
     old = readings.read().where(F.col("usage_date") < cutoff)
-    quarter = F.lit([2**place for place in range(DAYPARTS_PER_HOUR)])[daypart() % DAYPARTS_PER_HOUR]
-    hour_start = F.col("start_minute") - F.col("start_minute") % 60
-    parts = _measured(old).withColumns({"quarters": quarter, "start_minute": hour_start})
-    if archive.exists():
-        archived = archive.read().where(archive.on_dates_of(old))
-        held = archived.select(*READING_KEY, F.col("quarters").alias("held"))
-        new = parts.join(held, READING_KEY, "left").where(F.zeroifnull("held").bitwiseAND(F.col("quarters")) == 0)
-        parts = archived.unionByName(new.drop("held"))
-    archive.upsert(
-        parts.groupBy(*READING_KEY).agg(
-            total("kwh").alias("kwh"),
-            F.max("max_kwh").alias("max_kwh"),
-            F.sum("reading_count").alias("reading_count"),
-            F.sum("estimated_count").alias("estimated_count"),
-            F.bit_or("quarters").alias("quarters"),
-        )
+    archived = archive.read_near(old).select(*READING_KEY, F.col("quarters").alias("archived"))
+    quarters = [F.coalesce(F.col("quarters")[place], F.col("archived")[place]) for place in _QUARTERS]
+    hours = _by_hour(old).join(archived, READING_KEY, "left").withColumn("quarters", F.array(*quarters))
+    amounts, estimated = F.col("quarters.kwh"), F.col("quarters.estimated")
+    measures = (
+        sum(or_zero(amounts[place]) for place in _QUARTERS),
+        F.array_max(amounts),
+        F.size(F.array_compact(amounts)),
+        sum(or_zero(estimated[place].cast("int")) for place in _QUARTERS),
     )
+    archive.upsert(hours.withColumns(dict(zip(_MEASURES, measures))))
     readings.retire_before(cutoff)
 
 
-def whole_history(readings: FedTable, archive: KeyedTable) -> DataFrame:
+def whole_history(readings: KeyedTable, archive: KeyedTable) -> DataFrame:
     """The archived hours and the live readings side by side, each with its wall-clock `period_start` and `tier`."""
     start = interval_start(interval_number()).alias("period_start")
     archived = archive.read().select("meter_id", start, F.lit("archive").alias("tier"), *_MEASURES)
-    return archived.union(_measured(readings.read()).select("meter_id", start, F.lit("live"), *_MEASURES))
+    measures = "kwh", "kwh", F.lit(1), (F.col("read_flag") == ESTIMATED).cast("int")
+    return archived.union(readings.read().select("meter_id", start, F.lit("live"), *measures))
 
 
-def _measured(readings: DataFrame) -> DataFrame:
-    measures = "kwh", "kwh", F.lit(1), (F.col("read_flag") == ESTIMATED).cast("int")
-    return readings.select(*READING_KEY, *measures).toDF(*READING_KEY, *_MEASURES)
+def _by_hour(readings: DataFrame) -> DataFrame:
+    """Each meter's hours with their four `quarters`, null where there is no reading."""
+
+    def quarter(place: int) -> Column:
+        here = daypart() % DAYPARTS_PER_HOUR == place
+        kwh, estimated = F.max(F.when(here, F.col("kwh"))), F.bool_or(here & (F.col("read_flag") == ESTIMATED))
+        return F.when(kwh.isNotNull(), F.struct(kwh.alias("kwh"), estimated.alias("estimated")))
+
+    hours = readings.withColumn("hour", F.col("start_minute") - F.col("start_minute") % 60).groupBy(*METER_DAY, "hour")
+    return hours.agg(F.array(*map(quarter, _QUARTERS)).alias("quarters")).withColumnRenamed("hour", "start_minute")

@@ -1,12 +1,20 @@
 """Load delivered files into the stored tables."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.operators.readings import METER_DAY, current_readings, daily_totals, file_readings, line_counts
+from meterloom.operators.readings import (
+    METER_DAY,
+    LineCounts,
+    current_readings,
+    daily_totals,
+    file_readings,
+    line_counts,
+)
 from meterloom.operators.records import INTERVAL_RECORD, SUMMARY_RECORD, rejected, valid_records
 from meterloom.operators.screening import HELD_VERDICTS, delivery_verdicts
 from meterloom.operators.summary import file_summaries
@@ -18,15 +26,13 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class IntervalLoad:
-    """What a load of interval lines did. `outcomes` has the key of each reading that it replaced or added."""
-
-    lines_read: int
-    accepted: int
-    rejected: int
-    actual_count: int
-    estimated_count: int
-    other_count: int
+class IntervalLoad(LineCounts):
+    """What a load of interval lines did.
+
+    `skipped_files` were delivered but could not be read. `outcomes` has the key of each reading replaced or added.
+    """
+
+    skipped_files: tuple[str, ...]
     outcomes: DataFrame = field(repr=False, compare=False)
 
 
@@ -37,7 +43,8 @@ def load_history(raw_records: DataFrame, store: Store) -> None:
 
 def load_interval_files(delivery: Delivery | str, store: Store) -> IntervalLoad:
     """Load a folder of interval CSV files, whose names must sort in the order of delivery."""
-    return _load_intervals(read_lines(store.spark, delivery, INTERVAL_RECORD.checked_lines), store)
+    checked = read_lines(store.spark, delivery, INTERVAL_RECORD.checked_lines)
+    return _load_intervals(checked, store, Delivery.of(delivery).hidden_files(store.spark))
 
 
 def load_interval_lines(lines: DataFrame, store: Store) -> IntervalLoad:
@@ -58,7 +65,7 @@ def screen_interval_lines(lines: DataFrame, store: Store) -> DataFrame:
     judged, is_held = delivered.join(verdicts, METER_DAY), F.col("verdict").isin(*HELD_VERDICTS)
     store.quarantine.upsert(judged.where(is_held))
     store.readings.upsert(judged.where(~is_held))
-    stored = daily_totals(store.readings.read().where(store.readings.on_dates_of(verdicts)))
+    stored = daily_totals(store.readings.read_near(verdicts))
     return verdicts.join(stored.select(*METER_DAY, F.col("usage_kwh").alias("stored_kwh")), METER_DAY, "left")
 
 
@@ -72,9 +79,9 @@ def load_summary_files(delivery: Delivery | str, store: Store) -> DataFrame:
     return store.daily_summary.upsert(file_summaries(checked))
 
 
-def _load_intervals(checked: DataFrame, store: Store) -> IntervalLoad:
+def _load_intervals(checked: DataFrame, store: Store, skipped: Iterable[str] = ()) -> IntervalLoad:
     store.interval_rejects.add(rejected(checked))
     outcomes = store.readings.upsert(file_readings(checked))
-    load = IntervalLoad(**line_counts(checked).first().asDict(), outcomes=outcomes)
+    load = IntervalLoad(**line_counts(checked).first().asDict(), skipped_files=tuple(skipped), outcomes=outcomes)
     log.info("Loaded into %s: %s", store.readings.path, load)
     return load

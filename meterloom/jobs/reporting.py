@@ -20,7 +20,7 @@ from meterloom.operators.summary import (
     carry_forward,
 )
 from meterloom.operators.weather import daily_temperatures
-from meterloom.sources.reports import write_account_csvs, write_usage_csv
+from meterloom.sources.reports import write_account_csvs, write_usage_csv, write_usage_file
 from meterloom.sources.tables import Store
 from meterloom.workspace import checkpoint
 
@@ -114,6 +114,9 @@ def _reportable(summary: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def _export(rows: DataFrame, output_folder: str, layout: ReportLayout) -> Report:
-    report = Report(output_folder, write_usage_csv(rows, output_folder, layout), rows)
+    if layout.file_name is None:
+        report = Report(output_folder, write_usage_csv(rows, output_folder, layout), rows)
+    else:
+        report = Report(output_folder, write_usage_file(rows, output_folder, layout.file_name, layout), rows)
     log.info("Saved %d report lines in %s", report.lines_saved, output_folder)
     return report

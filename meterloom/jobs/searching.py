@@ -5,34 +5,62 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import FIRST_DATE, LAST_DATE
+from meterloom.functions.clock import date_array, is_one_of
 from meterloom.operators import lookback, search
 from meterloom.operators.customers import MeterChoice, of_meters
-from meterloom.operators.joins import near_spans
 from meterloom.operators.readings import daily_totals
-from meterloom.sources.tables import Store
+from meterloom.sources.tables import KeyedTable, Store
+from meterloom.workspace import written
+
+
+def search_store(store: Store, wanted: search.Search, meters: MeterChoice = None) -> DataFrame:
+    """The stored readings that one search finds, of all meters or of the chosen ones."""
+    return search.search_readings(_of_meters(store.readings, meters), wanted)
 
 
 def answer_searches(requests: DataFrame, store: Store) -> DataFrame:
     """The readings that each search request finds."""
-    return search.answer_requests(_readings_near(search.requested_spans(requests), store), requests)
+    return search.answer_requests(readings_in(search.requested_spans(requests), store), requests)
 
 
 def answer_lookbacks(requests: DataFrame, store: Store) -> DataFrame:
     """The usage on each step of each look-back request."""
-    readings = _readings_near(lookback.requested_spans(requests), store)
+    readings = readings_in(lookback.requested_spans(requests), store)
     return lookback.answer_lookbacks(daily_totals(readings), requests)
 
 
 def fetch_summary(store: Store, first: date, last: date, meters: MeterChoice = None) -> DataFrame:
     """All six columns of the stored summary rows of the chosen meters from `first` to `last`."""
-    return of_meters(store.daily_summary.read().where(F.col("period_date").between(first, last)), meters)
+    return _of_meters(store.daily_summary, meters).where(F.col("period_date").between(first, last))
+
+
+def readings_in(spans: DataFrame, store: Store) -> DataFrame:
+    """Exactly the stored readings whose date lies in one of their meter's `spans`, from first_date to last_date.
+
+    Only the buckets of the dates that a span needs are read. The spans are shuffled to those buckets, as one list of
+    dates per meter, and the readings stay where they are, also for grouping them by meter-day. Nothing is broadcast,
+    so this holds for any number of spans.
+    """
+    table = store.readings
+    days = written(_stored_days(spans, table.dates()), "requested-days")
+    wanted = days.repartition(table.bucket_count(), "meter_id").groupBy(F.col("meter_id").alias("wanted_meter"))
+    wanted = wanted.agg(F.collect_list("usage_date").alias("wanted_dates")).hint("shuffle_hash")
+    day, meter = F.col("usage_date"), F.col("meter_id")
+    # The outermost dates and meters let a catalog skip partitions and a scan skip row groups.
+    dates, meters = days.agg(F.array(F.min(day), F.max(day)), F.array(F.min(meter), F.max(meter))).first()
+    scanned = table.read_for_join(days).where(day.between(*dates) & meter.between(*meters))
+    return scanned.join(wanted, (meter == F.col("wanted_meter")) & F.array_contains("wanted_dates", day), "left_semi")
+
+
+def _stored_days(spans: DataFrame, stored: list[date]) -> DataFrame:
+    """Each distinct meter_id and usage_date that a span covers, among the dates that have readings at all."""
+    first, last = F.col("first_date"), F.col("last_date")
+    within = F.filter(date_array(stored), lambda day: day.between(first, last))
+    days = F.explode(F.when(first == last, F.array(first)).otherwise(within)).alias("usage_date")
+    return spans.select("meter_id", days).where(is_one_of("usage_date", stored)).dropna().distinct()
 
 
-def _readings_near(spans: DataFrame, store: Store) -> DataFrame:
-    """The stored readings near the spans. Their outermost dates and meters go into the scan, to skip files by."""
-    first, last, meter = F.col("first_date"), F.col("last_date"), F.col("meter_id")
-    spans = spans.where((first >= FIRST_DATE) & (first <= last) & (last <= LAST_DATE))
-    dates, meters = spans.agg(F.array(F.min(first), F.max(last)), F.array(F.min(meter), F.max(meter))).first()
-    scanned = store.readings.read().where(F.col("usage_date").between(*dates) & meter.between(*meters))
-    return near_spans(scanned, spans)
+def _of_meters(table: KeyedTable, meters: MeterChoice) -> DataFrame:
+    if meters is None or isinstance(meters, DataFrame):
+        return of_meters(table.read(), meters)
+    return table.read_meters(meters)

@@ -1,6 +1,7 @@
 """From records to current readings and daily totals. The last version of a reading wins, whatever its flag."""
 
 from collections.abc import Callable
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,21 @@ _BLOCK_DAYPARTS = 8
 _PIECE_DAYPARTS = 16
 
 
+@dataclass(frozen=True)
+class LineCounts:
+    """Lines read, accepted and rejected, and the flags of the accepted ones before any overwrite."""
+
+    lines_read: int
+    accepted: int
+    rejected: int
+    actual_count: int
+    estimated_count: int
+    other_count: int
+
+
+LINE_COUNTS = tuple(field.name for field in fields(LineCounts))
+
+
 def flag_class(flag: Column) -> Column:
     """A flag's place in `FLAG_CLASSES`. Case matters."""
     return F.when(flag == ACTUAL, 0).when(flag == ESTIMATED, 1).when(flag.isNotNull(), 2)
@@ -143,16 +159,20 @@ def daypart_matrix(readings: DataFrame) -> DataFrame:
     return days.withColumn("flags", F.translate(places, "012", "".join(FLAG_CLASSES)))
 
 
-def line_counts(checked_lines: DataFrame, *by: str) -> DataFrame:
-    """Lines read, accepted and rejected, and the flags of the accepted ones before any overwrite."""
-    accepted_flag = F.when(F.col("reason").isNull(), flag_class(F.col("read_flag")))
-    flags = checked_lines.select(*by, accepted_flag.alias("flag_place"))
-    return flags.groupBy(*by).agg(
+def line_count_columns() -> list[Column]:
+    """The aggregates that give the `LineCounts` of checked lines."""
+    is_accepted = F.col("reason").isNull()
+    return [
         F.count("*").alias("lines_read"),
-        F.count("flag_place").alias("accepted"),
-        F.count_if(F.col("flag_place").isNull()).alias("rejected"),
-        *flag_counts(F.col("flag_place")),
-    )
+        F.count_if(is_accepted).alias("accepted"),
+        F.count("reason").alias("rejected"),
+        *flag_counts(F.when(is_accepted, flag_class(F.col("read_flag")))),
+    ]
+
+
+def line_counts(checked_lines: DataFrame, *by: str) -> DataFrame:
+    """The `LineCounts` of all lines, or of each group of them."""
+    return checked_lines.groupBy(*by).agg(*line_count_columns())
 
 
 def file_load_counts(checked_lines: DataFrame) -> DataFrame:

@@ -22,10 +22,14 @@ REPORT_SEPARATOR = ", "
 
 @dataclass(frozen=True)
 class ReportLayout:
-    """What a recipient may choose: the five column labels, and a Spark date pattern other than yyyy/MM/dd."""
+    """What a recipient may choose: the five column labels, and a Spark date pattern other than yyyy/MM/dd.
+
+    With a `file_name`, the report comes as one file of that name, in account order, and not as a folder of parts.
+    """
 
     labels: tuple[str, ...] = REPORT_LABELS
     date_format: str | None = None
+    file_name: str | None = None
 
     def __post_init__(self):
         if len(self.labels) != len(REPORT_LABELS):

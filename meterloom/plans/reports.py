@@ -8,8 +8,9 @@ from meterloom.jobs import reporting
 from meterloom.operators.summary import apply_temperatures, as_reported, carry_forward, report_line, report_lines
 from meterloom.operators.weather import METER_PERIOD
 from meterloom.plans.inputs import Inputs, new_store, store_with_history, store_with_summary
-from meterloom.plans.settings import REPORT, WEEKLY_LAYOUT, WEEKLY_REPORT
+from meterloom.plans.settings import ONE_FILE_LAYOUT, REPORT, WEEKLY_LAYOUT, WEEKLY_REPORT
 from meterloom.sources.relations import Relation
+from meterloom.sources.reports import read_usage_file
 from meterloom.workspace import fresh_folder
 
 _REPORT_COLUMNS = ["meter_id", "account_id", "date_key", "period_date", "usage_kwh", "avg_temp"]
@@ -19,7 +20,7 @@ def usage_report(spark: SparkSession, data_dir: str, **relations: Relation) -> D
     """Usage and temperature of every listed meter on each report day: stored, exported and returned."""
     inputs = Inputs(spark, data_dir, relations)
     report = reporting.run_usage_report(
-        inputs.usage(),
+        inputs.usage(REPORT.days),
         inputs.table("customer_meters"),
         inputs.table("customer_weather"),
         REPORT,
@@ -29,6 +30,14 @@ def usage_report(spark: SparkSession, data_dir: str, **relations: Relation) -> D
     return as_doubles(as_reported(report.rows).select(*_REPORT_COLUMNS, report_line().alias("line")))
 
 
+def usage_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the usage report as one named file in account order, and return its lines as they stand there."""
+    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "export")
+    sources = inputs.usage(REPORT.days), inputs.table("customer_meters"), inputs.table("customer_weather")
+    reporting.run_usage_report(*sources, REPORT, new_store(spark), folder, layout=ONE_FILE_LAYOUT)
+    return read_usage_file(spark, f"{folder}/{ONE_FILE_LAYOUT.file_name}")
+
+
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage report after the new interval lines were loaded, marking the days that they `reloaded`."""
     inputs = Inputs(spark, data_dir)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.functions.clock import dates_between, daypart, dayparts_between, interval_number, interval_start
 from meterloom.functions.numbers import as_doubles
+from meterloom.jobs import searching
 from meterloom.operators import search
 from meterloom.operators.readings import METER_DAY, READING_KEY
 from meterloom.operators.search import Extreme, Search, SearchType
-from meterloom.plans.inputs import Inputs
+from meterloom.plans.inputs import Inputs, store_with_history
 from meterloom.plans.settings import SEARCHES
 
 
@@ -65,6 +66,12 @@ def meter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(search.answer_requests(inputs.usage_near(search.requested_spans(requests)), requests))
 
 
+def stored_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, and answer all waiting searches from its buckets without shuffling the readings."""
+    inputs = Inputs(spark, data_dir)
+    return as_doubles(searching.answer_searches(inputs.table("search_requests"), store_with_history(inputs)))
+
+
 def _standard_search(inputs: Inputs, kind: SearchType) -> DataFrame:
     wanted = SEARCHES[kind]
     readings = inputs.readings(dates_between(*wanted.dates), dayparts_between(*wanted.dayparts))

@@ -11,6 +11,7 @@ AS_OF = date(2012, 3, 1)
 REPORT = LookBack(AS_OF, count=60, increment=1)
 WEEKLY_REPORT = LookBack(AS_OF, count=60, increment=7)
 WEEKLY_LAYOUT = ReportLayout(date_format="M/d/yyyy")
+ONE_FILE_LAYOUT = ReportLayout(file_name="Usage.CSV")
 REPORTED_AT = datetime(2012, 3, 1, 12)
 
 DAILY_FORECAST_DAYS = 14

@@ -30,6 +30,9 @@ _TERMS = (
     "event_usage",
 )
 
+# Queries that reach the result of another one by other means.
+SAME_RESULT = {"stored_searches": "meter_search", "stored_lookbacks": "lookback_by_request"}
+
 
 def with_terms(select: str) -> str:
     """A complete statement from a query that uses the shared terms."""
@@ -39,7 +42,7 @@ def with_terms(select: str) -> str:
 
 def definition(name: str) -> str:
     """The complete statement for the query of this name."""
-    return with_terms(_text(name))
+    return with_terms(_text(SAME_RESULT.get(name, name)))
 
 
 def _text(name: str) -> str:

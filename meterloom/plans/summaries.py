@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import as_doubles
-from meterloom.jobs import summarizing
+from meterloom.jobs import searching, summarizing
 from meterloom.operators.lookback import answer_lookbacks, requested_spans
 from meterloom.operators.readings import daily_totals, rounded_daily_totals
 from meterloom.operators.summary import SUMMARY_COLUMNS, summary_ranges
 from meterloom.operators.weather import METER_PERIOD
-from meterloom.plans.inputs import Inputs, new_store, store_with_summary
+from meterloom.plans.inputs import Inputs, new_store, store_with_history, store_with_summary
 from meterloom.plans.settings import REPORT
 from meterloom.sources.relations import Relation
 
@@ -23,7 +23,7 @@ def lookback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after the standard look-back was upserted into it."""
     inputs = Inputs(spark, data_dir)
     store = store_with_summary(inputs)
-    summarizing.summarize(inputs.usage(), inputs.table("customer_meters"), REPORT, store)
+    summarizing.summarize(inputs.usage(REPORT.days), inputs.table("customer_meters"), REPORT, store)
     return as_doubles(store.daily_summary.read())
 
 
@@ -34,6 +34,12 @@ def lookback_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(answer_lookbacks(daily_totals(inputs.usage_near(requested_spans(requests))), requests))
 
 
+def stored_lookbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, and answer all ordered look-backs from its buckets without shuffling the readings."""
+    inputs = Inputs(spark, data_dir)
+    return as_doubles(searching.answer_lookbacks(inputs.table("lookback_requests"), store_with_history(inputs)))
+
+
 def weather_window(spark: SparkSession, data_dir: str, **relations: Relation) -> DataFrame:
     """The weather rows that the standard look-back needs."""
     inputs = Inputs(spark, data_dir, relations)
@@ -62,5 +68,5 @@ def summary_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each account's hourly load on the report days, metered or spread from daily totals."""
     inputs = Inputs(spark, data_dir)
-    sources = inputs.usage(), inputs.table("customer_meters"), inputs.summary()
+    sources = inputs.usage(REPORT.days), inputs.table("customer_meters"), inputs.summary()
     return as_doubles(summarizing.store_hourly_load(*sources, *REPORT.span, new_store(spark)))

@@ -1,26 +1,32 @@
 """The little that jobs need to know about folders, on any file system that Spark can reach."""
 
 import itertools
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's objects for a path's file system and for the path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def _matches(spark: SparkSession, literal: str, pattern: str):
-    file_system, glob = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", literal) + pattern)
+    file_system, glob = locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", literal) + pattern)
     return file_system.globStatus(glob) or []
 
 
+def _last_names(entry, count: int) -> str:
+    return "/".join(entry.getPath().toString().split("/")[-count:])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -34,43 +40,61 @@ def entries(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
     return (f"{folder}/{name}" for name in names(spark, folder, prefix))
 
 
+def visible_paths(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """What Spark's readers see exactly `depth` levels below a folder, by its path from there."""
+    return [_last_names(entry, depth) for entry in _matches(spark, folder, "/[^._]*" * depth)]
+
+
+def existing(spark: SparkSession, folder: str, paths: Iterable[str]) -> list[str]:
+    """Those of the paths within a folder at which there is something."""
+    file_system, location = locate(spark, folder)
+    return [path for path in paths if file_system.exists(location.suffix(f"/{path}"))]
+
+
 def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
     """The folders and non-empty files below a folder that Spark's readers skip for a leading dot or underscore."""
     found = []
     for depth in itertools.takewhile(lambda depth: _matches(spark, folder, "/*" * depth), itertools.count(1)):
         hidden = _matches(spark, folder, "/[^._]*" * (depth - 1) + "/[._]*")
-        paths = (entry.getPath().toString() for entry in hidden if entry.isDirectory() or entry.getLen())
-        found += ["/".join(path.split("/")[-depth:]) for path in paths if not path.endswith(".crc")]
+        paths = (_last_names(entry, depth) for entry in hidden if entry.isDirectory() or entry.getLen())
+        found += [path for path in paths if not path.endswith(".crc")]
     return sorted(found)
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """`path` from the root of its file system, without scheme or host."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and host, and from the root of its file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def write_temporary(rows: DataFrame, folder: str, purpose: str) -> DataFrame:
     """Write `rows` to a new subfolder that is removed when the application ends, and read them from there."""
     spark = rows.sparkSession
     own_path = f"{folder}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(own_path)
-    file_system, location = _locate(spark, own_path)
+    file_system, location = locate(spark, own_path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(own_path)
 
 
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears all at once on every file system. It must not exist yet."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
 def move(spark: SparkSession, moved: list[str], source: str, target: str) -> None:
-    """Move the named entries of one folder into another, which is created if need be and must not have them yet."""
-    file_system, location = _locate(spark, target)
-    file_system.mkdirs(location)
+    """Move paths within one folder to the same paths within another, which must not have them yet."""
+    file_system, _ = locate(spark, target)
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    for parent in {posixpath.dirname(f"{target}/{name}") for name in moved}:
+        file_system.mkdirs(path(parent))
     for name in moved:
         if not file_system.rename(path(f"{source}/{name}"), path(f"{target}/{name}")):
             raise OSError(f"Could not move {name} from {source} to {target}.")

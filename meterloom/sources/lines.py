@@ -1,9 +1,15 @@
-"""Delivered text files as numbered lines."""
+"""Delivered text files as numbered lines, read at once or as they arrive.
+
+Large files are read in parallel splits. A task only counts the lines that it reads; a line's number is then its place
+in its split plus the lines of the file's earlier splits. So it doesn't depend on how files are split or batched.
+"""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +19,13 @@ from meterloom.workspace import checkpoint, written
 
 log = logging.getLogger(__name__)
 
+# A file source ignores, without a word, a file that is much older than the newest one. A late delivery can be.
+_ANY_FILE_AGE = "36500d"
+
+
+class SkippedFilesError(RuntimeError):
+    """A strict delivery has files that would not be loaded."""
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -20,58 +33,102 @@ class Delivery:
 
     Files that were renamed or cut up for the transfer come with a `manifest`. For each `part`, a file or a folder
     with one file directly inside `folder`, it has the true `file_name` and that file's `lines_before` the part.
+
+    Spark cannot read files whose names start with a dot or underscore. A `strict` delivery fails if it has any.
     """
 
     folder: str
     line_break: str | None = None
     manifest: DataFrame | None = None
+    strict: bool = False
+
+    @classmethod
+    def of(cls, delivery: "Delivery | str") -> "Delivery":
+        """A delivery as it is, or the plain one in a folder."""
+        return cls(delivery) if isinstance(delivery, str) else delivery
+
+    def hidden_files(self, spark: SparkSession) -> list[str]:
+        """The files and folders that are skipped for their names. It fails if the delivery is missing."""
+        if not folders.exists(spark, self.folder):
+            raise FileNotFoundError(f"There is no input at {self.folder}.")
+        return folders.hidden_paths(spark, self.folder)
+
+    def report_skipped(self, names: list[str], advice: str) -> None:
+        """Fail if the delivery is strict, and otherwise log each of these files."""
+        if names and self.strict:
+            raise SkippedFilesError(f"Cannot load {', '.join(names)} in {self.folder}. {advice}")
+        for name in names:
+            log.warning("Skipped %s in %s. %s", name, self.folder, advice)
 
 
 def read_lines(
     spark: SparkSession, delivery: Delivery | str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
 ) -> DataFrame:
-    """Every delivered line as file_name, line_no (from 1) and `line`, or the columns that `parse` turns that into.
+    """Every delivered line as file_name, line_no (from 1) and `line`, or the columns that `parse` turns that into."""
+    delivery = Delivery.of(delivery)
+    delivery.report_skipped(delivery.hidden_files(spark), "To load it, take the dot or underscore off its name.")
+    text = spark.read.text(delivery.folder, lineSep=delivery.line_break, recursiveFileLookup=True)
+    counted = text.select(*_split_and_line(), F.monotonically_increasing_id().alias("position"))
+    # Positions depend on how the scan was split, so they are fixed once before two steps read them.
+    return number_lines(written(parse(counted), "lines"), delivery)
+
+
+def stream_lines(spark: SparkSession, delivery: Delivery, files_per_batch: int) -> DataFrame:
+    """A stream of the lines of the files that arrive, with when each file was `modified`, for `number_lines`.
 
-    Large files are read in parallel splits: a line's number is its place in its split plus the lines of the file's
-    earlier splits. Spark cannot read files whose names start with a dot or underscore; they are logged as skipped.
+    A batch holds whole files. A file is read once, when it is first seen, so it must be moved in complete.
     """
-    delivery = Delivery(delivery) if isinstance(delivery, str) else delivery
-    if not folders.exists(spark, delivery.folder):
-        raise FileNotFoundError(f"There is no input at {delivery.folder}.")
-    for path in folders.hidden_paths(spark, delivery.folder):
-        log.warning("Skipped %s in %s. To load it, take the dot or underscore off its name.", path, delivery.folder)
-    text = spark.read.text(delivery.folder, lineSep=delivery.line_break, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    # Positions depend on how the scan was split, so they are fixed once before two steps read them.
-    scanned = written(parse(text), "lines")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    text = reader.text(delivery.folder, lineSep=delivery.line_break, recursiveFileLookup=True)
+    lines = text.select(*_split_and_line(), F.unix_millis("_metadata.file_modification_time").alias("modified"))
+
+    # Spark's own row counter is not allowed in a stream.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            yield batch.append_column("position", pa.array(np.arange(before, before + len(batch))))
+            before += len(batch)
+
+    return lines.mapInArrow(count, "file string, split bigint, line string, modified bigint, position bigint")
+
+
+def number_lines(scanned: DataFrame, delivery: Delivery) -> DataFrame:
+    """Replace the stored `file`, `split` and `position` of all lines of some files by file_name and line_no."""
     lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
     splits = (
         scanned.groupBy("file", "split")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
-        .select(
-            "file",
-            "split",
-            _name_within(F.col("file"), folders.absolute_path(spark, delivery.folder)).alias("file_name"),
-            (lines_before - F.col("first_position") + 1).alias("shift"),
-        )
+        .withColumn("shift", lines_before - F.col("first_position") + 1)
     )
-    if delivery.manifest is not None:
-        splits = _as_originals(splits, delivery.manifest)
-    numbered = scanned.join(broadcast_if_small(checkpoint(splits)), ["file", "split"])
+    shift = (F.col("shift") + F.col("lines_before")).alias("shift")
+    named = _named(splits, delivery).select("file", "split", "file_name", shift)
+    numbered = scanned.join(broadcast_if_small(checkpoint(named)), ["file", "split"])
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
     return numbered.select("file_name", line_no, *scanned.drop("file", "split", "position").columns)
 
 
-def _as_originals(splits: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The splits under the names and line numbers of the manifest. A file that it doesn't list stands for itself."""
-    parts = manifest.select("part", F.col("file_name").alias("true_name"), "lines_before")
-    listed = splits.withColumn("part", F.substring_index("file_name", "/", 1)).join(parts, "part", "left")
-    shift = F.col("shift") + F.zeroifnull("lines_before")
-    return listed.select("file", "split", F.coalesce("true_name", "file_name").alias("file_name"), shift.alias("shift"))
+def list_files(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """The file_name of each delivered file that has content, and when it was `modified`. No file is opened."""
+    files = spark.read.load(delivery.folder, "binaryFile", recursiveFileLookup=True)
+    times = files.select(F.col("_metadata.file_path").alias("file"), F.unix_millis("modificationTime").alias("modified"))
+    return _named(times, delivery).select("file_name", "modified")
+
+
+def _split_and_line() -> list[Column]:
+    names = {"_metadata.file_path": "file", "_metadata.file_block_start": "split", "value": "line"}
+    return [F.col(source).alias(name) for source, name in names.items()]
+
+
+def _named(files: DataFrame, delivery: Delivery) -> DataFrame:
+    """Add each `file`'s file_name and the `lines_before` it. A file that no manifest lists stands for itself."""
+    root = folders.absolute_path(files.sparkSession, delivery.folder)
+    named = files.withColumn("file_name", _name_within(F.col("file"), root))
+    if delivery.manifest is None:
+        return named.withColumn("lines_before", F.lit(0))
+    parts = delivery.manifest.select("part", F.col("file_name").alias("true_name"), "lines_before")
+    listed = named.withColumn("part", F.substring_index("file_name", "/", 1)).join(parts, "part", "left")
+    true_name = F.coalesce("true_name", "file_name")
+    return listed.withColumns({"file_name": true_name, "lines_before": F.zeroifnull("lines_before")})
 
 
 def _name_within(uri: Column, root: str) -> Column:

@@ -1,15 +1,17 @@
 """The usage report as CSV files.
 
-Each kind of export has a subfolder of its own in the output folder. A new export replaces the earlier one in
-that subfolder and leaves everything else in the output folder alone.
+Each kind of export has a subfolder or a file of its own in the output folder. A new export replaces the earlier
+one there and leaves everything else in the output folder alone.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.operators.ordering import running_totals
 from meterloom.operators.summary import REPORT_SEPARATOR, STANDARD_LAYOUT, ReportLayout, report_fields, report_line
 from meterloom.session import shuffle_partitions
+from meterloom.sources.joining import write_joined
+from meterloom.sources.lines import Delivery, read_lines
 from meterloom.workspace import checkpoint
 
 USAGE_FOLDER = "usage_report"
@@ -38,6 +40,28 @@ def write_usage_csv(summary: DataFrame, output_folder: str, layout: ReportLayout
     return saved.get["lines"]
 
 
+def write_usage_file(
+    summary: DataFrame, output_folder: str, file_name: str, layout: ReportLayout = STANDARD_LAYOUT
+) -> int:
+    """Write summary rows as one file with one header, by account, meter and date. Returns the number of data lines.
+
+    Many tasks each sort, format and write a range of the lines, and the finished parts are then joined in order.
+    """
+    saved, order = Observation(), ["account_id", "meter_id", "period_date"]
+    lines = summary.repartitionByRange(*order).sortWithinPartitions(*order).select(report_line(layout))
+    writer = lines.observe(saved, F.count("*").alias("lines")).write.options(**_FILE_OPTIONS)
+    header = f"{REPORT_SEPARATOR.join(layout.labels)}\n".encode()
+    write_joined(summary.sparkSession, output_folder, file_name, header, writer.text)
+    return saved.get["lines"]
+
+
+def read_usage_file(spark: SparkSession, path: str) -> DataFrame:
+    """Every `line` of a report file, the header too, with file_name, line_no and the `byte_offset` that it starts at."""
+    lines, size = read_lines(spark, Delivery(path, "\n")), F.octet_length("line") + 1
+    offset = (F.col("running_bytes") - size).alias("byte_offset")
+    return running_totals(lines, ["line_no"], {"bytes": size}).select("file_name", "line_no", offset, "line")
+
+
 def write_account_csvs(summary: DataFrame, output_folder: str, layout: ReportLayout = STANDARD_LAYOUT) -> DataFrame:
     """Write one file per account, in `report=<account>`, by meter and date, and return the delivery manifest.
 

@@ -1,8 +1,9 @@
 """The tables that jobs maintain: plain Parquet folders that any Spark program can read."""
 
-import json
+import hashlib
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,12 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterloom.functions.clock import is_one_of
-from meterloom.operators.ordering import latest_rows
-from meterloom.operators.records import LINE_ORDER, accepted, rejected
+from meterloom.functions.clock import DAYPARTS, is_one_of
+from meterloom.operators.records import LINE_ORDER
 from meterloom.sources import folders
 from meterloom.sources.catalog import LINES, SCHEMAS
-from meterloom.sources.changes import ChangeLog
 from meterloom.workspace import written
 
 READINGS = (
@@ -28,16 +27,17 @@ WEEKDAY_AVERAGES = (
 )
 HOURLY_ARCHIVE = (
     "meter_id string, usage_date date, start_minute int, kwh decimal(24,6), max_kwh decimal(18,6), "
-    "reading_count int, estimated_count int, quarters int"
+    "reading_count int, estimated_count int, quarters array<struct<kwh: decimal(18,6), estimated: boolean>>"
 )
 HOURLY_LOAD = (
     "account_id bigint, usage_date date, hour_of_day int, metered_meters bigint, profiled_meters bigint, "
     "metered_kwh decimal(24,6), profiled_kwh double"
 )
 
-_ROWS_PER_FILE = 4_000_000
+_HOURS = 24
+_CORES_PER_BUCKET_OF_READINGS = 4
 
-# An upsert's folder passes through these subfolders of the table, which Spark's readers don't look into.
+# A write's folder passes through these subfolders of the table, which Spark's readers don't look into.
 _WRITING, _STAGED, _REPLACED = "_writing", "_staged", "_replaced"
 
 
@@ -51,7 +51,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return _names(self.schema)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -59,225 +59,294 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now, so read again after a write. It fails if the table is missing."""
-        return self._scan(self.schema)
+        return self._scan(self.schema).select(self.columns)
 
-    def _scan(self, schema: str, may_be_missing: bool = False) -> DataFrame:
-        paths = [] if may_be_missing and not self.exists() else [self.path]
-        return self.spark.read.schema(schema).parquet(*paths).select(StructType.fromDDL(schema).names)
+    def _scan(self, schema: str, subfolders: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or some of its subfolders, in which case no others are listed."""
+        reader = self.spark.read.schema(schema)
+        if subfolders is None:
+            return reader.parquet(self.path)
+        paths = [f"{self.path}/{name}" for name in folders.existing(self.spark, self.path, subfolders)]
+        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
 
 @dataclass(frozen=True)
 class RejectsTable(Table):
-    """Lines that could not be loaded, with the reason, including those in a stream's `log`. It only ever grows."""
+    """Lines that could not be loaded, with the reason. It only ever grows."""
 
     schema: str = f"{LINES}, reason string"
-    log: ChangeLog | None = None
-
-    def read(self) -> DataFrame:
-        """Each rejected line once."""
-        if not (self.log and self.log.exists()):
-            return super().read()
-        streamed, _ = self.log.pending("rejects")
-        return self._scan(self.schema, may_be_missing=True).union(self._unknown(rejected(streamed).distinct()))
 
     def add(self, rejects: DataFrame) -> None:
         """Append the rejects that are not stored yet, so that a repeated load adds none."""
-        self._unknown(rejects).hint("rebalance").write.mode("append").parquet(self.path)
+        if self.exists():
+            if rejects.isEmpty():
+                return
+            rejects = rejects.join(self.read(), [*LINE_ORDER, "line"], "left_anti")
+        rejects.select(self.columns).hint("rebalance").write.mode("append").parquet(self.path)
 
-    def compact(self) -> None:
-        """Store the rejects of the log's finished batches, so that reading no longer needs those."""
-        streamed, batches = self.log.pending("rejects")
-        if batches:
-            self.add(rejected(streamed).distinct())
-            self.log.acknowledge("rejects", batches)
 
-    def _unknown(self, rejects: DataFrame) -> DataFrame:
-        if self.exists():
-            rejects = rejects.join(self._scan(self.schema), [*LINE_ORDER, "line"], "left_anti")
-        return rejects.select(self.columns)
+@dataclass(frozen=True)
+class RewrittenTable(Table):
+    """A table whose subfolders are replaced whole. It expects one writer at a time.
+
+    New subfolders are written beside the table and then moved in. That is what Spark's dynamic partition overwrite
+    does, except that Spark deletes the old ones first and loses them if it is stopped then. Here nothing is deleted:
+    they go to `_replaced`, which nothing reads, for retention rules to expire.
+    """
+
+    def recover(self) -> None:
+        """Finish a write whose subfolders are complete, but not all moved in."""
+        for write in folders.names(self.spark, f"{self.path}/{_STAGED}", ""):
+            stage = f"{self.path}/{_STAGED}/{write}"
+            new = folders.visible_paths(self.spark, f"{stage}/new", depth=int(write.partition("-")[0]))
+            folders.move(self.spark, folders.existing(self.spark, self.path, new), self.path, f"{stage}/old")
+            folders.move(self.spark, new, f"{stage}/new", self.path)
+            folders.move(self.spark, [write], f"{self.path}/{_STAGED}", f"{self.path}/{_REPLACED}")
+
+    def _require_settled(self) -> None:
+        if folders.names(self.spark, f"{self.path}/{_STAGED}", ""):
+            raise RuntimeError(f"A write to {self.path} is running or was stopped. Wait for it, or run it again.")
+
+    def _scan(self, schema: str, subfolders: Collection[str] | None = None) -> DataFrame:
+        self._require_settled()
+        return super()._scan(schema, subfolders)
+
+    def _replace(self, write_to: Callable[[str], None], depth: int) -> None:
+        """Replace the subfolders, `depth` levels down, that `write_to` makes in the folder that it is given."""
+        write = f"{depth}-{uuid.uuid4().hex}"
+        write_to(f"{self.path}/{_WRITING}/{write}/new")
+        folders.move(self.spark, [write], f"{self.path}/{_WRITING}", f"{self.path}/{_STAGED}")
+        self.recover()
+
+
+@dataclass(frozen=True)
+class SmallTable(RewrittenTable):
+    """A table that every write replaces whole. Its files are in the subfolder `rows`."""
+
+    def read(self) -> DataFrame:
+        """The rows stored now; none before the first write."""
+        return self._scan(self.schema, ["rows"])
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store these rows, which may be computed from the table itself, in place of all others."""
+        self.recover()
+        self._replace(lambda folder: rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{folder}/rows"), 1)
 
 
 @dataclass(frozen=True)
-class KeyedTable(Table):
-    """One row per key, in a folder per date with files sorted by meter. It expects one writer at a time.
+class KeyedTable(RewrittenTable):
+    """One row per key, which starts with a date and a meter, in folders such as `usage_date=2012-03-01/bucket=5of16`.
 
-    The key starts with the date and the meter. Date filters skip folders and meter filters skip row groups. The
-    files also hold each row's `outcome` in the last upsert of its date. No stored file is ever deleted: a date that
-    is rewritten or retired goes to the subfolder `_replaced`, which nothing reads, for retention rules to expire.
+    A meter's bucket is a hash of its id, so an upsert rewrites only the buckets of the dates that it touches, and a
+    lookup reads only those. Each bucket is one file, sorted by key and named as Spark names the files of a bucketed
+    table. A table of one bucket has its files directly in the dates' folders.
+
+    A new table gets `new_buckets` buckets; an existing one keeps those in its folders' names. Besides the schema's
+    columns, the files hold the `version` columns, given as DDL, and each row's `outcome` in its bucket's last upsert.
     """
 
     key: tuple[str, ...]
+    new_buckets: int = 1
+    version: str | None = None
+
+    def __post_init__(self):
+        if self.new_buckets < 1:
+            raise ValueError(f"A table needs at least one bucket, not {self.new_buckets}.")
 
     @property
     def date_column(self) -> str:
         return self.key[0]
 
-    def read(self) -> DataFrame:
-        """The rows stored now. It fails rather than return a table in which dates are being replaced."""
+    def dates(self) -> list[date]:
+        """The dates that have rows, oldest first."""
+        return sorted(date.fromisoformat(name.partition("=")[2]) for name in self._date_folders())
+
+    def bucket_count(self) -> int:
+        """How many buckets each date is divided into."""
+        for day in self._date_folders()[:1]:
+            buckets = folders.names(self.spark, f"{self.path}/{day}", "bucket=")
+            return int(buckets[0].partition("of")[2]) if buckets else 1
+        return self.new_buckets
+
+    def read_with_versions(self) -> DataFrame:
+        """The stored rows with their version, which is null unless `merge_versions` wrote them."""
+        return self._scan(self._versioned).select(_names(self._versioned))
+
+    def read_meters(self, meters: Collection[str]) -> DataFrame:
+        """The rows of a few meters. Only their buckets are read."""
+        rows, buckets = self._scan(f"{self.schema}, bucket string"), self.bucket_count()
+        if buckets > 1:
+            rows = rows.where(F.col("bucket").isin([_bucket(F.lit(meter), buckets) for meter in meters]))
+        return rows.where(F.col(self.key[1]).isin(list(meters))).select(self.columns)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, with versions, that share a date and a bucket with any of `rows`; none without a table."""
+        return self._scan(self._versioned, self._folders_of(rows)).select(_names(self._versioned))
+
+    def read_for_join(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a date and a bucket with any of `rows`, as a bucketed table.
+
+        Spark then joins them on the meter, and groups them by meter and more, without shuffling them. It learns of
+        buckets only from its catalog, so the table is entered there, as an external one named after its path.
+        """
+        buckets = self.bucket_count()
+        if buckets == 1:
+            return self.read().where(self.on_dates_of(rows))
         self._require_settled()
-        return super().read()
+        location = folders.qualified_path(self.spark, self.path)
+        name = f"meterloom_{hashlib.sha256(location.encode()).hexdigest()[:16]}_{buckets}"
+        literal = location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}, bucket string) USING parquet LOCATION '{literal}' "
+            f"PARTITIONED BY ({self.date_column}, bucket) CLUSTERED BY ({self.key[1]}) INTO {buckets} BUCKETS"
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        return self.spark.table(name).where(self._lies_in(self._folders_of(rows), buckets)).select(self.columns)
+
+    def read_with_outcomes(self, outcomes: DataFrame) -> DataFrame:
+        """The stored table, marking each row with what the last upsert did to it: 'kept', 'replaced' or 'added'."""
+        is_touched = self._lies_in(self._folders_of(outcomes), self.bucket_count())
+        outcome = F.when(F.col("outcome") != "kept", F.when(is_touched, F.col("outcome")))
+        rows = self._scan(f"{self.schema}, outcome string, bucket string")
+        return rows.select(*self.columns, F.coalesce(outcome, F.lit("kept")).alias("outcome"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace or add whole rows, one per key, rewriting only the dates that they fall on.
+        """Replace or add whole rows, one per key. A stop at any point loses nothing.
 
-        Returns the key of each given row with its `outcome`, 'replaced' or 'added', to be used before the next
-        write. The dates are written once, beside the table, and then moved in, so a stop at any point loses nothing.
+        Returns the key of each given row with its `outcome`, 'replaced' or 'added', to be used before the next write.
         """
-        return self._merge(rows.to(StructType.fromDDL(self.schema)))
+        return self._merge(rows.to(StructType.fromDDL(self.schema)), [])
 
-    def read_with_outcomes(self, outcomes: DataFrame) -> DataFrame:
-        """The stored table, marking each row with what the last upsert did to it: 'kept', 'replaced' or 'added'."""
-        self._require_settled()
-        outcome = F.when(self.on_dates_of(outcomes), F.col("outcome")).otherwise("kept")
-        return self._scan(f"{self.schema}, outcome string").withColumn("outcome", outcome)
+    def merge_versions(self, rows: DataFrame) -> None:
+        """Like `upsert`, for rows with a version: a stored row stays if its version is higher."""
+        self._merge(rows.to(StructType.fromDDL(self._versioned)), _names(self.version))
+
+    def rebucket(self, buckets: int) -> None:
+        """Rewrite the whole table with another number of buckets, as when the fleet has outgrown them."""
+        if buckets < 1:
+            raise ValueError(f"A table needs at least one bucket, not {buckets}.")
+        self.recover()
+        self._replace_dates(self.read_with_versions(), buckets)
 
     def retire_before(self, cutoff: date) -> None:
         """Take the dates before `cutoff` out of the table, one by one."""
         self.recover()
-        old = [name for name in self._dates_in(self.path) if name < f"{self.date_column}={cutoff}"]
-        if old:
-            folders.move(self.spark, old, self.path, f"{self.path}/{_REPLACED}/{uuid.uuid4().hex}/old")
-
-    def recover(self) -> None:
-        """Finish an upsert whose dates are completely written, but not all moved in."""
-        for upsert in folders.names(self.spark, f"{self.path}/{_STAGED}", ""):
-            stage = f"{self.path}/{_STAGED}/{upsert}"
-            new = self._dates_in(f"{stage}/new")
-            folders.move(self.spark, sorted(set(new) & set(self._dates_in(self.path))), self.path, f"{stage}/old")
-            folders.move(self.spark, new, f"{stage}/new", self.path)
-            folders.move(self.spark, [upsert], f"{self.path}/{_STAGED}", f"{self.path}/{_REPLACED}")
+        old = [name for name in self._date_folders() if name < f"{self.date_column}={cutoff}"]
+        folders.move(self.spark, old, self.path, f"{self.path}/{_REPLACED}/{uuid.uuid4().hex}/old")
 
     def on_dates_of(self, rows: DataFrame) -> Column:
         """A filter for the dates in `rows`. The calendar bounds their number."""
         days = rows.select(self.date_column).distinct().collect()
         return is_one_of(self.date_column, [day for (day,) in days])
 
-    def _dates_in(self, folder: str) -> list[str]:
-        return folders.names(self.spark, folder, f"{self.date_column}=")
+    @property
+    def _versioned(self) -> str:
+        return f"{self.schema}, {self.version}" if self.version else self.schema
 
-    def _require_settled(self) -> None:
-        if folders.names(self.spark, f"{self.path}/{_STAGED}", ""):
-            raise RuntimeError(f"An upsert into {self.path} is running or was stopped. Wait for it, or run it again.")
+    def _date_folders(self) -> list[str]:
+        return folders.names(self.spark, self.path, f"{self.date_column}=")
+
+    def _levels(self, buckets: int) -> list[str]:
+        return [self.date_column, "bucket"] if buckets > 1 else [self.date_column]
+
+    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn("bucket", _bucket(F.col(self.key[1]), buckets)) if buckets > 1 else rows
+
+    def _folder_sql(self, buckets: int) -> str:
+        return " || '/' || ".join(f"'{level}=' || {level}" for level in self._levels(buckets))
 
-    def _stored(self) -> DataFrame:
-        return self._scan(self.schema)
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        """The subfolders that `rows` belong in: no more than a write of them would make."""
+        buckets = self.bucket_count()
+        places = self._with_bucket(rows, buckets).select(self._levels(buckets)).distinct()
+        return [name for (name,) in places.selectExpr(self._folder_sql(buckets)).collect()]
 
-    def _merge(self, rows: DataFrame, version: Sequence[str] = ()) -> DataFrame:
-        """Write `rows` over the stored ones, except where a stored row has a higher `version`."""
+    def _lies_in(self, subfolders: Sequence[str], buckets: int) -> Column:
+        return F.expr(f"{self._folder_sql(buckets)} IN ({', '.join(map(repr, subfolders))})" if subfolders else "false")
+
+    def _merge(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         self.recover()
-        if not self._dates_in(self.path):
+        buckets = self.bucket_count()
+        if not self._date_folders():
             added = rows.withColumn("outcome", F.lit("added"))
-            self._replace_dates(added.hint("rebalance", self.date_column).sortWithinPartitions(*self.key))
+            self._replace_dates(added, buckets)
             return added.select(*self.key, "outcome")
         rows = written(rows, "upsert")
-        touched = self.on_dates_of(rows)
-        stored = self._stored().where(touched).withColumn("is_new", F.lit(False))
+        touched, levels = self._folders_of(rows), self._levels(buckets)
+        stored = self._scan(self._versioned, touched).select(*_names(self._versioned), F.lit(False).alias("is_new"))
         both = stored.unionByName(rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        self._replace_dates(self._winners(both, version))
-        changed = self._scan(f"{self.schema}, outcome string").where(touched & (F.col("outcome") != "kept"))
-        return changed.select(*self.key, "outcome")
+        winners = self._winners(self._with_bucket(both, buckets), levels, version)
+        self._replace(lambda folder: self._write(winners, buckets, folder), len(levels))
+        rewritten = self._scan(f"{self.schema}, outcome string", touched)
+        return rewritten.where(F.col("outcome") != "kept").select(*self.key, "outcome")
 
-    def _winners(self, both: DataFrame, version: Sequence[str]) -> DataFrame:
+    def _winners(self, both: DataFrame, levels: list[str], version: Sequence[str]) -> DataFrame:
         """The shuffle that lays out the files also brings the two rows of a key together, so no join is needed."""
-        day, meter = self.key[:2]
-        large = both.groupBy(day).count().where(F.col("count") > _ROWS_PER_FILE).collect()
-        files = json.dumps({str(on): rows // _ROWS_PER_FILE + 1 for on, rows in large})
-        lanes = F.from_json(F.lit(files), "map<string, int>")[F.col(day).cast("string")]
-        lane = F.pmod(F.xxhash64(meter), F.coalesce(lanes, F.lit(1)))
-        loser_first = Window.partitionBy(*self.key, "lane").orderBy(*version, "is_new")
+        loser_first = Window.partitionBy(*levels, *self.key[1:]).orderBy(*version, "is_new")
         outcome = (
             F.when(F.lead("is_new").over(loser_first).isNotNull(), None)
             .when(~F.col("is_new"), "kept")
             .when(F.lag("is_new").over(loser_first).isNotNull(), "replaced")
             .otherwise("added")
         )
-        dealt = both.withColumn("lane", lane).repartition(day, "lane")
-        return dealt.withColumn("outcome", outcome).dropna(subset="outcome").drop("lane", "is_new")
+        return both.repartition(*levels).withColumn("outcome", outcome).dropna(subset="outcome").drop("is_new")
 
-    def _replace_dates(self, rows: DataFrame) -> None:
-        upsert = uuid.uuid4().hex
-        rows.write.partitionBy(self.date_column).parquet(f"{self.path}/{_WRITING}/{upsert}/new")
-        folders.move(self.spark, [upsert], f"{self.path}/{_WRITING}", f"{self.path}/{_STAGED}")
-        self.recover()
+    def _replace_dates(self, rows: DataFrame, buckets: int) -> None:
+        dealt = self._with_bucket(rows, buckets).hint("rebalance", *self._levels(buckets))
+        self._replace(lambda folder: self._write(dealt, buckets, folder), 1)
 
+    def _write(self, dealt: DataFrame, buckets: int, folder: str) -> None:
+        if buckets == 1:
+            dealt.sortWithinPartitions(*self.key).write.partitionBy(self.date_column).parquet(folder)
+            return
+        # Spark writes buckets only for a table in its catalog. It is an external one, so its files outlast the entry.
+        name = f"meterloom_write_{uuid.uuid4().hex}"
+        writer = dealt.write.partitionBy(self._levels(buckets)).bucketBy(buckets, self.key[1]).sortBy(*self.key[1:])
+        writer.saveAsTable(name, "parquet", path=folders.qualified_path(self.spark, folder))
+        self.spark.sql(f"DROP TABLE {name}")
 
-@dataclass(frozen=True)
-class FedTable(KeyedTable):
-    """A keyed table that a stream feeds as well. Of a key's streamed rows, the one with the highest `version` counts.
 
-    `rows_of` turns the changes in the stream's `log` into rows with the `version` columns, given as DDL. Readers see
-    every finished batch at once, and `compact` folds the batches into the stored dates. The version is stored too,
-    so an older row that arrives later still loses.
-    """
+def _names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
 
-    version: str
-    log: ChangeLog
-    rows_of: Callable[[DataFrame], DataFrame] = lambda changes: changes
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the dates with batches that are not folded in yet have to be resolved."""
-        if not self.log.exists():
-            return super().read()
-        # The log is looked at first. A batch that is folded in meanwhile is then seen twice, which does no harm.
-        streamed, batches = self._streamed()
-        self._require_settled()
-        rows = self._stored()
-        if batches:
-            touched = self.on_dates_of(streamed)
-            rows = rows.where(~touched).union(latest_rows(rows.where(touched).union(streamed), self.key, self._order))
-        return rows.select(self.columns)
+def _bucket(meter: Column, buckets: int) -> Column:
+    """The name of a meter's bucket. The number is the one that Spark gives it in a bucketed table."""
+    return F.concat(F.pmod(F.hash(meter), F.lit(buckets)).cast("string"), F.lit(f"of{buckets}"))
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace or add whole rows. They also replace whatever was streamed before."""
-        self.compact()
-        return super().upsert(rows)
-
-    def compact(self) -> None:
-        """Fold the finished batches into the stored dates. It is a write, but the stream may keep running."""
-        if self.log.exists():
-            streamed, batches = self._streamed()
-            if batches:
-                self._merge(latest_rows(streamed, self.key, self._order), self._order)
-                self.log.acknowledge("rows", batches)
 
-    @property
-    def _order(self) -> list[str]:
-        return StructType.fromDDL(self.version).names
-
-    def _stored(self) -> DataFrame:
-        return self._scan(f"{self.schema}, {self.version}", may_be_missing=True)
-
-    def _streamed(self) -> tuple[DataFrame, list[str]]:
-        changes, batches = self.log.pending("rows")
-        return self.rows_of(changes).to(StructType.fromDDL(f"{self.schema}, {self.version}")), batches
+def default_buckets(spark: SparkSession, rows_per_meter_day: int) -> int:
+    """A number of buckets for a fleet that the cluster was sized for. Tables with fewer rows get fewer."""
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(cores / _CORES_PER_BUCKET_OF_READINGS * rows_per_meter_day / DAYPARTS)
 
 
 def hourly_archive(spark: SparkSession, path: str) -> KeyedTable:
     """The table that old readings are archived in. It may well lie on cheaper storage than a store."""
-    return KeyedTable(spark, path, HOURLY_ARCHIVE, ("usage_date", "meter_id", "start_minute"))
+    key = "usage_date", "meter_id", "start_minute"
+    return KeyedTable(spark, path, HOURLY_ARCHIVE, key, default_buckets(spark, _HOURS))
 
 
 class Store:
-    """All maintained tables under one root folder, and the log of the interval lines that were streamed in."""
+    """All maintained tables under one root folder. Those that don't exist yet get `buckets` buckets per date.
+
+    About one bucket for every 50,000 meters keeps the files of the readings at a good size.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root
-        self.feed = ChangeLog(spark, f"{root}/feed", f"{READINGS}, {LINES}, reason string")
-        reading_key, line_order = ("usage_date", "meter_id", "start_minute"), "file_name string, line_no bigint"
-        self.readings = FedTable(spark, f"{root}/readings", READINGS, reading_key, line_order, self.feed, accepted)
-        self.quarantine = self._keyed("quarantine", f"{READINGS}, verdict string", *reading_key)
-        self.daily_usage = self._keyed("daily_usage", DAILY_USAGE, "usage_date", "meter_id")
-        self.daily_summary = self._keyed("daily_summary", SCHEMAS["daily_summary"], "period_date", "meter_id")
-        self.weekday_averages = self._keyed("weekday_averages", WEEKDAY_AVERAGES, "as_of_date", "meter_id")
-        self.hourly_load = self._keyed("hourly_load", HOURLY_LOAD, "usage_date", "account_id", "hour_of_day")
-        self.interval_rejects = RejectsTable(spark, f"{root}/interval_rejects", log=self.feed)
-        self.summary_rejects = RejectsTable(spark, f"{root}/summary_rejects")
-
-    def compact(self) -> None:
-        """Fold what was streamed in into the readings and their rejects."""
-        self.readings.compact()
-        self.interval_rejects.compact()
 
-    def _keyed(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+        def keyed(name: str, schema: str, rows_per_meter_day: int, *key: str, version: str | None = None) -> KeyedTable:
+            count = default_buckets(spark, rows_per_meter_day) if buckets is None else buckets
+            return KeyedTable(spark, f"{root}/{name}", schema, key, count, version)
+
+        reading_key = "usage_date", "meter_id", "start_minute"
+        self.readings = keyed("readings", READINGS, DAYPARTS, *reading_key, version="file_name string, line_no bigint")
+        self.quarantine = keyed("quarantine", f"{READINGS}, verdict string", 1, *reading_key)
+        self.daily_usage = keyed("daily_usage", DAILY_USAGE, 1, "usage_date", "meter_id")
+        self.daily_summary = keyed("daily_summary", SCHEMAS["daily_summary"], 1, "period_date", "meter_id")
+        self.weekday_averages = keyed("weekday_averages", WEEKDAY_AVERAGES, 1, "as_of_date", "meter_id")
+        self.hourly_load = keyed("hourly_load", HOURLY_LOAD, _HOURS, "usage_date", "account_id", "hour_of_day")
+        self.interval_rejects = RejectsTable(spark, f"{root}/interval_rejects")
+        self.summary_rejects = RejectsTable(spark, f"{root}/summary_rejects")

@@ -1,4 +1,4 @@
-"""Live tables about the feed itself: the readings that it has delivered, and its volume by hour."""
+"""A live table about the feed itself: its volume by hour."""
 
 import zlib
 from collections.abc import Iterator
@@ -12,8 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from meterloom.functions.clock import DAYPARTS_PER_HOUR, interval_start, minute_number
 from meterloom.operators.readings import FLAG_COUNTS, flag_class
 from meterloom.operators.records import INTERVAL_RECORD
-from meterloom.sources.tables import Store
-from meterloom.streaming.state import pack_locally, sum_per_batch, unpack
+from meterloom.streaming.state import pack_locally, unpack
 from meterloom.streaming.tables import LiveTable, summed_table
 
 # A record's kind is its flag class, or the place after those if it is invalid. A cell numbers an hour and a kind.
@@ -24,15 +23,6 @@ _CELL_COUNTS = pd.Index(["cell", "records"])
 _BLOCK_BITS = 16
 
 
-def live_readings(lines: DataFrame, store: Store) -> LiveTable:
-    """Keep a store's readings and their rejects current from a stream of interval lines.
-
-    Every `Store` on the same root sees each finished batch. The stream needs no state: a line carries its own place
-    in the order of delivery, whichever batch brings it.
-    """
-    return LiveTable(INTERVAL_RECORD.checked_lines(lines), store.feed, store.readings.read, store.compact)
-
-
 def live_flag_counts(raw_records: DataFrame, path: str) -> LiveTable:
     """Records per hour of arrival: all, the invalid ones, and the valid ones by flag. Copies count once.
 
@@ -50,7 +40,7 @@ def live_flag_counts(raw_records: DataFrame, path: str) -> LiveTable:
             _count_unseen, "cell bigint, records bigint", "seen binary", "append", GroupStateTimeout.NoTimeout
         )
     )
-    return summed_table(path, sum_per_batch(counts, ["cell"], ["records"]), ["cell"], _by_hour)
+    return summed_table(path, counts, ["cell"], _by_hour)
 
 
 def _without_copies(records: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from meterloom.functions.clock import from_micros, to_micros
 from meterloom.operators.ordering import latest_rows
 from meterloom.operators.records import valid_records
 from meterloom.streaming.state import combine_locally
-from meterloom.streaming.tables import LiveTable, folded_table
+from meterloom.streaming.tables import FoldedTable, LiveTable
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -47,7 +47,7 @@ def live_silences(raw_records: DataFrame, path: str, hours: int = 36) -> LiveTab
         )
         .withColumn("edges", F.from_json("edges", "array<bigint>"))
     )
-    return folded_table(
+    return FoldedTable(
         path, revisions, lambda rows: latest_rows(rows, ["meter_id"], ["revision"]), lambda rows: _silences(rows, pause)
     )
 

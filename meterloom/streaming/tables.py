@@ -1,16 +1,24 @@
-"""Feeds, and the tables that are kept from them."""
+"""Feeds, and the tables that are kept from them.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+A stream appends its changes to Spark's file sink, which commits each batch exactly once, in a partition named by the
+batch's time. A plain batch job, the fold, then brings the table up to date. What it writes carries the last folded
+batch as a column, and the next fold prunes the sink's partitions by that. Readers see only the table.
+"""
+
+import time
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from meterloom.operators.ordering import latest_rows
 from meterloom.session import use_defaults
+from meterloom.sources import folders
 from meterloom.sources.catalog import SCHEMAS
-from meterloom.sources.changes import ChangeLog, FoldedLog
-from meterloom.sources.tables import FedTable
+from meterloom.sources.tables import KeyedTable, SmallTable, default_buckets
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -22,73 +30,164 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_POLL_SECONDS = 0.2
+
+# While batches are folded as they finish, the sink may drop files this old from its list, which keeps that short.
+_SINK_RETENTION = "7d"
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, with the columns of the named input table."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A table that a stream keeps current by appending its `changes` to a `log`.
+def last_batch(table: SmallTable) -> int:
+    """The last batch that was folded into a table, after finishing a write that was stopped; 0 before the first."""
+    table.recover()
+    row = table.read().select("batch").first() if table.exists() else None
+    return row.batch if row else 0
+
 
-    A batch rewrites nothing, so it costs only as much as it changes and a stop leaves no half-done work. `read`
-    gives the table as of the last finished batch. `compact` folds the finished batches into the table, so that
-    reading doesn't slow down as they pile up. Both can be called while the stream runs.
+class LiveTable(ABC):
+    """A table that a stream of `changes` keeps current. Sink, checkpoint and folded rows lie below `path`.
+
+    `folded` is a small table of `folded_columns` and the last folded `batch`. Both change in one write, so a stop at
+    any point neither loses a batch nor adds one twice.
     """
 
-    changes: DataFrame
-    log: ChangeLog
-    read: Callable[[], DataFrame]
-    compact: Callable[[], None]
+    def __init__(self, changes: DataFrame, path: str, folded_columns: str):
+        self.spark = changes.sparkSession
+        self.changes = changes
+        self.path = path
+        self.folded = SmallTable(self.spark, f"{path}/folded", f"{folded_columns}, batch bigint")
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Follow the feed from where the last run stopped. Takes the arguments of Spark's `trigger`.
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as of the last fold. Use it before the next one."""
 
-        A session that has not chosen a state store is set to RocksDB.
+    @abstractmethod
+    def _store(self, changes: DataFrame, batch: int) -> DataFrame:
+        """Take in the changes up to `batch`, and return the new rows of `folded`, of which there must be some.
+
+        What it writes elsewhere must bear being written again.
         """
-        use_defaults(self.changes.sparkSession, _STATE_DEFAULTS)
-        return self.log.follow(self.changes, **trigger)
+
+    def follow(self, **trigger) -> Iterator[StreamingQueryProgress]:
+        """Follow the feed from where the last run stopped, and yield each batch's progress once it is in the table.
+
+        Takes the arguments of Spark's `trigger`. The stream runs on during a fold, and batches that finish meanwhile
+        share the next one. No fold runs while the caller has the turn, and closing the iterator stops the stream.
+        """
+        self.fold()
+        query, reported, has_ended = self._start(trigger, retention=_SINK_RETENTION), -1, False
+        try:
+            while not has_ended:
+                has_ended = query.awaitTermination(_POLL_SECONDS)
+                if finished := _finished_after(query, reported):
+                    self.fold()
+                    reported = finished[-1].batchId
+                    yield from finished
+        finally:
+            query.stop()
 
     def catch_up(self) -> DataFrame:
-        """Process all that has arrived, stop, compact, and return the table."""
-        self.start(availableNow=True).awaitTermination()
-        self.compact()
+        """Take in all that has arrived, batch by batch, then stop and return the table."""
+        for _ in self.follow(availableNow=True):
+            pass
         return self.read()
 
+    def start(self, **trigger) -> StreamingQuery:
+        """Run only the stream, for a `fold` on a schedule of its own. Takes the arguments of Spark's `trigger`."""
+        return self._start(trigger)
+
+    def fold(self) -> None:
+        """Bring the table up to the last finished batch. It is a write, but the stream may keep running."""
+        self._fold_up_to(None)
+
+    def _fold_up_to(self, limit: int | None) -> None:
+        if not folders.exists(self.spark, self._sink):
+            return
+        logged = self.spark.read.schema(f"{_columns_of(self.changes)}, batch bigint").parquet(self._sink)
+        pending = logged.where(F.col("batch") > last_batch(self.folded))
+        pending = pending if limit is None else pending.where(F.col("batch") <= limit)
+        (batch,) = pending.agg(F.max("batch")).first()
+        if batch is not None:
+            self.folded.replace(self._store(pending.drop("batch"), batch).withColumn("batch", F.lit(batch)))
+
+    @property
+    def _sink(self) -> str:
+        return f"{self.path}/changes"
+
+    def _start(self, trigger: dict, **options: str) -> StreamingQuery:
+        """A session that has not chosen a state store is set to RocksDB."""
+        if time.time() * 1000 <= last_batch(self.folded):
+            raise RuntimeError(f"The clock is behind the last batch in {self.path}, so new batches would seem folded.")
+        use_defaults(self.spark, _STATE_DEFAULTS)
+        # In a stream, the current time is that of the batch, and stays the same when the batch is run again.
+        writer = self.changes.withColumn("batch", F.unix_millis(F.current_timestamp())).writeStream
+        return (writer.trigger(**trigger) if trigger else writer).start(
+            self._sink, "parquet", partitionBy="batch", checkpointLocation=f"{self.path}/progress", **options
+        )
+
+
+class FoldedTable(LiveTable):
+    """A live table that `combine` keeps so small that each fold can rewrite it. `show` makes what readers see.
+
+    `combine` keeps the changes' columns, and must give the same rows whether or not some were combined before.
+    """
 
-def folded_table(path: str, changes: DataFrame, fold: Transform, show: Transform) -> LiveTable:
-    """A live table that `fold` keeps so small that each compaction can rewrite it. `show` makes what readers see."""
-    folded = FoldedLog(_log_of(changes, path), fold)
-    return LiveTable(changes, folded.log, lambda: show(folded.read()), folded.compact)
+    def __init__(self, path: str, changes: DataFrame, combine: Transform, show: Transform):
+        super().__init__(changes, path, _columns_of(changes))
+        self._combine, self._show = combine, show
 
+    def read(self) -> DataFrame:
+        return self._show(self.folded.read().drop("batch"))
 
-def summed_table(path: str, increments: DataFrame, key: Sequence[str], show: Transform) -> LiveTable:
+    def _store(self, changes: DataFrame, batch: int) -> DataFrame:
+        return self._combine(self.folded.read().drop("batch").unionByName(changes))
+
+
+def summed_table(path: str, increments: DataFrame, key: Sequence[str], show: Transform) -> FoldedTable:
     """A live table with each key's sums of the other columns."""
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
-    return folded_table(path, increments, lambda rows: rows.groupBy(*key).agg(*sums), show)
+    return FoldedTable(path, increments, lambda rows: rows.groupBy(*key).agg(*sums), show)
 
 
-def keyed_table(
-    path: str,
-    revisions: DataFrame,
-    key: Sequence[str],
-    enrich: Transform = lambda rows: rows,
-    show: Transform = lambda rows: rows,
-) -> LiveTable:
-    """A live table with the highest `revision` of each key, which is a date and a meter.
+class RevisedTable(LiveTable):
+    """A live table with the highest `revision` of each key, which is a date and a meter, in the keyed table `rows`.
 
-    `enrich` joins revisions to fixed tables as they leave the log, so those are read once per compaction and not
-    once per batch. `show` chooses what readers see.
+    `enrich` joins the revisions to fixed tables as they are folded. `show` chooses what readers see.
     """
-    log = _log_of(revisions, path)
-    schema = _columns_of(enrich(log.read()).drop("revision"))
-    table = FedTable(log.spark, f"{path}/rows", schema, tuple(key), "revision bigint", log, enrich)
-    return LiveTable(revisions, log, lambda: show(table.read()), table.compact)
-
 
-def _log_of(changes: DataFrame, path: str) -> ChangeLog:
-    return ChangeLog(changes.sparkSession, path, _columns_of(changes))
+    def __init__(
+        self,
+        path: str,
+        revisions: DataFrame,
+        key: Sequence[str],
+        enrich: Transform = lambda rows: rows,
+        show: Transform = lambda rows: rows,
+    ):
+        super().__init__(revisions, path, "revisions bigint")
+        self._enrich, self._show = enrich, show
+        self._no_rows = enrich(self.spark.read.schema(revisions.schema).parquet()).drop("revision").limit(0)
+        schema, buckets = _columns_of(self._no_rows), default_buckets(self.spark, 1)
+        self.rows = KeyedTable(self.spark, f"{path}/rows", schema, tuple(key), buckets, "revision bigint")
+
+    def read(self) -> DataFrame:
+        return self._show(self.rows.read() if self.rows.exists() else self._no_rows)
+
+    def _store(self, changes: DataFrame, batch: int) -> DataFrame:
+        self.rows.merge_versions(latest_rows(self._enrich(changes), self.rows.key, ["revision"]))
+        return changes.agg(F.count("*").alias("revisions"))
+
+
+def _finished_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """The progress of the batches that have run since this one. An idle stream reports progress too."""
+    last = query.lastProgress
+    if last is None or last.batchId <= batch_id:
+        return []
+    recent = [last] if last.batchId == batch_id + 1 else query.recentProgress
+    return [progress for progress in recent if progress.batchId > batch_id and "addBatch" in progress.durationMs]
 
 
 def _columns_of(rows: DataFrame) -> str:

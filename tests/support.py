@@ -1,8 +1,9 @@
 """Build small tables, and compare results with DuckDB."""
 
 import io
+import itertools
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,8 +11,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.sources import folders
 from meterloom.sources.catalog import LINES, SCHEMAS
 from meterloom.sources.tables import READINGS
 
@@ -85,6 +88,32 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def scan_metrics(collected: DataFrame, column: str) -> dict[str, int]:
+    """What Spark measured in the file scan that reads this column, in the last stage of a collected result."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    while leaves.head().nodeName() in ("AdaptiveSparkPlan", "ResultQueryStage"):
+        outer = leaves.head()
+        leaves = (outer.plan() if outer.nodeName() == "ResultQueryStage" else outer.executedPlan()).collectLeaves()
+    scan = next(leaf for leaf in map(leaves.apply, range(leaves.size())) if column in leaf.schema().fieldNames())
+    return {name: scan.metrics().apply(name).value() for name in ("numFiles", "numOutputRows")}
+
+
+@contextmanager
+def stopped_after_moves(count: int, share: float = 1):
+    """Stop the work inside in its `count`th move of folders, when this share of that move's folders is done."""
+    move, moves = folders.move, itertools.count(1)
+
+    def move_and_stop(spark: SparkSession, moved: list[str], source: str, target: str) -> None:
+        is_last = next(moves) == count
+        move(spark, moved[: math.ceil(len(moved) * share)] if is_last else moved, source, target)
+        if is_last:
+            raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "move", move_and_stop)
+        yield
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):

@@ -303,6 +303,16 @@ def test_archiving_survives_a_stop_and_takes_late_readings(spark, store, tmp_pat
         ]
 
 
+def test_a_late_correction_replaces_its_quarter_in_the_archive(spark, store, tmp_path):
+    archive = hourly_archive(spark, str(tmp_path / "archive"))
+    first = ["m,2/29/2012,0:00,0:15,1,A", "m,2/29/2012,0:15,0:30,20,E", "other,2/29/2012,0:00,0:15,3,E"]
+    for lines in (first, ["m,2/29/2012,0:15,0:30,9,A"]):
+        loading.load_interval_lines(lines_of(spark, delivery=lines), store)
+        archiving.archive_readings(store.readings, archive, AS_OF)
+    history = archiving.whole_history(store.readings, archive).drop("period_start")
+    assert rows_of(history) == [("m", "archive", 10, 9, 2, 0), ("other", "archive", 3, 3, 1, 1)]
+
+
 def test_settlement_spreads_daily_totals_like_the_complete_days(spark, store, tmp_path):
     write_tables(tmp_path, customer_meters=[("metered", 1), ("profiled", 1)])
     curves = {("unlisted", AS_OF): [3] * 4 + [1] * 4 + [0] * 88, ("metered", AS_OF): [7]}

@@ -1,7 +1,6 @@
 """Delivered files, relational views, keyed tables, the session and its shared folder."""
 
 import gzip
-import itertools
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -14,11 +13,11 @@ from pyspark.errors import AnalysisException
 from meterloom.operators.weather import weather_between
 from meterloom.plans.summaries import weather_window
 from meterloom.session import build_session
-from meterloom.sources import folders, tables
 from meterloom.sources.lines import Delivery, read_lines
 from meterloom.sources.relations import Relation
+from meterloom.sources.tables import Store
 from meterloom.workspace import shared_folder
-from tests.support import frame, plan_of, readings_of, rows_of, write_tables
+from tests.support import frame, plan_of, readings_of, rows_of, stopped_after_moves, write_tables
 
 MONDAY, TUESDAY = date(2012, 1, 2), date(2012, 1, 3)
 
@@ -95,30 +94,22 @@ def test_an_upsert_replaces_adds_and_leaves_other_dates_untouched(spark, store):
     assert not list(Path(table.path).glob("_staged/*"))
 
 
-def test_an_upsert_writes_each_date_once_and_splits_a_large_one_by_meter(spark, store, monkeypatch, many_tasks):
-    monkeypatch.setattr(tables, "_ROWS_PER_FILE", 10)
+def test_an_upsert_writes_each_date_once_and_splits_a_large_one_by_meter(spark, tmp_path, many_tasks):
+    store = Store(spark, str(tmp_path), buckets=4)
     store.readings.upsert(readings_of(spark, {(f"m{number}", MONDAY): [1, 2] for number in range(40)}))
     before = {file.name for file in Path(store.readings.path).rglob("*.parquet")}
-    store.readings.upsert(readings_of(spark, {("m1", MONDAY): [3]}))
+    store.readings.upsert(readings_of(spark, {(f"m{number}", MONDAY): [3] for number in range(20)}))
     new_files = [file for file in Path(store.readings.path).rglob("*.parquet") if file.name not in before]
-    assert len(new_files) > 1 and {file.parent.parent for file in new_files} == {Path(store.readings.path)}
+    assert len(new_files) > 1 and {file.parents[2] for file in new_files} == {Path(store.readings.path)}
     meters = [pq.read_table(file)["meter_id"].to_pylist() for file in new_files]
     assert all(own == sorted(own) for own in meters) and sum(len(set(own)) for own in meters) == 40
 
 
 @pytest.mark.parametrize("moves_done", [1, 2, 3])
-def test_a_stop_while_dates_are_replaced_loses_nothing(spark, store, monkeypatch, moves_done):
-    table, correction = store.readings, readings_of(spark, {("a", MONDAY): [5]})
+def test_a_stop_while_dates_are_replaced_loses_nothing(spark, tmp_path, moves_done):
+    table, correction = Store(spark, str(tmp_path), buckets=1).readings, readings_of(spark, {("a", MONDAY): [5]})
     table.upsert(readings_of(spark, {("a", MONDAY): [1], ("b", MONDAY): [2]}))
-    move, moves = folders.move, itertools.count(1)
-
-    def move_and_stop(*arguments):
-        move(*arguments)
-        if next(moves) == moves_done:
-            raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(folders, "move", move_and_stop)
+    with stopped_after_moves(moves_done):
         table.upsert(correction)
     with pytest.raises(RuntimeError, match="was stopped"):
         table.read()

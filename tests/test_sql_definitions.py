@@ -13,7 +13,8 @@ from meterloom.plans import sql
 from tests.support import assert_matches_sql
 
 MODULES = [import_module(f"{plans.__name__}.{module.name}") for module in iter_modules(plans.__path__)]
-DEFINED = {path.name.removesuffix(".sql") for path in files(sql).iterdir() if path.name.endswith(".sql")}
+STATED = {path.name.removesuffix(".sql") for path in files(sql).iterdir() if path.name.endswith(".sql")}
+DEFINED = STATED | set(sql.SAME_RESULT)
 QUERIES = {
     name: function
     for module in MODULES

@@ -1,39 +1,28 @@
 """Live tables after each of a few hand-made deliveries. The stream is stopped and restarted between them."""
 
 import itertools
-import uuid
+import time
+from contextlib import closing
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from meterloom import cli
 from meterloom.jobs.reporting import run_usage_report
 from meterloom.operators.lookback import LookBack
-from meterloom.sources import folders
-from meterloom.sources.catalog import SCHEMAS
 from meterloom.sources.tables import Store
 from meterloom.streaming import feed, silences, usage
-from meterloom.streaming.tables import read_feed
-from tests.support import arrow_table, frame, raw_record, readings_of, rows_of
+from meterloom.streaming.loads import LiveReadings
+from meterloom.streaming.tables import RevisedTable, summed_table
+from tests.feeds import Feed
+from tests.support import frame, raw_record, readings_of, rows_of, stopped_after_moves
 
 DAY = date(2012, 3, 11)
 WEEKS_BEFORE = [DAY - timedelta(weeks=weeks) for weeks in range(1, 5)]
 
 
-class Feed:
-    def __init__(self, spark, folder, table):
-        self.folder, self.schema = folder / table, SCHEMAS[table]
-        self.folder.mkdir()
-        self.stream = read_feed(spark, str(self.folder), table)
-
-    def deliver(self, *rows) -> None:
-        unfinished = self.folder / "_unfinished"
-        pq.write_table(arrow_table(self.schema, rows), unfinished)
-        unfinished.rename(self.folder / f"{uuid.uuid4().hex}.parquet")
-
-
 @pytest.fixture
 def records(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path, "meter_readings")
@@ -50,11 +39,12 @@ def test_an_earlier_line_in_a_later_batch_loses_and_rejects_are_kept_once(spark,
     first = [("b.csv", 1, "m,3/11/2012,2:00,2:15,2,E"), ("b.csv", 2, "too,short")]
     for delivery in (first, [("a.csv", 9, "m,03/11/2012,02:00,02:15,1,A")], first):
         lines.deliver(*delivery)
-        feed.live_readings(lines.stream, store).start(availableNow=True).awaitTermination()
-        for _ in ("before compacting", "after"):
+        table = LiveReadings(lines.stream, store)
+        table.catch_up()
+        for _ in ("before folding again", "after"):
             assert rows_of(store.readings.read()) == [("m", DAY, 120, 135, 2, "E")]
             assert rows_of(store.interval_rejects.read()) == [("b.csv", 2, "too,short", "missing_field")]
-            cli.main(["compact", "--store", store.root])
+            table.fold()
 
 
 def test_a_streamed_correction_reaches_a_fresh_store_and_the_report(spark, tmp_path, store):
@@ -71,8 +61,7 @@ def test_a_streamed_correction_reaches_a_fresh_store_and_the_report(spark, tmp_p
     cli.main(["load-feed", "--feed", str(lines.folder), "--store", store.root])
     assert reported() == [(21,)]
     lines.deliver(("a.csv", 2, "m,3/11/2012,0:15,0:30,30,A"))
-    feed.live_readings(lines.stream, store).start(availableNow=True).awaitTermination()
-    assert reported() == [(31,)]
+    assert [reported() for _ in LiveReadings(lines.stream, store).follow(availableNow=True)] == [[(31,)]]
     store.readings.upsert(readings_of(spark, {("m", DAY): [None, 40]}))
     assert reported() == [(41,)]
 
@@ -84,7 +73,7 @@ def test_the_rows_that_a_read_scans_stay_flat_over_ten_batches_of_corrections(sp
         for batch in range(10):
             records.deliver(*(raw_record(10 * batch + meter, f"m{meter}", DAY, 0, batch) for meter in range(5)))
             query.processAllAvailable()
-            table.compact()
+            table.fold()
             assert rows_of(table.read(), "usage_kwh") == [(batch,)] * 5
             assert spark.read.parquet(*table.read().inputFiles()).count() == 5
     finally:
@@ -101,24 +90,55 @@ def test_sums_and_silences_are_read_from_a_snapshot_that_does_not_grow(spark, re
     assert [spark.read.parquet(*table.read().inputFiles()).count() for table in (load, quiet)] == [4, 2]
 
 
-def test_a_stop_before_a_snapshot_is_committed_neither_loses_nor_doubles_counts(records, path, monkeypatch):
-    table, mark = feed.live_flag_counts(records.stream, path), folders.mark
+def test_the_files_that_a_read_lists_stay_flat_over_fifty_batches(spark, records, path):
+    counted = records.stream.selectExpr("meter_id", "DATE '2012-03-11' AS day", "load_seq AS revision", "1L AS records")
+    sums = summed_table(f"{path}/sums", counted.select("meter_id", "records"), ["meter_id"], lambda rows: rows)
+    latest = RevisedTable(f"{path}/latest", counted.withColumn("records", counted.revision), ["day", "meter_id"])
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    queries, files_listed = [table.start() for table in (sums, latest)], set()
+    try:
+        for batch in range(1, 51):
+            records.deliver(raw_record(batch, "m", DAY, 0, 1))
+            for table, query in zip((sums, latest), queries):
+                query.processAllAvailable()
+                if batch % 7 == 1:
+                    table.fold()
+            if batch % 7 == 1:
+                # A running stream lists its feed all the time, which the same counter would count.
+                for query in queries:
+                    query.stop()
+                before = listed.getCount()
+                assert [rows_of(table.read(), "records") for table in (sums, latest)] == [[(batch,)]] * 2
+                files_listed.add(listed.getCount() - before)
+                queries = [table.start() for table in (sums, latest)]
+    finally:
+        for query in queries:
+            query.stop()
+    assert files_listed == {2}
+    assert {file.name for file in Path(path).rglob("*") if file.is_file() and not file.stat().st_size} == {"_SUCCESS"}
+
+
+@pytest.mark.parametrize("moves_done, share", [(1, 0), (1, 1), (2, 1), (3, 1)])
+def test_a_stop_while_sums_are_folded_neither_loses_nor_doubles_counts(records, path, moves_done, share):
+    table = feed.live_flag_counts(records.stream, path)
     assert rows_of(table.read()) == []
     records.deliver(raw_record(1, "m", DAY, 0, 1))
     table.catch_up()
-
-    def stop_at_commit(spark, marker: str) -> None:
-        if "/commit-" in marker:
-            raise InterruptedError
-        mark(spark, marker)
-
     records.deliver(raw_record(2, "m", DAY, 0, 1))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(folders, "mark", stop_at_commit)
+    with stopped_after_moves(moves_done, share):
         table.catch_up()
-    for _ in ("before compacting", "after"):
+    for _ in ("the stopped fold", "another"):
+        table.fold()
         assert rows_of(table.read(), "record_count") == [(2,)]
-        table.compact()
+
+
+def test_a_stream_does_not_start_while_the_clock_is_behind_its_last_batch(records, path, monkeypatch):
+    table, before = feed.live_flag_counts(records.stream, path), time.time()
+    records.deliver(raw_record(1, "m", DAY, 0, 1))
+    table.catch_up()
+    monkeypatch.setattr(time, "time", lambda: before)
+    with pytest.raises(RuntimeError, match="clock"):
+        table.start()
 
 
 def test_daily_totals_take_corrections_but_not_repeats_or_older_versions(records, path):
@@ -132,15 +152,12 @@ def test_daily_totals_take_corrections_but_not_repeats_or_older_versions(records
 
 def test_a_table_can_be_read_while_its_stream_runs(records, path):
     table = usage.live_daily_usage(records.stream, path)
-    query = table.start()
-    try:
+    with closing(table.follow()) as batches:
         for daypart in range(2):
             records.deliver(raw_record(daypart, "m", DAY, daypart, 1))
-            query.processAllAvailable()
+            progress = next(batches)
             assert rows_of(table.read(), "usage_kwh") == [(daypart + 1,)]
-        assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
-    finally:
-        query.stop()
+    assert any("rocksdb" in metric for metric in progress.stateOperators[0].customMetrics)
 
 
 def test_copies_in_a_later_batch_count_once(records, path):
@@ -155,10 +172,9 @@ def test_copies_in_a_later_batch_count_once(records, path):
 def test_flag_counts_keep_one_state_per_block_of_records(records, path):
     table = feed.live_flag_counts(records.stream, path)
     records.deliver(*(raw_record(number, "m", DAY, 0, 1) for number in [*range(-500, 500), 2**16, 2**62]))
-    query = table.start(availableNow=True)
-    query.awaitTermination()
+    (progress,) = table.follow(availableNow=True)
     assert rows_of(table.read(), "record_count") == [(1002,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+    assert progress.stateOperators[0].numRowsTotal == 4
 
 
 def test_weather_waits_for_readings_and_readings_for_weather(spark, tmp_path, records, path):
