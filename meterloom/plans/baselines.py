@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.functions.numbers import as_doubles
 from meterloom.jobs.summarizing import store_weekday_baseline
+from meterloom.models.responders import load_impacts
 from meterloom.operators import baselines, curtailment
 from meterloom.plans.inputs import Inputs, new_store
 from meterloom.plans.settings import AS_OF, BASELINE_TRIALS, PEAK_CUT
@@ -72,6 +73,12 @@ def curtailment_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(curtailment.dispatch_order(proven, events, inputs.meters(), inputs.usage(), PEAK_CUT))
 
 
+def curtailment_responders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's load impact over all events with its standard error, and whether that shows a real response."""
+    inputs = Inputs(spark, data_dir)
+    return load_impacts(inputs.usage_by_meter(), inputs.table("curtailment_events"))
+
+
 def _meter_performance(inputs: Inputs) -> DataFrame:
     return curtailment.meter_performance(_usage_around_events(inputs), inputs.table("curtailment_events"))
 
