@@ -18,6 +18,7 @@ from meterloom.operators.readings import (
 from meterloom.operators.records import INTERVAL_RECORD, SUMMARY_RECORD, rejected, valid_records
 from meterloom.operators.screening import HELD_VERDICTS, delivery_verdicts
 from meterloom.operators.summary import file_summaries
+from meterloom.session import side_by_side
 from meterloom.sources.lines import Delivery, read_lines
 from meterloom.sources.tables import Store
 from meterloom.workspace import written
@@ -44,12 +45,30 @@ def load_history(raw_records: DataFrame, store: Store) -> None:
 def load_interval_files(delivery: Delivery | str, store: Store) -> IntervalLoad:
     """Load a folder of interval CSV files, whose names must sort in the order of delivery."""
     checked = read_lines(store.spark, delivery, INTERVAL_RECORD.checked_lines)
-    return _load_intervals(checked, store, Delivery.of(delivery).hidden_files(store.spark))
+    return load_checked_lines(checked, store, Delivery.of(delivery).hidden_files(store.spark))
 
 
 def load_interval_lines(lines: DataFrame, store: Store) -> IntervalLoad:
     """Set bad lines aside and upsert the others. A new reading replaces a stored one, whatever their flags."""
-    return _load_intervals(written(INTERVAL_RECORD.checked_lines(lines), "checked"), store)
+    return load_checked_lines(check_interval_lines(lines), store)
+
+
+def check_interval_lines(lines: DataFrame) -> DataFrame:
+    """The first half of a load. It needs no table, so it can run while another job is still writing."""
+    return written(INTERVAL_RECORD.checked_lines(lines), "checked")
+
+
+def load_checked_lines(checked: DataFrame, store: Store, skipped: Iterable[str] = ()) -> IntervalLoad:
+    """The second half of a load. `skipped` names the delivered files that the lines lack."""
+    outcomes, _, counts = side_by_side(
+        store.spark,
+        lambda: store.readings.upsert(file_readings(checked)),
+        lambda: store.interval_rejects.add(rejected(checked)),
+        lambda: line_counts(checked).first(),
+    )
+    load = IntervalLoad(**counts.asDict(), skipped_files=tuple(skipped), outcomes=outcomes)
+    log.info("Loaded into %s: %s", store.readings.path, load)
+    return load
 
 
 def screen_interval_lines(lines: DataFrame, store: Store) -> DataFrame:
@@ -57,7 +76,7 @@ def screen_interval_lines(lines: DataFrame, store: Store) -> DataFrame:
 
     Returns each delivered meter-day with its `verdict` and the `stored_kwh` that it has afterwards.
     """
-    checked = written(INTERVAL_RECORD.checked_lines(lines), "checked")
+    checked = check_interval_lines(lines)
     store.interval_rejects.add(rejected(checked))
     delivered = written(file_readings(checked), "delivered")
     store.readings.recover()
@@ -77,11 +96,3 @@ def load_summary_files(delivery: Delivery | str, store: Store) -> DataFrame:
     checked = read_lines(store.spark, delivery, SUMMARY_RECORD.checked_lines)
     store.summary_rejects.add(rejected(checked))
     return store.daily_summary.upsert(file_summaries(checked))
-
-
-def _load_intervals(checked: DataFrame, store: Store, skipped: Iterable[str] = ()) -> IntervalLoad:
-    store.interval_rejects.add(rejected(checked))
-    outcomes = store.readings.upsert(file_readings(checked))
-    load = IntervalLoad(**line_counts(checked).first().asDict(), skipped_files=tuple(skipped), outcomes=outcomes)
-    log.info("Loaded into %s: %s", store.readings.path, load)
-    return load

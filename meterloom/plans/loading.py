@@ -8,6 +8,7 @@ from meterloom.operators import readings
 from meterloom.operators.records import SUMMARY_RECORD, rejected
 from meterloom.plans.inputs import Inputs, new_store, store_with_history
 from meterloom.plans.settings import REPORT
+from meterloom.session import side_by_side
 from meterloom.sources.tables import hourly_archive
 from meterloom.workspace import fresh_folder
 
@@ -15,8 +16,10 @@ from meterloom.workspace import fresh_folder
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the new interval lines were loaded onto it, with each row's outcome."""
     inputs = Inputs(spark, data_dir)
-    store = store_with_history(inputs)
-    load = loading.load_interval_lines(inputs.table("interval_lines"), store)
+    store, checked = side_by_side(
+        spark, lambda: store_with_history(inputs), lambda: loading.check_interval_lines(inputs.table("interval_lines"))
+    )
+    load = loading.load_checked_lines(checked, store)
     return as_doubles(store.readings.read_with_outcomes(load.outcomes))
 
 

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit this library."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These can only be given when the application starts.
@@ -24,6 +26,8 @@ _QUERY_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Creating a date's file costs more than its rows do, so even a small shuffle is worth several writers.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a few hundred small folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 
@@ -49,3 +53,10 @@ def use_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session spreads a shuffle, which also decides how finely a hot key is split."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that small ones leave no cores idle. None outlasts the call."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -35,6 +35,11 @@ def names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [entry.getPath().getName() for entry in _matches(spark, f"{folder}/{prefix}", "*")]
 
 
+def any_name(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """One of the `names` in a folder, if there are any."""
+    return next((entry.getPath().getName() for entry in _matches(spark, f"{folder}/{prefix}", "*")), None)
+
+
 def entries(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
     """The paths of the `names` in a folder."""
     return (f"{folder}/{name}" for name in names(spark, folder, prefix))

@@ -163,10 +163,10 @@ class KeyedTable(RewrittenTable):
 
     def bucket_count(self) -> int:
         """How many buckets each date is divided into."""
-        for day in self._date_folders()[:1]:
-            buckets = folders.names(self.spark, f"{self.path}/{day}", "bucket=")
-            return int(buckets[0].partition("of")[2]) if buckets else 1
-        return self.new_buckets
+        if not (day := self._any_date_folder()):
+            return self.new_buckets
+        bucket = folders.any_name(self.spark, f"{self.path}/{day}", "bucket=")
+        return int(bucket.partition("of")[2]) if bucket else 1
 
     def read_with_versions(self) -> DataFrame:
         """The stored rows with their version, which is null unless `merge_versions` wrote them."""
@@ -215,7 +215,9 @@ class KeyedTable(RewrittenTable):
 
         Returns the key of each given row with its `outcome`, 'replaced' or 'added', to be used before the next write.
         """
-        return self._merge(rows.to(StructType.fromDDL(self.schema)), [])
+        touched = self._merge(rows.to(StructType.fromDDL(self.schema)), [])
+        rewritten = self._scan(f"{self.schema}, outcome string", touched)
+        return rewritten.where(F.col("outcome") != "kept").select(*self.key, "outcome")
 
     def merge_versions(self, rows: DataFrame) -> None:
         """Like `upsert`, for rows with a version: a stored row stays if its version is higher."""
@@ -246,6 +248,9 @@ class KeyedTable(RewrittenTable):
     def _date_folders(self) -> list[str]:
         return folders.names(self.spark, self.path, f"{self.date_column}=")
 
+    def _any_date_folder(self) -> str | None:
+        return folders.any_name(self.spark, self.path, f"{self.date_column}=")
+
     def _levels(self, buckets: int) -> list[str]:
         return [self.date_column, "bucket"] if buckets > 1 else [self.date_column]
 
@@ -264,21 +269,21 @@ class KeyedTable(RewrittenTable):
     def _lies_in(self, subfolders: Sequence[str], buckets: int) -> Column:
         return F.expr(f"{self._folder_sql(buckets)} IN ({', '.join(map(repr, subfolders))})" if subfolders else "false")
 
-    def _merge(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
+    def _merge(self, rows: DataFrame, version: Sequence[str]) -> list[str] | None:
+        """Write `rows` over stored ones of no higher `version`. Returns the rewritten subfolders, or None for all."""
         self.recover()
         buckets = self.bucket_count()
-        if not self._date_folders():
-            added = rows.withColumn("outcome", F.lit("added"))
-            self._replace_dates(added, buckets)
-            return added.select(*self.key, "outcome")
+        if not self._any_date_folder():
+            self._replace_dates(rows.withColumn("outcome", F.lit("added")), buckets)
+            return None
         rows = written(rows, "upsert")
         touched, levels = self._folders_of(rows), self._levels(buckets)
         stored = self._scan(self._versioned, touched).select(*_names(self._versioned), F.lit(False).alias("is_new"))
         both = stored.unionByName(rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         winners = self._winners(self._with_bucket(both, buckets), levels, version)
-        self._replace(lambda folder: self._write(winners, buckets, folder), len(levels))
-        rewritten = self._scan(f"{self.schema}, outcome string", touched)
-        return rewritten.where(F.col("outcome") != "kept").select(*self.key, "outcome")
+        if touched:
+            self._replace(lambda folder: self._write(winners, buckets, folder), len(levels))
+        return touched
 
     def _winners(self, both: DataFrame, levels: list[str], version: Sequence[str]) -> DataFrame:
         """The shuffle that lays out the files also brings the two rows of a key together, so no join is needed."""

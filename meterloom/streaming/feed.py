@@ -1,70 +1,55 @@
 """A live table about the feed itself: its volume by hour."""
 
-import zlib
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterloom.functions.clock import DAYPARTS_PER_HOUR, interval_start, minute_number
+from meterloom.functions.clock import DAYPARTS, DAYPARTS_PER_HOUR, interval_start
 from meterloom.operators.readings import FLAG_COUNTS, flag_class
 from meterloom.operators.records import INTERVAL_RECORD
-from meterloom.streaming.state import pack_locally, unpack
-from meterloom.streaming.tables import LiveTable, summed_table
+from meterloom.sources.tables import KeyedTable, default_buckets
+from meterloom.streaming.tables import LiveTable
 
-# A record's kind is its flag class, or the place after those if it is invalid. A cell numbers an hour and a kind.
+# A record's kind is its flag class, or the place after those if it is invalid.
 _KIND_COUNTS = (*FLAG_COUNTS, "invalid_count")
 _INVALID = len(FLAG_COUNTS)
-_CELL_COUNTS = pd.Index(["cell", "records"])
 
-_BLOCK_BITS = 16
+_CELL = "arrival_date date, hour int, kind int"
+_WORD_BITS = 64
 
 
-def live_flag_counts(raw_records: DataFrame, path: str) -> LiveTable:
+class LiveFlagCounts(LiveTable):
     """Records per hour of arrival: all, the invalid ones, and the valid ones by flag. Copies count once.
 
-    State is one compressed bitmap per block of load_seq values, so at most a bit for each value.
+    The stream has no state. The fold sets each record's bit in the table `seen`, where a word stands for 64
+    neighbouring load_seq values, and counts the bits of the dates that it touched. Setting a bit again changes nothing.
     """
-    kind = F.when(F.col("reason").isNull(), flag_class(F.col("read_flag"))).otherwise(_INVALID)
-    hour = F.floor(minute_number(F.col("received_at")) / 60)
-    records = INTERVAL_RECORD.checked(raw_records).withColumns(
-        {"block": F.shiftright("load_seq", _BLOCK_BITS), "cell": hour * len(_KIND_COUNTS) + kind}
-    )
-    counts = (
-        pack_locally(records, ["block"], ["load_seq", "cell"], _without_copies)
-        .groupBy("block")
-        .applyInPandasWithState(
-            _count_unseen, "cell bigint, records bigint", "seen binary", "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    return summed_table(path, counts, ["cell"], _by_hour)
-
-
-def _without_copies(records: np.ndarray) -> np.ndarray:
-    return records[np.unique(records[:, 0], return_index=True)[1]]
-
 
-def _count_unseen(block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count the records of a block whose bit is not set yet, and set it."""
-    bitmap = zlib.decompress(state.get[0]) if state.exists else bytes(2**_BLOCK_BITS // 8)
-    seen = np.unpackbits(np.frombuffer(bitmap, np.uint8))
-    for arrival in arrivals:
-        numbers, cells = _without_copies(unpack(arrival["packed"], 2)).T
-        bits = numbers % len(seen)
-        counts = np.unique(cells[seen[bits] == 0], return_counts=True)
-        seen[bits] = 1
-        yield pd.DataFrame(np.column_stack(counts), columns=_CELL_COUNTS)
-    state.update((zlib.compress(np.packbits(seen)),))
-
-
-def _by_hour(cells: DataFrame) -> DataFrame:
-    hour, kind = F.floor(F.col("cell") / len(_KIND_COUNTS)), F.pmod("cell", F.lit(len(_KIND_COUNTS)))
-    *by_flag, invalid = (
-        F.sum(F.when(kind == place, F.col("records")).otherwise(0)).alias(name)
-        for place, name in enumerate(_KIND_COUNTS)
-    )
-    hours = cells.groupBy(interval_start(hour * DAYPARTS_PER_HOUR).alias("hour_start"))
-    return hours.agg(F.sum("records").alias("record_count"), invalid, *by_flag)
+    def __init__(self, raw_records: DataFrame, path: str):
+        kind = F.when(F.col("reason").isNull(), flag_class(F.col("read_flag"))).otherwise(_INVALID)
+        arrivals = INTERVAL_RECORD.checked(raw_records).select(
+            F.col("received_at").cast("date").alias("arrival_date"),
+            F.shiftright("load_seq", _WORD_BITS.bit_length() - 1).alias("word"),
+            F.hour("received_at").alias("hour"),
+            kind.alias("kind"),
+            F.expr(f"shiftleft(1L, int(pmod(load_seq, {_WORD_BITS})))").alias("bits"),
+        )
+        super().__init__(arrivals, path, f"{_CELL}, records bigint")
+        key, buckets = tuple(arrivals.drop("bits").columns), default_buckets(self.spark, DAYPARTS // _WORD_BITS + 1)
+        self.seen = KeyedTable(self.spark, f"{path}/seen", f"{_CELL}, word bigint, bits bigint", key, buckets)
+
+    def read(self) -> DataFrame:
+        *by_flag, invalid = (
+            F.sum(F.when(F.col("kind") == place, F.col("records")).otherwise(0)).alias(name)
+            for place, name in enumerate(_KIND_COUNTS)
+        )
+        start = interval_start(F.unix_date("arrival_date").cast("long") * DAYPARTS + F.col("hour") * DAYPARTS_PER_HOUR)
+        hours = self.folded.read().groupBy(start.alias("hour_start"))
+        return hours.agg(F.sum("records").alias("record_count"), invalid, *by_flag)
+
+    def _store(self, changes: DataFrame, batch: int) -> DataFrame:
+        self.seen.recover()
+        both = self.seen.read_near(changes).unionByName(changes)
+        self.seen.upsert(both.groupBy(*self.seen.key).agg(F.bit_or("bits").alias("bits")))
+        is_touched, earlier = self.seen.on_dates_of(changes), self.folded.read().drop("batch")
+        cells = self.seen.read().where(is_touched).groupBy(earlier.drop("records").columns)
+        return earlier.where(~is_touched).union(cells.agg(F.sum(F.bit_count("bits"))))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from meterloom.operators import journal
 from meterloom.operators.readings import LINE_COUNTS, LineCounts, file_readings, line_count_columns, line_counts
 from meterloom.operators.records import INTERVAL_RECORD, LINE_ORDER, accepted, rejected
+from meterloom.session import side_by_side
 from meterloom.sources.catalog import LINES
 from meterloom.sources.lines import Delivery, list_files, number_lines, stream_lines
 from meterloom.sources.tables import SmallTable, Store
@@ -66,8 +67,11 @@ class LiveReadings(LiveTable):
             self._load(INTERVAL_RECORD.checked_lines(self.spark.read.schema(LINES).parquet()))
 
     def _load(self, checked: DataFrame) -> None:
-        self.store.interval_rejects.add(rejected(checked).distinct())
-        self.store.readings.merge_versions(file_readings(checked))
+        side_by_side(
+            self.spark,
+            lambda: self.store.readings.merge_versions(file_readings(checked)),
+            lambda: self.store.interval_rejects.add(rejected(checked).distinct()),
+        )
 
     def _store(self, changes: DataFrame, batch: int) -> DataFrame:
         self._load(changes)

@@ -118,9 +118,20 @@ def test_the_files_that_a_read_lists_stay_flat_over_fifty_batches(spark, records
     assert {file.name for file in Path(path).rglob("*") if file.is_file() and not file.stat().st_size} == {"_SUCCESS"}
 
 
-@pytest.mark.parametrize("moves_done, share", [(1, 0), (1, 1), (2, 1), (3, 1)])
-def test_a_stop_while_sums_are_folded_neither_loses_nor_doubles_counts(records, path, moves_done, share):
-    table = feed.live_flag_counts(records.stream, path)
+def summed_records(stream, path):
+    return summed_table(path, stream.selectExpr("meter_id", "1L AS record_count"), ["meter_id"], lambda rows: rows)
+
+
+# Each table that a fold writes takes four moves. The flag counts write two tables.
+@pytest.mark.parametrize(
+    "live, moves_done, share",
+    [
+        *((summed_records, *stop) for stop in [(1, 0), (1, 1), (2, 1), (3, 1)]),
+        *((feed.LiveFlagCounts, moves_done, 1) for moves_done in (2, 4, 6)),
+    ],
+)
+def test_a_stop_in_a_fold_neither_loses_nor_doubles_counts(records, path, live, moves_done, share):
+    table = live(records.stream, path)
     assert rows_of(table.read()) == []
     records.deliver(raw_record(1, "m", DAY, 0, 1))
     table.catch_up()
@@ -133,7 +144,7 @@ def test_a_stop_while_sums_are_folded_neither_loses_nor_doubles_counts(records,
 
 
 def test_a_stream_does_not_start_while_the_clock_is_behind_its_last_batch(records, path, monkeypatch):
-    table, before = feed.live_flag_counts(records.stream, path), time.time()
+    table, before = feed.LiveFlagCounts(records.stream, path), time.time()
     records.deliver(raw_record(1, "m", DAY, 0, 1))
     table.catch_up()
     monkeypatch.setattr(time, "time", lambda: before)
@@ -161,7 +172,7 @@ def test_a_table_can_be_read_while_its_stream_runs(records, path):
 
 
 def test_copies_in_a_later_batch_count_once(records, path):
-    table = feed.live_flag_counts(records.stream, path)
+    table = feed.LiveFlagCounts(records.stream, path)
     moment, flags = datetime(2012, 3, 11, 2, 59, 59), ["A", "E", "a", "", "A"]
     rows = [raw_record(number, "m", DAY, 0, 1, flag, moment) for number, flag in enumerate(flags)]
     for delivery, counts in [(rows[:4] * 2, (4, 1, 1, 1, 1)), (rows, (5, 1, 2, 1, 1))]:
@@ -169,12 +180,12 @@ def test_copies_in_a_later_batch_count_once(records, path):
         assert rows_of(table.catch_up()) == [(datetime(2012, 3, 11, 2), *counts)]
 
 
-def test_flag_counts_keep_one_state_per_block_of_records(records, path):
-    table = feed.live_flag_counts(records.stream, path)
+def test_flag_counts_keep_one_word_for_64_neighbouring_records(records, path):
+    table = feed.LiveFlagCounts(records.stream, path)
     records.deliver(*(raw_record(number, "m", DAY, 0, 1) for number in [*range(-500, 500), 2**16, 2**62]))
     (progress,) = table.follow(availableNow=True)
     assert rows_of(table.read(), "record_count") == [(1002,)]
-    assert progress.stateOperators[0].numRowsTotal == 4
+    assert table.seen.read().count() == 16 + 2 and not progress.stateOperators
 
 
 def test_weather_waits_for_readings_and_readings_for_weather(spark, tmp_path, records, path):
