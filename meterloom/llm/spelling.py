@@ -26,7 +26,7 @@ class ByteLevelEncoder(Encoder):
     """A byte-level tokenizer's JSON definition. `spellings` has the bytes of each id."""
 
     def __init__(self, definition: bytes):
-        super().__init__(definition.decode())
+        super().__init__(definition.decode(), names_are_text=True)
         hidden = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         to_bytes = dict(enumerate(hidden, 0x100))
         entries = (self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size()))

@@ -80,11 +80,11 @@ class WordwiseEncoder(ABC):
 
 
 class Encoder(WordwiseEncoder):
-    """Encodes by a tokenizer's JSON definition, with special tokens' names read as ordinary text."""
+    """Encodes by a tokenizer's JSON definition. A special token's name gives its id, unless `names_are_text`."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, names_are_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = names_are_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         super().__init__()

@@ -23,7 +23,6 @@ def plain_ids():
     def encode(name: str, text: str | None) -> list[int]:
         if name not in loaded:
             loaded[name] = Tokenizer.from_file(tokenizer_path(name))
-            loaded[name].encode_special_tokens = True
         return loaded[name].encode(text or "", add_special_tokens=False).ids
 
     return encode

@@ -11,7 +11,7 @@ from meterloom.llm import queries
 from meterloom.llm.packing import ID_TYPE, pack_sequences, place_pieces
 from meterloom.llm.packing_plan import best_fit, plan_patterns
 from meterloom.llm.tokenizing import tokenizer_path
-from tests.llm.support import ODD_ROWS
+from tests.llm.support import ODD_ROWS, documents
 
 
 def cut(ids, capacity):
@@ -77,3 +77,8 @@ def test_no_rows_and_impossible_lengths(spark, no_docs):
     assert queries.packing_manifest(no_docs).isEmpty()
     with pytest.raises(ValueError):
         place_pieces(spark.createDataFrame([(11,), (None,)], "length long"), 10)
+
+
+def test_a_special_token_in_a_text_is_one_token(spark):
+    (piece,) = queries.packing_manifest(documents(spark, [(1, "a <|endoftext|> b")])).collect()
+    assert piece.length == 4
