@@ -2,11 +2,10 @@
 
 Two bag-of-hashed-n-grams models are counted: one on the documents labelled good, one on the whole corpus. A text's
 importance weight is the ratio of its probabilities under them. The method compares examples of one length, so a
-longer text's log weight, summed over all its words, is scaled to that length. Adding Gumbel noise to the log weights
-and taking the top k draws k documents without replacement, in proportion to their weights.
+text's log weight is that length times its mean per word, however long the text is. Adding Gumbel noise to the log
+weights and taking the top k draws k documents without replacement, in proportion to their weights.
 """
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -23,7 +22,6 @@ from meterloom.workspace import written
 _BUCKETS = 2**14
 _WORD_NGRAMS = (1, 2)
 _SHAPE_NGRAMS = (1, 3)
-_EXAMPLE_WORDS = 128
 
 # Draws the target model towards the raw one, so that a bucket with few n-grams counts neither for nor against.
 _PRIOR_COUNT = 5.0
@@ -35,7 +33,12 @@ _CHARACTER_CLASS = np.array(
 
 
 def resample_by_quality(
-    docs: DataFrame, labels: DataFrame, keep: int | None = None, max_labels: int = 500_000, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    keep: int | None = None,
+    max_labels: int = 500_000,
+    seed: int = 0,
+    example_words: int = 128,
 ) -> DataFrame:
     """For each row: doc_id, text_hash, `log_weight`, the noisy `sample_key`, and whether it is `kept`.
 
@@ -43,19 +46,22 @@ def resample_by_quality(
     worst counts. At most `max_labels` labelled ids are used, picked by hash; the raw model counts all documents.
 
     The `keep` highest keys are kept, with all ties, so repeats of a row share its verdict. By default, `keep` is
-    the number of documents that outweigh the cut which fits the labels best, and so all of them if none is labelled
-    bad. A text without words has the log weight 0, as have all texts if none is labelled good.
+    the number of documents that outweigh the cut which fits the labels best, and all of them unless there are both
+    good and bad labels. A text without words has the log weight 0, as have all texts if none is labelled good.
+    Any other text has its mean log ratio per word times `example_words`.
     """
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     sample = F.broadcast(written(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels), "labels"))
     texts = keyed_texts(docs)
     log_ratios = docs.sparkSession.sparkContext.broadcast(_fit_log_ratios(texts.join(sample, "doc_id", "left")))
 
-    def prepare() -> Callable[[pa.Array], list]:
-        return lambda batch: [_log_weights(split_words(batch, AS_WRITTEN), log_ratios.value)]
+    def weigh(batch: pa.Array) -> list[np.ndarray]:
+        words = split_words(batch, AS_WRITTEN)
+        by_word = sum(ratios[buckets] for ratios, buckets in zip(log_ratios.value, _buckets(words)))
+        return [segment_sums(by_word, words.bounds) * example_words / np.maximum(np.diff(words.bounds), 1)]
 
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 12) + 0.5) / 2.0**52
-    weighed = map_texts(texts, prepare, "log_weight double")
+    weighed = map_texts(texts, lambda: weigh, "log_weight double")
     weighed = written(weighed.withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform))), "weights")
     keep = _calibrated_size(weighed, sample) if keep is None else keep
     top = value_distribution(weighed, "sample_key").where(F.col("running_rows") - F.col("ties") < keep)
@@ -83,11 +89,6 @@ def _buckets(words: Words) -> list[np.ndarray]:
     return [hashes.view(np.int64) & (_BUCKETS - 1) for hashes in grams]
 
 
-def _log_weights(words: Words, log_ratios: np.ndarray) -> np.ndarray:
-    by_word = sum(ratios[buckets] for ratios, buckets in zip(log_ratios, _buckets(words)))
-    return segment_sums(by_word, words.bounds) / np.maximum(np.diff(words.bounds) / _EXAMPLE_WORDS, 1)
-
-
 def _fit_log_ratios(labelled: DataFrame) -> np.ndarray:
     """log(target probability / raw probability) for each kind of n-gram and bucket, from one pass over the texts."""
 
@@ -111,6 +112,7 @@ def _calibrated_size(weighed: DataFrame, sample: DataFrame) -> int:
     """
     gain_if_dropped = F.count_if(~F.col("good")) - F.count_if(F.col("good"))
     by_level = weighed.join(sample, "doc_id", "left").groupBy(F.floor(F.asinh("log_weight") * 8))
-    levels = sorted(by_level.agg(F.count("*"), gain_if_dropped).collect())
-    dropped = np.argmax(np.cumsum([0, *(gain for _, _, gain in levels)]))
-    return sum(count for _, count, _ in levels[dropped:])
+    levels = sorted(by_level.agg(F.count("*"), gain_if_dropped, F.count_if("good")).collect())
+    has_target = any(good for *_, good in levels)
+    dropped = np.argmax(np.cumsum([0, *(gain for _, _, gain, _ in levels)])) if has_target else 0
+    return sum(count for _, count, *_ in levels[dropped:])

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -47,5 +49,26 @@ def test_without_bad_labels_all_odd_rows_stay(spark, odd_docs, labels):
     assert {row.log_weight for row in report if row.doc_id in (1, 2, 3) or not labels} == {0}
 
 
+def test_without_a_good_label_every_document_stays(spark):
+    docs = documents(spark, [(number, prose(number)) for number in range(20)])
+    assert drop_low_quality(docs, labels_of(spark, [(1, 0), (999, 1)])).count() == 20
+
+
+def test_weights_equal_plain_counting_at_every_length(spark):
+    texts = ["ab cd ab", "AB ab ab 12", "cd AB " * 100, "12"]
+
+    def ngrams(text: str) -> list[tuple]:
+        words = text.split()
+        shapes = [(word.islower(), word.isdigit(), word == before) for before, word in zip([None, *words], words)]
+        kinds = enumerate([(words, 1), (words, 2), (shapes, 1), (shapes, 3)])
+        return [(kind, *run[: at + 1][-length:]) for kind, (run, length) in kinds for at in range(len(run))]
+
+    target, raw = Counter(ngrams(texts[0])), Counter(gram for text in texts for gram in ngrams(text))
+    ratios = {gram: np.log((target[gram] + 5) / (raw[gram] * target.total() / raw.total() + 5)) for gram in raw}
+    expected = [sum(map(ratios.get, ngrams(text))) * 128 / len(text.split()) for text in texts]
+    report = resample_by_quality(documents(spark, enumerate(texts)), labels_of(spark, [(0, 1)]))
+    assert [row.log_weight for row in report.orderBy("doc_id").collect()] == pytest.approx(expected)
+
+
 def test_no_rows(spark, no_docs):
     assert drop_low_quality(no_docs, labels_of(spark, [(1, 1)])).isEmpty()
