@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame
 
 from meterloom.llm.batches import map_texts
 from meterloom.llm.corpus import keyed_texts
-from meterloom.llm.license_templates import TEMPLATES, Template
+from meterloom.llm.license_templates import QUALIFIERS, TEMPLATES, Template
 
-_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_WORD = re.compile(r"\d+(?:\.\d+)+|[vV](?=\d)|[^\W_]+")
+_OTHER_SPELLINGS = {"v": "version", "licence": "license", "licenced": "licensed"}
+
+# An SPDX tag is followed by identifiers that AND and OR join. WITH adds an exception, which is no license.
+_SPDX_CUE = "spdx"
+_IDENTIFIER = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
+_SPDX_TAG = re.compile(rf"SPDX-License-Identifier:[ \t(]*(?P<name>{_IDENTIFIER})", re.IGNORECASE)
+_SPDX_OPERAND = re.compile(rf"[ \t)]+(?P<operator>AND|OR|WITH)[ \t(]+(?P<name>{_IDENTIFIER})")
 _FEWEST_SPARE_WORDS = 3
 
 
@@ -31,9 +38,10 @@ class Notice(NamedTuple):
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """For each row: doc_id, text_hash and its `notices` in order, with spans in code points, end exclusive.
 
-    Case, punctuation and line breaks don't matter. A notice may be longer than its template by half, or by three
-    words. Of overlapping notices, the one with the most aligned words stays; on a tie, the best covered and then
-    the first by name. A null, empty or unmarked text has an empty list. Nothing is shuffled.
+    Case, punctuation, line breaks and the way a version is written don't matter. A notice may be longer than its
+    template by half, or by three words, but not by a word that makes it another license. Of overlapping notices, the
+    one with the most aligned words stays; on a tie, the best covered and then the first by name. Each license of an
+    SPDX expression is a notice under its stated name. A null, empty or unmarked text has none. Nothing is shuffled.
     """
 
     def prepare() -> Callable[[pa.Array], list]:
@@ -84,6 +92,27 @@ def _longest_rising_chain(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, i
     return chain[::-1]
 
 
+def _plain(word: str) -> str:
+    """One spelling for all ways to write a word, under which `v3.0` reads as `version 3`."""
+    word = word.lower().removesuffix(".0")
+    return _OTHER_SPELLINGS.get(word, word)
+
+
+def plain_words(text: str) -> list[str]:
+    """A text's words as they are aligned."""
+    words = list(map(_plain, _WORD.findall(text)))
+    # The Lesser license was first called the Library one. Elsewhere that word only names the licensed work.
+    return ["lesser" if pair == ("gnu", "library") else pair[1] for pair in zip(["", *words], words)]
+
+
+def _tagged_licenses(text: str) -> Iterator[Notice]:
+    for operand in _SPDX_TAG.finditer(text):
+        while operand:
+            if operand.groupdict().get("operator") != "WITH":
+                yield Notice(operand["name"], 1.0, len(plain_words(operand["name"])), *operand.span("name"))
+            operand = _SPDX_OPERAND.match(text, operand.end())
+
+
 def _spare_words(wording: Sequence[str]) -> int:
     return max(len(wording) // 2, _FEWEST_SPARE_WORDS)
 
@@ -106,13 +135,14 @@ class _Matcher:
         self._min_coverage = min_coverage
         self._templates, self._by_cue = [], defaultdict(list)
         for number, template in enumerate(templates):
-            wording, required = (_WORD.findall(text.lower()) for text in (template.text, template.required))
+            wording, required = plain_words(template.text), plain_words(template.required)
             self._templates.append((template.license, wording, set(required)))
             for place in _cues(wording, required, min_coverage):
                 self._by_cue[wording[place]].append((number, place))
 
     def scan(self, texts: pa.Array) -> list[list[Notice]]:
-        cues = rf"(^|[^a-z])({'|'.join(map(re.escape, self._by_cue))})($|[^a-z])"
+        spellings = [_SPDX_CUE, *self._by_cue, *(word for word in _OTHER_SPELLINGS if _plain(word) in self._by_cue)]
+        cues = rf"(^|[^a-z])({'|'.join(map(re.escape, spellings))})($|[^a-z])"
         has_cue = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
         return [self._best_notices(text.as_py()) if marked else [] for text, marked in zip(texts, has_cue)]
 
@@ -125,8 +155,8 @@ class _Matcher:
         return sorted(chosen, key=lambda found: found.start)
 
     def _all_notices(self, text: str) -> Iterator[Notice]:
-        spans = [match.span() for match in _WORD.finditer(text)]
-        words = [text[start:end].lower() for start, end in spans]
+        yield from _tagged_licenses(text)
+        spans, words = [match.span() for match in _WORD.finditer(text)], plain_words(text)
         cued = {(number, at - place) for at, word in enumerate(words) for number, place in self._by_cue.get(word, ())}
         for number, opening in cued:
             name, wording, required = self._templates[number]
@@ -145,4 +175,6 @@ class _Matcher:
             return []
         aligned = [at for at, _ in patience_alignment(window, wording)]
         is_covered = len(aligned) / len(wording) >= self._min_coverage and required <= {window[at] for at in aligned}
-        return aligned if is_covered and aligned[-1] - aligned[0] < len(wording) + _spare_words(wording) else []
+        if not is_covered or aligned[-1] - aligned[0] >= len(wording) + _spare_words(wording):
+            return []
+        return [] if QUALIFIERS.intersection(window[aligned[0] : aligned[-1]]).difference(wording) else aligned

@@ -14,6 +14,9 @@ class Template(NamedTuple):
     required: str = ""
 
 
+# Words that turn one license's name into another's.
+QUALIFIERS = frozenset("lesser affero nc nd sa noncommercial noderivatives sharealike".split())
+
 # The names by which one-line notices call each license.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -24,6 +27,7 @@ _NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
+    "LGPL-2.0": ["the GNU Lesser General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
@@ -55,15 +59,31 @@ _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you
 compliance with the License. You may obtain a copy of the License at"""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at"""
+_CC0 = """Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders
+all of Affirmer's Copyright and Related Rights"""
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}
 General Public License as published by the Free Software Foundation, either version {version} of the License, or (at
 your option) any later version."""
-_GNU_EDITIONS = {
-    "GPL-2.0": ("", "2"),
-    "GPL-3.0": ("", "3"),
-    "LGPL-2.1": ("Lesser", "2.1"),
-    "LGPL-3.0": ("Lesser", "3"),
-    "AGPL-3.0": ("Affero", "3"),
+_GNU_EDITIONS = [
+    ("GPL-2.0", "", "2"),
+    ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Lesser", "2"),
+    ("LGPL-2.1", "Lesser", "2.1"),
+    ("LGPL-3.0", "Lesser", "3"),
+    ("AGPL-3.0", "Affero", "3"),
+]
+
+# The headings of the licenses' full texts.
+_HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
 }
 
 TEMPLATES = (
@@ -75,8 +95,9 @@ TEMPLATES = (
     Template("MPL-2.0", _MOZILLA, "2.0"),
     *(
         Template(name, _GNU.format(kind=kind, version=version), f"{kind} {version}")
-        for name, (kind, version) in _GNU_EDITIONS.items()
+        for name, kind, version in _GNU_EDITIONS
     ),
+    Template("CC0-1.0", _CC0, "Affirmer"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", "reserved all rights"),
     *(
@@ -85,5 +106,5 @@ TEMPLATES = (
         for title in titles
         for verb in ("licensed", "released", "distributed", "available")
     ),
-    *(Template(name, f"SPDX-License-Identifier: {name}", f"SPDX {name}") for name in _NAMES),
+    *(Template(name, heading, heading) for name, heading in _HEADINGS.items()),
 )

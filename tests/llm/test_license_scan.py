@@ -1,10 +1,11 @@
+import random
 import re
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from meterloom.llm import queries
-from meterloom.llm.license_scan import find_licenses, patience_alignment
+from meterloom.llm.license_scan import find_licenses, patience_alignment, plain_words
 from meterloom.llm.license_templates import TEMPLATES
 from tests.llm.support import ODD_ROWS, documents, prose
 
@@ -71,6 +72,44 @@ def test_a_paragraph_without_its_longest_words_is_found_down_to_the_least_covera
     assert [[notice.license for notice in notices] for notices in notices_of(spark, texts)] == [["MIT"], []]
 
 
+def test_similar_licenses_versions_and_spdx_expressions_are_told_apart(spark):
+    header = (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version."
+    )
+    cases = {
+        header.format("Lesser"): ["LGPL-2.0"],
+        header.format("Library"): ["LGPL-2.0"],
+        header.format(""): ["GPL-2.0"],
+        header.format("Affero"): [],
+        "Licensed under the GNU General Public License, version 3.0": ["GPL-3.0"],
+        "Licenced under the GNU General Public Licence v3.0": ["GPL-3.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0\nAND more": ["MIT", "Apache-2.0"],
+        "// SPDX-License-Identifier: MIT-0.": ["MIT-0"],
+        "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) AND Zlib */": ["GPL-2.0+", "Zlib"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT": ["CC0-1.0"],
+    }
+    assert [[notice.license for notice in notices] for notices in notices_of(spark, cases)] == list(cases.values())
+
+
+def test_the_scan_finds_what_aligning_at_every_position_finds(spark):
+    chance, wording = random.Random(0), plain_words(TEMPLATES[1].text)
+
+    def damaged(seed: int) -> str:
+        words = [chance.choices([word, "", "x", f"{word} y"], [26, 2, 3, 2])[0] for word in wording]
+        return " ".join([prose(seed, 40), *words, prose(-seed, 40)])
+
+    def best_coverage(words: list[str]) -> float:
+        windows = (words[first : first + len(wording) * 3 // 2] for first in range(len(words)))
+        return max(len(patience_alignment(window, wording)) for window in windows) / len(wording)
+
+    texts = list(map(damaged, range(100)))
+    expected = [[coverage] if coverage >= 0.8 else [] for coverage in map(best_coverage, map(plain_words, texts))]
+    assert 20 < expected.count([]) < 80
+    assert [[notice.coverage for notice in notices] for notices in notices_of(spark, texts)] == expected
+
+
 def test_sample_lines_are_all_found(spark, sample_tables):
     phrases = {
         "Apache-2.0": "apache license",
