@@ -5,16 +5,17 @@ resemble each other, the document's words are held against the item's, each weig
 words prove little. The item has leaked if most of that weight is there in order, as a common subsequence, or if
 most is there, some of it in order, and the item's answer is there too.
 
-A partial quote holds too little of an item for that, so long runs of its words are also looked up exactly. So are
-items that are too short to be told from chance once they are reworded.
+A passage can hold too little of an item to resemble it: when the quote is partial, or the item very short. So runs
+of every item's words are also looked up exactly, and put to the same checks. A long run is a leak by itself.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,6 +29,7 @@ from meterloom.llm.latent_search import (
     LatentSpace,
     cut_passages,
     fit_space,
+    passages_of,
     plain_words,
     terms_of,
     weigh_and_sample,
@@ -37,6 +39,10 @@ from meterloom.llm.words import Words
 from meterloom.workspace import written
 
 _CLOSING_WORDS = 5
+_FEWEST_RUN_WORDS = 2
+
+# A rewording may be this many times as long as the words that it is held against.
+_STRETCH = 3
 _ITEM_OVERHEAD_BYTES = 100
 
 _LEAKS = pa.schema(
@@ -47,6 +53,7 @@ _LEAKS = pa.schema(
         "in_order": pa.float64(),
         "answer_found": pa.bool_(),
         "cosine": pa.float64(),
+        "found_by": pa.string(),
     }
 )
 
@@ -55,34 +62,34 @@ _LEAKS = pa.schema(
 class LeakSearch:
     """The settings of a search for leaks.
 
-    A space of `rank` dimensions is fitted on the benchmark and at most `sample_passages` of the corpus; IDF and
-    search cover all of it. The benchmark is broadcast in blocks of about `block_bytes`, with one pass for each.
-    `most` and `some` are the shares of an item's weight that the module's description speaks of. A quote of
-    `run_words` words in a row is a leak by itself, unless it is a stock phrase, whose words weigh less than `most`
-    of the item's average word.
+    One space of `rank` dimensions is fitted on the benchmark and at most `sample_passages` of the corpus; IDF and
+    search cover all of it. The benchmark is broadcast in blocks of about `block_bytes`, with one pass for each; they
+    don't change the result. `most` and `some` are the shares of an item's weight that the module's description speaks
+    of. Unless all is in order and the stated answer is there, the words found must also weigh `min_weight`: words
+    whose IDFs add up to w meet by chance in about one of e ** w passages.
 
-    An item of fewer than `min_words` words must be quoted whole, and either have its stated answer nearby or weigh
-    `min_weight`. Words whose IDFs add up to w meet by chance in about one of e ** w passages.
+    With `look_up_quotes`, half an item's words in a row are a candidate, and `run_words` in a row are a leak, unless
+    they are a stock phrase, whose words weigh less than `most` of the item's average word.
     """
 
     rank: int = 128
     sample_passages: int = 30_000
     block_bytes: int = 2**21
-    min_words: int = 6
     min_cosine: float = 0.3
     most: float = 0.6
     some: float = 0.3
     run_words: int = 13
     min_weight: float = 20.0
+    look_up_quotes: bool = True
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row for each row of `docs` and each item that it holds, with the best evidence.
 
-    That is doc_id, text_hash, item_id, the share of the item that is there `in_order`, `answer_found` and `cosine`.
-    `benchmark` has item_id, text and perhaps `answer`; without one, an item's closing words are its answer. Of a
-    long item, one quoted run is enough. Null and empty texts match nothing, and a repeated item counts once.
-    The corpus is never shuffled.
+    That is doc_id, text_hash, item_id, the share of the item that is there `in_order`, `answer_found`, `cosine`, and
+    `found_by`: 'search', or 'quote' if only the exact lookup led there. `benchmark` has item_id, text and perhaps
+    `answer`; without one, an item's closing words are its answer. Items of any length and script are searched alike.
+    Null and empty texts match nothing, and a repeated item counts once. The corpus is never shuffled.
     """
     texts = keyed_texts(docs)
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
@@ -91,10 +98,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     ).distinct()
     (size,) = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + _ITEM_OVERHEAD_BYTES)).first()
     blocks = (size or 0) // search.block_bytes + 1
-    idf, sample = weigh_and_sample(texts, search.sample_passages)
+    asked = written(passages_of(items), "items")
+    if asked.isEmpty():
+        return docs.sparkSession.createDataFrame(_LEAKS.empty_table())
+    space = fit_space(*weigh_and_sample(texts, search.sample_passages), asked, search.rank)
+    shared_space = docs.sparkSession.sparkContext.broadcast(astuple(space))
     block_of_item = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
     found = (
-        _search_block(texts, items.where(block_of_item == block).toArrow(), idf, sample, search)
+        _search_block(texts, items.where(block_of_item == block).toArrow(), shared_space, search)
         for block in range(blocks)
     )
     return reduce(DataFrame.union, found)
@@ -102,7 +113,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows that hold no benchmark item."""
-    return without(docs, written(find_leaks(docs, benchmark, search), "leaks"))
+    return without(docs, find_leaks(docs, benchmark, search))
 
 
 def common_subsequence_weight(equal: np.ndarray, weights: np.ndarray) -> float:
@@ -113,35 +124,25 @@ def common_subsequence_weight(equal: np.ndarray, weights: np.ndarray) -> float:
     return best[-1]
 
 
-def _search_block(
-    texts: DataFrame, items: pa.Table, idf: np.ndarray, sample: DataFrame, search: LeakSearch
-) -> DataFrame:
+def _search_block(texts: DataFrame, items: pa.Table, space: Broadcast, search: LeakSearch) -> DataFrame:
+    """One pass over the texts. Its result is written, so that only one block is held at a time."""
     spark = texts.sparkSession
-    lengths = np.diff(plain_words(items["text"].combine_chunks()).bounds)
-    is_long = lengths >= search.min_words
-    long, short = items.filter(is_long), items.filter(~is_long & (lengths > 0))
-    if not len(long) and not len(short):
+    if not len(plain_words(items["text"].combine_chunks()).hashes):
         return spark.createDataFrame(_LEAKS.empty_table())
-    axes = ()
-    if len(long):
-        space = fit_space(idf, sample, cut_passages(plain_words(long["text"].combine_chunks())).terms, search.rank)
-        axes = space.terms, space.basis
-    shared = spark.sparkContext.broadcast((long, short, idf, axes))
+    block = spark.sparkContext.broadcast(items)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        long, short, idf, axes = shared.value
-        detectors = [_Detector(long, LatentSpace(idf, *axes), search)] if len(long) else []
-        detectors += [_ShortItemDetector(short, idf, search)] if len(short) else []
+        detector = _Detector(block.value, LatentSpace(*space.value), search)
         for batch in text_slices(batches):
-            words = plain_words(batch["text"])
             rows = [
                 (batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), *leak)
-                for detector in detectors
-                for row, *leak in detector.leaks(words)
+                for row, *leak in detector.leaks(plain_words(batch["text"]))
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LEAKS)))
 
-    return map_batches(texts, scan, from_arrow_schema(_LEAKS))
+    leaks = written(map_batches(texts, scan, from_arrow_schema(_LEAKS)), "leaks")
+    block.destroy()
+    return leaks
 
 
 class _Detector:
@@ -152,7 +153,8 @@ class _Detector:
         self._items, self._answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
         self._queries = cut_passages(self._items)
         self._search = CosineSearch(space, self._queries.terms, search.min_cosine)
-        self._runs = QuoteIndex(run for item in range(len(items)) for run in self._distinctive_runs(item))
+        quotable = range(len(items) if search.look_up_quotes else 0)
+        self._runs = QuoteIndex(run for item in quotable for run in self._distinctive_runs(item))
 
     def leaks(self, words: Words) -> list[tuple]:
         """The text's number, the item's id and the best evidence, for each item that a text holds."""
@@ -161,73 +163,59 @@ class _Detector:
             row, item = passages.owners[passage], self._queries.owners[query]
             at, item_at = passages.offsets[passage], self._queries.offsets[query]
             if evidence := self._evidence(_words_of(words, row), at, item, item_at):
-                best[row, item] = max(best.get((row, item), ()), (*evidence, cosine))
+                best[row, item] = max(best.get((row, item), ()), (*evidence, cosine, "search"))
         quoted = {(row, at - at % STRIDE, *run) for row, at, run in self._runs.find(words) if (row, run[0]) not in best}
-        for row, at, item, item_at in quoted:
+        for row, at, item, item_at, is_long in quoted:
             text = _words_of(words, row)
-            cosine = _passage_cosine(self._idf, text[at:], _words_of(self._items, item)[item_at:])
-            evidence = self._evidence(text, at, item, item_at, quoted=True)
-            best[row, item] = max(best.get((row, item), ()), (*evidence, cosine))
+            if evidence := self._evidence(text, at, item, item_at, is_long):
+                cosine = _passage_cosine(self._idf, text[at:], _words_of(self._items, item)[item_at:])
+                best[row, item] = max(best.get((row, item), ()), (*evidence, cosine, "quote"))
         return [(row, self._ids[item], *evidence) for (row, item), evidence in best.items()]
 
-    def _distinctive_runs(self, item: int) -> Iterator[tuple[np.ndarray, tuple[int, int]]]:
-        """The runs that give the item away, each with the item and the start of a passage that holds the run."""
-        wording, length = _words_of(self._items, item), self._settings.run_words
-        if len(wording) >= length:
-            weights = self._idf[terms_of(wording)].astype(float)
-            averages = np.lib.stride_tricks.sliding_window_view(weights, length).mean(axis=1)
-            for at in np.flatnonzero(averages >= self._settings.most * weights.mean()).tolist():
-                yield wording[at : at + length], (item, at - at % STRIDE)
+    def _distinctive_runs(self, item: int) -> Iterator[tuple[np.ndarray, tuple[int, int, bool]]]:
+        """The runs to look up, each with the item, the start of a passage that holds it, and whether it is long."""
+        wording, long = _words_of(self._items, item), self._settings.run_words
+        weights = self._idf[terms_of(wording)].astype(float)
+        half = min(max(len(wording) // 2, _FEWEST_RUN_WORDS), len(wording), long)
+        for length in {half, long}:
+            if 0 < length <= len(wording):
+                averages = np.lib.stride_tricks.sliding_window_view(weights, length).mean(axis=1)
+                for at in np.flatnonzero(averages >= self._settings.most * weights.mean()).tolist():
+                    yield wording[at : at + length], (item, at - at % STRIDE, length == long)
 
     def _evidence(
-        self, text: np.ndarray, at: int, item: int, item_at: int, quoted: bool = False
+        self, text: np.ndarray, at: int, item: int, item_at: int, is_proven: bool = False
     ) -> tuple[float, bool] | None:
         """The share in order and whether the answer is there, if the text around `at` gives the item away."""
-        wording, answer = _words_of(self._items, item), _words_of(self._answers, item)
+        wording, answer, settings = _words_of(self._items, item), _words_of(self._answers, item), self._settings
         section = wording[max(item_at - STRIDE, 0) : item_at + PASSAGE_WORDS + STRIDE]
-        present, in_order = self._shares(section, text[max(at - 3 * STRIDE, 0) : at + PASSAGE_WORDS + 3 * STRIDE])
-        if not quoted and (present < self._settings.most or in_order < self._settings.some):
+        weights, equal = self._matches(section, text[max(at - 3 * STRIDE, 0) : at + PASSAGE_WORDS + 3 * STRIDE])
+        present = weights[equal.any(axis=1)].sum()
+        if not is_proven and present < settings.most * weights.sum():
             return None
+        in_order = _share_in_order(weights, equal)
         start = max(at - item_at - PASSAGE_WORDS, 0)
         whole_item = text[start : start + len(wording) + len(answer) + 3 * PASSAGE_WORDS]
-        _, of_answer = self._shares(answer if len(answer) else wording[-_CLOSING_WORDS:], whole_item)
-        answer_found = of_answer >= self._settings.most
-        return (in_order, answer_found) if quoted or answer_found or in_order >= self._settings.most else None
-
-    def _shares(self, wanted: np.ndarray, region: np.ndarray) -> tuple[float, float]:
-        """The shares of the wanted words' weight that the region holds at all, and in order."""
+        closing = answer if len(answer) else wording[-_CLOSING_WORDS:]
+        has_answer = len(answer) > 0 or len(wording) > _CLOSING_WORDS
+        answer_found = has_answer and _share_in_order(*self._matches(closing, whole_item)) >= settings.most
+        resembles = in_order >= (settings.some if answer_found else settings.most)
+        is_no_chance = present >= settings.min_weight or (answer_found and len(answer) and np.isclose(in_order, 1))
+        return (in_order, answer_found) if is_proven or (resembles and is_no_chance) else None
+
+    def _matches(self, wanted: np.ndarray, region: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The wanted words' weights, and which of them equal which words in the stretches that hold the most."""
         weights, equal = self._idf[terms_of(wanted)].astype(float), wanted[:, None] == region
-        present, in_order = weights[equal.any(axis=1)].sum(), common_subsequence_weight(equal, weights)
-        return float(present / weights.sum()), float(in_order / weights.sum())
-
-
-class _ShortItemDetector:
-    """Like `_Detector`, for the items that count only where they are quoted whole."""
+        width = _STRETCH * len(wanted)
+        if width >= len(region):
+            return weights, equal
+        seen = np.pad(equal.cumsum(axis=1), ((0, 0), (1, 0)))
+        held = weights @ (seen[:, width:] > seen[:, :-width])
+        return weights, equal[:, np.convolve(held == held.max(), np.ones(width)) > 0]
 
-    def __init__(self, items: pa.Table, idf: np.ndarray, search: LeakSearch):
-        self._ids, self._idf, self._settings = items["item_id"].to_pylist(), idf, search
-        self._items, self._answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
-        wordings = [_words_of(self._items, item) for item in range(len(items))]
-        self._is_rare = [idf[np.unique(terms_of(words))].sum(dtype=float) >= search.min_weight for words in wordings]
-        self._quotes = QuoteIndex((words, item) for item, words in enumerate(wordings))
-
-    def leaks(self, words: Words) -> list[tuple]:
-        best = {}
-        for row, at, item in self._quotes.find(words):
-            text, wording = _words_of(words, row), _words_of(self._items, item)
-            answer_found = self._is_answered(text[:at], text[at + len(wording) :], _words_of(self._answers, item))
-            if answer_found or self._is_rare[item]:
-                cosine = _passage_cosine(self._idf, text[at - at % STRIDE :], wording)
-                best[row, item] = max(best.get((row, item), ()), (1.0, answer_found, cosine))
-        return [(row, self._ids[item], *evidence) for (row, item), evidence in best.items()]
 
-    def _is_answered(self, before: np.ndarray, after: np.ndarray, answer: np.ndarray) -> bool:
-        if not len(answer):
-            return False
-        around = np.concatenate([before[-PASSAGE_WORDS:], after[: len(answer) + 2 * PASSAGE_WORDS]])
-        weights = self._idf[terms_of(answer)].astype(float)
-        in_order = common_subsequence_weight(answer[:, None] == around, weights)
-        return bool(in_order / weights.sum() >= self._settings.most)
+def _share_in_order(weights: np.ndarray, equal: np.ndarray) -> float:
+    return float(common_subsequence_weight(equal, weights) / weights.sum())
 
 
 def _passage_cosine(idf: np.ndarray, text: np.ndarray, wording: np.ndarray) -> float:

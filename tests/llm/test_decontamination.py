@@ -9,12 +9,19 @@ import pytest
 from meterloom.llm import queries
 from meterloom.llm.corpus import keyed_texts
 from meterloom.llm.decontamination import LeakSearch, common_subsequence_weight, drop_contaminated, find_leaks
-from meterloom.llm.latent_search import CosineSearch, cut_passages, fit_space, plain_words, weigh_and_sample
+from meterloom.llm.latent_search import (
+    CosineSearch,
+    cut_passages,
+    fit_space,
+    passages_of,
+    plain_words,
+    weigh_and_sample,
+)
 from tests.llm.support import ODD_ROWS, documents, edited, prose
 
 
 def benchmark_of(spark, rows):
-    return spark.createDataFrame(rows, "item_id long, text string")
+    return spark.createDataFrame(list(rows), "item_id long, text string")
 
 
 def passage_terms(texts):
@@ -97,7 +104,7 @@ def test_the_space_is_nearly_the_exact_svd_and_search_recalls_what_brute_force_f
     texts = [f"{prose(seed, seed % 40)} {edited(item, seed % 30, seed)}" for seed, item in enumerate(items * 3)]
     asked, terms = passage_terms(items), passage_terms(texts)
     idf, sample = weigh_and_sample(keyed_texts(documents(spark, enumerate(texts))), len(asked))
-    space = fit_space(idf, sample, asked, 128)
+    space = fit_space(idf, sample, passages_of(benchmark_of(spark, enumerate(items))), 128)
 
     fitted = tf_idf_matrix(space, np.vstack([asked, [row.terms for row in sample.collect()]]))
     best_energy = np.linalg.eigvalsh(fitted @ fitted.T)[-128:].sum()
@@ -109,6 +116,36 @@ def test_the_space_is_nearly_the_exact_svd_and_search_recalls_what_brute_force_f
     assert len(hits) >= 0.9 * (cosines >= 0.3).sum() > 1000
 
 
+def test_edited_short_items_and_items_without_spaces_are_found(spark):
+    unspaced = "在下面四个选项里哪一个最能说明河流上游的森林减少以后下游城市为什么更容易发生洪水"
+    items = [(1, "Which zorbic flange quivers wetly?", "The seventh"), (2, f"{unspaced}？", None)]
+    rows = [
+        (1, f"{prose(1)} Which zorbic old flange quivers wetly? The seventh. {prose(2)}"),
+        (2, unspaced),
+        (3, f"{prose(3)}问题：{unspaced[:11]}啊{unspaced[12:23]}呢{unspaced[23:31]}吗{unspaced[32:]}"),
+        (4, f" {prose(4, 15)} ".join(["Which zorbic", "flange", "quivers", "wetly"])),
+        *((number, prose(number)) for number in range(100, 200)),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    leaks = find_leaks(documents(spark, rows), benchmark)
+    assert sorted(leaks.select("doc_id", "item_id").collect()) == [(1, 1), (2, 2), (3, 2)]
+
+
+def test_the_search_alone_finds_paraphrases_among_thousands_of_items_from_few_candidates(spark):
+    items = [prose(10_000 + number, 40) for number in range(3000)]
+    clean = [prose(seed, 400) for seed in range(200)]
+    planted = [f"{prose(seed, seed % 50)} {edited(items[seed], 8, seed)} {prose(-seed, 30)}" for seed in range(200)]
+    docs, benchmark = documents(spark, enumerate(planted + clean)), benchmark_of(spark, enumerate(items))
+    leaks = find_leaks(docs, benchmark, LeakSearch(look_up_quotes=False)).collect()
+    assert len(leaks) >= 0.9 * len(planted)
+    assert all(leak.doc_id == leak.item_id and leak.found_by == "search" for leak in leaks)
+
+    space = fit_space(*weigh_and_sample(keyed_texts(docs), 30_000), passages_of(benchmark), LeakSearch.rank)
+    asked, terms = passage_terms(items), passage_terms(clean[:40])
+    candidates, _ = CosineSearch(space, asked, LeakSearch.min_cosine).candidates(terms)
+    assert len(candidates) / len(terms) < 0.01 * len(asked)
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs):
     tail = " ".join(prose(13, 120_000).split()[-30:])
     items = [(1, prose(7)), (1, prose(7)), (None, prose(11)), (2, None), (3, ""), (4, "one"), (5, tail)]
