@@ -5,7 +5,7 @@ sets to the children named by the set's minwise tokens there. So a pair at the t
 in one child, while less similar pairs drift apart. Small nodes are compared exhaustively, and independent trees
 make up for the pairs that one tree separates. Since only connectivity is wanted, links that close a cycle are
 mostly left out, and a group of n near copies gives about n links. Nodes that branching cannot make small are
-compared in blocks.
+first cut into leaves at random, and only the sets that this leaves unconnected are compared with all, in blocks.
 """
 
 import itertools
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from meterloom.llm.batches import map_texts, release_memory, run_starts
 from meterloom.llm.corpus import StepWriter, document_key, join_groups
 from meterloom.llm.shingles import SIGNATURE_TOKENS, TOKEN_BYTES, overlaps, shingle_sets
+from meterloom.operators.account_groups import connected_components
 from meterloom.operators.joins import broadcast_if_small
 from meterloom.operators.ordering import top_rows
 from meterloom.workspace import written
@@ -33,6 +34,7 @@ _STEPS = 3
 
 _CROWD_SHARE_OF_PATHS = 0.3
 _RARE_HOLDERS = 8
+_RANDOM_SEATS = 4
 
 # The label of sets that are too unlike each other to be compared. No set has this id.
 _ALOOF = -1
@@ -103,8 +105,10 @@ class ChosenPathJoin:
         set_texts = self._fetch(leaves.select("set_id").union(crowds.select("set_id")))
         spokes, labelled = self._link_to_centres(crowds, seated, set_texts)
         rare_leaves, undecided = self._thin_out(labelled, set_texts)
-        leaves = leaves.unionByName(rare_leaves).unionByName(self._block_leaves(undecided))
-        return spokes.union(self._compare(leaves, set_texts))
+        leaves = leaves.unionByName(rare_leaves).unionByName(self._random_leaves(undecided))
+        links = spokes.union(self._compare(leaves, set_texts))
+        blocks = self._block_leaves(self._contracted(undecided, links))
+        return links if blocks.isEmpty() else links.union(self._compare(blocks, set_texts))
 
     def _descend(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Take one step down the trees. Returns the members of small nodes (leaves) and those of large ones."""
@@ -203,6 +207,31 @@ class ChosenPathJoin:
         relabelled = hopeful.withColumn("label", F.when(is_aloof, _ALOOF).otherwise(F.col("label")))
         return leaves, self.store(relabelled.select(crowds.columns), "undecided")
 
+    def _random_leaves(self, crowds: DataFrame) -> DataFrame:
+        """Leaves that seat each member of a crowd at most `_RANDOM_SEATS` times, so their work is linear.
+
+        They connect nearly all of a crowd in which even one pair in a hundred is similar, as among pages that fill a
+        template from a few words. Nodes overlap, so each set goes to the same few of its nodes as its fellows do.
+        """
+        seats = top_rows(crowds, ["set_id"], ["node"], _RANDOM_SEATS)
+        nodes = seats.groupBy("node").agg(
+            F.count("*").alias("size"),
+            F.ceil(F.sum(_leaf_share())).alias("leaves"),
+            (F.min("label") < F.max("label")).alias("is_mixed"),
+        )
+        leaf = F.xxhash64("node", F.pmod(F.xxhash64("node", "set_id"), "leaves"))
+        mixed = join_groups(seats, self.store(nodes.where("is_mixed"), "nodes"), "node", "size")
+        return mixed.select(leaf.alias("leaf"), leaf.alias("anchor"), "set_id", "n_shingles")
+
+    def _contracted(self, crowds: DataFrame, links: DataFrame) -> DataFrame:
+        """The crowds with one label for all the sets that the links connect."""
+        if crowds.isEmpty():
+            return crowds
+        components = connected_components(links).toDF("set_id", "component")
+        label = F.when(F.col("label") != _ALOOF, F.coalesce("component", "label")).otherwise(_ALOOF)
+        relabelled = crowds.join(components, "set_id", "left").withColumn("label", label)
+        return self.store(relabelled.select(crowds.columns), "contracted")
+
     def _block_leaves(self, crowds: DataFrame) -> DataFrame:
         """Leaves in which each stray of a crowd, a set without the crowd's main label, meets all its other members.
 

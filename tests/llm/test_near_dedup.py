@@ -1,5 +1,7 @@
+import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from meterloom.llm import chosen_paths, queries
@@ -74,6 +76,26 @@ def test_pages_of_one_template_are_not_compared_in_blocks_but_their_copies_are_f
     assert in_blocks == [0]
 
 
+def test_pages_that_fill_a_template_from_a_few_words_are_connected_without_blocks(spark, monkeypatch):
+    chance = random.Random(0)
+    pages = [[f"w{at}-{chance.randrange(10) if at % 25 == 12 else 0}" for at in range(400)] for _ in range(2000)]
+    block_leaves, seats = ChosenPathJoin._block_leaves, []
+
+    def watched(join, crowds):
+        seats.append((blocks := block_leaves(join, crowds)).count())
+        return blocks
+
+    monkeypatch.setattr(ChosenPathJoin, "_block_leaves", watched)
+    report = near_copies(documents(spark, enumerate(map(" ".join, pages))), Similarity(width=4))
+    # Each differing slot costs four of 397 shingles, so pages are similar if they agree in five of the sixteen.
+    slots = np.array([page[12::25] for page in pages])
+    similar, reached = sum(slot[:, None] == slot for slot in slots.T) >= 5, np.arange(len(pages)) == 0
+    for _ in range(6):
+        reached = similar[reached].any(axis=0)
+    assert reached.all() and {row.component_id for row in report.collect()} == {0}
+    assert seats == [0]
+
+
 def test_odd_rows(odd_docs):
     assert components(near_copies(odd_docs)) == brute_force(ODD_ROWS, 5)
 
