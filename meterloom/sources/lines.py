@@ -110,7 +110,7 @@ def number_lines(scanned: DataFrame, delivery: Delivery) -> DataFrame:
 def list_files(spark: SparkSession, delivery: Delivery) -> DataFrame:
     """The file_name of each delivered file that has content, and when it was `modified`. No file is opened."""
     files = spark.read.load(delivery.folder, "binaryFile", recursiveFileLookup=True)
-    times = files.select(F.col("_metadata.file_path").alias("file"), F.unix_millis("modificationTime").alias("modified"))
+    times = files.select("_metadata.file_path", F.unix_millis("modificationTime")).toDF("file", "modified")
     return _named(times, delivery).select("file_name", "modified")
 
 

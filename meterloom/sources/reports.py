@@ -56,7 +56,7 @@ def write_usage_file(
 
 
 def read_usage_file(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of a report file, the header too, with file_name, line_no and the `byte_offset` that it starts at."""
+    """Every `line` of a report file, the header too, with file_name, line_no and its `byte_offset`."""
     lines, size = read_lines(spark, Delivery(path, "\n")), F.octet_length("line") + 1
     offset = (F.col("running_bytes") - size).alias("byte_offset")
     return running_totals(lines, ["line_no"], {"bytes": size}).select("file_name", "line_no", offset, "line")

@@ -109,7 +109,9 @@ class RewrittenTable(Table):
 
     def _scan(self, schema: str, subfolders: Collection[str] | None = None) -> DataFrame:
         self._require_settled()
-        return super()._scan(schema, subfolders)
+        listed = super()._scan(schema, subfolders)
+        self._require_settled()
+        return listed
 
     def _replace(self, write_to: Callable[[str], None], depth: int) -> None:
         """Replace the subfolders, `depth` levels down, that `write_to` makes in the folder that it is given."""

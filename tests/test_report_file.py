@@ -30,7 +30,7 @@ def outbox(request, tmp_path, configure) -> str:
 def test_many_parts_become_one_file_in_account_order_that_replaces_the_last(spark, tmp_path, outbox, many_tasks):
     # Most meters share an account, and 9 comes before 10 only as a number.
     meters = sorted(([-5, 9, 10, 10, 10][number % 5], f"m{number}", number) for number in range(300))
-    rows = [(meter, DAY.replace(day=day), 3 - day, Decimal(kwh), None, at) for at, meter, kwh in meters for day in (2, 1)]
+    rows = [(meter, date(2012, 2, day), 3 - day, Decimal(kwh), None, at) for at, meter, kwh in meters for day in (2, 1)]
     lines = [f"{3 - day}, 2012/02/0{day}, {kwh}, -999, {at}\n" for at, _, kwh in meters for day in (1, 2)]
     file = tmp_path / "out" / "box" / "Usage.CSV"
     for count in (600, 0, 2):
@@ -58,7 +58,8 @@ def test_a_failed_export_leaves_the_earlier_file_and_its_neighbours(spark, tmp_p
     summary = frame(spark, "daily_summary", [("m", DAY, 1, Decimal(7), None, 1)])
     with pytest.raises(PySparkException):
         write_usage_file(summary.withColumn("date_key", F.raise_error("broken")), str(tmp_path), "Usage.CSV")
-    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"Usage.CSV": "earlier", "notes.txt": "earlier"}
+    left = {path.name: path.read_text() for path in tmp_path.iterdir()}
+    assert left == {"Usage.CSV": "earlier", "notes.txt": "earlier"}
 
 
 @pytest.mark.parametrize("name", ["", "..", "../up.csv", "folder"])

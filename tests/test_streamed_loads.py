@@ -30,7 +30,8 @@ def made_up_lines(seed: int, count: int) -> list[str]:
 
     def line() -> str:
         hour, kwh = chance.randrange(6), chance.randrange(-50, 999) / 100
-        return f"m{chance.randrange(4)},3/{chance.choice([11, 12])}/2012, {hour}:00,{hour}:15,{kwh},{chance.choice('AAEx')}"
+        meter, day, flag = chance.randrange(4), chance.choice([11, 12]), chance.choice("AAEx")
+        return f"m{meter},3/{day}/2012, {hour}:00,{hour}:15,{kwh},{flag}"
 
     return [line() if chance.random() < 0.85 else chance.choice([HEADER, "", "too,short"]) for _ in range(count)]
 
