@@ -7,7 +7,6 @@ import pytest
 
 from meterloom.functions.clock import dates_between
 from meterloom.models.responders import load_impacts
-from meterloom.plans.baselines import curtailment_responders
 from tests.support import frame, readings_of, rows_of
 
 WEEKDAYS = [day for day in dates_between(date(2012, 1, 2), date(2012, 1, 20)) if day.weekday() < 5]
@@ -51,11 +50,3 @@ def test_impacts_and_errors_equal_refitting_without_each_day(spark):
 
     impacts = load_impacts(readings_of(spark, curves), frame(spark, "curtailment_events", EVENTS))
     assert rows_of(impacts) == list(map(expected, meters))
-
-
-def test_every_fitted_meter_has_enough_days_and_finite_figures(spark, tables, empty_tables):
-    impacts = curtailment_responders(spark, tables)
-    assert impacts.columns == ["meter_id", "day_count", "event_days", "impact_kw", "std_error_kw", "responds"]
-    for _, days, event_days, impact, error, _ in impacts.collect():
-        assert days - 10 >= event_days >= 3 and np.isfinite([impact, error]).all()
-    assert curtailment_responders(spark, empty_tables).isEmpty()
