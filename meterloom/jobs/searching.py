@@ -43,9 +43,9 @@ def readings_in(spans: DataFrame, store: Store) -> DataFrame:
     """
     table = store.readings
     days = written(_stored_days(spans, table.dates()), "requested-days")
-    wanted = days.repartition(table.bucket_count(), "meter_id").groupBy(F.col("meter_id").alias("wanted_meter"))
-    wanted = wanted.agg(F.collect_list("usage_date").alias("wanted_dates")).hint("shuffle_hash")
-    day, meter = F.col("usage_date"), F.col("meter_id")
+    day, meter, buckets = F.col("usage_date"), F.col("meter_id"), table.bucket_count()
+    dealt = days.repartition(buckets, meter) if buckets > 1 else days
+    wanted = dealt.groupBy(meter).agg(F.collect_list(day)).toDF("wanted_meter", "wanted_dates").hint("shuffle_hash")
     # The outermost dates and meters let a catalog skip partitions and a scan skip row groups.
     dates, meters = days.agg(F.array(F.min(day), F.max(day)), F.array(F.min(meter), F.max(meter))).first()
     scanned = table.read_for_join(days).where(day.between(*dates) & meter.between(*meters))

@@ -56,6 +56,13 @@ def existing(spark: SparkSession, folder: str, paths: Iterable[str]) -> list[str
     return [path for path in paths if file_system.exists(location.suffix(f"/{path}"))]
 
 
+def sizes(spark: SparkSession, folder: str, paths: Iterable[str]) -> dict[str, int]:
+    """The bytes at or below each of the `existing` paths within a folder."""
+    file_system, location = locate(spark, folder)
+    found = existing(spark, folder, paths)
+    return {path: file_system.getContentSummary(location.suffix(f"/{path}")).getLength() for path in found}
+
+
 def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
     """The folders and non-empty files below a folder that Spark's readers skip for a leading dot or underscore."""
     found = []

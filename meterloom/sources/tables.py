@@ -3,7 +3,7 @@
 import hashlib
 import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -34,6 +34,9 @@ HOURLY_LOAD = (
     "metered_kwh decimal(24,6), profiled_kwh double"
 )
 
+_ROWS_PER_FILE = 16_000_000
+_BYTES_PER_FILE = 64 * 2**20
+
 _HOURS = 24
 _CORES_PER_BUCKET_OF_READINGS = 4
 
@@ -140,8 +143,8 @@ class KeyedTable(RewrittenTable):
     """One row per key, which starts with a date and a meter, in folders such as `usage_date=2012-03-01/bucket=5of16`.
 
     A meter's bucket is a hash of its id, so an upsert rewrites only the buckets of the dates that it touches, and a
-    lookup reads only those. Each bucket is one file, sorted by key and named as Spark names the files of a bucketed
-    table. A table of one bucket has its files directly in the dates' folders.
+    lookup reads only those. A bucket is one file unless it outgrows that. Files are sorted by key and named as Spark
+    names those of a bucketed table. A table of one bucket has its files directly in the dates' folders.
 
     A new table gets `new_buckets` buckets; an existing one keeps those in its folders' names. Besides the schema's
     columns, the files hold the `version` columns, given as DDL, and each row's `outcome` in its bucket's last upsert.
@@ -262,16 +265,16 @@ class KeyedTable(RewrittenTable):
     def _folder_sql(self, buckets: int) -> str:
         return " || '/' || ".join(f"'{level}=' || {level}" for level in self._levels(buckets))
 
-    def _folders_of(self, rows: DataFrame) -> list[str]:
-        """The subfolders that `rows` belong in: no more than a write of them would make."""
+    def _folders_of(self, rows: DataFrame) -> dict[str, int]:
+        """The subfolders that `rows` belong in, no more than a write of them would make, and how many go to each."""
         buckets = self.bucket_count()
-        places = self._with_bucket(rows, buckets).select(self._levels(buckets)).distinct()
-        return [name for (name,) in places.selectExpr(self._folder_sql(buckets)).collect()]
+        counts = self._with_bucket(rows, buckets).groupBy(self._levels(buckets)).count()
+        return dict(counts.selectExpr(self._folder_sql(buckets), "count").collect())
 
-    def _lies_in(self, subfolders: Sequence[str], buckets: int) -> Column:
+    def _lies_in(self, subfolders: Collection[str], buckets: int) -> Column:
         return F.expr(f"{self._folder_sql(buckets)} IN ({', '.join(map(repr, subfolders))})" if subfolders else "false")
 
-    def _merge(self, rows: DataFrame, version: Sequence[str]) -> list[str] | None:
+    def _merge(self, rows: DataFrame, version: Sequence[str]) -> Collection[str] | None:
         """Write `rows` over stored ones of no higher `version`. Returns the rewritten subfolders, or None for all."""
         self.recover()
         buckets = self.bucket_count()
@@ -282,21 +285,30 @@ class KeyedTable(RewrittenTable):
         touched, levels = self._folders_of(rows), self._levels(buckets)
         stored = self._scan(self._versioned, touched).select(*_names(self._versioned), F.lit(False).alias("is_new"))
         both = stored.unionByName(rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        winners = self._winners(self._with_bucket(both, buckets), levels, version)
+        dealt = self._with_bucket(both, buckets).withColumn("lane", self._lane(touched, buckets))
+        winners = self._winners(dealt, levels, version)
         if touched:
             self._replace(lambda folder: self._write(winners, buckets, folder), len(levels))
         return touched
 
+    def _lane(self, new_rows: Mapping[str, int], buckets: int) -> Column:
+        """Deals the meters of the subfolders that are too large for one task and one file over several."""
+        sizes = folders.sizes(self.spark, self.path, new_rows)
+        files = {name: rows / _ROWS_PER_FILE + sizes.get(name, 0) / _BYTES_PER_FILE for name, rows in new_rows.items()}
+        is_large = self._lies_in([name for name in files if files[name] > 1], buckets)
+        return F.when(is_large, F.pmod(F.xxhash64(self.key[1]), math.ceil(max(files.values(), default=1))))
+
     def _winners(self, both: DataFrame, levels: list[str], version: Sequence[str]) -> DataFrame:
         """The shuffle that lays out the files also brings the two rows of a key together, so no join is needed."""
-        loser_first = Window.partitionBy(*levels, *self.key[1:]).orderBy(*version, "is_new")
+        loser_first = Window.partitionBy(*levels, *self.key[1:], "lane").orderBy(*version, "is_new")
         outcome = (
             F.when(F.lead("is_new").over(loser_first).isNotNull(), None)
             .when(~F.col("is_new"), "kept")
             .when(F.lag("is_new").over(loser_first).isNotNull(), "replaced")
             .otherwise("added")
         )
-        return both.repartition(*levels).withColumn("outcome", outcome).dropna(subset="outcome").drop("is_new")
+        judged = both.repartition(*levels, "lane").withColumn("outcome", outcome)
+        return judged.dropna(subset="outcome").drop("lane", "is_new")
 
     def _replace_dates(self, rows: DataFrame, buckets: int) -> None:
         dealt = self._with_bucket(rows, buckets).hint("rebalance", *self._levels(buckets))

@@ -76,7 +76,8 @@ class LiveTable(ABC):
         """Follow the feed from where the last run stopped, and yield each batch's progress once it is in the table.
 
         Takes the arguments of Spark's `trigger`. The stream runs on during a fold, and batches that finish meanwhile
-        share the next one. No fold runs while the caller has the turn, and closing the iterator stops the stream.
+        share the next one. No fold runs while the caller has the turn, which must not take days: the sink forgets
+        batches after a week. Closing the iterator stops the stream.
         """
         self.fold()
         query, reported, has_ended = self._start(trigger, retention=_SINK_RETENTION), -1, False

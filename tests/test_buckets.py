@@ -1,6 +1,7 @@
 """Meter buckets: what an upsert rewrites, and what a lookup reads and shuffles. Meters are made up."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +14,7 @@ from meterloom.jobs import searching, summarizing
 from meterloom.operators.lookback import LookBack
 from meterloom.operators.readings import daily_totals
 from meterloom.operators.search import Search
+from meterloom.sources import tables
 from meterloom.sources.tables import Store
 from tests.support import frame, plan_of, readings_of, rows_of, scan_metrics, stopped_after_moves
 
@@ -51,6 +53,16 @@ def test_a_one_meter_correction_leaves_the_other_buckets_untouched(spark, fleet)
     assert marked.count() == 200 * 3 * 2 + 1
 
 
+def test_a_bucket_that_outgrows_one_file_is_split_and_can_still_be_joined(spark, fleet, monkeypatch, many_tasks):
+    monkeypatch.setattr(tables, "_ROWS_PER_FILE", 20)
+    flood = {(meter, MONDAY): [3] * 4 for meter in METERS}
+    fleet.readings.upsert(readings_of(spark, flood | {(METERS[0], TUESDAY): [3]}))
+    per_date = Counter(file.parents[1].name for file in files_of(fleet.readings))
+    assert per_date[f"usage_date={MONDAY}"] > 16 and per_date[f"usage_date={TUESDAY}"] == 8
+    spans = frame(spark, SPANS, [(meter, MONDAY, MONDAY) for meter in METERS])
+    assert rows_of(searching.readings_in(spans, fleet)) == rows_of(readings_of(spark, flood))
+
+
 def test_a_new_temperature_rewrites_one_bucket_of_the_summary(spark, fleet):
     customers = frame(spark, "customer_meters", [(meter, 1) for meter in METERS])
     lookback, summary = LookBack(DAYS[-1] + timedelta(1), count=3), fleet.daily_summary

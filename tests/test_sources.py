@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from meterloom.operators.weather import weather_between
 from meterloom.plans.summaries import weather_window
 from meterloom.session import build_session
+from meterloom.sources import tables
 from meterloom.sources.lines import Delivery, read_lines
 from meterloom.sources.relations import Relation
 from meterloom.sources.tables import Store
@@ -94,13 +95,14 @@ def test_an_upsert_replaces_adds_and_leaves_other_dates_untouched(spark, store):
     assert not list(Path(table.path).glob("_staged/*"))
 
 
-def test_an_upsert_writes_each_date_once_and_splits_a_large_one_by_meter(spark, tmp_path, many_tasks):
-    store = Store(spark, str(tmp_path), buckets=4)
+def test_an_upsert_writes_each_date_once_and_splits_a_large_one_by_meter(spark, tmp_path, monkeypatch, many_tasks):
+    monkeypatch.setattr(tables, "_BYTES_PER_FILE", 200)
+    store = Store(spark, str(tmp_path), buckets=1)
     store.readings.upsert(readings_of(spark, {(f"m{number}", MONDAY): [1, 2] for number in range(40)}))
     before = {file.name for file in Path(store.readings.path).rglob("*.parquet")}
-    store.readings.upsert(readings_of(spark, {(f"m{number}", MONDAY): [3] for number in range(20)}))
+    store.readings.upsert(readings_of(spark, {("m1", MONDAY): [3]}))
     new_files = [file for file in Path(store.readings.path).rglob("*.parquet") if file.name not in before]
-    assert len(new_files) > 1 and {file.parents[2] for file in new_files} == {Path(store.readings.path)}
+    assert len(new_files) > 1 and {file.parent.parent for file in new_files} == {Path(store.readings.path)}
     meters = [pq.read_table(file)["meter_id"].to_pylist() for file in new_files]
     assert all(own == sorted(own) for own in meters) and sum(len(set(own)) for own in meters) == 40
 

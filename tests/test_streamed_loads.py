@@ -12,7 +12,7 @@ import pytest
 
 from meterloom import cli
 from meterloom.jobs.loading import load_interval_files
-from meterloom.operators.readings import LINE_COUNTS, line_counts
+from meterloom.operators.readings import FLAG_COUNTS, LINE_COUNTS, line_counts
 from meterloom.operators.records import INTERVAL_RECORD
 from meterloom.sources.lines import Delivery, SkippedFilesError, read_lines
 from meterloom.sources.tables import Store
@@ -166,6 +166,18 @@ def test_the_journal_equals_loading_line_by_line_after_every_batch(spark, tmp_pa
     assert rows_of(load.discrepancy()) == [(1, 3)]
 
 
+def test_the_batches_counts_add_up_to_a_journal_that_starts_without_a_table(spark, tmp_path, store):
+    feed, lines = Feed(spark, tmp_path, "interval_lines", files_per_batch=1), numbered_lines()
+    for first in range(0, len(lines), 50):
+        feed.deliver(*lines[first : first + 50])
+    load = JournaledReadings(feed.stream, store)
+    reported = list(map(batch_counts, load.follow(availableNow=True)))
+    assert [counts.lines_read for counts in reported] == [50, 50, 31]
+    assert rows_of(load.journal()) == plain_journal({}, lines)
+    for name in ("lines_read", "rejected", *FLAG_COUNTS):
+        assert sum(getattr(counts, name) for counts in reported) == load.journal().groupBy().sum(name).first()[0]
+
+
 # A fold writes the journal, the readings and the counts, each in four moves.
 @pytest.mark.parametrize("moves_done", [2, 4, 6, 8, 10])
 def test_a_stop_anywhere_in_a_fold_counts_no_line_twice(spark, tmp_path, store, history, moves_done):
