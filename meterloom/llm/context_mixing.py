@@ -5,12 +5,14 @@ contexts of different lengths. A logistic mixer adds the predictions' log odds,
 the bit's position and by how often the longest context was seen. An adaptive map then refines the mixed odds.
 Mixer and map learn online, by a gradient step after every few predictions.
 
-A byte's cost depends only on its window: the byte and those just before it. So the corpus is reduced to its
+These odds depend only on a byte's window: the byte and those just before it. So the corpus is reduced to its
 distinct windows, for learning and for scoring, and those are joined to the counts. The counts are a distributed
 table keyed by each context's own bytes, so no context ever reads another's, however many there are.
+
+Word and longer contexts are hashed, and learnt along each text as it is scored: see `text_memory`.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,17 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.batches import bounds_of, map_batches, map_texts, segment_sums, text_slices
-from meterloom.llm.corpus import join_groups, keyed_texts, whole_text
+from meterloom.llm.batches import Batches, map_batches, ranges, run_starts, segment_sums, text_slices
+from meterloom.llm.corpus import document_key, join_groups, keyed_texts, rare_count_limit, whole_text
+from meterloom.llm.text_memory import AGREEING_BITS, FRAME_BYTES, adapted_costs
 from meterloom.llm.words import joined_bytes
+from meterloom.models.arrays import as_matrix
+from meterloom.operators.joins import lookup_join
 from meterloom.workspace import written
 
 # Which bytes of a window each predictor sees, the lowest being the predicted one: orders 0 to 3, a gap, order 4.
 _CONTEXTS = (0, 0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFF00FF00, 0xFFFFFFFF00)
 _WINDOW_BYTES = 5
 
-# By the XOR of two bytes, how many of their leading bits agree: one of nine numbers.
-_AGREEING_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
+# Two bytes agree in 0 to 8 leading bits.
 _AGREEMENTS = 9
 
 # No UTF-8 holds this byte. It ends every text and stands for whatever came before its start.
@@ -42,12 +46,11 @@ _KNOTS = 25
 _WEIGHTS = 8 * _CONFIDENCE_LEVELS * len(_CONTEXTS)
 _LEARNING_RATE = 0.05
 _WINDOWS_PER_UPDATE = 128
-_WINDOWS_PER_LEARNER = 100_000
 
 _BLOCK_BYTES = 2**22
 _WINDOWS_AT_A_TIME = 2048
 
-# Costs are added as whole numbers, so that a sum doesn't depend on the order in which a shuffle delivers its terms.
+# Costs are added as whole numbers, so that a text's sum doesn't depend on the batch that it is in.
 _UNITS_PER_BIT = 2**24
 
 
@@ -71,80 +74,108 @@ class _Prediction(NamedTuple):
     knot_shares: np.ndarray
 
 
-def train_mixing_model(training: DataFrame) -> MixingModel:
+class _Forecasts(NamedTuple):
+    """For each of the `windows`, a row of `values`: the log odds in favour of each bit of its byte, then their cost."""
+
+    windows: pd.Index
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, windows: pa.Array, forecasts: pa.Array) -> "_Forecasts":
+        """A window that is not found gets the place -1, where a last row of zeros stands."""
+        distinct, firsts = np.unique(windows.to_numpy(), return_index=True)
+        return cls(pd.Index(distinct), np.pad(as_matrix(forecasts, 8 + 1)[firsts], ((0, 1), (0, 0))))
+
+
+def train_mixing_model(training: DataFrame, learners: int = 4, rounds: int = 2) -> MixingModel:
     """Learn from every byte of the `training` texts. Without rows, the model takes every bit for a coin toss.
 
-    The counts have a row for each context that occurs, without limit. Parallel learners each take a share of the
-    windows and are averaged.
+    The counts have a row for each context that occurs, without limit. The windows then stream once, in random order,
+    past parallel `learners`, in that many `rounds`. After a round the learners are averaged, and all go on from there.
     """
+    if min(learners, rounds) < 1:
+        raise ValueError("Training takes at least one learner and one round.")
     windows = _distinct_windows(training)
     counts = _count_contexts(windows)
-
-    def learn(share: pa.Table) -> pa.Table:
-        (share,) = share.sort_by("window").combine_chunks().to_batches()
-        learnt = _learn_online(_agreements_of(share), share["window"].to_numpy(), share["count"].to_numpy())
-        return pa.table({"cell": np.arange(len(learnt)), "value": learnt})
-
-    learner = F.pmod(F.xxhash64("window"), F.lit(windows.count() // _WINDOWS_PER_LEARNER + 1))
-    shares = _with_agreements(windows, counts).withColumn("learner", learner).groupBy("learner")
-    learnt = shares.applyInArrow(learn, "cell long, value double")
-    averaged = learnt.groupBy("cell").agg(F.avg("value").alias("value")).toArrow()
+    (mean,) = windows.agg(F.avg("count")).first()
+    # A frequent window is met in several equal portions.
+    portions = F.ceil(F.col("count") / (mean or 1))
+    cases = _with_agreements(windows, counts).withColumn("portion", F.explode(F.sequence(F.lit(1), portions)))
+    turn, times = F.xxhash64("window", "portion").alias("turn"), (F.col("count") / portions).alias("times")
+    cases = written(cases.select("window", "agreements", turn, times), "cases")
     parameters = _initial_parameters()
-    parameters[averaged["cell"].to_numpy()] = averaged["value"].to_numpy()
+    squares = np.ones(len(parameters))
+    for number in range(rounds):
+        shares = cases.where(F.pmod("turn", F.lit(rounds)) == number).repartition(learners, "turn")
+        parameters, squares = _learn_round(shares.sortWithinPartitions("turn"), parameters, squares)
     return MixingModel(counts, parameters.astype(np.float32))
 
 
-def mixing_scores(docs: DataFrame, model: MixingModel, broadcast_windows: int = 2**20) -> DataFrame:
+def mixing_scores(
+    docs: DataFrame, model: MixingModel, broadcast_windows: int = 2**20, adapt: bool = False
+) -> DataFrame:
     """For each row: doc_id, text_hash, n_bytes, the `bits` that the text and its end cost, and `bits_per_byte`.
 
-    The end counts as a byte, so a null or empty text costs just that. Scoring leaves the model as it is: equal
-    texts get equal scores, and no text is learnt from by being scored.
+    The end counts as a byte, so a null or empty text costs just that. With `adapt`, each byte is also predicted from
+    the earlier ones of its text, afresh after every `FRAME_BYTES` of a very long one. Scoring leaves the model as it
+    is: equal texts get equal scores, and no text is learnt from for another.
 
-    The costs of the `broadcast_windows` most frequent windows are looked up where the text is, and only the others
-    are joined, so that no common window is ever a shuffle key. The scores are the same either way.
+    At most `broadcast_windows` frequent windows are looked up where the text is, so that none is ever a shuffle key.
+    The others are joined, once for each text that has them. The scores are the same either way.
     """
-    costs = _window_costs(_distinct_windows(docs), model)
-    spectrum = costs.groupBy("count").agg(F.count("*").alias("windows")).toArrow().to_pandas()
-    spectrum = spectrum.sort_values("count", ascending=False)
-    too_rare = max(spectrum["count"][spectrum["windows"].cumsum() > broadcast_windows], default=0)
-    frequent = costs.where(F.col("count") > too_rare).select("window", "cost").toArrow().to_pandas()
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.set_index("window")["cost"])
-
-    def prepare() -> Callable[[pa.Array], list]:
-        return lambda texts: _look_up(texts, shared.value)
+    forecasts = _window_forecasts(_distinct_windows(docs), model)
+    too_rare = rare_count_limit(forecasts, broadcast_windows)
+    frequent = forecasts.where(F.col("count") > too_rare).select("window", "forecast").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(_Forecasts.of(*(part.combine_chunks() for part in frequent)))
+
+    def list_rare(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            for windows, bounds in _windows(batch["text"], FRAME_BYTES):
+                missing = np.flatnonzero(shared.value.windows.get_indexer(windows) < 0)
+                rows = np.searchsorted(bounds, missing, "right") - 1
+                asked = pd.DataFrame({"row": rows, "window": windows[missing]}).drop_duplicates().to_numpy()
+                yield pa.record_batch({"key": batch["key"].take(asked[:, 0]), "window": asked[:, 1]})
+
+    def score(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            rare = _Forecasts.of(*batch["rare"].flatten().flatten()) if too_rare else None
+            bits = _text_bits(batch["text"], shared.value, rare, adapt)
+            yield batch.select(["doc_id", "text_hash", "n_bytes"]).append_column("bits", pa.array(bits))
 
     texts = keyed_texts(docs, F.octet_length(whole_text()).cast("long").alias("n_bytes"))
-    looked_up = map_texts(texts, prepare, "cost long, others array<long>")
-    looked_up = written(looked_up.withColumn("row", F.monotonically_increasing_id()), "lookups")
-    rare = (
-        looked_up.select("row", F.explode("others").alias("window"))
-        .hint("merge")
-        .join(costs.where(F.col("count") <= too_rare), "window")
-        .groupBy("row")
-        .agg(F.sum("cost").alias("rare_cost"))
-    )
-    bits = (F.col("cost") + F.zeroifnull("rare_cost")) / _UNITS_PER_BIT
-    scored = looked_up.join(rare, "row", "left").select("doc_id", "text_hash", "n_bytes", bits.alias("bits"))
+    if too_rare:
+        texts = texts.select("*", document_key())
+        asked = map_batches(texts.select("key", "text"), list_rare, "key array<long>, window long")
+        found = asked.hint("merge").join(forecasts.where(F.col("count") <= too_rare), "window")
+        listed = F.collect_set(F.struct("window", "forecast")).alias("rare")
+        texts = lookup_join(texts, found.groupBy("key").agg(listed), ["key"], "left")
+    scored = map_batches(texts, score, "doc_id long, text_hash long, n_bytes long, bits double")
     return scored.withColumn("bits_per_byte", F.col("bits") / (F.col("n_bytes") + 1))
 
 
-def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Block by block, the window of every byte and every text's end, with the texts' bounds in the block."""
+def _windows(texts: pa.Array, block_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the window of every byte and every text's end, with the texts' bounds in the block.
+
+    A block has the frames that begin within `block_bytes`, so a text is cut only between its frames.
+    """
     joined, bounds = joined_bytes(texts, _EDGE)
     ending_at = np.ndarray(len(joined), ">u8", _EDGE * 7 + joined, strides=(1,))
-    for first in range(0, len(joined), _BLOCK_BYTES):
-        windows = ending_at[first : first + _BLOCK_BYTES].astype(np.uint64)
+    n_frames = -(-np.diff(bounds) // FRAME_BYTES)
+    frames = np.repeat(bounds[:-1], n_frames) + ranges(0, n_frames) * FRAME_BYTES
+    firsts = frames[run_starts(frames // block_bytes)]
+    for first, end in zip(firsts, [*firsts[1:], len(joined)]):
+        windows = ending_at[first:end].astype(np.uint64)
         for place in range(_WINDOW_BYTES - 1):
             early = bounds[:-1] + place - first
             windows[early[(early >= 0) & (early < len(windows))]] |= ~np.uint64(256 ** (place + 1) - 1)
         windows &= np.uint64(256**_WINDOW_BYTES - 1)
-        yield windows, np.clip(bounds - first, 0, len(windows))
+        yield windows.view(np.int64), np.clip(bounds - first, 0, len(windows))
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _BLOCK_BYTES):
-        for windows, _ in _windows(batch["text"]):
-            yield pa.record_batch(list(np.unique(windows.view(np.int64), return_counts=True)), ["window", "count"])
+        for windows, _ in _windows(batch["text"], _BLOCK_BYTES):
+            yield pa.record_batch(list(np.unique(windows, return_counts=True)), ["window", "count"])
 
 
 def _distinct_windows(docs: DataFrame) -> DataFrame:
@@ -188,7 +219,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = np.repeat(np.arange(len(batch)), batch["followers"].value_lengths().fill_null(0).to_numpy())
         followers = batch["followers"].flatten().to_numpy()
-        agreeing = _AGREEING_BITS[(followers ^ batch["gram"].to_numpy()[rows]) & 0xFF]
+        agreeing = AGREEING_BITS[(followers ^ batch["gram"].to_numpy()[rows]) & 0xFF]
         sums = np.bincount(rows * _AGREEMENTS + agreeing, followers >> 8, len(batch) * _AGREEMENTS)
         agreements = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * _AGREEMENTS, sums.astype(np.float32))
         yield batch.select(["gram", "windows"]).append_column("agreements", agreements)
@@ -222,49 +253,66 @@ def _initial_parameters() -> np.ndarray:
     return np.concatenate([np.full(_WEIGHTS, 1 / len(_CONTEXTS)), np.zeros(256 * _KNOTS)])
 
 
-def _learn_online(agreements: np.ndarray, windows: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """One pass of AdaGrad over the windows in random order. A frequent one is met in several equal portions."""
-    portions = np.ceil(times / times.mean()).astype(np.int64)
-    stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(windows)), portions))
-    parameters = _initial_parameters()
-    squares = np.ones(len(parameters))
-    for met in np.split(stream, range(_WINDOWS_PER_UPDATE, len(stream), _WINDOWS_PER_UPDATE)):
-        made = _predict(windows[met], agreements[met], parameters, counted=True)
-        gradient = np.zeros(len(parameters))
-        stages = (made.mixed, made.weight_cells, made.inputs), (made.refined, made.knot_cells, made.knot_shares)
-        for log_odds, cells, factors in stages:
-            error = (made.bits - (1 + np.tanh(log_odds / 2)) / 2) * (times[met] / portions[met])[:, None]
-            gradient += np.bincount(cells.ravel(), (error * factors).ravel(), len(parameters))
-        squares += gradient**2
-        parameters += _LEARNING_RATE * gradient / np.sqrt(squares)
-    return parameters
-
-
-def _window_costs(windows: DataFrame, model: MixingModel) -> DataFrame:
-    """The windows and their counts with the `cost` of each one's last byte."""
+def _learn_round(shares: DataFrame, parameters: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each partition goes on with AdaGrad from these parameters and sums of squared gradients. Returns their means."""
+
+    def learn(batches: Batches) -> Batches:
+        own, own_squares, met = parameters.copy(), squares.copy(), None
+        for met in _evenly_cut(batches, _WINDOWS_PER_UPDATE):
+            made = _predict(met["window"].to_numpy(), _agreements_of(met), own, counted=True)
+            gradient = np.zeros(len(own))
+            stages = (made.mixed, made.weight_cells, made.inputs), (made.refined, made.knot_cells, made.knot_shares)
+            for log_odds, cells, factors in stages:
+                error = (made.bits - (1 + np.tanh(log_odds / 2)) / 2) * met["times"].to_numpy()[:, None]
+                gradient += np.bincount(cells.ravel(), (error * factors).ravel(), len(own))
+            own_squares += gradient**2
+            own += _LEARNING_RATE * gradient / np.sqrt(own_squares)
+        if met is not None:
+            yield pa.record_batch({"cell": np.arange(len(own)), "value": own, "squares": own_squares})
+
+    learnt = map_batches(shares, learn, "cell long, value double, squares double")
+    _, *means = learnt.groupBy("cell").avg("value", "squares").toArrow().sort_by("cell")
+    return tuple(mean.to_numpy() for mean in means) if len(means[0]) else (parameters, squares)
+
+
+def _evenly_cut(batches: Batches, size: int) -> Batches:
+    """The same rows in batches of `size`, but for the last, however Spark has cut them."""
+    rest = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        whole = len(rows) - len(rows) % size
+        yield from (rows.slice(first, size) for first in range(0, whole, size))
+        rest = [rows.slice(whole)] if whole < len(rows) else []
+    yield from rest
+
+
+def _window_forecasts(windows: DataFrame, model: MixingModel) -> DataFrame:
+    """The windows and their counts with the `forecast` of each one's last byte, as in `_Forecasts`."""
     parameters = model.parameters
 
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _WINDOWS_AT_A_TIME):
-                some = batch.slice(first, _WINDOWS_AT_A_TIME)
-                made = _predict(some["window"].to_numpy(), _agreements_of(some), parameters)
-                bits = np.logaddexp(0, np.where(made.bits, -made.refined, made.refined)).sum(axis=1) / np.log(2)
-                cost = pa.array(np.rint(bits * _UNITS_PER_BIT).astype(np.int64))
-                yield some.select(["window", "count"]).append_column("cost", cost)
-
-    costs = map_batches(_with_agreements(windows, model.counts), price, "window long, count long, cost long")
-    return written(costs, "costs")
-
-
-def _look_up(texts: pa.Array, costs: pd.Series) -> list:
-    """For each text, the total cost of its windows that are among `costs`, and a list of its other windows."""
-    totals, n_others, others = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), []
-    for windows, bounds in _windows(texts):
-        entries = costs.index.get_indexer(windows.view(np.int64))
-        found = entries >= 0
-        n_found = segment_sums(found, bounds)
-        totals += segment_sums(costs.to_numpy()[entries[found]], bounds_of(n_found))
-        n_others += np.diff(bounds) - n_found
-        others.append(windows[~found].view(np.int64))
-    return [totals, pa.ListArray.from_arrays(bounds_of(n_others), np.concatenate(others))]
+    def foresee(batches: Batches) -> Batches:
+        for some in _evenly_cut(batches, _WINDOWS_AT_A_TIME):
+            made = _predict(some["window"].to_numpy(), _agreements_of(some), parameters)
+            odds = np.where(made.bits, made.refined, -made.refined)
+            values = np.column_stack([odds, np.logaddexp(0, -odds).sum(axis=1) / np.log(2)]).astype(np.float32)
+            forecasts = pa.ListArray.from_arrays(np.arange(len(some) + 1) * values.shape[1], values.ravel())
+            yield some.select(["window", "count"]).append_column("forecast", forecasts)
+
+    schema = "window long, count long, forecast array<float>"
+    return written(map_batches(_with_agreements(windows, model.counts), foresee, schema), "forecasts")
+
+
+def _text_bits(texts: pa.Array, frequent: _Forecasts, rare: _Forecasts | None, adapt: bool) -> np.ndarray:
+    """What each text costs. Its windows that are not among the `frequent` ones must be among the `rare` ones."""
+    totals = np.zeros(len(texts), np.int64)
+    for windows, bounds in _windows(texts, FRAME_BYTES):
+        entries = frequent.windows.get_indexer(windows)
+        values = frequent.values.take(entries, axis=0)
+        if rare is not None:
+            values[entries < 0] = rare.values[rare.windows.get_indexer(windows[entries < 0])]
+        costs = values[:, -1].astype(np.float64)
+        if adapt:
+            voted, adapted = adapted_costs(windows.astype(np.uint8), bounds, values[:, :-1])
+            costs[voted] = adapted
+        totals += segment_sums(np.rint(costs * _UNITS_PER_BIT).astype(np.int64), bounds)
+    return totals / _UNITS_PER_BIT

@@ -60,6 +60,16 @@ def join_groups(members: DataFrame, groups: DataFrame, key: str, size: str) -> D
     return members.join(hot, key).unionByName(others)
 
 
+def rare_count_limit(counted: DataFrame, most: int) -> int:
+    """A `count` that at most `most` rows exceed; 0 if all rows may. Only a histogram by powers of two is collected."""
+    sizes = counted.groupBy(F.length(F.bin("count")).alias("digits")).agg(F.count("*")).collect()
+    for digits, rows in sorted(sizes, reverse=True):
+        most -= rows
+        if most < 0:
+            return 2**digits - 1
+    return 0
+
+
 def step_writer(stored_docs: DataFrame) -> StepWriter:
     """Like `written`, for a job with many steps: its files follow the corpus's size, not the shuffle partitions."""
     cores = stored_docs.sparkSession.sparkContext.defaultParallelism

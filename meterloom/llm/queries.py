@@ -126,7 +126,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
     training = docs.where(~held_out)
-    mixed = mixing_scores(docs, train_mixing_model(training)).groupBy(document_key()).agg(
+    mixed = mixing_scores(docs, train_mixing_model(training), adapt=True).groupBy(document_key()).agg(
         (-math.log10(2) * F.min("bits")).alias("score"), F.min("bits_per_byte").alias("bits_per_byte")
     )
     return lookup_join(unigram_scores(docs, training).select("*", document_key()), mixed, ["key"]).select(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.batches import bounds_of, map_batches, map_texts, segment_sums, text_slices
-from meterloom.llm.corpus import keyed_texts
+from meterloom.llm.corpus import keyed_texts, rare_count_limit
 from meterloom.llm.words import LOWER_CASE, split_words
 from meterloom.workspace import written
 
@@ -24,15 +24,13 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_tokens: int =
     text has only that. They are compared by 64-bit hash. A token seen c times among N training tokens, V of them
     distinct, has the probability (c + 1) / (N + V + 1), which is 1 without training rows. Repeated rows count again.
 
-    The vocabulary has no limit. Its `broadcast_tokens` most frequent tokens are looked up where the text is, and
+    The vocabulary has no limit. At most `broadcast_tokens` frequent tokens are looked up where the text is, and
     only the others are joined, so that no common word is ever a shuffle key.
     """
     partial = map_batches(keyed_texts(training).select("text"), _count_tokens, "token long, count long")
     counts = written(partial.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
-    spectrum = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().to_pandas()
-    spectrum = spectrum.sort_values("count", ascending=False)
-    total, distinct = int(spectrum["count"] @ spectrum["tokens"]), int(spectrum["tokens"].sum())
-    too_rare = max(spectrum["count"][spectrum["tokens"].cumsum() > broadcast_tokens], default=0)
+    total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    too_rare = rare_count_limit(counts, broadcast_tokens)
     frequent = counts.where(F.col("count") > too_rare).toArrow().to_pandas()
     shared = docs.sparkSession.sparkContext.broadcast(np.log10(frequent.set_index("token")["count"] + 1))
 

@@ -75,18 +75,79 @@ def test_unseen_prose_costs_less_than_its_shuffled_letters_and_less_than_before_
     assert fluent == again and 3 * fluent < shuffled and fluent < 0.97 * untrained
 
 
-def test_a_text_costs_the_same_however_it_is_cut_into_blocks(spark, model, monkeypatch):
-    texts = pa.array(["", "a", prose(1), "", "ab", prose(2)])
-    windows = context_mixing._distinct_windows(documents(spark, enumerate(texts.to_pylist())))
-    costs = context_mixing._window_costs(windows, model).toPandas().set_index("window")["cost"]
+def forecasts_of(spark, model, texts):
+    windows = context_mixing._distinct_windows(documents(spark, enumerate(texts)))
+    table = context_mixing._window_forecasts(windows, model).select("window", "forecast").toArrow()
+    return context_mixing._Forecasts.of(*(column.combine_chunks() for column in table))
 
-    def looked_up(some, known):
-        totals, others = context_mixing._look_up(some, known)
-        return list(zip(totals, others.to_pylist()))
 
-    alone = [[looked_up(texts[at : at + 1], known)[0] for at in range(6)] for known in (costs, costs.iloc[::2])]
-    monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 7)
-    assert [looked_up(texts, known) for known in (costs, costs.iloc[::2])] == alone
+def test_a_text_costs_the_same_however_it_is_cut_into_blocks(spark, model, monkeypatch):
+    texts = pa.array(["", "a", prose(1), "", "ab", prose(2)])
+    known = forecasts_of(spark, model, texts.to_pylist())
+    half = context_mixing._Forecasts(known.windows[::2], known.values[::2])
+
+    def bits(some, frequent):
+        return context_mixing._text_bits(some, frequent, known, adapt=False).tolist()
+
+    alone = [bits(texts[at : at + 1], known)[0] for at in range(6)]
+    monkeypatch.setattr(context_mixing, "FRAME_BYTES", 7)
+    assert bits(texts, known) == bits(texts, half) == alone
+
+
+def plain_adapted_bits(text, known, frame_bytes):
+    """Walk through the text bit by bit, with a dictionary of contexts and a list of weights."""
+    whole, total = text.encode() + b"\xff", 0.0
+    padded = b"\xff" * 4 + whole
+    for first in range(0, len(whole), frame_bytes):
+        data, followers = whole[first : first + frame_bytes], {}
+        weights, curvatures, gradient = np.array([0.1, 0.3, 0.2, 0.6, 2, 3]), np.full(6, 8.0), np.zeros(6)
+        for at, byte in enumerate(data):
+            if at >= 64 and at % 2 ** (at.bit_length() - 3) == 0:
+                weights, gradient = weights + np.clip(gradient / curvatures, -1, 1), np.zeros(6)
+            word = [0, 0, *(place + 1 for place in range(at) if data[place] <= 32)][-2]
+            contexts = enumerate([data[word:at], data[max(at - 6, 0) : at], data[max(at - 24, 0) : at]])
+            seen = [followers.setdefault(context, []) for context in contexts]
+            guesses = {2 * own + (past[-2:] == past[-1:] * 2): past[-1] for own, past in enumerate(seen) if past}
+            favour = known.values[known.windows.get_loc(int.from_bytes(padded[first + at : first + at + 5]))]
+            for shift in range(7, -1, -1):
+                bit = byte >> shift & 1
+                alive = {cell: guess for cell, guess in guesses.items() if guess >> shift + 1 == byte >> shift + 1}
+                votes = {cell: 2 * (guess >> shift & 1) - 1 for cell, guess in alive.items()}
+                odds = favour[7 - shift] * (2 * bit - 1) + sum(weights[cell] * vote for cell, vote in votes.items())
+                one = 1 / (1 + math.exp(-odds))
+                total -= math.log2(one if bit else 1 - one)
+                for cell, vote in votes.items():
+                    gradient[cell] += (bit - one) * vote
+                    curvatures[cell] += one * (1 - one) * len(votes)
+            for past in seen:
+                past.append(byte)
+    return total
+
+
+@pytest.mark.parametrize("frame_bytes", [context_mixing.FRAME_BYTES, 300])
+def test_adapting_equals_a_walk_through_each_text_bit_by_bit(spark, model, monkeypatch, frame_bytes):
+    texts = ["", "a", prose(1, 60) * 3, prose(1, 60), "é é\n\n" * 90, "x" * 700, prose(2, 200)]
+    known = forecasts_of(spark, model, texts)
+    monkeypatch.setattr(context_mixing, "FRAME_BYTES", frame_bytes)
+    expected = [plain_adapted_bits(text, known, frame_bytes) for text in texts]
+    assert context_mixing._text_bits(pa.array(texts), known, None, adapt=True) == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_second_copy_costs_little_within_a_text_but_teaches_no_other_text(spark, model):
+    passage = prose(2000, 300)
+    docs = documents(spark, enumerate([passage, f"{passage} {passage}", passage])).coalesce(1)
+    frozen, adapted = (mixing_scores(docs, model, adapt=adapt).orderBy("doc_id").collect() for adapt in (False, True))
+    once, twice, again = (row.bits for row in adapted)
+    assert once == again and once < 1.01 * frozen[0].bits
+    assert twice - once < 0.2 * once and frozen[1].bits > 1.9 * frozen[0].bits
+
+
+def test_the_number_of_learners_hardly_matters_and_the_size_of_batches_not_at_all(spark, model, configure):
+    training, text = documents(spark, [(number, prose(number, 300)) for number in range(100)]), [prose(1000, 2000)]
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "77"})
+    np.testing.assert_allclose(train_mixing_model(training).parameters, model.parameters, atol=1e-6)
+    alone = train_mixing_model(training, learners=1, rounds=1)
+    assert bits_per_byte(spark, model, text) == pytest.approx(bits_per_byte(spark, alone, text), rel=0.03)
 
 
 def test_among_many_contexts_each_reads_only_its_own_counts(spark):
@@ -113,8 +174,10 @@ def test_among_many_contexts_each_reads_only_its_own_counts(spark):
     assert bits_per_byte(spark, evenly_mixed, texts) == pytest.approx(expected, rel=1e-5)
 
 
-def test_mixing_scores_of_odd_rows_whatever_is_broadcast(odd_docs, model):
-    joined, split, broadcast = (Counter(mixing_scores(odd_docs, model, most).collect()) for most in (0, 40, 10**6))
+@pytest.mark.parametrize("adapt", [False, True])
+def test_mixing_scores_of_odd_rows_whatever_is_broadcast(odd_docs, model, adapt):
+    scores = (mixing_scores(odd_docs, model, most, adapt) for most in (0, 40, 10**6))
+    joined, split, broadcast = (Counter(rows.collect()) for rows in scores)
     assert joined == split == broadcast and broadcast.total() == len(ODD_ROWS)
 
 
