@@ -1,6 +1,7 @@
 """What is normal for a meter-day, going by the meter's own days or by all meters together."""
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from meterloom.operators.readings import METER_DAY, complete_days
 from meterloom.workspace import checkpoint
 
 _EFFECT_TOLERANCE = 1e-10
+_TILE_DATES = 256
 
 
 def outlier_days(daily: DataFrame, deviations: int = 5) -> DataFrame:
@@ -64,7 +66,7 @@ def like_for_like_usage(daily: DataFrame) -> DataFrame:
 
     This is a least-squares fit of log usage with one effect per meter and one per date. Subtracting each meter's
     mean removes the meter effects and leaves one equation per date, which doesn't grow with the meters. Their
-    matrix is never formed: each step of the solver is one pass over the meters' days.
+    matrix has an entry for each two dates that share a meter, and is summed in one pass over the meters' days.
     """
     days = complete_days(daily).where(F.col("usage_kwh") > 0).withColumn("day", F.unix_date("usage_date"))
     point = F.struct("day", F.col("usage_kwh").cast("double").alias("usage_kwh"))
@@ -100,18 +102,41 @@ def _date_effects(meters: DataFrame) -> DataFrame:
         logs = np.log(batch["usage_kwh"].flatten().to_numpy())
         return np.stack([centred_sums(logs, meter, date, share), np.bincount(date, minlength=size)])
 
-    def product(effects: np.ndarray) -> np.ndarray:
-        def summand(batch: pa.RecordBatch) -> np.ndarray:
-            meter, date, share = cells(batch)
-            return centred_sums(effects[date], meter, date, share)
+    def couplings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _date_couplings(*cells(batch))
+
+    partial = meters.select("day").mapInArrow(couplings, "row bigint, column bigint, weight double")
+    rows, columns, weights = (part.to_numpy() for part in partial.groupBy("row", "column").sum("weight").toArrow())
 
-        return sum_over_batches(meters.select("day"), summand, (size,))
+    def product(effects: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, weights * (effects[rows] - effects[columns]), size)
 
     targets, counts = sum_over_batches(meters, targets_and_counts, (2, size))
     effects = pa.table({"day": dates, "date_effect": _conjugate_gradients(product, targets, counts)})
     return meters.sparkSession.createDataFrame(effects, "day int, date_effect double")
 
 
+def _date_couplings(meter: np.ndarray, date: np.ndarray, share: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each two dates, the summed `share` of the meters that have both. Tiles keep stray dates from costing much."""
+    tile, place = np.divmod(date, _TILE_DATES)
+    days_in = {number: np.flatnonzero(tile == number) for number in np.unique(tile)}
+    meters_in = {number: np.unique(meter[days]) for number, days in days_in.items()}
+
+    def dense(number: int, chosen: np.ndarray) -> np.ndarray:
+        days = days_in[number][np.isin(meter[days_in[number]], chosen)]
+        matrix = np.zeros((len(chosen), _TILE_DATES))
+        matrix[np.searchsorted(chosen, meter[days]), place[days]] = np.sqrt(share[days])
+        return matrix
+
+    for one, other in itertools.product(days_in, repeat=2):
+        if len(both := np.intersect1d(meters_in[one], meters_in[other])):
+            sums = dense(one, both).T @ dense(other, both)
+            rows, columns = sums.nonzero()
+            entries = {"row": one * _TILE_DATES + rows, "column": other * _TILE_DATES + columns}
+            yield pa.record_batch({**entries, "weight": sums[rows, columns]})
+
+
 def _conjugate_gradients(
     product: Callable[[np.ndarray], np.ndarray], targets: np.ndarray, scale: np.ndarray
 ) -> np.ndarray:

@@ -1,7 +1,5 @@
 """The dates on which a meter's daily usage moved to a lasting new level, after which older days mislead."""
 
-import heapq
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +8,9 @@ from meterloom.models.arrays import per_meter
 from meterloom.models.degree_days import FEWEST_DAYS
 from meterloom.operators.readings import METER_DAY, complete_days
 
+# Rounding noise must not split a level that never changed.
+_NOISE = 1e-9
+
 
 def level_segments(daily: DataFrame, shortest: int = 7, penalty: float = 5.0) -> DataFrame:
     """Each complete day of a meter that has enough, with its segment's first date and median usage.
@@ -31,29 +32,27 @@ def level_segments(daily: DataFrame, shortest: int = 7, penalty: float = 5.0) ->
 
 
 def _best_starts(usage: np.ndarray, shortest: int, penalty: float) -> list[int]:
-    """Where the segments of the cheapest division begin, by optimal partitioning (Jackson and others, 2005)."""
+    """Where the segments of the cheapest division begin, by functional pruning (Maidstone and others, 2017).
+
+    One of a segment's own values is as good as its median. So for each value, as the level of the last segment, only
+    the cheapest start so far is kept, and a day takes a few operations on arrays over the levels.
+    """
+    levels = np.unique(usage)
     cost, last_start = np.full(len(usage) + 1, np.inf), np.zeros(len(usage) + 1, int)
     cost[0] = -penalty
-    for start in [0, *range(shortest, len(usage) - shortest + 1)]:
-        ends = np.arange(start + shortest, len(usage) + 1)
-        offers = cost[start] + penalty + _running_errors(usage[start:])[shortest - 1 :]
-        # Rounding noise must not split a level that never changed.
-        better = offers < cost[ends] - 1e-9
-        cost[ends[better]], last_start[ends[better]] = offers[better], start
+    # By level: the error of all days before the newest start, and of all days before the end.
+    to_start, to_end = np.zeros(len(levels)), np.abs(usage[: shortest - 1, None] - levels).sum(axis=0)
+    best_offer, best_start = np.full(len(levels), np.inf), np.zeros(len(levels), int)
+    for start, end in enumerate(range(shortest, len(usage) + 1)):
+        offer = cost[start] + penalty - to_start
+        better = offer < best_offer - _NOISE
+        best_offer[better], best_start[better] = offer[better], start
+        to_start += np.abs(usage[start] - levels)
+        to_end += np.abs(usage[end - 1] - levels)
+        totals = best_offer + to_end
+        cost[end] = totals.min()
+        last_start[end] = best_start[totals <= cost[end] + _NOISE].min()
     starts = [last_start[-1]]
     while starts[-1]:
         starts.append(last_start[starts[-1]])
     return starts[::-1]
-
-
-def _running_errors(values: np.ndarray) -> np.ndarray:
-    """The absolute error around the median of the first value, the first two, and so on.
-
-    A value adds its distance from the nearest median of those before it. Two heaps hold the lower and upper half.
-    """
-    lower, upper, added = [-values[0]], [values[0]], [0.0]
-    for value in values[1:].tolist():
-        added.append(max(-lower[0] - value, value - upper[0], 0.0))
-        heapq.heappush(upper, -heapq.heappushpop(lower, -value))
-        heapq.heappush(lower, -heapq.heappushpop(upper, value))
-    return np.cumsum(added)

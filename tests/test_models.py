@@ -99,6 +99,14 @@ def test_like_for_like_handles_chains_and_islands_of_dates(spark):
     assert_least_squares_effects(like_for_like_usage(daily).toPandas())
 
 
+def test_like_for_like_couples_dates_that_lie_years_apart(spark):
+    dice = np.random.default_rng(3)
+    spans = {"long": range(600), "late": range(400, 700), "stray": (0, 300, 699, 20_000)}
+    days = [(meter, DAYS[0] + timedelta(day)) for meter in spans for day in spans[meter]]
+    daily = daily_totals(readings_of(spark, {day: [dice.uniform(0.1, 3)] * 96 for day in days}))
+    assert_least_squares_effects(like_for_like_usage(daily).toPandas())
+
+
 def test_components_match_a_singular_value_decomposition(spark, tables):
     days, shapes = with_shapes(models.load_shape_components(spark, tables), tables)
     centred = shapes - shapes.mean(axis=0)
