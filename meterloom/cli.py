@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from meterloom.jobs import archiving, loading, reporting, searching, summarizing
+from meterloom.jobs import archiving, erasing, loading, reporting, searching, summarizing
 from meterloom.operators.baselines import BASELINE_WEEKS
 from meterloom.operators.lookback import LookBack
 from meterloom.operators.search import Search
@@ -100,6 +100,12 @@ def archive(args: argparse.Namespace, store: Store) -> None:
     archiving.archive_readings(store.readings, hourly_archive(store.spark, args.archive), args.before)
 
 
+def erase_former(args: argparse.Namespace, store: Store) -> None:
+    """Take meters that have left the customer list out of the readings and the summary, and write a receipt."""
+    erasure = erasing.erase_former_meters(_customers(args, store), store.readings, store.daily_summary)
+    erasure.receipt.write.parquet(args.output)
+
+
 def load_summaries(args: argparse.Namespace, store: Store) -> None:
     """Load daily-summary CSV files into the summary table."""
     loading.load_summary_files(_delivery(args), store)
@@ -180,6 +186,7 @@ _COMMANDS: dict[Callable[[argparse.Namespace, Store], None], tuple[str, ...]] =
     load_feed: ("--feed", "--journal", *_STREAM),
     rebucket: ("--table",),
     archive: ("--archive", "--before"),
+    erase_former: ("--customers", "--output"),
     load_summaries: _INPUT,
     search: ("--dates", "--dayparts", "--kwh", "--extreme", "--meters", "--output"),
     answer_searches: ("--requests", "--output"),

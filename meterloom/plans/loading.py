@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.functions.numbers import as_doubles
-from meterloom.jobs import archiving, loading, summarizing
+from meterloom.jobs import archiving, erasing, loading, summarizing
 from meterloom.operators import readings
 from meterloom.operators.records import SUMMARY_RECORD, rejected
-from meterloom.plans.inputs import Inputs, new_store, store_with_history
+from meterloom.plans.inputs import Inputs, new_store, store_with_history, store_with_summary
 from meterloom.plans.settings import REPORT
 from meterloom.session import side_by_side
 from meterloom.sources.tables import hourly_archive
@@ -37,6 +37,15 @@ def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(archiving.whole_history(readings, archive))
 
 
+def erase_former_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt for taking the meters that have left the customer list out of the stored history and summary."""
+    inputs = Inputs(spark, data_dir)
+    tables = side_by_side(
+        spark, lambda: store_with_history(inputs).readings, lambda: store_with_summary(inputs).daily_summary
+    )
+    return as_doubles(erasing.erase_former_meters(inputs.table("customer_meters"), *tables).receipt)
+
+
 def interval_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interval line that can't be loaded, with its reason, to send back to the supplier."""
     return rejected(Inputs(spark, data_dir).checked_lines())

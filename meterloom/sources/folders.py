@@ -101,6 +101,14 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def make(spark: SparkSession, folder: str, paths: Iterable[str]) -> None:
+    """Create the subfolders of a folder that it doesn't have yet."""
+    file_system, location = locate(spark, folder)
+    for path in paths:
+        if not file_system.mkdirs(location.suffix(f"/{path}")):
+            raise OSError(f"Could not create {path} in {folder}.")
+
+
 def move(spark: SparkSession, moved: list[str], source: str, target: str) -> None:
     """Move paths within one folder to the same paths within another, which must not have them yet."""
     file_system, _ = locate(spark, target)

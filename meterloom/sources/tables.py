@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterloom.functions.clock import DAYPARTS, is_one_of
+from meterloom.operators.joins import broadcast_if_small
 from meterloom.operators.records import LINE_ORDER
 from meterloom.sources import folders
 from meterloom.sources.catalog import LINES, SCHEMAS
@@ -106,6 +107,10 @@ class RewrittenTable(Table):
             folders.move(self.spark, new, f"{stage}/new", self.path)
             folders.move(self.spark, [write], f"{self.path}/{_STAGED}", f"{self.path}/{_REPLACED}")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders with replaced files and with those of failed writes. Between writes, they are safe to delete."""
+        return [f"{self.path}/{name}" for name in folders.existing(self.spark, self.path, [_REPLACED, _WRITING])]
+
     def _require_settled(self) -> None:
         if folders.names(self.spark, f"{self.path}/{_STAGED}", ""):
             raise RuntimeError(f"A write to {self.path} is running or was stopped. Wait for it, or run it again.")
@@ -228,6 +233,28 @@ class KeyedTable(RewrittenTable):
         """Like `upsert`, for rows with a version: a stored row stays if its version is higher."""
         self._merge(rows.to(StructType.fromDDL(self._versioned)), _names(self.version))
 
+    def remove_meters(self, meters: DataFrame) -> None:
+        """Rewrite the subfolders that hold any of these meters without their rows. A stop leaves it done or undone.
+
+        As with every write, the earlier files go to the `superseded_folders`.
+        """
+        self.recover()
+        meter, buckets = self.key[1], self.bucket_count()
+        meters, levels = broadcast_if_small(meters.select(meter).distinct()), self._levels(buckets)
+        touched = self._folders_of(self.read().join(meters, meter, "left_semi"))
+
+        def write_others(folder: str) -> None:
+            stored = self._scan(self._versioned, touched).select(_names(self._versioned))
+            others = self._with_bucket(stored.join(meters, meter, "left_anti"), buckets)
+            self._write(others.hint("rebalance", *levels), buckets, folder)
+            # A subfolder that loses all its rows must be replaced too, by an empty one.
+            folders.make(self.spark, folder, touched)
+
+        if touched:
+            self._replace(write_others, len(levels))
+        sizes = folders.sizes(self.spark, self.path, self._date_folders())
+        self._retire([name for name, size in sizes.items() if not size])
+
     def rebucket(self, buckets: int) -> None:
         """Rewrite the whole table with another number of buckets, as when the fleet has outgrown them."""
         if buckets < 1:
@@ -238,8 +265,7 @@ class KeyedTable(RewrittenTable):
     def retire_before(self, cutoff: date) -> None:
         """Take the dates before `cutoff` out of the table, one by one."""
         self.recover()
-        old = [name for name in self._date_folders() if name < f"{self.date_column}={cutoff}"]
-        folders.move(self.spark, old, self.path, f"{self.path}/{_REPLACED}/{uuid.uuid4().hex}/old")
+        self._retire([name for name in self._date_folders() if name < f"{self.date_column}={cutoff}"])
 
     def on_dates_of(self, rows: DataFrame) -> Column:
         """A filter for the dates in `rows`. The calendar bounds their number."""
@@ -250,6 +276,9 @@ class KeyedTable(RewrittenTable):
     def _versioned(self) -> str:
         return f"{self.schema}, {self.version}" if self.version else self.schema
 
+    def _retire(self, subfolders: list[str]) -> None:
+        folders.move(self.spark, subfolders, self.path, f"{self.path}/{_REPLACED}/{uuid.uuid4().hex}/old")
+
     def _date_folders(self) -> list[str]:
         return folders.names(self.spark, self.path, f"{self.date_column}=")
 
