@@ -8,7 +8,7 @@ Every text starts from the same weights, and takes a Newton step on them after e
 grow geometrically, so all texts of a batch advance together in a few steps, and none learns from another.
 """
 
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 
@@ -31,6 +31,9 @@ _STRETCH_STARTS = np.outer(2 ** np.arange(4, _POSITION_BITS - 3), [4, 5, 6, 7]).
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 
+# Contexts are looked up for a few frames at a time, whose hashes fit the processor's cache.
+_GUESS_BYTES = 2**14
+
 
 def adapted_costs(data: np.ndarray, bounds: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the bytes that some predictor has a vote on, and what each then costs in bits.
@@ -38,31 +41,37 @@ def adapted_costs(data: np.ndarray, bounds: np.ndarray, odds: np.ndarray) -> tup
     `data` holds frames end to end, two frames' worth of bytes at most. For each byte, `odds` has the corpus model's
     eight log odds in favour of the bits that occur.
     """
-    frames = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    floors = bounds[frames]
-    agreeing, repeated = _guesses(data, floors)
+    sizes = np.diff(bounds)
+    frames, floors = np.repeat(np.arange(len(sizes)), sizes), np.repeat(bounds[:-1], sizes)
+    cuts = run_starts(floors // _GUESS_BYTES)[1:]
+    guesses = (_guesses(some, own - own[0]) for some, own in zip(np.split(data, cuts), np.split(floors, cuts)))
+    agreeing, repeated = map(np.hstack, zip(*guesses))
     voted = np.flatnonzero(agreeing.max(axis=0) >= 0)
     stretches = np.searchsorted(_STRETCH_STARTS, voted - floors[voted], "right").astype(np.uint8)
     order = np.argsort(stretches, kind="stable")
     voted, costs = voted[order], []
 
-    weights = np.tile(_FIRST_WEIGHTS.ravel(), len(bounds) - 1)
+    weights = np.tile(_FIRST_WEIGHTS.ravel(), len(sizes))
     curvatures = np.full(len(weights), _FIRST_CURVATURE)
-    bit = np.arange(8, dtype=np.int8)[:, None, None]
+    bit = np.arange(8, dtype=np.int8)[:, None]
     for at in np.split(voted, run_starts(stretches[order])[1:]):
         cells = frames[at] * _FIRST_WEIGHTS.size + 2 * np.arange(len(agreeing))[:, None] + repeated.take(at, axis=1)
-        right = agreeing.take(at, axis=1)
-        # By bit, predictor and byte: 1 for the bit that occurs, -1 against it.
-        votes = (bit < right).astype(np.float32) - (bit == right)
-        mixed = odds[at].T + sum((votes * weights[cells].astype(np.float32)).swapaxes(0, 1))
-        against = np.exp(-np.clip(mixed, -80, 80), order="C")
-        costs.append(sum(np.log2(1 + against)))
-
-        error = against / (1 + against)
+        right = agreeing.take(at, axis=1)[:, None]
+        # By predictor, bit and byte: 1 for the bit that occurs, -1 against it.
+        votes = (bit < right).view(np.int8) - (bit == right).view(np.int8)
+        mixed = np.ascontiguousarray(odds[at].T)
+        for own, weight in zip(votes, weights.astype(np.float32).take(cells)):
+            mixed += own * weight
+        chances = 1 / (1 + np.exp(-np.clip(mixed, -80, 80)))
+        costs.append(-reduce(np.add, np.log2(chances)))
+
         # Votes often agree. Counting all voters in each one's curvature keeps their joint step from overshooting.
-        spread = error * (1 - error) * sum(np.abs(votes).swapaxes(0, 1))
-        curvatures += np.bincount(cells.ravel(), sum(np.abs(votes) * spread[:, None]).ravel(), len(weights))
-        gradient = np.bincount(cells.ravel(), sum(votes * error[:, None]).ravel(), len(weights))
+        error, voting = 1 - chances, np.abs(votes)
+        spread = error * chances * reduce(np.add, voting)
+        gradient = np.zeros(len(weights))
+        for own, has_voted, cell in zip(votes, voting, cells):
+            curvatures += np.bincount(cell, reduce(np.add, has_voted * spread), len(weights))
+            gradient += np.bincount(cell, reduce(np.add, own * error), len(weights))
         weights += np.clip(gradient / curvatures, -1, 1)
     return voted, np.concatenate(costs)
 
@@ -75,10 +84,10 @@ def _guesses(data: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarr
     sums = np.cumsum(terms) - terms
     agreeing, repeated = [], []
     for starts in (_previous_word_starts(data), *(positions - order for order in _ORDERS)):
-        earlier = _last_seen((sums - sums[np.maximum(starts, floors)]) * inverses)
-        right = np.where(earlier >= floors, AGREEING_BITS[data[earlier] ^ data], -1)
+        earlier = _last_seen((sums - sums.take(np.maximum(starts, floors))) * inverses)
+        right = (AGREEING_BITS.take(data.take(earlier) ^ data) + 1) * (earlier >= floors) - 1
         agreeing.append(right)
-        repeated.append(right[earlier] == 8)
+        repeated.append(right.take(earlier) == 8)
     return np.stack(agreeing), np.stack(repeated)
 
 
@@ -101,5 +110,5 @@ def _last_seen(hashes: np.ndarray) -> np.ndarray:
     keys.sort()
     positions, contexts = keys & (2**_POSITION_BITS - 1), keys >> _POSITION_BITS
     earlier = np.full(len(keys), -1)
-    earlier[positions[1:]] = np.where(contexts[1:] == contexts[:-1], positions[:-1], -1)
+    earlier[positions[1:]] = (positions[:-1] + 1) * (contexts[1:] == contexts[:-1]) - 1
     return earlier
