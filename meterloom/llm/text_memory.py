@@ -8,7 +8,7 @@ Every text starts from the same weights, and takes a Newton step on them after e
 grow geometrically, so all texts of a batch advance together in a few steps, and none learns from another.
 """
 
-from functools import cache, reduce
+from functools import reduce
 
 import numpy as np
 
@@ -29,7 +29,9 @@ _FIRST_CURVATURE = 8.0
 # After the first 64 bytes, the weights take four steps for each doubling of the text.
 _STRETCH_STARTS = np.outer(2 ** np.arange(4, _POSITION_BITS - 3), [4, 5, 6, 7]).ravel()
 
+# With the powers of a base and of its inverse, any run of bytes is hashed from running sums.
 _HASH_BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_HASH_BASE, -1, 2**64)
 
 # Contexts are looked up for a few frames at a time, whose hashes fit the processor's cache.
 _GUESS_BYTES = 2**14
@@ -79,7 +81,7 @@ def adapted_costs(data: np.ndarray, bounds: np.ndarray, odds: np.ndarray) -> tup
 def _guesses(data: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By predictor and byte: how many leading bits its guess gets right, -1 without one, and whether it is a repeat."""
     positions = np.arange(len(data))
-    powers, inverses = (values[: len(data)] for values in _powers())
+    powers, inverses = (np.cumprod(np.full(len(data), base, np.uint64)) for base in (_HASH_BASE, _INVERSE_BASE))
     terms = (data + np.uint64(1)) * powers
     sums = np.cumsum(terms) - terms
     agreeing, repeated = [], []
@@ -91,13 +93,6 @@ def _guesses(data: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.stack(agreeing), np.stack(repeated)
 
 
-@cache
-def _powers() -> list[np.ndarray]:
-    """Those of the base and of its inverse modulo 2 ** 64, by which any run of bytes is hashed from running sums."""
-    bases = _HASH_BASE, pow(_HASH_BASE, -1, 2**64)
-    return [np.cumprod(np.full(2**_POSITION_BITS, base, np.uint64)) for base in bases]
-
-
 def _previous_word_starts(data: np.ndarray) -> np.ndarray:
     """For each byte, the position after the last but one space or control character before it."""
     is_break = data <= ord(" ")
