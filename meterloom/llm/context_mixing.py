@@ -126,12 +126,14 @@ def mixing_scores(
     forecasts = _window_forecasts(_distinct_windows(docs), model)
     too_rare = rare_count_limit(forecasts, broadcast_windows)
     frequent = forecasts.where(F.col("count") > too_rare).select("window", "forecast").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(_Forecasts.of(*(part.combine_chunks() for part in frequent)))
+    frequent = _Forecasts.of(*(part.combine_chunks() for part in frequent))
+    # A broadcast refers to classes by name, and executors need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(frequent))
 
     def list_rare(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             for windows, bounds in _windows(batch["text"], FRAME_BYTES):
-                missing = np.flatnonzero(shared.value.windows.get_indexer(windows) < 0)
+                missing = np.flatnonzero(_Forecasts(*shared.value).windows.get_indexer(windows) < 0)
                 rows = np.searchsorted(bounds, missing, "right") - 1
                 asked = pd.DataFrame({"row": rows, "window": windows[missing]}).drop_duplicates().to_numpy()
                 yield pa.record_batch({"key": batch["key"].take(asked[:, 0]), "window": asked[:, 1]})
@@ -139,7 +141,7 @@ def mixing_scores(
     def score(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             rare = _Forecasts.of(*batch["rare"].flatten().flatten()) if too_rare else None
-            bits = _text_bits(batch["text"], shared.value, rare, adapt)
+            bits = _text_bits(batch["text"], _Forecasts(*shared.value), rare, adapt)
             yield batch.select(["doc_id", "text_hash", "n_bytes"]).append_column("bits", pa.array(bits))
 
     texts = keyed_texts(docs, F.octet_length(whole_text()).cast("long").alias("n_bytes"))
