@@ -50,6 +50,10 @@ _WINDOWS_PER_UPDATE = 128
 _BLOCK_BYTES = 2**22
 _WINDOWS_AT_A_TIME = 2048
 
+# Fibonacci hashing: the multiplier is 2 ** 64 divided by the golden ratio.
+_SLOT_BITS = 20
+_SLOT_MULTIPLIER = 0x9E3779B97F4A7C15
+
 # Costs are added as whole numbers, so that a text's sum doesn't depend on the batch that it is in.
 _UNITS_PER_BIT = 2**24
 
@@ -74,17 +78,34 @@ class _Prediction(NamedTuple):
     knot_shares: np.ndarray
 
 
-class _Forecasts(NamedTuple):
-    """For each of the `windows`, a row of `values`: the log odds in favour of each bit of its byte, then their cost."""
+class _Forecasts:
+    """For each of the `windows`, a row of `values`: the log odds in favour of each bit of its byte, then their cost.
+
+    Of the windows that hash to one slot, the first is found there at once and the others in the slower index.
+    So it pays to put frequent windows first.
+    """
 
-    windows: pd.Index
-    values: np.ndarray
+    def __init__(self, windows: np.ndarray, values: np.ndarray):
+        self.windows = pd.Index(windows)
+        # A window that is not found gets the place -1, where a last row of zeros stands.
+        self.values = np.pad(values[: len(windows)], ((0, 1), (0, 0)))
+        self._known = np.append(windows, -1)
+        slots, firsts = np.unique(_slots_of(self._known[:-1]), return_index=True)
+        self._places = np.full(2**_SLOT_BITS, -1, np.int32)
+        self._places[slots] = firsts
 
     @classmethod
     def of(cls, windows: pa.Array, forecasts: pa.Array) -> "_Forecasts":
-        """A window that is not found gets the place -1, where a last row of zeros stands."""
+        """From rows among which a window may be repeated."""
         distinct, firsts = np.unique(windows.to_numpy(), return_index=True)
-        return cls(pd.Index(distinct), np.pad(as_matrix(forecasts, 8 + 1)[firsts], ((0, 1), (0, 0))))
+        return cls(distinct, as_matrix(forecasts, 8 + 1)[firsts])
+
+    def places_of(self, windows: np.ndarray) -> np.ndarray:
+        """Each window's row of the values."""
+        places = self._places.take(_slots_of(windows)).astype(np.int64)
+        displaced = np.flatnonzero(self._known.take(places) != windows)
+        places[displaced] = self.windows.get_indexer(windows[displaced])
+        return places
 
 
 def train_mixing_model(training: DataFrame, learners: int = 4, rounds: int = 2) -> MixingModel:
@@ -125,23 +146,25 @@ def mixing_scores(
     """
     forecasts = _window_forecasts(_distinct_windows(docs), model)
     too_rare = rare_count_limit(forecasts, broadcast_windows)
-    frequent = forecasts.where(F.col("count") > too_rare).select("window", "forecast").toArrow()
-    frequent = _Forecasts.of(*(part.combine_chunks() for part in frequent))
+    table = forecasts.where(F.col("count") > too_rare).toArrow().sort_by([("count", "descending")])
     # A broadcast refers to classes by name, and executors need not have this package.
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(frequent))
+    arrays = table["window"].to_numpy(), as_matrix(table["forecast"].combine_chunks(), 8 + 1)
+    shared = docs.sparkSession.sparkContext.broadcast(arrays)
 
     def list_rare(batches: Batches) -> Batches:
+        frequent = _Forecasts(*shared.value)
         for batch in text_slices(batches):
             for windows, bounds in _windows(batch["text"], FRAME_BYTES):
-                missing = np.flatnonzero(_Forecasts(*shared.value).windows.get_indexer(windows) < 0)
+                missing = np.flatnonzero(frequent.places_of(windows) < 0)
                 rows = np.searchsorted(bounds, missing, "right") - 1
                 asked = pd.DataFrame({"row": rows, "window": windows[missing]}).drop_duplicates().to_numpy()
                 yield pa.record_batch({"key": batch["key"].take(asked[:, 0]), "window": asked[:, 1]})
 
     def score(batches: Batches) -> Batches:
+        frequent = _Forecasts(*shared.value)
         for batch in text_slices(batches):
             rare = _Forecasts.of(*batch["rare"].flatten().flatten()) if too_rare else None
-            bits = _text_bits(batch["text"], _Forecasts(*shared.value), rare, adapt)
+            bits = _text_bits(batch["text"], frequent, rare, adapt)
             yield batch.select(["doc_id", "text_hash", "n_bytes"]).append_column("bits", pa.array(bits))
 
     texts = keyed_texts(docs, F.octet_length(whole_text()).cast("long").alias("n_bytes"))
@@ -308,13 +331,30 @@ def _text_bits(texts: pa.Array, frequent: _Forecasts, rare: _Forecasts | None, a
     """What each text costs. Its windows that are not among the `frequent` ones must be among the `rare` ones."""
     totals = np.zeros(len(texts), np.int64)
     for windows, bounds in _windows(texts, FRAME_BYTES):
-        entries = frequent.windows.get_indexer(windows)
-        values = frequent.values.take(entries, axis=0)
-        if rare is not None:
-            values[entries < 0] = rare.values[rare.windows.get_indexer(windows[entries < 0])]
-        costs = values[:, -1].astype(np.float64)
-        if adapt:
-            voted, adapted = adapted_costs(windows.astype(np.uint8), bounds, values[:, :-1])
-            costs[voted] = adapted
+        costs = _byte_costs(windows, bounds, frequent, rare, adapt)
         totals += segment_sums(np.rint(costs * _UNITS_PER_BIT).astype(np.int64), bounds)
     return totals / _UNITS_PER_BIT
+
+
+def _byte_costs(
+    windows: np.ndarray, bounds: np.ndarray, frequent: _Forecasts, rare: _Forecasts | None, adapt: bool
+) -> np.ndarray:
+    places = frequent.places_of(windows)
+
+    def values_at(positions: np.ndarray) -> np.ndarray:
+        own = places.take(positions)
+        values = frequent.values.take(own, axis=0)
+        if rare is not None:
+            values[own < 0] = rare.values[rare.places_of(windows[positions[own < 0]])]
+        return values
+
+    costs, missing = frequent.values[places, -1], np.flatnonzero(places < 0)
+    costs[missing] = values_at(missing)[:, -1]
+    if adapt:
+        voted, adapted = adapted_costs(windows.astype(np.uint8), bounds, lambda at: values_at(at)[:, :-1])
+        costs[voted] = adapted
+    return costs
+
+
+def _slots_of(windows: np.ndarray) -> np.ndarray:
+    return (windows.view(np.uint64) * np.uint64(_SLOT_MULTIPLIER) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)

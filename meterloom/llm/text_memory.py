@@ -8,11 +8,13 @@ Every text starts from the same weights, and takes a Newton step on them after e
 grow geometrically, so all texts of a batch advance together in a few steps, and none learns from another.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 
-from meterloom.llm.batches import run_starts
+from meterloom.llm.batches import bounds_of, run_starts
 
 # A longer text is remembered in frames of this size, each of which starts afresh.
 FRAME_BYTES = 2**19
@@ -22,7 +24,7 @@ _POSITION_BITS = 20
 AGREEING_BITS = np.array([8 - difference.bit_length() for difference in range(256)], np.int8)
 
 # The contexts are the text from the start of the previous word, and the last so many bytes.
-_ORDERS = (6, 24)
+_SHORT, _LONG = 6, 24
 _FIRST_WEIGHTS = np.array([[0.1, 0.3], [0.2, 0.6], [2.0, 3.0]])
 _FIRST_CURVATURE = 8.0
 
@@ -33,77 +35,122 @@ _STRETCH_STARTS = np.outer(2 ** np.arange(4, _POSITION_BITS - 3), [4, 5, 6, 7]).
 _HASH_BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_HASH_BASE, -1, 2**64)
 
-# Contexts are looked up for a few frames at a time, whose hashes fit the processor's cache.
+# Contexts are looked up for a few frames at a time, and bytes are mixed a few at a time, to stay in the cache.
 _GUESS_BYTES = 2**14
+_MIXED_BYTES = 2**11
 
+_BITS = np.arange(8, dtype=np.int8)[:, None, None]
 
-def adapted_costs(data: np.ndarray, bounds: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def adapted_costs(
+    data: np.ndarray, bounds: np.ndarray, odds_at: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the bytes that some predictor has a vote on, and what each then costs in bits.
 
-    `data` holds frames end to end, two frames' worth of bytes at most. For each byte, `odds` has the corpus model's
-    eight log odds in favour of the bits that occur.
+    `data` holds frames end to end, two frames' worth of bytes at most. For each of some positions, `odds_at` gives
+    the corpus model's eight log odds in favour of the bits that occur there.
     """
     sizes = np.diff(bounds)
-    frames, floors = np.repeat(np.arange(len(sizes)), sizes), np.repeat(bounds[:-1], sizes)
-    cuts = run_starts(floors // _GUESS_BYTES)[1:]
-    guesses = (_guesses(some, own - own[0]) for some, own in zip(np.split(data, cuts), np.split(floors, cuts)))
-    agreeing, repeated = map(np.hstack, zip(*guesses))
+    agreeing, repeated = _guesses(data, np.unique(bounds))
     voted = np.flatnonzero(agreeing.max(axis=0) >= 0)
-    stretches = np.searchsorted(_STRETCH_STARTS, voted - floors[voted], "right").astype(np.uint8)
+    frames = np.repeat(np.arange(len(sizes)), np.diff(np.searchsorted(voted, bounds)))
+    stretches = np.searchsorted(_STRETCH_STARTS, np.arange(sizes.max()), "right").astype(np.uint8)
+    stretches = stretches.take(voted - bounds.take(frames))
     order = np.argsort(stretches, kind="stable")
-    voted, costs = voted[order], []
+    voted, first_cells = voted.take(order), frames.take(order) * _FIRST_WEIGHTS.size
+    agreeing = agreeing.take(voted, axis=1)
+    gates = 2 * np.arange(len(agreeing), dtype=np.int8)[:, None] + repeated.take(voted, axis=1)
 
-    weights = np.tile(_FIRST_WEIGHTS.ravel(), len(sizes))
+    weights, costs = np.tile(_FIRST_WEIGHTS.ravel(), len(sizes)), np.empty(len(voted), np.float32)
     curvatures = np.full(len(weights), _FIRST_CURVATURE)
-    bit = np.arange(8, dtype=np.int8)[:, None]
-    for at in np.split(voted, run_starts(stretches[order])[1:]):
-        cells = frames[at] * _FIRST_WEIGHTS.size + 2 * np.arange(len(agreeing))[:, None] + repeated.take(at, axis=1)
-        right = agreeing.take(at, axis=1)[:, None]
-        # By predictor, bit and byte: 1 for the bit that occurs, -1 against it.
-        votes = (bit < right).view(np.int8) - (bit == right).view(np.int8)
-        mixed = np.ascontiguousarray(odds[at].T)
-        for own, weight in zip(votes, weights.astype(np.float32).take(cells)):
-            mixed += own * weight
-        chances = 1 / (1 + np.exp(-np.clip(mixed, -80, 80)))
-        costs.append(-reduce(np.add, np.log2(chances)))
-
-        # Votes often agree. Counting all voters in each one's curvature keeps their joint step from overshooting.
-        error, voting = 1 - chances, np.abs(votes)
-        spread = error * chances * reduce(np.add, voting)
-        gradient = np.zeros(len(weights))
-        for own, has_voted, cell in zip(votes, voting, cells):
-            curvatures += np.bincount(cell, reduce(np.add, has_voted * spread), len(weights))
-            gradient += np.bincount(cell, reduce(np.add, own * error), len(weights))
+    for begin, end in pairwise(bounds_of(np.bincount(stretches))):
+        gradient, current = np.zeros(len(weights)), weights.astype(np.float32)
+        for first in range(begin, end, _MIXED_BYTES):
+            some = slice(first, min(first + _MIXED_BYTES, end))
+            cells = first_cells[some] + gates[:, some]
+            costs[some], slopes, bends = _mix(odds_at(voted[some]), agreeing[:, some], current.take(cells))
+            gradient += np.bincount(cells.ravel(), slopes.ravel(), len(weights))
+            curvatures += np.bincount(cells.ravel(), bends.ravel(), len(weights))
         weights += np.clip(gradient / curvatures, -1, 1)
-    return voted, np.concatenate(costs)
+    return voted, costs
+
 
+def _mix(odds: np.ndarray, agreeing: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each byte costs, and by predictor what it adds to its weight's gradient and curvature.
 
-def _guesses(data: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    Terms are added one by one, because the order in which NumPy sums an axis depends on the number of bytes.
+    """
+    # By bit, predictor and byte: 1 for the bit that occurs, -1 against it.
+    votes = ((_BITS < agreeing).view(np.int8) - (_BITS == agreeing).view(np.int8)).astype(np.float32)
+    against = reduce(np.add, (votes * -weights).swapaxes(0, 1))
+    against -= odds.T
+    chances = 1 / (1 + np.exp(np.clip(against, -80, 80, out=against), out=against))
+    error = 1 - chances
+    slopes = reduce(np.add, votes * error[:, None])
+    # Votes often agree. Counting all voters in each one's curvature keeps their joint step from overshooting.
+    voting = np.abs(votes, out=votes)
+    voting *= (error * chances * reduce(np.add, voting.swapaxes(0, 1)))[:, None]
+    return reduce(np.add, np.log(chances)) / np.float32(-np.log(2)), slopes, reduce(np.add, voting)
+
+
+def _guesses(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By predictor and byte: how many leading bits its guess gets right, -1 without one, and whether it is a repeat."""
-    positions = np.arange(len(data))
-    powers, inverses = (np.cumprod(np.full(len(data), base, np.uint64)) for base in (_HASH_BASE, _INVERSE_BASE))
-    terms = (data + np.uint64(1)) * powers
+    shape = len(_FIRST_WEIGHTS), len(data)
+    agreeing, repeated = np.full(shape, -1, np.int8), np.zeros(shape, bool)
+    groups = np.append(run_starts(bounds[:-1] // _GUESS_BYTES), len(bounds) - 1)
+    longest = np.diff(bounds[groups]).max()
+    powers, inverses = (np.cumprod(np.full(longest, base, np.uint64)) for base in (_HASH_BASE, _INVERSE_BASE))
+    for first, last in pairwise(groups):
+        span = slice(bounds[first], bounds[last])
+        some = data[span]
+        found = _recurrences(some, bounds[first : last + 1] - span.start, powers[: len(some)], inverses[: len(some)])
+        for right, again, (earlier, later) in zip(agreeing[:, span], repeated[:, span], found):
+            right[later] = AGREEING_BITS.take(some.take(earlier) ^ some.take(later))
+            again[later] = right.take(earlier) == 8
+    return agreeing, repeated
+
+
+def _recurrences(
+    data: np.ndarray, bounds: np.ndarray, powers: np.ndarray, inverses: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """By predictor, the positions whose context comes again in their frame, and where it next does.
+
+    A context can only recur if the short contexts within it do, so most word and long ones are never hashed.
+    """
+    positions, floors = np.arange(len(data)), np.repeat(bounds[:-1], np.diff(bounds))
+    # With the frame's start added to each byte, no context is met again in another frame.
+    terms = (floors * 256 + data + 1).view(np.uint64) * powers
     sums = np.cumsum(terms) - terms
-    agreeing, repeated = [], []
-    for starts in (_previous_word_starts(data), *(positions - order for order in _ORDERS)):
-        earlier = _last_seen((sums - sums.take(np.maximum(starts, floors))) * inverses)
-        right = (AGREEING_BITS.take(data.take(earlier) ^ data) + 1) * (earlier >= floors) - 1
-        agreeing.append(right)
-        repeated.append(right.take(earlier) == 8)
-    return np.stack(agreeing), np.stack(repeated)
+
+    def among(at: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _next_seen((sums.take(at) - sums.take(starts)) * inverses.take(at), at, floors)
+
+    at = np.flatnonzero(positions - floors >= _SHORT)
+    short = among(at, at - _SHORT)
+    recurs = np.zeros(len(data) + _LONG, bool)
+    recurs[short[0]] = recurs[short[1]] = True
+
+    parts = [recurs[shift : shift + len(data)] for shift in range(_SHORT, _LONG + 1, _SHORT // 2)]
+    starts = np.flatnonzero(np.logical_and.reduce(parts))
+    long = among(starts + _LONG, starts)
+
+    starts = np.maximum(_previous_word_starts(data), floors)
+    at = np.flatnonzero((positions - starts < _SHORT) | recurs[: len(data)] & recurs[_SHORT:].take(starts))
+    return [among(at, starts.take(at)), short, long]
 
 
 def _previous_word_starts(data: np.ndarray) -> np.ndarray:
     """For each byte, the position after the last but one space or control character before it."""
-    is_break = data <= ord(" ")
-    return np.concatenate([[0, 0], np.flatnonzero(is_break) + 1])[np.cumsum(is_break) - is_break]
+    edges = np.concatenate([[0, 0], np.flatnonzero(data <= ord(" ")) + 1, [len(data)]])
+    return np.repeat(edges[:-2], edges[2:] - edges[1:-1])
 
 
-def _last_seen(hashes: np.ndarray) -> np.ndarray:
-    """For each position, the latest earlier one whose hash has the same leading bits, or -1."""
-    keys = hashes.view(np.int64) >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes))
+def _next_seen(hashes: np.ndarray, positions: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a position and the next one of its frame whose hash has the same leading bits."""
+    keys = hashes.view(np.int64) & -(2**_POSITION_BITS) | positions
     keys.sort()
-    positions, contexts = keys & (2**_POSITION_BITS - 1), keys >> _POSITION_BITS
-    earlier = np.full(len(keys), -1)
-    earlier[positions[1:]] = (positions[:-1] + 1) * (contexts[1:] == contexts[:-1]) - 1
-    return earlier
+    pairs = np.flatnonzero((keys[1:] ^ keys[:-1]).view(np.uint64) < 2**_POSITION_BITS)
+    keys &= 2**_POSITION_BITS - 1
+    earlier, later = keys.take(pairs), keys[1:].take(pairs)
+    is_near = earlier >= floors.take(later)
+    return earlier[is_near], later[is_near]

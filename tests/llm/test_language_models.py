@@ -133,6 +133,15 @@ def test_adapting_equals_a_walk_through_each_text_bit_by_bit(spark, model, monke
     assert context_mixing._text_bits(pa.array(texts), known, None, adapt=True) == pytest.approx(expected, rel=1e-5)
 
 
+def test_adapted_costs_do_not_depend_on_the_other_texts_of_a_batch_or_on_crowded_slots(spark, model, monkeypatch):
+    texts = pa.array([prose(number, 5 + number**2) * (1 + number % 3) for number in range(40)])
+    known = forecasts_of(spark, model, texts.to_pylist())
+    alone = [context_mixing._text_bits(texts[at : at + 1], known, None, adapt=True)[0] for at in range(len(texts))]
+    monkeypatch.setattr(context_mixing, "_SLOT_BITS", 3)
+    crowded = context_mixing._Forecasts(known.windows, known.values)
+    assert context_mixing._text_bits(texts, crowded, None, adapt=True).tolist() == alone
+
+
 def test_a_second_copy_costs_little_within_a_text_but_teaches_no_other_text(spark, model):
     passage = prose(2000, 300)
     docs = documents(spark, enumerate([passage, f"{passage} {passage}", passage])).coalesce(1)

@@ -10,7 +10,8 @@ from meterloom.llm.text_memory import adapted_costs
 def test_adapting_runs_in_a_worker_that_cannot_import_the_library(tmp_path):
     def total() -> float:
         data = np.frombuffer(b"to be or not " * 20, np.uint8)
-        return float(adapted_costs(data, np.array([0, len(data)]), np.zeros((len(data), 8), np.float32))[1].sum())
+        _, costs = adapted_costs(data, np.array([0, len(data)]), lambda at: np.zeros((len(at), 8), np.float32))
+        return float(costs.sum())
 
     worker = "import pickle, sys; sys.modules['meterloom'] = None; print(pickle.load(sys.stdin.buffer)())"
     printed = subprocess.check_output([sys.executable, "-c", worker], input=cloudpickle.dumps(total), cwd=tmp_path)
