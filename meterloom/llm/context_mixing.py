@@ -114,22 +114,10 @@ def train_mixing_model(training: DataFrame, learners: int = 4, rounds: int = 2)
     The counts have a row for each context that occurs, without limit. The windows then stream once, in random order,
     past parallel `learners`, in that many `rounds`. After a round the learners are averaged, and all go on from there.
     """
-    if min(learners, rounds) < 1:
-        raise ValueError("Training takes at least one learner and one round.")
+    _check_schedule(learners, rounds)
     windows = _distinct_windows(training)
     counts = _count_contexts(windows)
-    (mean,) = windows.agg(F.avg("count")).first()
-    # A frequent window is met in several equal portions.
-    portions = F.ceil(F.col("count") / (mean or 1))
-    cases = _with_agreements(windows, counts).withColumn("portion", F.explode(F.sequence(F.lit(1), portions)))
-    turn, times = F.xxhash64("window", "portion").alias("turn"), (F.col("count") / portions).alias("times")
-    cases = written(cases.select("window", "agreements", turn, times), "cases")
-    parameters = _initial_parameters()
-    squares = np.ones(len(parameters))
-    for number in range(rounds):
-        shares = cases.where(F.pmod("turn", F.lit(rounds)) == number).repartition(learners, "turn")
-        parameters, squares = _learn_round(shares.sortWithinPartitions("turn"), parameters, squares)
-    return MixingModel(counts, parameters.astype(np.float32))
+    return MixingModel(counts, _learn(written(_with_agreements(windows, counts), "cases"), learners, rounds))
 
 
 def mixing_scores(
@@ -144,7 +132,38 @@ def mixing_scores(
     At most `broadcast_windows` frequent windows are looked up where the text is, so that none is ever a shuffle key.
     The others are joined, once for each text that has them. The scores are the same either way.
     """
-    forecasts = _window_forecasts(_distinct_windows(docs), model)
+    return _score_texts(docs, _window_forecasts(_distinct_windows(docs), model), broadcast_windows, adapt)
+
+
+def corpus_scores(
+    docs: DataFrame,
+    held_out: Column,
+    learners: int = 4,
+    rounds: int = 2,
+    broadcast_windows: int = 2**20,
+    adapt: bool = False,
+) -> DataFrame:
+    """The `mixing_scores` of all rows under a model trained on those that are not `held_out`; null is not.
+
+    It is cheaper than the two steps, because each text's windows are counted once and meet their contexts once.
+    """
+    _check_schedule(learners, rounds)
+    held_out = held_out.eqNullSafe(True)
+    trained = _distinct_windows(docs.where(~held_out))
+    others = _partly_counted_windows(docs.where(held_out))
+    both = trained.withColumn("trained", F.col("count")).unionByName(others, allowMissingColumns=True)
+    windows = both.groupBy("window").agg(*(F.sum(name).alias(name) for name in ("count", "trained")))
+    cases = written(_with_agreements(written(windows, "windows"), _count_contexts(trained)), "cases")
+    parameters = _learn(cases.dropna(subset="trained").withColumn("count", F.col("trained")), learners, rounds)
+    return _score_texts(docs, _foresee(cases, parameters), broadcast_windows, adapt)
+
+
+def _check_schedule(learners: int, rounds: int) -> None:
+    if min(learners, rounds) < 1:
+        raise ValueError("Training takes at least one learner and one round.")
+
+
+def _score_texts(docs: DataFrame, forecasts: DataFrame, broadcast_windows: int, adapt: bool) -> DataFrame:
     too_rare = rare_count_limit(forecasts, broadcast_windows)
     table = forecasts.where(F.col("count") > too_rare).toArrow().sort_by([("count", "descending")])
     # A broadcast refers to classes by name, and executors need not have this package.
@@ -203,9 +222,12 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch(list(np.unique(windows, return_counts=True)), ["window", "count"])
 
 
+def _partly_counted_windows(docs: DataFrame) -> DataFrame:
+    return map_batches(keyed_texts(docs).select("text"), _count_windows, "window long, count long")
+
+
 def _distinct_windows(docs: DataFrame) -> DataFrame:
-    partial = map_batches(keyed_texts(docs).select("text"), _count_windows, "window long, count long")
-    return written(partial.groupBy("window").agg(F.sum("count").alias("count")), "windows")
+    return written(_partly_counted_windows(docs).groupBy("window").agg(F.sum("count").alias("count")), "windows")
 
 
 def _grams(windows: DataFrame) -> DataFrame:
@@ -237,7 +259,7 @@ def _with_agreements(windows: DataFrame, counts: DataFrame) -> DataFrame:
     tallied = written(map_batches(asked, _tally, "gram long, windows long, agreements array<float>"), "grams")
     by_predictor = F.sort_array(F.collect_list(F.struct("gram", "agreements")))["agreements"]
     joined = join_groups(grams, tallied, "gram", "windows")
-    return joined.groupBy("window", "count").agg(F.flatten(by_predictor).alias("agreements"))
+    return joined.groupBy(windows.columns).agg(F.flatten(by_predictor).alias("agreements"))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,6 +300,22 @@ def _initial_parameters() -> np.ndarray:
     return np.concatenate([np.full(_WEIGHTS, 1 / len(_CONTEXTS)), np.zeros(256 * _KNOTS)])
 
 
+def _learn(cases: DataFrame, learners: int, rounds: int) -> np.ndarray:
+    """The parameters that stored windows, with their counts and agreements, teach."""
+    (mean,) = cases.agg(F.avg("count")).first()
+    # A frequent window is met in several equal portions.
+    portions = F.ceil(F.col("count") / (mean or 1))
+    cases = cases.withColumn("portion", F.explode(F.sequence(F.lit(1), portions)))
+    turn, times = F.xxhash64("window", "portion").alias("turn"), (F.col("count") / portions).alias("times")
+    cases = cases.select("window", "agreements", turn, times)
+    parameters = _initial_parameters()
+    squares = np.ones(len(parameters))
+    for number in range(rounds):
+        shares = cases.where(F.pmod("turn", F.lit(rounds)) == number).repartition(learners, "turn")
+        parameters, squares = _learn_round(shares.sortWithinPartitions("turn"), parameters, squares)
+    return parameters.astype(np.float32)
+
+
 def _learn_round(shares: DataFrame, parameters: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each partition goes on with AdaGrad from these parameters and sums of squared gradients. Returns their means."""
 
@@ -313,8 +351,10 @@ def _evenly_cut(batches: Batches, size: int) -> Batches:
 
 def _window_forecasts(windows: DataFrame, model: MixingModel) -> DataFrame:
     """The windows and their counts with the `forecast` of each one's last byte, as in `_Forecasts`."""
-    parameters = model.parameters
+    return _foresee(_with_agreements(windows, model.counts), model.parameters)
+
 
+def _foresee(cases: DataFrame, parameters: np.ndarray) -> DataFrame:
     def foresee(batches: Batches) -> Batches:
         for some in _evenly_cut(batches, _WINDOWS_AT_A_TIME):
             made = _predict(some["window"].to_numpy(), _agreements_of(some), parameters)
@@ -324,7 +364,7 @@ def _window_forecasts(windows: DataFrame, model: MixingModel) -> DataFrame:
             yield some.select(["window", "count"]).append_column("forecast", forecasts)
 
     schema = "window long, count long, forecast array<float>"
-    return written(map_batches(_with_agreements(windows, model.counts), foresee, schema), "forecasts")
+    return written(map_batches(cases, foresee, schema), "forecasts")
 
 
 def _text_bits(texts: pa.Array, frequent: _Forecasts, rare: _Forecasts | None, adapt: bool) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.llm.chosen_paths import Similarity
-from meterloom.llm.context_mixing import mixing_scores, train_mixing_model
+from meterloom.llm.context_mixing import corpus_scores
 from meterloom.llm.corpus import document_key, whole_text
 from meterloom.llm.decontamination import find_leaks
 from meterloom.llm.exact_dedup import exact_copies
@@ -126,7 +126,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
     training = docs.where(~held_out)
-    mixed = mixing_scores(docs, train_mixing_model(training), adapt=True).groupBy(document_key()).agg(
+    mixed = corpus_scores(docs, held_out, adapt=True).groupBy(document_key()).agg(
         (-math.log10(2) * F.min("bits")).alias("score"), F.min("bits_per_byte").alias("bits_per_byte")
     )
     return lookup_join(unigram_scores(docs, training).select("*", document_key()), mixed, ["key"]).select(

@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from meterloom.llm import context_mixing, queries
-from meterloom.llm.context_mixing import MixingModel, mixing_scores, train_mixing_model
+from meterloom.llm.context_mixing import MixingModel, corpus_scores, mixing_scores, train_mixing_model
 from meterloom.llm.unigram import unigram_scores
 from tests.llm.support import ODD_ROWS, documents, lower_words, prose
 
@@ -190,6 +191,14 @@ def test_mixing_scores_of_odd_rows_whatever_is_broadcast(odd_docs, model, adapt)
     assert joined == split == broadcast and broadcast.total() == len(ODD_ROWS)
 
 
+def test_training_and_scoring_in_one_go_equals_the_two_steps(odd_docs):
+    held_out = F.when(F.col("doc_id") % 3 != 1, F.col("doc_id") % 3 == 0)
+    apart = mixing_scores(odd_docs, train_mixing_model(odd_docs.where(~held_out.eqNullSafe(True))), adapt=True)
+    together = corpus_scores(odd_docs, held_out, adapt=True)
+    expected, found = ([row.bits for row in rows.sort("doc_id", "text_hash").collect()] for rows in (apart, together))
+    assert found == pytest.approx(expected, rel=1e-6) and len(found) == len(ODD_ROWS)
+
+
 def test_without_training_every_byte_costs_eight_bits_and_every_word_nothing(odd_docs, no_docs):
     scores = mixing_scores(odd_docs, train_mixing_model(no_docs)).collect()
     assert [row.bits_per_byte for row in scores] == pytest.approx([8] * len(ODD_ROWS))
