@@ -4,9 +4,9 @@ A spell is a run of deliveries with no more than the allowed pause between them.
 spells' `edges`, start and end in turn, in microseconds. Its silences are the gaps between the spells.
 """
 
-import json
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from meterloom.functions.clock import from_micros, to_micros
 from meterloom.operators.ordering import latest_rows
 from meterloom.operators.records import valid_records
-from meterloom.streaming.state import combine_locally
+from meterloom.streaming.state import combine_locally, unpack_arrays
 from meterloom.streaming.tables import FoldedTable, LiveTable
 
 _HOUR_MICROS = 3_600_000_000
@@ -34,19 +34,19 @@ def live_silences(raw_records: DataFrame, path: str, hours: int = 36) -> LiveTab
     enough past a meter's last delivery, and the meter's next delivery closes it.
     """
     pause = hours * _HOUR_MICROS
-    revisions = (
+    tracked = (
         _spells(valid_records(raw_records), pause)
         .withWatermark("feed_time", f"{hours} hours")
         .groupBy("meter_id")
         .applyInPandasWithState(
             lambda key, arrivals, state: _track_spells(key[0], arrivals, state, pause),
-            "meter_id string, revision bigint, quiet boolean, edges string",
+            "meter_id string, revision bigint, quiet boolean, packed binary",
             "revision bigint, quiet boolean, edges array<bigint>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
-        .withColumn("edges", F.from_json("edges", "array<bigint>"))
     )
+    revisions = unpack_arrays(tracked, ["edges"])
     return FoldedTable(
         path, revisions, lambda rows: latest_rows(rows, ["meter_id"], ["revision"]), lambda rows: _silences(rows, pause)
     )
@@ -81,8 +81,8 @@ def _track_spells(
     if not quiet:
         state.setTimeoutTimestamp(timeout)
     if quiet or was_quiet or edges[1:-1] != known[1:-1] or meter_id == _WHOLE_FEED:
-        # Spark can't return an array from here unless every key returns a row, so the edges leave as JSON.
-        yield pd.DataFrame([{"meter_id": meter_id, "revision": revision, "quiet": quiet, "edges": json.dumps(edges)}])
+        packed = np.array(edges, "<i8").tobytes()
+        yield pd.DataFrame([{"meter_id": meter_id, "revision": revision, "quiet": quiet, "packed": packed}])
 
 
 def _joined(spells: Iterable[tuple[int, int]], pause: int) -> list[int]:

@@ -1,6 +1,7 @@
 """Live tables after each of a few hand-made deliveries. The stream is stopped and restarted between them."""
 
 import itertools
+import struct
 import time
 from contextlib import closing
 from datetime import date, datetime, timedelta
@@ -15,6 +16,7 @@ from meterloom.operators.lookback import LookBack
 from meterloom.sources.tables import Store
 from meterloom.streaming import feed, silences, usage
 from meterloom.streaming.loads import LiveReadings
+from meterloom.streaming.state import unpack_arrays
 from meterloom.streaming.tables import RevisedTable, summed_table
 from tests.feeds import Feed
 from tests.support import frame, raw_record, readings_of, rows_of, stopped_after_moves
@@ -152,6 +154,15 @@ def test_a_stream_does_not_start_while_the_clock_is_behind_its_last_batch(record
         table.start()
 
 
+def test_packed_arrays_keep_their_lengths_gaps_and_extreme_values(spark):
+    numbers = {1: [], 2: [2**63 - 1, -(2**63)], 3: [0, -(2**63), 1 - 2**63, 7]}
+    rows = [(key, struct.pack(f"<{len(own)}q", *own)) for key, own in numbers.items()]
+    packed = spark.createDataFrame(rows, "key int, packed binary").coalesce(1)
+    expected = [(1, [], []), (2, [2**63 - 1], [None]), (3, [0, None], [1 - 2**63, 7])]
+    assert unpack_arrays(packed, ["old", "new"]).collect() == expected
+    assert unpack_arrays(packed.where("key > 3"), ["old", "new"]).isEmpty()
+
+
 def test_daily_totals_take_corrections_but_not_repeats_or_older_versions(records, path):
     table = usage.live_daily_usage(records.stream, path)
     others = [raw_record(100 + number, f"other {number}", DAY, 0, 1) for number in range(6)]
