@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import quotient
 from meterloom.models.degree_days import cooling_degrees, heating_degrees
-from meterloom.operators.weather import with_temperature
+from meterloom.operators.weather import with_temperature_by_meter
 
 BALANCE_POINTS = (55, 60, 65)
 
@@ -37,7 +37,7 @@ def with_terms(days: DataFrame, temperatures: DataFrame) -> DataFrame:
     terms = F.array(F.lit(1.0), (F.weekday("usage_date") >= 5).cast("double"), *degrees)
     # There is one mean per date, so the calendar bounds the broadcast.
     return (
-        with_temperature(days, temperatures)
+        with_temperature_by_meter(days, temperatures)
         .join(F.broadcast(date_means), "usage_date", "left")
         .withColumn("avg_temp", F.coalesce("avg_temp", "mean_temp", F.lit(float(np.mean(BALANCE_POINTS)))))
         .select(*days.columns, terms.alias("terms"))

@@ -90,3 +90,24 @@ def test_the_coincident_peak_reads_the_records_once(spark, sample_tables):
     result = consumption.coincident_peak(spark, sample_tables)
     result.collect()
     assert "ReusedExchange" in plan_of(result)
+
+
+@pytest.fixture
+def broadcast_keys(spark, sample_tables, configure):
+    """Gives the join keys by which a query broadcasts, in a session that trusts file sizes as Spark does by default."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+
+    def keys_of(query) -> str:
+        plans, kind = [], type(spark.range(0))
+        checkpoint = kind.checkpoint
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(kind, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+            plans.append(plan_of(query(spark, sample_tables)))
+        return " ".join(re.findall(r"\) BroadcastHashJoin.*\nLeft keys (.*)", "".join(plans)))
+
+    return keys_of
+
+
+@pytest.mark.parametrize("query", [models.end_use_split, models.weather_regression, consumption.usage_by_temperature])
+def test_days_get_their_temperature_without_a_broadcast(broadcast_keys, query):
+    assert "meter_id" not in broadcast_keys(query)
