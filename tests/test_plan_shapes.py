@@ -111,3 +111,7 @@ def broadcast_keys(spark, sample_tables, configure):
 @pytest.mark.parametrize("query", [models.end_use_split, models.weather_regression, consumption.usage_by_temperature])
 def test_days_get_their_temperature_without_a_broadcast(broadcast_keys, query):
     assert "meter_id" not in broadcast_keys(query)
+
+
+def test_the_nearest_temperature_is_found_without_a_broadcast(broadcast_keys):
+    assert "meter_id" not in broadcast_keys(quality.fill_missing_temperature)
