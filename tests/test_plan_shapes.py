@@ -115,3 +115,7 @@ def test_days_get_their_temperature_without_a_broadcast(broadcast_keys, query):
 
 def test_the_nearest_temperature_is_found_without_a_broadcast(broadcast_keys):
     assert "meter_id" not in broadcast_keys(quality.fill_missing_temperature)
+
+
+def test_meters_are_ranked_for_inspection_without_broadcasting_their_weather(broadcast_keys):
+    assert "meter_id" not in broadcast_keys(models.irregular_meter_scores)
