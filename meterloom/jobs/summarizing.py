@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.numbers import or_zero
 from meterloom.operators.baselines import weekday_baseline
 from meterloom.operators.customers import MeterChoice, listed_meters, of_listed_accounts, of_meters
+from meterloom.operators.joins import never_broadcast
 from meterloom.operators.lookback import LookBack, lookback_usage
 from meterloom.operators.readings import METER_DAY, daily_totals, rounded_daily_totals, touched_daily_totals
 from meterloom.operators.settlement import hourly_load
@@ -69,8 +70,8 @@ def summarize_with_weather(
     store.daily_summary.recover()
     if store.daily_summary.exists():
         stored = store.daily_summary.read().where(F.col("period_date").between(*lookback.span))
-        warmed = stored.join(temperatures, METER_PERIOD, "left_semi").join(steps, METER_PERIOD, "left_anti")
-        steps = steps.unionByName(warmed)
+        warmed = stored.join(never_broadcast(temperatures), METER_PERIOD, "left_semi")
+        steps = steps.unionByName(warmed.join(never_broadcast(steps), METER_PERIOD, "left_anti"))
     store.daily_summary.upsert(apply_temperatures(steps, temperatures, "full"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import as_doubles
 from meterloom.jobs import searching, summarizing
+from meterloom.operators.joins import never_broadcast
 from meterloom.operators.lookback import answer_lookbacks, requested_spans
 from meterloom.operators.readings import daily_totals, rounded_daily_totals
 from meterloom.operators.summary import SUMMARY_COLUMNS, summary_ranges
@@ -55,7 +56,7 @@ def merge_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = summarizing.merge_weather(weather, customers, REPORT, store)
     changes = changed.select(*METER_PERIOD, "old_avg_temp", F.lit(True).alias("changed"))
     old = F.when(F.col("changed"), F.col("old_avg_temp")).otherwise(F.col("avg_temp"))
-    stored = store.daily_summary.read().join(changes, METER_PERIOD, "left")
+    stored = store.daily_summary.read().join(never_broadcast(changes), METER_PERIOD, "left")
     return as_doubles(stored.select(*SUMMARY_COLUMNS, old.alias("old_avg_temp")))
 
 

@@ -119,3 +119,7 @@ def test_the_nearest_temperature_is_found_without_a_broadcast(broadcast_keys):
 
 def test_meters_are_ranked_for_inspection_without_broadcasting_their_weather(broadcast_keys):
     assert "meter_id" not in broadcast_keys(models.irregular_meter_scores)
+
+
+def test_weather_is_merged_without_broadcasting_meter_days(broadcast_keys):
+    assert "meter_id" not in broadcast_keys(summaries.merge_weather)
