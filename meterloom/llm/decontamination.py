@@ -32,7 +32,6 @@ from meterloom.llm.latent_search import (
     passages_of,
     plain_words,
     terms_of,
-    weigh_and_sample,
 )
 from meterloom.llm.quotes import QuoteIndex
 from meterloom.llm.words import Words
@@ -62,8 +61,8 @@ _LEAKS = pa.schema(
 class LeakSearch:
     """The settings of a search for leaks.
 
-    One space of `rank` dimensions is fitted on the benchmark and at most `sample_passages` of the corpus; IDF and
-    search cover all of it. The benchmark is broadcast in blocks of about `block_bytes`, with one pass for each; they
+    One space of `rank` dimensions is fitted on the benchmark and every passage of the corpus, which IDF and
+    search cover as well. The benchmark is broadcast in blocks of about `block_bytes`, with one pass for each; they
     don't change the result. `most` and `some` are the shares of an item's weight that the module's description speaks
     of. Unless all is in order and the stated answer is there, the words found must also weigh `min_weight`: words
     whose IDFs add up to w meet by chance in about one of e ** w passages.
@@ -73,7 +72,6 @@ class LeakSearch:
     """
 
     rank: int = 128
-    sample_passages: int = 30_000
     block_bytes: int = 2**21
     min_cosine: float = 0.3
     most: float = 0.6
@@ -98,10 +96,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     ).distinct()
     (size,) = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + _ITEM_OVERHEAD_BYTES)).first()
     blocks = (size or 0) // search.block_bytes + 1
-    asked = written(passages_of(items), "items")
-    if asked.isEmpty():
+    items = written(items, "items")
+    if passages_of(items).isEmpty():
         return docs.sparkSession.createDataFrame(_LEAKS.empty_table())
-    space = fit_space(*weigh_and_sample(texts, search.sample_passages), asked, search.rank)
+    space = fit_space(texts, items, search.rank)
     shared_space = docs.sparkSession.sparkContext.broadcast(astuple(space))
     block_of_item = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
     found = (

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from meterloom.llm.batches import accumulate, bounds_of, map_batches, ranges, run_starts, text_slices
 from meterloom.llm.words import Words, split_words
-from meterloom.models.arrays import as_matrix
-from meterloom.workspace import written
 
 PASSAGE_WORDS = 32
 STRIDE = PASSAGE_WORDS // 2
@@ -26,7 +24,7 @@ _TERMS = 2**20
 _FREQUENT_TERMS = 8192
 _OVERSAMPLING = 8
 _POWER_ITERATIONS = 2
-_PASSAGES_PER_TASK = 10_000
+_ENTRIES_PER_RUN = 16
 _PASSAGES_AT_A_TIME = 512
 _SIGNATURE_SLOTS = 2048
 
@@ -103,21 +101,15 @@ def cut_passages(words: Words) -> Passages:
     return Passages(terms, np.repeat(np.arange(len(lengths)), counts), ranges(0, counts) * STRIDE)
 
 
-def weigh_and_sample(texts: DataFrame, sample_size: int) -> tuple[np.ndarray, DataFrame]:
-    """Each term's IDF over all passages of all `texts`, and the terms of at most `sample_size` random passages."""
+def passage_counts(texts: DataFrame) -> np.ndarray:
+    """How many of all the texts' passages hold each term. In the place of term 0 is the number of passages."""
 
     def add(frequencies: np.ndarray, batch: pa.RecordBatch) -> None:
         for terms in _passage_terms([batch]):
             np.add.at(frequencies, terms[terms > 0], 1.0)
             frequencies[0] += len(terms)
 
-    frequencies = accumulate(texts.select("text"), add, (_TERMS,))
-    passages = frequencies[0]
-    idf = np.log((passages + 2) / (frequencies + 1)).astype(np.float16)
-    idf[0] = 0
-    luck = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(2**52)) / 2**52
-    drawn = texts.where(luck < 4 * sample_size / (passages + 1))
-    return idf, written(passages_of(drawn).orderBy(F.xxhash64("terms")).limit(sample_size), "sample")
+    return accumulate(texts.select("text"), add, (_TERMS,))
 
 
 def passages_of(texts: DataFrame) -> DataFrame:
@@ -125,20 +117,20 @@ def passages_of(texts: DataFrame) -> DataFrame:
     return map_batches(texts.select("text"), lambda rows: map(_as_batch, _passage_terms(rows)), "terms array<int>")
 
 
-def fit_space(idf: np.ndarray, sample: DataFrame, queries: DataFrame, rank: int) -> LatentSpace:
-    """The leading right singular vectors of the TF-IDF matrix of the sampled passages and the queries.
+def fit_space(texts: DataFrame, queries: DataFrame, rank: int) -> LatentSpace:
+    """The leading right singular vectors of the TF-IDF matrix of all passages of the `texts` and the `queries`.
 
-    The queries together weigh as much as the sample, so that the space can tell them apart. Its terms are theirs
-    and the corpus's most frequent ones. The matrix stays distributed; only its products with the basis are summed.
+    The queries together weigh as much as the corpus, so that the space can tell them apart. Its terms are theirs
+    and the corpus's most frequent ones. The matrix stays distributed; only its products with the basis are summed,
+    in one pass over the texts each.
     """
-    sampled, asked = sample.count(), queries.count()
-    emphasis = max(sampled / asked, 1.0)
-    matrix = sample.withColumn("emphasis", F.lit(1.0)).union(queries.withColumn("emphasis", F.lit(emphasis)))
-    matrix = matrix.repartition((sampled + asked) // _PASSAGES_PER_TASK + 1)
-
-    # Terms are hashed, which bounds the number of distinct ones.
-    own_terms = queries.select(F.explode("terms")).distinct().toArrow()[0].to_numpy()
-    terms = np.union1d(own_terms, np.argsort(idf, kind="stable")[:_FREQUENT_TERMS])
+    counts, asked = passage_counts(texts), passage_counts(queries)
+    idf = np.log((counts[0] + 2) / (counts + 1)).astype(np.float16)
+    idf[0] = 0
+    emphasis = F.lit(float(max(counts[0] / asked[0], 1)))
+    matrix = texts.select("text", F.lit(1.0).alias("emphasis")).union(queries.select("text", emphasis))
+
+    terms = np.union1d(np.flatnonzero(asked), np.argsort(idf, kind="stable")[:_FREQUENT_TERMS])
     image = np.random.default_rng(0).standard_normal((len(terms), rank + _OVERSAMPLING))
     for _ in range(_POWER_ITERATIONS + 1):
         basis = np.pad(np.linalg.qr(image[1:]).Q, ((1, 0), (0, 0))).astype(np.float32)
@@ -193,20 +185,33 @@ def _gram_product(matrix: DataFrame, space: LatentSpace) -> np.ndarray:
 
     def add(image: np.ndarray, batch: pa.RecordBatch) -> None:
         space = LatentSpace(*shared.value)
-        for some in _portions(len(batch)):
-            terms = as_matrix(batch["terms"][some], PASSAGE_WORDS)
-            points = space.embed(terms) * batch["emphasis"][some].to_numpy()[:, None]
-            rows, weights = space.rows[terms].ravel(), space.weights(terms).ravel()
-            entries = np.argsort(rows)
-            firsts = run_starts(rows[entries])
-            shares = points[entries // PASSAGE_WORDS] * weights[entries, None]
-            image[rows[entries[firsts]]] += np.add.reduceat(shares, firsts)
+        for part in text_slices([batch]):
+            terms, owners, _ = cut_passages(plain_words(part["text"]))
+            if len(terms):
+                points = np.concatenate([space.embed(terms[some]) for some in _portions(len(terms))])
+                weights = space.weights(terms) * part["emphasis"].to_numpy()[owners, None]
+                _add_transposed(image, space.rows[terms].ravel(), weights.ravel(), points)
 
     image = accumulate(matrix, add, space.basis.shape, np.float32)
     shared.destroy()
     return image
 
 
+def _add_transposed(image: np.ndarray, rows: np.ndarray, weights: np.ndarray, points: np.ndarray) -> None:
+    """Add each passage's weighted point to its terms' rows. Padded to runs of one length, that is a matrix product."""
+    sizes = np.bincount(rows)
+    entries = np.argsort(rows.astype(np.min_scalar_type(len(image))), kind="stable")[sizes[0] :]
+    sizes[0] = 0
+    runs = -(-sizes // _ENTRIES_PER_RUN)
+    targets, places = np.repeat(np.arange(len(runs)), runs), ranges(bounds_of(runs)[:-1] * _ENTRIES_PER_RUN, sizes)
+    sources, shares = (np.zeros((len(targets), _ENTRIES_PER_RUN), kind) for kind in (np.intp, np.float32))
+    sources.ravel()[places], shares.ravel()[places] = entries // PASSAGE_WORDS, weights[entries]
+    for some in _portions(len(targets)):
+        sums = np.matmul(shares[some, None, :], points.take(sources[some], axis=0))[:, 0]
+        firsts = run_starts(targets[some])
+        image[targets[some][firsts]] += np.add.reduceat(sums, firsts)
+
+
 def _passage_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (cut_passages(plain_words(part["text"])).terms for part in text_slices(batches))
 

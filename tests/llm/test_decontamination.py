@@ -6,17 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterloom.llm import queries
+from meterloom.llm import decontamination, queries
 from meterloom.llm.corpus import keyed_texts
 from meterloom.llm.decontamination import LeakSearch, common_subsequence_weight, drop_contaminated, find_leaks
-from meterloom.llm.latent_search import (
-    CosineSearch,
-    cut_passages,
-    fit_space,
-    passages_of,
-    plain_words,
-    weigh_and_sample,
-)
+from meterloom.llm.latent_search import CosineSearch, cut_passages, fit_space, plain_words
 from tests.llm.support import ODD_ROWS, documents, edited, prose
 
 
@@ -103,10 +96,9 @@ def test_the_space_is_nearly_the_exact_svd_and_search_recalls_what_brute_force_f
     items = [prose(7000 + number, 48) for number in range(150)]
     texts = [f"{prose(seed, seed % 40)} {edited(item, seed % 30, seed)}" for seed, item in enumerate(items * 3)]
     asked, terms = passage_terms(items), passage_terms(texts)
-    idf, sample = weigh_and_sample(keyed_texts(documents(spark, enumerate(texts))), len(asked))
-    space = fit_space(idf, sample, passages_of(benchmark_of(spark, enumerate(items))), 128)
+    space = fit_space(keyed_texts(documents(spark, enumerate(texts))), benchmark_of(spark, enumerate(items)), 128)
 
-    fitted = tf_idf_matrix(space, np.vstack([asked, [row.terms for row in sample.collect()]]))
+    fitted = np.vstack([tf_idf_matrix(space, asked) * (len(terms) / len(asked)) ** 0.5, tf_idf_matrix(space, terms)])
     best_energy = np.linalg.eigvalsh(fitted @ fitted.T)[-128:].sum()
     assert np.square(fitted @ space.basis[1:]).sum() >= 0.85 * best_energy
 
@@ -116,6 +108,16 @@ def test_the_space_is_nearly_the_exact_svd_and_search_recalls_what_brute_force_f
     assert len(hits) >= 0.9 * (cosines >= 0.3).sum() > 1000
 
 
+def test_every_passage_of_a_large_corpus_enters_the_space(spark, monkeypatch):
+    spaces = []
+    monkeypatch.setattr(decontamination, "fit_space", lambda *given: spaces.append(fit_space(*given)) or spaces[0])
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "concat('left', id % 5, ' right', id % 7) AS text")
+    find_leaks(docs, benchmark_of(spark, [(1, "zorbic flanges")]))
+    # Passages have length 1, so the energies of all axes add up to their number, and to as much for the benchmark.
+    scales = spaces[0].scales
+    assert (scales[scales > 0] ** -2).sum() == pytest.approx(2 * 50_000, rel=1e-3)
+
+
 def test_edited_short_items_and_items_without_spaces_are_found(spark):
     unspaced = "在下面四个选项里哪一个最能说明河流上游的森林减少以后下游城市为什么更容易发生洪水"
     items = [(1, "Which zorbic flange quivers wetly?", "The seventh"), (2, f"{unspaced}？", None)]
@@ -140,7 +142,7 @@ def test_the_search_alone_finds_paraphrases_among_thousands_of_items_from_few_ca
     assert len(leaks) >= 0.9 * len(planted)
     assert all(leak.doc_id == leak.item_id and leak.found_by == "search" for leak in leaks)
 
-    space = fit_space(*weigh_and_sample(keyed_texts(docs), 30_000), passages_of(benchmark), LeakSearch.rank)
+    space = fit_space(keyed_texts(docs), benchmark, LeakSearch.rank)
     asked, terms = passage_terms(items), passage_terms(clean[:40])
     candidates, _ = CosineSearch(space, asked, LeakSearch.min_cosine).candidates(terms)
     assert len(candidates) / len(terms) < 0.01 * len(asked)
