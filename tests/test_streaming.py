@@ -172,6 +172,14 @@ def test_daily_totals_take_corrections_but_not_repeats_or_older_versions(records
     assert rows_of(table.catch_up()) == [("m", DAY, 2, 2, 0), *((row[2], DAY, 1, 1, 0) for row in others)]
 
 
+def test_many_meters_share_a_state_and_keep_their_own_totals(records, path):
+    table = usage.live_daily_usage(records.stream, path)
+    records.deliver(*(raw_record(number, f"m{number:04}", DAY, 0, number) for number in range(2000)))
+    (progress,) = table.follow(availableNow=True)
+    assert progress.stateOperators[0].numRowsTotal <= 256
+    assert rows_of(table.read(), "meter_id", "usage_kwh") == [(f"m{number:04}", number) for number in range(2000)]
+
+
 def test_a_table_can_be_read_while_its_stream_runs(records, path):
     table = usage.live_daily_usage(records.stream, path)
     with closing(table.follow()) as batches:
