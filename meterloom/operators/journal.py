@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import or_zero
-from meterloom.operators.joins import lookup_join
+from meterloom.operators.joins import lookup_join, near_spans
 from meterloom.operators.ordering import latest_rows, running_totals
 from meterloom.operators.readings import FLAG_COUNTS, READING_KEY, line_count_columns
 from meterloom.operators.records import LINE_ORDER, accepted
@@ -26,7 +26,8 @@ def file_effects(checked_lines: DataFrame, stored: DataFrame) -> DataFrame:
     row per file even of a reading that is sent a great many times.
     """
     held = F.struct(*LINE_ORDER)
-    before = stored.select(*READING_KEY, F.col("kwh").alias("stored_kwh"), held.alias("held"))
+    days = accepted(checked_lines).withColumns(dict.fromkeys(["first_date", "last_date"], F.col("usage_date")))
+    before = near_spans(stored, days).select(*READING_KEY, F.col("kwh").alias("stored_kwh"), held.alias("held"))
     last_lines = latest_rows(accepted(checked_lines), [*READING_KEY, "file_name"], ["line_no"])
     replaced = F.coalesce(F.lag("kwh").over(Window.partitionBy(*READING_KEY).orderBy("file_name")), "stored_kwh")
     return (

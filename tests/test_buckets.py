@@ -63,6 +63,14 @@ def test_a_bucket_that_outgrows_one_file_is_split_and_can_still_be_joined(spark,
     assert rows_of(searching.readings_in(spans, fleet)) == rows_of(readings_of(spark, flood))
 
 
+def test_the_first_write_splits_a_large_bucket_by_meter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_ROWS_PER_FILE", 100)
+    table = Store(spark, str(tmp_path), buckets=1).readings
+    table.upsert(readings_of(spark, {(meter, MONDAY): [1, 2] for meter in METERS}))
+    meters = [set(pq.ParquetFile(file).read()["meter_id"].to_pylist()) for file in files_of(table)]
+    assert len(meters) == 4 and sum(map(len, meters)) == len(METERS)
+
+
 def test_a_new_temperature_rewrites_one_bucket_of_the_summary(spark, fleet):
     customers = frame(spark, "customer_meters", [(meter, 1) for meter in METERS])
     lookback, summary = LookBack(DAYS[-1] + timedelta(1), count=3), fleet.daily_summary

@@ -2,10 +2,14 @@
 
 import itertools
 import random
+from datetime import date
 
 import pyarrow as pa
 
+from meterloom.operators import readings
 from meterloom.operators.parcels import from_parcels, latest, to_parcel
+from meterloom.operators.records import valid_records
+from tests.support import frame, raw_record
 
 
 def test_the_latest_rows_are_found_among_null_keys_and_extreme_versions():
@@ -16,3 +20,10 @@ def test_the_latest_rows_are_found_among_null_keys_and_extreme_versions():
     arrived = from_parcels([to_parcel(table.slice(0, 7)), to_parcel(table.slice(7))])
     found = latest(arrived, ["text", "number"], ["version"])
     assert list(zip(*found.to_pydict().values())) == [(*key, 2**63 - 1) for key in keys]
+
+
+def test_only_a_tasks_last_version_of_a_reading_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(readings, "regroup", lambda parcels, *_: parcels)
+    raw = frame(spark, "meter_readings", [raw_record(number, "m", date(2012, 1, 2), 0, 1) for number in range(50)])
+    shuffled = readings.current_readings(valid_records(raw.coalesce(1))).collect()
+    assert from_parcels(row.parcel for row in shuffled)["load_seq"].to_pylist() == [49]

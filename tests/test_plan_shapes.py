@@ -54,7 +54,8 @@ def test_a_few_requests_read_only_their_dates_and_meters(spark, store):
 
 
 def test_versions_are_reduced_before_they_are_shuffled(spark, sample_tables):
-    assert "Partial" in plan_of(search.scan_readings(spark, sample_tables))
+    tree = plan_of(search.scan_readings(spark, sample_tables)).split("\n\n")[0]
+    assert re.findall("MapInArrow|Sort|Exchange", tree) == ["MapInArrow", "Sort", "Exchange", "MapInArrow"]
     totals = plan_of(summaries.daily_usage(spark, sample_tables))
     assert "partial_max_by" in totals and "Sort" not in totals
 
