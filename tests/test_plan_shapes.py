@@ -7,6 +7,7 @@ import pytest
 
 from meterloom.functions.clock import dates_between
 from meterloom.jobs import searching
+from meterloom.operators.screening import delivery_verdicts
 from meterloom.operators.search import Search, search_readings
 from meterloom.plans import baselines, consumption, models, quality, search, summaries
 from meterloom.plans.inputs import Inputs
@@ -124,3 +125,10 @@ def test_meters_are_ranked_for_inspection_without_broadcasting_their_weather(bro
 
 def test_weather_is_merged_without_broadcasting_meter_days(broadcast_keys):
     assert "meter_id" not in broadcast_keys(summaries.merge_weather)
+
+
+def test_a_delivery_is_screened_without_collecting_single_readings(spark):
+    history = readings_of(spark, {("m", date(2012, 1, day)): [day, 2] for day in range(1, 9)})
+    verdicts = delivery_verdicts(readings_of(spark, {("m", date(2012, 1, 9)): [4, 3]}), history)
+    assert "collect_list" not in plan_of(verdicts)
+    assert rows_of(verdicts, "expected_kwh", "verdict") == [(6.5, "passed")]
