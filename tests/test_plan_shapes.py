@@ -132,3 +132,11 @@ def test_a_delivery_is_screened_without_collecting_single_readings(spark):
     verdicts = delivery_verdicts(readings_of(spark, {("m", date(2012, 1, 9)): [4, 3]}), history)
     assert "collect_list" not in plan_of(verdicts)
     assert rows_of(verdicts, "expected_kwh", "verdict") == [(6.5, "passed")]
+
+
+def test_more_records_make_more_tasks_for_work_by_meter(spark, sample_tables, monkeypatch):
+    inputs = Inputs(spark, sample_tables)
+    monkeypatch.setattr("meterloom.plans.inputs._RECORDS_PER_TASK", 500)
+    plan = plan_of(inputs.usage_by_meter())
+    (tasks,) = re.findall(r"hashpartitioning\(meter_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) * 500 >= inputs.table("meter_readings").count()
