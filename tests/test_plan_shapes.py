@@ -140,3 +140,11 @@ def test_more_records_make_more_tasks_for_work_by_meter(spark, sample_tables, mo
     plan = plan_of(inputs.usage_by_meter())
     (tasks,) = re.findall(r"hashpartitioning\(meter_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert int(tasks) * 500 >= inputs.table("meter_readings").count()
+
+
+@pytest.mark.parametrize("extreme, start", [("highest", 15), ("lowest", 45)])
+def test_a_days_extreme_is_narrowed_down_without_sorting_its_readings(spark, extreme, start):
+    curve = [5, 5.000001, 5.000001, -1.000001, -1, -1.000001]
+    found = search_readings(readings_of(spark, {("m", date(2012, 1, 2)): curve}), Search(extreme=extreme))
+    assert re.findall(r"\w*Aggregate|Sort", plan_of(found).split("\n\n")[0])[-1] == "HashAggregate"
+    assert rows_of(found, "start_minute") == [(start,)]
