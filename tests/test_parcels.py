@@ -27,3 +27,10 @@ def test_only_a_tasks_last_version_of_a_reading_is_shuffled(spark, monkeypatch):
     raw = frame(spark, "meter_readings", [raw_record(number, "m", date(2012, 1, 2), 0, 1) for number in range(50)])
     shuffled = readings.current_readings(valid_records(raw.coalesce(1))).collect()
     assert from_parcels(row.parcel for row in shuffled)["load_seq"].to_pylist() == [49]
+
+
+def test_repeated_texts_take_hardly_any_room_in_a_parcel():
+    meters = [f"meter {number // 96:011}" for number in range(9600)]
+    table = pa.table({"meter_id": meters, "flag": ["A", None] * 4800, "file": pa.nulls(9600, pa.string())})
+    assert len(to_parcel(table)) < len(table)
+    assert from_parcels([to_parcel(table.slice(0, 3)), to_parcel(table.slice(3))]).equals(table)
