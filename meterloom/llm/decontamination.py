@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterloom.llm.batches import map_batches, text_slices
+from meterloom.llm.batches import map_batches, release_memory, text_slices
 from meterloom.llm.corpus import keyed_texts, whole_text, without
 from meterloom.llm.latent_search import (
     PASSAGE_WORDS,
@@ -101,6 +101,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
         return docs.sparkSession.createDataFrame(_LEAKS.empty_table())
     space = fit_space(texts, items, search.rank)
     shared_space = docs.sparkSession.sparkContext.broadcast(astuple(space))
+    release_memory()
     block_of_item = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
     found = (
         _search_block(texts, items.where(block_of_item == block).toArrow(), shared_space, search)
@@ -116,8 +117,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 def common_subsequence_weight(equal: np.ndarray, weights: np.ndarray) -> float:
     """The weight of the heaviest common subsequence, given which weighted words (rows) equal which others."""
+    present, (rows, columns) = np.flatnonzero(equal.any(axis=1)), np.unravel_index(np.flatnonzero(equal), equal.shape)
+    # In a literal quote, all the words that are there lie on one diagonal, and so in order.
+    if len(present) and np.bincount(columns - rows + len(equal)).max() == len(present):
+        return weights[present].cumsum()[-1]
     best = np.zeros(equal.shape[1] + 1)
-    for row in np.flatnonzero(equal.any(axis=1)):
+    for row in present:
         best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weights[row] * equal[row]))
     return best[-1]
 
@@ -207,7 +212,8 @@ class _Detector:
         width = _STRETCH * len(wanted)
         if width >= len(region):
             return weights, equal
-        seen = np.pad(equal.cumsum(axis=1), ((0, 0), (1, 0)))
+        seen = np.zeros((len(wanted), len(region) + 1), np.int32)
+        equal.cumsum(axis=1, out=seen[:, 1:])
         held = weights @ (seen[:, width:] > seen[:, :-width])
         return weights, equal[:, np.convolve(held == held.max(), np.ones(width)) > 0]
 

@@ -3,8 +3,8 @@
 The SVD follows Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011.
 """
 
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.batches import accumulate, bounds_of, map_batches, ranges, run_starts, text_slices
-from meterloom.llm.words import Words, split_words
+from meterloom.llm.words import Words, joined_bytes, split_words
+from meterloom.workspace import written
 
 PASSAGE_WORDS = 32
 STRIDE = PASSAGE_WORDS // 2
@@ -24,14 +25,17 @@ _TERMS = 2**20
 _FREQUENT_TERMS = 8192
 _OVERSAMPLING = 8
 _POWER_ITERATIONS = 2
-_ENTRIES_PER_RUN = 16
 _PASSAGES_AT_A_TIME = 512
+_PASSAGES_PER_PRODUCT = 16 * _PASSAGES_AT_A_TIME
 _SIGNATURE_SLOTS = 2048
 
+# So many rows of a basis are still in the processor's cache when they are added up.
+_ROWS_AT_A_TIME = 768
+
 # Axes with less than this share of the first one's energy are rounding noise.
 _LEAST_ENERGY = 1e-5
 
-_LETTERS_AND_DIGITS = bytes(byte if byte > 127 or bytes([byte]).isalnum() else ord(" ") for byte in range(256))
+_LETTERS_AND_DIGITS = bytes(byte if byte > 127 or bytes([byte]).isalnum() else ord(" ") for byte in range(256)).lower()
 _WIDE_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 _UNSPACED_LETTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
 
@@ -44,6 +48,28 @@ class Passages(NamedTuple):
     offsets: np.ndarray
 
 
+class Vectors(NamedTuple):
+    """A sparse matrix of passages. Each has as many of the basis's `rows` as its size, all worth its factor.
+
+    Multiplied by their terms' IDFs, these are the entries of the passages' TF-IDF vectors.
+    """
+
+    rows: np.ndarray
+    sizes: np.ndarray
+    factors: np.ndarray
+
+    def times(self, basis: np.ndarray) -> np.ndarray:
+        """The matrix times a basis: one point per passage."""
+        points = _row_sums(basis, self.rows, self.sizes)
+        points *= self.factors[:, None]
+        return points
+
+    def add_transposed(self, points: np.ndarray, image: np.ndarray) -> None:
+        """Add the transposed matrix times the points to `image`."""
+        holders = np.repeat(np.arange(len(points)), self.sizes).take(np.argsort(self.rows, kind="stable"))
+        image += _row_sums(points * self.factors[:, None], holders, np.bincount(self.rows, minlength=len(image)))
+
+
 @dataclass
 class LatentSpace:
     """The `idf` of all terms, and a `basis` with a row for each of the space's own `terms`.
@@ -58,29 +84,40 @@ class LatentSpace:
     scales: np.ndarray | float = 1.0
 
     def __post_init__(self):
-        self.rows = np.zeros(_TERMS, np.int32)
+        self.rows = np.zeros(_TERMS, np.min_scalar_type(len(self.terms)))
         self.rows[self.terms] = np.arange(len(self.terms))
+        self._weighted_basis = self.idf[self.terms, None] * self.basis
 
     def weights(self, terms: np.ndarray) -> np.ndarray:
         """The entries of the passages' TF-IDF vectors, scaled to length 1. A term counts once per passage."""
-        weights = self.idf[terms].astype(np.float32)
+        weights = self.idf.take(terms).astype(np.float32)
         return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
 
+    def vectors(self, terms: np.ndarray) -> Vectors:
+        """The passages' TF-IDF vectors, without the terms outside the space."""
+        weights, rows = self.idf.take(terms).astype(np.float32), self.rows.take(terms)
+        lengths, inside = np.sqrt(np.einsum("ij,ij->i", weights, weights)), rows > 0
+        return Vectors(rows.compress(inside.ravel()), inside.sum(axis=1, dtype=np.uint8), 1 / np.maximum(lengths, 1e-9))
+
     def embed(self, terms: np.ndarray) -> np.ndarray:
         """The passages' coordinates in the space."""
-        return np.matmul(self.weights(terms)[:, None, :], self.basis.take(self.rows[terms], axis=0))[:, 0]
+        return self.vectors(terms).times(self._weighted_basis)
 
     def directions(self, terms: np.ndarray) -> np.ndarray:
         """The passages' scaled coordinates, at length 1. Unscaled, the axes of common words would make all alike."""
-        points = self.embed(terms) * self.scales
-        return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-20)
+        points = self.embed(terms)
+        points *= self.scales
+        points /= np.maximum(np.sqrt(np.einsum("ij,ij->i", points, points)), 1e-20)[:, None]
+        return points
 
 
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits, whatever their case. In scripts without spaces, each character is a word."""
-    folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+    is_wide = pc.invert(pc.string_is_ascii(texts))
+    folded = pc.replace_substring(pc.utf8_lower(texts.filter(is_wide)), "ß", "ss")
     folded = pc.replace_substring_regex(folded, _UNSPACED_LETTER, r" \1 ")
-    return split_words(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "), _LETTERS_AND_DIGITS)
+    folded = pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " ")
+    return split_words(pc.replace_with_mask(texts, is_wide, folded) if len(folded) else texts, _LETTERS_AND_DIGITS)
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -121,21 +158,21 @@ def fit_space(texts: DataFrame, queries: DataFrame, rank: int) -> LatentSpace:
     """The leading right singular vectors of the TF-IDF matrix of all passages of the `texts` and the `queries`.
 
     The queries together weigh as much as the corpus, so that the space can tell them apart. Its terms are theirs
-    and the corpus's most frequent ones. The matrix stays distributed; only its products with the basis are summed,
-    in one pass over the texts each.
+    and the corpus's most frequent ones. The matrix is stored once and stays distributed; only its products with
+    the basis are summed, in one pass over it each.
     """
-    counts, asked = passage_counts(texts), passage_counts(queries)
-    idf = np.log((counts[0] + 2) / (counts + 1)).astype(np.float16)
-    idf[0] = 0
-    emphasis = F.lit(float(max(counts[0] / asked[0], 1)))
-    matrix = texts.select("text", F.lit(1.0).alias("emphasis")).union(queries.select("text", emphasis))
-
-    terms = np.union1d(np.flatnonzero(asked), np.argsort(idf, kind="stable")[:_FREQUENT_TERMS])
-    image = np.random.default_rng(0).standard_normal((len(terms), rank + _OVERSAMPLING))
-    for _ in range(_POWER_ITERATIONS + 1):
-        basis = np.pad(np.linalg.qr(image[1:]).Q, ((1, 0), (0, 0))).astype(np.float32)
-        image = _gram_product(matrix, LatentSpace(idf, terms, basis))
-    energies, rotation = (part[..., ::-1][..., :rank] for part in np.linalg.eigh(basis.T @ image))
+    idf, terms, emphasis = _vocabulary(texts, queries)
+    both = texts.select("text", F.lit(1.0).alias("emphasis")).union(queries.select("text", F.lit(emphasis)))
+    matrix, weights = _stored_vectors(both, idf, terms), idf[terms, None]
+
+    def add_moments(vectors: Vectors, points: np.ndarray, moments: np.ndarray) -> None:
+        moments += points.T @ points
+
+    basis = _orthonormal(np.random.default_rng(0).standard_normal((len(terms), rank + _OVERSAMPLING)))
+    for _ in range(_POWER_ITERATIONS):
+        basis = _orthonormal(weights * _sum_over_points(matrix, weights * basis, Vectors.add_transposed, len(basis)))
+    moments = _sum_over_points(matrix, weights * basis, add_moments, basis.shape[1])
+    energies, rotation = (part[..., ::-1][..., :rank] for part in np.linalg.eigh(moments))
     least = _LEAST_ENERGY * energies[0]
     scales = (energies > least) / np.sqrt(np.maximum(energies, least))
     return LatentSpace(idf, terms, (basis @ rotation).astype(np.float32), scales.astype(np.float32))
@@ -148,68 +185,117 @@ class CosineSearch:
         self._space, self._queries, self._min_cosine = space, queries, min_cosine
         self._weights, self._slots = space.weights(queries), queries % _SIGNATURE_SLOTS
         self._probes = np.concatenate([space.directions(queries[some]) for some in _portions(len(queries))]).T
+        self._folded = np.zeros(_PASSAGES_AT_A_TIME * _SIGNATURE_SLOTS, np.float32)
 
     def candidates(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the passages and queries whose latent cosine is high enough."""
-        cosines = self._space.directions(terms) @ self._probes
-        return np.divmod(np.flatnonzero(cosines >= self._min_cosine), len(self._queries))
+        return self._near(self._space.directions(terms))
 
     def hits(self, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """The passage's number, the query's and their TF-IDF cosine, where that is high enough."""
-        for some in _portions(len(terms)):
+        embedded = (self._space.directions(terms[many]) for many in _portions(len(terms), _PASSAGES_PER_PRODUCT))
+        portioned = (points[some] for points in embedded for some in _portions(len(points)))
+        for some, directions in zip(_portions(len(terms)), portioned, strict=True):
             passages, weights = terms[some], self._space.weights(terms[some])
-            contenders = self._contenders(passages, weights, *self.candidates(passages))
+            contenders = self._contenders(passages, weights, *self._near(directions))
             for few in _portions(len(contenders)):
                 rows, queries = contenders[few].T
-                pair, own, asked = np.nonzero(passages[rows][:, :, None] == self._queries[queries][:, None, :])
+                equal = passages[rows][:, :, None] == self._queries[queries][:, None, :]
+                pair, own, asked = np.unravel_index(np.flatnonzero(equal), equal.shape)
                 products = weights[rows[pair], own] * self._weights[queries[pair], asked]
                 cosines = np.bincount(pair, products, len(rows))
                 near = cosines >= self._min_cosine
                 yield from zip((some.start + rows[near]).tolist(), queries[near].tolist(), cosines[near].tolist())
 
+    def _near(self, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(np.flatnonzero(directions @ self._probes >= self._min_cosine), len(self._queries))
+
     def _contenders(self, terms: np.ndarray, weights: np.ndarray, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """The pairs that pass with terms folded into a few slots, which is quick and can only raise a cosine."""
-        slots = np.arange(len(terms))[:, None] * _SIGNATURE_SLOTS + terms % _SIGNATURE_SLOTS
-        folded = np.zeros(len(terms) * _SIGNATURE_SLOTS, np.float32)
-        np.add.at(folded, slots.ravel(), weights.ravel())
+        slots = np.arange(len(terms))[:, None] * _SIGNATURE_SLOTS + (terms & (_SIGNATURE_SLOTS - 1))
+        np.add.at(self._folded, slots.ravel(), weights.ravel())
         passes = np.zeros(len(rows), bool)
         for few in _portions(len(rows)):
-            held = folded.take(rows[few, None] * _SIGNATURE_SLOTS + self._slots[queries[few]])
+            held = self._folded.take(rows[few, None] * _SIGNATURE_SLOTS + self._slots.take(queries[few], axis=0))
             passes[few] = np.einsum("ij,ij->i", held, self._weights[queries[few]]) >= self._min_cosine - 1e-5
+        self._folded[slots] = 0
         return np.column_stack([rows[passes], queries[passes]])
 
 
-def _gram_product(matrix: DataFrame, space: LatentSpace) -> np.ndarray:
-    """The transposed matrix times the matrix times the space's basis."""
-    shared = matrix.sparkSession.sparkContext.broadcast(astuple(space))
+def _vocabulary(texts: DataFrame, queries: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """The IDF of all terms, the terms of the space, and how many of the texts' passages a query's counts for."""
+    counts, asked = passage_counts(texts), passage_counts(queries)
+    idf = np.log((counts[0] + 2) / (counts + 1)).astype(np.float16)
+    idf[0] = 0
+    terms = np.union1d(np.flatnonzero(asked), np.argsort(idf, kind="stable")[:_FREQUENT_TERMS])
+    return idf, terms, float(max(counts[0] / asked[0], 1))
 
-    def add(image: np.ndarray, batch: pa.RecordBatch) -> None:
+
+def _stored_vectors(texts: DataFrame, idf: np.ndarray, terms: np.ndarray) -> DataFrame:
+    """A row for each text, with the packed `Vectors` of all its passages, scaled by the root of its `emphasis`."""
+    shared = texts.sparkSession.sparkContext.broadcast((idf, terms, np.zeros((len(terms), 0))))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space = LatentSpace(*shared.value)
-        for part in text_slices([batch]):
-            terms, owners, _ = cut_passages(plain_words(part["text"]))
-            if len(terms):
-                points = np.concatenate([space.embed(terms[some]) for some in _portions(len(terms))])
-                weights = space.weights(terms) * part["emphasis"].to_numpy()[owners, None]
-                _add_transposed(image, space.rows[terms].ravel(), weights.ravel(), points)
-
-    image = accumulate(matrix, add, space.basis.shape, np.float32)
+        for part in text_slices(batches):
+            passages = cut_passages(plain_words(part["text"]))
+            rows, sizes, factors = space.vectors(passages.terms)
+            factors *= np.sqrt(part["emphasis"].to_numpy())[passages.owners]
+            cuts = np.searchsorted(passages.owners, np.arange(len(part) + 1))
+            columns = [_packed(rows, bounds_of(sizes)[cuts]), _packed(sizes, cuts), _packed(factors, cuts)]
+            yield pa.record_batch(columns, names=Vectors._fields)
+
+    matrix = written(map_batches(texts, pack, "rows binary, sizes binary, factors binary"), "passages")
     shared.destroy()
-    return image
+    return matrix
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two neighbouring bounds."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _sum_over_points(
+    matrix: DataFrame, basis: np.ndarray, add: Callable[[Vectors, np.ndarray, np.ndarray], None], height: int
+) -> np.ndarray:
+    """An array as wide as the basis, into which `add` has counted all stored vectors with their points in it."""
+    shared = matrix.sparkSession.sparkContext.broadcast(basis)
+    kinds = np.min_scalar_type(len(basis)), np.uint8, np.float32
+
+    def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        rows, sizes, factors = (np.frombuffer(joined_bytes(own)[0], kind) for own, kind in zip(batch.columns, kinds))
+        starts = bounds_of(sizes)[_PASSAGES_PER_PRODUCT::_PASSAGES_PER_PRODUCT]
+        for some, own_rows in zip(_portions(len(sizes), _PASSAGES_PER_PRODUCT), np.split(rows, starts)):
+            vectors = Vectors(own_rows, sizes[some], factors[some])
+            add(vectors, vectors.times(shared.value), total)
+
+    total = accumulate(matrix, add_batch, (height, basis.shape[1]), np.float32)
+    shared.destroy()
+    return total
+
+
+def _orthonormal(image: np.ndarray) -> np.ndarray:
+    """A basis of the columns' span, without row 0. Columns that the span has no room for are all zeros."""
+    image = image.astype(float)
+    image[0] = 0
+    squares, axes = np.linalg.eigh(image.T @ image)
+    noise = len(squares) * np.spacing(squares[-1])
+    return (image @ (axes * (squares > noise) / np.sqrt(np.maximum(squares, noise)))).astype(np.float32)
 
 
-def _add_transposed(image: np.ndarray, rows: np.ndarray, weights: np.ndarray, points: np.ndarray) -> None:
-    """Add each passage's weighted point to its terms' rows. Padded to runs of one length, that is a matrix product."""
-    sizes = np.bincount(rows)
-    entries = np.argsort(rows.astype(np.min_scalar_type(len(image))), kind="stable")[sizes[0] :]
-    sizes[0] = 0
-    runs = -(-sizes // _ENTRIES_PER_RUN)
-    targets, places = np.repeat(np.arange(len(runs)), runs), ranges(bounds_of(runs)[:-1] * _ENTRIES_PER_RUN, sizes)
-    sources, shares = (np.zeros((len(targets), _ENTRIES_PER_RUN), kind) for kind in (np.intp, np.float32))
-    sources.ravel()[places], shares.ravel()[places] = entries // PASSAGE_WORDS, weights[entries]
-    for some in _portions(len(targets)):
-        sums = np.matmul(shares[some, None, :], points.take(sources[some], axis=0))[:, 0]
-        firsts = run_starts(targets[some])
-        image[targets[some][firsts]] += np.add.reduceat(sums, firsts)
+def _row_sums(table: np.ndarray, picks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of the table's rows that each segment of `picks` names. Segments of one size are summed together."""
+    sums, starts = np.zeros((len(sizes), table.shape[1]), np.float32), bounds_of(sizes)
+    by_size = np.argsort(sizes)
+    firsts = run_starts(sizes[by_size])
+    for size, alike in zip(sizes[by_size[firsts]].tolist(), np.split(by_size, firsts[1:])):
+        if size:
+            wanted, ones = picks.take(starts[alike] + np.arange(size)[:, None]), np.ones(size, np.float32)
+            for some in _portions(len(alike), _ROWS_AT_A_TIME // size + 1):
+                gathered = table.take(wanted[:, some], axis=0)
+                sums[alike[some]] = np.dot(ones, gathered.reshape(size, -1)).reshape(gathered.shape[1:])
+    return sums
 
 
 def _passage_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -221,5 +307,5 @@ def _as_batch(terms: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"terms": pa.ListArray.from_arrays(offsets, terms.ravel())})
 
 
-def _portions(count: int) -> Iterator[slice]:
-    return (slice(first, first + _PASSAGES_AT_A_TIME) for first in range(0, count, _PASSAGES_AT_A_TIME))
+def _portions(count: int, size: int = _PASSAGES_AT_A_TIME) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))

@@ -9,7 +9,11 @@ from meterloom.llm.batches import bounds_of
 from meterloom.llm.words import Words
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 23
+
+# The filter is no larger than it has to be, as it is quick only while it fits the processor's cache.
+_SLOTS_PER_QUOTE = 128
+_MOST_FILTER_BITS = 23
+_OPENING_WORDS = 3
 
 
 class QuoteIndex:
@@ -21,26 +25,39 @@ class QuoteIndex:
             self._labels[words.tobytes()].append(label)
         lengths = np.array([len(quote) // 8 for quote in self._labels], np.int64)
         self._lengths, starts = set(lengths.tolist()), bounds_of(lengths)[:-1]
-        self._filter = np.zeros(2**_FILTER_BITS, bool)
-        for length, slots in self._slots(np.frombuffer(b"".join(self._labels), np.uint64)):
-            self._filter[slots[starts[lengths == length]]] = True
+        self._opening = min([_OPENING_WORDS, *self._lengths])
+        self._bits = min(((len(lengths) + 1) * _SLOTS_PER_QUOTE).bit_length(), _MOST_FILTER_BITS)
+        self._filter = np.zeros(2**self._bits, bool)
+        hashes = np.frombuffer(b"".join(self._labels), np.uint64)
+        self._filter[self._opening_slots(hashes)[starts]] = True
+        for length, slots in self._slots(hashes, starts):
+            self._filter[slots[lengths == length]] = True
 
     def find(self, words: Words) -> Iterator[tuple[int, int, Hashable]]:
         """For each occurrence: the text's number, how many of its words come before, and the sequence's label."""
-        for length, slots in self._slots(words.hashes):
-            starts = np.flatnonzero(self._filter[slots])
+        openings = np.flatnonzero(self._filter.take(self._opening_slots(words.hashes)))
+        for length, slots in self._slots(words.hashes, openings):
+            starts = openings[self._filter.take(slots)]
             texts = np.searchsorted(words.bounds, starts, "right") - 1
             inside = starts + length <= words.bounds[texts + 1]
             for text, start in zip(texts[inside].tolist(), starts[inside].tolist()):
                 for label in self._labels.get(words.hashes[start : start + length].tobytes(), ()):
                     yield text, start - int(words.bounds[text]), label
 
-    def _slots(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each indexed length, with the filter's slot for that many words from each word on."""
-        rolled = np.zeros(len(hashes) + 1, np.uint64)
+    def _opening_slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The filter's slot for the first few words from each word on."""
+        rolled = hashes
+        for later in range(1, self._opening):
+            rolled = rolled[:-1] * _FACTOR + hashes[later:]
+        return self._slot_of(rolled)
+
+    def _slots(self, hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each indexed length, with the filter's slot for that many words from each of the `starts` on."""
+        rolled = np.zeros(len(starts), np.uint64)
         for length in range(1, max(self._lengths, default=0) + 1):
-            rolled = rolled[:-1]
-            rolled *= _FACTOR
-            rolled += hashes[length - 1 :]
+            rolled = rolled * _FACTOR + hashes.take(starts + length - 1, mode="clip")
             if length in self._lengths:
-                yield length, (rolled >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+                yield length, self._slot_of(rolled)
+
+    def _slot_of(self, rolled: np.ndarray) -> np.ndarray:
+        return (rolled >> np.uint64(64 - self._bits)).view(np.int64)

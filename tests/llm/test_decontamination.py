@@ -118,6 +118,25 @@ def test_every_passage_of_a_large_corpus_enters_the_space(spark, monkeypatch):
     assert (scales[scales > 0] ** -2).sum() == pytest.approx(2 * 50_000, rel=1e-3)
 
 
+def test_fitting_reads_the_texts_twice_whatever_the_number_of_products(spark):
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            texts_read.add(len(batch))
+            yield batch
+
+    texts = keyed_texts(documents(spark, [(number, prose(number, 60)) for number in range(40)]))
+    fit_space(texts.mapInArrow(counted, texts.schema), benchmark_of(spark, [(1, prose(99, 40))]), 16)
+    assert texts_read.value == 2 * 40
+
+
+def test_words_are_folded_alike_in_ascii_texts_and_in_others():
+    words = plain_words(pa.array(["skipped", "STRASSE, Nine", "“Straße” NINE", "strasse nine"]).slice(1))
+    assert words.bounds.tolist() == [0, 2, 4, 6]
+    assert words.hashes.tolist() == words.hashes[:2].tolist() * 3
+
+
 def test_edited_short_items_and_items_without_spaces_are_found(spark):
     unspaced = "在下面四个选项里哪一个最能说明河流上游的森林减少以后下游城市为什么更容易发生洪水"
     items = [(1, "Which zorbic flange quivers wetly?", "The seventh"), (2, f"{unspaced}？", None)]
