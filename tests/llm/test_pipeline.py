@@ -1,6 +1,10 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from meterloom.llm import decontamination
+from meterloom.llm.latent_search import fit_space
 from tests.llm.support import ODD_ROWS, documents, edited, prose
 
 
@@ -29,6 +33,18 @@ def test_each_stage_removes_its_own_planted_documents_and_no_others(spark, tmp_p
     assert removed == [set(range(20, 60)), {1}, {301}, {302}, set()]
 
 
+def test_decontamination_learns_from_every_document(spark, tmp_path, monkeypatch):
+    spaces = []
+    monkeypatch.setattr(decontamination, "fit_space", lambda *given: spaces.append(fit_space(*given)) or spaces[0])
+    # The benchmark item is made up for the test.
+    folder = write_corpus(spark, tmp_path, [], [], [(0, "zorbic flanges")])
+    docs = spark.range(40_000, numPartitions=2).selectExpr("id AS doc_id", "concat('word', id % 4) AS text")
+    assert corpus_pipeline.decontamination(spark, docs, folder).count() == 40_000
+    # Each word is an axis, whose energy is the number of its documents. The benchmark weighs as much as they all do.
+    scales = spaces[0].scales
+    assert scales[scales > 0] ** -2 == pytest.approx([40_000] + [10_000] * 4, rel=1e-3)
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     labels, items = [(7, 1), (7, 1), (8, None), (None, 0)], [(None, None), (1, prose(10))]
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, ODD_ROWS, labels, items))
