@@ -171,7 +171,8 @@ class ChosenPathJoin:
         spokes = self._compare(pairs, _of_sets(texts, pairs))
         is_spoke = [F.least(member, centre) == spokes["one"], F.greatest(member, centre) == spokes["other"]]
         labels = best.join(spokes, is_spoke, "semi").select(member, centre.alias("label"))
-        return spokes, crowds.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", member))
+        labelled = crowds.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", member))
+        return spokes, self.store(labelled, "labelled")
 
     def _thin_out(self, crowds: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Leaves for the members that share a rare shingle, and the members that might be similar even without.
@@ -205,7 +206,7 @@ class ChosenPathJoin:
         hopeful = join_groups(rated, nodes, "node", "size").where(F.col("slack") + F.col("most") >= 0)
         is_aloof = (F.col("slack") < 0) & (F.col("label") == F.col("set_id"))
         relabelled = hopeful.withColumn("label", F.when(is_aloof, _ALOOF).otherwise(F.col("label")))
-        return leaves, self.store(relabelled.select(crowds.columns), "undecided")
+        return leaves, _unless_settled(self.store(relabelled.select(crowds.columns), "undecided"))
 
     def _random_leaves(self, crowds: DataFrame) -> DataFrame:
         """Leaves that seat each member of a crowd at most `_RANDOM_SEATS` times, so their work is linear.
@@ -230,7 +231,7 @@ class ChosenPathJoin:
         components = connected_components(links).toDF("set_id", "component")
         label = F.when(F.col("label") != _ALOOF, F.coalesce("component", "label")).otherwise(_ALOOF)
         relabelled = crowds.join(components, "set_id", "left").withColumn("label", label)
-        return self.store(relabelled.select(crowds.columns), "contracted")
+        return _unless_settled(self.store(relabelled.select(crowds.columns), "contracted"))
 
     def _block_leaves(self, crowds: DataFrame) -> DataFrame:
         """Leaves in which each stray of a crowd, a set without the crowd's main label, meets all its other members.
@@ -290,6 +291,13 @@ def _leaf_share() -> Column:
     return F.greatest(F.col("n_shingles") / _LEAF_SHINGLES, F.lit(1 / _LEAF_SETS))
 
 
+def _unless_settled(crowds: DataFrame) -> DataFrame:
+    """The crowds, or none if each has a single label. No members have to meet then, and Spark skips the later steps."""
+    nodes = crowds.groupBy("node").agg((F.min("label") < F.max("label")).alias("is_mixed"))
+    mixed = nodes.where("is_mixed").coalesce(crowds.sparkSession.sparkContext.defaultParallelism)
+    return crowds.limit(0) if mixed.isEmpty() else crowds
+
+
 def _of_sets(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(members.select("set_id")), "set_id", "semi")
 

@@ -51,10 +51,15 @@ def join_groups(members: DataFrame, groups: DataFrame, key: str, size: str) -> D
     """Inner join of `members` to narrow, stored `groups` that have one row per key and count it in `size`.
 
     Only so many groups can each hold a given share of all members. Those are broadcast, so their members stay
-    spread over the tasks they are in; the others are small enough to meet in a shuffle.
+    spread over the tasks they are in; the others are small enough to meet in a shuffle. Where one of the two joins
+    can do it all, the other is left out, since the driver keeps a record of every stage and task.
     """
-    (total,) = groups.agg(F.sum(size)).first()
-    is_hot = F.col(size) > (total or 0) / _MOST_HOT_GROUPS
+    count, total, largest = groups.agg(F.count("*"), F.sum(size), F.max(size)).first()
+    if count <= _MOST_HOT_GROUPS:
+        return members.join(F.broadcast(groups), key)
+    if largest <= total / _MOST_HOT_GROUPS:
+        return members.hint("merge").join(groups, key)
+    is_hot = F.col(size) > total / _MOST_HOT_GROUPS
     hot = F.broadcast(groups.where(is_hot))
     others = members.join(hot.select(key), key, "left_anti").hint("merge").join(groups.where(~is_hot), key)
     return members.join(hot, key).unionByName(others)
