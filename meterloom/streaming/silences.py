@@ -1,21 +1,25 @@
 """Meters that stop delivering, and when they come back.
 
-A spell is a run of deliveries with no more than the allowed pause between them. A meter's state is the list of its
-spells' `edges`, start and end in turn, in microseconds. Its silences are the gaps between the spells.
+A spell is a run of deliveries with no more than the allowed pause between them. For each meter, the state has the list
+of its spells' `edges`, start and end in turn, in microseconds. Its silences are the gaps between the spells. Visiting
+a state costs far more than its bytes do, so a group of meters shares one.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterloom.functions.clock import from_micros, to_micros
+from meterloom.functions.clock import from_micros
 from meterloom.operators.ordering import latest_rows
+from meterloom.operators.parcels import chunks, from_parcels, to_parcel
 from meterloom.operators.records import valid_records
-from meterloom.streaming.state import combine_locally, unpack_arrays
+from meterloom.streaming.state import combine_locally, meter_group, unpack_arrays
 from meterloom.streaming.tables import FoldedTable, LiveTable
 
 _HOUR_MICROS = 3_600_000_000
@@ -37,11 +41,11 @@ def live_silences(raw_records: DataFrame, path: str, hours: int = 36) -> LiveTab
     tracked = (
         _spells(valid_records(raw_records), pause)
         .withWatermark("feed_time", f"{hours} hours")
-        .groupBy("meter_id")
+        .groupBy("group")
         .applyInPandasWithState(
-            lambda key, arrivals, state: _track_spells(key[0], arrivals, state, pause),
+            lambda key, arrivals, state: _track_spells(arrivals, state, pause),
             "meter_id string, revision bigint, quiet boolean, packed binary",
-            "revision bigint, quiet boolean, edges array<bigint>",
+            "revision bigint, parcel binary",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -54,35 +58,53 @@ def live_silences(raw_records: DataFrame, path: str, hours: int = 36) -> LiveTab
 
 def _spells(records: DataFrame, pause: int) -> DataFrame:
     """Pieces of spells, from `first` to `last`, for each meter and for the feed as a whole."""
-    moment = to_micros(F.col("received_at"))
+    key = ["meter_id", "stretch"]
+
     # No silence fits inside a stretch as long as the pause, so only its first and last delivery matter.
-    heard = records.withColumns({"stretch": moment - F.pmod(moment, F.lit(pause)), "first": moment, "last": moment})
-    key, ends = ["meter_id", "stretch"], {"first": "min", "last": "max"}
-    senders = F.explode(F.array("meter_id", F.lit(_WHOLE_FEED)))
-    spells = combine_locally(combine_locally(heard, key, ends).withColumn("meter_id", senders), key, ends)
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            moments = chunk["received_at"].cast(pa.int64()).to_numpy()
+            rows = pa.table({"meter_id": chunk["meter_id"], "stretch": moments // pause, "moment": moments})
+            ends = rows.group_by(key, use_threads=False).aggregate([("moment", "min"), ("moment", "max")])
+            yield from ends.select([*key, "moment_min", "moment_max"]).to_batches()
+
+    deliveries = records.select("meter_id", F.col("received_at").cast("timestamp_ntz")).dropna()
+    heard = deliveries.mapInArrow(stretches, "meter_id string, stretch bigint, first bigint, last bigint")
+    senders = heard.withColumn("meter_id", F.explode(F.array("meter_id", F.lit(_WHOLE_FEED))))
+    spells = combine_locally(senders, key, {"first": "min", "last": "max"}).withColumn("group", meter_group())
     # Only the feed's own rows carry an event time. They move the watermark, and no meter's row can be late.
     timed = F.greatest(F.least("last", F.lit(_LAST_TIMED_MICROS)), F.lit(0))
     return spells.withColumn("feed_time", F.when(F.col("meter_id") == _WHOLE_FEED, F.timestamp_micros(timed)))
 
 
-def _track_spells(
-    meter_id: str, arrivals: Iterator[pd.DataFrame], state: GroupState, pause: int
-) -> Iterator[pd.DataFrame]:
-    """Add a batch's spells to a meter's state, and report the state if its silences may have changed."""
-    revision, was_quiet, known = state.getOption or (0, False, [])
-    edges = known
+def _track_spells(arrivals: Iterator[pd.DataFrame], state: GroupState, pause: int) -> Iterator[pd.DataFrame]:
+    """Add a batch's spells to a group's state, and report the meters whose silences may have changed."""
+    revision, held = state.getOption or (0, None)
+    before = {meter["meter_id"]: meter for meter in from_parcels([held]).to_pylist()} if held else {}
+    heard = defaultdict(list)
     for arrival in arrivals:
-        new_spells = zip(arrival["first"].tolist(), arrival["last"].tolist())
-        edges = _joined([*zip(edges[::2], edges[1::2]), *new_spells], pause)
-    # The watermark has only milliseconds, so the timeout is set to come a little early rather than late.
-    timeout = edges[-1] // 1000 - 1
-    quiet = timeout < max(state.getCurrentWatermarkMs(), 1) or edges[-1] + pause > _LAST_TIMED_MICROS
-    state.update((revision + 1, quiet, edges))
-    if not quiet:
-        state.setTimeoutTimestamp(timeout)
-    if quiet or was_quiet or edges[1:-1] != known[1:-1] or meter_id == _WHOLE_FEED:
-        packed = np.array(edges, "<i8").tobytes()
-        yield pd.DataFrame([{"meter_id": meter_id, "revision": revision, "quiet": quiet, "packed": packed}])
+        for meter_id, first, last in zip(*(arrival[name].tolist() for name in ("meter_id", "first", "last"))):
+            heard[meter_id].append((first, last))
+
+    watermark, meters, timeouts, changes = max(state.getCurrentWatermarkMs(), 1), [], [], []
+    for meter_id in sorted(before.keys() | heard.keys()):
+        was_quiet, known = (before[meter_id]["quiet"], before[meter_id]["edges"]) if meter_id in before else (False, [])
+        edges = _joined([*zip(known[::2], known[1::2]), *heard[meter_id]], pause)
+        # The watermark has only milliseconds, so the timeout is set to come a little early rather than late.
+        timeout = edges[-1] // 1000 - 1
+        quiet = timeout < watermark or edges[-1] + pause > _LAST_TIMED_MICROS
+        meters.append({"meter_id": meter_id, "quiet": quiet, "edges": edges})
+        if not quiet:
+            timeouts.append(timeout)
+        shown = slice(1, None if quiet or meter_id == _WHOLE_FEED else -1)
+        if quiet != was_quiet or edges[shown] != known[shown]:
+            changes.append((meter_id, revision, quiet, np.array(edges, "<i8").tobytes()))
+
+    state.update((revision + 1, to_parcel(pa.Table.from_pylist(meters))))
+    if timeouts:
+        state.setTimeoutTimestamp(min(timeouts))
+    if changes:
+        yield pd.DataFrame(changes, columns=["meter_id", "revision", "quiet", "packed"])
 
 
 def _joined(spells: Iterable[tuple[int, int]], pause: int) -> list[int]:
