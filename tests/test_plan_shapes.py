@@ -148,3 +148,8 @@ def test_a_days_extreme_is_narrowed_down_without_sorting_its_readings(spark, ext
     found = search_readings(readings_of(spark, {("m", date(2012, 1, 2)): curve}), Search(extreme=extreme))
     assert re.findall(r"\w*Aggregate|Sort", plan_of(found).split("\n\n")[0])[-1] == "HashAggregate"
     assert rows_of(found, "start_minute") == [(start,)]
+
+
+@pytest.mark.parametrize("query", [search.daypart_min, search.daypart_max])
+def test_daily_extremes_shuffle_only_the_fields_that_they_use(spark, empty_tables, query):
+    assert not re.search("received_at|end_minute", plan_of(query(spark, empty_tables)))
