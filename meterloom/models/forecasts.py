@@ -10,11 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import date_array, dates_between, daypart, is_one_of
+from meterloom.functions.clock import date_array, dates_between, is_one_of
 from meterloom.models.arrays import per_meter
 from meterloom.models.degree_days import FEWEST_DAYS
 from meterloom.models.response import BASE, WEEKEND, response_to, response_weights, with_terms
-from meterloom.operators.readings import METER_DAY, complete_curves, complete_days
+from meterloom.operators.readings import METER_DAY, complete_curves, complete_days, day_arrays
 
 _DAY_MODEL = "coefficients array<double>, lowest_kwh double"
 
@@ -78,9 +78,14 @@ def with_actual_days(forecast: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def with_actual_intervals(forecast: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add `actual_kwh` to an interval forecast: the interval's reading, or null."""
-    key = ["meter_id", "forecast_date", "daypart"]
-    return forecast.join(readings.select(*METER_DAY, daypart(), "kwh").toDF(*key, "actual_kwh"), key, "left")
+    """Add `actual_kwh` to an interval forecast: the interval's reading, or null. Give the horizon's `readings`.
+
+    They are joined as one row per meter, so a forecast that is gathered by meter is neither shuffled nor sorted.
+    """
+    by_date = F.map_from_entries(F.collect_list(F.struct("usage_date", "kwh")))
+    meters = day_arrays(readings, kwh=F.col("kwh")).groupBy("meter_id").agg(by_date.alias("actual_kwh"))
+    joined = forecast.join(meters.hint("shuffle_hash"), "meter_id", "left")
+    return joined.withColumn("actual_kwh", F.try_element_at("actual_kwh", "forecast_date")[F.col("daypart")])
 
 
 def _typical_curve(curves: np.ndarray) -> np.ndarray:
